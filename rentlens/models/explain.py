@@ -1,0 +1,232 @@
+"""Explaining a tree model on all given rows: permutation importance, Shapley values and stability under noise."""
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rentlens.columns import SEED
+from rentlens.functions.numeric import spread
+from rentlens.functions.sql import classify, count_true, literal, translate
+from rentlens.models.ensemble import TreeEnsemble, Trees
+from rentlens.models.trees import outputs, routing
+from rentlens.operators.batches import task_count, to_numpy
+from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.hashing import normal
+from rentlens.operators.ranking import over
+from rentlens.operators.sampling import fixed_sample, random_key
+from rentlens.storage import materialize
+
+BACKGROUND_ROWS = 100
+WALKS_PER_ROW = 5000
+SHUFFLE_GROUP_ROWS = 500
+UNLISTED_RANK = 999
+_PAIRS_AT_ONCE = 16_384
+
+
+def permutation_importances(
+    model: TreeEnsemble, rows: DataFrame, names: Sequence[str], repeats: int = 10, seed: int = SEED
+) -> DataFrame:
+    """How much the mean absolute error over ``rows`` grows when each feature is rearranged among them, ranked.
+
+    Each repeat deals all rows into small random groups and passes values around a random cycle in each. Any
+    row is thus equally likely to be another's donor, and no step needs the rows in one place.
+    """
+    count, width = rows.count(), len(names)
+    copies = derive(
+        project(rows, "property_id", "label", "features", repeat=f"explode(sequence(1, {repeats}))"),
+        ticket=random_key("permutation", "property_id", "repeat", seed=seed),
+        circle=f"pmod(ticket, {max(1, count // SHUFFLE_GROUP_ROWS)})",
+    ).repartition(task_count(rows.sparkSession, count * repeats, 200, 100_000), "repeat", "circle")
+    circle = over(["repeat", "circle"], ["ticket", "property_id"])
+    paired = derive(copies, donor=f"coalesce(lead(features) {circle}, first(features) {circle})")
+    swapped = derive(model.sum_over_trees(paired, _swap_effects, "features", "donor"), total=f"sums[{width}]")
+    cells = swapped.selectExpr("repeat", "label", "total", "posexplode(sums) AS (slot, change)")
+    before, after = (f"abs({model.prediction(total)} - label)" for total in ("total", "(total + change)"))
+    trials = aggregate(cells, ["slot", "repeat"], loss=f"avg(IF(slot = {width}, {before}, {after} - {before}))")
+    features = derive(
+        aggregate(trials, ["slot"], importance="avg(loss)", importance_std=spread("loss")),
+        baseline_mae=f"max(IF(slot = {width}, importance, NULL)) OVER ()",
+    )
+    named = project(
+        features.where(f"slot < {width}"), feature=f"{literal(names)}[slot]", val_rows=f"{count}L",
+        **{name: name for name in ("baseline_mae", "importance", "importance_std")},
+    )
+    return derive(named, rank=f"row_number() {over([], ['importance DESC', 'feature'])}")
+
+
+def compare_rankings(by_impurity: DataFrame, by_permutation: DataFrame, leading: int = 15) -> DataFrame:
+    """The features of two top lists, with a ``consensus`` of 'High' if both rank one among the ``leading``."""
+    lists = {"impurity": by_impurity, "permutation": by_permutation}
+    first, second = (project(ranking, "feature", **{name: "struct(rank, importance)"}) for name, ranking in lists.items())
+    places = {}
+    for name in lists:
+        places |= {f"{name}_rank": f"coalesce({name}.rank, {UNLISTED_RANK})", f"{name}_importance": f"coalesce({name}.importance, 0)"}
+    votes = count_true(f"{name}_rank <= {leading}" for name in lists)
+    merged = project(
+        first.join(second, "feature", "full"), "feature", **places,
+        rank_diff="abs(impurity_rank - permutation_rank)", consensus=translate(votes, {2: "High", 1: "Medium"}, "Low"),
+    )
+    order = [f"{votes} DESC", "impurity_rank + permutation_rank", "feature"]
+    return derive(merged, report_order=f"row_number() {over([], order)}")
+
+
+def draw_background(train: DataFrame, size: int = BACKGROUND_ROWS, seed: int = SEED) -> np.ndarray:
+    """The features of a few random train rows, which stand in for a feature that is "absent"."""
+    sample = fixed_sample(train, "property_id", size, train.count(), "background", seed)
+    return to_numpy(sample.select("draw_no", "features").toArrow().sort_by("draw_no")["features"])
+
+
+def with_contributions(
+    model: TreeEnsemble, rows: DataFrame, key: str, background: np.ndarray, walks: int = WALKS_PER_ROW, seed: int = SEED
+) -> DataFrame:
+    """Per row, its ``predicted``, the ``base_value`` and each feature's Shapley value in ``contributions``.
+
+    A walk turns a background row into the explained row, feature by feature in random order, and credits
+    each change in a tree's output to the feature that caused it (Štrumbelj and Kononenko, 2014). Every tree
+    takes its share of the ``walks``, each background row at most once. The contributions always add up to
+    the prediction minus the base value, and all rows take the same walks.
+    """
+    per_tree, width = min(len(background), max(1, walks // len(model.sizes))), background.shape[1]
+    spread_out = project(rows, key, "features").repartition(task_count(rows.sparkSession, rows.count(), 20, 20_000), key)
+    walked = model.sum_over_trees(spread_out, partial(_walk_effects, background, per_tree, seed), "features")
+    return project(
+        walked, key,
+        contributions=f"transform(slice(sums, 1, {width}), total -> total * {literal(model.scale)})",
+        base_value=model.prediction(f"sums[{width + 1}]"),
+        predicted=model.prediction(f"-sums[{width}]"),
+    )
+
+
+def contribution_importances(explained: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each feature's mean absolute contribution, and its percentage of all features' total."""
+    cells = explained.selectExpr("posexplode(contributions) AS (slot, contribution)")
+    return project(
+        aggregate(cells, ["slot"], size="avg(abs(contribution))"),
+        feature=f"{literal(names)}[slot]", mean_abs_contribution="size", percentage="try_divide(100 * size, sum(size) OVER ())",
+    )
+
+
+def waterfall(explained: DataFrame, key: str, names: Sequence[str], steps: int = 10, smallest: float = 0.01) -> DataFrame:
+    """Each prediction as a path: the base value, its largest contributions, and the rest, with a running total."""
+    cells = (
+        "transform(contributions, (amount, slot) ->"
+        f" struct(-abs(amount) AS size, {literal(names)}[slot] AS feature, amount AS amount))"
+    )
+    leading = derive(explained, leaders=f"slice(sort_array(filter({cells}, c -> -c.size > {literal(smallest)})), 1, {steps})")
+
+    def total(amounts: str) -> str:
+        return f"aggregate({amounts}, 0D, (total, amount) -> total + amount)"
+
+    paths = project(
+        leading, key, "predicted", features="leaders.feature",
+        amounts=f"concat(array(base_value), leaders.amount, array({total('contributions')} - {total('leaders.amount')}))",
+    )
+    return project(
+        paths.selectExpr("*", "posexplode(amounts) AS (step_no, amount)"), key, "step_no",
+        kind=classify({"base": "step_no = 0", "feature": "step_no <= size(features)"}, "rest"),
+        feature="get(features, step_no - 1)",
+        amount="amount",
+        running_total=total("slice(amounts, 1, step_no + 1)"),
+        predicted="predicted",
+    )
+
+
+def noise_stability(
+    model: TreeEnsemble, rows: DataFrame, trials: int = 5, noise: float = 0.01, seed: int = SEED
+) -> DataFrame:
+    """How far each prediction moves when every feature gets ``noise`` times its deviation, and an overall verdict."""
+    cells = rows.selectExpr("posexplode(features) AS (slot, value)")
+    deviations = [row.deviation for row in sorted(aggregate(cells, ["slot"], deviation=spread("value")).collect())]
+    kernel = partial(_noisy_outputs, noise * np.array(deviations), trials, seed)
+    tried = {f"trial_{trial}": model.prediction(f"sums[{trial}]") for trial in range(1, trials + 1)}
+    squared_gaps = " + ".join(f"pow({a} - {b}, 2)" for a in tried for b in tried if a < b)
+    moved = materialize(project(
+        model.sum_over_trees(rows, kernel, "property_id", "features"), "property_id", "label",
+        predicted=model.prediction("sums[0]"), **tried, prediction_std=f"sqrt({squared_gaps}) / {trials}",
+    ))
+    label_std = f"double({literal(totals(moved, deviation=spread('label'))['deviation'])})"
+    judged = derive(moved.drop("label"), label_std=label_std, is_unstable="prediction_std > 0.1D * label_std")
+    overall = totals(judged, ratio=f"try_divide(avg(prediction_std), {label_std})", many="avg(double(is_unstable)) > 0.05D")
+    return derive(
+        judged,
+        stability_ratio=f"double({literal(overall['ratio'])})",
+        verdict=classify({"unstable": "stability_ratio > 0.05D", "somewhat": "stability_ratio > 0.02D"}, "stable"),
+        many_unstable=f"boolean({literal(overall['many'])})",
+    )
+
+
+def _swap_effects(trees: Trees, own: np.ndarray, donor: np.ndarray) -> np.ndarray:
+    """Per row, the change in the trees' sum if one feature takes the donor's value; last, the unchanged sum.
+
+    A swap matters only where it first turns the row off its own path, so only those branches are followed.
+    """
+    count, width = own.shape
+    both, effects = np.hstack([own, donor]).ravel(), np.zeros((count, width + 1))
+    has_turned = np.zeros((count, width), bool)
+    everyone = np.arange(count)
+    for tree in trees.values():
+        feature, threshold, left, depth = routing(tree)
+        rows, swapped, nodes = everyone, np.full(count, -1), np.zeros(count, np.intp)
+        for _ in range(depth):
+            tested, limit, first = feature[nodes], threshold[nodes], left[nodes]
+            places = rows * (2 * width) + tested
+            goes_right = both[places + width * (tested == swapped)] > limit
+            turns = np.flatnonzero((both[places[:count] + width] > limit[:count]) != goes_right[:count])
+            turns = turns[~has_turned[turns, tested[turns]]]
+            has_turned[turns, tested[turns]] = True
+            nodes = np.concatenate([first + goes_right, first[turns] + ~goes_right[turns]])
+            rows, swapped = np.concatenate([rows, turns]), np.concatenate([swapped, tested[turns]])
+        values = tree["value"].astype(float)[nodes]
+        effects[:, width] += values[:count]
+        effects[rows[count:], swapped[count:]] += values[count:] - values[rows[count:]]
+        has_turned[rows[count:], swapped[count:]] = False
+    return effects
+
+
+def _walk_effects(background: np.ndarray, per_tree: int, seed: int, trees: Trees, own: np.ndarray) -> np.ndarray:
+    """Per row and feature, its mean effect on the trees' sum; then minus that sum, and the background's sum."""
+    count, width = own.shape
+    effects, step = np.zeros((count, width + 2)), max(1, _PAIRS_AT_ONCE // per_tree)
+    for number, tree in trees.items():
+        origins = background[(number * per_tree + np.arange(per_tree)) % len(background)]
+        order = np.random.default_rng([seed, number]).permuted(np.tile(np.arange(width), (per_tree, 1)), axis=1)
+        credited = np.hstack([order, np.tile([width, width + 1], (per_tree, 1))])
+        route, values, switch_times = routing(tree), tree["value"].astype(float) / per_tree, np.argsort(order)
+        for start in range(0, count, step):
+            block = effects[start : start + step]
+            rows, walks, nodes, since, until = _walk(route, own[start : start + step], origins, switch_times)
+            for moment, sign in ((since, 1), (until, -1)):
+                places = rows * (width + 2) + credited[walks, moment]
+                block += sign * np.bincount(places, values[nodes], block.size).reshape(block.shape)
+    return effects
+
+
+def _walk(route: tuple, own: np.ndarray, origins: np.ndarray, switch_times: np.ndarray) -> list[np.ndarray]:
+    """Every leaf that a row's walk visits, with the moments at which it arrives there and leaves again."""
+    feature, threshold, left, depth = route
+    width = own.shape[1]
+    rows, walks = np.divmod(np.arange(len(own) * len(origins)), len(origins))
+    nodes, since, until = np.zeros(len(rows), np.intp), np.full(len(rows), -1), np.full(len(rows), width)
+    for _ in range(depth):
+        tested, limit, first = feature[nodes], threshold[nodes], left[nodes]
+        places = walks * width + tested
+        after, before = own.ravel()[rows * width + tested] > limit, origins.ravel()[places] > limit
+        moment = switch_times.ravel()[places]
+        forks = np.flatnonzero((after != before) & (since < moment) & (moment < until))
+        later = rows[forks], walks[forks], first[forks] + after[forks], moment[forks], until[forks]
+        until[forks] = moment[forks]
+        earlier = rows, walks, first + np.where(moment <= since, after, before), since, until
+        rows, walks, nodes, since, until = map(np.concatenate, zip(earlier, later, strict=True))
+    return [rows, walks, nodes, since, until]
+
+
+def _noisy_outputs(
+    noise: np.ndarray, trials: int, seed: int, trees: Trees, keys: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    sums = []
+    for trial in range(trials + 1):
+        inputs = features + noise * normal(keys[:, None], seed, trial, np.arange(len(noise))) if trial else features
+        sums.append(sum(outputs(tree, inputs) for tree in trees.values()))
+    return np.column_stack(sums)
