@@ -116,7 +116,8 @@ class Tiling:
             # Few bytes but much arithmetic: keep adaptive execution from merging it all into one task.
             tasks = visits.sparkSession.sparkContext.defaultParallelism
             sides = [side.repartition(tasks, "region", "shard") for side in sides]
-        probes, points = (side.groupBy("region", "shard") for side in sides)
+        # Both sides stem from the same frames; new aliases keep Spark from taking their columns as ambiguous.
+        probes, points = (side.toDF(*side.columns).groupBy("region", "shard") for side in sides)
         return probes.cogroup(points).applyInArrow(kernel, schema)
 
     def _to_nearest_edge(self) -> str:
