@@ -61,7 +61,10 @@ def reduce_partitions(
     summarize: Callable[[Iterator[pa.RecordBatch]], Partial | None],
     merge: Callable[[list[Partial]], Partial],
 ) -> Partial:
-    """Summarize each of the frame's ``partitions`` and merge the summaries, at most ``FAN_IN`` in one place."""
+    """Summarize each of the frame's ``partitions`` and merge the summaries, at most ``FAN_IN`` in one place.
+
+    Summaries must consist of built-in containers, numbers and arrays, which any executor can unpickle.
+    """
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = summarize(batches)
