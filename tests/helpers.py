@@ -5,10 +5,13 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.operators.batches import to_arrays
 from rentlens.operators.frames import as_records, local_table
 from rentlens.sources.tables import TABLE_TYPES, schema_of
 
@@ -28,6 +31,19 @@ def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Mapping])
     return str(folder)
 
 
+def matrix_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Train rows of a model matrix."""
+    return spark.createDataFrame(pa.table({
+        "property_id": np.arange(len(labels)), "split": ["train"] * len(labels), "label": labels.astype(float),
+        "features": to_arrays(features.astype(float)),
+    }))
+
+
+def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows, sorted by ``order`` or else by the first column."""
+    return frame.toArrow().to_pandas().sort_values(list(order or frame.columns[:1]), ignore_index=True)
+
+
 def rows_by(frame: DataFrame, *key: str) -> dict:
     """The rows as dictionaries under their key, which must be unique."""
     rows = as_records(frame)
