@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 
 from rentlens.analysis.predictions import with_record
-from rentlens.columns import IS_HELD_OUT
+from rentlens.columns import IS_HELD_OUT, IS_VAL
 from rentlens.functions.grading import carry_over_verdicts, confidence, is_hard_to_price
 from rentlens.functions.metrics import ABS_ERROR, ACCURACY, MAE, R2, RMSE, WITHIN_DAYS, share, share_within
 from rentlens.functions.numeric import finite, is_finite
-from rentlens.functions.sql import classify
+from rentlens.functions.sql import classify, literal
 from rentlens.operators.frames import aggregate, derive, melt, project
 from rentlens.operators.joins import lookup_join, reusable
 from rentlens.operators.quantiles import Quantile, summarize
 from rentlens.operators.ranking import over, top_per_group
+from rentlens.storage import materialize_columns
 
 RENT_ACCURACY = ACCURACY | {
     "within_5pct": share_within(0.05), "within_10pct": share_within(0.1), "within_1_dollar": share(f"{ABS_ERROR} < 1"),
@@ -27,7 +28,7 @@ def rent_accuracy(predictions: DataFrame) -> DataFrame:
 
 def days_accuracy(predictions: DataFrame) -> DataFrame:
     """Days-on-market accuracy per run and split; ``is_best`` marks the lowest median validation error."""
-    rows = derive(predictions, split=_NAMED_SPLIT, predicted="greatest(predicted, 0D)")
+    rows = reusable(project(predictions, "run_id", "actual", split=_NAMED_SPLIT, predicted="greatest(predicted, 0D)"))
     place = f"row_number() {over(['split'], ['median_ae', 'run_id'])}"
     return derive(summarize(rows, ["run_id", "split"], DAYS_ACCURACY), is_best=f"split = 'val' AND {place} = 1")
 
@@ -53,9 +54,30 @@ def leaderboard(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def against_baseline(predictions: DataFrame, runs: DataFrame, baseline_kind: str = "forest") -> DataFrame:
+    """Five val metrics of every other run beside the baseline's, and whether the run ``beats_baseline`` in each.
+
+    The baseline is the run of ``baseline_kind`` with the lowest val error. Without one there are no rows.
+    """
+    metrics = {name: RENT_ACCURACY[name] for name in ("mae", "rmse", "r2", "mape", "within_10pct")}
+    measured = aggregate(predictions.where(IS_VAL), ["run_id"], **metrics)
+    named = measured.join(project(runs, "run_id", "model_kind"), "run_id", "left")
+    candidate = f"IF(model_kind = {literal(baseline_kind)}, struct(mae, run_id, value), NULL)"
+    paired = derive(
+        melt(named, ["run_id", "model_kind", "mae"], list(metrics), "metric", "value"),
+        baseline=f"min({candidate}) {over(['metric'])}",
+    )
+    return project(
+        paired.where("run_id != baseline.run_id"), "run_id", "model_kind", "metric", "value",
+        baseline_run_id="baseline.run_id",
+        baseline_value="baseline.value",
+        beats_baseline="IF(metric IN ('r2', 'within_10pct'), value > baseline_value, value < baseline_value)",
+    )
+
+
 def bias_summary(predictions: DataFrame) -> DataFrame:
     """Per run, whether it leans high or low (errors are actual minus predicted) and how large its errors get."""
-    runs = summarize(derive(predictions, error="actual - predicted"), ["run_id"], {
+    runs = summarize(reusable(project(predictions, "run_id", error="actual - predicted")), ["run_id"], {
         "n": "count(*)",
         "mean_error": "avg(error)",
         "median_error": Quantile("error"),
@@ -66,7 +88,9 @@ def bias_summary(predictions: DataFrame) -> DataFrame:
         "over_3": "count_if(abs(error) > 3)",
         "over_5": "count_if(abs(error) > 5)",
     })
-    return derive(runs, is_biased="abs(mean_error) > 0.1D", is_lopsided="abs(overestimated - underestimated) / n > 0.1D")
+    return derive(
+        runs, is_biased="abs(mean_error) > 0.1D", is_lopsided="abs(overestimated - underestimated) / n > 0.1D"
+    )
 
 
 def extremes(predictions: DataFrame, records: DataFrame, count: int = 10) -> DataFrame:
@@ -74,17 +98,17 @@ def extremes(predictions: DataFrame, records: DataFrame, count: int = 10) -> Dat
     rows = reusable(derive(predictions, abs_error=ABS_ERROR))
     sides = melt(rows, rows.columns, {"worst": "-abs_error", "best": "abs_error"}, "side", "merit")
     listed = top_per_group(sides, ["run_id", "side"], ["merit", "prediction_id"], count)
-    described = listed.join(aggregate(rows, ["run_id"], run_rent="avg(actual)"), "run_id")
-    # The short lists pick out their records first, so that the records are filtered rather than shuffled.
-    wanted = project(records, "property_id", "market_name", "secondary_type").join(listed, "property_id", "left_semi")
+    described = materialize_columns(listed.join(aggregate(rows, ["run_id"], run_rent="avg(actual)"), "run_id"))
     list_rent = f"avg(actual) {over(['run_id', 'side'])}"
     return project(
-        described.join(wanted, "property_id", "left"),
+        with_record(described, records, ["market_name", "secondary_type"]),
         "run_id", "side", "rank", "prediction_id", "property_id", "market_name", "secondary_type", "actual",
         "predicted", "abs_error",
         same_market=f"int(count(market_name) {over(['run_id', 'side', 'market_name'])})",
         same_type=f"int(count(secondary_type) {over(['run_id', 'side', 'secondary_type'])})",
-        price_tilt=classify({"high": f"{list_rent} > 1.2D * run_rent", "low": f"{list_rent} < 0.8D * run_rent"}, "none"),
+        price_tilt=classify(
+            {"high": f"{list_rent} > 1.2D * run_rent", "low": f"{list_rent} < 0.8D * run_rent"}, "none"
+        ),
     )
 
 
@@ -100,8 +124,8 @@ def confidence_summary(predictions: DataFrame, records: DataFrame, markets: Data
         "max_predicted": "max(predicted)",
         "mae": MAE,
     }
-    grades = summarize(
-        reusable(project(rows, "run_id", "predicted", actual=finite("actual"), confidence=confidence("predicted", "is_hard"))),
-        ["run_id", "confidence"], {"n": "count(*)"} | figures,
-    )
-    return project(derive(grades, share=f"n / sum(n) {over(['run_id'])}"), "run_id", "confidence", "n", "share", *figures)
+    grade = confidence("predicted", "is_hard")
+    used = reusable(project(rows, "run_id", "predicted", actual=finite("actual"), confidence=grade))
+    grades = summarize(used, ["run_id", "confidence"], {"n": "count(*)"} | figures)
+    with_shares = derive(grades, share=f"n / sum(n) {over(['run_id'])}")
+    return project(with_shares, "run_id", "confidence", "n", "share", *figures)

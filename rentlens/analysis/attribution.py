@@ -28,6 +28,7 @@ def attribute_by_weights(
         top_per_group(summed, ["run_id"], ["abs(importance) DESC", "feature"], count),
         measure=f"int(array_position({literal(measures)}, feature))",
     )
+    # One bit per measure keeps the join narrow, and the few records with any negative value keep it short.
     negative_bits = " + ".join(f"IF({name} < 0, {1 << place}L, 0L)" for place, name in enumerate(measures, 1))
     negatives = project(records, "property_id", negative_bits=negative_bits).where("negative_bits > 0")
     signed = with_record(predictions.where(is_finite("predicted")), negatives, ["negative_bits"])

@@ -21,5 +21,6 @@ def profile_markets(records: DataFrame) -> DataFrame:
         "center_longitude": "avg(longitude)",
     }
     types = aggregate(placed, ["market_name", "secondary_type"], type_count="count(*)")
-    mix = derive(types, type_group=type_group("secondary_type")).join(summarize(placed, ["market_name"], figures), "market_name")
+    markets = summarize(placed, ["market_name"], figures)
+    mix = derive(types, type_group=type_group("secondary_type")).join(markets, "market_name")
     return project(mix, "market_name", "secondary_type", "type_group", "type_count", *figures)

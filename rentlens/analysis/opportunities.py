@@ -37,14 +37,16 @@ class Screen:
             "category =": self.category, "score >=": self.lowest_score, "score <=": self.highest_score,
             "market_name =": self.market, "is_distressed =": self.distressed, "is_value_add =": self.value_add,
         }
-        return " AND ".join(f"{test} {literal(value)}" for test, value in criteria.items() if value is not None) or "true"
+        given = [f"{test} {literal(value)}" for test, value in criteria.items() if value is not None]
+        return " AND ".join(given) or "true"
 
 
 def latest_scores(log: DataFrame) -> DataFrame:
     """Each property's upside, score and category by its latest prediction that can be set against a rent."""
     latest = latest_per_property(log.where(f"{is_finite('predicted')} AND {is_finite('actual')} AND actual != 0"))
     return project(
-        latest, "property_id", "prediction_id", "actual", "predicted", rent_diff="predicted - actual", **opportunity_score()
+        latest, "property_id", "prediction_id", "actual", "predicted",
+        rent_diff="predicted - actual", **opportunity_score(),
     )
 
 

@@ -8,9 +8,10 @@ from rentlens.features.matrix import RANDOMLY_FILLED_FEATURES
 from rentlens.features.ratios import RATIO_FEATURES
 from rentlens.features.temporal import TEMPORAL_FEATURES
 from rentlens.functions.numeric import is_finite, spread
-from rentlens.functions.sql import literal, translate
-from rentlens.operators.frames import as_doubles, conform, derive, melt, numeric_columns, project, totals
+from rentlens.functions.sql import first_match, literal, translate
+from rentlens.operators.frames import conform, derive, melt, numeric_columns, project, totals
 from rentlens.operators.quantiles import Quantile, summarize
+from rentlens.storage import materialize_columns
 
 
 def feature_family(name: str) -> str:
@@ -34,7 +35,8 @@ def audit_features(table: DataFrame, stored_columns: Sequence[str]) -> DataFrame
     Flags are 0 or 1, logs aren't negative, ratios are finite, and target encodings stay near the range of rents.
     """
     features = [name for name in numeric_columns(table) if name not in (*stored_columns, *RANDOMLY_FILLED_FEATURES)]
-    rents = totals(conform(table, {"rent": "double"}), rows="count(*)", low="0.5D * min(rent)", high="1.5D * max(rent)")
+    table = materialize_columns(conform(table, dict.fromkeys(["rent", *features], "double")))
+    rents = totals(table, rows="count(*)", low="0.5D * min(rent)", high="1.5D * max(rent)")
     not_a_flag = "value NOT IN (0, 1)"
     broken = {
         "missing_flag": not_a_flag,
@@ -52,12 +54,12 @@ def audit_features(table: DataFrame, stored_columns: Sequence[str]) -> DataFrame
         "std_value": spread("value", "stddev_samp"),
     }
     described = summarize(
-        melt(table, [], as_doubles(features), "feature", "value"), ["feature"],
+        melt(table, [], features, "feature", "value"), ["feature"],
         figures | {f"as_{family}": f"count_if({rule})" for family, rule in broken.items()},
         largest_group=rents["rows"],
     )
     return project(
         derive(described, family=translate("feature", {name: feature_family(name) for name in features})),
         "feature", "family", *figures,
-        violations=f"CASE family {' '.join(f'WHEN {literal(family)} THEN as_{family}' for family in broken)} ELSE 0 END",
+        violations=first_match({f"family = {literal(family)}": f"as_{family}" for family in broken}, 0),
     )

@@ -8,7 +8,7 @@ from rentlens.audits.findings import Finding
 from rentlens.columns import IS_TRAIN, MEASURE_COLUMNS, RENT_ECHO_COLUMNS, SPLITS
 from rentlens.functions.numeric import correlation, spread
 from rentlens.functions.sql import classify, holds, one_of
-from rentlens.operators.frames import aggregate, as_doubles, derive, melt, present, project
+from rentlens.operators.frames import aggregate, as_doubles, derive, local_table, melt, present, project
 
 # Parts of column names that suggest a statistic taken over the whole table.
 PRECOMPUTED_HINTS = ("_scaled", "_normalized", "_encoded", "_mean", "_std", "_median", "cluster", "pca", "embedding")
@@ -23,15 +23,20 @@ def precomputed_columns(columns: Sequence[str]) -> list[Finding]:
 def scan_target_leakage(records: DataFrame, target: str = "rent") -> DataFrame:
     """Each measure's train correlation with the target, and whether its spread is suspiciously equal in all splits."""
     measures = [name for name in present(records, MEASURE_COLUMNS) if name != target]
-    cells = melt(records.where(one_of("split", SPLITS)), ["split", target], as_doubles(measures), "column_name", "value")
+    cells = melt(
+        records.where(one_of("split", SPLITS)), ["split", target], as_doubles(measures), "column_name", "value"
+    )
     pairs = derive(
         cells.where("value IS NOT NULL"), y=f"IF({IS_TRAIN}, {target}, NULL)", x="IF(y IS NOT NULL, value, NULL)"
     )
     deviations = {f"{split}_std": spread(f"IF(split = '{split}', value, NULL)", "stddev_samp") for split in SPLITS}
     figures = aggregate(
-        pairs, ["column_name"], n="count(x)", correlation=f"IF(count(x) > 10, {correlation('x', 'y')}, NULL)", **deviations
+        pairs, ["column_name"],
+        n="count(x)",
+        correlation=f"IF(count(x) > 10, {correlation('x', 'y')}, NULL)",
+        **deviations,
     )
-    names = melt(records.sparkSession.range(1), [], dict.fromkeys(measures, "0"), "column_name", "unused")
+    names = local_table(records.sparkSession, [[name] for name in measures], "column_name string")
     matches = " AND ".join(f"abs({split}_std - train_std) < 0.01D * train_std" for split in ("val", "test"))
     return project(
         names.join(figures, "column_name", "left"), "column_name",

@@ -1,28 +1,50 @@
 """Checks on a model's predictions and feature importances. Predictions have a ``run_id`` for their model."""
 
+from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from rentlens.analysis.predictions import compared
-from rentlens.analysis.residuals import describe_residuals, variance_by_quartile
+from rentlens.analysis.residuals import RESIDUAL_WARNINGS, describe_residuals, normality, variance_by_quartile
 from rentlens.audits.findings import Finding
 from rentlens.columns import IS_VAL
 from rentlens.functions.metrics import MAE, R2
 from rentlens.functions.numeric import finite, varies
-from rentlens.functions.sql import classify, count_true, holds
-from rentlens.operators.frames import aggregate, derive, project
+from rentlens.functions.sql import classify, count_true, literal
+from rentlens.operators.frames import aggregate, derive, melt, project
+from rentlens.operators.joins import reusable
 from rentlens.session import run_together
 
-SANITY_ERRORS = {
-    "not_a_number": "not_a_number > 0",
-    "infinite": "infinite > 0",
-    "negative": "negative > 0",
-    "constant": "distinct_values = 1",
+
+class Check(NamedTuple):
+    """Expressions for a finding's ``level`` ('ok', 'warning' or 'error') and for the figure it rests on."""
+
+    level: str
+    observed: str
+
+    @classmethod
+    def when(cls, level: str, observed: str, test: str) -> "Check":
+        """A finding of ``level`` where the figure passes a test such as ``"> 0"``."""
+        return cls(classify({level: f"{observed} {test}"}, "ok"), observed)
+
+
+SANITY_CHECKS = {
+    "not_a_number": Check.when("error", "not_a_number", "> 0"),
+    "infinite": Check.when("error", "infinite", "> 0"),
+    "negative": Check.when("error", "negative", "> 0"),
+    "constant": Check.when("error", "distinct_values", "= 1"),
+    "out_of_range": Check.when("warning", "out_of_range", "> 0"),
+    "shifted_mean": Check.when("warning", "mean_diff_pct", "> 20"),
+    "wrong_spread": Check.when("warning", "std_ratio", "NOT BETWEEN 0.5D AND 2"),
+    "few_values": Check.when("warning", "distinct_values", "BETWEEN 2 AND 9"),
 }
-SANITY_WARNINGS = {
-    "out_of_range": "out_of_range > 0",
-    "shifted_mean": "mean_diff_pct > 20",
-    "wrong_spread": "std_ratio NOT BETWEEN 0.5D AND 2",
-    "few_values": "distinct_values BETWEEN 2 AND 9",
+OVERFITTING_CHECKS = {
+    "mae_ratio": Check("mae_level", "mae_ratio"),
+    "r2_gap": Check("r2_level", "r2_gap"),
+    "too_perfect": Check("IF(too_perfect, 'warning', 'ok')", "train_r2"),
+    "worse_than_mean": Check("IF(worse_than_mean, 'error', 'ok')", "val_r2"),
 }
 IMPORTANCE_WARNINGS = {
     "one_dominates": "max(importance) OVER () > 0.5D",
@@ -70,7 +92,10 @@ def check_predictions(predictions: DataFrame) -> DataFrame:
         std_ratio=f"IF(NOT ({varies('x')} AND {varies('y')}), 0D, try_divide(stddev_pop(x), stddev_pop(y)))",
     )
     return derive(
-        runs, errors=count_true(SANITY_ERRORS.values()), warnings=count_true(SANITY_WARNINGS.values()), passed="errors = 0"
+        runs,
+        errors=count_true(f"{check.level} = 'error'" for check in SANITY_CHECKS.values()),
+        warnings=count_true(f"{check.level} = 'warning'" for check in SANITY_CHECKS.values()),
+        passed="errors = 0",
     )
 
 
@@ -79,32 +104,41 @@ def flag_importances(importances: DataFrame) -> DataFrame:
     return derive(importances, **IMPORTANCE_WARNINGS)
 
 
+def model_findings(predictions: DataFrame) -> DataFrame:
+    """Every run's errors and warnings: its overfitting, and the sanity and residuals of its val predictions."""
+    val = reusable(predictions.where(IS_VAL))
+    moment_checks = {code: Check.when("warning", *rule) for code, rule in RESIDUAL_WARNINGS.items()}
+    variance_check = {"uneven_variance": Check("IF(is_uneven, 'warning', 'ok')", "variance_ratio")}
+    shape_check = {"not_normal": Check("IF(looks_normal, 'ok', 'warning')", "anderson_darling")}
+    parts = run_together(
+        predictions.sparkSession,
+        lambda: _findings(grade_overfitting(compared(predictions)), "overfitting", OVERFITTING_CHECKS),
+        lambda: _findings(check_predictions(val), "predictions", SANITY_CHECKS),
+        lambda: _findings(describe_residuals(compared(val)), "residuals", moment_checks),
+        lambda: _findings(variance_by_quartile(compared(val)).where("bin_no = 1"), "residuals", variance_check),
+        lambda: _findings(normality(compared(val)), "residuals", shape_check),
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def audit_model(predictions: DataFrame, importances: DataFrame) -> list[Finding]:
-    """Overfitting, residual, sanity and importance findings for one model's train and val predictions."""
-    scored = derive(predictions, run_id="0L")
-    val = compared(scored.where(IS_VAL))
-    sanity_checks = {code: holds(condition) for code, condition in (SANITY_ERRORS | SANITY_WARNINGS).items()}
-    gaps, residuals, quartiles, sanity, patterns = run_together(
+    """The findings about one model's train and val predictions, one per ``property_id``, and its importances."""
+    of_predictions, patterns = run_together(
         predictions.sparkSession,
-        lambda: grade_overfitting(compared(scored)).collect(),
-        lambda: describe_residuals(val).collect(),
-        lambda: variance_by_quartile(val).where("is_uneven").take(1),
-        lambda: project(check_predictions(scored.where(IS_VAL)), **sanity_checks).collect(),
-        lambda: flag_importances(importances).take(1),
+        lambda: model_findings(derive(predictions, run_id="0L", prediction_id="property_id")).drop("run_id").collect(),
+        lambda: flag_importances(importances).first(),
+    )
+    findings = [Finding(*row) for row in sorted(of_predictions)]
+    return findings + [Finding("importance", code, "warning") for code in IMPORTANCE_WARNINGS if patterns[code]]
+
+
+def _findings(runs: DataFrame, check_name: str, checks: Mapping[str, Check]) -> DataFrame:
+    """From one row of figures per run, one row per check that is not 'ok'."""
+    outcomes = {
+        subject: f"struct({check.level} AS level, double({check.observed}) AS observed)"
+        for subject, check in checks.items()
+    }
+    return project(
+        melt(runs, ["run_id"], outcomes, "subject", "outcome").where("outcome.level != 'ok'"), "run_id",
+        check_name=literal(check_name), subject="subject", level="outcome.level", observed="outcome.observed",
     )
-    findings = [Finding("residuals", "uneven_variance", "warning", row.variance_ratio) for row in quartiles]
-    for row in gaps:
-        findings += [
-            Finding("overfitting", "mae_ratio", row.mae_level, row.mae_ratio),
-            Finding("overfitting", "r2_gap", row.r2_level, row.r2_gap),
-            Finding("overfitting", "too_perfect", "warning" if row.too_perfect else "ok", row.train_r2),
-            Finding("overfitting", "worse_than_mean", "error" if row.worse_than_mean else "ok", row.val_r2),
-        ]
-    for row in residuals:
-        findings += [Finding("residuals", code, "warning") for code in row.warnings.split(",") if code]
-    for row in sanity:
-        findings += [Finding("predictions", code, "error") for code in SANITY_ERRORS if row[code]]
-        findings += [Finding("predictions", code, "warning") for code in SANITY_WARNINGS if row[code]]
-    for row in patterns:
-        findings += [Finding("importance", code, "warning") for code in IMPORTANCE_WARNINGS if row[code]]
-    return [finding for finding in findings if finding.level != "ok"]

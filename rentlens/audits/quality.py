@@ -16,7 +16,12 @@ from rentlens.operators.quantiles import Quantile, summarize
 from rentlens.session import run_together
 from rentlens.storage import materialize
 
-REQUIRED_COLUMNS = ("property_address", "market_name", "latitude", "longitude", "rent")
+# The columns that a table must have at each stage of preparation, and the level of a finding that one is absent.
+EXPECTED_COLUMNS = {
+    "raw": (LISTING_COLUMNS, "warning"),
+    "clean": (("property_address", "market_name", "latitude", "longitude", "rent"), "error"),
+    "split": (("rent",), "error"),
+}
 NEVER_NEGATIVE = ("rba", "land_acres", "land_sf", "rent", "for_sale_price", "last_sale_price", "stories")
 FENCE_IQRS = 3
 FEWEST_OUTLIER_VALUES = 10
@@ -40,26 +45,35 @@ def iqr_outliers(frame: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, row
     return derive(counted, outlier_share="outliers / n", is_flagged="outlier_share > 0.1D")
 
 
-def audit_listings(frame: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> list[Finding]:
+def schema_findings(columns: Sequence[str], stage: str = "clean") -> list[Finding]:
+    """What is wrong with a table's column names at a stage: 'raw', 'clean' or 'split'."""
+    findings = absent_columns(columns, *EXPECTED_COLUMNS[stage])
+    findings += [Finding("repeated_column", name, "error", float(n)) for name, n in Counter(columns).items() if n > 1]
+    if stage == "split" and "property_address" in columns:
+        # A model that is given the address can memorize buildings instead of learning from them.
+        findings.append(Finding("key_present", "property_address", "warning"))
+    return findings
+
+
+def audit_listings(frame: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, stage: str = "clean") -> list[Finding]:
     """All schema, quality and business-rule findings about those of ``columns`` that the frame has."""
     rows = frame.count()
     if not rows:
         return [Finding("empty_table", "table", "error", 0.0)]
-    repeated = {name: count for name, count in Counter(frame.columns).items() if count > 1}
-    findings = absent_columns(frame.columns, REQUIRED_COLUMNS)
-    findings += [Finding("repeated_column", name, "error", float(count)) for name, count in repeated.items()]
+    findings = schema_findings(frame.columns, stage)
 
-    frame = frame.drop(*repeated)
+    frame = frame.drop(*(finding.subject for finding in findings if finding.check_name == "repeated_column"))
     columns = present(frame, columns)
     measures = [name for name in numeric_columns(frame) if name in columns]
     mistyped = [name for name in columns if name in MEASURE_COLUMNS and name not in measures]
     findings += [Finding("not_numeric", name, "warning") for name in mistyped]
 
-    checks = [partial(_rule_findings, frame.drop(*mistyped))]
+    well_typed = frame.drop(*mistyped)
+    checks = [partial(_rule_findings, well_typed), partial(_negative_findings, well_typed)]
     if columns:
         checks += [partial(_column_findings, frame, columns, rows), partial(_copy_findings, frame, columns)]
     if measures:
-        checks += [partial(_outlier_findings, frame, measures, rows), partial(_negative_findings, frame.drop(*mistyped))]
+        checks.append(partial(_outlier_findings, frame, measures, rows))
     return findings + [finding for found in run_together(frame.sparkSession, *checks) for finding in found]
 
 
@@ -103,4 +117,5 @@ def _rule_findings(frame: DataFrame) -> list[Finding]:
 
 
 def _violations(check_name: str, counts: DataFrame) -> list[Finding]:
-    return [Finding(check_name, row.rule, row.level, float(row.violations)) for row in counts.collect() if row.violations]
+    violated = counts.where("violations > 0").collect()
+    return [Finding(check_name, row.rule, row.level, float(row.violations)) for row in violated]

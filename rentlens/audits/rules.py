@@ -1,17 +1,19 @@
 """Business rules that property records should keep."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rentlens.columns import AS_OF
 from rentlens.functions.sql import array, literal, one_of
-from rentlens.operators.frames import local_table, project
+from rentlens.operators.frames import aggregate, local_table, melt, project
+from rentlens.operators.ranking import top_per_group
 
 # The values that the property type and the building class may have.
 PROPERTY_TYPES = ("Office", "Industrial", "Retail", "Flex", "Land", "Specialty", "Multifamily")
 BUILDING_CLASSES = ("A", "B", "C", "unknown")
+LABEL_DOMAINS = {"property_type": PROPERTY_TYPES, "building_class": BUILDING_CLASSES}
 PLANNING_YEARS = 5
 
 
@@ -49,10 +51,19 @@ def count_violations(frame: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES, k
     columns = set(frame.columns)
     row_key = key if key in columns else "NULL"
     tallies = [
-        f"struct({literal(rule.name)} AS rule, {literal(rule.level)} AS level, count_if({rule.violation}) AS violations,"
+        f"struct({literal(rule.name)} AS rule, {literal(rule.level)} AS level,"
+        f" count_if({rule.violation}) AS violations,"
         f" bigint(min(IF({rule.violation}, {row_key}, NULL))) AS first_{key})"
         for rule in rules if columns.issuperset(rule.columns)
     ]
     if not tallies:
         return local_table(frame.sparkSession, [], f"rule string, level string, violations bigint, first_{key} bigint")
     return project(frame, tallies=array(tallies)).selectExpr("inline(tallies)")
+
+
+def labels_outside(frame: DataFrame, domains: Mapping[str, Sequence[str]] = LABEL_DOMAINS, count: int = 5) -> DataFrame:
+    """For each column with a list of allowed labels, the ``count`` most frequent other labels it holds."""
+    offending = {name: f"IF({one_of(name, allowed)}, NULL, {name})" for name, allowed in domains.items()}
+    cells = melt(frame, [], offending, "column_name", "label").where("label IS NOT NULL")
+    labels = aggregate(cells, ["column_name", "label"], n="count(*)")
+    return top_per_group(labels, ["column_name"], ["n DESC", "label"], count)

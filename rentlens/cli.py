@@ -36,13 +36,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="PLAN")
     for name, plan in plans().items():
         description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(plan=plan)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result", help="write the result as Parquet to this new folder instead of showing it")
         for parameter in list(inspect.signature(plan).parameters.values())[2:]:
-            option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **_reading(parameter.default))
+            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            command.add_argument(option, default=default, help="default: %(default)s", **_reading(default))
     return parser
 
 

@@ -11,7 +11,7 @@ from rentlens.functions.sql import literal, one_of
 from rentlens.operators.frames import aggregate, conform, melt, present, project
 from rentlens.operators.joins import lookup_join, reusable
 from rentlens.operators.ranking import with_rank
-from rentlens.storage import materialize
+from rentlens.storage import materialize_columns
 
 ENCODING_CANDIDATES = (*CATEGORY_COLUMNS, "flood_map_date", "origination_date")
 ENCODE_ABOVE_LABELS = 10
@@ -35,7 +35,7 @@ class TargetEncoding(Step):
         cls, train: DataFrame, candidates: Sequence[str] = ENCODING_CANDIDATES, target: str = "rent"
     ) -> "TargetEncoding":
         typed = conform(train, dict.fromkeys(candidates, "string") | {target: "double"})
-        sums = materialize(aggregate(
+        sums = materialize_columns(aggregate(
             melt(typed, [target], candidates, "column_name", "label"), ["column_name", "label"],
             frequency="count(*)", known=f"count({target})", total=f"coalesce(sum({target}), 0)",
         ))
@@ -77,10 +77,11 @@ def distinct_levels(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def indicator_layout(train: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The ``feature_index`` of every level but each column's first, numbered from 0 by column and level."""
-    levels = materialize(distinct_levels(train, present(train, columns)))
+    levels = materialize_columns(distinct_levels(train, present(train, columns)))
     baselines = aggregate(levels, ["column_name"], baseline="min(level)")
     others = lookup_join(levels, baselines, ["column_name"], "inner").where("level != baseline")
-    return project(with_rank(others, [], ["column_name", "level"]), "column_name", "level", feature_index="int(rank - 1)")
+    numbered = with_rank(others, [], ["column_name", "level"])
+    return project(numbered, "column_name", "level", feature_index="int(rank - 1)")
 
 
 def active_indicators(

@@ -10,7 +10,7 @@ from rentlens.operators.frames import aggregate, conform, derive, project
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.neighbors import weight_within
 from rentlens.operators.tiles import Tiling
-from rentlens.storage import materialize
+from rentlens.storage import materialize_columns
 
 NEIGHBOR_MILES = {"properties_within_1mi": 1.0, "properties_within_5mi": 5.0}
 POSITION = ("latitude", "longitude")
@@ -31,7 +31,7 @@ class CenterDistance(Step):
 
     @classmethod
     def learn(cls, train: DataFrame) -> "CenterDistance":
-        return cls(materialize(market_centers(train)))
+        return cls(materialize_columns(market_centers(train)))
 
     def apply(self, frame: DataFrame) -> DataFrame:
         if not set(_PLACE_TYPES) <= set(frame.columns):
@@ -53,22 +53,48 @@ class NeighborCounts(Step):
 
     @classmethod
     def learn(cls, records: DataFrame) -> "NeighborCounts":
-        return cls(Tiling.build(_sites(conform(records, _PLACE_TYPES)), ("x", "y", "z")))
+        return cls(Tiling.build(_sites(records), ("x", "y", "z")))
 
     def for_new_rows(self) -> "NeighborCounts":
         return replace(self, rows_are_stored=False)
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        if not set(POSITION) <= set(frame.columns):
-            return frame
+        return self.counted_for(frame).apply(frame)
+
+    def counted_for(self, buildings: DataFrame) -> "CountedNeighbors":
+        """The step with its counting already done for the positions of these buildings."""
         radii = {name: chord_miles(miles) for name, miles in NEIGHBOR_MILES.items()}
-        counts = weight_within(self.sites, _sites(frame).drop("weight"), POSITION, radii)
-        itself = int(self.rows_are_stored)
-        counted = lookup_join(frame, materialize(counts), POSITION)
-        return project(counted, *frame.columns, **{name: f"greatest({name} - {itself}, 0)" for name in radii})
+        within = weight_within(self.sites, _sites(buildings).drop("weight"), POSITION, radii)
+        others = {name: f"{name} - {int(self.rows_are_stored)}" for name in radii}
+        return CountedNeighbors(materialize_columns(derive(within, **others)))
+
+
+@dataclass(frozen=True)
+class CountedNeighbors(Step):
+    """Looks up finished neighbor counts by position. A building without a real position has no neighbors."""
+
+    counts: DataFrame
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        if not _has_position(frame):
+            return frame
+        counted = lookup_join(frame, self.counts, POSITION)
+        return project(counted, *frame.columns, **{name: f"greatest({name}, 0)" for name in NEIGHBOR_MILES})
+
+
+@dataclass(frozen=True)
+class UncountedNeighbors(Step):
+    """Zeros that hold the place of ``NeighborCounts`` while the rest of a pipeline is learned."""
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        return derive(frame, **dict.fromkeys(NEIGHBOR_MILES, "0L")) if _has_position(frame) else frame
+
+
+def _has_position(frame: DataFrame) -> bool:
+    return set(POSITION) <= set(frame.columns)
 
 
 def _sites(buildings: DataFrame) -> DataFrame:
     """The distinct real positions, weighted by their buildings, so that a shared point is handled once."""
-    sites = aggregate(buildings.where(is_on_earth(*POSITION)), POSITION, weight="count(*)")
+    sites = aggregate(conform(buildings, _PLACE_TYPES).where(is_on_earth(*POSITION)), POSITION, weight="count(*)")
     return derive(sites, **cartesian_miles(*POSITION))

@@ -9,9 +9,10 @@ from rentlens.columns import CATEGORY_COLUMNS, IS_TRAIN, IS_VAL, RENT_ECHO_COLUM
 from rentlens.features.encoding import distinct_levels
 from rentlens.features.imputation import DONOR_FILLED
 from rentlens.features.pipeline import FeaturePipeline, days_on_market_recipe, rent_recipe
+from rentlens.features.temporal import Temporal
 from rentlens.functions.sql import array, literal, one_of, quoted
-from rentlens.operators.batches import fill_cluster
 from rentlens.operators.frames import aggregate, conform, derive, numeric_columns, present, project
+from rentlens.operators.partitions import fill_cluster
 from rentlens.storage import materialize
 
 # Columns that identify a row or restate its rent.
@@ -31,14 +32,17 @@ class FeatureLayout:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, train: DataFrame, excluded: Sequence[str] = NEVER_FEATURES) -> "FeatureLayout":
-        """Take every numeric column that is not excluded, and an indicator for every level but a column's first."""
-        labels = sorted(present(train, (*CATEGORY_COLUMNS, "construction_era")))
-        found = sorted(distinct_levels(train, labels).take(MAX_INDICATORS + 1)) if labels else []
+    def learn(cls, table: DataFrame, train: DataFrame, excluded: Sequence[str] = NEVER_FEATURES) -> "FeatureLayout":
+        """The table's numeric columns but the excluded, and for its labels each train level but the first.
+
+        Only the table's schema is used, so it needn't be computed; the levels are read from the stored rows.
+        """
+        labels = sorted(present(table, (*CATEGORY_COLUMNS, "construction_era")))
+        found = sorted(distinct_levels(Temporal().apply(train), labels).take(MAX_INDICATORS + 1)) if labels else []
         if len(found) > MAX_INDICATORS:
             raise ValueError(f"More than {MAX_INDICATORS} category levels; bucket the rare labels first.")
         levels = {name: [level for column, level in found if column == name][1:] for name in labels}
-        return cls([name for name in numeric_columns(train) if name not in excluded], levels)
+        return cls([name for name in numeric_columns(table) if name not in excluded], levels)
 
     @property
     def names(self) -> list[str]:
@@ -65,10 +69,11 @@ class FeatureState:
     pipeline: FeaturePipeline
     layout: FeatureLayout
 
-    def with_features(self, buildings: DataFrame) -> DataFrame:
-        """The buildings, unchanged, with their ``features``. Nothing is learned from them."""
-        engineered = self.pipeline.apply_to_new(derive(buildings, _given="struct(*)"), ["_given"])
-        return fill_cluster(engineered, buildings).selectExpr("_given.*", f"{self.layout.vector()} AS features")
+    def with_features(self, buildings: DataFrame, kept: Sequence[str] | None = None) -> DataFrame:
+        """The buildings, or their ``kept`` columns, unchanged and with ``features``. Nothing is learned from them."""
+        given = f"struct({', '.join(map(quoted, kept or buildings.columns))})"
+        engineered = self.pipeline.apply_to_new(derive(fill_cluster(buildings), _given=given), ["_given"])
+        return engineered.selectExpr("_given.*", f"{self.layout.vector()} AS features")
 
 
 @dataclass(frozen=True)
@@ -105,13 +110,13 @@ class ModelMatrix:
 
 def engineer_rent_features(records: DataFrame) -> tuple[FeaturePipeline, DataFrame]:
     """The rent pipeline and its feature table, in which ``_stored`` still holds the uncapped rent."""
-    return FeaturePipeline.learn(_with_stored(records, "rent"), rent_recipe(records))
+    return FeaturePipeline.learn(_with_stored(records, "rent"), rent_recipe())
 
 
 def assemble_rent_matrix(records: DataFrame, pipeline: FeaturePipeline, table: DataFrame) -> ModelMatrix:
     """The matrix of the rows of ``engineer_rent_features`` that have a rent, labeled with the capped rent."""
-    state = FeatureState(pipeline, FeatureLayout.learn(table.where(IS_TRAIN)))
-    return _assemble(records, state, table, _rent_label(table))
+    state = FeatureState(pipeline, FeatureLayout.learn(table, records.where(IS_TRAIN)))
+    return _assemble(state, table, _rent_label(table))
 
 
 def rent_matrix(records: DataFrame) -> ModelMatrix:
@@ -121,15 +126,15 @@ def rent_matrix(records: DataFrame) -> ModelMatrix:
 
 def rent_matrix_from(records: DataFrame, state: FeatureState) -> ModelMatrix:
     """The rent matrix of the stored records by a saved state, without learning anything again."""
-    table = state.pipeline.apply(_with_stored(records, "rent"))
-    return _assemble(records, state, table, _rent_label(table))
+    table = state.pipeline.apply(_with_stored(fill_cluster(records), "rent"))
+    return _assemble(state, table, _rent_label(table))
 
 
 def days_on_market_matrix(records: DataFrame) -> ModelMatrix:
     """The matrix of records with known days on market, labeled ln(1 + days) to tame their long tail."""
-    pipeline, table = FeaturePipeline.learn(_with_stored(records, "days_on_market"), days_on_market_recipe(records))
-    layout = FeatureLayout.learn(table.where(IS_TRAIN), (*NEVER_FEATURES, "days_on_market"))
-    return _assemble(records, FeatureState(pipeline, layout), table, "IF(_stored.target >= 0, log1p(_stored.target), NULL)")
+    pipeline, table = FeaturePipeline.learn(_with_stored(records, "days_on_market"), days_on_market_recipe())
+    layout = FeatureLayout.learn(table, records.where(IS_TRAIN), (*NEVER_FEATURES, "days_on_market"))
+    return _assemble(FeatureState(pipeline, layout), table, "IF(_stored.target >= 0, log1p(_stored.target), NULL)")
 
 
 def feature_columns(rows: DataFrame, names: Sequence[str], wanted: Sequence[str], kept: Sequence[str]) -> DataFrame:
@@ -147,7 +152,9 @@ def _rent_label(table: DataFrame) -> str:
     return "rent" if "rent" in table.columns else "double(NULL)"
 
 
-def _assemble(records: DataFrame, state: FeatureState, table: DataFrame, label: str) -> ModelMatrix:
-    labeled = fill_cluster(table.where(f"{label} IS NOT NULL AND {one_of('split', SPLITS)}"), records)
-    rows = project(labeled, "property_id", "split", label=label, actual="_stored.target", features=state.layout.vector())
+def _assemble(state: FeatureState, table: DataFrame, label: str) -> ModelMatrix:
+    rows = project(
+        table.where(f"{label} IS NOT NULL AND {one_of('split', SPLITS)}"), "property_id", "split",
+        label=label, actual="_stored.target", features=state.layout.vector(),
+    )
     return ModelMatrix(materialize(rows), state)

@@ -17,7 +17,8 @@ WINSORIZED = (
 )
 # The lowest and highest value that each measure can plausibly have.
 PLAUSIBLE_RANGES = {
-    "rent": (0, 200), "percent_leased": (0, 100), "stories": (1, 200), "parking_ratio": (0, 20), "building_age": (0, 150),
+    "rent": (0, 200), "percent_leased": (0, 100), "stories": (1, 200), "parking_ratio": (0, 20),
+    "building_age": (0, 150),
 }
 
 
@@ -37,7 +38,8 @@ class Winsorize(Step):
 
     def apply(self, frame: DataFrame) -> DataFrame:
         changes = {}
-        for name, (low, high) in self.bounds.items():
+        for name in present(frame, self.bounds):
+            low, high = self.bounds[name]
             if low is not None:
                 changes[name] = clip(name, low, high)
             changes[f"{name}_is_outlier_low"] = count_true([f"{name} < {literal(low)}"])

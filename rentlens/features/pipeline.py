@@ -3,54 +3,55 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rentlens.columns import AS_OF, IS_TRAIN
 from rentlens.features.encoding import TargetEncoding
-from rentlens.features.geospatial import CenterDistance, NeighborCounts
+from rentlens.features.geospatial import CenterDistance, NeighborCounts, UncountedNeighbors
 from rentlens.features.imputation import MEDIAN_FILLED, ConstantFill, DonorFill, DropSparse
 from rentlens.features.outliers import WINSORIZED, Clip, Winsorize
 from rentlens.features.ratios import Ratios
 from rentlens.features.step import Step
 from rentlens.features.temporal import Temporal
 from rentlens.operators.frames import conform
+from rentlens.operators.partitions import fill_cluster
 from rentlens.session import run_together
 from rentlens.sources.tables import RECORD_TYPES
 
-Learner = Callable[[DataFrame], Step]
-Recipe = Sequence[Sequence[Learner]]
+# A recipe lists stages, and a stage the functions that learn its steps from train rows. No step learns from
+# what another of its stage makes, so a stage's steps are learned side by side and then applied in order.
+Recipe = Sequence[Sequence[Callable[[DataFrame], Step]]]
 
 _AGES = ("building_age", "years_since_sale")
 _winsorize_all = partial(Winsorize.learn, columns=(*WINSORIZED, *_AGES, "dist_to_market_center"))
 
 
-def rent_recipe(records: DataFrame, as_of: date = AS_OF, fixed_ranges: bool = False) -> Recipe:
+def rent_recipe(as_of: date = AS_OF, fixed_ranges: bool = False) -> Recipe:
     """Derive first, then fill, cap and encode. ``fixed_ranges`` clips instead of capping at percentiles."""
     return [
         [partial(Temporal.learn, as_of=as_of)],
         [
             CenterDistance.learn,
-            lambda _: NeighborCounts.learn(records),
+            UncountedNeighbors.learn,
             Ratios.learn,
             partial(ConstantFill.learn, median=(*MEDIAN_FILLED, *_AGES)),
             DonorFill.learn,
         ],
-        [DropSparse.learn],
-        [Clip.learn if fixed_ranges else _winsorize_all],
+        [DropSparse.learn, Clip.learn if fixed_ranges else _winsorize_all],
         [TargetEncoding.learn],
     ]
 
 
-def days_on_market_recipe(records: DataFrame, as_of: date = AS_OF) -> Recipe:
+def days_on_market_recipe(as_of: date = AS_OF) -> Recipe:
     """Fill first, then derive and encode, and cap last."""
     return [
         [ConstantFill.learn, DonorFill.learn],
         [DropSparse.learn],
         [
             CenterDistance.learn,
-            lambda _: NeighborCounts.learn(records),
+            UncountedNeighbors.learn,
             partial(Temporal.learn, as_of=as_of),
             Ratios.learn,
             TargetEncoding.learn,
@@ -69,21 +70,38 @@ class FeaturePipeline:
     def learn(cls, records: DataFrame, recipe: Recipe) -> tuple["FeaturePipeline", DataFrame]:
         """Learn a recipe from the train records; return the pipeline and the feature table of all records.
 
-        A recipe lists stages. No step of a stage learns from what another of that stage makes, so they
-        are learned side by side, and then applied in order.
+        Counting neighbors is the one step that shuffles records, and nothing is learned from the counts. So
+        it runs beside the learning, whose passes stay plain scans of a few columns, and is joined in only once.
         """
-        steps, frame = [], records
-        for stage in recipe:
-            train = frame.where(IS_TRAIN)
-            for step in run_together(records.sparkSession, *(partial(learner, train) for learner in stage)):
-                steps.append(step)
-                frame = step.apply(frame)
-        return cls(steps), frame
+
+        def count_neighbors() -> tuple[Step, Step]:
+            neighbors = NeighborCounts.learn(records)
+            return neighbors, neighbors.counted_for(records)
+
+        learned, (neighbors, counted) = run_together(
+            records.sparkSession, lambda: cls._learn_stages(records.where(IS_TRAIN), recipe), count_neighbors
+        )
+        return learned._counting_by(neighbors), learned._counting_by(counted).apply(fill_cluster(records))
 
     def apply(self, records: DataFrame) -> DataFrame:
         """The feature table of stored records."""
-        return reduce(lambda frame, step: step.apply(frame), self.steps, records)
+        for step in self.steps:
+            records = step.apply(records)
+        return records
 
     def apply_to_new(self, buildings: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         """The features of buildings that are not stored records. Columns they lack count as null."""
-        return FeaturePipeline([step.for_new_rows() for step in self.steps]).apply(conform(buildings, RECORD_TYPES, kept))
+        for_new_rows = FeaturePipeline([step.for_new_rows() for step in self.steps])
+        return for_new_rows.apply(conform(buildings, RECORD_TYPES, kept))
+
+    @classmethod
+    def _learn_stages(cls, train: DataFrame, recipe: Recipe) -> "FeaturePipeline":
+        steps, newest = [], []
+        for stage in recipe:
+            train = cls(newest).apply(train)
+            newest = run_together(train.sparkSession, *(partial(learn, train) for learn in stage))
+            steps += newest
+        return cls(steps)
+
+    def _counting_by(self, counter: Step) -> "FeaturePipeline":
+        return FeaturePipeline([counter if isinstance(step, UncountedNeighbors) else step for step in self.steps])

@@ -8,29 +8,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.batches import pack_rows, task_count, to_numpy, unpack_rows
+from rentlens.operators.batches import pack_rows, to_numpy, unpack_rows
 from rentlens.operators.frames import project, totals
+from rentlens.operators.partitions import task_count
 from rentlens.operators.sampling import fixed_sample
 from rentlens.storage import materialize
 
 # Rows drawn to place the bin edges. Every row is then binned and trained on.
 EDGE_SAMPLE_ROWS = 4096
+FEWEST_PARTITION_ROWS = 3000
+MOST_PARTITION_ROWS = 250_000
 NO_FOLD = 0
 
 
 class Bins:
     """The bin edges of all features. A value's code is the number of its feature's edges below it.
 
-    Every code but 0 has a ``cell`` number that is unique across features; cell 0 stands for all rows.
+    Every code but 0 has a cell number that is unique across features: its feature's ``first_cell`` plus the
+    code. Cell 0 stands for all rows, so the many zeros of indicator features never need to be tallied.
     """
 
-    def __init__(self, edges: list[np.ndarray]):
-        sizes = np.array([len(feature_edges) for feature_edges in edges])
-        self.edges = edges
-        self.width = len(edges)
+    def __init__(self, edges_by_feature: list[np.ndarray]):
+        sizes = np.array([len(edges) for edges in edges_by_feature])
+        self.edges = np.concatenate(edges_by_feature)
+        self.width = len(sizes)
+        self.cells = len(self.edges) + 1
         self.first_cell = np.cumsum(sizes) - sizes
-        self.cell_feature = np.concatenate([[-1], np.repeat(np.arange(self.width), sizes)])
-        self.cell_bits = int(sizes.sum()).bit_length()
+        self.cell_feature = np.concatenate([[-1], np.repeat(np.arange(self.width), sizes)]).astype(np.int32)
 
     @classmethod
     def from_sample(cls, sample: np.ndarray, most_bins: int) -> "Bins":
@@ -41,28 +45,24 @@ class Bins:
             if len(marks) > most_bins:
                 marks = np.unique(values[np.linspace(0, len(values) - 1, most_bins).astype(int)])
             middles = marks[:-1] / 2 + marks[1:] / 2 if len(marks) > 1 else np.array([0.5])
-            edges.append(np.unique(middles.astype(np.float32)).astype(float))
+            edges.append(np.unique(single_precision(middles)))
         return cls(edges)
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The code of every value."""
-        codes = [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T, strict=True)]
+        edges_by_feature = np.split(self.edges.astype(float), self.first_cell[1:])
+        codes = [np.searchsorted(edges, values) for edges, values in zip(edges_by_feature, features.T, strict=True)]
         return np.column_stack(codes).astype(np.uint8)
 
 
-@dataclass(frozen=True)
 class Block:
-    """Some binned rows inside a task."""
-
-    keys: np.ndarray
-    folds: np.ndarray
-    labels: np.ndarray
-    codes: np.ndarray
+    """Some rows of ``BinnedRows.frame`` inside a task, as arrays."""
 
-    @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Block":
-        """Unpack rows of ``BinnedRows.frame``."""
-        return cls(*(to_numpy(rows[name]) for name in ("key", "fold", "label")), unpack_rows(rows["codes"], np.uint8))
+    def __init__(self, rows: pa.RecordBatch | pa.Table):
+        self.keys = to_numpy(rows["key"])
+        self.folds = to_numpy(rows["fold"])
+        self.labels = to_numpy(rows["label"])
+        self.codes = unpack_rows(rows["codes"], np.uint8)
 
     def outside(self, fold: int) -> np.ndarray:
         """Which rows a model may train on if it holds ``fold`` out."""
@@ -82,7 +82,7 @@ class BinnedRows:
 
     @classmethod
     def of(cls, train: DataFrame, most_bins: int = 256) -> "BinnedRows":
-        """Bin matrix rows, which may have a ``fold``."""
+        """Bin matrix rows, which may have a ``fold``, into partitions of bounded size."""
         labels = totals(train, rows="count(*)", lowest="min(label)", highest="max(label)")
         if not labels["rows"]:
             raise ValueError("There are no labeled train rows to learn from.")
@@ -95,11 +95,23 @@ class BinnedRows:
 
         fold = "fold" if "fold" in train.columns else str(NO_FOLD)
         coded = project(train.withColumn("codes", encode("features")), "label", "codes", key="property_id", fold=fold)
-        partitions = task_count(train.sparkSession, labels["rows"], 3000, 250_000)
+        partitions = task_count(train.sparkSession, labels["rows"], FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS)
         frame = materialize(coded.repartition(partitions, "key"))
         return cls(frame, bins, labels["rows"], partitions, labels["lowest"], labels["highest"])
 
     @property
     def label_step(self) -> float:
         """A power of two to round labels to: sums then come out the same in whatever order they are added."""
-        return math.ldexp(1.0, math.frexp(max(abs(self.lowest_label), abs(self.highest_label)))[1] - 24)
+        _, exponent = math.frexp(max(abs(self.lowest_label), abs(self.highest_label)))
+        return math.ldexp(1.0, exponent - 24)
+
+
+def rounded_to(values: np.ndarray, step: float) -> np.ndarray:
+    """The nearest multiples of ``step``."""
+    return np.round(values / step) * step
+
+
+def single_precision(values: np.ndarray) -> np.ndarray:
+    """Values as the finite 32-bit numbers that trees store their thresholds in."""
+    largest = float(np.finfo(np.float32).max)
+    return np.clip(values, -largest, largest).astype(np.float32)

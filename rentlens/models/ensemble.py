@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.numeric import clip
@@ -28,8 +28,10 @@ def tree_rows(model: int, trees: Iterable[tuple[int, np.ndarray]], width: int) -
     rows = []
     for number, nodes in trees:
         gains = np.bincount(nodes["feature"], nodes["gain"], width)
-        shares = gains / (gains.sum() or 1)
-        rows.append({"model": model, "tree": number, "size": nodes.nbytes, "nodes": nodes.tobytes(), "gain_shares": shares})
+        rows.append({
+            "model": model, "tree": number, "size": nodes.nbytes, "nodes": nodes.tobytes(),
+            "gain_shares": gains / (gains.sum() or 1),
+        })
     return pa.RecordBatch.from_pylist(rows)
 
 
@@ -74,26 +76,30 @@ class TreeEnsemble:
         return clip(value, *self.limits) if self.limits else value
 
     def importances(self, names: Sequence[str]) -> DataFrame:
-        """Each feature's share of a tree's reduction in squared error, averaged over the trees that split, and ranked."""
-        shares = aggregate(self.trees.selectExpr("posexplode(gain_shares) AS (slot, share)"), ["slot"], total="sum(share)")
+        """The features, ranked by their share of a tree's gain, averaged over the trees that split."""
+        shares = self.trees.selectExpr("posexplode(gain_shares) AS (slot, share)")
         named = project(
-            shares, feature=f"{literal(names)}[slot]", importance="coalesce(try_divide(total, sum(total) OVER ()), 0)"
+            aggregate(shares, ["slot"], total="sum(share)"),
+            feature=f"{literal(names)}[slot]",
+            importance="coalesce(try_divide(total, sum(total) OVER ()), 0)",
         )
         return derive(named, rank=f"row_number() {over([], ['importance DESC', 'feature'])}")
 
     def sum_over_trees(self, frame: DataFrame, kernel: Callable[..., np.ndarray], *inputs: str) -> DataFrame:
         """Add ``sums``: the row of ``kernel(trees, *inputs)``, a matrix that must be additive over trees."""
-        first, *later = self._bundles()
+        _, *later = self._bundles()
         summed = frame.withColumn("sums", _kernel_udf(kernel, self._first_bundle)(*inputs))
+        if later:
+            summed = materialize(summed)
         for numbers in later:
             bundle = self._broadcast(numbers)
-            added = materialize(summed) if numbers.start == first.stop else summed
-            added = added.withColumn("_more", _kernel_udf(kernel, bundle)(*inputs))
+            added = summed.withColumn("_more", _kernel_udf(kernel, bundle)(*inputs))
             summed = materialize(derive(added, sums="zip_with(sums, _more, (a, b) -> a + b)").drop("_more"))
             bundle.unpersist()
         return summed
 
     def _bundles(self) -> list[range]:
+        """The numbers of the trees in each bundle."""
         starts, room = [], 0
         for number, size in enumerate(self.sizes):
             if size > room:
@@ -107,20 +113,23 @@ class TreeEnsemble:
         return self._broadcast(self._bundles()[0])
 
     def _broadcast(self, numbers: range) -> Broadcast:
-        rows = project(self.trees.where(f"tree >= {numbers.start} AND tree < {numbers.stop}"), "tree", "nodes").toArrow()
+        wanted = self.trees.where(f"tree >= {numbers.start} AND tree < {numbers.stop}")
+        rows = project(wanted, "tree", "nodes").toArrow()
         nodes = dict(sorted(zip(rows["tree"].to_pylist(), rows["nodes"].to_pylist(), strict=True)))
         return self.trees.sparkSession.sparkContext.broadcast(nodes)
 
 
-def _kernel_udf(kernel: Callable[..., np.ndarray], bundle: Broadcast):
+def _kernel_udf(kernel: Callable[..., np.ndarray], bundle: Broadcast) -> Callable[..., Column]:
     def apply_trees(*columns: pa.Array) -> pa.Array:
         trees = {number: np.frombuffer(nodes, NODE) for number, nodes in bundle.value.items()}
         return to_arrays(kernel(trees, *map(to_numpy, columns)))
 
+    # Marking the function nondeterministic keeps Spark from evaluating it again for each use of its result.
     return F.arrow_udf(apply_trees, "array<double>").asNondeterministic()
 
 
 def _output_moments(trees: Trees, features: np.ndarray) -> np.ndarray:
+    """Per row, the sum of the trees' outputs and of their squares."""
     sums = np.zeros((2, len(features)))
     for tree in trees.values():
         values = outputs(tree, features)

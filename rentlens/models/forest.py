@@ -1,9 +1,9 @@
 """Random forests, grown on Spark in two phases (Panda et al., PLANET, 2009).
 
 While a node holds more than ``TASK_ROWS`` rows, it is split from histograms that Spark sums over all
-partitions. The rows of the lighter nodes are then shuffled once, to tasks that finish those subtrees.
-MLlib instead keeps shuffling histograms down to the last level, where there is a node for every few rows,
-and is far slower on deep forests. Any number of forests, such as the folds of a search, grow together.
+partitions; those nodes form the tree's top. The rows of the lighter nodes are then shuffled once, to tasks
+that finish those subtrees. MLlib instead keeps shuffling histograms down to the last level, where there is
+a node for every few rows. Any number of forests, such as the folds of a search, grow together.
 
 Every random choice is a hash of the row's key or the node's path, so a forest doesn't depend on row order,
 partitioning or where the phases meet, and a shallower or smaller forest is a part of a larger one.
@@ -13,25 +13,32 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rentlens.columns import SEED
-from rentlens.models.binning import NO_FOLD, BinnedRows, Bins, Block
+from rentlens.models.binning import NO_FOLD, BinnedRows, Bins, Block, rounded_to
 from rentlens.models.ensemble import BUNDLE_BYTES, TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
-from rentlens.models.trees import NODE, SPLIT, Histogram, best_splits, decoded, leaves, leaves_of, tally, with_splits
-from rentlens.operators.batches import task_count, to_numpy
-from rentlens.operators.frames import aggregate, derive
+from rentlens.models.histograms import SPLIT, Histogram, best_splits, from_wire, merge, tally, to_wire
+from rentlens.models.trees import NODE, decoded, is_leaf, leaves, leaves_of, with_splits
+from rentlens.operators.frames import derive
 from rentlens.operators.hashing import scramble, uniform
+from rentlens.operators.partitions import reduce_partitions, task_count
 from rentlens.storage import materialize
 
 TASK_ROWS = 50_000
+FEWEST_DRAWS_PER_TASK = 5000
 DRAWS_PER_TASK = 600_000
+# The histograms of this many nodes are merged together, which bounds the work of one merge.
+NODES_PER_MERGE = 64
 FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda width: width / 3, "all": float}
-# The bootstrap draws each row a Poisson(1) number of times.
+# The bootstrap draws each row a Poisson(1) number of times; this is the distribution function.
 _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
+_CELL_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -46,186 +53,221 @@ class ForestSettings:
     seed: int = SEED
 
 
+def fit_forest(train: DataFrame, settings: ForestSettings) -> TreeEnsemble:
+    """One forest on all the given matrix rows."""
+    return fit_forests(BinnedRows.of(train), [(settings, NO_FOLD)])[0]
+
+
+def fit_forests(data: BinnedRows, forests: Sequence[tuple[ForestSettings, int]]) -> list[TreeEnsemble]:
+    """A forest for each pair of settings and held-out fold."""
+    growers = [
+        _Grower(model, number, settings, held_out, data.bins, data.label_step)
+        for model, (settings, held_out) in enumerate(forests)
+        for number in range(settings.trees)
+    ]
+    # Trees grow in waves whose tops fit one broadcast. A level has about rows / TASK_ROWS heavy nodes at most.
+    depth = max(settings.max_depth for settings, _ in forests)
+    top_nodes = 1 + 2 * sum(min(2**level, math.ceil(data.rows / TASK_ROWS)) for level in range(depth))
+    waves = batched(growers, max(1, BUNDLE_BYTES // (top_nodes * NODE.itemsize)))
+    trees = reduce(DataFrame.union, (_finish_trees(data, wave, _grow_tops(data, wave)) for wave in waves))
+    sizes, limits = tree_sizes(trees), (data.lowest_label, data.highest_label)
+    return [
+        TreeEnsemble(trees.where(f"model = {model}"), sizes[model], scale=1 / settings.trees, limits=limits)
+        for model, (settings, _) in enumerate(forests)
+    ]
+
+
 @dataclass(frozen=True)
-class _TreePlan:
-    """How one tree of one forest draws its rows and features."""
+class _Grower:
+    """How one tree of one forest draws its rows and features and chooses its splits."""
 
     model: int
     number: int
     settings: ForestSettings
     held_out: int
+    bins: Bins
+    label_step: float
 
     def draws(self, block: Block) -> np.ndarray:
+        """How often the tree's bootstrap sample holds each row."""
         counts = np.searchsorted(_DRAWS_AT_MOST, uniform(block.keys, self.settings.seed, self.number))
         return (counts * block.outside(self.held_out)).astype(float)
 
     def can_split(self, tree: np.ndarray) -> np.ndarray:
+        """Which nodes are leaves that the settings allow to be split."""
         fewest = max(self.settings.min_split, 2 * self.settings.min_leaf)
-        return np.isinf(tree["threshold"]) & (tree["level"] < self.settings.max_depth) & (tree["weight"] >= fewest)
+        return is_leaf(tree) & (tree["level"] < self.settings.max_depth) & (tree["weight"] >= fewest)
 
     def histogram(
-        self, tree: np.ndarray, nodes: np.ndarray, codes: np.ndarray, rows: np.ndarray,
-        weights: np.ndarray, sums: np.ndarray, bins: Bins,
+        self, tree: np.ndarray, block: Block, draws: np.ndarray, rows: np.ndarray, nodes: np.ndarray
     ) -> Histogram:
-        """Tally the ``rows``, which sit in ``nodes``, on the features that each node may try."""
-        tried = max(1, int(FEATURES_PER_SPLIT[self.settings.features](bins.width)))
-        is_used = np.bincount(nodes) > 0
-        lots = scramble(tree["tag"][: len(is_used)][is_used, None], np.arange(bins.width))
-        features = np.argpartition(lots, tried - 1)[:, :tried][(np.cumsum(is_used) - 1)[nodes]]
-        found = codes.ravel()[features + (rows * bins.width)[:, None]].ravel()
-        entries = np.flatnonzero(found > 0)
-        owners = np.concatenate([np.arange(len(rows)), entries // tried])
-        keys = (nodes << bins.cell_bits)[owners]
-        keys[len(rows) :] += bins.first_cell[features.ravel()[entries]] + found[entries]
-        return tally(keys, weights[rows][owners], sums[rows][owners])
-
-    def extend(self, tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Apply splits, and give each new node a tag that follows from its path."""
-        grown = with_splits(tree, splits)
-        grown["tag"][len(tree) :] = scramble(tree["tag"][splits["node"][splits["gain"] > 0], None], np.arange(-2, 0)).ravel()
-        return grown
-
-    def finish(
-        self, root: np.ndarray, codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, sums: np.ndarray, bins: Bins
-    ) -> np.ndarray:
-        """Grow the whole subtree under a node from its ``rows``."""
+        """Tally the block's ``rows``, which sit in ``nodes``, on the features that each node may try."""
+        features = self._features_to_try(tree, nodes)
+        codes = block.codes.ravel()[features + (rows * self.bins.width)[:, None]].ravel()
+        nonzero = np.flatnonzero(codes > 0)
+        # Every row counts once in its node's cell 0, and then once for each non-zero code.
+        owners = np.concatenate([np.arange(len(rows)), nonzero // features.shape[1]])
+        keys = (nodes * self.bins.cells)[owners]
+        keys[len(rows) :] += self.bins.first_cell[features.ravel()[nonzero]] + codes[nonzero]
+        weights = draws[rows]
+        sums = weights * rounded_to(block.labels[rows], self.label_step)
+        return tally(keys, weights[owners], sums[owners])
+
+    def choose(self, histogram: Histogram) -> np.ndarray:
+        """The best split of each node in the histogram."""
+        return best_splits(histogram, self.bins, self.settings.min_leaf)
+
+    def subtree(self, root: np.ndarray, block: Block, draws: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Grow the whole subtree under a node, level by level, from all its ``rows``."""
         tree, nodes = root.copy(), np.zeros(len(rows), np.intp)
         tree["left"] = 0
         while len(rows):
-            histogram = self.histogram(tree, nodes, codes, rows, weights, sums, bins)
-            tree = self.extend(tree, best_splits(histogram, bins, self.settings.min_leaf))
-            moved = tree["left"][nodes] + (codes[rows, tree["feature"][nodes]] > tree["threshold"][nodes])
+            tree = _extended(tree, self.choose(self.histogram(tree, block, draws, rows, nodes)))
+            moved = tree["left"][nodes] + (block.codes[rows, tree["feature"][nodes]] > tree["threshold"][nodes])
             goes_on = (moved != nodes) & self.can_split(tree)[moved]
             rows, nodes = rows[goes_on], moved[goes_on].astype(np.intp)
         return tree
 
-
-def fit_forest(train: DataFrame, settings: ForestSettings) -> TreeEnsemble:
-    """One forest on all the given matrix rows."""
-    return fit_forests(BinnedRows.of(train), [(settings, NO_FOLD)])[0]
+    def _features_to_try(self, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """For each of the ``nodes``, which repeat, the features that drew the lowest lots in it."""
+        count = max(1, int(FEATURES_PER_SPLIT[self.settings.features](self.bins.width)))
+        occurs = np.bincount(nodes, minlength=len(tree)) > 0
+        lots = scramble(tree["tag"][occurs, None], np.arange(self.bins.width))
+        return np.argpartition(lots, count - 1)[:, :count][(np.cumsum(occurs) - 1)[nodes]]
 
 
-def fit_forests(data: BinnedRows, forests: Sequence[tuple[ForestSettings, int]]) -> list[TreeEnsemble]:
-    """A forest for each pair of settings and held-out fold."""
-    plans = [
-        _TreePlan(model, number, settings, held_out)
-        for model, (settings, held_out) in enumerate(forests) for number in range(settings.trees)
-    ]
-    # Each level has at most rows / TASK_ROWS heavy nodes, which bounds the tree tops that a wave broadcasts.
-    top_nodes = 1 + 2 * max(settings.max_depth for settings, _ in forests) * math.ceil(data.rows / TASK_ROWS)
-    wave = max(1, BUNDLE_BYTES // (top_nodes * NODE.itemsize))
-    waves = [plans[start : start + wave] for start in range(0, len(plans), wave)]
-    trees = reduce(DataFrame.union, (materialize(_finish_trees(data, some, _grow_tops(data, some))) for some in waves))
-    sizes, limits = tree_sizes(trees), (data.lowest_label, data.highest_label)
-    return [
-        TreeEnsemble(trees.where(f"model = {model}"), sizes[model], scale=1 / settings.trees, limits=limits)
-        for model, (settings, _) in enumerate(forests)
-    ]
+def _extended(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Apply splits, and give each new node a tag that follows from its path."""
+    grown, parents = with_splits(tree, splits), splits["node"][splits["gain"] > 0]
+    grown["tag"][len(tree) :] = scramble(tree["tag"][parents, None], np.array([-2, -1])).ravel()
+    return grown
 
 
-def _grow_tops(data: BinnedRows, plans: Sequence[_TreePlan]) -> list[np.ndarray]:
+def _grow_tops(data: BinnedRows, growers: Sequence[_Grower]) -> list[np.ndarray]:
     """Split the nodes that are too heavy for one task, a level of all trees per pass."""
     middle = (data.lowest_label + data.highest_label) / 2
-    tops = [leaves(1, weight=data.rows, value=middle, tag=scramble(plan.number, plan.settings.seed)) for plan in plans]
-    for level in range(max(plan.settings.max_depth for plan in plans)):
+    tops = [
+        leaves(1, weight=data.rows, value=middle, tag=scramble(grower.number, grower.settings.seed))
+        for grower in growers
+    ]
+    for level in range(max(grower.settings.max_depth for grower in growers)):
         heavy = [
-            plan.can_split(top) & (top["weight"] > TASK_ROWS) & (top["level"] == level)
-            for plan, top in zip(plans, tops, strict=True)
+            grower.can_split(top) & (top["weight"] > TASK_ROWS) & (top["level"] == level)
+            for grower, top in zip(growers, tops, strict=True)
         ]
         if not any(map(np.any, heavy)):
             break
-        for slot, _, splits in sorted(_split_heavy_nodes(data, plans, tops, heavy).collect()):
-            tops[slot] = plans[slot].extend(tops[slot], np.frombuffer(splits, SPLIT))
+        splits = [[np.zeros(0, SPLIT)] for _ in tops]
+        for (slot, _), chosen in sorted(_split_heavy_nodes(data, growers, tops, heavy).items()):
+            splits[slot].append(chosen)
+        tops = [_extended(top, np.concatenate(chosen)) for top, chosen in zip(tops, splits, strict=True)]
     return tops
 
 
 def _split_heavy_nodes(
-    data: BinnedRows, plans: Sequence[_TreePlan], tops: list[np.ndarray], heavy: list[np.ndarray]
-) -> DataFrame:
-    bins, step = data.bins, data.label_step
+    data: BinnedRows, growers: Sequence[_Grower], tops: list[np.ndarray], heavy: list[np.ndarray]
+) -> dict[tuple[int, int], np.ndarray]:
+    """One pass over all rows. The splits come by the tree's slot in the wave and by group of nodes."""
     shared = data.frame.sparkSession.sparkContext.broadcast((tops, heavy))
-
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _as_one_block(batches):
-            labels = np.round(block.labels / step) * step
-            for slot, (plan, top, is_heavy) in enumerate(zip(plans, *shared.value, strict=True)):
-                weights, nodes = plan.draws(block), leaves_of(top, block.codes)
-                rows = np.flatnonzero(is_heavy[nodes] & (weights > 0))
-                if len(rows):
-                    histogram = plan.histogram(top, nodes[rows], block.codes, rows, weights, weights * labels, bins)
-                    yield pa.record_batch({"slot": np.full(len(histogram.keys), slot), **histogram._asdict()})
-
-    def choose(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("keys")
-        histogram = Histogram(*(to_numpy(cells[name]) for name in Histogram._fields))
-        splits = best_splits(histogram, bins, plans[cells["slot"][0].as_py()].settings.min_leaf)
-        return cells.select(["slot", "chunk"])[:1].append_column("splits", pa.array([splits.tobytes()]))
-
-    partial_cells = data.frame.mapInArrow(tally_batches, "slot bigint, keys bigint, weights double, sums double")
-    cells = aggregate(partial_cells, ["slot", "keys"], weights="sum(weights)", sums="sum(sums)")
-    chunks = derive(cells, chunk=f"shiftright(keys, {bins.cell_bits + 6})").groupBy("slot", "chunk")
-    return chunks.applyInArrow(choose, "slot bigint, chunk bigint, splits binary")
-
-
-def _finish_trees(data: BinnedRows, plans: Sequence[_TreePlan], tops: list[np.ndarray]) -> DataFrame:
+    group_keys = NODES_PER_MERGE * data.bins.cells
+
+    def tally_partition(partition: pa.Table) -> Iterator[tuple[tuple[int, int], tuple]]:
+        block = Block(partition)
+        for slot, (grower, top, is_heavy) in enumerate(zip(growers, *shared.value, strict=True)):
+            if not is_heavy.any():
+                continue
+            draws, nodes = grower.draws(block), leaves_of(top, block.codes)
+            rows = np.flatnonzero(is_heavy[nodes] & (draws > 0))
+            histogram = grower.histogram(top, block, draws, rows, nodes[rows])
+            groups, starts, sizes = np.unique(histogram.keys // group_keys, return_index=True, return_counts=True)
+            for group, start, size in zip(groups.tolist(), starts, sizes, strict=True):
+                yield (slot, group), to_wire(Histogram(*(values[start : start + size] for values in histogram)))
+
+    splits = reduce_partitions(
+        data.frame, tally_partition, lambda histograms: to_wire(merge(histograms)),
+        lambda key, total: growers[key[0]].choose(from_wire(total)),
+        parts=data.partitions, summary_bytes=sum(map(np.count_nonzero, heavy)) * data.bins.cells * _CELL_BYTES,
+    )
+    shared.unpersist()
+    return splits
+
+
+def _finish_trees(data: BinnedRows, growers: Sequence[_Grower], tops: list[np.ndarray]) -> DataFrame:
     """Send each light node's rows to one task, grow its subtree there, and graft the subtrees onto the tops."""
-    spark, bins, step = data.frame.sparkSession, data.bins, data.label_step
-    loads = [
-        np.where(plan.can_split(top) & (top["weight"] <= TASK_ROWS) | (len(top) == 1), top["weight"].astype(float), 0)
-        for plan, top in zip(plans, tops, strict=True)
-    ]
-    loads = [load * (load <= TASK_ROWS) for load in loads]
-    flat = np.concatenate(loads)
-    tasks = task_count(spark, int(flat.sum()), 5000, DRAWS_PER_TASK)
-    owners = np.where(flat > 0, (np.cumsum(flat) - flat) * tasks // max(flat.sum(), 1), -1).astype(np.int64)
-    shared = spark.sparkContext.broadcast((tops, np.split(owners, np.cumsum(list(map(len, tops)))[:-1])))
+    spark = data.frame.sparkSession
+    tasks, owners = _assign_tasks(data, growers, tops)
+    shared = spark.sparkContext.broadcast((tops, owners))
+
+    def grow_subtrees(rows: pa.Table) -> pa.Table:
+        block, task, subtrees = Block(rows), rows["task"][0].as_py(), []
+        for slot, (grower, top, owner) in enumerate(zip(growers, *shared.value, strict=True)):
+            if task in owner:
+                draws, nodes = grower.draws(block), leaves_of(top, block.codes)
+                for node in np.flatnonzero(owner == task).tolist():
+                    members = np.flatnonzero((nodes == node) & (draws > 0))
+                    subtree = grower.subtree(top[node : node + 1], block, draws, members)
+                    subtrees.append({"slot": slot, "node": node, "nodes": subtree.tobytes()})
+        return pa.Table.from_pylist(subtrees)
+
+    def assemble_tree(parts: pa.Table) -> pa.Table:
+        slot = parts["slot"][0].as_py()
+        grower, top = growers[slot], shared.value[0][slot]
+        subtrees = {part["node"]: np.frombuffer(part["nodes"], NODE) for part in parts.drop_null().to_pylist()}
+        tree = decoded(_grafted(top, subtrees), grower.bins)
+        return pa.table(tree_rows(grower.model, [(grower.number, tree)], grower.bins.width))
+
+    dealt = _deal_rows(data, growers, shared).repartitionById(tasks, "task")
+    grown = dealt.groupBy("task").applyInArrow(grow_subtrees, "slot bigint, node bigint, nodes binary")
+    # A tree may be complete without any subtree, so each gets one empty part.
+    every_tree = spark.range(len(growers), numPartitions=1).selectExpr("id", "bigint(NULL)", "binary(NULL)")
+    by_tree = grown.union(every_tree).repartition(min(tasks, len(growers)), "slot").groupBy("slot")
+    trees = materialize(by_tree.applyInArrow(assemble_tree, TREE_SCHEMA))
+    shared.unpersist()
+    return trees
+
+
+def _assign_tasks(
+    data: BinnedRows, growers: Sequence[_Grower], tops: Sequence[np.ndarray]
+) -> tuple[int, list[np.ndarray]]:
+    """Share the light nodes evenly among tasks. Returns their number, and per tree each node's task or -1."""
+    loads = np.concatenate([
+        # A light root is always sent, since only its rows can give it a value.
+        top["weight"] * ((grower.can_split(top) | (len(top) == 1)) & (top["weight"] <= TASK_ROWS))
+        for grower, top in zip(growers, tops, strict=True)
+    ]).astype(float)
+    # A task gets each row only once, so where the rows are few it can take on more draws without growing.
+    most_draws = DRAWS_PER_TASK * (4 if data.rows <= DRAWS_PER_TASK else 1)
+    tasks = task_count(data.frame.sparkSession, int(loads.sum()), FEWEST_DRAWS_PER_TASK, most_draws)
+    owners = np.where(loads > 0, (np.cumsum(loads) - loads) * tasks // max(loads.sum(), 1), -1).astype(np.int64)
+    return tasks, np.split(owners, np.cumsum([len(top) for top in tops])[:-1])
+
+
+def _deal_rows(data: BinnedRows, growers: Sequence[_Grower], tops_and_owners: Broadcast) -> DataFrame:
+    """Each row once for every ``task`` that needs it, however many of the task's trees drew it."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row goes once to every task that needs it, however many of the task's trees drew it."""
         for batch in batches:
-            block, tickets = Block.of(batch), []
-            for plan, top, owner in zip(plans, *shared.value, strict=True):
-                task = owner[leaves_of(top, block.codes)]
-                rows = np.flatnonzero((task >= 0) & (plan.draws(block) > 0))
-                tickets.append(task[rows] * len(batch) + rows)
+            block, tickets = Block(batch), []
+            for grower, top, owner in zip(growers, *tops_and_owners.value, strict=True):
+                tasks = owner[leaves_of(top, block.codes)]
+                rows = np.flatnonzero((tasks >= 0) & (grower.draws(block) > 0))
+                tickets.append(tasks[rows] * len(batch) + rows)
             issued = np.sort(np.concatenate(tickets))
-            task, rows = np.divmod(issued[np.diff(issued, prepend=-1) > 0], len(batch))
+            tasks, rows = np.divmod(issued[np.diff(issued, prepend=-1) > 0], len(batch))
             for start in range(0, len(rows), len(batch)):
-                part = slice(start, start + len(batch))
-                yield batch.take(rows[part]).append_column("task", pa.array(task[part], pa.int32()))
-
-    def grow(rows: pa.Table) -> pa.Table:
-        block, task, subtrees = Block.of(rows), rows["task"][0].as_py(), []
-        labels = np.round(block.labels / step) * step
-        for slot, (plan, top, owner) in enumerate(zip(plans, *shared.value, strict=True)):
-            if task in owner:
-                weights, nodes = plan.draws(block), leaves_of(top, block.codes)
-                for node in np.flatnonzero(owner == task):
-                    members = np.flatnonzero((nodes == node) & (weights > 0))
-                    subtree = plan.finish(top[node : node + 1], block.codes, members, weights, weights * labels, bins)
-                    subtrees.append({"slot": slot, "node": int(node), "nodes": subtree.tobytes()})
-        return pa.Table.from_pylist(subtrees)
-
-    def graft(subtrees: pa.Table) -> pa.Table:
-        slot = subtrees["slot"][0].as_py()
-        parts = [shared.value[0][slot].copy()]
-        size = len(parts[0])
-        for row in subtrees.sort_by("node").to_pylist()[1:]:
-            subtree = np.frombuffer(row["nodes"], NODE).copy()
-            subtree["left"] = np.where(subtree["left"] > 0, subtree["left"] + size - 1, row["node"])
-            parts[0][row["node"]] = subtree[0]
-            parts.append(subtree[1:])
-            size += len(subtree) - 1
-        tree = decoded(np.concatenate(parts), bins)
-        return pa.table(tree_rows(plans[slot].model, [(plans[slot].number, tree)], bins.width))
-
-    dealt = data.frame.mapInArrow(deal, derive(data.frame, task="int(NULL)").schema).repartitionById(tasks, "task")
-    grown = dealt.groupBy("task").applyInArrow(grow, "slot bigint, node bigint, nodes binary")
-    every_tree = spark.range(len(plans), numPartitions=1).selectExpr("id AS slot", "-1L AS node", "binary(NULL) AS nodes")
-    return grown.union(every_tree).repartition(min(tasks, len(plans)), "slot").groupBy("slot").applyInArrow(graft, TREE_SCHEMA)
-
-
-def _as_one_block(batches: Iterator[pa.RecordBatch]) -> list[Block]:
-    """A partition of ``BinnedRows``, whose size is bounded, as a single block; none if it is empty."""
-    collected = list(batches)
-    return [Block.of(pa.Table.from_batches(collected))] if collected else []
+                some = slice(start, start + len(batch))
+                yield batch.take(rows[some]).append_column("task", pa.array(tasks[some], pa.int32()))
+
+    return data.frame.mapInArrow(deal, derive(data.frame, task="int(NULL)").schema)
+
+
+def _grafted(top: np.ndarray, subtrees: dict[int, np.ndarray]) -> np.ndarray:
+    """One tree in which each subtree's root replaces its node of the top, and its other nodes are appended."""
+    parts, size = [top.copy()], len(top)
+    for node in sorted(subtrees):
+        subtree = subtrees[node].copy()
+        subtree["left"] = np.where(subtree["left"] > 0, subtree["left"] + size - 1, node)
+        parts[0][node] = subtree[0]
+        parts.append(subtree[1:])
+        size += len(subtree) - 1
+    return np.concatenate(parts)

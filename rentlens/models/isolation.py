@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rentlens.columns import SEED
 from rentlens.functions.sql import literal
+from rentlens.models.binning import single_precision
 from rentlens.models.ensemble import TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
 from rentlens.models.trees import leaves
 from rentlens.operators.batches import to_numpy
@@ -31,7 +32,8 @@ def flag_anomalies(
         return derive(frame.drop("features"), raw_score="0.5D", anomaly_score="0D", is_anomaly="false")
     forest = _grow(project(frame, key, "features"), key, rows, trees, sample_rows, seed)
     raw_score = f"pow(2, -path_length / {literal(_expected_path(sample_rows))})"
-    scored = materialize(derive(forest.predict(frame, "path_length"), raw_score=raw_score).drop("features", "path_length"))
+    measured = derive(forest.predict(frame, "path_length"), raw_score=raw_score)
+    scored = materialize(measured.drop("features", "path_length"))
     limit = column_quantiles(scored, ["raw_score"], [1 - share], rows)["raw_score"][0]
     return derive(scored, anomaly_score=f"{literal(limit)} - raw_score", is_anomaly="anomaly_score < 0")
 
@@ -60,13 +62,15 @@ def _isolation_tree(points: np.ndarray, generator: np.random.Generator) -> np.nd
     """A tree of random cuts whose leaves hold the path length of the rows that end there."""
     depth = math.ceil(math.log2(len(points)))
     tree, members = leaves(2 ** (depth + 1)), [points]
+    # Each cut appends the points of its two children, so the loop reaches them in turn.
     for node, inside in enumerate(members):
         level = tree["level"][node]
         tree["value"][node] = level + _expected_path(len(inside))
         varying = np.flatnonzero(np.ptp(inside, axis=0)) if len(inside) > 1 and level < depth else ()
         if len(varying):
-            values = inside[:, feature := varying[generator.integers(len(varying))]]
-            threshold = np.float32(generator.uniform(values.min(), values.max()))
+            feature = varying[generator.integers(len(varying))]
+            values = inside[:, feature]
+            threshold = single_precision(generator.uniform(values.min(), values.max()))
             tree[["feature", "threshold", "left"]][node] = feature, threshold, len(members)
             tree["level"][len(members) : len(members) + 2] = level + 1
             members += [inside[values <= threshold], inside[values > threshold]]

@@ -37,9 +37,8 @@ class LinearModel:
             return cls(labels["mean"], [0.0] * len(means), means, deviations)
         # MLlib solves for a label of deviation 1, which divides its squared penalty by the label's deviation.
         strength = l1 + l2 * labels["deviation"] / labels["rows"]
-        scaled = project(
-            train, "label", scaled=f"transform(features, (x, i) -> (x - {literal(means)}[i]) / {literal(deviations)}[i])"
-        )
+        standardized = f"(x - {literal(means)}[i]) / {literal(deviations)}[i]"
+        scaled = project(train, "label", scaled=f"transform(features, (x, i) -> {standardized})")
         solver = LinearRegression(
             regParam=strength, elasticNetParam=l1 / strength if strength else 0.0, maxIter=MOST_ITERATIONS, tol=1e-12
         )

@@ -4,7 +4,7 @@ In each pass every partition runs mini-batch Adam over its own rows from the sha
 are averaged by row count (Zinkevich et al., 2010). Only weights travel; the rows stay where they are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from rentlens.columns import IS_TRAIN, IS_VAL, SEED
 from rentlens.features.scaling import element_moments
-from rentlens.operators.batches import pack_rows, reduce_partitions, task_count, to_numpy, unpack_rows
+from rentlens.operators.batches import pack_rows, to_numpy, unpack_rows
 from rentlens.operators.frames import project, totals
+from rentlens.operators.partitions import reduce_partitions, task_count
 from rentlens.storage import materialize
 
-_DECAYS = (0.9, 0.999)
+FEWEST_SHARD_ROWS = 700
+MOST_SHARD_ROWS = 250_000
+# How much of its running means of the gradient and of the gradient's square Adam keeps in each step.
+_VELOCITY_DECAY = 0.9
+_ENERGY_DECAY = 0.999
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,7 @@ class Network:
 
 
 def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, list[dict]]:
-    """Train on the train rows of a matrix and keep the weights with the lowest val loss; also return each pass's losses.
+    """Train on the train rows of a matrix; return the network with the lowest val loss, and each pass's losses.
 
     Without val rows the train loss decides.
     """
@@ -68,42 +73,50 @@ def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, li
         raise ValueError("There are no labeled train rows to learn from.")
     means, deviations = element_moments(train, "features")
     sizes = [len(means), *settings.hidden, 1]
-
-    @F.arrow_udf("binary")
-    def scale(features: pa.Array) -> pa.Array:
-        return pack_rows(((to_numpy(features) - means) / deviations).astype(np.float32))
-
-    partitions = task_count(rows.sparkSession, labels["rows"], 700, 250_000)
-    used = rows.where(f"{IS_TRAIN} OR {IS_VAL}").withColumn("inputs", scale("features"))
-    shards = project(used, "property_id", "label", "inputs", trains=IS_TRAIN)
-    shards = materialize(shards.repartition(partitions, "property_id").sortWithinPartitions("property_id"))
+    partitions = task_count(rows.sparkSession, labels["rows"], FEWEST_SHARD_ROWS, MOST_SHARD_ROWS)
+    shards = _scaled_shards(rows, means, deviations, partitions)
 
     def run_pass(state: np.ndarray, number: int, rate: float) -> dict:
         """Measure the val loss of ``state``, and train it for one more pass, in a single Spark job."""
-
-        def on_shard(batches: Iterator[pa.RecordBatch]) -> dict | None:
-            collected = list(batches)
-            return _train_shard(pa.Table.from_batches(collected), state, sizes, settings, number, rate) if collected else None
-
-        return reduce_partitions(shards, partitions, on_shard, lambda parts: {k: sum(p[k] for p in parts) for k in parts[0]})
-
-    rate, history, best_loss, best_weights, stale = settings.rate, [], np.inf, None, 0
+        summed = reduce_partitions(
+            shards,
+            lambda shard: [("pass", _train_shard(shard, state, sizes, settings, number, rate))],
+            lambda results: {name: sum(result[name] for result in results) for name in results[0]},
+            parts=partitions, summary_bytes=state.nbytes,
+        )
+        return summed["pass"]
+
+    rate, history = settings.rate, []
+    best_loss, best_weights, stale_passes = np.inf, None, 0
     upcoming = run_pass(_initial_state(sizes, labels["mean"], settings.seed), 0, rate)
-    while len(history) < settings.max_passes and stale < settings.stop_after:
+    while len(history) < settings.max_passes and stale_passes < settings.stop_after:
         state = (upcoming["state"] / upcoming["train_rows"]).astype(np.float32)
         train_loss = upcoming["train_error"] / upcoming["train_rows"]
         upcoming = run_pass(state, len(history) + 1, rate)
         val_loss = upcoming["val_error"] / upcoming["val_rows"] if upcoming["val_rows"] else train_loss
         history.append({"pass": len(history) + 1, "rate": rate, "train_loss": train_loss, "val_loss": val_loss})
-        stale += 1
+        stale_passes += 1
         if best_weights is None or val_loss < best_loss:
-            best_loss, best_weights, stale = val_loss, state[0], 0
-        elif stale % settings.halve_after == 0 and stale < settings.stop_after:
+            best_loss, best_weights, stale_passes = val_loss, state[0], 0
+        elif stale_passes % settings.halve_after == 0 and stale_passes < settings.stop_after:
+            # The pass that was trained ahead used the old rate, so it is made again.
             rate /= 2
             upcoming = run_pass(state, len(history), rate)
     return Network(sizes, best_weights.tolist(), means, deviations), history
 
 
+def _scaled_shards(rows: DataFrame, means: Sequence[float], deviations: Sequence[float], partitions: int) -> DataFrame:
+    """The train and val rows with standardized ``inputs``, in a fixed order so that reruns agree."""
+
+    @F.arrow_udf("binary")
+    def scale(features: pa.Array) -> pa.Array:
+        return pack_rows(((to_numpy(features) - means) / deviations).astype(np.float32))
+
+    used = rows.where(f"{IS_TRAIN} OR {IS_VAL}").withColumn("inputs", scale("features"))
+    shards = project(used, "property_id", "label", "inputs", trains=IS_TRAIN)
+    return materialize(shards.repartition(partitions, "property_id").sortWithinPartitions("property_id"))
+
+
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of the flat weights, one matrix per layer with the biases in its last row."""
     ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(sizes)])
@@ -121,6 +134,7 @@ def _initial_state(sizes: Sequence[int], mean_label: float, seed: int) -> np.nda
 
 
 def _activations(layers: list[np.ndarray], inputs: np.ndarray, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+    """The inputs and each layer's outputs; ``masks`` drop hidden units during training."""
     values = [inputs]
     for depth, layer in enumerate(layers):
         signal = values[-1] @ layer[:-1] + layer[-1]
@@ -133,11 +147,11 @@ def _activations(layers: list[np.ndarray], inputs: np.ndarray, masks: Sequence[n
 def _train_shard(
     shard: pa.Table, start: np.ndarray, sizes: Sequence[int], settings: NetworkSettings, number: int, rate: float
 ) -> dict:
+    """Measure ``start`` on the shard's val rows and train it on the others. All results add up across shards."""
     inputs, labels = unpack_rows(shard["inputs"], np.float32), to_numpy(shard["label"]).astype(np.float32)
     trains, state = to_numpy(shard["trains"]), start.copy()
-    weights, velocity, energy = state
-    gradient = np.zeros_like(weights)
-    layers, slopes = _layers(weights, sizes), _layers(gradient, sizes)
+    gradient = np.zeros_like(state[0])
+    layers, slopes = _layers(state[0], sizes), _layers(gradient, sizes)
     val_error = np.square(_activations(layers, inputs[~trains])[-1][:, 0] - labels[~trains]).sum(dtype=float)
 
     generator = np.random.default_rng([settings.seed, number, shard["property_id"][0].as_py() % 2**63])
@@ -149,20 +163,34 @@ def _train_shard(
             (generator.random((len(rows), units), np.float32) >= share) / np.float32(1 - share)
             for units, share in zip(settings.hidden, settings.dropout, strict=True)
         ]
-        values = _activations(layers, inputs[rows], masks)
-        errors = values[-1] - labels[rows, None]
-        train_error += float(np.square(errors).sum())
-        blame = errors * (2 / len(rows))
-        for depth in reversed(range(len(layers))):
-            slopes[depth][:-1], slopes[depth][-1] = values[depth].T @ blame, blame.sum(axis=0)
-            if depth:
-                blame = (blame @ layers[depth][:-1].T) * masks[depth - 1] * (values[depth] > 0)
-        # The tiny addend keeps the moments of idle weights from decaying into slow subnormal numbers.
-        gradient += 1e-15
-        velocity += (1 - _DECAYS[0]) * (gradient - velocity)
-        energy += (1 - _DECAYS[1]) * (np.square(gradient) - energy)
-        weights -= rate * (1 - _DECAYS[1] ** step) ** 0.5 / (1 - _DECAYS[0] ** step) * velocity / (np.sqrt(energy) + 1e-7)
+        train_error += _backpropagate(layers, slopes, inputs[rows], labels[rows], masks)
+        _adam_step(state, gradient, step, rate)
     return {
         "state": state * len(order), "train_rows": len(order), "train_error": train_error,
         "val_rows": len(labels) - len(order), "val_error": float(val_error),
     }
+
+
+def _backpropagate(
+    layers: list[np.ndarray], slopes: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, masks: list[np.ndarray]
+) -> float:
+    """Write the gradient of the mean squared error into ``slopes``; return the sum of the squared errors."""
+    values = _activations(layers, inputs, masks)
+    errors = values[-1] - labels[:, None]
+    blame = errors * (2 / len(labels))
+    for depth in reversed(range(len(layers))):
+        slopes[depth][:-1], slopes[depth][-1] = values[depth].T @ blame, blame.sum(axis=0)
+        if depth:
+            blame = (blame @ layers[depth][:-1].T) * masks[depth - 1] * (values[depth] > 0)
+    return float(np.square(errors).sum())
+
+
+def _adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
+    """Update the weights and their two running means in place (Kingma and Ba, 2015)."""
+    weights, velocity, energy = state
+    # The tiny addend keeps the moments of idle weights from decaying into slow subnormal numbers.
+    gradient += 1e-15
+    velocity += (1 - _VELOCITY_DECAY) * (gradient - velocity)
+    energy += (1 - _ENERGY_DECAY) * (np.square(gradient) - energy)
+    corrected_rate = rate * (1 - _ENERGY_DECAY**step) ** 0.5 / (1 - _VELOCITY_DECAY**step)
+    weights -= corrected_rate * velocity / (np.sqrt(energy) + 1e-7)

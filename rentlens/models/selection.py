@@ -1,9 +1,9 @@
 """Cross-validation and grid search. All folds and candidates of a search are trained in the same Spark jobs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from itertools import product
+from itertools import batched, product
 from statistics import fmean, pstdev
 from typing import NamedTuple, TypeVar
 
@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 
 from rentlens.functions.sql import literal, translate
 from rentlens.models.binning import BinnedRows
-from rentlens.models.boosting import BOOSTING_BINS, BoostSettings, fit_boosted_folds, staged_predictions
+from rentlens.models.boosting import BoostSettings, fit_boosted_folds, staged_predictions
 from rentlens.models.ensemble import TreeEnsemble, Trees
 from rentlens.models.forest import ForestSettings, fit_forests
-from rentlens.models.trees import outputs
+from rentlens.models.trees import outputs, pruned
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.sampling import with_folds
 from rentlens.session import run_together
 from rentlens.storage import materialize
 
 Settings = TypeVar("Settings", ForestSettings, BoostSettings)
+# Boosted candidates that share their passes. Each row carries one prediction per candidate and fold.
+CANDIDATES_PER_WAVE = 8
 _LABEL_ERROR = "avg(abs(predicted - label))"
 
 
@@ -43,12 +45,16 @@ def full_grid(base: Settings, **values: Sequence) -> list[Settings]:
     return [replace(base, **dict(zip(values, choice, strict=True))) for choice in product(*values.values())]
 
 
-def balanced_grid(base: Settings, **pairs: tuple) -> list[Settings]:
-    """The smallest part of a two-valued grid in which every two settings meet in all four combinations equally often."""
-    return [
-        replace(base, **{name: pair[(row & column).bit_count() % 2] for column, (name, pair) in enumerate(pairs.items(), 1)})
-        for row in range(1 << len(pairs).bit_length())
-    ]
+def balanced_grid(base: Settings, **pairs: Sequence) -> list[Settings]:
+    """A small part of a two-valued grid in which any two settings meet in all four combinations equally often.
+
+    The rows of a Hadamard matrix have this property; seven settings need eight candidates instead of 128.
+    """
+    grid = []
+    for row in range(1 << len(pairs).bit_length()):
+        choice = {name: pairs[name][(row & column).bit_count() % 2] for column, name in enumerate(pairs, 1)}
+        grid.append(replace(base, **choice))
+    return grid
 
 
 def deal_folds(train: DataFrame, folds: int) -> DataFrame:
@@ -59,7 +65,8 @@ def deal_folds(train: DataFrame, folds: int) -> DataFrame:
 def held_out_predictions(dealt: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Each row as ``predicted`` by the model that held its fold out; the models come in fold order."""
     folds = [partial(model.predict, dealt.where(f"fold = {fold}")) for fold, model in enumerate(models, 1)]
-    return project(reduce(DataFrame.union, run_together(dealt.sparkSession, *folds)), "property_id", "fold", "label", "predicted")
+    predictions = reduce(DataFrame.union, run_together(dealt.sparkSession, *folds))
+    return project(predictions, "property_id", "fold", "label", "predicted")
 
 
 def fold_errors(predictions: DataFrame) -> FoldErrors:
@@ -100,34 +107,44 @@ def search_forests(
     def score(family: list[ForestSettings], fold: int, model: TreeEnsemble) -> DataFrame:
         scored = model.sum_over_trees(dealt.where(f"fold = {fold}"), partial(_family_outputs, family), "features")
         cells = scored.selectExpr("fold", "label", "posexplode(sums) AS (slot, predicted)")
-        return project(cells, "fold", "label", "predicted", candidate=f"{literal([grid.index(s) for s in family])}[slot]")
+        candidates = literal([grid.index(settings) for settings in family])
+        return project(cells, "fold", "label", "predicted", candidate=f"{candidates}[slot]")
 
-    return _errors_by_candidate(dealt, grid, [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)])
+    scorers = [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)]
+    return _errors_by_candidate(dealt, grid, scorers)
 
 
-def search_boosted(train: DataFrame, grid: Sequence[BoostSettings], folds: int = 5) -> dict[BoostSettings, FoldErrors]:
-    """The cross-validated error of every candidate. Those that differ only in rounds share one model."""
+def search_boosted(
+    dealt: DataFrame, data: BinnedRows, grid: Sequence[BoostSettings], folds: int
+) -> dict[BoostSettings, FoldErrors]:
+    """The cross-validated error of every candidate. Those that differ only in their number of trees share a model."""
     families: dict[BoostSettings, dict[int, int]] = {}
-    for number, settings in enumerate(grid):
-        families.setdefault(replace(settings, rounds=0), {})[settings.rounds] = number
-    dealt, trials = deal_folds(train, folds), list(product(families, range(1, folds + 1)))
-    longest = [(replace(family, rounds=max(families[family])), fold) for family, fold in trials]
-    models = fit_boosted_folds(BinnedRows.of(dealt, BOOSTING_BINS), longest)
+    for candidate, settings in enumerate(grid):
+        families.setdefault(replace(settings, rounds=0), {})[settings.rounds] = candidate
 
     def score(family: BoostSettings, fold: int, model: TreeEnsemble) -> DataFrame:
         staged = staged_predictions(model, dealt.where(f"fold = {fold}"), ["fold", "label"], sorted(families[family]))
         return project(staged, "fold", "label", "predicted", candidate=translate("round_no", families[family]))
 
-    return _errors_by_candidate(dealt, grid, [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)])
+    errors = {}
+    for wave in batched(families, CANDIDATES_PER_WAVE):
+        trials = list(product(wave, range(1, folds + 1)))
+        longest = [(replace(family, rounds=max(families[family])), fold) for family, fold in trials]
+        models = fit_boosted_folds(data, longest)
+        scorers = [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)]
+        errors |= _errors_by_candidate(dealt, grid, scorers)
+    return {settings: errors[settings] for settings in grid}
 
 
-def _errors_by_candidate(dealt: DataFrame, grid: Sequence[Settings], scorers: Sequence) -> dict[Settings, FoldErrors]:
+def _errors_by_candidate(
+    dealt: DataFrame, grid: Sequence[Settings], scorers: Sequence[Callable[[], DataFrame]]
+) -> dict[Settings, FoldErrors]:
+    """Run scorers that predict held-out rows for each ``candidate``, a place in the grid, and sum up their errors."""
     predictions = reduce(DataFrame.union, run_together(dealt.sparkSession, *scorers))
-    errors = aggregate(predictions, ["candidate", "fold"], error=_LABEL_ERROR).collect()
-    return {
-        settings: FoldErrors.of({row.fold: row.error for row in errors if grid[row.candidate] == settings})
-        for settings in grid
-    }
+    errors: dict[Settings, dict[int, float]] = {}
+    for candidate, fold, error in sorted(aggregate(predictions, ["candidate", "fold"], error=_LABEL_ERROR).collect()):
+        errors.setdefault(grid[candidate], {})[fold] = error
+    return {settings: FoldErrors.of(by_fold) for settings, by_fold in errors.items()}
 
 
 def _largest(family: Sequence[ForestSettings]) -> ForestSettings:
@@ -140,19 +157,12 @@ def _largest(family: Sequence[ForestSettings]) -> ForestSettings:
 
 
 def _family_outputs(family: Sequence[ForestSettings], trees: Trees, features: np.ndarray) -> np.ndarray:
+    """Per row, the prediction of each forest of the family, from the trees of the largest."""
     means = np.zeros((len(family), len(features)))
     for number, tree in trees.items():
         members = [(slot, settings) for slot, settings in enumerate(family) if number < settings.trees]
         shapes = {(settings.max_depth, settings.min_split) for _, settings in members}
-        values = {shape: outputs(_pruned(tree, *shape), features) for shape in shapes}
+        values = {shape: outputs(pruned(tree, *shape), features) for shape in shapes}
         for slot, settings in members:
             means[slot] += values[settings.max_depth, settings.min_split] / settings.trees
     return means.T
-
-
-def _pruned(tree: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
-    pruned = tree.copy()
-    ends = np.flatnonzero((tree["level"] >= max_depth) | (tree["weight"] < min_split))
-    pruned["threshold"][ends], pruned["left"][ends] = np.inf, ends
-    pruned["level"] = np.minimum(tree["level"], max_depth)
-    return pruned

@@ -1,5 +1,6 @@
 """Saved models: each folder holds a model, the feature state it was trained with, and JSON metadata."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -32,9 +33,9 @@ class Predictor:
         """Add predictions, in the target's own unit, to rows that have ``features``."""
         return derive(self.model.predict(rows, into), **{into: LABEL_INVERSES[self.label_transform].format(into)})
 
-    def predict(self, buildings: DataFrame) -> DataFrame:
-        """Add ``predicted`` to new buildings, which may lack any of the record columns."""
-        return self.predict_rows(self.features.with_features(buildings)).drop("features")
+    def predict(self, buildings: DataFrame, kept: Sequence[str] | None = None) -> DataFrame:
+        """New buildings, or only their ``kept`` columns, with ``predicted``. They may lack any record column."""
+        return self.predict_rows(self.features.with_features(buildings, kept)).drop("features")
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,17 @@ class SavedModel:
     metadata: dict
 
     def predict_with_spread(self, buildings: DataFrame) -> DataFrame:
-        """Add ``predicted`` and ``tree_std``. Only a forest's trees can disagree; other models give their val error."""
+        """Add ``predicted`` and ``tree_std``. Only a forest's trees disagree; other models give their val error."""
         if self.predictor.kind == "forest":
-            return self.predictor.model.predict_with_spread(self.predictor.features.with_features(buildings)).drop("features")
+            rows = self.predictor.features.with_features(buildings)
+            return self.predictor.model.predict_with_spread(rows).drop("features")
         val_mae = self.metadata["validation_metrics"].get("mae")
         return derive(self.predictor.predict(buildings), tree_std=f"double({literal(val_mae)})")
 
 
-def save_predictor(spark: SparkSession, predictor: Predictor, folder: str, target: str = "rent") -> tuple[str, Predictor]:
+def save_predictor(
+    spark: SparkSession, predictor: Predictor, folder: str, target: str = "rent"
+) -> tuple[str, Predictor]:
     """Save under a new timestamped name in ``folder``; return that path and the predictor loaded back from it."""
     path = f"{folder}/{target}_{predictor.kind}_{timestamp()}"
     save_state(spark, predictor, path)
@@ -72,7 +76,9 @@ def newest_model(spark: SparkSession, folder: str, target: str = "rent") -> str
     return next((f"{folder}/{name}" for name in latest_first if exists(spark, f"{folder}/{name}/metadata.json")), None)
 
 
-def load_model(spark: SparkSession, location: str, metadata_path: str | None = None, target: str = "rent") -> SavedModel:
+def load_model(
+    spark: SparkSession, location: str, metadata_path: str | None = None, target: str = "rent"
+) -> SavedModel:
     """Load the model at ``location``, or the newest one if that is a folder of models."""
     path = location if exists(spark, f"{location}/state.json") else newest_model(spark, location, target)
     if path is None:

@@ -1,7 +1,7 @@
 """Training runs: from a model matrix to saved, measured models."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
+from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -9,56 +9,35 @@ from rentlens.analysis.accuracy import DAYS_ACCURACY, RENT_ACCURACY
 from rentlens.columns import IS_HELD_OUT, IS_TRAIN, IS_VAL
 from rentlens.features.matrix import ModelMatrix
 from rentlens.functions.grading import carry_over_verdicts
+from rentlens.functions.metrics import MAE, R2
 from rentlens.functions.sql import literal
 from rentlens.functions.timing import timing_class
+from rentlens.models import presets
 from rentlens.models.binning import NO_FOLD, BinnedRows
 from rentlens.models.boosting import BoostSettings, fit_boosted, staged_predictions
 from rentlens.models.ensemble import TreeEnsemble
 from rentlens.models.forest import ForestSettings, fit_forest, fit_forests
 from rentlens.models.linear import LASSO_PENALTY, RIDGE_PENALTY, LinearModel
 from rentlens.models.network import NetworkSettings, fit_network
-from rentlens.models.selection import (
-    FoldErrors, balanced_grid, deal_folds, fold_errors, full_grid, held_out_predictions, search_boosted, search_forests,
-)
-from rentlens.models.store import Predictor, publish_metadata, save_predictor
-from rentlens.operators.frames import aggregate, as_records, derive, local_table, melt, project, totals
+from rentlens.models.release import publish_model, release_rent_model, top_features
+from rentlens.models.selection import deal_folds, fold_errors, held_out_predictions
+from rentlens.models.store import Predictor, save_predictor
+from rentlens.operators.frames import aggregate, as_records, derive, melt, project, totals
 from rentlens.operators.quantiles import summarize
 from rentlens.operators.ranking import over
 from rentlens.session import run_together
 from rentlens.sources.reports import Output
 from rentlens.storage import materialize
 
-RENT_FOREST = ForestSettings(trees=200, max_depth=20, min_leaf=2)
-AUDIT_FOREST = ForestSettings(trees=50, max_depth=10, min_leaf=1, features="third")
-DAYS_FOREST = ForestSettings(trees=200, max_depth=15, min_leaf=5)
-RENT_BOOSTING = BoostSettings(rounds=200, max_depth=5, rate=0.05, row_share=0.9)
-DAYS_BOOSTING = BoostSettings(rounds=200, max_depth=5, rate=0.05, row_share=1.0, min_leaf=5, loss="huber")
-# One boosting step at full rate on all rows is a plain regression tree.
-SINGLE_TREE = BoostSettings(rounds=1, max_depth=5, rate=1.0, row_share=1.0)
-
-FOREST_GRID = full_grid(RENT_FOREST, trees=(100, 200), max_depth=(10, 20, 30), min_split=(5, 10), min_leaf=(2, 4))
-BOOSTING_GRID = [
-    replace(settings, rounds=rounds)
-    for settings in balanced_grid(
-        RENT_BOOSTING, max_depth=(3, 5), rate=(0.05, 0.1), row_share=(0.8, 1.0), column_share=(0.8, 1.0),
-        max_leaves=(7, 31), l1=(0.0, 1.0), l2=(1.0, 10.0),
-    )
-    for rounds in (25, 50, 100)
-]
-_FOREST_SETTING_TYPES = dict.fromkeys(("trees", "max_depth", "min_split", "min_leaf"), "int")
-_BOOSTING_SETTING_TYPES = {
-    "rounds": "int", "max_depth": "int", "rate": "double", "row_share": "double", "column_share": "double",
-    "max_leaves": "int", "l1": "double", "l2": "double",
-}
-
 
 def train_rent_forest(
-    matrix: ModelMatrix, models_dir: str, settings: ForestSettings = RENT_FOREST, folds: int = 3
+    matrix: ModelMatrix, models_dir: str, settings: ForestSettings = presets.RENT_FOREST, folds: int = 3
 ) -> DataFrame:
     """Train, cross-validate (unless ``folds`` is 0) and save the rent forest; return its held-out predictions."""
     forest, validation = _fit_and_cross_validate(matrix.train, settings, folds)
     predictor = Predictor("forest", forest, matrix.state)
-    return _release(matrix, predictor, models_dir, settings=asdict(settings), **validation)[0]
+    release = release_rent_model(matrix, predictor, models_dir, settings=asdict(settings), cross_validation=validation)
+    return release.predictions
 
 
 def train_rent_network(matrix: ModelMatrix, models_dir: str, settings: NetworkSettings | None = None) -> DataFrame:
@@ -66,34 +45,12 @@ def train_rent_network(matrix: ModelMatrix, models_dir: str, settings: NetworkSe
     settings = settings or NetworkSettings()
     network, history = fit_network(matrix.rows, settings)
     predictor = Predictor("network", network, matrix.state)
-    predictions, _ = _release(matrix, predictor, models_dir, settings=asdict(settings), history=history)
-    return derive(predictions, epochs=str(len(history)))
-
-
-def tune_rent_forest(
-    matrix: ModelMatrix, models_dir: str, grid: Sequence[ForestSettings] = FOREST_GRID, folds: int = 3
-) -> DataFrame:
-    """Cross-validate the grid, then refit, test and save the winner; return one row per candidate."""
-    dealt = deal_folds(matrix.train, folds)
-    data = BinnedRows.of(dealt)
-    errors = search_forests(dealt, data, grid, folds)
-    best = min(errors, key=lambda settings: errors[settings].mean)
-    predictor = Predictor("forest", fit_forests(data, [(best, NO_FOLD)])[0], matrix.state)
-    return _release_winner(matrix, predictor, models_dir, errors, best, _FOREST_SETTING_TYPES)
-
-
-def tune_boosted_rent(
-    matrix: ModelMatrix, models_dir: str, grid: Sequence[BoostSettings] = BOOSTING_GRID, folds: int = 5
-) -> DataFrame:
-    """Cross-validate the grid, then refit, test and save the winner; return one row per candidate."""
-    errors = search_boosted(matrix.train, grid, folds)
-    best = min(errors, key=lambda settings: errors[settings].mean)
-    predictor = Predictor("boosted", fit_boosted(matrix.train, best)[0], matrix.state)
-    return _release_winner(matrix, predictor, models_dir, errors, best, _BOOSTING_SETTING_TYPES)
+    release = release_rent_model(matrix, predictor, models_dir, settings=asdict(settings), history=history)
+    return derive(release.predictions, epochs=str(len(history)))
 
 
-def boosting_curve(matrix: ModelMatrix, settings: BoostSettings = RENT_BOOSTING) -> DataFrame:
-    """The train and val error after each boosting round, and the round at which val error is lowest."""
+def boosting_curve(matrix: ModelMatrix, settings: BoostSettings = presets.RENT_BOOSTING) -> DataFrame:
+    """The train and val error after each boosted tree, and the point at which val error is lowest."""
     (model,) = fit_boosted(matrix.train, settings)
     rows = matrix.rows.where(f"{IS_TRAIN} OR {IS_VAL}")
     curve = aggregate(
@@ -108,32 +65,18 @@ def boosting_curve(matrix: ModelMatrix, settings: BoostSettings = RENT_BOOSTING)
 
 def compare_rent_models(matrix: ModelMatrix, output: Output) -> DataFrame:
     """Train six kinds of model, rank them on val rows, and let only the best see the test rows."""
-    spark, train = matrix.rows.sparkSession, matrix.train
-    ridge, lasso, forest, (tree, shallow, deep) = run_together(
-        spark,
-        lambda: LinearModel.fit(train, l2=RIDGE_PENALTY),
-        lambda: LinearModel.fit(train, l1=LASSO_PENALTY),
-        lambda: fit_forest(train, RENT_FOREST),
-        lambda: fit_boosted(train, SINGLE_TREE, RENT_BOOSTING, replace(RENT_BOOSTING, max_depth=10)),
-    )
-    models = {"ridge": ridge, "lasso": lasso, "tree": tree, "forest": forest, "boosted_shallow": shallow, "boosted_deep": deep}
-    scored = matrix.val
-    for name, model in models.items():
-        scored = model.predict(scored, name)
-    figures = {"val_rows": "count(*)"} | {name: RENT_ACCURACY[name] for name in ("mae", "rmse", "r2", "within_10pct")}
-    by_model = aggregate(melt(scored, ["actual"], list(models), "model", "predicted"), ["model"], **figures)
-    ranked = materialize(derive(by_model, rank=f"row_number() {over([], ['r2 DESC', 'model'])}"))
-
+    models = _fit_contenders(matrix.train)
+    ranked = materialize(_rank_models(models, matrix.val))
     best = next((row.model for row in ranked.where("rank = 1").collect()), min(models))
     tested = models[best].predict(matrix.rows.where("split = 'test'"))
-    test = totals(tested, test_mae=RENT_ACCURACY["mae"], test_r2=RENT_ACCURACY["r2"], test_rent="avg(actual)")
+    test = totals(tested, test_mae=MAE, test_r2=R2, test_rent="avg(actual)")
     judged = derive(
         ranked,
         **{name: f"IF(rank = 1, double({literal(value)}), NULL)" for name, value in test.items()},
         **carry_over_verdicts("mae", "r2", "test_mae", "test_r2", "test_rent"),
     )
     output.write_json(
-        "model_comparison", best=best, models=as_records(judged), top_features=_top_features(models[best], matrix.names, 20)
+        "model_comparison", best=best, models=as_records(judged), top_features=top_features(models[best], matrix.names)
     )
     return project(judged, *ranked.columns, "test_mae", "test_r2", "overfit_warning")
 
@@ -145,91 +88,71 @@ def train_days_on_market(matrix: ModelMatrix, models_dir: str, folds: int = 3) -
     """
     spark = matrix.rows.sparkSession
     (forest, validation), (boosted,) = run_together(
-        spark, lambda: _fit_and_cross_validate(matrix.train, DAYS_FOREST, folds), lambda: fit_boosted(matrix.train, DAYS_BOOSTING)
+        spark,
+        lambda: _fit_and_cross_validate(matrix.train, presets.DAYS_FOREST, folds),
+        lambda: fit_boosted(matrix.train, presets.DAYS_BOOSTING),
     )
-    rivals = {kind: Predictor(kind, model, matrix.state, "log1p") for kind, model in (("forest", forest), ("boosted", boosted))}
+    rivals = {
+        "forest": Predictor("forest", forest, matrix.state, "log1p"),
+        "boosted": Predictor("boosted", boosted, matrix.state, "log1p"),
+    }
     scored = matrix.rows.where(IS_HELD_OUT)
     for kind, predictor in rivals.items():
         scored = predictor.predict_rows(scored, kind)
     scored = materialize(project(scored, "property_id", "split", "actual", *rivals))
-    figures = summarize(melt(scored, ["split", "actual"], list(rivals), "kind", "predicted"), ["kind", "split"], DAYS_ACCURACY)
-    metrics = {(row.pop("kind"), row.pop("split")): row for row in as_records(figures)}
-    chosen = min(rivals, key=lambda kind: metrics.get((kind, "val"), {}).get("median_ae", 0))
+
+    forecasts = melt(scored, ["split", "actual"], list(rivals), "kind", "predicted")
+    metrics: dict[str, dict] = {kind: {} for kind in rivals}
+    for row in as_records(summarize(forecasts, ["kind", "split"], DAYS_ACCURACY)):
+        metrics[row.pop("kind")][row.pop("split")] = row
+    chosen = min(rivals, key=lambda kind: metrics[kind].get("val", {}).get("median_ae", 0))
 
     path, _ = save_predictor(spark, rivals[chosen], models_dir, "days_on_market")
-    _publish(
-        matrix, rivals[chosen], path, {split: row for (kind, split), row in metrics.items() if kind == chosen}, 15,
-        settings=asdict(DAYS_FOREST if chosen == "forest" else DAYS_BOOSTING),
-        forest_cross_validation=validation.get("cross_validation"),
+    publish_model(
+        matrix, rivals[chosen], path, metrics[chosen], top=15,
+        settings=asdict(presets.DAYS_FOREST if chosen == "forest" else presets.DAYS_BOOSTING),
+        forest_cross_validation=validation,
     )
     return project(
-        scored, "property_id", "split", actual_days="actual", forest_days="forest", boosted_days="boosted",
-        chosen_model=literal(chosen), timing=timing_class(chosen),
+        scored, "property_id", "split",
+        actual_days="actual",
+        forest_days="forest",
+        boosted_days="boosted",
+        chosen_model=literal(chosen),
+        timing=timing_class(chosen),
     )
 
 
-def _fit_and_cross_validate(train: DataFrame, settings: ForestSettings, folds: int) -> tuple[TreeEnsemble, dict]:
-    """The forest on all rows, grown together with those of the folds; and their errors as metadata."""
+def _fit_and_cross_validate(train: DataFrame, settings: ForestSettings, folds: int) -> tuple[TreeEnsemble, dict | None]:
+    """The forest on all rows, grown together with those of the folds; and the folds' errors, if there are any."""
     if folds < 2:
-        return fit_forest(train, settings), {}
+        return fit_forest(train, settings), None
     dealt = deal_folds(train, folds)
     forest, *by_fold = fit_forests(BinnedRows.of(dealt), [(settings, fold) for fold in (NO_FOLD, *range(1, folds + 1))])
-    return forest, {"cross_validation": fold_errors(held_out_predictions(dealt, by_fold))._asdict()}
+    return forest, fold_errors(held_out_predictions(dealt, by_fold))._asdict()
 
 
-def _release(matrix: ModelMatrix, predictor: Predictor, models_dir: str, **details: object) -> tuple[DataFrame, dict]:
-    """Save a rent model, measure the reloaded copy on the held-out rows, and publish its metadata."""
-    path, reloaded = save_predictor(matrix.rows.sparkSession, predictor, models_dir)
-    scored = reloaded.predict_rows(matrix.rows.where(IS_HELD_OUT))
-    predictions = materialize(project(scored, "property_id", "split", "actual", "predicted"))
-    metrics = {row.pop("split"): row for row in as_records(aggregate(predictions, ["split"], **RENT_ACCURACY))}
-    return predictions, _publish(matrix, reloaded, path, metrics, 20, **details)
-
-
-def _publish(
-    matrix: ModelMatrix, predictor: Predictor, path: str, metrics: Mapping[str, dict], top: int, **details: object
-) -> dict:
-    spark = matrix.rows.sparkSession
-    rows, top_features = run_together(spark, matrix.train.count, lambda: _top_features(predictor.model, matrix.names, top))
-    metadata = {
-        "model_kind": predictor.kind,
-        "label_transform": predictor.label_transform,
-        **details,
-        "feature_count": len(matrix.names),
-        "training_samples": rows,
-        "validation_samples": metrics.get("val", {}).get("n", 0),
-        "test_samples": metrics.get("test", {}).get("n", 0),
-        "validation_metrics": metrics.get("val", {}),
-        "test_metrics": metrics.get("test", {}),
-        "top_features": top_features,
-        "feature_names": matrix.names,
+def _fit_contenders(train: DataFrame) -> dict[str, TreeEnsemble | LinearModel]:
+    ridge, lasso, forest, (tree, shallow, deep) = run_together(
+        train.sparkSession,
+        lambda: LinearModel.fit(train, l2=RIDGE_PENALTY),
+        lambda: LinearModel.fit(train, l1=LASSO_PENALTY),
+        lambda: fit_forest(train, presets.RENT_FOREST),
+        lambda: fit_boosted(train, presets.SINGLE_TREE, presets.RENT_BOOSTING, presets.DEEP_RENT_BOOSTING),
+    )
+    return {
+        "ridge": ridge, "lasso": lasso, "tree": tree, "forest": forest,
+        "boosted_shallow": shallow, "boosted_deep": deep,
     }
-    publish_metadata(spark, path, **metadata)
-    return metadata
 
 
-def _release_winner(
-    matrix: ModelMatrix, predictor: Predictor, models_dir: str, errors: Mapping[object, FoldErrors], best: object,
-    setting_types: Mapping[str, str],
-) -> DataFrame:
-    _, metadata = _release(
-        matrix, predictor, models_dir,
-        settings=asdict(best), grid_size=len(errors), folds=len(errors[best].by_fold), cross_validation=errors[best]._asdict(),
+def _rank_models(models: Mapping[str, TreeEnsemble | LinearModel], val: DataFrame) -> DataFrame:
+    """Each model's accuracy from one pass over the val rows, ranked by R²."""
+    for name, model in models.items():
+        val = model.predict(val, name)
+    by_model = aggregate(
+        melt(val, ["actual"], list(models), "model", "predicted"), ["model"],
+        val_rows="count(*)",
+        **{name: RENT_ACCURACY[name] for name in ("mae", "rmse", "r2", "within_10pct")},
     )
-    held_out = [metadata[section].get("mae") for section in ("validation_metrics", "test_metrics")]
-    rows = [
-        (
-            *(getattr(settings, name) for name in setting_types), metadata["training_samples"], error.mean, error.deviation,
-            settings == best, *(held_out if settings == best else (None, None)),
-        )
-        for settings, error in errors.items()
-    ]
-    settings_schema = ", ".join(f"{name} {kind}" for name, kind in setting_types.items())
-    outcome_schema = "train_rows bigint, cv_mae double, cv_std double, is_best boolean, val_mae double, test_mae double"
-    return local_table(matrix.rows.sparkSession, rows, f"{settings_schema}, {outcome_schema}")
-
-
-def _top_features(model: object, names: Sequence[str], count: int) -> list[dict]:
-    if not isinstance(model, TreeEnsemble):
-        return []
-    return sorted(as_records(model.importances(names)), key=lambda row: row["rank"])[:count]
+    return derive(by_model, rank=f"row_number() {over([], ['r2 DESC', 'model'])}")

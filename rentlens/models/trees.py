@@ -1,7 +1,4 @@
-"""Regression trees as arrays of nodes, and the choice of their splits from histograms.
-
-A histogram is a plain sum over rows, so each partition tallies its own and Spark adds them up.
-"""
+"""Regression trees as arrays of nodes."""
 
 from typing import NamedTuple
 
@@ -10,96 +7,21 @@ import numpy as np
 from rentlens.models.binning import Bins
 
 # A row goes to ``left + 1`` if its feature exceeds the threshold, else to ``left``. A leaf is its own
-# left child and has an infinite threshold, so all rows can take the same number of steps.
+# left child and has an infinite threshold, so all rows can take the same number of steps. ``weight`` counts
+# the node's training rows, and ``tag`` seeds its random choices.
 NODE = np.dtype([
     ("feature", "<u2"), ("level", "<u2"), ("left", "<i4"), ("threshold", "<f4"),
     ("value", "<f4"), ("weight", "<f4"), ("gain", "<f4"), ("tag", "<u4"),
 ])
-SPLIT = np.dtype([
-    ("node", "<i8"), ("value", "<f8"), ("gain", "<f8"), ("feature", "<i8"), ("code", "<i8"),
-    ("child_weights", "<f8", 2), ("child_values", "<f8", 2),
-])
 
 
-class Histogram(NamedTuple):
-    """Row ``weights`` and label ``sums`` for sorted ``keys``, each a node number followed by the bits of a cell."""
-
-    keys: np.ndarray
-    weights: np.ndarray
-    sums: np.ndarray
-
-
-def tally(keys: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> Histogram:
-    """Add up entries with equal keys, and drop those without weight."""
-    if not len(keys):
-        return Histogram(keys, weights, sums)
-    if keys.max() < 4 * len(keys):
-        weights, sums = np.bincount(keys, weights), np.bincount(keys, sums)
-        found = np.flatnonzero(weights > 0)
-        return Histogram(found, weights[found], sums[found])
-    bits = len(keys).bit_length()
-    packed = np.sort(keys << bits | np.arange(len(keys)))
-    order, keys = packed & ((1 << bits) - 1), packed >> bits
-    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-    weights, sums = (np.diff(np.cumsum(values[order])[ends], prepend=0) for values in (weights, sums))
-    found = weights > 0
-    return Histogram(keys[ends][found], weights[found], sums[found])
-
-
-def merge(histograms: list[Histogram]) -> Histogram:
-    """The histogram of all the rows behind ``histograms``."""
-    return histograms[0] if len(histograms) == 1 else tally(*map(np.concatenate, zip(*histograms, strict=True)))
-
-
-def best_splits(
-    histogram: Histogram, bins: Bins, min_leaf: int, l1: float = 0, l2: float = 0, usable: np.ndarray | None = None
-) -> np.ndarray:
-    """For each node, its value and the split that most reduces the penalized squared error; gain 0 if none does.
-
-    A split sends the codes from some cell upward to the right, so rows with code 0 need no cells.
-    """
-    if not len(histogram.keys):
-        return np.zeros(0, SPLIT)
-
-    def value(weight: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return (total - np.clip(total, -l1, l1) if l1 else total) / np.maximum(weight + l2, 1e-300)
-
-    def merit(weight: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return np.square(total - np.clip(total, -l1, l1) if l1 else total) / (weight + l2)
-
-    cells = histogram.keys & ((1 << bins.cell_bits) - 1)
-    features = bins.cell_feature[cells]
-    heads = np.flatnonzero(cells == 0)
-    node_sizes = np.diff(heads, append=len(cells))
-    feature_ends = np.flatnonzero(np.append(features[1:] != features[:-1], True))
-    feature_sizes = np.diff(feature_ends, prepend=-1)
-
-    def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.cumsum(values)
-        right = np.repeat(running[feature_ends], feature_sizes) - running + values
-        return np.repeat(values[heads], node_sizes) - right, right
-
-    weights, sums = sides(histogram.weights), sides(histogram.sums)
-    allowed = (cells > 0) & (weights[0] >= min_leaf) & (weights[1] >= min_leaf)
-    if usable is not None:
-        allowed &= usable[features]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        merits = np.where(allowed, merit(weights[0], sums[0]) + merit(weights[1], sums[1]), 0)
-    ties = np.flatnonzero(merits == np.repeat(np.maximum.reduceat(merits, heads), node_sizes))
-    best = ties[np.searchsorted(ties, heads)]
-
-    splits = np.zeros(len(heads), SPLIT)
-    unsplit = merit(histogram.weights[heads], histogram.sums[heads])
-    splits["node"] = histogram.keys[heads] >> bins.cell_bits
-    splits["value"] = value(histogram.weights[heads], histogram.sums[heads])
-    splits["gain"] = np.where(merits[best] > unsplit * (1 + 1e-12), merits[best] - unsplit, 0)
-    splits["feature"] = features[best]
-    # The threshold lies midway between the highest code that goes left and the lowest that goes right.
-    first = bins.first_cell[features[best]]
-    splits["code"] = (np.where(features[best - 1] == features[best], cells[best - 1], first) + cells[best] - 1) // 2 - first
-    splits["child_weights"] = np.column_stack([side[best] for side in weights])
-    splits["child_values"] = value(splits["child_weights"].clip(1), np.column_stack([side[best] for side in sums]))
-    return splits
+class Routing(NamedTuple):
+    """What it takes to send rows down a tree, as plain arrays with one element per node."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    depth: int
 
 
 def leaves(count: int, first: int = 0, **fields: object) -> np.ndarray:
@@ -110,46 +32,64 @@ def leaves(count: int, first: int = 0, **fields: object) -> np.ndarray:
     return nodes
 
 
+def is_leaf(tree: np.ndarray) -> np.ndarray:
+    """Which nodes are leaves."""
+    return np.isinf(tree["threshold"])
+
+
 def with_splits(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """The tree with fresh values in the nodes of ``splits``, and two new leaves under each that gains."""
     made = splits[splits["gain"] > 0]
+    parents = made["node"]
     children = leaves(
         2 * len(made), len(tree),
-        level=np.repeat(tree["level"][made["node"]] + 1, 2),
+        level=np.repeat(tree["level"][parents] + 1, 2),
         value=made["child_values"].ravel(),
         weight=made["child_weights"].ravel(),
     )
     grown = np.concatenate([tree, children])
     grown["value"][splits["node"]] = splits["value"]
-    updates = {"feature": made["feature"], "threshold": made["code"], "gain": made["gain"], "left": children["left"][::2]}
-    for name, values in updates.items():
-        grown[name][made["node"]] = values
+    grown["feature"][parents] = made["feature"]
+    grown["threshold"][parents] = made["code"]
+    grown["gain"][parents] = made["gain"]
+    grown["left"][parents] = children["left"][::2]
     return grown
 
 
+def pruned(tree: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
+    """The tree as it would have grown under stricter limits. The nodes cut off stay in place, out of reach."""
+    smaller = tree.copy()
+    ends = np.flatnonzero((tree["level"] >= max_depth) | (tree["weight"] < min_split))
+    smaller["threshold"][ends] = np.inf
+    smaller["left"][ends] = ends
+    smaller["level"] = np.minimum(tree["level"], max_depth)
+    return smaller
+
+
 def decoded(tree: np.ndarray, bins: Bins) -> np.ndarray:
     """A tree grown on codes, with thresholds on the features' own scales."""
-    result, inner = tree.copy(), np.isfinite(tree["threshold"])
+    result, inner = tree.copy(), ~is_leaf(tree)
     places = bins.first_cell[tree["feature"][inner]] + tree["threshold"][inner].astype(int)
-    result["threshold"][inner] = np.concatenate(bins.edges)[places]
+    result["threshold"][inner] = bins.edges[places]
     return result
 
 
-def routing(tree: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Features, thresholds and left children as plain arrays, and the depth."""
-    return tree["feature"].astype(np.intp), tree["threshold"].astype(float), tree["left"].astype(np.intp), tree["level"].max()
+def routing(tree: np.ndarray) -> Routing:
+    """The tree's tests in the types that NumPy indexes and compares fastest."""
+    feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
+    return Routing(feature, tree["threshold"].astype(float), left, int(tree["level"].max()))
 
 
 def leaves_of(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The leaf that each row of the matrix ends in."""
     feature, threshold, left, depth = routing(tree)
-    values, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+    values, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
     nodes = np.zeros(len(matrix), np.intp)
     for _ in range(depth):
-        nodes = left[nodes] + (values[starts + feature[nodes]] > threshold[nodes])
+        nodes = left[nodes] + (values[row_starts + feature[nodes]] > threshold[nodes])
     return nodes
 
 
 def outputs(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The tree's prediction for each row."""
-    return tree["value"].astype(float)[leaves_of(tree, matrix)]
+    return tree["value"][leaves_of(tree, matrix)].astype(float)

@@ -1,20 +1,9 @@
-"""Moving numbers between Spark's Arrow batches and NumPy, and reducing per-partition results."""
+"""Moving numbers between Spark's Arrow batches and NumPy."""
 
-import math
-import pickle
-from collections.abc import Callable, Iterator
-from typing import TypeVar
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from rentlens.operators.frames import derive
-from rentlens.operators.joins import estimated_bytes
-
-Partial = TypeVar("Partial")
-FAN_IN = 16
-SMALL_BYTES_PER_CORE = 32 << 20
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,43 +33,8 @@ def unpack_rows(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype).reshape(len(column), -1)
 
 
-def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """How many tasks to give ``rows``: fill the cluster while tasks stay worthwhile, and never overfill one."""
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // fewest_rows), math.ceil(rows / most_rows))
-
-
-def fill_cluster(frame: DataFrame, source: DataFrame) -> DataFrame:
-    """Spread ``frame`` over all cores if the ``source`` it stems from is too small to be read by all of them."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if estimated_bytes(source) <= cores * SMALL_BYTES_PER_CORE else frame
-
-
-def reduce_partitions(
-    frame: DataFrame,
-    partitions: int,
-    summarize: Callable[[Iterator[pa.RecordBatch]], Partial | None],
-    merge: Callable[[list[Partial]], Partial],
-) -> Partial:
-    """Summarize each of the frame's ``partitions`` and merge the summaries, at most ``FAN_IN`` in one place.
-
-    Summaries must consist of built-in containers, numbers and arrays, which any executor can unpickle.
-    """
-
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = summarize(batches)
-        if summary is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(summary)]})
-
-    def merge_group(group: pa.Table) -> pa.Table:
-        summaries = group.sort_by("part")["summary"].to_pylist()
-        merged = pickle.dumps(merge([pickle.loads(summary) for summary in summaries]))
-        return pa.table({"summary": [merged], "part": group["parent"][:1]})
-
-    summaries = frame.mapInArrow(summarize_partition, "summary binary")
-    if partitions > FAN_IN:
-        summaries = derive(summaries, part="bigint(spark_partition_id())")
-        while partitions > 1:
-            parents = derive(summaries, parent=f"part DIV {FAN_IN}").groupBy("parent")
-            summaries = parents.applyInArrow(merge_group, "summary binary, part bigint")
-            partitions = math.ceil(partitions / FAN_IN)
-    return merge([pickle.loads(row.summary) for row in summaries.collect()])
+def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A partition whose size the caller has bounded, as one table; nothing if it is empty."""
+    collected = list(batches)
+    if collected:
+        yield pa.Table.from_batches(collected)

@@ -5,7 +5,7 @@ a few tokens, so alike texts share one of their ``BANDS`` signatures with high p
 rarely do. An equi-join on signatures proposes pairs, and only those are scored exactly.
 """
 
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,24 +75,31 @@ def best_matches(queries: DataFrame, texts: DataFrame, count: int, lowest_score:
 
 
 def _by_signature(frame: DataFrame, column: str, size: int) -> DataFrame:
+    """One row per input row and ``signature`` of ``size`` tokens of its text."""
+
     @F.arrow_udf("array<bigint>")
-    def signatures(values: pa.Array) -> pa.Array:
-        token_sets = [_tokens(value) for value in values.to_pylist()]
-        lengths = np.array([len(tokens) for tokens in token_sets])
-        tokens = np.fromiter((token for tokens in token_sets for token in tokens), np.int64)
-        starts = np.cumsum(lengths) - lengths
-        owners = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths) << np.uint64(32)
-        is_sampled = np.arange(len(tokens)) - np.repeat(starts, lengths) < size
-        bands = []
-        for band in range(BANDS):
-            shuffled = np.sort(owners | (scramble(tokens, band) >> np.uint64(32))) - owners
-            bands.append(np.add.reduceat(scramble(shuffled, band) * is_sampled, starts))
-        return to_arrays(np.column_stack(bands).view(np.int64))
+    def signatures(texts: pa.Array) -> pa.Array:
+        return to_arrays(_signatures([_tokens(text) for text in texts.to_pylist()], size))
 
     signed = materialize(frame.withColumn("signatures", signatures(column)))
     return project(signed, *frame.columns, signature="explode(signatures)")
 
 
+def _signatures(token_sets: list[set[int]], size: int) -> np.ndarray:
+    """For each set and band, a hash of the ``size`` tokens that come first in the band's random order."""
+    lengths = np.array([len(tokens) for tokens in token_sets])
+    starts = np.cumsum(lengths) - lengths
+    tokens = np.fromiter(chain.from_iterable(token_sets), np.int64)
+    is_sampled = np.arange(len(tokens)) - np.repeat(starts, lengths) < size
+    # With its set's number in the upper half of each word, one sort puts every set in order at once.
+    owners = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths) << np.uint64(32)
+    bands = []
+    for band in range(BANDS):
+        ordered = np.sort(owners | (scramble(tokens, band) >> np.uint64(32))) - owners
+        bands.append(np.add.reduceat(scramble(ordered, band) * is_sampled, starts))
+    return np.column_stack(bands).view(np.int64)
+
+
 def _tokens(text: str) -> set[int]:
     pairs = {ord(a) << 21 | ord(b) for a, b in pairwise(text) if not (a.isdigit() or b.isdigit())}
     return pairs | {ord(character) for character in text if character.isdigit()} or {ord(text[0])}

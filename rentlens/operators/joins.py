@@ -10,6 +10,8 @@ from rentlens.operators.frames import aggregate, derive, project, totals
 from rentlens.storage import materialize
 
 BROADCAST_BYTES = 32 << 20
+# Spark's size estimates know nothing of compression or exploded arrays, so they are trusted only with this margin.
+ESTIMATE_MARGIN = 32
 HOT_KEY_SHARE = 0.001
 SALTS = 256
 
@@ -17,14 +19,19 @@ SALTS = 256
 def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``table`` that has few rows per key.
 
-    A table that Spark already knows to be small is left to Spark. Any other is measured: within
-    ``BROADCAST_BYTES`` it is broadcast, and beyond that the frequent keys of ``facts`` are salted.
+    A table within ``BROADCAST_BYTES`` is broadcast. If instead the facts are few, as in a streaming batch,
+    their keys pick the wanted rows out of the table, which is then never shuffled. Where both sides are
+    large, they are shuffled with the frequent keys of ``facts`` salted.
     """
-    if is_known_small(table):
-        return facts.join(table, list(on), how)
-    if measured_bytes(table) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(table), list(on), how)
-    return salted_join(facts, table, on, how)
+    keys = list(on)
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), keys, how)
+    wanted = project(facts, *keys)
+    if is_known_small(wanted) and fits_broadcast(wanted):
+        table = materialize(table.join(F.broadcast(wanted), keys, "left_semi"))
+        if fits_broadcast(table):
+            return facts.join(F.broadcast(table), keys, how)
+    return salted_join(facts, table, keys, how)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,9 +43,10 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     frequent = project(facts, key=key_hash).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = one_of(key_hash, frequent)
     spread = derive(facts, _salt=f"IF({is_hot}, pmod(spark_partition_id(), {SALTS}), 0)")
+    # Equal keys hash alike only if they have the same type.
     typed = derive(table, **{key: f"CAST({quoted(key)} AS {dict(facts.dtypes)[key]})" for key in on})
     copies = derive(typed, _salt=f"explode(sequence(0, IF({is_hot}, {SALTS - 1}, 0)))")
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_figures(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -51,17 +59,22 @@ def with_group_figures(frame: DataFrame, keys: Sequence[str], /, **aggregates: s
 
 def reusable(frame: DataFrame) -> DataFrame:
     """``frame``, ready to be read several times: materialized, unless recomputing it is cheaper."""
-    return frame if is_known_small(frame) else materialize(frame)
+    return frame if estimated_bytes(frame) * ESTIMATE_MARGIN <= BROADCAST_BYTES else materialize(frame)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own estimate of the frame's size. It costs no job, and errs high after joins."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within ``BROADCAST_BYTES``. Unless it is estimated at far less, it is measured."""
+    return estimated_bytes(frame) * ESTIMATE_MARGIN <= BROADCAST_BYTES or measured_bytes(frame) <= BROADCAST_BYTES
 
 
 def is_known_small(frame: DataFrame) -> bool:
-    """Whether Spark's estimate is within the session's broadcast threshold."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's estimate is within ``BROADCAST_BYTES``: enough to choose a strategy, but not to broadcast."""
+    return estimated_bytes(frame) <= BROADCAST_BYTES
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of the frame's size. It costs no job, and errs high after joins."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def measured_bytes(frame: DataFrame) -> int:

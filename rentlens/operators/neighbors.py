@@ -1,6 +1,6 @@
 """Exact radius counts and nearest-neighbor joins on a tiling."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,10 @@ from rentlens.functions.sql import literal
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.ranking import top_per_group
-from rentlens.operators.tiles import Tiling, root_region, squared_distances
+from rentlens.operators.tiles import Tiling, root_region
 
 # Probes whose distances are computed at once: few enough for the matrix to stay in the processor's cache.
-_PROBE_STEP = 64
+_PROBE_STEP = 32
 
 
 def weight_within(tiling: Tiling, probes: DataFrame, keys: Sequence[str], radii: Mapping[str, float]) -> DataFrame:
@@ -24,11 +24,12 @@ def weight_within(tiling: Tiling, probes: DataFrame, keys: Sequence[str], radii:
     axes, kept = list(tiling.axes), [*keys, "radius"]
 
     def count_in_tile(circles: pa.Table, points: pa.Table) -> pa.Table:
-        weights = to_numpy(points["weight"])
-        counts = [np.zeros(0, np.int64)]
-        for some in circles.to_batches(_PROBE_STEP):
-            counts.append((squared_distances(some, points, axes) < to_numpy(some["radius"])[:, None] ** 2) @ weights)
-        return circles.select(kept).append_column("enclosed", pa.array(np.concatenate(counts)))
+        weights = to_numpy(points["weight"]).astype(float)
+        limits = np.square(to_numpy(circles["radius"]))[:, None]
+        counts = np.zeros(len(circles), np.int64)
+        for some, squares in _squared_distances(circles, points, axes):
+            counts[some] = np.less(squares, limits[some], out=squares) @ weights
+        return circles.select(kept).append_column("enclosed", pa.array(counts))
 
     circles = derive(probes, region=root_region(), radius=f"explode({literal(list(radii.values()))})")
     pieces = tiling.cover(circles, "radius")
@@ -48,28 +49,26 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, group: str, axes: Se
 
     def bound_from_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         reach = np.full(len(visitors), np.inf)
-        if len(visitors) and len(residents) >= count:
-            reach = np.sqrt(np.concatenate([
-                np.partition(squared_distances(some, residents, axes), count - 1)[:, count - 1]
-                for some in visitors.to_batches(_PROBE_STEP)
-            ]))
+        for some, squares in _squared_distances(visitors, residents, axes):
+            reach[some] = np.sqrt(_kth_smallest(squares, count))
         return visitors.select(["probe_id", "root", *axes]).append_column("reach", pa.array(reach))
 
     def nearest_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        ids = to_numpy(residents["point_id"])
-        found = [(ids[:0], ids[:0], np.zeros(0))]
-        for some in visitors.to_batches(_PROBE_STEP):
-            distances, reach = np.sqrt(squared_distances(some, residents, axes)), to_numpy(some["reach"])
-            if len(ids) > count:
-                reach = np.minimum(reach, np.partition(distances, count - 1)[:, count - 1])
-            probe, point = np.nonzero(distances <= reach[:, None])
-            found.append((to_numpy(some["probe_id"])[probe], ids[point], distances[probe, point]))
-        return pa.table([np.concatenate(part) for part in zip(*found, strict=True)], ["probe_id", "point_id", "distance"])
+        probe_ids, point_ids = to_numpy(visitors["probe_id"]), to_numpy(residents["point_id"])
+        reach = to_numpy(visitors["reach"])
+        found = [(probe_ids[:0], point_ids[:0], np.zeros(0))]
+        for some, squares in _squared_distances(visitors, residents, axes):
+            distances = np.sqrt(squares, out=squares)
+            limits = np.minimum(reach[some], _kth_smallest(distances, count))
+            probe, point = np.nonzero(distances <= limits[:, None])
+            found.append((probe_ids[some][probe], point_ids[point], distances[probe, point]))
+        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+        return pa.table(columns, ["probe_id", "point_id", "distance"])
 
     # Of points that share a position, only the lowest ids can be among anyone's nearest.
     candidates = top_per_group(points.where(f"{group} IS NOT NULL"), [group, *axes], ["point_id"], count)
     tiling = Tiling.build(project(candidates, "point_id", group, *axes, weight="1L"), axes, group)
-    rooted = project(probes.where(f"{group} IS NOT NULL"), "probe_id", root=root_region(group), **{a: a for a in axes})
+    rooted = project(derive(probes.where(f"{group} IS NOT NULL"), root=root_region(group)), "probe_id", "root", *axes)
     bounded = derive(rooted, reach="double('inf')")
     if tiling.levels:
         homes = tiling.home_tiles(derive(rooted, region="root"), "probe_id", count)
@@ -77,3 +76,22 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, group: str, axes: Se
     visits = tiling.tiles_in_reach(bounded.withColumnRenamed("root", "region"), "reach")
     pairs = tiling.compare(visits, nearest_in_tile, "probe_id bigint, point_id bigint, distance double")
     return top_per_group(pairs, ["probe_id"], ["distance", "point_id"], count)
+
+
+def _squared_distances(probes: pa.Table, points: pa.Table, axes: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few probes at a time, their places and their squared Euclidean distances, with one column per point."""
+    coordinates = [(to_numpy(probes[axis])[:, None], to_numpy(points[axis])) for axis in axes]
+    for start in range(0, len(probes), _PROBE_STEP):
+        some = slice(start, min(start + _PROBE_STEP, len(probes)))
+        squares = np.zeros((some.stop - start, len(points)))
+        for of_probes, of_points in coordinates:
+            gaps = of_probes[some] - of_points
+            squares += np.square(gaps, out=gaps)
+        yield some, squares
+
+
+def _kth_smallest(matrix: np.ndarray, k: int) -> np.ndarray:
+    """The k-th smallest value of each row; infinite if the rows are shorter."""
+    if matrix.shape[1] < k:
+        return np.full(len(matrix), np.inf)
+    return np.partition(matrix, k - 1)[:, k - 1]

@@ -1,11 +1,12 @@
-"""Per-column statistics of wide tables, in one scan however many columns there are."""
+"""Per-column statistics of wide tables, reading each column once."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from rentlens.functions.sql import array, literal, quoted
-from rentlens.operators.frames import aggregate, as_doubles, derive, melt, project, totals
+from rentlens.operators.frames import aggregate, as_doubles, melt, project, totals
 
 APPROX_LEVELS = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # Rank error of 1 / 5,000, and a distinct-count sketch of 2^14 registers (standard error 0.8%).
@@ -27,31 +28,20 @@ def column_profile(frame: DataFrame, columns: Sequence[str], count_numbers: bool
     An empty frame gives no rows.
     """
     types = dict(frame.dtypes)
-
-    def cell(name: str) -> str:
-        if types[name] in _EXACT_AS_DOUBLE:
-            return f"struct(string(NULL) AS text, double({quoted(name)}) AS number)"
-        return f"struct(string({quoted(name)}) AS text, double(NULL) AS number)"
-
-    cells = project(
-        frame.selectExpr(f"posexplode({array(map(cell, columns))}) AS (slot, cell)"),
-        "slot", text="cell.text", number="cell.number", counted="cell.number" if count_numbers else "double(NULL)",
-    )
-    values = aggregate(
-        cells, ["slot", "text", "counted"],
-        cells="count(*)", filled="count(text) + count(number)", low="min(number)", high="max(number)",
-    )
-    profile = aggregate(
-        values, ["slot"],
-        row_count="sum(cells)",
-        null_count="sum(cells - filled)",
-        distinct_values=f"IF({count_numbers} OR count(low) = 0, count_if(filled > 0), NULL)",
-        is_constant="count_if(filled > 0) = 1 AND min(low) <=> max(high)",
-    )
-    named = derive(
-        profile, column_name=f"{literal(columns)}[slot]", data_type=f"{literal([types[c] for c in columns])}[slot]"
-    )
-    return project(named, "column_name", "data_type", "row_count", "null_count", "distinct_values", "is_constant")
+    numbers = {name: f"double({quoted(name)})" for name in columns if types[name] in _EXACT_AS_DOUBLE}
+    texts = {name: f"string({quoted(name)})" for name in columns if name not in numbers}
+    parts = [(texts, _count_values), (numbers, _count_values if count_numbers else _compare_extremes)]
+    profiles = [
+        project(
+            describe(frame.selectExpr(f"posexplode({array(values.values())}) AS (slot, value)")),
+            column_name=f"{literal(list(values))}[slot]",
+            data_type=f"{literal([types[name] for name in values])}[slot]",
+            **{name: name for name in ("row_count", "null_count", "distinct_values", "is_constant")},
+        )
+        for values, describe in parts
+        if values
+    ]
+    return reduce(DataFrame.union, profiles)
 
 
 def approximate_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,3 +73,23 @@ def row_digest(frame: DataFrame, columns: Sequence[str]) -> str:
     # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
     fields = (f"{quoted(c)}{' + 0D' if types[c] == 'double' else ''} AS c{slot}" for slot, c in enumerate(columns))
     return f"unhex(sha2(to_json(struct({', '.join(fields)})), 256))"
+
+
+def _count_values(cells: DataFrame) -> DataFrame:
+    return aggregate(
+        aggregate(cells, ["slot", "value"], n="count(*)"), ["slot"],
+        row_count="sum(n)",
+        null_count="sum(IF(value IS NULL, n, 0))",
+        distinct_values="count(value)",
+        is_constant="count(value) = 1",
+    )
+
+
+def _compare_extremes(cells: DataFrame) -> DataFrame:
+    return aggregate(
+        cells, ["slot"],
+        row_count="count(*)",
+        null_count="count(*) - count(value)",
+        distinct_values="IF(count(value) = 0, 0L, NULL)",
+        is_constant="coalesce(min(value) = max(value), false)",
+    )

@@ -11,13 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rentlens.functions.sql import array, literal
-from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.frames import aggregate, derive, totals
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ranking import over
 from rentlens.storage import materialize
 
 TASK_VALUES = 50_000
 CELLS = 4096
+_EXTENT = {"_size": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
 
 
 class Quantile(NamedTuple):
@@ -32,7 +33,8 @@ def summarize(
 ) -> DataFrame:
     """One row per group with the named figures, each an aggregate expression or an exact ``Quantile``.
 
-    Keys must not be null. A caller that knows a bound on the group sizes saves a pass with ``largest_group``.
+    Keys must not be null. The frame is read several times, so a costly one should be ``reusable``. A caller
+    that knows a bound on the group sizes saves a pass with ``largest_group``.
     """
     if largest_group is None:
         sizes = aggregate(frame, keys, _rows="count(*)")
@@ -69,33 +71,37 @@ def column_quantiles(
 
 
 def _order_statistics(frame: DataFrame, keys: Sequence[str], levels: Mapping[str, list[float]]) -> DataFrame:
-    """The values (``_low``) next to each wanted position, with the ranks ``_below`` to ``_below + _size``."""
+    """The values next to each wanted position, for every group and measure.
+
+    The work is a table of ranges of values, ``_low`` to ``_high``. Of a measure's ``_n`` values, a range holds
+    ``_size`` and has ``_below`` before it. In the result every range has shrunk to a single value.
+    """
     groups = [*keys, "_measure"]
-    cells = f"posexplode({array(f'double({value})' for value in levels)}) AS (_measure, _value)"
-    values = materialize(frame.selectExpr(*keys, cells).where("_value IS NOT NULL"))
-    extent = {"_size": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
-    is_wanted = (
+    measures = array(f"double({value})" for value in levels)
+    values = frame.selectExpr(*keys, f"posexplode({measures}) AS (_measure, _value)").where("_value IS NOT NULL")
+    holds_wanted_rank = (
         f"exists({literal(list(levels.values()))}[_measure],"
         " p -> ceil(p * (_n - 1)) >= _below AND floor(p * (_n - 1)) < _below + _size)"
     )
     # A range so wide that its length overflows is halved at zero instead.
     share = "IF(_high - _low < double('inf'), (_value - _low) / (_high - _low), double(_value > 0))"
-    is_final = f"_size <= {TASK_VALUES} OR _low = _high"
+    is_narrow = f"_size <= {TASK_VALUES} OR _low = _high"
+    cell = f"IF({is_narrow}, _value, floor({share} * {CELLS}))"
+    before_cell = f"_below + sum(_size) {over([*groups, '_below'], ['_cell'])} - _size"
 
-    ranges = derive(aggregate(values, groups, **extent), _n="_size", _below="0L")
-    while True:
+    ranges = derive(aggregate(values, groups, **_EXTENT), _n="_size", _below="0L")
+    is_last_pass = False
+    while not is_last_pass:
         ranges = materialize(ranges)
-        finishing = ranges.where(f"NOT ({is_final})").isEmpty()
+        is_last_pass = ranges.where(f"NOT ({is_narrow})").isEmpty()
         inside = lookup_join(values, ranges, groups, "inner").where("_value BETWEEN _low AND _high")
-        celled = derive(inside, _cell=f"IF({is_final}, _value, floor({share} * {CELLS}))")
-        counted = aggregate(celled, [*groups, "_n", "_below", "_cell"], **extent)
-        placed = derive(counted, _below=f"_below + sum(_size) {over([*groups, '_below'], ['_cell'])} - _size")
-        ranges = placed.where(is_wanted).drop("_cell")
-        if finishing:
-            return ranges
+        cells = aggregate(derive(inside, _cell=cell), [*groups, "_n", "_below", "_cell"], **_EXTENT)
+        ranges = derive(cells, _below=before_cell).where(holds_wanted_rank).drop("_cell")
+    return ranges
 
 
 def _interpolated(measure: int, p: float) -> str:
+    """Aggregate over a group's ``_order_statistics``: one quantile of one measure."""
     position = f"{literal(float(p))} * (_n - 1)"
 
     def value_at(rank: str) -> str:

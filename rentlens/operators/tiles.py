@@ -9,16 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentlens.functions.sql import array, literal
-from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.joins import is_known_small, lookup_join, reusable
 from rentlens.operators.ranking import first_per_group
-from rentlens.storage import materialize
+from rentlens.storage import materialize, materialize_columns
 
 TILE_POINTS = 1024
 SLABS = 32
@@ -54,7 +52,7 @@ class Tiling:
         open_points = materialize(derive(points, parent="string(NULL)", region=root_region(group)))
         tiled, regions = [], []
         while True:
-            level = materialize(aggregate(open_points, ["parent", "region"], **figures))
+            level = materialize_columns(aggregate(open_points, ["parent", "region"], **figures))
             regions.append(level.drop(*(f"{axis}_cuts" for axis in axes)))
             crowded = level.where(f"region_points > {TILE_POINTS}")
             if crowded.isEmpty():
@@ -73,16 +71,14 @@ class Tiling:
         columns = probes.columns
         order = [f"region_points < {fewest_points}", self._to_nearest_edge(), "region"]
         for _ in range(self.levels):
-            children = lookup_join(probes.withColumnRenamed("region", "parent"), self.regions, ["parent"], "inner")
-            probes = project(first_per_group(children, [key], order), *columns)
+            probes = project(first_per_group(self._step_down(probes), [key], order), *columns)
         return probes
 
     def tiles_in_reach(self, probes: DataFrame, reach: str) -> DataFrame:
         """One row per probe and tile whose box lies within the distance ``reach`` of it."""
         columns = probes.columns
         for _ in range(self.levels):
-            children = lookup_join(probes.withColumnRenamed("region", "parent"), self.regions, ["parent"], "inner")
-            probes = project(children.where(f"{self._to_nearest_edge()} <= {reach} * (1 + 1e-9)"), *columns)
+            probes = project(self._step_down(probes).where(self._is_in_reach(reach)), *columns)
         return probes
 
     def cover(self, probes: DataFrame, radius: str) -> DataFrame:
@@ -95,11 +91,11 @@ class Tiling:
         is_enclosed = f"{self._to_farthest_corner()} < {radius} * (1 - 1e-9)"
         probes = derive(probes, enclosed="bigint(NULL)")
         for _ in range(self.levels):
-            children = lookup_join(probes.withColumnRenamed("region", "parent"), self.regions, ["parent"])
-            touching = children.where(f"enclosed IS NOT NULL OR {self._to_nearest_edge()} <= {radius} * (1 + 1e-9)")
+            touching = self._step_down(probes, "left").where(f"enclosed IS NOT NULL OR {self._is_in_reach(radius)}")
             probes = project(
                 touching, *columns,
-                region=f"IF({is_enclosed}, NULL, region)", enclosed=f"IF({is_enclosed}, region_weight, enclosed)",
+                region=f"IF({is_enclosed}, NULL, region)",
+                enclosed=f"IF({is_enclosed}, region_weight, enclosed)",
             )
         return probes
 
@@ -120,6 +116,14 @@ class Tiling:
         probes, points = (side.toDF(*side.columns).groupBy("region", "shard") for side in sides)
         return probes.cogroup(points).applyInArrow(kernel, schema)
 
+    def _step_down(self, probes: DataFrame, how: str = "inner") -> DataFrame:
+        """One row per probe and child of its ``region``, with the child's box; there are at most ``SLABS``."""
+        return lookup_join(probes.withColumnRenamed("region", "parent"), self.regions, ["parent"], how)
+
+    def _is_in_reach(self, reach: str) -> str:
+        # The margin leaves borderline boxes to the exact comparison of points.
+        return f"{self._to_nearest_edge()} <= {reach} * (1 + 1e-9)"
+
     def _to_nearest_edge(self) -> str:
         return _length([f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D)" for axis in self.axes])
 
@@ -132,15 +136,6 @@ def root_region(group: str = "''") -> str:
     return f"concat(':', {group})"
 
 
-def squared_distances(probes: pa.Table, points: pa.Table, axes: Sequence[str]) -> np.ndarray:
-    """Squared Euclidean distances, one row per probe and one column per point."""
-    total = np.zeros((len(probes), len(points)))
-    for axis in axes:
-        gaps = to_numpy(probes[axis])[:, None] - to_numpy(points[axis])
-        total += np.square(gaps, out=gaps)
-    return total
-
-
 def _length(sides: Sequence[str]) -> str:
     return f"sqrt({' + '.join(f'pow({side}, 2)' for side in sides)})"
 
@@ -153,6 +148,7 @@ def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> DataF
         f" {axis}_high - {axis}_low AS width, {slot} AS axis, {axis}_high AS top, {axis}_cuts AS cuts)"
         for slot, axis in enumerate(axes)
     ) + ")"
+    # A region that is only a little too full uses only some of the cuts, so that its tiles aren't tiny.
     stride = f"greatest(1, {SLABS * TILE_POINTS // 2} DIV region_points)"
     plans = project(
         derive(crowded, widest=widest), "region",
@@ -163,5 +159,6 @@ def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> DataF
     planned = derive(lookup_join(points, plans, ["region"]), _value=f"{array(axes)}[_axis]")
     return project(
         planned, *(name for name in points.columns if name not in ("parent", "region")),
-        parent="IF(_cuts IS NULL, NULL, region)", region=f"IF(_cuts IS NULL, region, concat(chr(65 + {slab}), region))",
+        parent="IF(_cuts IS NULL, NULL, region)",
+        region=f"IF(_cuts IS NULL, region, concat(chr(65 + {slab}), region))",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.analysis import accuracy, segments
 from rentlens.analysis.attribution import attribute_by_weights
 from rentlens.analysis.predictions import compared, delivered_once
-from rentlens.audits.models import check_predictions, grade_overfitting
+from rentlens.audits.models import check_predictions, grade_overfitting, model_findings
 from rentlens.session import run_together
 from rentlens.sources import run_metadata
 from rentlens.sources.reports import Output
@@ -46,6 +46,19 @@ def prediction_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_predictions(delivered_once(Tables(spark, data_dir).raw("rent_predictions")))
 
 
+def model_validation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the overfitting, sanity and residual checks on every rent model, and file one table of findings."""
+    findings = materialize(model_findings(delivered_once(Tables(spark, data_dir).raw("rent_predictions"), "split")))
+    Output(spark, output_dir).write_csv("model_findings", findings.orderBy("run_id", "check_name", "subject"))
+    return findings
+
+
+def baseline_comparison(spark: SparkSession, data_dir: str, baseline_kind: str = "forest") -> DataFrame:
+    """Metric by metric, whether each rent model beats the best model of the baseline kind on val rows."""
+    tables = Tables(spark, data_dir)
+    return accuracy.against_baseline(_rents(tables, "split"), tables["model_runs"], baseline_kind)
+
+
 def systematic_bias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rent model leans high or low, and the exact quantiles of its error sizes."""
     return accuracy.bias_summary(_rents(Tables(spark, data_dir)))
@@ -79,13 +92,20 @@ def error_segmentation_job(spark: SparkSession, data_dir: str, output_dir: str |
 def file_segment_reports(predictions: DataFrame, records: DataFrame, output: Output) -> DataFrame:
     """Write ``errors_by_<dimension>`` for every dimension, largest error first, and return all segments."""
     found = materialize(segments.segment_accuracy(predictions, records))
-    run_together(output.spark, *(
-        partial(output.write_csv, f"errors_by_{name}", found.where(f"dimension = '{name}'").orderBy("mae", ascending=False))
-        for name in segments.DIMENSIONS
-    ))
+
+    def file_dimension(name: str) -> None:
+        output.write_csv(f"errors_by_{name}", found.where(f"dimension = '{name}'").orderBy("mae", ascending=False))
+
+    run_together(output.spark, *(partial(file_dimension, name) for name in segments.DIMENSIONS))
     return found
 
 
+def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market, type, price range and age that each rent model prices best, and those it prices worst."""
+    tables = Tables(spark, data_dir)
+    return segments.best_and_worst_segments(_rents(tables, "property_id"), tables["property_records"])
+
+
 def error_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building measures that go along with large errors of each rent model."""
     tables = Tables(spark, data_dir)
@@ -108,7 +128,8 @@ def weighted_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged rent prediction's gap from the base rent, shared among its model's saved feature weights."""
     tables = Tables(spark, data_dir)
     predictions = delivered_once(tables.raw("rent_predictions"), "property_id")
-    return attribute_by_weights(predictions, run_metadata.feature_weights(tables["model_runs"]), tables["property_records"])
+    weights = run_metadata.feature_weights(tables["model_runs"])
+    return attribute_by_weights(predictions, weights, tables["property_records"])
 
 
 def _rents(tables: Tables, *columns: str) -> DataFrame:

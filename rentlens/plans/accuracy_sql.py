@@ -4,7 +4,8 @@ from rentlens.plans.common_sql import COMPARED, MEASURE_CELLS, R2, RECORDS, SPEC
 
 _RUNS = """
 runs AS (
-    SELECT *, CASE WHEN json_valid(metadata_json) AND starts_with(trim(metadata_json), '{') THEN metadata_json::JSON END AS j
+    SELECT *, CASE WHEN json_valid(metadata_json) AND starts_with(trim(metadata_json), '{')
+           THEN metadata_json::JSON END AS j
     FROM model_runs
 ), entries AS (
     SELECT run_id, place, entry ->> 'feature' AS feature, (entry ->> 'importance')::DOUBLE AS importance
@@ -20,8 +21,10 @@ WITH {_RUNS}, sections AS (
 )
 SELECT run_id, target_name, model_kind, j IS NOT NULL AS is_readable,
        {each("(j ->> '@')::BIGINT AS @", ["feature_count", "training_samples"])}, {each(_NOTED, ["val", "test"])},
-       (SELECT first(feature ORDER BY importance DESC, place) FROM entries WHERE run_id = sections.run_id) AS top_feature,
-       row_number() OVER (PARTITION BY target_name, model_kind ORDER BY artifact_name DESC, run_id DESC) = 1 AS is_latest
+       (SELECT first(feature ORDER BY importance DESC, place) FROM entries WHERE run_id = sections.run_id)
+           AS top_feature,
+       row_number() OVER (PARTITION BY target_name, model_kind ORDER BY artifact_name DESC, run_id DESC) = 1
+           AS is_latest
 FROM sections
 """
 
@@ -30,7 +33,8 @@ WITH {_RUNS}, {RECORDS}, {MEASURE_CELLS}, weights AS (
     SELECT run_id, feature, arg_min(importance, place) AS weight, sum(weight) OVER (PARTITION BY run_id) AS total
     FROM entries GROUP BY run_id, feature
 ), impacts AS (
-    SELECT prediction_id, feature, (predicted - 12.43) * weight / total AS plain, if(x < 0, -abs(plain), plain) AS impact
+    SELECT prediction_id, feature, (predicted - 12.43) * weight / total AS plain,
+           if(x < 0, -abs(plain), plain) AS impact
     FROM (SELECT DISTINCT * FROM rent_predictions WHERE isfinite(predicted)) p JOIN weights USING (run_id)
     LEFT JOIN cells ON cells.property_id = p.property_id AND column_name = feature WHERE total > 0
 )
@@ -52,17 +56,20 @@ FROM compared GROUP BY 1, 2
 
 DAYS_ACCURACY = f"""
 WITH compared AS (
-    SELECT DISTINCT *, greatest(predicted, 0) - actual AS e FROM dom_predictions WHERE isfinite(actual) AND isfinite(predicted)
+    SELECT DISTINCT *, greatest(predicted, 0) - actual AS e
+    FROM dom_predictions WHERE isfinite(actual) AND isfinite(predicted)
 ), figures AS (
     SELECT run_id, coalesce(split, 'unknown') AS split, count(*) AS n, avg(abs(e)) AS mae, median(abs(e)) AS median_ae,
            sqrt(avg(e * e)) AS rmse, {R2} AS r2, {each("avg((abs(e) <= @)::INT) AS within_@_days", ["7", "30", "90"])}
     FROM compared GROUP BY 1, 2
 )
-SELECT *, split = 'val' AND row_number() OVER (PARTITION BY split ORDER BY median_ae, run_id) = 1 AS is_best FROM figures
+SELECT *, split = 'val' AND row_number() OVER (PARTITION BY split ORDER BY median_ae, run_id) = 1 AS is_best
+FROM figures
 """
 
 _BY_SPLIT = f"""
-{COMPARED}, figures AS (SELECT run_id, split, avg(abs(e)) AS mae, {R2} AS r2, avg(actual) AS rent FROM compared GROUP BY 1, 2)"""
+{COMPARED}, figures AS (SELECT run_id, split, avg(abs(e)) AS mae, {R2} AS r2, avg(actual) AS rent
+    FROM compared GROUP BY 1, 2)"""
 OVERFITTING = f"""
 WITH {_BY_SPLIT}
 SELECT run_id, t.mae AS train_mae, v.mae AS val_mae, t.r2 AS train_r2, v.r2 AS val_r2,
@@ -70,7 +77,8 @@ SELECT run_id, t.mae AS train_mae, v.mae AS val_mae, t.r2 AS train_r2, v.r2 AS v
        CASE WHEN mae_ratio IS NULL OR mae_ratio > 1.3 THEN 'error' WHEN mae_ratio > 1.105 THEN 'warning' ELSE 'ok' END
            AS mae_level,
        CASE WHEN r2_gap > 0.15 THEN 'error' WHEN r2_gap > 0.1125 THEN 'warning' ELSE 'ok' END AS r2_level,
-       t.r2 > 0.99 AS too_perfect, v.r2 < 0 AS worse_than_mean, 'error' NOT IN (mae_level, r2_level) AND v.r2 >= 0 AS passed
+       t.r2 > 0.99 AS too_perfect, v.r2 < 0 AS worse_than_mean, 'error' NOT IN (mae_level, r2_level)
+           AND v.r2 >= 0 AS passed
 FROM figures t JOIN figures v USING (run_id) WHERE t.split = 'train' AND v.split = 'val'
 """
 
@@ -81,10 +89,13 @@ SELECT v.run_id, model_kind, v.mae AS val_mae, v.r2 AS val_r2, t.mae AS test_mae
        t.r2 < v.r2 - 0.05 OR t.mae > 1.1 * v.mae AS overfit_warning,
        CASE WHEN t.mae IS NULL THEN NULL
             WHEN abs(t.r2 - v.r2) < 0.05 AND abs(t.mae - v.mae) < 0.1 * v.mae THEN 'excellent'
-            WHEN abs(t.r2 - v.r2) < 0.1 AND abs(t.mae - v.mae) < 0.2 * v.mae THEN 'good' ELSE 'check' END AS generalization,
-       CASE WHEN t.mae IS NULL THEN NULL WHEN t.mae < 0.1 * t.rent THEN 'excellent' WHEN t.mae < 0.15 * t.rent THEN 'good'
+            WHEN abs(t.r2 - v.r2) < 0.1 AND abs(t.mae - v.mae) < 0.2 * v.mae THEN 'good'
+                ELSE 'check' END AS generalization,
+       CASE WHEN t.mae IS NULL THEN NULL WHEN t.mae < 0.1 * t.rent THEN 'excellent' WHEN t.mae < 0.15 * t.rent
+           THEN 'good'
             WHEN t.mae < 0.2 * t.rent THEN 'moderate' ELSE 'poor' END AS usefulness
-FROM figures v LEFT JOIN figures t ON t.run_id = v.run_id AND t.split = 'test' LEFT JOIN model_runs m ON m.run_id = v.run_id
+FROM figures v LEFT JOIN figures t ON t.run_id = v.run_id AND t.split = 'test'
+LEFT JOIN model_runs m ON m.run_id = v.run_id
 WHERE v.split = 'val'
 """
 
@@ -111,7 +122,8 @@ FROM outputs LEFT JOIN shapes USING (run_id)
 
 BIAS_SUMMARY = f"""
 WITH {COMPARED}
-SELECT run_id, count(*) AS n, avg(-e) AS mean_error, median(-e) AS median_error, count(*) FILTER (e > 0) AS overestimated,
+SELECT run_id, count(*) AS n, avg(-e) AS mean_error, median(-e) AS median_error,
+       count(*) FILTER (e > 0) AS overestimated,
        count(*) FILTER (e < 0) AS underestimated, {each("quantile_cont(abs(e), 0.@) AS p@", ["25", "50", "75", "95"])},
        max(abs(e)) AS max_abs_error, count(*) FILTER (abs(e) > 3) AS over_3, count(*) FILTER (abs(e) > 5) AS over_5,
        abs(mean_error) > 0.1 AS is_biased, abs(overestimated - underestimated) / n > 0.1 AS is_lopsided
@@ -125,10 +137,12 @@ _PLACED = f"""
 EXTREME_PREDICTIONS = f"""
 WITH {_PLACED}, listed AS (
     SELECT *, avg(actual) OVER (PARTITION BY run_id, side) AS run_rent,
-           row_number() OVER (PARTITION BY run_id, side ORDER BY if(side = 'best', abs(e), -abs(e)), prediction_id)::INT AS rank
+           row_number() OVER (PARTITION BY run_id, side ORDER BY if(side = 'best', abs(e), -abs(e)), prediction_id)::INT
+               AS rank
     FROM placed, (SELECT unnest(['worst', 'best']) AS side) QUALIFY rank <= 10
 )
-SELECT run_id, side, rank, prediction_id, property_id, market_name, secondary_type, actual, predicted, abs(e) AS abs_error,
+SELECT run_id, side, rank, prediction_id, property_id, market_name, secondary_type, actual, predicted,
+       abs(e) AS abs_error,
        count(market_name) OVER (PARTITION BY run_id, side, market_name)::INT AS same_market,
        count(secondary_type) OVER (PARTITION BY run_id, side, secondary_type)::INT AS same_type,
        CASE WHEN avg(actual) OVER (PARTITION BY run_id, side) > 1.2 * run_rent THEN 'high'
@@ -160,7 +174,8 @@ WITH {_PLACED}, segments AS (
 )
 SELECT run_id, dimension, segment, count(*) AS n, avg(abs(e)) AS mae, median(abs(e)) AS median_ae,
        stddev_samp(abs(e)) AS std_ae, avg(100 * abs(e / nullif(actual, 0))) AS mape, avg(-e) AS bias,
-       CASE WHEN abs(bias) <= if(dimension = 'price_band', 0.3, 0.5) THEN 'none' WHEN bias > 0 THEN 'under' ELSE 'over' END
+       CASE WHEN abs(bias) <= if(dimension = 'price_band', 0.3, 0.5) THEN 'none' WHEN bias > 0 THEN 'under'
+           ELSE 'over' END
            AS direction
 FROM segments WHERE segment IS NOT NULL GROUP BY run_id, dimension, segment
 """
@@ -210,3 +225,24 @@ SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY mae DESC, market_name)
        mae > median_mae AS needs_attention
 FROM figures
 """
+
+SEGMENT_EXTREMES = f"""
+SELECT run_id, dimension, count(*) AS segments,
+       first(segment ORDER BY mae, segment) AS best_segment, min(mae) AS best_mae,
+       first(segment ORDER BY mae DESC, segment) AS worst_segment, max(mae) AS worst_mae
+FROM ({SEGMENT_ACCURACY}) GROUP BY 1, 2
+"""
+
+BASELINE_COMPARISON = f"""
+WITH validated AS (
+    SELECT * FROM ({RENT_ACCURACY}) LEFT JOIN model_runs USING (run_id) WHERE split = 'val'
+), figures AS (
+    {each("SELECT run_id, model_kind, '@' AS metric, @ AS value FROM validated",
+          ["mae", "rmse", "r2", "mape", "within_10pct"], " UNION ALL ")}
+)
+SELECT own.*, baseline.run_id AS baseline_run_id, baseline.value AS baseline_value,
+       if(metric IN ('r2', 'within_10pct'), own.value > baseline.value, own.value < baseline.value) AS beats_baseline
+FROM figures own JOIN figures baseline USING (metric)
+WHERE own.run_id <> baseline.run_id
+  AND baseline.run_id = (SELECT first(run_id ORDER BY mae, run_id) FROM validated WHERE model_kind = 'forest')
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.audits.findings import FINDING_SCHEMA, verdict
 from rentlens.audits.leakage import precomputed_columns, scan_target_leakage
 from rentlens.audits.quality import audit_listings, iqr_outliers
-from rentlens.audits.rules import count_violations
+from rentlens.audits.rules import count_violations, labels_outside
 from rentlens.audits.splits import audit_splits, by_labeling, market_shares, overlap_examples, profile_splits
 from rentlens.operators.frames import as_records, local_table, project
 from rentlens.session import run_together
@@ -22,6 +22,13 @@ def data_validation_job(
     return local_table(spark, findings, FINDING_SCHEMA)
 
 
+def export_validation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the same checks on the raw exports, to catch a bad delivery before it is cleaned, and file the findings."""
+    findings = audit_listings(Tables(spark, data_dir).as_stored("listing_exports"), stage="raw")
+    Output(spark, output_dir).write_json("export_validation", stage="raw", **verdict(findings))
+    return local_table(spark, findings, FINDING_SCHEMA)
+
+
 def leakage_audit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each set of split labels for shared addresses, wrong proportions, uneven markets and shifted rents.
 
@@ -47,6 +54,11 @@ def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(Tables(spark, data_dir).as_stored("property_records"))
 
 
+def unknown_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent property types and building classes that the business rules don't allow."""
+    return labels_outside(Tables(spark, data_dir)["property_records"])
+
+
 def iqr_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's quartiles and far outliers; it is flagged if those are over a tenth of its values."""
     return iqr_outliers(Tables(spark, data_dir)["property_records"])

@@ -10,7 +10,9 @@ _VIOLATIONS = {
     "coordinates_range": "latitude < 20 OR latitude > 55 OR longitude < -130 OR longitude > -60",
     "rba_positive": "rba <= 0",
     "stories_minimum": "stories < 1",
-    "type_domain": "property_type NOT IN ('Office', 'Industrial', 'Retail', 'Flex', 'Land', 'Specialty', 'Multifamily')",
+    "type_domain": (
+        "property_type NOT IN ('Office', 'Industrial', 'Retail', 'Flex', 'Land', 'Specialty', 'Multifamily')"
+    ),
     "market_present": "market_name IS NULL",
     "class_domain": "building_class NOT IN ('A', 'B', 'C', 'unknown')",
     "available_within_rba": "available_sf > rba",
@@ -34,16 +36,20 @@ SELECT *, outliers / n AS outlier_share, outliers / n > 0.1 AS is_flagged FROM c
 """
 
 _COLUMN_COUNTS = """
-SELECT '@' AS subject, typeof(min(@)) AS stored, count(*) AS n, count(*) - count(@) AS missing, count(DISTINCT @) AS kinds
+SELECT '@' AS subject, typeof(min(@)) AS stored, count(*) AS n, count(*) - count(@) AS missing,
+       count(DISTINCT @) AS kinds
 FROM records"""
 DATA_FINDINGS = f"""
 WITH {RECORDS}, {MEASURE_CELLS}, counts AS ({each(_COLUMN_COUNTS, LISTING_COLUMNS, " UNION ALL ")})
 SELECT 'all_null' AS check_name, subject, 'error' AS level, n::DOUBLE AS observed FROM counts WHERE missing = n
 UNION ALL SELECT 'high_missing', subject, 'warning', missing / n FROM counts WHERE missing / n > 0.95
-UNION ALL SELECT 'overall_missing', 'table', 'warning', sum(missing) / sum(n) FROM counts HAVING sum(missing) / sum(n) > 0.5
+UNION ALL SELECT 'overall_missing', 'table', 'warning', sum(missing) / sum(n)
+    FROM counts HAVING sum(missing) / sum(n) > 0.5
 UNION ALL SELECT 'zero_variance', subject, 'warning', 1 FROM counts WHERE kinds = 1
-UNION ALL SELECT 'identifier_like', subject, 'warning', kinds / n FROM counts WHERE stored = 'VARCHAR' AND kinds / n > 0.95
-UNION ALL SELECT 'duplicate_rows', 'table', 'warning', count(*) - count(DISTINCT row({each("@", LISTING_COLUMNS)})) AS copies
+UNION ALL SELECT 'identifier_like', subject, 'warning', kinds / n
+    FROM counts WHERE stored = 'VARCHAR' AND kinds / n > 0.95
+UNION ALL SELECT 'duplicate_rows', 'table', 'warning',
+count(*) - count(DISTINCT row({each("@", LISTING_COLUMNS)})) AS copies
     FROM records HAVING copies > 0
 UNION ALL SELECT 'many_outliers', column_name, 'warning', outlier_share FROM ({IQR_OUTLIERS}) WHERE is_flagged
 UNION ALL SELECT 'negative_values', column_name, 'warning', count(*) FROM cells WHERE x < 0
@@ -83,9 +89,11 @@ measured AS (
            (count(*) FILTER (list_has_all(held, string_split(subject, '_'))))::DOUBLE AS observed
     FROM addresses, (SELECT unnest(['train_val', 'train_test', 'val_test', 'train_val_test']) AS subject) GROUP BY ALL
     UNION ALL SELECT labeling, 'proportion', split, n / all_rows FROM sizes JOIN overall USING (labeling)
-    UNION ALL SELECT labeling, 'target_mean', split, abs(mean - all_mean) / all_mean FROM sizes JOIN overall USING (labeling)
+    UNION ALL SELECT labeling, 'target_mean', split, abs(mean - all_mean) / all_mean
+        FROM sizes JOIN overall USING (labeling)
     UNION ALL SELECT labeling, 'missing_target', split, n - rents FROM sizes
-    UNION ALL SELECT labeling, 'stratification', split, max(abs(split_share - overall_share)) FROM ({MARKET_SHARES}) GROUP BY ALL
+    UNION ALL SELECT labeling, 'stratification', split, max(abs(split_share - overall_share))
+        FROM ({MARKET_SHARES}) GROUP BY ALL
 )
 SELECT labeling, check_name, subject, observed, CASE check_name
     WHEN 'proportion' THEN if(abs(observed - if(subject = 'train', 0.6, 0.2)) > 0.02, 'error', 'ok')
@@ -102,7 +110,8 @@ WITH {_LABELED}, figures AS (
            stddev_samp(rent) AS std_rent, min(last_sale_date) AS first_sale, max(last_sale_date) AS last_sale,
            {each("min(@) AS min_@, max(@) AS max_@", ["latitude", "longitude"])}
     FROM labeled GROUP BY labeling, split
-), late AS (SELECT labeling, quantile_cont(epoch(last_sale_date), 0.75) AS moment FROM labeled WHERE split = 'val' GROUP BY 1)
+), late AS (SELECT labeling, quantile_cont(epoch(last_sale_date), 0.75) AS moment
+    FROM labeled WHERE split = 'val' GROUP BY 1)
 SELECT figures.*, CASE WHEN split = 'train' THEN coalesce(epoch(last_sale) > moment, false) END AS sold_after_val
 FROM figures LEFT JOIN late USING (labeling)
 """
@@ -122,3 +131,13 @@ SELECT column_name, n, CASE WHEN n > 10 AND isfinite(r) THEN r END AS correlatio
                 AND abs(test_std / train_std - 1) < 0.01, false) AS same_spread
 FROM figures
 """
+
+UNKNOWN_LABELS = f"""
+WITH labels AS (
+    SELECT 'property_type' AS column_name, property_type AS label FROM property_records
+    WHERE {_VIOLATIONS["type_domain"]}
+    UNION ALL SELECT 'building_class', building_class FROM property_records WHERE {_VIOLATIONS["class_domain"]}
+)
+SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, label)::INT AS rank
+FROM (SELECT column_name, label, count(*) AS n FROM labels GROUP BY 1, 2) QUALIFY rank <= 5
+"""

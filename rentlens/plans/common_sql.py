@@ -13,9 +13,13 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
 _FINITE = "CASE WHEN isfinite(@) THEN @ END AS @"
 RECORDS = f"records AS (SELECT * REPLACE ({each(_FINITE, DOUBLE_COLUMNS + TEXT_NUMBER_COLUMNS)}) FROM property_records)"
 EXPORTS = f"exports AS (SELECT * REPLACE ({each(_FINITE, (*DOUBLE_COLUMNS, 'unit_count'))}) FROM listing_exports)"
-REQUESTS = f"requests AS (SELECT * REPLACE ({each(_FINITE, ['latitude', 'longitude', 'asking_rent'])}) FROM valuation_requests)"
+REQUESTS = f"""
+requests AS (SELECT * REPLACE ({each(_FINITE, ["latitude", "longitude", "asking_rent"])}) FROM valuation_requests)"""
 MEASURE_CELLS = "cells AS ({})".format(
-    each("SELECT property_id, split, rent, '@' AS column_name, @::DOUBLE AS x FROM records", MEASURE_COLUMNS, " UNION ALL ")
+    each(
+        "SELECT property_id, split, rent, '@' AS column_name, @::DOUBLE AS x FROM records",
+        MEASURE_COLUMNS, " UNION ALL ",
+    )
 )
 CENTERS = """
 centers AS (
@@ -24,7 +28,8 @@ centers AS (
 )"""
 
 PARSED_NUMBERS = r"""
-CASE WHEN regexp_full_match(replace(replace(rent, '(Est.)', ''), '$', ''), '\s*(\d+\.?\d*|\.\d+)\s*(-\s*(\d+\.?\d*|\.\d+)\s*)?')
+CASE WHEN regexp_full_match(replace(replace(rent, '(Est.)', ''), '$', ''),
+    '\s*(\d+\.?\d*|\.\d+)\s*(-\s*(\d+\.?\d*|\.\d+)\s*)?')
      THEN list_avg(regexp_extract_all(replace(replace(rent, '(Est.)', ''), '$', ''), '[0-9.]+')::DOUBLE[]) END AS rent,
 try_cast(regexp_extract(ceiling_ht, '^\s*(\d+)''(\d+)"', 1) AS DOUBLE)
     + try_cast(regexp_extract(ceiling_ht, '^\s*(\d+)''(\d+)"', 2) AS DOUBLE) / 12 AS ceiling_ht,
@@ -32,7 +37,8 @@ coalesce(try_cast(regexp_extract(cranes, '^\s*([+-]?\d+)\s*$', 1) AS DOUBLE), 0)
 try_cast(regexp_extract(drive_ins, '^\s*(\d+)', 1) AS DOUBLE) AS drive_ins,
 try_cast(regexp_extract(operating_expenses, '\$([0-9.]+)/sf', 1) AS DOUBLE) AS operating_expenses,
 try_cast(regexp_extract(tax_expenses, '\$([0-9.]+)/sf', 1) AS DOUBLE) AS tax_expenses"""
-SALE_DATE = r"CASE WHEN regexp_full_match(last_sale_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(last_sale_date AS DATE) END"
+SALE_DATE = r"""
+CASE WHEN regexp_full_match(last_sale_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(last_sale_date AS DATE) END"""
 PARSED = f"{EXPORTS}, parsed AS (SELECT * REPLACE ({PARSED_NUMBERS}, {SALE_DATE} AS last_sale_date) FROM exports)"
 
 COMPARED = """

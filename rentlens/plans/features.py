@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.audits.features import audit_features
 from rentlens.columns import IS_TRAIN, PREDICTOR_COLUMNS
 from rentlens.features.encoding import TargetEncoding, active_indicators, indicator_layout
-from rentlens.features.geospatial import NEIGHBOR_MILES, CenterDistance, NeighborCounts
+from rentlens.features.geospatial import NEIGHBOR_MILES, CenterDistance, NeighborCounts, UncountedNeighbors
 from rentlens.features.imputation import DONOR_FILLED, MEDIAN_FILLED, ZERO_FILLED, ConstantFill, DonorFill
 from rentlens.features.matrix import ModelMatrix, days_on_market_matrix, feature_columns, rent_matrix
 from rentlens.features.outliers import PLAUSIBLE_RANGES, WINSORIZED, Clip, Winsorize
@@ -59,7 +59,7 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logarithms, size ratios and interaction terms of the stored values."""
     records = _records(spark, data_dir)
-    recipe = [[Temporal.learn, CenterDistance.learn, lambda _: NeighborCounts.learn(records), Ratios.learn]]
+    recipe = [[Temporal.learn, CenterDistance.learn, UncountedNeighbors.learn, Ratios.learn]]
     return project(FeaturePipeline.learn(records, recipe)[1], "property_id", *RATIO_FEATURES)
 
 
@@ -79,7 +79,8 @@ def impute_from_observed(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsorize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures capped at their exact 1st and 99th train percentiles, with flags on the capped values."""
     records = _records(spark, data_dir)
-    return _with_flags(Winsorize.learn(records.where(IS_TRAIN)).apply(records), WINSORIZED, "is_outlier_low", "is_outlier_high")
+    capped = Winsorize.learn(records.where(IS_TRAIN)).apply(records)
+    return _with_flags(capped, WINSORIZED, "is_outlier_low", "is_outlier_high")
 
 
 def clip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def engineer_features_job(spark: SparkSession, data_dir: str, output_dir: str |
     Returns a cross-section of the table's columns; one that was dropped or not made is null.
     """
     records, output = _records(spark, data_dir), Output(spark, output_dir)
-    pipeline, table = FeaturePipeline.learn(records, rent_recipe(records))
+    pipeline, table = FeaturePipeline.learn(records, rent_recipe())
     stored, (_, nulls_before), _ = run_together(
         spark,
         lambda: output.table("engineered_features").replace(table),
@@ -135,7 +136,7 @@ def engineer_features_job(spark: SparkSession, data_dir: str, output_dir: str |
 def engineered_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family and distribution of every derived feature, and how often it breaks its family's invariant."""
     records = _records(spark, data_dir)
-    return audit_features(FeaturePipeline.learn(records, rent_recipe(records))[1], records.columns)
+    return audit_features(FeaturePipeline.learn(records, rent_recipe())[1], records.columns)
 
 
 def rent_model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,7 +146,8 @@ def rent_model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def dom_model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``days_on_market_matrix`` and its feature names; return its label and main features."""
-    matrix = _store(days_on_market_matrix(_records(spark, data_dir)), Output(spark, output_dir), "days_on_market_matrix")
+    records = _records(spark, data_dir)
+    matrix = _store(days_on_market_matrix(records), Output(spark, output_dir), "days_on_market_matrix")
     return feature_columns(matrix.rows, matrix.names, _DAYS_FEATURES_SHOWN, ["property_id", "split", "label"])
 
 

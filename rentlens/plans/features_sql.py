@@ -37,19 +37,25 @@ def _distance(source: str) -> str:
 
 def _neighbors(source: str) -> str:
     return f"""
-    WITH placed AS (SELECT property_id, latitude, longitude FROM records WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+    WITH placed AS (SELECT property_id, latitude, longitude
+        FROM records WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
     pairs AS (
         SELECT a.property_id, {miles("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS d
         FROM placed a JOIN placed b ON b.latitude BETWEEN a.latitude - 0.08 AND a.latitude + 0.08
         WHERE a.property_id <> b.property_id
-    ), near AS (SELECT property_id, count(*) FILTER (d < 1) AS one, count(*) FILTER (d < 5) AS five FROM pairs GROUP BY 1)
+    ), near AS (SELECT property_id, count(*) FILTER (d < 1) AS one, count(*) FILTER (d < 5) AS five
+        FROM pairs GROUP BY 1)
     SELECT s.*, coalesce(one, 0) AS properties_within_1mi, coalesce(five, 0) AS properties_within_5mi
     FROM {source} s LEFT JOIN near ON s.property_id = near.property_id"""
 
 
 def _ratios(source: str) -> str:
-    logged = {"log_building_size": "rba", "log_land_area": "land_sf", "log_rent": "rent", "log_taxes_total": "taxes_total"}
-    logs = ", ".join(f"CASE WHEN coalesce({x}, 0) > -1 THEN ln(1 + coalesce({x}, 0)) END AS {n}" for n, x in logged.items())
+    logged = {
+        "log_building_size": "rba", "log_land_area": "land_sf", "log_rent": "rent", "log_taxes_total": "taxes_total"
+    }
+    logs = ", ".join(
+        f"CASE WHEN coalesce({x}, 0) > -1 THEN ln(1 + coalesce({x}, 0)) END AS {n}" for n, x in logged.items()
+    )
     return f"""
     SELECT *, {logs},
            CASE WHEN land_sf > 0 THEN rba / land_sf ELSE 0 END AS floor_area_ratio,
@@ -69,7 +75,8 @@ def _filled(source: str, medians: Sequence[str]) -> str:
     SELECT * REPLACE ({each("coalesce(s.@, 0) AS @", ZERO_FILLED)},
                       {each(f"coalesce(s.@, median(s.@::DOUBLE) {_IN_TRAIN}) AS @", medians)}),
            {each(f"CASE WHEN {null_share} > 0 THEN (s.@ IS NULL)::INT END AS @_was_missing", ZERO_FILLED)},
-           {each(f"CASE WHEN {null_share} > 0.05 AND {null_share} < 1 THEN (s.@ IS NULL)::INT END AS @_was_missing", medians)}
+           {each(f"CASE WHEN {null_share} > 0.05 AND {null_share} < 1 THEN (s.@ IS NULL)::INT END AS @_was_missing",
+                 medians)}
     FROM {source} s"""
 
 
@@ -79,14 +86,17 @@ def _capped(source: str, columns: Sequence[str]) -> str:
         SELECT {each("quantile_cont(@, 0.01::DOUBLE) AS @_from, quantile_cont(@, 0.99::DOUBLE) AS @_to", columns)}
         FROM {source} WHERE split = 'train'
     )
-    SELECT s.* REPLACE ({each("CASE WHEN s.@ < @_from THEN @_from WHEN s.@ > @_to THEN @_to ELSE s.@ END AS @", columns)}),
+    SELECT s.* REPLACE (
+               {each("CASE WHEN s.@ < @_from THEN @_from WHEN s.@ > @_to THEN @_to ELSE s.@ END AS @", columns)}),
            {each("coalesce(s.@ < @_from - 1e-12, false)::INT AS @_is_outlier_low", columns)},
            {each("coalesce(s.@ > @_to + 1e-12, false)::INT AS @_is_outlier_high", columns)}
     FROM {source} s, bounds"""
 
 
 def _encodings(source: str, columns: Sequence[str]) -> str:
-    labels = each(f"SELECT property_id, split, rent, '@' AS column_name, @ AS label FROM {source}", columns, " UNION ALL ")
+    labels = each(
+        f"SELECT property_id, split, rent, '@' AS column_name, @ AS label FROM {source}", columns, " UNION ALL "
+    )
     return f"""
     WITH labeled AS ({labels}), sums AS (
         SELECT column_name, label, sum(rent) AS s, count(rent) AS n, count(*) AS seen FROM labeled
@@ -101,7 +111,9 @@ def _encodings(source: str, columns: Sequence[str]) -> str:
 
 
 TEMPORAL = f"WITH {RECORDS} SELECT property_id, {each('@', TEMPORAL_FEATURES)} FROM ({_temporal('records')})"
-CENTER_DISTANCES = f"WITH {RECORDS} SELECT property_id, market_name, dist_to_market_center FROM ({_distance('records')})"
+CENTER_DISTANCES = f"""
+WITH {RECORDS} SELECT property_id, market_name, dist_to_market_center FROM ({_distance("records")})
+"""
 NEIGHBOR_COUNTS = f"""
 WITH {RECORDS} SELECT property_id, properties_within_1mi, properties_within_5mi FROM ({_neighbors("records")})
 """
@@ -126,7 +138,10 @@ TARGET_ENCODINGS = f"""
 WITH {RECORDS} SELECT * FROM ({_encodings("records", (*CATEGORY_COLUMNS, "flood_map_date", "origination_date"))})
 """
 
-_RANGES = {"rent": (0, 200), "percent_leased": (0, 100), "stories": (1, 200), "parking_ratio": (0, 20), "building_age": (0, 150)}
+_RANGES = {
+    "rent": (0, 200), "percent_leased": (0, 100), "stories": (1, 200), "parking_ratio": (0, 20),
+    "building_age": (0, 150),
+}
 _CLIPS = ", ".join(
     f"CASE WHEN a.{name} IS NOT NULL THEN least(greatest(a.{name}, {low}), {high}) END::DOUBLE AS {name}"
     for name, (low, high) in _RANGES.items()
@@ -140,7 +155,8 @@ FROM clipped c JOIN aged a ON a.property_id = c.property_id
 
 INDICATORS = f"""
 WITH labeled AS (
-    {each("SELECT property_id, split, '@' AS column_name, @ AS level FROM property_records", CATEGORY_COLUMNS, " UNION ALL ")}
+    {each("SELECT property_id, split, '@' AS column_name, @ AS level FROM property_records",
+          CATEGORY_COLUMNS, " UNION ALL ")}
 ), others AS (
     SELECT column_name, level FROM labeled WHERE split = 'train' AND level IS NOT NULL GROUP BY column_name, level
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY level) > 1
@@ -149,7 +165,8 @@ SELECT property_id, column_name, level, feature_index FROM labeled JOIN numbered
 """
 
 _SCALED = f"""
-(coalesce(@, 0) - avg(coalesce(@, 0)) {_IN_TRAIN}) / coalesce(nullif(stddev_pop(coalesce(@, 0)) {_IN_TRAIN}, 0), 1) AS @"""
+(coalesce(@, 0) - avg(coalesce(@, 0)) {_IN_TRAIN}) / coalesce(nullif(stddev_pop(coalesce(@, 0)) {_IN_TRAIN}, 0), 1)
+    AS @"""
 SCALED_MEASURES = f"WITH {RECORDS} SELECT property_id, {each(_SCALED, PREDICTOR_COLUMNS)} FROM records"
 
 _ALL_CAPPED = (*WINSORIZED, *_AGES, "dist_to_market_center")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.audits.splits import by_labeling, market_shares, profile_splits
 from rentlens.columns import CATEGORY_COLUMNS, DOUBLE_COLUMNS, SEED, SPLIT_SHARES, TEXT_NUMBER_COLUMNS, YEAR_COLUMNS
 from rentlens.operators.frames import as_records, project
+from rentlens.operators.partitions import fill_cluster
 from rentlens.operators.profile import approximate_profile
 from rentlens.preparation.cleaning import clean_listings, parse_listings, prune_profile, table_summary
 from rentlens.preparation.duplicates import repeated_addresses
@@ -18,9 +19,15 @@ from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
 
 
-def ingest_exports_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Combine the CSV exports directly in ``data_dir`` into the stored table ``raw_exports``, losing no value."""
-    return Output(spark, output_dir).table("raw_exports").replace(read_export_folder(spark, data_dir))
+def ingest_exports_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown_columns: int = 16
+) -> DataFrame:
+    """Combine the CSV exports directly in ``data_dir`` into the stored table ``raw_exports``, losing no value.
+
+    A file may have up to ``unknown_columns`` more columns than the table.
+    """
+    exports = read_export_folder(spark, data_dir, unknown_columns=unknown_columns)
+    return Output(spark, output_dir).table("raw_exports").replace(exports)
 
 
 def parse_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +57,11 @@ def clean_listings_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns the columns that cleaning changes, read back from the table.
     """
     output = Output(spark, output_dir)
-    stored = output.table("clean_listings").replace(clean_listings(Tables(spark, data_dir).as_stored("listing_exports")))
+    exports = fill_cluster(Tables(spark, data_dir).as_stored("listing_exports"))
+    stored = output.table("clean_listings").replace(clean_listings(exports))
     output.write_json("clean_listings_summary", **table_summary(stored))
-    return project(stored, "row_id", "property_address", "market_name", *TEXT_NUMBER_COLUMNS, *CATEGORY_COLUMNS, "last_sale_date")
+    changed = (*TEXT_NUMBER_COLUMNS, *CATEGORY_COLUMNS)
+    return project(stored, "row_id", "property_address", "market_name", *changed, "last_sale_date")
 
 
 def create_splits_job(

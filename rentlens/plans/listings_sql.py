@@ -31,7 +31,8 @@ FROM counts WHERE n > 0
 REPEATED_ADDRESSES = f"""
 WITH {EXPORTS}, repeated AS (
     SELECT first(row_id ORDER BY {SALE_DATE} DESC NULLS LAST, row_id) AS kept_row_id, property_address,
-           count(*) AS listings, count(DISTINCT export_file) AS export_files, count(DISTINCT market_name) AS market_count,
+           count(*) AS listings, count(DISTINCT export_file) AS export_files,
+           count(DISTINCT market_name) AS market_count,
            count(*) - count(DISTINCT row({each("@", LISTING_COLUMNS)})) AS exact_copies
     FROM exports GROUP BY property_address HAVING count(*) > 1
 )

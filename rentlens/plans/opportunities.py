@@ -8,20 +8,23 @@ from rentlens.analysis.opportunities import (
 from rentlens.analysis.predictions import latest_per_property
 from rentlens.features.matrix import rent_matrix
 from rentlens.functions.numeric import is_finite
-from rentlens.functions.opportunity import advice_notes, distress_signs, opportunity_score, recommendation, value_add_signs
+from rentlens.functions.opportunity import (
+    advice_notes, distress_signs, opportunity_score, recommendation, value_add_signs,
+)
 from rentlens.functions.sql import count_true
 from rentlens.functions.timing import (
-    STANCE_FIELDS, STANCES, bidding_stance, scorecard_days, slowing_factors, speeding_factors, timing_class,
+    STANCE_FIELDS, STANCES, forecast_advice, scorecard_days, slowing_factors, speeding_factors, timing_class,
+    timing_factors,
 )
-from rentlens.models.forest import ForestSettings, fit_forest
+from rentlens.models.forest import fit_forest
 from rentlens.models.isolation import flag_anomalies
+from rentlens.models.presets import OPPORTUNITY_FOREST
 from rentlens.operators.frames import as_records, derive, project, totals
 from rentlens.session import run_together
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
 from rentlens.storage import materialize
 
-OPPORTUNITY_FOREST = ForestSettings(trees=100, max_depth=15, min_leaf=5)
 TURNAROUND_SCREEN = Screen(category="Strong Buy", distressed=True, value_add=True)
 _REPORT = "opportunity_report"
 
@@ -79,7 +82,9 @@ def opportunity_shortlist(
     return shortlists(candidates, length)
 
 
-def opportunity_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 20) -> DataFrame:
+def opportunity_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 20
+) -> DataFrame:
     """Train a fresh forest, and report which val buildings look underpriced, distressed, improvable or anomalous."""
     records, output = Tables(spark, data_dir)["property_records"], Output(spark, output_dir)
     matrix = rent_matrix(records)
@@ -92,8 +97,9 @@ def opportunity_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     leaders = project(best_overall(scores, top), "property_id", top_rank="rank")
     report = materialize(project(
         with_flags(scores, records).join(anomalies, "property_id").join(leaders, "property_id", "left"),
-        "property_id", "property_address", "market_name", "city", "actual", "predicted", "upside_pct", "score", "category",
-        "distress_count", "is_distressed", "value_add_score", "is_value_add", "anomaly_score", "is_anomaly", "top_rank",
+        "property_id", "property_address", "market_name", "city", "actual", "predicted", "upside_pct", "score",
+        "category", "distress_count", "is_distressed", "value_add_score", "is_value_add", "anomaly_score",
+        "is_anomaly", "top_rank",
     ))
     flags = {name: f"count_if(is_{name})" for name in ("distressed", "value_add", "anomaly")}
     _, categories, counts = run_together(
@@ -122,18 +128,20 @@ def market_timing_job(spark: SparkSession, data_dir: str, output_dir: str | None
         Tables(spark, data_dir)["valuation_requests"], "request_id",
         predicted_days=scorecard_days(),
         timing=timing_class("predicted_days"),
-        slowing_factors=count_true(slowing_factors()),
-        speeding_factors=count_true(speeding_factors()),
+        slowing_factors=count_true(slowing_factors().values()),
+        speeding_factors=count_true(speeding_factors().values()),
     )
 
 
+def market_timing_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What slows or speeds the letting of each requested building, one row per factor."""
+    return Tables(spark, data_dir)["valuation_requests"].selectExpr("request_id", f"inline({timing_factors()})")
+
+
 def dom_bidding_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timing class and bidding stance that follow from each building's latest days-on-market forecast."""
     latest = latest_per_property(Tables(spark, data_dir).raw("dom_predictions").where(is_finite("predicted")))
-    return project(
-        latest, "property_id", "prediction_id",
-        predicted_days="bround(greatest(predicted, 0D), 1)", timing=timing_class("predicted"), **bidding_stance("timing"),
-    )
+    return project(latest, "property_id", "prediction_id", **forecast_advice("predicted"))
 
 
 def _flagged(tables: Tables, how: str) -> DataFrame:

@@ -60,7 +60,8 @@ FROM flagged f GROUP BY ROLLUP (f.category) HAVING count(*) > 0
 
 MARKET_OPPORTUNITIES = f"""
 WITH {_FLAGGED}
-SELECT market_name, count(*) AS n, avg(score) AS mean_score, avg(upside_pct) AS mean_upside_pct, avg(actual) AS mean_actual,
+SELECT market_name, count(*) AS n, avg(score) AS mean_score, avg(upside_pct) AS mean_upside_pct,
+       avg(actual) AS mean_actual,
        avg(predicted) AS mean_predicted, row_number() OVER (ORDER BY avg(score) DESC, market_name)::INT AS rank,
        first(property_id ORDER BY score DESC, property_id) AS best_property_id, max(score) AS best_score
 FROM flagged WHERE market_name IS NOT NULL GROUP BY market_name
@@ -69,11 +70,13 @@ FROM flagged WHERE market_name IS NOT NULL GROUP BY market_name
 SHORTLISTS = f"""
 WITH {_FLAGGED}
 SELECT scope, property_id,
-       row_number() OVER (PARTITION BY scope, if(scope = 'market', market_name, '') ORDER BY score DESC, property_id)::INT
+       row_number() OVER (PARTITION BY scope, if(scope = 'market', market_name, '') ORDER BY score DESC,
+           property_id)::INT
            AS rank,
        property_address, market_name, actual, predicted, upside_pct, score
 FROM flagged, (SELECT unnest(['overall', 'market']) AS scope)
-WHERE score > 20 AND is_distressed AND is_value_add AND (scope = 'overall' OR market_name IS NOT NULL) QUALIFY rank <= 20
+WHERE score > 20 AND is_distressed AND is_value_add AND (scope = 'overall' OR market_name IS NOT NULL)
+QUALIFY rank <= 20
 """
 
 _TIMING_STEP = "1 + (d > 7)::INT + (d > 30)::INT + (d > 90)::INT"
@@ -85,10 +88,12 @@ WITH {REQUESTS}, forecast AS (
                WHEN v < 5 THEN -2 ELSE 0 END
         + CASE star_rating WHEN 1 THEN 8 WHEN 2 THEN 4 WHEN 4 THEN -1 WHEN 5 THEN -3 ELSE 0 END
         + CASE WHEN age > 50 THEN 10 WHEN age > 30 THEN 5 WHEN age > 15 THEN 2 WHEN age <= 5 THEN -2 ELSE 0 END
-        + CASE WHEN rba >= 500000 THEN 15 WHEN rba >= 200000 THEN 8 WHEN rba >= 100000 THEN 4 WHEN rba >= 50000 THEN 2 ELSE 0 END
+        + CASE WHEN rba >= 500000 THEN 15 WHEN rba >= 200000 THEN 8 WHEN rba >= 100000 THEN 4 WHEN rba >= 50000 THEN 2
+            ELSE 0 END
         + CASE WHEN secondary_type IN {SPECIAL_TYPES} THEN 7
                WHEN secondary_type IN ('Warehouse', 'Distribution', 'Flex') THEN -2 ELSE 0 END
-        + CASE WHEN asking_rent > 20 THEN 5 WHEN asking_rent > 15 THEN 2 WHEN asking_rent < 8 THEN -2 ELSE 0 END), 1) AS d
+        + CASE WHEN asking_rent > 20 THEN 5 WHEN asking_rent > 15 THEN 2 WHEN asking_rent < 8 THEN -2 ELSE 0 END), 1)
+            AS d
     FROM requests
 )
 SELECT request_id, d::DOUBLE AS predicted_days, {_TIMING},
@@ -108,3 +113,17 @@ SELECT property_id, prediction_id, round_even(d, 1) AS predicted_days, {_TIMING}
        ['Low', 'Medium', 'High', 'Very High'][{_TIMING_STEP}] AS negotiation_power
 FROM latest
 """
+
+TIMING_FACTORS = """
+WITH factors (request_id, factor, effect) AS (
+    SELECT request_id, 'high_vacancy', 'slowing' FROM valuation_requests WHERE vacancy_pct > 15
+    UNION ALL SELECT request_id, 'old_building', 'slowing' FROM valuation_requests WHERE year_built < 1985
+    UNION ALL SELECT request_id, 'low_rating', 'slowing' FROM valuation_requests WHERE star_rating <= 2
+    UNION ALL SELECT request_id, 'very_large', 'slowing' FROM valuation_requests WHERE rba > 200000
+    UNION ALL SELECT request_id, 'low_vacancy', 'speeding' FROM valuation_requests WHERE vacancy_pct < 5
+    UNION ALL SELECT request_id, 'new_building', 'speeding' FROM valuation_requests WHERE year_built > 2015
+    UNION ALL SELECT request_id, 'high_rating', 'speeding' FROM valuation_requests WHERE star_rating >= 4
+)
+SELECT request_id, coalesce(factor, 'none') AS factor, coalesce(effect, 'neutral') AS effect
+FROM valuation_requests LEFT JOIN factors USING (request_id)
+"""

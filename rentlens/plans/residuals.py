@@ -32,6 +32,11 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return residuals.histogram(_rents(spark, data_dir))
 
 
+def prediction_scatter_grid(spark: SparkSession, data_dir: str, step: float = 1.0) -> DataFrame:
+    """The plot of predicted against actual rents, as the number of predictions in each square."""
+    return residuals.scatter_grid(_rents(spark, data_dir), step)
+
+
 def residual_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve of the residuals at 200 points."""
     return residuals.density_curve(_rents(spark, data_dir))

@@ -18,7 +18,8 @@ WITH {_RUNS}, moments AS (
     FROM compared JOIN runs USING (run_id) GROUP BY ALL
 )
 SELECT *, concat_ws(',', if(abs(mean_residual) > 0.1, 'off_center', NULL), if(abs(skew) > 1, 'skewed', NULL),
-                    if(abs(excess_kurtosis) > 3, 'heavy_tails', NULL), if(beyond_3_std > 0.05 * n, 'many_outliers', NULL))
+                    if(abs(excess_kurtosis) > 3, 'heavy_tails', NULL),
+                    if(beyond_3_std > 0.05 * n, 'many_outliers', NULL))
           AS warnings
 FROM moments
 """
@@ -47,7 +48,8 @@ FROM compared JOIN runs USING (run_id) WHERE deviation > 0 AND abs((e - center)
 """
 
 RESIDUAL_HISTOGRAM = f"""
-WITH {_RUNS}, bins AS (SELECT *, (high - low) / 50 AS w, unnest(range(1, 51))::INT AS bin_no FROM runs WHERE low < high),
+WITH {_RUNS}, bins AS (SELECT *, (high - low) / 50 AS w, unnest(range(1, 51))::INT AS bin_no
+    FROM runs WHERE low < high),
 counted AS (
     SELECT bins.*, count(*) FILTER (bin_no = least(50, 1 + floor((e - low) / w + 1e-9))) AS n
     FROM bins JOIN compared USING (run_id) GROUP BY ALL
@@ -56,5 +58,12 @@ counted AS (
            exp(-pow((bin_center - center) / deviation, 2) / 2) / (deviation * sqrt(2 * pi())) AS bell
     FROM counted
 )
-SELECT run_id, bin_no, bin_center, n, n / (w * run_rows) AS density, if(bell < 1e-12, 0, bell) AS normal_density FROM curved
+SELECT run_id, bin_no, bin_center, n, n / (w * run_rows) AS density, if(bell < 1e-12, 0, bell) AS normal_density
+FROM curved
+"""
+
+SCATTER_GRID = f"""
+WITH {COMPARED}
+SELECT run_id, floor(actual) AS actual_from, floor(predicted) AS predicted_from, count(*) AS n, avg(e) AS mean_residual
+FROM compared GROUP BY 1, 2, 3
 """

@@ -38,7 +38,8 @@ FROM stock a JOIN stock b USING (market_name) WHERE a.property_id <> b.property_
 
 REQUEST_COMPARABLES = f"""
 WITH {RECORDS}, {REQUESTS}, nearest AS (
-    SELECT request_id, property_id, row_number() OVER (PARTITION BY request_id ORDER BY {_DISTANCE}, property_id) AS place
+    SELECT request_id, property_id,
+           row_number() OVER (PARTITION BY request_id ORDER BY {_DISTANCE}, property_id) AS place
     FROM (SELECT *, {_POSITION} FROM requests) a JOIN (SELECT *, {_POSITION} FROM records) b USING (market_name)
     QUALIFY place <= 30
 ), scored AS (
@@ -51,7 +52,8 @@ WITH {RECORDS}, {REQUESTS}, nearest AS (
                + greatest(0, 5 * (1 - miles / 50)) + 1e-9, 1) AS similarity
     FROM nearest JOIN requests a USING (request_id) JOIN records b USING (property_id)
 )
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, place)::INT AS rank, property_id,
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, place)::INT AS rank,
+       property_id,
        similarity, miles, rent, annual_revenue,
        CASE WHEN similarity >= 80 THEN 'high' WHEN similarity >= 60 THEN 'medium' ELSE 'low' END AS match_band
 FROM scored QUALIFY rank <= 10
@@ -59,9 +61,11 @@ FROM scored QUALIFY rank <= 10
 
 MARKET_STATISTICS = f"""
 WITH {RECORDS}, mix AS (
-    SELECT market_name, coalesce(secondary_type, 'unknown') AS secondary_type, count(*) AS type_count FROM records GROUP BY 1, 2
+    SELECT market_name, coalesce(secondary_type, 'unknown') AS secondary_type, count(*) AS type_count
+    FROM records GROUP BY 1, 2
 ), figures AS (
-    SELECT market_name, count(*) AS n, {each("@(rent) AS @_rent", ["mean", "median", "min", "max"])}, avg(rba) AS mean_rba,
+    SELECT market_name, count(*) AS n, {each("@(rent) AS @_rent", ["mean", "median", "min", "max"])},
+           avg(rba) AS mean_rba,
            avg(latitude) AS center_latitude, avg(longitude) AS center_longitude
     FROM records GROUP BY market_name
 )

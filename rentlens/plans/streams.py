@@ -6,7 +6,7 @@ give ``streaming.files.read_stream`` to the same writers.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.plans.serving import saved_rent_model
+from rentlens.plans.saved_models import saved_rent_model
 from rentlens.serving.requests import RequestDesk
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
@@ -15,14 +15,18 @@ from rentlens.streaming.listings import check_exports, export_file_report, lates
 from rentlens.streaming.predictions import ANSWERS, answer_requests, monitor_accuracy, weekly_accuracy
 
 
-def stream_export_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_export_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Parse and check exports as they arrive, quarantining rows that break a hard rule; return a report per file."""
     output = Output(spark, output_dir)
     catch_up(check_exports(replay(Tables(spark, data_dir), "listing_exports", output, batches), output))
     return export_file_report(output)
 
 
-def stream_latest_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_latest_listing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep one current listing per address as exports arrive; return that table."""
     output = Output(spark, output_dir)
     catch_up(track_latest_listings(replay(Tables(spark, data_dir), "listing_exports", output, batches), output))
@@ -35,11 +39,14 @@ def stream_request_scoring(
     """Validate and price requests as they arrive, with a model saved beforehand; return all answers."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     model, desk = saved_rent_model(tables, model_dir), RequestDesk.of(tables["property_records"])
-    catch_up(answer_requests(replay(tables, "valuation_requests", output, batches), desk, model, tables["markets"], output))
+    requests = replay(tables, "valuation_requests", output, batches)
+    catch_up(answer_requests(requests, desk, model, tables["markets"], output))
     return output.table(ANSWERS).read()
 
 
-def stream_accuracy_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_accuracy_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Track each rent model's weekly accuracy per market as predictions arrive; return the weekly figures."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     catch_up(monitor_accuracy(replay(tables, "rent_predictions", output, batches), tables["property_records"], output))

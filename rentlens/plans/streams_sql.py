@@ -3,7 +3,8 @@
 from rentlens.plans.common_sql import PARSED
 
 EXPORT_FILE_REPORT = f"""
-WITH {PARSED}, checked AS (SELECT *, (percent_leased < 0 OR percent_leased > 100 OR rba <= 0) IS NOT TRUE AS ok FROM parsed)
+WITH {PARSED}, checked AS (SELECT *, (percent_leased < 0 OR percent_leased > 100 OR rba <= 0) IS NOT TRUE AS ok
+    FROM parsed)
 SELECT export_file, min(exported_at) AS first_exported_at, count(*) AS received, count(*) FILTER (ok) AS accepted,
        count(*) FILTER (NOT ok) AS rejected, count(*) FILTER (ok AND rent IS NULL) AS without_rent,
        count(*) FILTER (ok AND (rent < 0.5 OR rent > 200)) AS odd_rent,
@@ -21,7 +22,8 @@ QUALIFY row_number() OVER (PARTITION BY property_address ORDER BY last_sale_date
 
 WEEKLY_ACCURACY = """
 WITH once AS (
-    SELECT DISTINCT *, CASE WHEN isfinite(actual) AND isfinite(predicted) THEN actual - predicted END AS e FROM rent_predictions
+    SELECT DISTINCT *, CASE WHEN isfinite(actual) AND isfinite(predicted) THEN actual - predicted END AS e
+    FROM rent_predictions
 )
 SELECT run_id, date_trunc('week', make_timestamp(epoch_us(scored_at)))::DATE AS week_start,
        coalesce(market_name, 'Unknown Market') AS market_name, count(*) AS predictions, count(e) AS compared,

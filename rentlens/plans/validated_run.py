@@ -16,7 +16,8 @@ from rentlens.features.matrix import ModelMatrix, assemble_rent_matrix, engineer
 from rentlens.functions.grading import price_band
 from rentlens.functions.metrics import MAE
 from rentlens.functions.sql import one_of
-from rentlens.models.forest import ForestSettings, fit_forest
+from rentlens.models.forest import fit_forest
+from rentlens.models.presets import CHECKED_FOREST
 from rentlens.operators.frames import aggregate, as_records, conform, derive, local_table, project, totals
 from rentlens.session import run_together
 from rentlens.sources.reports import Output
@@ -24,7 +25,10 @@ from rentlens.sources.tables import RECORD_TYPES, Tables
 from rentlens.storage import materialize, materialize_columns
 
 STAGES = ("clean_data", "data_splits", "engineered_features", "model_validation", "error_analysis")
-CHECKED_FOREST = ForestSettings(trees=100, max_depth=15, min_split=10, min_leaf=1, features="third")
+_RESULT_SCHEMA = (
+    "labeling string, stage_no int, stage string, status string, input_rows bigint, errors bigint, warnings bigint,"
+    " val_mae double"
+)
 _NOT_LISTING_DATA = ("property_id", "property_type", *LABELINGS, "_stored")
 
 
@@ -53,11 +57,7 @@ def validated_training_run(
     data_findings = [] if skip_validation else audit_listings(records)
     runs = [_Run(labeling, Output(spark, output.path(labeling)), not skip_validation) for labeling in labelings]
     results = run_together(spark, *(partial(run.execute, records, data_findings) for run in runs))
-    return local_table(
-        spark, [stage for stages in results for stage in stages],
-        "labeling string, stage_no int, stage string, status string, input_rows bigint, errors bigint, warnings bigint,"
-        " val_mae double",
-    )
+    return local_table(spark, [stage for stages in results for stage in stages], _RESULT_SCHEMA)
 
 
 class _Run:
@@ -68,22 +68,35 @@ class _Run:
         self.results: list[StageResult] = []
 
     def execute(self, stored: DataFrame, data_findings: list[Finding]) -> list[StageResult]:
+        """Go through the stages, given the findings about the data, which all labelings share."""
         self._file(stored.count(), data_findings)
-        split_findings = self._check(lambda: audit_splits(stored, [self.labeling])[self.labeling])
+        self._audit_splits(stored)
+        if self.results[-1].status == "stopped":
+            skipped = [StageResult(self.labeling, no, stage, "skipped") for no, stage in enumerate(STAGES[2:], 3)]
+            return self.results + skipped
+        self._build_and_train(conform(derive(stored, split=self.labeling), RECORD_TYPES))
+        self.output.write_json(
+            "run_summary",
+            stages=[result._asdict() for result in self.results],
+            stages_with_errors=[result.stage for result in self.results if result.errors],
+        )
+        return self.results
+
+    def _audit_splits(self, stored: DataFrame) -> None:
+        findings = self._check(lambda: audit_splits(stored, [self.labeling])[self.labeling])
         # An address in all three splits is already counted in each pair of them.
-        split_findings = [finding for finding in split_findings if finding.subject != "train_val_test"]
-        leaks = any(finding.check_name == "address_overlap" and finding.level == "error" for finding in split_findings)
-        self._file(stored.where(one_of(self.labeling, SPLITS)).count(), split_findings, stop=leaks)
-        if leaks:
-            return self.results + [StageResult(self.labeling, n, stage, "skipped") for n, stage in enumerate(STAGES[2:], 3)]
+        findings = [finding for finding in findings if finding.subject != "train_val_test"]
+        leaks = any(finding.check_name == "address_overlap" and finding.level == "error" for finding in findings)
+        self._file(stored.where(one_of(self.labeling, SPLITS)).count(), findings, stop=leaks)
 
-        records = conform(derive(stored, split=self.labeling), RECORD_TYPES)
+    def _build_and_train(self, records: DataFrame) -> None:
+        """The last three stages. The features are audited while the forest trains on them."""
         pipeline, table = engineer_rent_features(records)
         table = materialize_columns(table)
         train = table.where(IS_TRAIN)
         audited = [name for name in table.columns if name not in _NOT_LISTING_DATA]
         feature_findings, (predictions, model_findings) = run_together(
-            stored.sparkSession,
+            records.sparkSession,
             lambda: self._check(lambda: audit_listings(train, audited)),
             lambda: self._train(assemble_rent_matrix(records, pipeline, table)),
         )
@@ -91,12 +104,6 @@ class _Run:
         self._file(predictions.where(IS_TRAIN).count(), model_findings)
         errors = _val_errors(predictions.where(IS_VAL), records)
         self._file(errors["overall"]["n"], [], val_mae=errors["overall"]["mae"], **errors)
-        self.output.write_json(
-            "run_summary",
-            stages=[result._asdict() for result in self.results],
-            stages_with_errors=[result.stage for result in self.results if result.errors],
-        )
-        return self.results
 
     def _train(self, matrix: ModelMatrix) -> tuple[DataFrame, list[Finding]]:
         forest = fit_forest(matrix.train, CHECKED_FOREST)
@@ -107,13 +114,16 @@ class _Run:
         return audit() if self.validate else []
 
     def _file(
-        self, input_rows: int, findings: list[Finding], stop: bool = False, val_mae: float | None = None, **details: object
+        self, input_rows: int, findings: list[Finding], stop: bool = False, val_mae: float | None = None,
+        **details: object,
     ) -> None:
+        """Write the report of the next stage, and note its result."""
         report, stage = verdict(findings), STAGES[len(self.results)]
         status = "stopped" if stop else "passed" if report["passed"] else "failed"
         self.output.write_json(stage, status=status, input_rows=input_rows, **report, **details)
         self.results.append(StageResult(
-            self.labeling, len(self.results) + 1, stage, status, input_rows, report["errors"], report["warnings"], val_mae
+            self.labeling, len(self.results) + 1, stage, status, input_rows,
+            report["errors"], report["warnings"], val_mae,
         ))
 
 

@@ -63,7 +63,9 @@ def portfolio_comparables(records: DataFrame, count: int = CANDIDATES) -> DataFr
         _positions(records, "property_id", "probe_id"), _positions(records, "property_id", "point_id"),
         "market_name", AXES, count + 1,
     )
-    others = top_per_group(near.where("probe_id != point_id").drop("rank"), ["probe_id"], ["distance", "point_id"], count)
+    others = top_per_group(
+        near.where("probe_id != point_id").drop("rank"), ["probe_id"], ["distance", "point_id"], count
+    )
     named = others.join(project(records, "market_name", probe_id="property_id"), "probe_id")
     return project(
         named.withColumnsRenamed({"probe_id": "property_id", "point_id": "neighbor_id"}),

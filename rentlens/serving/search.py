@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from rentlens.functions.address import normalize_address
 from rentlens.functions.sql import classify
-from rentlens.operators.batches import fill_cluster
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.fuzzy import best_matches
 from rentlens.operators.joins import lookup_join, reusable
+from rentlens.operators.partitions import fill_cluster
 from rentlens.operators.ranking import top_per_group
 from rentlens.storage import materialize
 
@@ -21,7 +21,8 @@ def look_up_addresses(searches: DataFrame, records: DataFrame) -> DataFrame:
         records.where("property_address IS NOT NULL"), ["property_address"],
         matches="count(*)", first=f"min(struct({', '.join(_SHOWN)}))",
     )
-    spellings = reusable(derive(spellings, normalized_query=normalize_address("property_address")).where("normalized_query != ''"))
+    normalized = derive(spellings, normalized_query=normalize_address("property_address"))
+    spellings = reusable(normalized).where("normalized_query != ''")
     exact = project(spellings, query_text="property_address", exact_matches="matches", exact="first")
     alike = aggregate(spellings, ["normalized_query"], alike_matches="sum(matches)", alike="min(first)")
     typed = derive(searches, normalized_query=normalize_address("query_text"))
@@ -47,4 +48,5 @@ def search_addresses(searches: DataFrame, records: DataFrame, count: int = 10) -
     matches = best_matches(project(typed.where("query != ''"), "query").distinct(), texts, count, LOWEST_SCORE)
     found = lookup_join(materialize(matches), holders.drop("rank"), ["text"], "inner")
     hits = reusable(top_per_group(found, ["query"], ["score DESC", "property_id"], count))
-    return project(lookup_join(typed, hits, ["query"], "inner"), "search_id", "property_id", "property_address", "score", "rank")
+    answered = lookup_join(typed, hits, ["query"], "inner")
+    return project(answered, "search_id", "property_id", "property_address", "score", "rank")

@@ -14,6 +14,30 @@ from rentlens.operators.frames import project
 from rentlens.sources.tables import EXPORT_TYPES, schema_of
 from rentlens.storage import qualified
 
+# The vendor's headers whose column names don't follow from the rule in ``column_name``.
+IRREGULAR_HEADERS = {
+    "Average Weighted Rent": "avg_weighted_rent",
+    "Avg Rent-Direct (Industrial)": "avg_direct_rent",
+    "Building Operating Expenses": "operating_expenses",
+    "Building Tax Expenses": "tax_expenses",
+    "Fema Flood Zone": "flood_zone",
+    "FEMA Map Date": "flood_map_date",
+    "In SFHA": "in_flood_area",
+    "Land Area (AC)": "land_acres",
+    "Land Area (SF)": "land_sf",
+    "Office Space": "office_sf",
+    "PropertyID": "property_id",
+    "Rent/SF/Yr": "rent",
+    "State": "state_code",
+    "Total Available Space (SF)": "available_sf",
+    "Vacancy %": "vacancy_pct",
+}
+
+
+def column_name(header: str) -> str:
+    """The column that a header stands for: 'Number Of Loading Docks' is ``loading_docks``, and so is that name."""
+    return IRREGULAR_HEADERS.get(header) or header.removeprefix("Number Of ").lower().replace(" ", "_")
+
 
 def read_export_folder(
     spark: SparkSession, folder: str, types: Mapping[str, str] = EXPORT_TYPES, unknown_columns: int = 16
@@ -32,6 +56,7 @@ def read_export_folder(
     reader = spark.read.schema(schema_of(positions)).options(
         multiLine=True, escape='"', nullValue=uuid.uuid4().hex, pathGlobFilter="*.csv", recursiveFileLookup=True
     )
+    # Only a recursive listing keeps Spark from taking subfolders for partitions; their files are pruned by depth.
     depth = len(re.split("/+", qualified(spark, folder).rstrip("/"))) + 1
     lines = reader.csv(folder).where(f"size(split(_metadata.file_path, '/+')) = {depth}")
     texts = project(lines, *positions, file="_metadata.file_path").mapInArrow(
@@ -52,8 +77,8 @@ def _order_by_header(names: Sequence[str], batches: Iterator[pa.RecordBatch]) ->
         for file, start, end in zip(runs.values.to_pylist(), [0, *ends[:-1]], ends, strict=True):
             lines = batch[start:end]
             if file != current_file:
-                current_file, header = file, [column[0].as_py() for column in lines.columns[:-1]]
-                if header[-1] is not None:
+                current_file, header = file, [column_name(field[0].as_py() or "") for field in lines.columns[:-1]]
+                if header[-1]:
                     raise ValueError(f"{file} has more unknown columns than allowed")
                 lines = lines[1:]
             absent = pa.nulls(len(lines), lines.schema.field(0).type)

@@ -9,9 +9,12 @@ from rentlens.columns import DOUBLE_COLUMNS, IGNORED_COLUMNS, LISTING_COLUMNS, T
 from rentlens.functions.numeric import finite
 from rentlens.functions.sql import quoted
 from rentlens.operators.frames import derive
+from rentlens.session import apply_job_settings
 
 _LISTING_TYPES = (
-    dict.fromkeys(LISTING_COLUMNS, "string") | dict.fromkeys(DOUBLE_COLUMNS, "double") | dict.fromkeys(YEAR_COLUMNS, "int")
+    dict.fromkeys(LISTING_COLUMNS, "string")
+    | dict.fromkeys(DOUBLE_COLUMNS, "double")
+    | dict.fromkeys(YEAR_COLUMNS, "int")
 )
 EXPORT_TYPES = (
     {"row_id": "bigint", "export_file": "string", "exported_at": "timestamp"}
@@ -63,11 +66,17 @@ def missing_as_null(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    Every job starts here, so this is also where a session that was built elsewhere gets the job settings.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_job_settings(self.spark)
+
     def path(self, name: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"

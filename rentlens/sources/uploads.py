@@ -7,7 +7,9 @@ from rentlens.functions.sql import count_true, joined_codes, literal
 from rentlens.operators.frames import aggregate, derive, project
 
 # The header of each field that is read; other headers are ignored.
-TEXT_HEADERS = {"market_name": "Market Name", "secondary_type": "Secondary Type", "property_address": "Property Address"}
+TEXT_HEADERS = {
+    "market_name": "Market Name", "secondary_type": "Secondary Type", "property_address": "Property Address",
+}
 NUMBER_HEADERS = {
     "rba": "RBA", "year_built": "Year Built", "latitude": "Latitude", "longitude": "Longitude", "stories": "Stories",
 }
@@ -75,4 +77,5 @@ def _split_fields(line: str) -> str:
 
 
 def _unquoted(field: str) -> str:
-    return f"""IF({field} RLIKE {_WHOLLY_QUOTED}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"IF({field} RLIKE {_WHOLLY_QUOTED}, {inner}, {field})"

@@ -37,7 +37,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_columns(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide tables of which later passes read few columns."""
+    """Like ``materialize``, but as Parquet: later passes read only the columns they need, and Spark knows the size."""
     path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

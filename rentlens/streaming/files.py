@@ -22,20 +22,25 @@ def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
 def replay(tables: Tables, table: str, output: Output, batches: int = 3) -> DataFrame:
     """Backfill: all rows of a stored table as a stream of several batches.
 
-    The rows are filed in the job's inbox once, so a job that is started again resumes instead of repeating.
+    A table with enough files is streamed where it lies. A smaller one is first cut into files in the job's
+    inbox, once, so that a job that is started again resumes instead of repeating.
     """
-    spark, inbox = tables.spark, output.path(f"inbox/{table}")
-    if not exists(spark, f"{inbox}/_SUCCESS"):
+    spark, folder, inbox = tables.spark, tables.path(table), output.path(f"inbox/{table}")
+    is_cut = exists(spark, f"{inbox}/_SUCCESS")
+    if not is_cut and len(list_names(spark, folder)) < max(batches, 2):
         rows = tables.raw(table)
         rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    return read_stream(spark, table, inbox, math.ceil(len(list_names(spark, inbox)) / batches))
+        is_cut = True
+    source = inbox if is_cut else folder
+    return read_stream(spark, table, source, math.ceil(len(list_names(spark, source)) / batches))
 
 
 def for_each_batch(
     stream: DataFrame, output: Output, job: str, store: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``store`` and keeps its progress in the job's output folder."""
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", output.path(f"progress/{job}")).foreachBatch(store)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path(f"progress/{job}"))
+    return writer.foreachBatch(store)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -37,7 +37,9 @@ def check_exports(exports: DataFrame, output: Output) -> DataStreamWriter:
 
 def export_file_report(output: Output) -> DataFrame:
     """Per export file, what ``check_exports`` has stored so far, and the gaps and oddities among its accepted rows."""
-    accepted = project(output.table(ACCEPTED).read(), "export_file", "exported_at", "rent", "market_name", passed="true")
+    accepted = project(
+        output.table(ACCEPTED).read(), "export_file", "exported_at", "rent", "market_name", passed="true"
+    )
     rejected = project(output.table(QUARANTINE).read(), "export_file", "exported_at", passed="false")
     return aggregate(
         accepted.unionByName(rejected, allowMissingColumns=True), ["export_file"],

@@ -13,7 +13,7 @@ from rentlens.serving.quotes import accepted_buildings, quote
 from rentlens.serving.requests import RequestDesk
 from rentlens.sources.reports import Output
 from rentlens.sources.stored_table import StoredTable
-from rentlens.storage import materialize
+from rentlens.storage import materialize_columns
 from rentlens.streaming.files import for_each_batch
 
 ANSWERS = "request_answers"
@@ -38,8 +38,10 @@ def answer_requests(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         validated = desk.validate(batch)
-        quotes = project(quote(accepted_buildings(validated, desk), model, markets), "request_id", "predicted", "confidence")
-        answers = project(validated, "request_id", "requested_at", "errors", "accepted").join(quotes, "request_id", "left")
+        quotes = quote(accepted_buildings(validated, desk), model, markets)
+        answers = project(validated, "request_id", "requested_at", "errors", "accepted").join(
+            project(quotes, "request_id", "predicted", "confidence"), "request_id", "left"
+        )
         output.table(ANSWERS).add(answers, batch_id)
 
     return for_each_batch(requests, output, "request_answers", store)
@@ -54,16 +56,18 @@ def monitor_accuracy(predictions: DataFrame, records: DataFrame, output: Output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         placed = derive(
-            with_record(materialize(batch), records, ["market_name"]),
+            with_record(materialize_columns(batch), records, ["market_name"]),
             week_start=_WEEK_START, market_name=f"coalesce(market_name, {literal(UNKNOWN_MARKET)})",
         )
         weeks = aggregate(placed, _WEEK_KEY, **_WEEK_SUMS)
         if table.exists():
-            arrived = materialize(weeks)
-            weeks = aggregate(table.rows_for(arrived).union(arrived), _WEEK_KEY, **{name: f"sum({name})" for name in _WEEK_SUMS})
+            arrived = materialize_columns(weeks)
+            both = table.rows_for(arrived).union(arrived)
+            weeks = aggregate(both, _WEEK_KEY, **{name: f"sum({name})" for name in _WEEK_SUMS})
         table.add(weeks, batch_id)
 
-    return for_each_batch(predictions.drop("split").dropDuplicates(["prediction_id"]), output, "weekly_accuracy", store)
+    first_deliveries = predictions.drop("split").dropDuplicates(["prediction_id"])
+    return for_each_batch(first_deliveries, output, "weekly_accuracy", store)
 
 
 def weekly_accuracy(output: Output) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from rentlens.features.matrix import rent_matrix
 from rentlens.models.forest import fit_forest
-from rentlens.models.training import AUDIT_FOREST
+from rentlens.models.presets import AUDIT_FOREST
 from rentlens.session import build_session
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables

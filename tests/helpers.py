@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -57,6 +59,13 @@ def column(frame: DataFrame, name: str) -> list:
     return [row[name] for row in sorted(frame.collect(), key=lambda row: row[0])]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -72,8 +81,14 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows
     exact = [field.name for field in found.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in dict.fromkeys(exact + found.column_names)]
-    found, expected = found.sort_by(order), expected.cast(pa.schema((f.name, f.type) for f in found.schema)).sort_by(order)
+    found = found.sort_by(order)
+    expected = expected.cast(pa.schema((field.name, field.type) for field in found.schema)).sort_by(order)
     for name in found.column_names:
         for place, (ours, theirs) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-            is_close = isinstance(ours, float) and theirs is not None and math.isclose(ours, theirs, abs_tol=1e-9, rel_tol=1e-9)
-            assert ours == theirs or is_close, f"{name}: {ours!r} != {theirs!r} in {found.slice(place, 1).to_pylist()}"
+            assert _agree(ours, theirs), f"{name}: {ours!r} != {theirs!r} in {found.slice(place, 1).to_pylist()}"
+
+
+def _agree(ours: object, theirs: object) -> bool:
+    if isinstance(ours, float) and theirs is not None:
+        return math.isclose(ours, theirs, abs_tol=1e-9, rel_tol=1e-9)
+    return ours == theirs

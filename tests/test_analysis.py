@@ -48,7 +48,8 @@ def log_tail(z):
 
 def test_normality_counts_far_tails_in_full(predictions, runs, many_partitions):
     found = to_pandas(residuals.normality(predictions))
-    assert found["run_id"].tolist() == [1, 2, 4] and found["looks_normal"].tolist() == [True, False, True]
+    assert found["run_id"].tolist() == [1, 2, 4]
+    assert found["looks_normal"].tolist() == [True, False, True]
     for row in found.itertuples():
         z = np.sort((runs[row.run_id] - runs[row.run_id].mean()) / runs[row.run_id].std(ddof=1))
         total = math.fsum((2 * i + 1) * (log_tail(z[i]) + log_tail(-z[-1 - i])) for i in range(len(z)))
@@ -61,7 +62,9 @@ def test_density_is_close_to_the_full_kernel_sum(predictions, runs):
     for run, curve in curves:
         values = runs[run]
         bandwidth, grid = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
-        exact = np.exp(-np.square((grid[:, None] - values) / bandwidth) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+        exact = np.exp(
+            -np.square((grid[:, None] - values) / bandwidth) / 2
+        ).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
         np.testing.assert_allclose(curve["x"], grid, atol=1e-9)
         np.testing.assert_allclose(curve["density"], exact, atol=0.001 * exact.max())
 
@@ -85,7 +88,9 @@ def test_trend_equals_a_cubic_fit_at_every_row(predictions, runs, monkeypatch, b
         values = runs[run]
         width = min(51, 2 * (len(values) // 10) + 1)
         starts = np.clip(np.arange(len(values)) - width // 2, 0, len(values) - width)
-        expected = [np.polyfit(np.arange(s, s + width) - row, values[s : s + width], 3)[-1] for row, s in enumerate(starts)]
+        expected = [
+            np.polyfit(np.arange(s, s + width) - row, values[s : s + width], 3)[-1] for row, s in enumerate(starts)
+        ]
         np.testing.assert_allclose(found, expected, atol=1e-7)
 
 
@@ -110,9 +115,11 @@ def test_timing_uses_the_unrounded_days(spark, tmp_path):
 def test_a_screen_filters_and_its_export_is_sorted(spark, data_dir, output):
     screen = Screen(lowest_score=-5.0, highest_score=15.0, distressed=False)
     listed = to_pandas(opportunities.opportunity_shortlist(spark, data_dir, output.folder, screen, 3, "actual", True))
-    assert listed["score"].between(-5, 15).all() and listed["rank"].max() == 3
+    assert listed["score"].between(-5, 15).all()
+    assert listed["rank"].max() == 3
     exported = output.read_csv("screened_buildings").toArrow().to_pandas()
-    assert exported["actual"].is_monotonic_increasing and not exported["is_distressed"].any()
+    assert exported["actual"].is_monotonic_increasing
+    assert not exported["is_distressed"].any()
 
 
 def test_recommendations_explain_their_flags(spark, data_dir):
@@ -127,6 +134,7 @@ def test_opportunity_report(spark, data_dir, output, naive_error):
     assert (report["predicted"] - report["actual"]).abs().mean() < 0.8 * naive_error
     assert abs(report["is_anomaly"].sum() - 0.05 * len(report)) <= 1
     leaders = report.sort_values(["score", "property_id"], ascending=[False, True])["top_rank"]
-    assert leaders.head(20).tolist() == list(range(1, 21)) and leaders.count() == 20
+    assert leaders.head(20).tolist() == list(range(1, 21))
+    assert leaders.count() == 20
     assert opportunities.newest_opportunity_report(spark, output.folder).count() == len(report)
     assert output.read_json("opportunity_summary")["counts"]["distressed"] == report["is_distressed"].sum()

@@ -5,12 +5,14 @@ import pytest
 from rentlens.audits.findings import Finding, verdict
 from rentlens.audits.leakage import precomputed_columns, scan_target_leakage
 from rentlens.audits.models import audit_model, check_predictions
-from rentlens.audits.quality import audit_listings
+from rentlens.audits.quality import audit_listings, schema_findings
 from rentlens.audits.rules import count_violations
 from rentlens.audits.splits import audit_splits
 from rentlens.cli import main
+from rentlens.columns import TEXT_NUMBER_COLUMNS
 from rentlens.operators.frames import local_table, project
-from rentlens.plans.audits import data_validation_job, leakage_audit_job
+from rentlens.plans.accuracy import model_validation_job, overfitting_audit
+from rentlens.plans.audits import data_validation_job, export_validation_job, leakage_audit_job
 from rentlens.plans.validated_run import validated_training_run
 from rentlens.sources.reports import Output
 from tests.helpers import rows_by, table_of, write_tables
@@ -21,7 +23,9 @@ def test_an_empty_table_is_the_only_finding(spark):
 
 
 def test_schema_faults(spark):
-    frame = spark.range(3).selectExpr("'a' AS market_name", "id AS rba", "id AS rba", "string(id) AS rent", "double(NULL) AS latitude")
+    frame = spark.range(3).selectExpr(
+        "'a' AS market_name", "id AS rba", "id AS rba", "string(id) AS rent", "double(NULL) AS latitude"
+    )
     found = {(finding.check_name, finding.subject): finding.level for finding in audit_listings(frame)}
     assert found == {
         ("missing_column", "property_address"): "error",
@@ -35,14 +39,43 @@ def test_schema_faults(spark):
     }
 
 
+def test_each_stage_expects_its_own_columns():
+    assert {finding.level for finding in schema_findings(["rent"], "raw")} == {"warning"}
+    assert len(schema_findings(["rent"], "raw")) == 58
+    assert schema_findings(["rent"], "split") == []
+    assert schema_findings(["property_address"], "split") == [
+        Finding("missing_column", "rent", "error"), Finding("key_present", "property_address", "warning"),
+    ]
+
+
+def test_raw_exports_are_audited_as_delivered(spark, data_dir, output):
+    findings = rows_by(export_validation_job(spark, data_dir, output.folder), "check_name", "subject")
+    assert {subject for check, subject in findings if check == "not_numeric"} == set(TEXT_NUMBER_COLUMNS)
+    assert findings["duplicate_rows", "table"]["observed"] > 0
+    assert output.read_json("export_validation")["stage"] == "raw"
+
+
+def test_model_findings_agree_with_the_single_audits(spark, data_dir, output):
+    findings = rows_by(model_validation_job(spark, data_dir, output.folder), "run_id", "subject")
+    for run, gaps in rows_by(overfitting_audit(spark, data_dir), "run_id").items():
+        assert findings.get((run, "mae_ratio"), {"level": "ok"})["level"] == gaps["mae_level"]
+    assert {subject for _, subject in findings} >= {"mae_ratio", "constant", "few_values", "off_center", "not_normal"}
+    assert output.read_csv("model_findings").count() == len(findings)
+
+
 def test_quality_faults_are_filed(spark, tmp_path, output):
     rows = [{"rba": float(size)} for size in (*range(10, 26), -100, 9000, 9000)]
     findings = data_validation_job(spark, write_tables(spark, tmp_path, property_records=rows), output.folder)
     observed = {key: row["observed"] for key, row in rows_by(findings, "check_name", "subject").items()}
-    assert observed["duplicate_rows", "table"] == observed["negative_values", "rba"] == observed["business_rule", "rba_positive"] == 1
-    assert observed["many_outliers", "rba"] == pytest.approx(3 / 19) and observed["overall_missing", "table"] == pytest.approx(58 / 59)
+    assert observed["duplicate_rows", "table"] == observed["negative_values", "rba"] == observed[
+        "business_rule", "rba_positive"
+    ] == 1
+    assert observed["many_outliers", "rba"] == pytest.approx(3 / 19)
+    assert observed["overall_missing", "table"] == pytest.approx(58 / 59)
     report = output.read_json("data_validation")
-    assert (report["stage"], report["passed"], report["errors"] + report["warnings"]) == ("clean_data", False, len(observed))
+    assert (
+        report["stage"], report["passed"], report["errors"] + report["warnings"]
+    ) == ("clean_data", False, len(observed))
 
 
 def test_rules_allow_their_ends_and_skip_absent_columns(spark):
@@ -54,12 +87,17 @@ def test_rules_allow_their_ends_and_skip_absent_columns(spark):
 
 
 def test_an_absent_split_still_gets_its_checks(spark):
-    rows = [{"split": split, "property_address": "1 Elm St", "market_name": "A", "rent": 10.0} for split in ("train", "val")]
+    rows = [
+        {"split": split, "property_address": "1 Elm St", "market_name": "A", "rent": 10.0} for split in ("train", "val")
+    ]
     findings = audit_splits(table_of(spark, "property_records", rows))
     graded = {(finding.check_name, finding.subject): finding[2:] for finding in findings["split"]}
-    assert len(graded) == len(findings["legacy_split"]) == 16 and verdict(findings["legacy_split"])["passed"]
-    assert graded["address_overlap", "train_val"] == ("error", 1) and graded["address_overlap", "train_val_test"] == ("ok", 0)
-    assert graded["proportion", "test"] == ("error", 0) and graded["target_mean", "test"] == ("ok", None)
+    assert len(graded) == len(findings["legacy_split"]) == 16
+    assert verdict(findings["legacy_split"])["passed"]
+    assert graded["address_overlap", "train_val"] == ("error", 1)
+    assert graded["address_overlap", "train_val_test"] == ("ok", 0)
+    assert graded["proportion", "test"] == ("error", 0)
+    assert graded["target_mean", "test"] == ("ok", None)
 
 
 def test_leakage_report_names_examples_and_suspect_columns(spark, data_dir, output):
@@ -72,7 +110,8 @@ def test_leakage_report_names_examples_and_suspect_columns(spark, data_dir, outp
 
 def test_a_copy_of_the_target_is_an_error(spark):
     rows = [
-        {"split": split, "rent": float(n), "rba": 2.0 * n, "stories": 3.0} for split in ("train", "val", "test") for n in range(12)
+        {"split": split, "rent": float(n), "rba": 2.0 * n, "stories": 3.0}
+        for split in ("train", "val", "test") for n in range(12)
     ]
     scan = rows_by(scan_target_leakage(table_of(spark, "property_records", rows)), "column_name")
     assert (scan["rba"]["level"], scan["rba"]["same_spread"]) == ("error", True)
@@ -81,27 +120,40 @@ def test_a_copy_of_the_target_is_an_error(spark):
 
 def test_invalid_and_constant_predictions(spark):
     values = [(1, float("nan")), (1, None), (1, float("-inf")), (1, -2.0), (1, 300.0), (2, 0.1), (2, 0.1), (3, None)]
-    log = table_of(spark, "rent_predictions", [{"run_id": r, "predicted": p, "actual": 1.0 + n} for n, (r, p) in enumerate(values)])
+    log = table_of(
+        spark, "rent_predictions", [{"run_id": r, "predicted": p, "actual": 1.0 + n} for n, (r, p) in enumerate(values)]
+    )
     runs = rows_by(check_predictions(log), "run_id")
-    assert [runs[1][name] for name in ("not_a_number", "infinite", "out_of_range", "negative", "errors")] == [2, 1, 2, 1, 3]
+    assert [
+        runs[1][name] for name in ("not_a_number", "infinite", "out_of_range", "negative", "errors")
+    ] == [2, 1, 2, 1, 3]
     assert (runs[2]["std_ratio"], runs[2]["errors"], runs[3]["std_ratio"]) == (0, 1, None)
 
 
 def test_a_model_that_memorized_its_train_rows_is_caught(spark):
     predictions = project(
-        spark.range(100), split="IF(id < 50, 'train', 'val')", actual="10D + id % 7", predicted="IF(id < 50, actual, 30D)"
+        spark.range(100),
+        property_id="id",
+        split="IF(id < 50, 'train', 'val')",
+        actual="10D + id % 7",
+        predicted="IF(id < 50, actual, 30D)",
     )
     importances = local_table(spark, [("a", 1.0), ("b", 0.0), ("c", 0.0)], "feature string, importance double")
     assert {finding.subject for finding in audit_model(predictions, importances)} >= {
-        "mae_ratio", "r2_gap", "too_perfect", "worse_than_mean", "off_center", "constant", "one_dominates", "mostly_unused",
+        "mae_ratio", "r2_gap", "too_perfect", "worse_than_mean", "off_center", "constant", "one_dominates",
+        "mostly_unused",
     }
 
 
 def test_leakage_stops_a_run_and_other_errors_do_not(spark, data_dir, output, naive_error):
     stages = rows_by(validated_training_run(spark, data_dir, output.folder), "labeling", "stage_no")
-    assert [stages["legacy_split", n]["status"] for n in range(1, 6)] == ["failed", "stopped", "skipped", "skipped", "skipped"]
-    assert stages["split", 1]["status"] == "failed" and stages["split", 5]["status"] == "passed"
-    assert stages["split", 5]["val_mae"] < 0.8 * naive_error and stages["legacy_split", 5]["input_rows"] is None
+    assert [
+        stages["legacy_split", n]["status"] for n in range(1, 6)
+    ] == ["failed", "stopped", "skipped", "skipped", "skipped"]
+    assert stages["split", 1]["status"] == "failed"
+    assert stages["split", 5]["status"] == "passed"
+    assert stages["split", 5]["val_mae"] < 0.8 * naive_error
+    assert stages["legacy_split", 5]["input_rows"] is None
     reports = Output(spark, output.path("split"))
     assert "clean_data" in reports.read_json("run_summary")["stages_with_errors"]
     assert len(reports.read_json("error_analysis")["worst_markets"]) == 5
@@ -109,4 +161,6 @@ def test_leakage_stops_a_run_and_other_errors_do_not(spark, data_dir, output, na
 
 def test_leakage_gives_a_failing_exit_status(spark, tmp_path):
     rows = [{"split": split, "property_address": "1 Elm St", "rent": 10.0} for split in ("train", "val")]
-    assert main(["validated_training_run", write_tables(spark, tmp_path, property_records=rows), "--labelings", "split"]) == 1
+    assert main(
+        ["validated_training_run", write_tables(spark, tmp_path, property_records=rows), "--labelings", "split"]
+    ) == 1

@@ -5,7 +5,8 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from rentlens.models import explain
+from rentlens.explain import permutation, shapley
+from rentlens.explain.stability import noise_stability
 from rentlens.models.forest import ForestSettings, fit_forest
 from rentlens.models.trees import NODE, outputs
 from rentlens.operators.frames import local_table
@@ -29,8 +30,8 @@ def toy(spark):
 
 def test_contributions_are_close_to_exact_shapley_values(toy):
     rows, features, _, model, predict = toy
-    background = explain.draw_background(rows)
-    found = to_pandas(explain.with_contributions(model, rows, "property_id", background))
+    background = shapley.draw_background(rows)
+    found = to_pandas(shapley.with_contributions(model, rows, "property_id", background))
     contributions = np.stack(found["contributions"])
     np.testing.assert_allclose(found["base_value"], predict(background).mean())
     np.testing.assert_allclose(found["base_value"] + contributions.sum(axis=1), predict(features))
@@ -46,10 +47,19 @@ def test_contributions_are_close_to_exact_shapley_values(toy):
     assert np.abs(contributions[:8, :3] - exact).mean() < 0.01
 
 
+def test_a_contribution_rises_with_a_feature_that_raises_the_label(toy):
+    rows, _, _, model, _ = toy
+    explained = shapley.with_contributions(model, rows, "property_id", shapley.draw_background(rows))
+    curves = to_pandas(shapley.dependence(explained.join(rows, "property_id"), NAMES, ["a", "constant"], 5), "bin_no")
+    assert curves.groupby("feature")["n"].sum().to_dict() == {"a": 400, "constant": 400}
+    assert (curves[curves["feature"] == "a"]["mean_contribution"].diff().dropna() > 0.2).tolist() == [True] * 4
+    assert curves[curves["feature"] == "constant"]["max_contribution"].tolist() == [0]
+
+
 def test_permutation_importance_matches_plain_shuffling(toy, monkeypatch):
-    monkeypatch.setattr(explain, "SHUFFLE_GROUP_ROWS", 50)
+    monkeypatch.setattr(permutation, "SHUFFLE_GROUP_ROWS", 50)
     rows, features, labels, model, predict = toy
-    found = to_pandas(explain.permutation_importances(model, rows, NAMES, repeats=30))
+    found = to_pandas(permutation.permutation_importances(model, rows, NAMES, repeats=30))
     baseline, generator = np.abs(predict(features) - labels).mean(), np.random.default_rng(9)
     assert found["baseline_mae"][0] == pytest.approx(baseline)
     assert found["importance"][3] == found["importance_std"][3] == 0
@@ -63,38 +73,47 @@ def test_permutation_importance_matches_plain_shuffling(toy, monkeypatch):
 def test_waterfall_keeps_the_largest_steps(spark):
     rows = [(1, [0.5, -2.0, -0.5, 0.005], 10.0, 8.005), (2, [0.0] * 4, 10.0, 10.0)]
     explained = local_table(spark, rows, "id int, contributions array<double>, base_value double, predicted double")
-    steps = to_pandas(explain.waterfall(explained, "id", NAMES, steps=2), "id", "step_no")
+    steps = to_pandas(shapley.waterfall(explained, "id", NAMES, steps=2), "id", "step_no")
     assert steps["kind"].tolist() == ["base", "feature", "feature", "rest", "base", "rest"]
     assert steps["feature"].tolist() == [None, "b", "a", None, None, None]
     assert steps["running_total"].tolist() == pytest.approx([10, 8, 8.5, 8.005, 10, 10])
 
 
 def test_noise_moves_predictions_the_same_way_every_time(matrix, small_forest):
-    audit = to_pandas(explain.noise_stability(small_forest, matrix.val))
+    audit = to_pandas(noise_stability(small_forest, matrix.val))
     trials = audit.filter(like="trial_")
     np.testing.assert_allclose(audit["prediction_std"], trials.std(axis=1, ddof=0), atol=1e-12)
     np.testing.assert_allclose(audit["predicted"], to_pandas(small_forest.predict(matrix.val))["predicted"])
     assert 0 < audit["stability_ratio"][0] == pytest.approx(audit["prediction_std"].mean() / audit["label_std"][0])
-    assert trials.equals(to_pandas(explain.noise_stability(small_forest, matrix.val.repartition(3))).filter(like="trial_"))
+    assert trials.equals(to_pandas(noise_stability(small_forest, matrix.val.repartition(3))).filter(like="trial_"))
 
 
 def test_samples_hold_their_size_or_their_whole_pool(spark, data_dir, records):
     pools = records[records.rent.notna()].split.value_counts()
     sizes = to_pandas(explanation_sample(spark, data_dir)).groupby("sample_name")["property_id"].nunique()
-    assert sizes.to_dict() == {"background": 100, "explain": min(1000, pools["val"]), "stability": min(500, pools["val"])}
+    assert sizes.to_dict() == {
+        "background": 100, "explain": min(1000, pools["val"]), "stability": min(500, pools["val"])
+    }
 
 
 def test_quote_waterfalls_end_at_the_prediction(spark, data_dir):
     steps = to_pandas(quote_waterfall(spark, data_dir), "request_id", "step_no")
     last = steps.groupby("request_id").tail(1)
     np.testing.assert_allclose(last["running_total"], last["predicted"], atol=1e-9)
-    assert steps[steps["kind"] == "base"]["amount"].nunique() == 1 and last["step_no"].max() <= 11
+    assert steps[steps["kind"] == "base"]["amount"].nunique() == 1
+    assert last["step_no"].max() <= 11
 
 
 def test_interpretation_report(spark, data_dir, output):
     report = to_pandas(interpretation_report_job(spark, data_dir, output.folder), "report_order")
-    assert 20 <= len(report) <= 40 and report["consensus"].map({"High": 0, "Medium": 1, "Low": 2}).is_monotonic_increasing
+    assert 20 <= len(report) <= 40
+    assert report["consensus"].map({"High": 0, "Medium": 1, "Low": 2}).is_monotonic_increasing
     assert "star_rating" in report[report["consensus"] == "High"]["feature"].tolist()
-    assert {output.read_csv(name).count() for name in ("impurity_importance", "permutation_importance", "shapley_importance")} == {20}
-    assert output.read_json("residual_statistics")["statistics"]["n"] == output.table("shapley_contributions").read().count()
+    assert {
+        output.read_csv(name).count()
+        for name in ("impurity_importance", "permutation_importance", "shapley_importance")
+    } == {20}
+    assert output.read_json("residual_statistics")["statistics"]["n"] == output.table(
+        "shapley_contributions"
+    ).read().count()
     assert not output.read_csv("errors_by_age").isEmpty()

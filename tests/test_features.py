@@ -25,7 +25,9 @@ def test_age_and_era_at_their_borders(spark):
     years = [1874, 1875, 1980, 1981, 2000, 2010, 2011, 2041, None]
     dated = Temporal().apply(table_of(spark, "property_records", [{"year_built": year} for year in years]))
     assert column(dated, "building_age") == [None, 150, 45, 44, 25, 15, 14, 0, None]
-    assert column(dated, "construction_era") == ["Pre-1980"] * 3 + ["1980-2000"] * 2 + ["2000-2010"] + ["Post-2010"] * 2 + ["Unknown"]
+    assert column(
+        dated, "construction_era"
+    ) == ["Pre-1980"] * 3 + ["1980-2000"] * 2 + ["2000-2010"] + ["Post-2010"] * 2 + ["Unknown"]
 
 
 def test_a_future_sale_is_a_sale_without_an_age(spark):
@@ -45,10 +47,15 @@ def test_ratios_are_guarded_and_need_their_inputs(spark):
 def test_flags_are_made_only_where_enough_is_missing(spark):
     frame = project(
         spark.range(20), "id",
-        cranes="IF(id > 0, 1D, NULL)", stories="IF(id > 0, id, NULL)", land_sf="IF(id > 1, id, NULL)", tax_year="int(NULL)",
+        cranes="IF(id > 0, 1D, NULL)",
+        stories="IF(id > 0, id, NULL)",
+        land_sf="IF(id > 1, id, NULL)",
+        tax_year="int(NULL)",
     )
     filled = ConstantFill.learn(frame).apply(frame)
-    assert [name for name in filled.columns if name.endswith("_was_missing")] == ["cranes_was_missing", "land_sf_was_missing"]
+    assert [
+        name for name in filled.columns if name.endswith("_was_missing")
+    ] == ["cranes_was_missing", "land_sf_was_missing"]
     assert tuple(filled.first()) == (0, 0.0, 10.0, 10.5, None, 1, 1)
 
 
@@ -59,11 +66,14 @@ def test_only_columns_over_nine_tenths_null_are_dropped(spark):
 
 @pytest.mark.parametrize("observed_rows", [40, 5000])
 def test_donors_follow_the_observed_distribution(spark, observed_rows):
-    frame = project(spark.range(observed_rows + 20_000), property_id="id", x=f"IF(id < {observed_rows}, pow(id, 3), NULL)")
+    frame = project(
+        spark.range(observed_rows + 20_000), property_id="id", x=f"IF(id < {observed_rows}, pow(id, 3), NULL)"
+    )
     step = DonorFill.learn(frame, ["x"])
     values = to_pandas(step.apply(frame))["x"].to_numpy()
     observed, filled = values[:observed_rows], values[observed_rows:]
-    assert len(step.donors["x"]) == min(observed_rows, imputation.DONOR_STEPS) and np.isin(filled, observed).all()
+    assert len(step.donors["x"]) == min(observed_rows, imputation.DONOR_STEPS)
+    assert np.isin(filled, observed).all()
     shares = np.searchsorted(np.sort(filled), observed, "right") / len(filled)
     assert np.abs(shares - np.arange(1, observed_rows + 1) / observed_rows).max() < 0.015
     assert column(DonorFill.learn(frame.repartition(3), ["x"]).apply(frame), "x") == values.tolist()
@@ -79,7 +89,7 @@ def test_steps_without_train_values_change_nothing_or_give_null(spark):
 def test_layout_is_frozen_on_train(spark):
     rows = [(1, 2.0, "b"), (2, None, ""), (3, 3.0, "it's"), (4, 4.0, None), (5, 5.0, "new")]
     frame = local_table(spark, rows, "property_id int, rba double, zoning string")
-    layout = FeatureLayout.learn(frame.where("property_id < 5"))
+    layout = FeatureLayout.learn(frame, frame.where("property_id < 5"))
     assert layout.names == ["rba", "zoning_b", "zoning_it's"]
     assert column(derive(frame, v=layout.vector()), "v") == [[2, 1, 0], [0, 0, 0], [3, 0, 1], [4, 0, 0], [5, 0, 0]]
 
@@ -88,16 +98,20 @@ def test_feature_job_matches_sql_and_its_state_reproduces_it(spark, data_dir, ta
     shown = engineer_features_job(spark, data_dir, output.folder)
     assert_same_rows(shown.drop("parking_ratio").toArrow(), run_sql(ENGINEERED_FEATURES, data_dir))
     summary = output.read_json("feature_summary")
-    assert "for_sale_price" in summary["dropped_columns"] and "building_age" in summary["new_columns"]
+    assert "for_sale_price" in summary["dropped_columns"]
+    assert "building_age" in summary["new_columns"]
     assert summary["nulls_before"]["ceiling_ht"] > summary["nulls_after"]["ceiling_ht"] == 0
     pipeline = load_state(spark, str(next((tmp_path / "output" / "feature_state").iterdir())))
-    assert_same_rows(pipeline.apply(tables["property_records"]).toArrow(), output.table("engineered_features").read().toArrow())
+    assert_same_rows(
+        pipeline.apply(tables["property_records"]).toArrow(), output.table("engineered_features").read().toArrow()
+    )
 
 
 def test_held_out_rents_and_rent_echoes_never_reach_a_feature(tables, matrix):
     tampered = derive(tables["property_records"], rent="IF(split = 'train', rent, 3 * rent)", avg_direct_rent="rent")
     other = rent_matrix(tampered.repartition(3))
-    assert other.names == matrix.names and not set(NEVER_FEATURES) & set(matrix.names)
+    assert other.names == matrix.names
+    assert not set(NEVER_FEATURES) & set(matrix.names)
     ours, theirs = (np.stack(to_pandas(each.rows)["features"]) for each in (matrix, other))
     np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9)
 
@@ -105,7 +119,8 @@ def test_held_out_rents_and_rent_echoes_never_reach_a_feature(tables, matrix):
 def test_matrix_profile(matrix, records):
     profile = rows_by(matrix.profile(), "feature", "split")
     val = records[(records.split == "val") & records.rent.notna()]
-    assert len(profile) == 3 * len(matrix.names) and profile["star_rating", "val"]["n"] == len(val)
+    assert len(profile) == 3 * len(matrix.names)
+    assert profile["star_rating", "val"]["n"] == len(val)
     assert profile["star_rating", "val"]["mean_value"] == pytest.approx(val.star_rating.fillna(0).mean())
     assert profile["building_class_C", "val"]["mean_value"] == pytest.approx((val.building_class == "C").mean())
     assert profile["parking_ratio", "val"]["mean_value"] is None
@@ -113,10 +128,14 @@ def test_matrix_profile(matrix, records):
 
 def test_feature_audit_counts_broken_invariants(spark):
     rows = [(10.0, 0, -0.5, 4.9, 1.0), (20.0, 2, 1.0, 30.0, 2.0), (None, 1, None, 30.1, 6.0)]
-    schema = "rent double, rba_was_missing int, log_land_area double, zoning_target_encoded double, dist_to_market_center double"
+    schema = (
+        "rent double, rba_was_missing int, log_land_area double, zoning_target_encoded double,"
+        " dist_to_market_center double"
+    )
     audit = rows_by(audit_features(local_table(spark, rows, schema), ["rent"]), "family")
     assert {family: row["violations"] for family, row in audit.items()} == {
         "missing_flag": 1, "log": 1, "target_encoding": 2, "geospatial": 0,
     }
-    assert audit["log"]["null_count"] == 1 and audit["geospatial"]["median_value"] == 2
+    assert audit["log"]["null_count"] == 1
+    assert audit["geospatial"]["median_value"] == 2
     assert audit["geospatial"]["std_value"] == pytest.approx(pd.Series([1, 2, 6]).std())

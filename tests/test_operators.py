@@ -6,22 +6,26 @@ import pyarrow as pa
 import pytest
 
 from rentlens.functions.sql import literal
-from rentlens.operators import batches, quantiles
+from rentlens.operators import partitions, quantiles
 from rentlens.operators.frames import aggregate, conform, derive, local_table, project, totals
 from rentlens.operators.joins import lookup_join, measured_bytes, with_group_figures
 from rentlens.operators.profile import approximate_profile, column_profile, row_digest
 from rentlens.operators.quantiles import Quantile, column_quantiles, summarize
 from rentlens.operators.ranking import top_per_group, with_rank
 from rentlens.operators.sampling import fixed_sample, with_folds
-from tests.helpers import column, rows_by, to_pandas
+from tests.helpers import column, plan_of, rows_by, to_pandas
 
 
 @pytest.fixture(scope="module")
 def skewed():
     generator = np.random.default_rng(1)
-    values = np.concatenate([generator.normal(size=3000), np.full(900, 0.25), [1e300, -1e300], generator.lognormal(0, 4, 98)])
+    values = np.concatenate(
+        [generator.normal(size=3000), np.full(900, 0.25), [1e300, -1e300], generator.lognormal(0, 4, 98)]
+    )
     return pd.DataFrame({
-        "id": np.arange(4000), "key": generator.choice(["hot"] * 6 + ["a", "b", "c"], 4000), "value": generator.permutation(values),
+        "id": np.arange(4000),
+        "key": generator.choice(["hot"] * 6 + ["a", "b", "c"], 4000),
+        "value": generator.permutation(values),
     })
 
 
@@ -30,7 +34,9 @@ def frame_of(spark, rows):
 
 
 def test_literals_survive_the_parser(spark):
-    values = ["it's", "back\\slash", "${env:HOME}", "line\nbreak", "倉庫 🏭", "", 0.1, -1e-300, float("inf"), 2**40, True, None]
+    values = [
+        "it's", "back\\slash", "${env:HOME}", "line\nbreak", "倉庫 🏭", "", 0.1, -1e-300, float("inf"), 2**40, True, None
+    ]
     row = project(spark.range(1), **{f"c{slot}": literal(value) for slot, value in enumerate(values)}).first()
     assert list(row) == values
 
@@ -55,7 +61,9 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, skewed, many_partitions):
 @pytest.mark.parametrize("count", [3, 1200])
 def test_top_rows_per_group(spark, skewed, count):
     expected = skewed.sort_values(["value", "id"]).groupby("key").head(count)
-    assert column(top_per_group(frame_of(spark, skewed), ["key"], ["value", "id"], count), "id") == sorted(expected["id"])
+    assert column(
+        top_per_group(frame_of(spark, skewed), ["key"], ["value", "id"], count), "id"
+    ) == sorted(expected["id"])
 
 
 @pytest.mark.parametrize("task_values", [20, 50_000])
@@ -66,14 +74,18 @@ def test_quantiles_are_exact(spark, skewed, monkeypatch, task_values):
     figures |= {"n": "count(*)", "sparse": Quantile("IF(key = 'a', id, NULL)")}
     found = rows_by(summarize(frame_of(spark, skewed), ["key"], figures), "key")
     for key, group in skewed.groupby("key"):
-        assert [found[key][f"q{slot}"] for slot in range(5)] == pytest.approx(group["value"].quantile(levels), rel=1e-12)
+        assert [
+            found[key][f"q{slot}"] for slot in range(5)
+        ] == pytest.approx(group["value"].quantile(levels), rel=1e-12)
         assert found[key]["n"] == len(group)
         assert found[key]["sparse"] == (group["id"].median() if key == "a" else None)
 
 
 def test_quantiles_of_whole_columns_span_all_doubles(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "TASK_VALUES", 2)
-    frame = local_table(spark, [(x, None) for x in (-1.7e308, 1.0, 2.0, 2.0, 4.0, 9.0, 1.7e308)], "x double, empty double")
+    frame = local_table(
+        spark, [(x, None) for x in (-1.7e308, 1.0, 2.0, 2.0, 4.0, 9.0, 1.7e308)], "x double, empty double"
+    )
     assert column_quantiles(frame, ["x", "empty"], [0.5, 0.75]) == {"x": [2.0, 6.5]}
 
 
@@ -86,6 +98,22 @@ def test_salted_join_is_whole_and_balanced(spark, nothing_is_small, many_partiti
     assert joined["task"].value_counts().max() < 1500
 
 
+def test_few_facts_pick_their_rows_out_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("rentlens.operators.joins.BROADCAST_BYTES", 10_000)
+    facts = local_table(spark, [(1, 7), (2, 7), (3, None), (4, -1)], "id int, key bigint")
+    joined = lookup_join(facts, project(spark.range(100_000), key="id", doubled="2 * id"), ["key"])
+    assert column(project(joined, "id", "doubled"), "doubled") == [14, 14, None, None]
+    assert "Exchange hashpartitioning" not in plan_of(joined)
+
+
+def test_a_table_that_only_looks_small_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("rentlens.operators.joins.BROADCAST_BYTES", 100_000)
+    exploded = project(spark.range(1000), key="explode(sequence(100 * id, 100 * id + 99))")
+    joined = lookup_join(project(spark.range(200_000), key="id"), exploded, ["key"], "inner")
+    assert "Broadcast" not in plan_of(joined)
+    assert joined.count() == 100_000
+
+
 def test_group_figures_reach_every_row(spark, skewed):
     found = to_pandas(with_group_figures(frame_of(spark, skewed), ["key"], last="max(id)"), "id")
     assert found["last"].tolist() == skewed.groupby("key")["id"].transform("max").tolist()
@@ -98,7 +126,8 @@ def test_measured_size_counts_long_text(spark):
 def test_samples_have_their_size_and_ignore_row_order(spark):
     rows = spark.range(20_000)
     drawn = to_pandas(fixed_sample(rows, "id", 400, 20_000, "first"), "draw_no")
-    assert drawn["draw_no"].tolist() == list(range(1, 401)) and drawn["id"].is_unique
+    assert drawn["draw_no"].tolist() == list(range(1, 401))
+    assert drawn["id"].is_unique
     assert abs(drawn["id"].mean() - 10_000) < 1200
     assert drawn.equals(to_pandas(fixed_sample(rows.repartition(5), "id", 400, 20_000, "first"), "draw_no"))
     assert len(set(drawn["id"]) & set(column(fixed_sample(rows, "id", 400, 20_000, "second"), "id"))) < 30
@@ -131,10 +160,15 @@ def test_sketches_stay_within_their_error(spark):
     assert (profile["empty"]["n"], profile["empty"]["distinct_estimate"], profile["empty"]["p50"]) == (0, 0, None)
 
 
-@pytest.mark.parametrize("partitions", [2, 11])
-def test_partition_summaries_are_all_merged(spark, monkeypatch, partitions):
-    monkeypatch.setattr(batches, "FAN_IN", 3)
-    total = batches.reduce_partitions(
-        spark.range(1000, numPartitions=partitions), partitions, lambda parts: sum(sum(b["id"].to_pylist()) for b in parts), sum
+@pytest.mark.parametrize("parts", [1, 2, 11])
+@pytest.mark.parametrize("summary_bytes", [8, 1 << 40], ids=["collected", "shuffled"])
+def test_partition_summaries_are_all_merged_and_finished_once(spark, monkeypatch, parts, summary_bytes):
+    def sums_by_parity(rows):
+        return [(parity, sum(n for n in rows["id"].to_pylist() if n % 2 == parity)) for parity in (0, 1)]
+
+    monkeypatch.setattr(partitions, "FAN_IN", 3)
+    found = partitions.reduce_partitions(
+        spark.range(1000, numPartitions=parts), sums_by_parity, sum, lambda parity, total: (parity, total),
+        parts=parts, summary_bytes=summary_bytes,
     )
-    assert total == 499_500
+    assert found == {0: (0, 249_500), 1: (1, 250_000)}

@@ -27,7 +27,8 @@ PARSED = {
     parsing.parse_leading_count: {"2/10'0\"w": 2.0, " 12": 12.0, "None": None, "": None},
     parsing.parse_expense: {"2024 Tax @ $1.25/sf; $9/sf": 1.25, "$1.2.3/sf $4/sf": None, "$./sf": None, "$2/SF": None},
     parsing.parse_date: {
-        "2020-02-29": date(2020, 2, 29), "2021-02-30": None, "2021-2-3": None, " 2021-02-03": None, "2021-02-03\n": None,
+        "2020-02-29": date(2020, 2, 29), "2021-02-30": None, "2021-2-3": None, " 2021-02-03": None,
+        "2021-02-03\n": None,
         "2021": None, "0000-01-01": None,
     },
 }
@@ -43,7 +44,9 @@ def test_parsers(spark, parser):
 def test_rare_labels_are_pooled(spark, monkeypatch, inline_labels):
     monkeypatch.setattr(cleaning, "INLINE_LABELS", inline_labels)
     rows = [("a", None)] * 3 + [("", None)] * 3 + [("A", "x"), (None, "x")]
-    bucketed = cleaning.bucket_rare_labels(local_table(spark, rows, "first string, second string"), ["first", "second"], 3)
+    bucketed = cleaning.bucket_rare_labels(
+        local_table(spark, rows, "first string, second string"), ["first", "second"], 3
+    )
     assert Counter(map(tuple, bucketed.collect())) == {("a", "unknown"): 3, ("", "unknown"): 3, ("other", "other"): 2}
 
 
@@ -52,10 +55,12 @@ def test_cleaning_warns_of_missing_columns_and_replaces_its_table(spark, tmp_pat
     exports.write.parquet(str(tmp_path / "listing_exports.parquet"))
     for _ in range(2):
         cleaned = clean_listings_job(spark, str(tmp_path), output.folder)
-    assert column(cleaned, "rent") == [5.0, None] and "zoning" in caplog.text
+    assert column(cleaned, "rent") == [5.0, None]
+    assert "zoning" in caplog.text
     assert output.table("clean_listings").read().columns == [*LOAD_COLUMNS, *LISTING_COLUMNS]
     summary = output.read_json("clean_listings_summary")
-    assert summary["rows"] == 2 and {"name": "rent", "type": "double", "non_null": 1} in summary["columns"]
+    assert summary["rows"] == 2
+    assert {"name": "rent", "type": "double", "non_null": 1} in summary["columns"]
 
 
 def test_splits_job(spark, data_dir, output):
@@ -93,13 +98,21 @@ def test_deliveries_merge_in_any_order(spark, output, order):
         {"property_address": "stale", "rent": 1.0},
     ]
     deliveries = [
-        [export(5, "tie", "2020-01-01"), export(6, "stale", "2019-01-01"), export(7, "new", None), export(8, None, None)],
-        [export(1, "undated", None), export(2, "stale", "2021-01-01"), export(3, "new", "junk"), export(4, "x", None, "ask")],
+        [
+            export(5, "tie", "2020-01-01"), export(6, "stale", "2019-01-01"), export(7, "new", None),
+            export(8, None, None),
+        ],
+        [
+            export(1, "undated", None), export(2, "stale", "2021-01-01"), export(3, "new", "junk"),
+            export(4, "x", None, "ask"),
+        ],
     ]
     table = output.table("current", ADDRESS_KEY)
     load_records(table, table_of(spark, "property_records", records))
     for number in order:
         merge_delivery(table, table_of(spark, "listing_exports", deliveries[number]))
-    assert {address: (row["row_id"], row["outcome"]) for address, row in rows_by(table.read(), "property_address").items()} == {
+    assert {
+        address: (row["row_id"], row["outcome"]) for address, row in rows_by(table.read(), "property_address").items()
+    } == {
         "tie": (None, "kept"), "undated": (None, "kept"), "stale": (2, "updated"), "new": (3, "inserted"),
     }

@@ -26,7 +26,10 @@ def records_of(spark, texts):
 
 
 def test_normalization(spark):
-    spellings = {"  12  MAIN Street\t": "12 main st", "1 Northeast Road": "1 neast rd", "West\tLane": "west lane", "É": "é", None: ""}
+    spellings = {
+        "  12  MAIN Street\t": "12 main st", "1 Northeast Road": "1 neast rd", "West\tLane": "west lane", "É": "é",
+        None: "",
+    }
     normalized = project(searches_of(spark, spellings), "search_id", text=normalize_address("query_text"))
     assert column(normalized, "text") == list(spellings.values())
 
@@ -48,14 +51,20 @@ def test_scores_equal_the_standard_library():
 
 def test_search_finds_nearly_all_strong_hits(spark, data_dir, tables):
     queries = dict(project(tables["address_searches"], "search_id", text=normalize_address("query_text")).collect())
-    texts = dict(project(tables["property_records"], "property_id", text=normalize_address("property_address")).collect())
+    texts = dict(
+        project(tables["property_records"], "property_id", text=normalize_address("property_address")).collect()
+    )
     found = to_pandas(fuzzy_address_search(spark, data_dir), "search_id", "rank")
-    assert all(hit.score == true_score(queries[hit.search_id], texts[hit.property_id]) >= 30 for hit in found.itertuples())
+    assert all(
+        hit.score == true_score(queries[hit.search_id], texts[hit.property_id]) >= 30 for hit in found.itertuples()
+    )
     assert found.equals(found.sort_values(["search_id", "score", "property_id"], ascending=[True, False, True]))
     wanted = Counter(
         (search, score)
         for search, query in queries.items() if len(query) > 1
-        for score in sorted(fuzzy.match_score(query, text) for text in texts.values() if len(text) > len(query) / 2)[-10:]
+        for score in sorted(
+            fuzzy.match_score(query, text) for text in texts.values() if len(text) > len(query) / 2
+        )[-10:]
         if score >= 80
     )
     returned = Counter(zip(found["search_id"], found["score"], strict=True))
@@ -64,8 +73,12 @@ def test_search_finds_nearly_all_strong_hits(spark, data_dir, tables):
 
 def test_a_crowded_street_and_a_repeated_address(spark, monkeypatch):
     monkeypatch.setattr(fuzzy, "CROWDED_BUCKET", 150)
-    records = records_of(spark, ["7 Quay Wharf"] * 30 + [f"{number} Harborview Rd" for number in range(100, 400)] + ["", None])
-    found = to_pandas(search_addresses(searches_of(spark, ["7 quay warf", "250 Harborveiw Road", "7", " \t"]), records), "rank")
+    records = records_of(
+        spark, ["7 Quay Wharf"] * 30 + [f"{number} Harborview Rd" for number in range(100, 400)] + ["", None]
+    )
+    found = to_pandas(
+        search_addresses(searches_of(spark, ["7 quay warf", "250 Harborveiw Road", "7", " \t"]), records), "rank"
+    )
     assert set(found["search_id"]) == {1, 2}
     assert found[found["search_id"] == 1]["property_id"].tolist() == list(range(1, 11))
     assert found[found["search_id"] == 2]["property_id"].iloc[0] == 181

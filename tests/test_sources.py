@@ -37,10 +37,21 @@ def test_export_files_are_matched_by_header(spark, tmp_path):
     assert sorted(map(tuple, read.collect())) == [(1, " x ", 2.5), (2, "", None), (3, 'a,"b"', None), (4, None, None)]
 
 
+def test_the_vendors_headers_are_understood(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Rent/SF/Yr,Number Of Stories,Market Name,RBA,Owner Fax\n$9.50,2,A,1000,none\n")
+    row = read_export_folder(spark, str(tmp_path)).first()
+    assert (row.rent, row.stories, row.market_name, row.rba, row.zoning) == ("$9.50", 2, "A", 1000, None)
+
+
 def test_exports_survive_a_round_trip(spark, tmp_path):
-    texts = [None, "", " ", "\t lead", '"', '""', 'a "b", c', "\\", '\\"', "one\ntwo", "one\r\ntwo", "#x", "007", "倉庫", "x" * 30_000]
+    texts = [
+        None, "", " ", "\t lead", '"', '""', 'a "b", c', "\\", '\\"', "one\ntwo", "one\r\ntwo", "#x", "007", "倉庫",
+        "x" * 30_000,
+    ]
     moment = datetime(2025, 3, 1, 12, 0, 0, 123456, UTC)
-    exports = table_of(spark, "listing_exports", [{"amenities": t, "zip": t, "exported_at": moment, "rba": 0.1 + 0.2} for t in texts])
+    exports = table_of(
+        spark, "listing_exports", [{"amenities": t, "zip": t, "exported_at": moment, "rba": 0.1 + 0.2} for t in texts]
+    )
     exports.write.options(**CSV_OPTIONS, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX").csv(str(tmp_path / "files"))
     assert rows_by(read_export_folder(spark, str(tmp_path / "files")), "row_id") == rows_by(exports, "row_id")
 
@@ -59,11 +70,15 @@ def test_nan_and_infinities_become_null(spark):
 def test_uploads_parse_like_the_standard_library(spark, data_dir, tables):
     expected = {}
     for upload in tables["batch_uploads"].collect():
-        header, *lines = list(csv.reader(filter(None, re.split("\r?\n", (upload.csv_text or "").removeprefix("﻿"))))) or [[]]
+        header, *lines = list(
+            csv.reader(filter(None, re.split("\r?\n", (upload.csv_text or "").removeprefix("﻿"))))
+        ) or [[]]
         for line_no, fields in enumerate(lines, 1):
             values = dict(reversed(list(zip(header, fields + [""] * len(header), strict=False))))
             row = {name: values.get(title) or None for name, title in HEADERS.items()}
-            row |= {n: float(row[n]) if re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", row[n] or "") else None for n in NUMBER_HEADERS}
+            row |= {
+                n: float(row[n]) if re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", row[n] or "") else None for n in NUMBER_HEADERS
+            }
             key = {"upload_id": upload.upload_id, "line_no": line_no}
             expected[upload.upload_id, line_no] = key | row | {"is_ragged": len(fields) != len(header)}
     assert rows_by(upload_rows_parse(spark, data_dir), "upload_id", "line_no") == expected
@@ -92,10 +107,16 @@ def test_upload_audit(spark):
 
 
 def test_registry_reads_old_spellings_and_survives_broken_json(spark):
-    features = [{"feature": "b", "importance": 0.4}, {"feature": "z", "importance": 0.4}, {"feature": "a", "importance": 0.1}]
-    readable = json.dumps({"val_metrics": {"MAE": 2, "mae": 1.5, "R²": 0.5}, "top_features": features, "feature_count": 3})
+    features = [
+        {"feature": "b", "importance": 0.4}, {"feature": "z", "importance": 0.4}, {"feature": "a", "importance": 0.1}
+    ]
+    readable = json.dumps(
+        {"val_metrics": {"MAE": 2, "mae": 1.5, "R²": 0.5}, "top_features": features, "feature_count": 3}
+    )
     documents = [readable, "{}", readable[:-5], None, "[1]", "{} trailing", "{'feature_count': 1}", ""]
-    runs = [{"target_name": "rent", "model_kind": "forest", "artifact_name": "same", "metadata_json": d} for d in documents]
+    runs = [
+        {"target_name": "rent", "model_kind": "forest", "artifact_name": "same", "metadata_json": d} for d in documents
+    ]
     registry = rows_by(model_registry(table_of(spark, "model_runs", runs)), "run_id")
     assert [registry[1][name] for name in ("val_mae", "val_r2", "test_mae", "top_feature")] == [1.5, 0.5, None, "b"]
     assert [run for run, row in sorted(registry.items()) if row["is_readable"]] == [1, 2]
@@ -125,18 +146,25 @@ def test_reports_are_kept_and_the_newest_is_found(spark, output, tmp_path):
         output.write_json("summary", number=number)
         output.write_csv("rows", spark.range(number))
     (tmp_path / "output" / "rows" / "99999999_unfinished").mkdir()
-    assert output.read_json("summary")["number"] == 2 and output.read_csv("rows").count() == 2
+    assert output.read_json("summary")["number"] == 2
+    assert output.read_csv("rows").count() == 2
     assert len(list((tmp_path / "output" / "summary").glob("*.json"))) == 2
     with pytest.raises(FileExistsError):
         write_text(spark, output.newest("summary"), "{}")
 
 
 def test_state_survives_saving(spark, tmp_path):
-    labels = local_table(spark, [("zoning", "I-1", 2, 9.5)], "column_name string, label string, frequency int, mean double")
-    save_state(spark, FeaturePipeline([Temporal(date(2020, 2, 29)), TargetEncoding(["zoning"], None, labels)]), str(tmp_path))
+    labels = local_table(
+        spark, [("zoning", "I-1", 2, 9.5)], "column_name string, label string, frequency int, mean double"
+    )
+    save_state(
+        spark, FeaturePipeline([Temporal(date(2020, 2, 29)), TargetEncoding(["zoning"], None, labels)]), str(tmp_path)
+    )
     temporal, encoding = load_state(spark, str(tmp_path)).steps
     assert temporal == Temporal(date(2020, 2, 29))
-    assert (encoding.columns, encoding.overall_mean, as_records(encoding.labels)) == (["zoning"], None, as_records(labels))
+    assert (
+        encoding.columns, encoding.overall_mean, as_records(encoding.labels)
+    ) == (["zoning"], None, as_records(labels))
 
 
 def test_saved_state_cannot_name_foreign_types(spark, tmp_path):

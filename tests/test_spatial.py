@@ -53,17 +53,23 @@ def test_a_new_building_counts_every_stored_one(spark):
 
 def test_nearest_neighbors_equal_brute_force(spark, small_tiles):
     generator = np.random.default_rng(3)
-    points = np.vstack([generator.normal(size=(400, 2)), np.zeros((300, 2)), generator.integers(0, 4, (200, 2)), [[90, 90]]])
+    points = np.vstack(
+        [generator.normal(size=(400, 2)), np.zeros((300, 2)), generator.integers(0, 4, (200, 2)), [[90, 90]]]
+    )
     probes = np.vstack([generator.normal(size=(150, 2)), np.zeros((250, 2)), [[-500, 3], [89, 89], [1.5, 1.5]]])
     point_groups = np.array(["rare"] * 3 + ["common"] * (len(points) - 3))
     probe_groups = np.array(["rare", "absent", None] + ["common"] * (len(probes) - 3))
 
     def frame(key, groups, positions):
         return spark.createDataFrame(
-            pa.table({key: np.arange(len(groups)), "market": groups.tolist(), "x": positions[:, 0], "y": positions[:, 1]})
+            pa.table(
+                {key: np.arange(len(groups)), "market": groups.tolist(), "x": positions[:, 0], "y": positions[:, 1]}
+            )
         )
 
-    joined = nearest_neighbors(frame("probe_id", probe_groups, probes), frame("point_id", point_groups, points), "market", "xy", 5)
+    joined = nearest_neighbors(
+        frame("probe_id", probe_groups, probes), frame("point_id", point_groups, points), "market", "xy", 5
+    )
     found = to_pandas(joined, "probe_id", "rank").groupby("probe_id")["point_id"].agg(list).to_dict()
     expected = {}
     for probe, (group, position) in enumerate(zip(probe_groups, probes, strict=True)):
@@ -76,5 +82,7 @@ def test_nearest_neighbors_equal_brute_force(spark, small_tiles):
 
 def test_copies_of_a_building_are_each_others_neighbors(spark):
     copies = table_of(spark, "property_records", [{"market_name": "A", "rba": 100.0}] * 6 + [{"market_name": "B"}, {}])
-    found = to_pandas(portfolio_comparables(copies, 2), "property_id", "rank").groupby("property_id")["neighbor_id"].agg(list)
+    found = to_pandas(
+        portfolio_comparables(copies, 2), "property_id", "rank"
+    ).groupby("property_id")["neighbor_id"].agg(list)
     assert found.to_dict() == {1: [2, 3], 2: [1, 3], 3: [1, 2], 4: [1, 2], 5: [1, 2], 6: [1, 2]}

@@ -37,16 +37,22 @@ def test_a_stop_between_storing_a_batch_and_noting_it_repeats_nothing(spark, dat
 def test_late_and_repeated_predictions_revise_their_week(spark, output, tmp_path):
     def prediction(number, day, predicted):
         moment = datetime(2025, 3, day, 23, 59, tzinfo=UTC)
-        return {"prediction_id": number, "run_id": 1, "property_id": 9, "actual": 10.0, "predicted": predicted, "scored_at": moment}
+        return {
+            "prediction_id": number, "run_id": 1, "property_id": 9, "actual": 10.0, "predicted": predicted,
+            "scored_at": moment,
+        }
 
     inbox, records = str(tmp_path / "inbox"), table_of(spark, "property_records", [])
-    deliveries = [[prediction(1, 9, 11.0), prediction(2, 10, float("nan"))], [prediction(1, 9, 11.0), prediction(3, 3, 7.0)]]
+    deliveries = [
+        [prediction(1, 9, 11.0), prediction(2, 10, float("nan"))], [prediction(1, 9, 11.0), prediction(3, 3, 7.0)]
+    ]
     for delivery in deliveries:
         table_of(spark, "rent_predictions", delivery).write.mode("append").parquet(inbox)
         catch_up(monitor_accuracy(read_stream(spark, "rent_predictions", inbox), records, output))
     weeks = {week: tuple(row.values())[2:] for week, row in rows_by(weekly_accuracy(output), "week_start").items()}
     assert weeks == {
-        date(2025, 3, 3): ("Unknown Market", 2, 2, 2.0, 1.0, 1), date(2025, 3, 10): ("Unknown Market", 1, 0, None, None, 0),
+        date(2025, 3, 3): ("Unknown Market", 2, 2, 2.0, 1.0, 1),
+        date(2025, 3, 10): ("Unknown Market", 1, 0, None, None, 0),
     }
 
 

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from rentlens.columns import PREDICTOR_COLUMNS
-from rentlens.models import training
+from rentlens.models import presets, training, tuning
 from rentlens.models.linear import measure_effects
 from rentlens.models.selection import cross_validate_forest, full_grid
 from rentlens.models.store import load_model
+from rentlens.plans.serving import forecast_listing_days_job
 from rentlens.plans.training import lasso_rent_model, ridge_rent_model, train_dom_model_job
 from tests.helpers import rows_by, table_of, to_pandas
 
@@ -55,9 +56,12 @@ def test_linear_models_on_degenerate_records(spark):
 def test_rent_forest_is_saved_with_its_figures(spark, matrix, tmp_path, naive_error):
     predictions = to_pandas(training.train_rent_forest(matrix, str(tmp_path)))
     metadata = load_model(spark, str(tmp_path)).metadata
-    assert metadata["validation_metrics"]["mae"] == pytest.approx(val_error(predictions)) and val_error(predictions) < 0.8 * naive_error
-    assert metadata["feature_names"] == matrix.names and len(metadata["top_features"]) == 20
-    assert metadata["settings"]["trees"] == 200 and len(metadata["cross_validation"]["by_fold"]) == 3
+    assert metadata["validation_metrics"]["mae"] == pytest.approx(val_error(predictions))
+    assert val_error(predictions) < 0.8 * naive_error
+    assert metadata["feature_names"] == matrix.names
+    assert len(metadata["top_features"]) == 20
+    assert metadata["settings"]["trees"] == 200
+    assert len(metadata["cross_validation"]["by_fold"]) == 3
 
 
 def test_network_stops_early_and_quotes_its_val_error_as_spread(spark, matrix, tmp_path, naive_error):
@@ -69,51 +73,82 @@ def test_network_stops_early_and_quotes_its_val_error_as_spread(spark, matrix, t
     assert predictions["epochs"][0] == len(history) == min(100, best["pass"] + 10)
     assert len(history) == 100 or history[-1]["rate"] == best["rate"] / 2
     quoted = model.predict_with_spread(table_of(spark, "valuation_requests", [{"rba": 5000}])).first()
-    assert np.isfinite(quoted.predicted) and quoted.tree_std == pytest.approx(val_error(predictions))
+    assert np.isfinite(quoted.predicted)
+    assert quoted.tree_std == pytest.approx(val_error(predictions))
 
 
 def test_forest_tuning_refits_the_best_candidate(spark, matrix, tmp_path):
-    grid = full_grid(training.RENT_FOREST, trees=(20,), max_depth=(1, 12), min_leaf=(2, 200))
-    results = to_pandas(training.tune_rent_forest(matrix, str(tmp_path), grid), "cv_mae")
+    grid = full_grid(presets.RENT_FOREST, trees=(20,), max_depth=(1, 12), min_leaf=(2, 200))
+    results = to_pandas(tuning.tune_rent_forest(matrix, str(tmp_path), grid), "cv_mae")
     assert results["is_best"].tolist() == results["test_mae"].notna().tolist() == [True, False, False, False]
     metadata = load_model(spark, str(tmp_path)).metadata
     assert (metadata["settings"]["max_depth"], metadata["settings"]["min_leaf"], metadata["grid_size"]) == (12, 2, 4)
 
 
 def test_boosting_tuning_prefers_enough_trees(matrix, tmp_path, naive_error):
-    grid = full_grid(training.RENT_BOOSTING, rounds=(2, 30), max_depth=(1, 3), rate=(0.2,))
-    best = to_pandas(training.tune_boosted_rent(matrix, str(tmp_path), grid, folds=2), "cv_mae").iloc[0]
-    assert (best["rounds"], best["max_depth"], best["is_best"]) == (30, 3, True) and best["val_mae"] < 0.7 * naive_error
+    grid = full_grid(presets.RENT_BOOSTING, rounds=(2, 30), max_depth=(1, 3), rate=(0.2,))
+    best = to_pandas(tuning.tune_boosted_rent(matrix, str(tmp_path), grid, folds=2), "cv_mae").iloc[0]
+    assert (best["rounds"], best["max_depth"], best["is_best"]) == (30, 3, True)
+    assert best["val_mae"] < 0.7 * naive_error
+
+
+def test_grid_sizes():
+    assert [len(set(presets.forest_grid(search))) for search in ("compact", "wide")] == [24, 216]
+    sizes = {search: len(set(presets.boosting_grid(search))) for search in presets.BOOSTING_SEARCHES}
+    assert sizes == {"compact": 24, "by_depth": 2187, "by_leaves": 6561}
 
 
 def test_boosting_curve_falls(matrix, naive_error):
-    curve = to_pandas(training.boosting_curve(matrix, replace(training.RENT_BOOSTING, rounds=60)))
-    assert curve["round_no"].tolist() == list(range(1, 61)) and curve["train_rmse"].is_monotonic_decreasing
-    assert curve["val_mae"].iloc[-1] < 0.7 * naive_error and curve.index[curve["is_best"]] == [curve["val_mae"].idxmin()]
+    curve = to_pandas(training.boosting_curve(matrix, replace(presets.RENT_BOOSTING, rounds=60)))
+    assert curve["round_no"].tolist() == list(range(1, 61))
+    assert curve["train_rmse"].is_monotonic_decreasing
+    assert curve["val_mae"].iloc[-1] < 0.7 * naive_error
+    assert curve.index[curve["is_best"]] == [curve["val_mae"].idxmin()]
 
 
 def test_only_the_best_of_six_models_is_tested(matrix, output, naive_error):
     ranked = to_pandas(training.compare_rent_models(matrix, output), "rank")
-    assert ranked["r2"].is_monotonic_decreasing and (ranked["mae"] < 0.9 * naive_error).all()
+    assert ranked["r2"].is_monotonic_decreasing
+    assert (ranked["mae"] < 0.9 * naive_error).all()
     assert ranked["test_mae"].notna().tolist() == ranked["overfit_warning"].notna().tolist() == [True] + [False] * 5
     assert output.read_json("model_comparison")["best"] == ranked["model"][0]
 
 
 def test_cross_validation_figures(matrix):
-    rows = to_pandas(cross_validate_forest(matrix.train, replace(training.AUDIT_FOREST, trees=10)))
+    rows = to_pandas(cross_validate_forest(matrix.train, replace(presets.AUDIT_FOREST, trees=10)))
     errors = (rows["predicted"] - rows["label"]).abs().groupby(rows["fold"]).mean()
-    assert len(rows) == matrix.train.count() and errors.index.tolist() == [1, 2, 3, 4, 5]
+    assert len(rows) == matrix.train.count()
+    assert errors.index.tolist() == [1, 2, 3, 4, 5]
     np.testing.assert_allclose(rows["fold_mae"], errors[rows["fold"]])
-    assert rows.loc[0, ["cv_mean", "cv_std", "cv_range"]].tolist() == pytest.approx([errors.mean(), errors.std(ddof=0), np.ptp(errors)])
+    assert rows.loc[0, ["cv_mean", "cv_std", "cv_range"]].tolist() == pytest.approx(
+        [errors.mean(), errors.std(ddof=0), np.ptp(errors)]
+    )
+
+
+@pytest.fixture(scope="module")
+def days_training(spark, data_dir, tmp_path_factory):
+    """The held-out forecasts of a days-on-market training job, and the folder of its saved model."""
+    folder = tmp_path_factory.mktemp("days")
+    return to_pandas(train_dom_model_job(spark, data_dir, str(folder))), str(folder / "models")
+
+
+def test_every_listing_gets_a_forecast_and_a_stance(spark, data_dir, tables, days_training):
+    forecasts = to_pandas(forecast_listing_days_job(spark, data_dir, model_dir=days_training[1]))
+    listings = to_pandas(tables["listing_exports"].select("row_id", "days_on_market"))
+    assert forecasts["row_id"].equals(listings["row_id"])
+    assert forecasts["predicted_days"].rank().corr(listings["days_on_market"].rank()) > 0.3
+    assert set(forecasts[forecasts["predicted_days"].between(0, 6.9)]["urgency"]) == {"High"}
 
 
-def test_days_on_market_keeps_the_lower_median_error(spark, data_dir, output, records):
-    forecasts = to_pandas(train_dom_model_job(spark, data_dir, output.folder))
+def test_days_on_market_keeps_the_lower_median_error(spark, records, days_training):
+    forecasts, models_dir = days_training
     val = forecasts[forecasts["split"] == "val"]
     medians = {kind: (val[f"{kind}_days"] - val["actual_days"]).abs().median() for kind in ("forest", "boosted")}
     assert set(forecasts["chosen_model"]) == {min(medians, key=medians.get)}
     labels, mean_label = np.log1p(val["actual_days"]), np.log1p(records[records.split == "train"].days_on_market).mean()
     assert (np.log1p(val["forest_days"]) - labels).abs().mean() < 0.9 * (labels - mean_label).abs().mean()
-    saved = load_model(spark, output.path("models"), target="days_on_market")
-    assert saved.predictor.label_transform == "log1p" and "days_on_market" not in saved.metadata["feature_names"]
-    assert len(saved.metadata["top_features"]) == 15 and "within_30_days" in saved.metadata["test_metrics"]
+    saved = load_model(spark, models_dir, target="days_on_market")
+    assert saved.predictor.label_transform == "log1p"
+    assert "days_on_market" not in saved.metadata["feature_names"]
+    assert len(saved.metadata["top_features"]) == 15
+    assert "within_30_days" in saved.metadata["test_metrics"]

@@ -10,8 +10,11 @@ from rentlens.models.binning import NO_FOLD, BinnedRows
 from rentlens.models.boosting import BoostSettings, fit_boosted_folds, staged_predictions
 from rentlens.models.forest import ForestSettings, fit_forest, fit_forests
 from rentlens.models.isolation import flag_anomalies
-from rentlens.models.selection import balanced_grid, deal_folds, fold_errors, full_grid, held_out_predictions, search_forests
+from rentlens.models.selection import (
+    balanced_grid, deal_folds, fold_errors, full_grid, held_out_predictions, search_forests,
+)
 from rentlens.models.trees import NODE
+from rentlens.operators import partitions
 from rentlens.operators.frames import derive
 from tests.helpers import matrix_rows, to_pandas
 
@@ -21,8 +24,11 @@ FEW_TREES = ForestSettings(trees=6, max_depth=7, min_leaf=2, features="sqrt")
 @pytest.fixture(scope="module")
 def sample():
     generator = np.random.default_rng(6)
-    features = np.column_stack([generator.integers(0, 30, (600, 3)), generator.random(600) < 0.2, np.ones(600)]).astype(float)
-    return features, 3 * (features[:, 0] > 12) + features[:, 1] / 10 + 2 * features[:, 3] + generator.normal(0, 0.3, 600)
+    features = np.column_stack(
+        [generator.integers(0, 30, (600, 3)), generator.random(600) < 0.2, np.ones(600)]
+    ).astype(float)
+    signal = 3 * (features[:, 0] > 12) + features[:, 1] / 10 + 2 * features[:, 3]
+    return features, signal + generator.normal(0, 0.3, 600)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +72,9 @@ def test_boosting_one_tree_at_a_time_equals_brute_force(rows, binned, sample):
     expected = np.full(600, sample[1].mean())
     for _ in range(4):
         expected += 0.5 * greedy_tree(sample[0], sample[1] - expected, 3, 0.3, 2.0)
-    np.testing.assert_allclose(predictions(fit_boosted_folds(binned, [(settings, NO_FOLD)])[0], rows), expected, atol=1e-5)
+    np.testing.assert_allclose(
+        predictions(fit_boosted_folds(binned, [(settings, NO_FOLD)])[0], rows), expected, atol=1e-5
+    )
 
 
 def test_overlapping_trees_fit_about_as_well(rows, binned, sample):
@@ -76,10 +84,13 @@ def test_overlapping_trees_fit_about_as_well(rows, binned, sample):
     assert overlapping < 1.05 * plain
 
 
-def test_boosting_by_rows_and_by_models_agree(rows, binned, monkeypatch):
+def test_boosted_trees_are_the_same_however_their_work_is_divided(rows, binned, monkeypatch):
+    robust = BoostSettings(rounds=7, max_depth=3, column_share=0.6, loss="huber")
+    models = [(settings, NO_FOLD) for settings in (robust, BoostSettings(rounds=2), replace(robust, loss="squared"))]
+    expected = fit_boosted_folds(binned, models)
     monkeypatch.setattr(boosting, "SETTLE_EVERY", 4)
-    models = [(BoostSettings(rounds=7, max_depth=3, column_share=0.6, loss="huber"), NO_FOLD), (BoostSettings(rounds=2), NO_FOLD)]
-    for whole, divided in zip(fit_boosted_folds(binned, models), fit_boosted_folds(scattered(binned), models), strict=True):
+    monkeypatch.setattr(partitions, "COLLECT_BYTES", 50_000)
+    for whole, divided in zip(expected, fit_boosted_folds(scattered(binned), models), strict=True):
         np.testing.assert_array_equal(predictions(whole, rows), predictions(divided, rows))
 
 
@@ -93,9 +104,13 @@ def test_leaf_limits_and_stages(rows, binned):
 
 def test_huber_loss_shrugs_off_wild_labels(spark, sample):
     features, labels = sample
-    corrupted = matrix_rows(spark, features, labels + np.where(np.arange(600) % 40 == 0, 200, 0) * np.resize([1, -1, 0], 600))
+    corrupted = matrix_rows(
+        spark, features, labels + np.where(np.arange(600) % 40 == 0, 200, 0) * np.resize([1, -1, 0], 600)
+    )
     settings = BoostSettings(rounds=60, max_depth=3, rate=0.1)
-    models = fit_boosted_folds(BinnedRows.of(corrupted), [(settings, NO_FOLD), (replace(settings, loss="huber"), NO_FOLD)])
+    models = fit_boosted_folds(
+        BinnedRows.of(corrupted), [(settings, NO_FOLD), (replace(settings, loss="huber"), NO_FOLD)]
+    )
     squared, huber = (np.abs(predictions(model, corrupted) - labels).mean() for model in models)
     assert huber < 0.3 * squared
 
@@ -106,6 +121,8 @@ def test_a_forest_is_the_same_however_its_work_is_divided(rows, binned, monkeypa
     expected = predictions(fit_forests(binned, [(settings, NO_FOLD)])[0], rows)
     monkeypatch.setattr(forest, "TASK_ROWS", task_rows)
     monkeypatch.setattr(forest, "DRAWS_PER_TASK", 500)
+    monkeypatch.setattr(forest, "NODES_PER_MERGE", 3)
+    monkeypatch.setattr(partitions, "COLLECT_BYTES", 50_000)
     np.testing.assert_array_equal(predictions(fit_forests(scattered(binned), [(settings, NO_FOLD)])[0], rows), expected)
 
 
@@ -113,9 +130,12 @@ def test_forest_trees_keep_their_limits(rows, sample):
     model = fit_forest(rows, replace(FEW_TREES, min_leaf=5, features="all"))
     for row in model.trees.collect():
         tree = np.frombuffer(row.nodes, NODE)
-        assert tree["level"].max() == 7 and tree["weight"].min() >= 5
+        assert tree["level"].max() == 7
+        assert tree["weight"].min() >= 5
     importances = to_pandas(model.importances(list("abcde")))
-    assert importances["importance"].sum() == pytest.approx(1) and importances["rank"][0] == 1 and importances["importance"][4] == 0
+    assert importances["importance"].sum() == pytest.approx(1)
+    assert importances["rank"][0] == 1
+    assert importances["importance"][4] == 0
     assert np.abs(predictions(model, rows) - sample[1]).mean() < 0.3
 
 
@@ -136,7 +156,9 @@ def test_one_row_or_none(spark):
 def test_a_fold_never_sees_its_own_labels(rows):
     dealt = deal_folds(rows, 3)
     tampered = derive(dealt, label="IF(fold = 2 AND label BETWEEN 1 AND 6, 7 - label, label)")
-    ours, theirs = (predictions(fit_forests(BinnedRows.of(each), [(FEW_TREES, 2)])[0], rows) for each in (dealt, tampered))
+    ours, theirs = (
+        predictions(fit_forests(BinnedRows.of(each), [(FEW_TREES, 2)])[0], rows) for each in (dealt, tampered)
+    )
     np.testing.assert_array_equal(ours, theirs)
 
 
@@ -150,12 +172,16 @@ def test_search_reads_smaller_forests_off_the_largest(rows):
 def test_a_balanced_grid_pairs_all_values_equally():
     grid = balanced_grid(BoostSettings(), max_depth=(3, 5), rate=(0.1, 0.2), l1=(0, 1), l2=(1, 2))
     assert len(set(grid)) == 8
-    assert sorted((settings.rate, settings.l2) for settings in grid) == sorted([(0.1, 1), (0.1, 2), (0.2, 1), (0.2, 2)] * 2)
+    assert sorted(
+        (settings.rate, settings.l2) for settings in grid
+    ) == sorted([(0.1, 1), (0.1, 2), (0.2, 1), (0.2, 2)] * 2)
 
 
 def test_isolation_flags_the_planted_oddities(spark):
     generator = np.random.default_rng(7)
     features = np.vstack([generator.normal(0, 12, (10, 4)), generator.normal(size=(590, 4)), np.zeros((300, 4))])
     scored = to_pandas(flag_anomalies(matrix_rows(spark, features, np.zeros(900)), "property_id"))
-    assert scored["is_anomaly"][:10].all() and scored["is_anomaly"].sum() == 45
-    assert scored["raw_score"].between(0, 1).all() and scored["raw_score"][600:].nunique() == 1
+    assert scored["is_anomaly"][:10].all()
+    assert scored["is_anomaly"].sum() == 45
+    assert scored["raw_score"].between(0, 1).all()
+    assert scored["raw_score"][600:].nunique() == 1
