@@ -12,6 +12,7 @@ from rentlens.operators.frames import aggregate, derive, melt, project
 from rentlens.operators.joins import lookup_join, reusable
 from rentlens.operators.quantiles import Quantile, summarize
 from rentlens.operators.ranking import over, top_per_group
+from rentlens.session import as_of
 from rentlens.storage import materialize_columns
 
 RENT_ACCURACY = ACCURACY | {
@@ -115,7 +116,8 @@ def extremes(predictions: DataFrame, records: DataFrame, count: int = 10) -> Dat
 def confidence_summary(predictions: DataFrame, records: DataFrame, markets: DataFrame) -> DataFrame:
     """Per run and confidence grade, how many predictions got it and how far they erred. Needs no actuals."""
     buildings = project(records, "property_id", "market_name", "secondary_type", "year_built")
-    graded = derive(lookup_join(buildings, markets, ["market_name"]), is_hard=is_hard_to_price())
+    is_hard = is_hard_to_price(as_of(records.sparkSession))
+    graded = derive(lookup_join(buildings, markets, ["market_name"]), is_hard=is_hard)
     rows = with_record(predictions.where(is_finite("predicted")), graded, ["is_hard"], "inner")
     figures = {
         "mean_predicted": "avg(predicted)",

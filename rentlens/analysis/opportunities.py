@@ -10,6 +10,7 @@ from rentlens.functions.opportunity import distress_signs, opportunity_score, va
 from rentlens.functions.sql import literal
 from rentlens.operators.frames import aggregate, conform, derive, local_table, project, totals
 from rentlens.operators.ranking import over, top_per_group
+from rentlens.session import as_of
 
 BEST_FIRST = ("score DESC", "property_id")
 # The record columns that reports show or judge. One that the records lack is null, and so raises no flag.
@@ -53,7 +54,8 @@ def latest_scores(log: DataFrame) -> DataFrame:
 def with_flags(scores: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
     """Join one score per property to its record, and add the distress and value-add signs."""
     buildings = scores.join(conform(records, BUILDING_TYPES), "property_id", how)
-    return derive(buildings, **distress_signs(), **value_add_signs())
+    today = as_of(records.sparkSession)
+    return derive(buildings, **distress_signs(today), **value_add_signs(today))
 
 
 def category_summary(flagged: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Business rules that property records should keep."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rentlens.columns import AS_OF
 from rentlens.functions.sql import array, literal, one_of
 from rentlens.operators.frames import aggregate, local_table, melt, project
 from rentlens.operators.ranking import top_per_group
+from rentlens.session import as_of
 
 # The values that the property type and the building class may have.
 PROPERTY_TYPES = ("Office", "Industrial", "Retail", "Flex", "Land", "Specialty", "Multifamily")
@@ -26,28 +27,32 @@ class Rule(NamedTuple):
     violation: str
 
 
-BUSINESS_RULES = (
-    Rule("rent_range", "warning", ["rent"], "rent NOT BETWEEN 0.5 AND 200"),
-    Rule("year_range", "warning", ["year_built"], f"year_built NOT BETWEEN 1800 AND {AS_OF.year + PLANNING_YEARS}"),
-    Rule("leased_range", "error", ["percent_leased"], "percent_leased NOT BETWEEN 0 AND 100"),
-    Rule(
-        "coordinates_range", "warning", ["latitude", "longitude"],
-        "latitude NOT BETWEEN 20 AND 55 OR longitude NOT BETWEEN -130 AND -60",
-    ),
-    Rule("rba_positive", "error", ["rba"], "rba <= 0"),
-    Rule("stories_minimum", "warning", ["stories"], "stories < 1"),
-    Rule("type_domain", "warning", ["property_type"], f"NOT {one_of('property_type', PROPERTY_TYPES)}"),
-    Rule("market_present", "warning", ["market_name"], "market_name IS NULL"),
-    Rule("class_domain", "warning", ["building_class"], f"NOT {one_of('building_class', BUILDING_CLASSES)}"),
-    Rule("available_within_rba", "warning", ["available_sf", "rba"], "available_sf > rba"),
-)
+def business_rules(today: date) -> list[Rule]:
+    """The ten standard rules. A building may be dated up to ``PLANNING_YEARS`` ahead."""
+    return [
+        Rule("rent_range", "warning", ["rent"], "rent NOT BETWEEN 0.5 AND 200"),
+        Rule("year_range", "warning", ["year_built"], f"year_built NOT BETWEEN 1800 AND {today.year + PLANNING_YEARS}"),
+        Rule("leased_range", "error", ["percent_leased"], "percent_leased NOT BETWEEN 0 AND 100"),
+        Rule(
+            "coordinates_range", "warning", ["latitude", "longitude"],
+            "latitude NOT BETWEEN 20 AND 55 OR longitude NOT BETWEEN -130 AND -60",
+        ),
+        Rule("rba_positive", "error", ["rba"], "rba <= 0"),
+        Rule("stories_minimum", "warning", ["stories"], "stories < 1"),
+        Rule("type_domain", "warning", ["property_type"], f"NOT {one_of('property_type', PROPERTY_TYPES)}"),
+        Rule("market_present", "warning", ["market_name"], "market_name IS NULL"),
+        Rule("class_domain", "warning", ["building_class"], f"NOT {one_of('building_class', BUILDING_CLASSES)}"),
+        Rule("available_within_rba", "warning", ["available_sf", "rba"], "available_sf > rba"),
+    ]
 
 
-def count_violations(frame: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES, key: str = "property_id") -> DataFrame:
-    """For each rule, in one scan, how many rows break it and the lowest ``key`` among them.
+def count_violations(frame: DataFrame, rules: Sequence[Rule] | None = None, key: str = "property_id") -> DataFrame:
+    """For each rule (by default the standard ten), in one scan, how many rows break it and their lowest ``key``.
 
     A rule whose columns the frame lacks is skipped.
     """
+    if rules is None:
+        rules = business_rules(as_of(frame.sparkSession))
     columns = set(frame.columns)
     row_key = key if key in columns else "NULL"
     tallies = [

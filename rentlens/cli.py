@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from rentlens.plans import (
     accuracy, audits, explanation, features, listings, opportunities, residuals, search, serving, streams, training,
     validated_run,
 )
-from rentlens.session import build_session
+from rentlens.session import AS_OF_SETTING, build_session
 
 _PLAN_MODULES = (
     listings, audits, features, training, validated_run, explanation, serving, search, accuracy, residuals,
@@ -41,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(plan=plan)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result", help="write the result as Parquet to this new folder instead of showing it")
+        command.add_argument("--as-of", type=date.fromisoformat, help="the day that ages are reckoned from")
         for parameter in list(inspect.signature(plan).parameters.values())[2:]:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default
             command.add_argument(option, default=default, help="default: %(default)s", **_reading(default))
@@ -50,8 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one plan. The exit status is 1 if leakage stopped a validated training run."""
     options = vars(build_parser().parse_args(arguments))
-    plan, result_path = options.pop("plan"), options.pop("result")
-    result = plan(build_session(), **options)
+    plan, result_path, today = options.pop("plan"), options.pop("result"), options.pop("as_of")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rentlens").setLevel(logging.INFO)
+    result = plan(build_session(settings={AS_OF_SETTING: today.isoformat()} if today else None), **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rentlens.columns import AS_OF, IS_TRAIN
+from rentlens.columns import IS_TRAIN
 from rentlens.features.encoding import TargetEncoding
 from rentlens.features.geospatial import CenterDistance, NeighborCounts, UncountedNeighbors
 from rentlens.features.imputation import MEDIAN_FILLED, ConstantFill, DonorFill, DropSparse
@@ -28,10 +27,10 @@ _AGES = ("building_age", "years_since_sale")
 _winsorize_all = partial(Winsorize.learn, columns=(*WINSORIZED, *_AGES, "dist_to_market_center"))
 
 
-def rent_recipe(as_of: date = AS_OF, fixed_ranges: bool = False) -> Recipe:
+def rent_recipe(fixed_ranges: bool = False) -> Recipe:
     """Derive first, then fill, cap and encode. ``fixed_ranges`` clips instead of capping at percentiles."""
     return [
-        [partial(Temporal.learn, as_of=as_of)],
+        [Temporal.learn],
         [
             CenterDistance.learn,
             UncountedNeighbors.learn,
@@ -44,18 +43,12 @@ def rent_recipe(as_of: date = AS_OF, fixed_ranges: bool = False) -> Recipe:
     ]
 
 
-def days_on_market_recipe(as_of: date = AS_OF) -> Recipe:
+def days_on_market_recipe() -> Recipe:
     """Fill first, then derive and encode, and cap last."""
     return [
         [ConstantFill.learn, DonorFill.learn],
         [DropSparse.learn],
-        [
-            CenterDistance.learn,
-            UncountedNeighbors.learn,
-            partial(Temporal.learn, as_of=as_of),
-            Ratios.learn,
-            TargetEncoding.learn,
-        ],
+        [CenterDistance.learn, UncountedNeighbors.learn, Temporal.learn, Ratios.learn, TargetEncoding.learn],
         [_winsorize_all],
     ]
 

@@ -10,7 +10,11 @@ from rentlens.features.step import Step
 from rentlens.functions.grading import years_since
 from rentlens.functions.sql import classify, literal
 from rentlens.operators.frames import derive
+from rentlens.session import as_of
 
+TEMPORAL_FEATURES = (
+    "building_age", "years_since_sale", "has_sale_data", "sale_month_sin", "sale_month_cos", "construction_era",
+)
 OLDEST_PLAUSIBLE_AGE = 150
 
 
@@ -20,6 +24,11 @@ class Temporal(Step):
 
     as_of: date = AS_OF
 
+    @classmethod
+    def learn(cls, train: DataFrame) -> "Temporal":
+        """Keeps the session's as-of date, so that a saved model goes on reckoning ages as it did in training."""
+        return cls(as_of(train.sparkSession))
+
     def apply(self, frame: DataFrame) -> DataFrame:
         features = {}
         if "year_built" in frame.columns:
@@ -38,8 +47,3 @@ class Temporal(Step):
             features["sale_month_sin"] = f"coalesce(round(sin({season}), 9), 0D)"
             features["sale_month_cos"] = f"coalesce(round(cos({season}), 9), 0D)"
         return derive(frame, **features)
-
-
-TEMPORAL_FEATURES = (
-    "building_age", "years_since_sale", "has_sale_data", "sale_month_sin", "sale_month_cos", "construction_era",
-)

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from rentlens.columns import AS_OF
 from rentlens.functions.sql import classify, one_of
 
 # Inclusive upper edges of the rent bands (dollars) and age bands (years) that errors are reported by.
@@ -34,12 +33,12 @@ def price_range(rent: str, lowest: str, highest: str) -> str:
     return classify(inner, PRICE_RANGES[-1])
 
 
-def years_since(year: str, as_of: date = AS_OF) -> str:
+def years_since(year: str, as_of: date) -> str:
     """Calendar years from ``year`` to the as-of date; negative for a later year."""
     return f"({as_of.year}D - {year})"
 
 
-def age_band(year_built: str, as_of: date = AS_OF) -> str:
+def age_band(year_built: str, as_of: date) -> str:
     """The band of a building's age. Unfinished buildings count as new; those over 150 get no band."""
     return classify({band: f"{years_since(year_built, as_of)} <= {edge}" for band, edge in AGE_BANDS.items()})
 
@@ -54,7 +53,7 @@ def type_group(building_type: str) -> str:
     return classify({group: one_of(building_type, types) for group, types in TYPE_GROUPS.items()}, "other")
 
 
-def is_hard_to_price(as_of: date = AS_OF) -> str:
+def is_hard_to_price(as_of: date) -> str:
     """Whether a building is special-purpose, new or undated, or in a thin (``is_small``) or unnamed market."""
     return (
         f"({one_of('secondary_type', SPECIAL_PURPOSE_TYPES)} OR year_built IS NULL"

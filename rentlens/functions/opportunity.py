@@ -5,7 +5,6 @@ Each function returns named expressions for one projection; later ones build on
 
 from datetime import date
 
-from rentlens.columns import AS_OF
 from rentlens.functions.grading import years_since
 from rentlens.functions.numeric import clip
 from rentlens.functions.sql import classify, count_true, holds, translate
@@ -64,7 +63,7 @@ def advice_notes() -> dict[str, str]:
     }
 
 
-def distress_signs(as_of: date = AS_OF) -> dict[str, str]:
+def distress_signs(as_of: date) -> dict[str, str]:
     """Four signs of distress, their count, and whether at least two show."""
     age, since_works = years_since("year_built", as_of), years_since("coalesce(year_renovated, year_built)", as_of)
     signs = {
@@ -76,7 +75,7 @@ def distress_signs(as_of: date = AS_OF) -> dict[str, str]:
     return {**signs, "distress_count": count_true(signs), "is_distressed": "distress_count >= 2"}
 
 
-def value_add_signs(as_of: date = AS_OF) -> dict[str, str]:
+def value_add_signs(as_of: date) -> dict[str, str]:
     """Signs that renovating or leasing up would raise the rent, given ``upside_pct``, and whether two show."""
     counted = ("has_rent_upside", "renovation_candidate", "renovation_opportunity", "lease_up_opportunity")
     return {

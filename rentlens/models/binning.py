@@ -26,11 +26,13 @@ class Bins:
 
     Every code but 0 has a cell number that is unique across features: its feature's ``first_cell`` plus the
     code. Cell 0 stands for all rows, so the many zeros of indicator features never need to be tallied.
+    ``varying`` lists the features that are known to have more than one value.
     """
 
-    def __init__(self, edges_by_feature: list[np.ndarray]):
+    def __init__(self, edges_by_feature: list[np.ndarray], varying: np.ndarray):
         sizes = np.array([len(edges) for edges in edges_by_feature])
         self.edges = np.concatenate(edges_by_feature)
+        self.varying = varying
         self.width = len(sizes)
         self.cells = len(self.edges) + 1
         self.first_cell = np.cumsum(sizes) - sizes
@@ -46,7 +48,7 @@ class Bins:
                 marks = np.unique(values[np.linspace(0, len(values) - 1, most_bins).astype(int)])
             middles = marks[:-1] / 2 + marks[1:] / 2 if len(marks) > 1 else np.array([0.5])
             edges.append(np.unique(single_precision(middles)))
-        return cls(edges)
+        return cls(edges, np.flatnonzero(sample.min(axis=0) < sample.max(axis=0)))
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The code of every value."""

@@ -133,6 +133,10 @@ class _Grower:
         count = max(1, int(FEATURES_PER_SPLIT[self.settings.features](self.bins.width)))
         occurs = np.bincount(nodes, minlength=len(tree)) > 0
         lots = scramble(tree["tag"][occurs, None], np.arange(self.bins.width))
+        varying = self.bins.varying
+        if len(varying):
+            # A node that drew only constant features would end for no reason, so one that varies always wins.
+            lots[np.arange(len(lots)), varying[lots[:, varying].argmin(axis=1)]] = 0
         return np.argpartition(lots, count - 1)[:, :count][(np.cumsum(occurs) - 1)[nodes]]
 
 

@@ -1,5 +1,6 @@
 """Saved models: each folder holds a model, the feature state it was trained with, and JSON metadata."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,6 +16,8 @@ from rentlens.operators.frames import derive
 from rentlens.sources.saved_state import load_state, save_state
 from rentlens.storage import exists, list_names, read_json, timestamp, write_json
 
+logger = logging.getLogger(__name__)
+
 # How a model's output turns back into its target. The exponent is limited so that the result stays finite.
 LABEL_INVERSES = {"none": "{}", "log1p": "greatest(0D, expm1(least({}, 700D)))"}
 _STAMP_LENGTH = len(timestamp())
@@ -67,6 +70,7 @@ def save_predictor(
 def publish_metadata(spark: SparkSession, path: str, **metadata: object) -> None:
     """Write a saved model's metadata. Until then ``newest_model`` passes the model over as unfinished."""
     write_json(spark, f"{path}/metadata.json", {"training_date": datetime.now(UTC).isoformat(), **metadata})
+    logger.info("Saved the model %s", path)
 
 
 def newest_model(spark: SparkSession, folder: str, target: str = "rent") -> str | None:

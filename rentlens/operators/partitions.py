@@ -14,7 +14,7 @@ from rentlens.operators.joins import estimated_bytes
 
 FAN_IN = 16
 COLLECT_BYTES = 16 << 20
-SMALL_BYTES_PER_CORE = 4 << 20
+SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:

@@ -16,7 +16,7 @@ from rentlens.features.temporal import TEMPORAL_FEATURES, Temporal
 from rentlens.functions.grading import years_since
 from rentlens.operators.frames import conform, derive, project
 from rentlens.operators.profile import null_counts
-from rentlens.session import run_together
+from rentlens.session import as_of, run_together
 from rentlens.sources.reports import Output
 from rentlens.sources.saved_state import load_state, save_state
 from rentlens.sources.tables import Tables
@@ -40,7 +40,8 @@ _DAYS_FEATURES_SHOWN = (
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's age, era, time since its last sale and that sale's season, as of a fixed date."""
-    return project(Temporal().apply(_records(spark, data_dir)), "property_id", *TEMPORAL_FEATURES)
+    records = _records(spark, data_dir)
+    return project(Temporal.learn(records).apply(records), "property_id", *TEMPORAL_FEATURES)
 
 
 def market_center_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def winsorize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures forced into fixed plausible ranges, with the number of values changed in each row."""
-    aged = derive(_records(spark, data_dir), building_age=years_since("year_built"))
+    aged = derive(_records(spark, data_dir), building_age=years_since("year_built", as_of(spark)))
     return project(Clip().apply(aged), "property_id", *PLAUSIBLE_RANGES, "clipped_values")
 
 

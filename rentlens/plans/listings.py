@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.audits.splits import by_labeling, market_shares, profile_splits
 from rentlens.columns import CATEGORY_COLUMNS, DOUBLE_COLUMNS, SEED, SPLIT_SHARES, TEXT_NUMBER_COLUMNS, YEAR_COLUMNS
-from rentlens.operators.frames import as_records, project
+from rentlens.operators.frames import as_records, conform, derive, project
 from rentlens.operators.partitions import fill_cluster
 from rentlens.operators.profile import approximate_profile
 from rentlens.preparation.cleaning import clean_listings, parse_listings, prune_profile, table_summary
 from rentlens.preparation.duplicates import repeated_addresses
 from rentlens.preparation.splits import ESSENTIAL_COLUMNS, require_disjoint, split_listings, useless_columns
-from rentlens.preparation.upsert import ADDRESS_KEY, load_records, merge_delivery
+from rentlens.preparation.upsert import ADDRESS_KEY, in_deliveries, load_records, merge_delivery
 from rentlens.session import run_together
 from rentlens.sources.export_folder import read_export_folder
 from rentlens.sources.reports import Output
-from rentlens.sources.tables import Tables
+from rentlens.sources.tables import RECORD_TYPES, Tables
 
 
 def ingest_exports_job(
@@ -87,6 +87,15 @@ def create_splits_job(
     return project(stored, "row_id", *ESSENTIAL_COLUMNS, "split")
 
 
+def records_from_exports(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The exports as a ``property_records`` table to train on: cleaned, one listing per address, and split.
+
+    A record's ``property_id`` is the ``row_id`` of its listing.
+    """
+    listings = split_listings(clean_listings(Tables(spark, data_dir).as_stored("listing_exports")), seed=seed)
+    return conform(derive(listings, property_id="row_id"), RECORD_TYPES)
+
+
 def upsert_exports_into_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
@@ -97,7 +106,6 @@ def upsert_exports_into_records(
     tables, current = Tables(spark, data_dir), Output(spark, output_dir).table("current_listings", ADDRESS_KEY)
     if not current.exists():
         load_records(current, tables["property_records"])
-    exports = tables["listing_exports"]
-    for delivery in range(deliveries):
-        merge_delivery(current, exports.where(f"pmod(hash(export_file), {deliveries}) = {delivery}"))
+    for delivery in in_deliveries(tables["listing_exports"], deliveries):
+        merge_delivery(current, delivery)
     return current.read()

@@ -20,7 +20,7 @@ from rentlens.models.forest import fit_forest
 from rentlens.models.isolation import flag_anomalies
 from rentlens.models.presets import OPPORTUNITY_FOREST
 from rentlens.operators.frames import as_records, derive, project, totals
-from rentlens.session import run_together
+from rentlens.session import as_of, run_together
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
 from rentlens.storage import materialize
@@ -36,12 +36,13 @@ def opportunity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distress_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signs of distress that each building shows."""
-    return project(Tables(spark, data_dir)["property_records"], "property_id", **distress_signs())
+    return project(Tables(spark, data_dir)["property_records"], "property_id", **distress_signs(as_of(spark)))
 
 
 def value_add_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signs that renovating or leasing up would raise each building's rent."""
-    return project(_flagged(Tables(spark, data_dir), "right"), "property_id", "upside_pct", *value_add_signs())
+    flagged = _flagged(Tables(spark, data_dir), "right")
+    return project(flagged, "property_id", "upside_pct", *value_add_signs(as_of(spark)))
 
 
 def investment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,18 +125,20 @@ def market_timing_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     stances = {timing: dict(zip(STANCE_FIELDS, stance, strict=True)) for timing, stance in STANCES.items()}
     Output(spark, output_dir).write_json("bidding_stances", stances=stances)
+    today = as_of(spark)
     return project(
         Tables(spark, data_dir)["valuation_requests"], "request_id",
-        predicted_days=scorecard_days(),
+        predicted_days=scorecard_days(today),
         timing=timing_class("predicted_days"),
-        slowing_factors=count_true(slowing_factors().values()),
-        speeding_factors=count_true(speeding_factors().values()),
+        slowing_factors=count_true(slowing_factors(today).values()),
+        speeding_factors=count_true(speeding_factors(today).values()),
     )
 
 
 def market_timing_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What slows or speeds the letting of each requested building, one row per factor."""
-    return Tables(spark, data_dir)["valuation_requests"].selectExpr("request_id", f"inline({timing_factors()})")
+    requests = Tables(spark, data_dir)["valuation_requests"]
+    return requests.selectExpr("request_id", f"inline({timing_factors(as_of(spark))})")
 
 
 def dom_bidding_strategy(spark: SparkSession, data_dir: str) -> DataFrame:

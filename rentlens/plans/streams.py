@@ -1,7 +1,7 @@
-"""The streaming jobs, run over everything in a stored table.
+"""The streaming jobs, each run until it has caught up with its input table.
 
-Started again with the same ``output_dir``, a job resumes where it stopped. To follow a live folder instead,
-give ``streaming.files.read_stream`` to the same writers.
+Started again with the same ``output_dir``, a job resumes where it stopped. To keep one running instead, call
+``start()`` on its writer from the ``streaming`` package.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from rentlens.plans.saved_models import saved_rent_model
 from rentlens.serving.requests import RequestDesk
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
-from rentlens.streaming.files import catch_up, replay
+from rentlens.streaming.files import catch_up, stream_table
 from rentlens.streaming.listings import check_exports, export_file_report, latest_listing_table, track_latest_listings
 from rentlens.streaming.predictions import ANSWERS, answer_requests, monitor_accuracy, weekly_accuracy
 
@@ -20,7 +20,8 @@ def stream_export_checks(
 ) -> DataFrame:
     """Parse and check exports as they arrive, quarantining rows that break a hard rule; return a report per file."""
     output = Output(spark, output_dir)
-    catch_up(check_exports(replay(Tables(spark, data_dir), "listing_exports", output, batches), output))
+    exports = stream_table(Tables(spark, data_dir), "listing_exports", output, batches)
+    catch_up(check_exports(exports, output))
     return export_file_report(output)
 
 
@@ -29,7 +30,8 @@ def stream_latest_listing(
 ) -> DataFrame:
     """Keep one current listing per address as exports arrive; return that table."""
     output = Output(spark, output_dir)
-    catch_up(track_latest_listings(replay(Tables(spark, data_dir), "listing_exports", output, batches), output))
+    exports = stream_table(Tables(spark, data_dir), "listing_exports", output, batches)
+    catch_up(track_latest_listings(exports, output))
     return latest_listing_table(output).read()
 
 
@@ -39,7 +41,7 @@ def stream_request_scoring(
     """Validate and price requests as they arrive, with a model saved beforehand; return all answers."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     model, desk = saved_rent_model(tables, model_dir), RequestDesk.of(tables["property_records"])
-    requests = replay(tables, "valuation_requests", output, batches)
+    requests = stream_table(tables, "valuation_requests", output, batches)
     catch_up(answer_requests(requests, desk, model, tables["markets"], output))
     return output.table(ANSWERS).read()
 
@@ -49,5 +51,6 @@ def stream_accuracy_monitor(
 ) -> DataFrame:
     """Track each rent model's weekly accuracy per market as predictions arrive; return the weekly figures."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    catch_up(monitor_accuracy(replay(tables, "rent_predictions", output, batches), tables["property_records"], output))
+    predictions = stream_table(tables, "rent_predictions", output, batches)
+    catch_up(monitor_accuracy(predictions, tables["property_records"], output))
     return weekly_accuracy(output)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from rentlens.operators.frames import derive, project
+from rentlens.functions.sql import literal
+from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.joins import reusable
-from rentlens.operators.ranking import first_per_group, over
+from rentlens.operators.ranking import first_per_group, over, with_rank
 from rentlens.preparation.cleaning import parse_listings
 from rentlens.preparation.duplicates import LATEST_FIRST, latest_listings
 from rentlens.sources.stored_table import StoredTable
@@ -20,6 +21,19 @@ def load_records(table: StoredTable, records: DataFrame) -> None:
     table.replace(first_per_group(usable, ADDRESS_KEY, ["last_sale_date DESC", "property_id"]))
 
 
+def in_deliveries(exports: DataFrame, count: int) -> list[DataFrame]:
+    """All exports as up to ``count`` deliveries of whole files. Each is a range of names, which the scan can prune."""
+    files = with_rank(project(exports, "export_file").distinct(), [], ["export_file"])
+    ranges = aggregate(
+        derive(files, delivery=f"(rank - 1) * {count} DIV group_rows"), ["delivery"],
+        first="min(export_file)", last="max(export_file)",
+    )
+    return [
+        exports.where(f"export_file BETWEEN {literal(first)} AND {literal(last)}")
+        for _, first, last in sorted(ranges.collect())
+    ]
+
+
 def merge_delivery(table: StoredTable, exports: DataFrame) -> None:
     """Insert new addresses and update those with a later sale, writing only the rows that change.
 

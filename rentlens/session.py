@@ -1,12 +1,16 @@
-"""Session setup, and running independent Spark actions side by side."""
+"""Session setup, the date that jobs reckon from, and running independent Spark actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from rentlens.columns import AS_OF
+
+AS_OF_SETTING = "spark.rentlens.asOf"
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,6 +45,11 @@ def apply_job_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def as_of(spark: SparkSession) -> date:
+    """The day that ages are reckoned from. It is a setting and never the clock, so that reruns agree."""
+    return date.fromisoformat(spark.conf.get(AS_OF_SETTING, AS_OF.isoformat()))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently, so that small jobs share the cluster, and return their results."""
     if len(actions) < 2:

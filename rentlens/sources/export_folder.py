@@ -32,6 +32,12 @@ IRREGULAR_HEADERS = {
     "Total Available Space (SF)": "available_sf",
     "Vacancy %": "vacancy_pct",
 }
+# What the load columns are in a file that has no such headers.
+_LOAD_DEFAULTS = {
+    "row_id": "string(monotonically_increasing_id())",
+    "export_file": "_metadata.file_name",
+    "exported_at": "string(_metadata.file_modification_time)",
+}
 
 
 def column_name(header: str) -> str:
@@ -46,7 +52,8 @@ def read_export_folder(
 
     Columns are matched by header name; one that a file lacks is null, and up to ``unknown_columns`` others
     are skipped. An empty field is null and a quoted empty field is empty text. A value that doesn't fit
-    its type fails the read instead of being lost.
+    its type fails the read instead of being lost. Files without load columns get their own name and time, and
+    row ids that are unique within one read.
 
     Spark's reader matches columns by position, so fields are read by position and put in order batch by
     batch. That takes one scan and no shuffle, whatever the number of files and layouts.
@@ -59,8 +66,8 @@ def read_export_folder(
     # Only a recursive listing keeps Spark from taking subfolders for partitions; their files are pruned by depth.
     depth = len(re.split("/+", qualified(spark, folder).rstrip("/"))) + 1
     lines = reader.csv(folder).where(f"size(split(_metadata.file_path, '/+')) = {depth}")
-    texts = project(lines, *positions, file="_metadata.file_path").mapInArrow(
-        partial(_order_by_header, list(types)), schema_of(dict.fromkeys(types, "string"))
+    texts = project(lines, *positions, file="_metadata.file_path", **_LOAD_DEFAULTS).mapInArrow(
+        partial(_order_by_header, list(types), len(positions)), schema_of(dict.fromkeys(types, "string"))
     )
     return project(texts, **{
         name: quoted(name) if kind == "string" else f"CAST(nullif({quoted(name)}, '') AS {kind})"
@@ -68,7 +75,7 @@ def read_export_folder(
     })
 
 
-def _order_by_header(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _order_by_header(names: Sequence[str], width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Multi-line CSV files are never split, so a task meets each file whole and its header first."""
     current_file, header = None, []
     for batch in batches:
@@ -77,9 +84,11 @@ def _order_by_header(names: Sequence[str], batches: Iterator[pa.RecordBatch]) ->
         for file, start, end in zip(runs.values.to_pylist(), [0, *ends[:-1]], ends, strict=True):
             lines = batch[start:end]
             if file != current_file:
-                current_file, header = file, [column_name(field[0].as_py() or "") for field in lines.columns[:-1]]
+                current_file, header = file, [column_name(field[0].as_py() or "") for field in lines.columns[:width]]
                 if header[-1]:
                     raise ValueError(f"{file} has more unknown columns than allowed")
                 lines = lines[1:]
             absent = pa.nulls(len(lines), lines.schema.field(0).type)
-            yield pa.record_batch({name: lines[header.index(name)] if name in header else absent for name in names})
+            found = {name: lines[name] for name in _LOAD_DEFAULTS}
+            found |= {name: lines[header.index(name)] for name in names if name in header}
+            yield pa.record_batch({name: found.get(name, absent) for name in names})

@@ -1,5 +1,6 @@
 """Where a job puts its tables and reports."""
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.sources.stored_table import StoredTable
 from rentlens.storage import exists, list_names, new_folder, read_json, timestamp, write_json
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with white space kept as it is.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -29,12 +32,16 @@ class Output:
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Store a report of any size as CSV files. A sorted frame stays sorted across the file names."""
-        frame.write.options(**CSV_OPTIONS).csv(f"{self.path(name)}/{timestamp()}")
+        location = f"{self.path(name)}/{timestamp()}"
+        frame.write.options(**CSV_OPTIONS).csv(location)
+        logger.info("Filed the report %s", location)
 
     def write_json(self, name: str, **content: object) -> None:
         """Store a small report as one JSON file, with its name and run time."""
         document = {"report": name, "run_at": datetime.now(UTC).isoformat(), **content}
-        write_json(self.spark, f"{self.path(name)}/{timestamp()}.json", document)
+        location = f"{self.path(name)}/{timestamp()}.json"
+        write_json(self.spark, location, document)
+        logger.info("Filed the report %s", location)
 
     def newest(self, name: str) -> str:
         """The location of the latest complete report of that name."""

@@ -1,5 +1,6 @@
 """Parquet tables whose changes become visible at once or not at all."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from rentlens.operators.frames import derive, project
 from rentlens.operators.ranking import first_per_group
 from rentlens.storage import list_names, read_json, write_json
 
+logger = logging.getLogger(__name__)
+
 MAX_UPSERT_PARTS = 16
 
 
@@ -82,6 +85,7 @@ class StoredTable:
             "number": number, "parts": [*kept_parts, part], "batch_id": batch_id, "schema": frame.schema.jsonValue(),
         }
         write_json(self.spark, f"{self.path}/versions/{number:08d}.json", version)
+        logger.info("Stored version %d of the table %s", number, self.path)
 
     def _newest(self) -> dict | None:
         names = list_names(self.spark, f"{self.path}/versions")

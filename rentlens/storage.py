@@ -48,7 +48,8 @@ def timestamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects. PySpark has no file API of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -59,6 +60,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder rather than a file."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI."""
     files, location = _locate(spark, path)

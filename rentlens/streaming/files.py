@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import TABLE_TYPES, Tables, missing_as_null, schema_of
-from rentlens.storage import exists, list_names
+from rentlens.storage import exists, is_folder, list_names
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,20 +19,18 @@ def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
     return missing_as_null(reader.parquet(folder))
 
 
-def replay(tables: Tables, table: str, output: Output, batches: int = 3) -> DataFrame:
-    """Backfill: all rows of a stored table as a stream of several batches.
+def stream_table(tables: Tables, table: str, output: Output, batches: int = 3) -> DataFrame:
+    """An input table as a stream that takes about ``batches`` batches to get through its present files.
 
-    A table with enough files is streamed where it lies. A smaller one is first cut into files in the job's
-    inbox, once, so that a job that is started again resumes instead of repeating.
+    A table that is a folder is streamed where it lies, so a job that is started again goes on with the files
+    that have arrived since. Spark can't stream a single file; such a table is cut into the job's inbox, once.
     """
-    spark, folder, inbox = tables.spark, tables.path(table), output.path(f"inbox/{table}")
-    is_cut = exists(spark, f"{inbox}/_SUCCESS")
-    if not is_cut and len(list_names(spark, folder)) < max(batches, 2):
-        rows = tables.raw(table)
-        rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-        is_cut = True
-    source = inbox if is_cut else folder
-    return read_stream(spark, table, source, math.ceil(len(list_names(spark, source)) / batches))
+    spark, folder = tables.spark, tables.path(table)
+    if not is_folder(spark, folder):
+        rows, folder = tables.raw(table), output.path(f"inbox/{table}")
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    return read_stream(spark, table, folder, math.ceil(len(list_names(spark, folder)) / batches))
 
 
 def for_each_batch(

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rentlens.audits.rules import BUSINESS_RULES
+from rentlens.audits.rules import business_rules
 from rentlens.columns import IGNORED_COLUMNS
 from rentlens.functions.sql import joined_codes
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.preparation.cleaning import parse_listings, parse_text_numbers
 from rentlens.preparation.duplicates import staleness
-from rentlens.session import run_together
+from rentlens.session import as_of, run_together
 from rentlens.sources.reports import Output
 from rentlens.sources.stored_table import StoredTable
 from rentlens.streaming.files import for_each_batch
 
 ACCEPTED = "accepted_listings"
 QUARANTINE = "quarantined_listings"
-_RULES = {rule.name: rule for rule in BUSINESS_RULES}
 
 
 def check_exports(exports: DataFrame, output: Output) -> DataStreamWriter:
     """Append parsed rows to the accepted table, or untouched to the quarantine if they break an error-level rule."""
-    broken_rules = joined_codes({rule.name: rule.violation for rule in BUSINESS_RULES if rule.level == "error"})
+    rules = business_rules(as_of(output.spark))
+    broken_rules = joined_codes({rule.name: rule.violation for rule in rules if rule.level == "error"})
 
     def store(batch: DataFrame, batch_id: int) -> None:
         checked = derive(batch, broken_rules=broken_rules)
@@ -37,6 +37,7 @@ def check_exports(exports: DataFrame, output: Output) -> DataStreamWriter:
 
 def export_file_report(output: Output) -> DataFrame:
     """Per export file, what ``check_exports`` has stored so far, and the gaps and oddities among its accepted rows."""
+    violations = {rule.name: rule.violation for rule in business_rules(as_of(output.spark))}
     accepted = project(
         output.table(ACCEPTED).read(), "export_file", "exported_at", "rent", "market_name", passed="true"
     )
@@ -48,7 +49,7 @@ def export_file_report(output: Output) -> DataFrame:
         accepted="count_if(passed)",
         rejected="count_if(NOT passed)",
         without_rent="count_if(passed AND rent IS NULL)",
-        odd_rent=f"count_if({_RULES['rent_range'].violation})",
+        odd_rent=f"count_if({violations['rent_range']})",
         without_market="count_if(passed AND market_name IS NULL)",
         mean_rent="avg(rent)",
     )

@@ -1,7 +1,8 @@
 """The command line."""
 
 from rentlens.cli import build_parser, main, plans
-from tests.helpers import to_pandas
+from rentlens.session import AS_OF_SETTING
+from tests.helpers import column, to_pandas, write_tables
 
 
 def test_every_plan_is_a_documented_command():
@@ -15,3 +16,33 @@ def test_a_command_writes_its_result(spark, data_dir, tmp_path):
     result = str(tmp_path / "result")
     assert main(["opportunity_shortlist", data_dir, "--screen", '{"category": "Avoid"}', "--result", result]) == 0
     assert to_pandas(spark.read.parquet(result))["score"].between(-20, -10).all()
+
+
+def test_ages_are_reckoned_from_the_given_day(spark, tmp_path):
+    data, result = write_tables(spark, tmp_path, property_records=[{"year_built": 2000}]), str(tmp_path / "result")
+    try:
+        main(["temporal_features", data, "--as-of", "2031-06-01", "--result", result])
+    finally:
+        spark.conf.unset(AS_OF_SETTING)
+    assert column(spark.read.parquet(result), "building_age") == [31]
+
+
+def test_from_vendor_files_to_predictions(spark, tmp_path):
+    # Listings made up for the test, whose rent follows from their rating alone.
+    lines = [f"{n} Elm St,Market {n % 2},{n % 5 + 1},${2 * (n % 5) + 6}.00 (Est.)" for n in range(300)]
+    inbox, data, out = (tmp_path / name for name in ("inbox", "data", "out"))
+    inbox.mkdir()
+    for name, some in (("a.csv", lines[:200]), ("b.csv", lines[150:])):
+        (inbox / name).write_text("\n".join(["Property Address,Market Name,Star Rating,Rent/SF/Yr", *some]))
+
+    main(["ingest_exports_job", str(inbox), "--result", f"{data}/listing_exports.parquet"])
+    main(["records_from_exports", str(data), "--result", f"{data}/property_records.parquet"])
+    main(["train_rent_forest_job", str(data), "--output-dir", str(out), "--folds", "0"])
+    main(["score_listings_job", str(data), "--model-dir", f"{out}/models", "--result", f"{out}/scored"])
+
+    records = to_pandas(spark.read.parquet(f"{data}/property_records.parquet"))
+    assert records["split"].value_counts().to_dict() == {"train": 180, "val": 60, "test": 60}
+    scored = to_pandas(spark.read.parquet(f"{out}/scored"))
+    assert scored["row_id"].nunique() == 350
+    assert scored["predicted"].corr(scored["actual"]) > 0.95
+    assert scored["error"].abs().mean() < 0.5

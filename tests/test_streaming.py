@@ -56,6 +56,15 @@ def test_late_and_repeated_predictions_revise_their_week(spark, output, tmp_path
     }
 
 
+def test_a_job_that_is_started_again_takes_only_the_new_files(spark, output, tmp_path):
+    deliveries = [{"row_id": 1, "last_sale_date": "2020-01-01"}, {"row_id": 2, "last_sale_date": "2010-01-01"}]
+    for listing in deliveries:
+        rows = table_of(spark, "listing_exports", [listing | {"property_address": "1 Elm St", "rent": "9"}])
+        rows.write.mode("append").parquet(str(tmp_path / "listing_exports.parquet"))
+        (latest,) = streams.stream_latest_listing(spark, str(tmp_path), output.folder).collect()
+        assert (latest.row_id, latest.times_seen) == (1, listing["row_id"])
+
+
 def test_streamed_answers_equal_batch_quotes(spark, data_dir, tables):
     answers = rows_by(streams.stream_request_scoring(spark, data_dir, batches=2), "request_id")
     quotes = rows_by(rent_quote_job(spark, data_dir), "request_id")

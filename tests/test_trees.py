@@ -139,6 +139,12 @@ def test_forest_trees_keep_their_limits(rows, sample):
     assert np.abs(predictions(model, rows) - sample[1]).mean() < 0.3
 
 
+def test_constant_features_do_not_stop_a_tree(spark):
+    features = np.column_stack([np.zeros((200, 60)), np.arange(200) % 4])
+    rows = matrix_rows(spark, features, features[:, -1])
+    np.testing.assert_allclose(predictions(fit_forest(rows, FEW_TREES), rows), features[:, -1])
+
+
 def test_a_model_too_large_to_broadcast_is_applied_in_bundles(rows, binned, monkeypatch):
     (model,) = fit_forests(binned, [(FEW_TREES, NO_FOLD)])
     expected = to_pandas(model.predict_with_spread(rows))[["predicted", "tree_std"]]
