@@ -6,6 +6,7 @@ NUMBER = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
 
 def _captured_number(text: str, pattern: str, group: int = 1) -> str:
+    """A group of a pattern as a number; null without a match, or if it has too many digits to be finite."""
     digits = f"nullif(regexp_extract({text}, {literal('(?U)' + pattern)}, {group}), '')"
     return f"nullif(double({digits}), double('inf'))"
 
@@ -42,7 +43,8 @@ def parse_expense(text: str) -> str:
 
 def parse_number(text: str) -> str:
     """A plain decimal number with an optional minus and nothing around it."""
-    return _captured_number(text, rf"^(-?{NUMBER})\z")
+    number = _captured_number(text, rf"^(-?{NUMBER})\z")
+    return f"nullif({number}, double('-inf'))"
 
 
 def parse_date(text: str) -> str:

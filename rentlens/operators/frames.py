@@ -51,10 +51,9 @@ def as_doubles(columns: Iterable[str]) -> dict[str, str]:
 
 
 def conform(frame: DataFrame, types: Mapping[str, str], kept: Sequence[str] = ()) -> DataFrame:
-    """Exactly the ``kept`` columns and those in ``types``, cast; one that the frame lacks is null throughout."""
-    present = set(frame.columns)
-    casts = {name: f"CAST({quoted(name) if name in present else 'NULL'} AS {kind})" for name, kind in types.items()}
-    return project(frame, *kept, **casts)
+    """Exactly the ``kept`` columns and those in ``types``. An absent column is null, as is a value that doesn't fit."""
+    sources = dict.fromkeys(types, "NULL") | {name: quoted(name) for name in frame.columns}
+    return project(frame, *kept, **{name: f"try_cast({sources[name]} AS {kind})" for name, kind in types.items()})
 
 
 def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:

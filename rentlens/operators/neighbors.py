@@ -10,7 +10,7 @@ from rentlens.functions.sql import literal
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.ranking import top_per_group
-from rentlens.operators.tiles import Tiling, root_region
+from rentlens.operators.tiles import TILE_POINTS, Tiling, root_region
 
 # Probes whose distances are computed at once: few enough for the matrix to stay in the processor's cache.
 _PROBE_STEP = 32
@@ -45,6 +45,8 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, group: str, axes: Se
     The result is exact, and ties go to the lower id. One close tile gives each probe an upper bound on the
     distance it has to look; only the tiles within that bound are then searched. Null groups match nothing.
     """
+    if count >= TILE_POINTS:
+        raise ValueError(f"Ask for fewer neighbors than a tile holds ({TILE_POINTS}).")
     axes = list(axes)
 
     def bound_from_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 """Cutting points into tiles of bounded size, so that spatial joins stay local however the points crowd.
 
 A region with too many points is cut into slabs at the quantiles of its widest axis, and so on until each
-piece is a tile. The regions form a table of bounding boxes. Probes go down it by one equi-join per level,
+piece is a tile. Each level of regions is a table of bounding boxes. Probes go down by one equi-join per level,
 dropping the boxes that are out of reach, and meet the points of the remaining tiles in bounded groups.
 """
 
@@ -11,12 +11,13 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rentlens.functions.sql import array, literal
 from rentlens.operators.frames import aggregate, derive, project
-from rentlens.operators.joins import is_known_small, lookup_join, reusable
+from rentlens.operators.joins import is_known_small, lookup_join
 from rentlens.operators.ranking import first_per_group
-from rentlens.storage import materialize, materialize_columns
+from rentlens.storage import materialize_columns
 
 TILE_POINTS = 1024
 SLABS = 32
@@ -25,61 +26,51 @@ PROBES_PER_GROUP = 2048
 
 @dataclass(frozen=True)
 class Tiling:
-    """``points`` with the ``region`` (tile) of each, and ``regions`` with their ``parent``, box and weight.
+    """``points`` with the ``region`` (tile) of each, and level by level the ``regions`` that were cut.
 
-    Each tile is also listed as its own child, so that all probes take the same number of steps.
+    A level's table has each region's ``parent``, its box, and the number and weight of its points.
     """
 
     axes: Sequence[str]
     points: DataFrame
-    regions: DataFrame
-    levels: int
+    regions: Sequence[DataFrame]
 
     @classmethod
     def build(cls, points: DataFrame, axes: Sequence[str], group: str = "''") -> "Tiling":
-        """Tile weighted ``points`` separately for each value of the text expression ``group``.
+        """Tile ``points`` with a ``weight`` separately for each value of the text expression ``group``.
 
         Coordinates must be finite, and fewer than ``TILE_POINTS`` points may share one position.
         """
-        grid = literal([slab / SLABS for slab in range(1, SLABS)])
-        figures = {"region_points": "count(*)", "region_weight": "sum(weight)"}
-        for axis in axes:
-            figures |= {
-                f"{axis}_low": f"min({axis})",
-                f"{axis}_high": f"max({axis})",
-                f"{axis}_cuts": f"percentile_approx({axis}, {grid}, {16 * SLABS})",
-            }
-        open_points = materialize(derive(points, parent="string(NULL)", region=root_region(group)))
+        open_points = materialize_columns(derive(points, parent="string(NULL)", region=root_region(group)))
+        level = _describe_regions(open_points, axes)
         tiled, regions = [], []
-        while True:
-            level = materialize_columns(aggregate(open_points, ["parent", "region"], **figures))
-            regions.append(level.drop(*(f"{axis}_cuts" for axis in axes)))
-            crowded = level.where(f"region_points > {TILE_POINTS}")
-            if crowded.isEmpty():
-                tiled.append(open_points)
-                break
-            divided = materialize(_divide(open_points, crowded, axes))
+        while not (crowded := level.where(f"region_points > {TILE_POINTS}")).isEmpty():
+            divided = materialize_columns(_divide(open_points, crowded, axes))
             tiled.append(divided.where("parent IS NULL"))
             open_points = divided.where("parent IS NOT NULL")
+            level = _describe_regions(open_points, axes)
+            regions.append(level.drop(*(f"{axis}_cuts" for axis in axes)))
+        return cls(list(axes), reduce(DataFrame.unionByName, [*tiled, open_points]).drop("parent"), regions)
 
-        parents = f"explode(array_compact(array(parent, IF(region_points <= {TILE_POINTS}, region, NULL))))"
-        children = derive(reduce(DataFrame.union, regions), parent=parents)
-        return cls(list(axes), reduce(DataFrame.union, tiled).drop("parent"), children, len(regions) - 1)
+    @property
+    def levels(self) -> int:
+        """How often the most crowded place was cut."""
+        return len(self.regions)
 
     def home_tiles(self, probes: DataFrame, key: str, fewest_points: int) -> DataFrame:
         """Move each probe from its root ``region`` to one close tile, with ``fewest_points`` where there is one."""
         columns = probes.columns
         order = [f"region_points < {fewest_points}", self._to_nearest_edge(), "region"]
-        for _ in range(self.levels):
-            probes = project(first_per_group(self._step_down(probes), [key], order), *columns)
-        return probes
+        for level in self.regions:
+            probes = project(first_per_group(_step_down(probes, level), [key], order), *columns)
+        return materialize_columns(probes)
 
     def tiles_in_reach(self, probes: DataFrame, reach: str) -> DataFrame:
         """One row per probe and tile whose box lies within the distance ``reach`` of it."""
         columns = probes.columns
-        for _ in range(self.levels):
-            probes = project(self._step_down(probes).where(self._is_in_reach(reach)), *columns)
-        return probes
+        for level in self.regions:
+            probes = project(_step_down(probes, level).where(self._is_in_reach(reach)), *columns)
+        return materialize_columns(probes)
 
     def cover(self, probes: DataFrame, radius: str) -> DataFrame:
         """The regions that make up each probe's circle.
@@ -90,19 +81,19 @@ class Tiling:
         columns = [name for name in probes.columns if name != "region"]
         is_enclosed = f"{self._to_farthest_corner()} < {radius} * (1 - 1e-9)"
         probes = derive(probes, enclosed="bigint(NULL)")
-        for _ in range(self.levels):
-            touching = self._step_down(probes, "left").where(f"enclosed IS NOT NULL OR {self._is_in_reach(radius)}")
+        for level in self.regions:
             probes = project(
-                touching, *columns,
+                _step_down(probes, level).where(self._is_in_reach(radius)), *columns,
                 region=f"IF({is_enclosed}, NULL, region)",
                 enclosed=f"IF({is_enclosed}, region_weight, enclosed)",
             )
-        return probes
+        return materialize_columns(probes)
 
-    def compare(self, visits: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def compare(
+        self, visits: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """Call ``kernel(probes, points)`` for each visited tile; a busy tile's probes are dealt into several groups."""
-        visits = materialize(visits)
-        loads = reusable(aggregate(visits, ["region"], shards=f"int(ceil(count(*) / {PROBES_PER_GROUP}))"))
+        loads = materialize_columns(aggregate(visits, ["region"], shards=f"int(ceil(count(*) / {PROBES_PER_GROUP}))"))
         probe_hash = f"hash({', '.join(visits.columns)})"
         sides = [
             derive(lookup_join(visits, loads, ["region"], "inner"), shard=f"pmod({probe_hash}, shards)"),
@@ -116,15 +107,12 @@ class Tiling:
         probes, points = (side.toDF(*side.columns).groupBy("region", "shard") for side in sides)
         return probes.cogroup(points).applyInArrow(kernel, schema)
 
-    def _step_down(self, probes: DataFrame, how: str = "inner") -> DataFrame:
-        """One row per probe and child of its ``region``, with the child's box; there are at most ``SLABS``."""
-        return lookup_join(probes.withColumnRenamed("region", "parent"), self.regions, ["parent"], how)
-
     def _is_in_reach(self, reach: str) -> str:
         # The margin leaves borderline boxes to the exact comparison of points.
         return f"{self._to_nearest_edge()} <= {reach} * (1 + 1e-9)"
 
     def _to_nearest_edge(self) -> str:
+        """The distance from a probe to its box: 0 inside it, and 0 without one."""
         return _length([f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D)" for axis in self.axes])
 
     def _to_farthest_corner(self) -> str:
@@ -140,19 +128,40 @@ def _length(sides: Sequence[str]) -> str:
     return f"sqrt({' + '.join(f'pow({side}, 2)' for side in sides)})"
 
 
+def _step_down(probes: DataFrame, level: DataFrame) -> DataFrame:
+    """One row per probe and slab of its ``region``, with the slab's box. A probe that is in a tile stays there."""
+    children = lookup_join(probes.withColumnRenamed("region", "parent"), level, ["parent"])
+    return derive(children, region="coalesce(region, parent)")
+
+
+def _describe_regions(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each region's size and box, and on every axis the quantiles at which it could be cut."""
+    shares = literal([slab / SLABS for slab in range(1, SLABS)])
+    figures = {"region_points": "count(*)", "region_weight": "sum(weight)"}
+    for axis in axes:
+        figures |= {
+            f"{axis}_low": f"min({axis})",
+            f"{axis}_high": f"max({axis})",
+            f"{axis}_cuts": f"percentile_approx({axis}, {shares}, {16 * SLABS})",
+        }
+    return materialize_columns(aggregate(points, ["parent", "region"], **figures))
+
+
 def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Move the points of crowded regions into slabs. All others keep their region and get a null ``parent``."""
     # Width is judged on the central three quarters, so that a few wild values don't pick the axis.
-    widest = "array_max(" + array(
+    choices = array(
         f"struct({axis}_cuts[{SLABS - 1 - SLABS // 8}] - {axis}_cuts[{SLABS // 8 - 1}] AS core,"
         f" {axis}_high - {axis}_low AS width, {slot} AS axis, {axis}_high AS top, {axis}_cuts AS cuts)"
         for slot, axis in enumerate(axes)
-    ) + ")"
+    )
     # A region that is only a little too full uses only some of the cuts, so that its tiles aren't tiny.
     stride = f"greatest(1, {SLABS * TILE_POINTS // 2} DIV region_points)"
     plans = project(
-        derive(crowded, widest=widest), "region",
-        _axis="widest.axis", _top="widest.top", _cuts=f"filter(widest.cuts, (cut, i) -> (i + 1) % {stride} = 0)",
+        derive(crowded, widest=f"array_max({choices})"), "region",
+        _axis="widest.axis",
+        _top="widest.top",
+        _cuts=f"filter(widest.cuts, (cut, i) -> (i + 1) % {stride} = 0)",
     )
     # Where a cut falls on the top value, that value gets a slab of its own, so that every division divides.
     slab = "size(filter(_cuts, cut -> cut < _value OR (cut = _top AND cut = _value)))"
