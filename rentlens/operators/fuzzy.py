@@ -3,6 +3,11 @@
 Each text is a set of tokens: character pairs, and digits on their own. A signature is a min-hash sample of
 a few tokens, so alike texts share one of their ``BANDS`` signatures with high probability and unlike texts
 rarely do. An equi-join on signatures proposes pairs, and only those are scored exactly.
+
+Texts that differ only in their numbers, like the houses of one street, are all alike, and no signature could
+tell them apart. A large family of them therefore joins as one text. Within it, a score depends on which of
+the query's digits a member has and on the member's length, so a second equi-join, on sequences of digits,
+finds the best members.
 """
 
 from itertools import chain, pairwise
@@ -12,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.sql import literal
 from rentlens.operators.batches import to_arrays
-from rentlens.operators.frames import aggregate, project
+from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.hashing import scramble
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import lookup_join, reusable
 from rentlens.operators.ranking import top_per_group
 from rentlens.storage import materialize
 
 BANDS = 40
 SIGNATURE_SIZES = (4, 7, 11, 16, 24)
 CROWDED_BUCKET = 2000
+LARGE_FAMILY = 100
+# A number has up to two to the power of its digits subsequences; texts with more digits stay on their own.
+FAMILY_DIGITS = 8
 CONTAINMENT_BONUS = 0.2
 STRONG_SCORE = 80
 SETTLED_SCORE = 90
@@ -56,24 +65,87 @@ def best_matches(queries: DataFrame, texts: DataFrame, count: int, lowest_score:
     Where many texts share a signature, longer signatures are tried first, and a query that already has
     ``count`` excellent matches is spared the crowded buckets. No other query skips any bucket.
     """
-    levels = []
-    for size in SIGNATURE_SIZES:
-        levels.append((size, _by_signature(texts, "text", size)))
-        if aggregate(levels[-1][1], ["signature"], n="count(*)").where(f"n > {CROWDED_BUCKET}").isEmpty():
-            break
+    units, members = _collapse_families(texts, count)
     matches = None
-    for size, signed in reversed(levels):
+    for size, signed in reversed(_signature_levels(units)):
         if matches is not None:
             matches = materialize(matches)
-            queries = queries.join(matches.where(f"rank = {count} AND score >= {SETTLED_SCORE}"), "query", "left_anti")
-        pairs = lookup_join(signed, _by_signature(queries, "query", size), ["signature"], "inner")
-        found = _scored(pairs).where(f"score >= {lowest_score}")
+            settled = matches.where(f"rank = {count} AND score >= {SETTLED_SCORE}")
+            queries = queries.join(settled, "query", "left_anti")
+        proposed = lookup_join(signed, _by_signature(queries, "query", size), ["signature"], "inner")
+        found = _scored(_close_pairs(proposed, members)).where(f"score >= {lowest_score}")
         if matches is not None:
             found = found.unionByName(matches.drop("rank")).distinct()
         matches = top_per_group(found, ["query"], ["score DESC", "text_id"], count)
     return matches.drop("rank")
 
 
+def _collapse_families(texts: DataFrame, count: int) -> tuple[DataFrame, DataFrame | None]:
+    """The texts with each large family as a single row without ``text_id``, and those families' members, if any.
+
+    Members are listed under every subsequence of their ``digits``. Among those that share the same digits with
+    a query, shorter texts score higher, so ``count`` per subsequence are enough.
+    """
+    family = f"IF(length({_digits('text')}) <= {FAMILY_DIGITS}, {_family('text')}, NULL)"
+    named = materialize(derive(texts, family=family))
+    sizes = aggregate(named.where("family IS NOT NULL"), ["family"], family_size="count(*)")
+    large = reusable(sizes.where(f"family_size > {LARGE_FAMILY}"))
+    if large.isEmpty():
+        return named.drop("family"), None
+    marked = lookup_join(named, large, ["family"])
+    single = project(marked.where("family_size IS NULL"), "text", "text_id")
+    listed = project(
+        marked.where("family_size IS NOT NULL"), "family",
+        member="text", member_id="text_id", digits=f"explode({_digit_subsequences('text')})",
+    )
+    members = top_per_group(listed, ["family", "digits"], ["length(member)", "member_id"], count).drop("rank")
+    return single.union(project(large, text="family", text_id="NULL")), materialize(members)
+
+
+def _signature_levels(units: DataFrame) -> list[tuple[int, DataFrame]]:
+    """The texts by signatures of each size, up to the first at which no bucket is crowded."""
+    levels = []
+    for size in SIGNATURE_SIZES:
+        signed = _by_signature(units, "text", size)
+        levels.append((size, signed))
+        if aggregate(signed, ["signature"], n="count(*)").where(f"n > {CROWDED_BUCKET}").isEmpty():
+            break
+    return levels
+
+
+def _close_pairs(proposed: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The distinct proposed pairs that could be strong, with each family replaced by its best members."""
+    compared = f"IF(text_id IS NULL, {_family('query')}, query)"
+    # Every unmatched character costs at most one edit, so pairs with more edits than this cannot be strong.
+    most_edits = f"int((length(query) + length(text)) * {literal(100.1 - STRONG_SCORE)} / 100)"
+    is_close = f"contains(text, {compared}) OR levenshtein({compared}, text, {most_edits}) >= 0"
+    pairs = project(proposed.where(is_close), "query", "text", "text_id").distinct()
+    if members is None:
+        return pairs
+    pairs = materialize(pairs)
+    asked = project(
+        pairs.where("text_id IS NULL"), "query", family="text", digits=f"explode({_digit_subsequences('query')})"
+    )
+    best = project(lookup_join(asked, members, ["family", "digits"], "inner"), "query", "member", "member_id")
+    return pairs.where("text_id IS NOT NULL").union(best.distinct())
+
+
+def _family(text: str) -> str:
+    return f"regexp_replace({text}, '[0-9]+', '0')"
+
+
+def _digits(text: str) -> str:
+    return f"regexp_replace({text}, '[^0-9]+', '')"
+
+
+def _digit_subsequences(text: str) -> str:
+    """An array of all subsequences of the text's digits, the empty one included; many digits go in stretches."""
+    stretches = f"regexp_extract_all({_digits(text)}, '.{{1,{FAMILY_DIGITS}}}', 0)"
+    with_digit = "array_union(found, transform(found, start -> concat(start, digit)))"
+    of_stretch = f"aggregate(split(stretch, ''), array(''), (found, digit) -> {with_digit})"
+    return f"array_union(array(''), flatten(transform({stretches}, stretch -> {of_stretch})))"
+
+
 def _by_signature(frame: DataFrame, column: str, size: int) -> DataFrame:
     """One row per input row and ``signature`` of ``size`` tokens of its text."""
 
@@ -110,9 +182,5 @@ def _scored(pairs: DataFrame) -> DataFrame:
     def scores(queries: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array(map(match_score, queries.to_pylist(), texts.to_pylist()), pa.float64())
 
-    # Every unmatched character costs at most one edit, so pairs with more edits than this cannot be strong.
-    most_edits = f"int((length(query) + length(text)) * {100.1 - STRONG_SCORE}D / 100)"
-    close = pairs.where(f"contains(text, query) OR levenshtein(query, text, {most_edits}) >= 0")
-    distinct = project(close, "query", "text", "text_id").distinct()
     # Marking the function nondeterministic keeps Spark from evaluating it again for each filter on it.
-    return distinct.withColumn("score", scores.asNondeterministic()("query", "text"))
+    return pairs.withColumn("score", scores.asNondeterministic()("query", "text"))

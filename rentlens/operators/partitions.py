@@ -68,7 +68,9 @@ def reduce_partitions(
     summaries, remaining = derive(summaries, part=f"bigint(spark_partition_id() % {parts})"), parts
     while remaining > 1:
         remaining = math.ceil(remaining / FAN_IN)
-        groups = derive(summaries, parent=f"part DIV {FAN_IN}").groupBy("key", "parent")
+        tasks = max(remaining, frame.sparkSession.sparkContext.defaultParallelism)
+        siblings = derive(summaries, parent=f"part DIV {FAN_IN}").repartition(tasks, "key", "parent")
+        groups = siblings.groupBy("key", "parent")
         summaries = groups.applyInArrow(merge_level(remaining == 1), "key string, payload binary, part bigint")
     return {key: result for key, [result] in _by_key(summaries.toArrow()).items()}
 

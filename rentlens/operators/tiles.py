@@ -1,8 +1,11 @@
 """Cutting points into tiles of bounded size, so that spatial joins stay local however the points crowd.
 
 A region with too many points is cut into slabs at the quantiles of its widest axis, and so on until each
-piece is a tile. Each level of regions is a table of bounding boxes. Probes go down by one equi-join per level,
-dropping the boxes that are out of reach, and meet the points of the remaining tiles in bounded groups.
+piece is a tile. Strays far from the region's core, such as buildings placed at (0, 0), get slabs of their own;
+left among the others, they would stretch every box until none could be ruled out.
+
+Each level of regions is a table of bounding boxes. Probes go down by one equi-join per level, dropping the
+boxes that are out of reach, and meet the points of the remaining tiles in bounded groups.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rentlens.functions.sql import array, literal
+from rentlens.functions.sql import array, first_match, literal
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.joins import is_known_small, lookup_join
 from rentlens.operators.ranking import first_per_group
@@ -147,25 +150,35 @@ def _describe_regions(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     return materialize_columns(aggregate(points, ["parent", "region"], **figures))
 
 
-def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Move the points of crowded regions into slabs. All others keep their region and get a null ``parent``."""
-    # Width is judged on the central three quarters, so that a few wild values don't pick the axis.
+def _plan_cuts(crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """For each region, the ``_axis`` and ``_cuts`` of its slabs, and on every axis the fences that strays lie beyond.
+
+    The core is the central three quarters on each axis. The fences stand as far outside it as it is wide.
+    """
+    core_low, core_high = f"_cuts[{SLABS // 8 - 1}]", f"_cuts[{SLABS - 1 - SLABS // 8}]"
     choices = array(
-        f"struct({axis}_cuts[{SLABS - 1 - SLABS // 8}] - {axis}_cuts[{SLABS // 8 - 1}] AS core,"
-        f" {axis}_high - {axis}_low AS width, {slot} AS axis, {axis}_high AS top, {axis}_cuts AS cuts)"
+        f"struct({axis}{core_high} - {axis}{core_low} AS core, {axis}_high - {axis}_low AS width,"
+        f" {slot} AS axis, {axis}_high AS top, {axis}_cuts AS cuts)"
         for slot, axis in enumerate(axes)
     )
     # A region that is only a little too full uses only some of the cuts, so that its tiles aren't tiny.
     stride = f"greatest(1, {SLABS * TILE_POINTS // 2} DIV region_points)"
-    plans = project(
+    return project(
         derive(crowded, widest=f"array_max({choices})"), "region",
         _axis="widest.axis",
         _top="widest.top",
         _cuts=f"filter(widest.cuts, (cut, i) -> (i + 1) % {stride} = 0)",
+        **{f"_{axis}_from": f"{axis}{core_low} - widest.core" for axis in axes},
+        **{f"_{axis}_to": f"{axis}{core_high} + widest.core" for axis in axes},
     )
+
+
+def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Move the points of crowded regions into slabs. All others keep their region and get a null ``parent``."""
+    strays = {f"{axis} NOT BETWEEN _{axis}_from AND _{axis}_to": SLABS + slot for slot, axis in enumerate(axes)}
     # Where a cut falls on the top value, that value gets a slab of its own, so that every division divides.
-    slab = "size(filter(_cuts, cut -> cut < _value OR (cut = _top AND cut = _value)))"
-    planned = derive(lookup_join(points, plans, ["region"]), _value=f"{array(axes)}[_axis]")
+    slab = first_match(strays, "size(filter(_cuts, cut -> cut < _value OR (cut = _top AND cut = _value)))")
+    planned = derive(lookup_join(points, _plan_cuts(crowded, axes), ["region"]), _value=f"{array(axes)}[_axis]")
     return project(
         planned, *(name for name in points.columns if name not in ("parent", "region")),
         parent="IF(_cuts IS NULL, NULL, region)",

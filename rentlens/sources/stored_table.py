@@ -55,8 +55,7 @@ class StoredTable:
 
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``frame`` the whole table, and return it read back."""
-        previous = self._newest()
-        self._publish(frame, previous, [], previous and previous["batch_id"], partition_by)
+        self._publish(frame, self._newest(), [], None, partition_by)
         return self.read()
 
     def add(self, frame: DataFrame, batch_id: int | None = None) -> None:
@@ -79,6 +78,8 @@ class StoredTable:
         partition_by: Sequence[str] = (),
     ) -> None:
         number = previous["number"] + 1 if previous else 1
+        if previous and batch_id is None:
+            batch_id = previous["batch_id"]
         part = f"part-{number:08d}-{uuid.uuid4().hex[:8]}"
         frame.write.parquet(f"{self.path}/{part}", partitionBy=list(partition_by) or None)
         version = {

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from difflib import SequenceMatcher
 
+import pytest
+
 from rentlens.functions.address import normalize_address
 from rentlens.operators import fuzzy
 from rentlens.operators.frames import project
@@ -71,7 +73,23 @@ def test_search_finds_nearly_all_strong_hits(spark, data_dir, tables):
     assert (wanted & returned).total() >= 0.93 * wanted.total()
 
 
-def test_a_crowded_street_and_a_repeated_address(spark, monkeypatch):
+def test_a_long_street_gives_its_best_numbers(spark):
+    generator = random.Random(11)
+    addresses = [f"{number} harborview rd" for number in generator.sample(range(1, 99_999), 3000)]
+    spellings = ("harborview rd", "harborveiw rd", "harbrview rd")
+    queries = [f"{generator.randrange(1, 99_999)} {spellings[n % 3]}" for n in range(45)] + ["harborview rd"]
+    found = to_pandas(search_addresses(searches_of(spark, queries), records_of(spark, addresses)))
+    wanted = Counter(
+        (search, score)
+        for search, query in enumerate(queries, 1)
+        for score in sorted(fuzzy.match_score(query, address) for address in addresses)[-10:]
+    )
+    assert (wanted & Counter(zip(found["search_id"], found["score"], strict=True))).total() >= 0.95 * wanted.total()
+
+
+@pytest.mark.parametrize("large_family", [100, 1000], ids=["as_a_family", "by_longer_signatures"])
+def test_a_crowded_street_and_a_repeated_address(spark, monkeypatch, large_family):
+    monkeypatch.setattr(fuzzy, "LARGE_FAMILY", large_family)
     monkeypatch.setattr(fuzzy, "CROWDED_BUCKET", 150)
     records = records_of(
         spark, ["7 Quay Wharf"] * 30 + [f"{number} Harborview Rd" for number in range(100, 400)] + ["", None]

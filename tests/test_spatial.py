@@ -6,7 +6,7 @@ import pytest
 
 from rentlens.features.geospatial import NeighborCounts
 from rentlens.operators import tiles
-from rentlens.operators.frames import aggregate, totals
+from rentlens.operators.frames import aggregate, project, totals
 from rentlens.operators.neighbors import nearest_neighbors
 from rentlens.serving.comparables import portfolio_comparables
 from tests.helpers import column, table_of, to_pandas
@@ -80,6 +80,16 @@ def test_nearest_neighbors_equal_brute_force(spark, small_tiles):
     assert found == expected
 
 
+def test_strays_do_not_stretch_the_other_tiles(spark, small_tiles):
+    generator = np.random.default_rng(10)
+    far_out = np.where(np.arange(2000) % 20 == 0, 50.0, 0.0)
+    points = spark.createDataFrame(pa.table({"x": generator.random(2000), "y": far_out, "weight": np.ones(2000, int)}))
+    tiling = tiles.Tiling.build(points, "xy")
+    probe = project(spark.range(1), x="0.5D", y="50D", region=tiles.root_region())
+    met = tiling.points.join(tiling.tiles_in_reach(probe, "10"), "region", "left_semi")
+    assert totals(met, n="count(*)", lowest_y="min(y)") == {"n": 100, "lowest_y": 50}
+
+
 def test_copies_of_a_building_are_each_others_neighbors(spark):
     copies = table_of(spark, "property_records", [{"market_name": "A", "rba": 100.0}] * 6 + [{"market_name": "B"}, {}])
     found = to_pandas(
