@@ -13,7 +13,7 @@ BROADCAST_BYTES = 32 << 20
 # Spark's size estimates know nothing of compression or exploded arrays, so they are trusted only with this margin.
 ESTIMATE_MARGIN = 32
 HOT_KEY_SHARE = 0.001
-SALTS = 256
+FEWEST_SALTS = 256
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,17 +35,18 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
 
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffle join that spreads each frequent key of ``facts``, null included, over ``SALTS`` tasks.
+    """A shuffle join that spreads each frequent key of ``facts``, null included, over all tasks.
 
     A frequent-items sketch names at most 1 / ``HOT_KEY_SHARE`` keys; only their table rows are copied.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, on))})"
     frequent = project(facts, key=key_hash).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = one_of(key_hash, frequent)
-    spread = derive(facts, _salt=f"IF({is_hot}, pmod(spark_partition_id(), {SALTS}), 0)")
+    salts = max(FEWEST_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = derive(facts, _salt=f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0)")
     # Equal keys hash alike only if they have the same type.
     typed = derive(table, **{key: f"CAST({quoted(key)} AS {dict(facts.dtypes)[key]})" for key in on})
-    copies = derive(typed, _salt=f"explode(sequence(0, IF({is_hot}, {SALTS - 1}, 0)))")
+    copies = derive(typed, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

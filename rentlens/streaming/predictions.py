@@ -1,5 +1,9 @@
 """Streaming jobs that price arriving requests and watch arriving predictions."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -66,7 +70,8 @@ def monitor_accuracy(predictions: DataFrame, records: DataFrame, output: Output)
             weeks = aggregate(both, _WEEK_KEY, **{name: f"sum({name})" for name in _WEEK_SUMS})
         table.add(weeks, batch_id)
 
-    first_deliveries = predictions.drop("split").dropDuplicates(["prediction_id"])
+    needed = predictions.drop("split")
+    first_deliveries = needed.mapInArrow(_drop_local_copies, needed.schema).dropDuplicates(["prediction_id"])
     return for_each_batch(first_deliveries, output, "weekly_accuracy", store)
 
 
@@ -78,5 +83,12 @@ def weekly_accuracy(output: Output) -> DataFrame:
     )
 
 
+def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming de-duplication has no partial step, so a flood of one prediction would all reach one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["prediction_id"], return_index=True)
+        yield batch.take(firsts)
+
+
 def _week_table(output: Output) -> StoredTable:
     return output.table("weekly_accuracy", _WEEK_KEY)
