@@ -73,7 +73,7 @@ def create_splits_job(
     The stored table ``splits`` has one folder per split. Nothing is written if two splits share an address.
     """
     output = Output(spark, output_dir)
-    cleaned = clean_listings(Tables(spark, data_dir).as_stored("listing_exports"))
+    cleaned = clean_listings(fill_cluster(Tables(spark, data_dir).as_stored("listing_exports")))
     dropped = useless_columns(cleaned, target)
     listings = split_listings(cleaned.drop(*dropped), target, shares, seed)
     require_disjoint(listings)
