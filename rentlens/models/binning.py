@@ -18,6 +18,7 @@ from rentlens.storage import materialize
 EDGE_SAMPLE_ROWS = 4096
 FEWEST_PARTITION_ROWS = 3000
 MOST_PARTITION_ROWS = 250_000
+MOST_PARTITION_CODES = 48 << 20
 NO_FOLD = 0
 
 
@@ -97,7 +98,8 @@ class BinnedRows:
 
         fold = "fold" if "fold" in train.columns else str(NO_FOLD)
         coded = project(train.withColumn("codes", encode("features")), "label", "codes", key="property_id", fold=fold)
-        partitions = task_count(train.sparkSession, labels["rows"], FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS)
+        most_rows = min(MOST_PARTITION_ROWS, MOST_PARTITION_CODES // bins.width)
+        partitions = task_count(train.sparkSession, labels["rows"], FEWEST_PARTITION_ROWS, most_rows)
         frame = materialize(coded.repartition(partitions, "key"))
         return cls(frame, bins, labels["rows"], partitions, labels["lowest"], labels["highest"])
 

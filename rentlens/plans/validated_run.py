@@ -95,12 +95,11 @@ class _Run:
         table = materialize_columns(table)
         train = table.where(IS_TRAIN)
         audited = [name for name in table.columns if name not in _NOT_LISTING_DATA]
-        feature_findings, (predictions, model_findings) = run_together(
+        _, (predictions, model_findings) = run_together(
             records.sparkSession,
-            lambda: self._check(lambda: audit_listings(train, audited)),
+            lambda: self._file(train.count(), self._check(lambda: audit_listings(train, audited))),
             lambda: self._train(assemble_rent_matrix(records, pipeline, table)),
         )
-        self._file(train.count(), feature_findings)
         self._file(predictions.where(IS_TRAIN).count(), model_findings)
         errors = _val_errors(predictions.where(IS_VAL), records)
         self._file(errors["overall"]["n"], [], val_mae=errors["overall"]["mae"], **errors)

@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -66,6 +67,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def run_all(spark: SparkSession, queries: Iterable[Callable], data_dir: str) -> dict[Callable, Future[pa.Table]]:
+    """Run small queries side by side. Each one's ``result()`` gives its rows, or raises its own error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda plan: plan(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -10,7 +10,7 @@ from rentlens.plans import accuracy, features, listings, opportunities, serving
 from rentlens.session import JOB_SETTINGS, apply_job_settings
 from rentlens.sources.tables import TABLE_TYPES
 from rentlens.storage import materialize, shared_root
-from tests.helpers import plan_of, write_tables
+from tests.helpers import plan_of, run_all, write_tables
 from tests.test_queries_match_sql import STATEMENTS
 
 ROW_BY_ROW = [
@@ -50,7 +50,7 @@ def test_the_latest_prediction_is_picked_before_the_shuffle(spark, data_dir):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, **dict.fromkeys(TABLE_TYPES, ()))
-    sizes = {query.__name__: query(spark, data_dir).count() for query in STATEMENTS}
+    sizes = {query.__name__: found.result().num_rows for query, found in run_all(spark, STATEMENTS, data_dir).items()}
     assert {name: size for name, size in sizes.items() if size} == ROWS_WITHOUT_DATA
 
 
