@@ -17,7 +17,7 @@ from rentlens.columns import IS_TRAIN, IS_VAL, SEED
 from rentlens.features.scaling import element_moments
 from rentlens.operators.batches import pack_rows, to_numpy, unpack_rows
 from rentlens.operators.frames import project, totals
-from rentlens.operators.partitions import reduce_partitions, task_count
+from rentlens.operators.partitions import for_many_passes, reduce_partitions, task_count
 from rentlens.storage import materialize
 
 FEWEST_SHARD_ROWS = 700
@@ -74,7 +74,7 @@ def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, li
     means, deviations = element_moments(train, "features")
     sizes = [len(means), *settings.hidden, 1]
     partitions = task_count(rows.sparkSession, labels["rows"], FEWEST_SHARD_ROWS, MOST_SHARD_ROWS)
-    shards = _scaled_shards(rows, means, deviations, partitions)
+    shards = for_many_passes(_scaled_shards(rows, means, deviations, partitions), labels["rows"])
 
     def run_pass(state: np.ndarray, number: int, rate: float) -> dict:
         """Measure the val loss of ``state``, and train it for one more pass, in a single Spark job."""
@@ -102,6 +102,7 @@ def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, li
             # The pass that was trained ahead used the old rate, so it is made again.
             rate /= 2
             upcoming = run_pass(state, len(history), rate)
+    shards.unpersist()
     return Network(sizes, best_weights.tolist(), means, deviations), history
 
 

@@ -19,7 +19,7 @@ from rentlens.models.trees import outputs, pruned
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.sampling import with_folds
 from rentlens.session import run_together
-from rentlens.storage import materialize
+from rentlens.storage import materialize, materialize_columns
 
 Settings = TypeVar("Settings", ForestSettings, BoostSettings)
 # Boosted candidates that share their passes. Each row carries one prediction per candidate and fold.
@@ -58,8 +58,9 @@ def balanced_grid(base: Settings, **pairs: Sequence) -> list[Settings]:
 
 
 def deal_folds(train: DataFrame, folds: int) -> DataFrame:
-    """Matrix rows with their ``fold``, ready for repeated use."""
-    return materialize(with_folds(train, "property_id", folds))
+    """Matrix rows with their ``fold``, ready for repeated use. Only their keys are sorted for the deal."""
+    dealt_keys = materialize_columns(with_folds(project(train, "property_id"), "property_id", folds))
+    return materialize(train.join(dealt_keys, "property_id"))
 
 
 def held_out_predictions(dealt: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:

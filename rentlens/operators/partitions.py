@@ -13,6 +13,7 @@ from rentlens.operators.frames import derive
 from rentlens.operators.joins import estimated_bytes
 
 FAN_IN = 16
+CACHE_ABOVE_ROWS = 100_000
 COLLECT_BYTES = 16 << 20
 SMALL_BYTES_PER_CORE = 2 << 20
 
@@ -29,6 +30,11 @@ def fill_cluster(frame: DataFrame, source: DataFrame | None = None) -> DataFrame
     return frame.repartition(cores) if is_small else frame
 
 
+def for_many_passes(frame: DataFrame, rows: int) -> DataFrame:
+    """A checkpointed frame, cached unless its ``rows`` are so few that reading them is faster. Unpersist it after."""
+    return frame.persist() if rows > CACHE_ABOVE_ROWS else frame
+
+
 def reduce_partitions(
     frame: DataFrame,
     summarize: Callable[[pa.Table], Iterable[tuple[Hashable, Any]]],

@@ -89,6 +89,7 @@ def test_boosted_trees_are_the_same_however_their_work_is_divided(rows, binned,
     models = [(settings, NO_FOLD) for settings in (robust, BoostSettings(rounds=2), replace(robust, loss="squared"))]
     expected = fit_boosted_folds(binned, models)
     monkeypatch.setattr(boosting, "SETTLE_EVERY", 4)
+    monkeypatch.setattr(partitions, "CACHE_ABOVE_ROWS", 0)
     monkeypatch.setattr(partitions, "COLLECT_BYTES", 50_000)
     for whole, divided in zip(expected, fit_boosted_folds(scattered(binned), models), strict=True):
         np.testing.assert_array_equal(predictions(whole, rows), predictions(divided, rows))
