@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from rentlens.columns import SEED
 from rentlens.models.binning import NO_FOLD, BinnedRows, Bins, Block, rounded_to
 from rentlens.models.ensemble import BUNDLE_BYTES, TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
-from rentlens.models.histograms import SPLIT, Histogram, best_splits, from_wire, merge, tally, to_wire
+from rentlens.models.histograms import (
+    SPLIT, WIRE_BYTES_PER_CELL, Histogram, best_splits, from_wire, merge_wired, tally, to_wire,
+)
 from rentlens.models.trees import NODE, decoded, is_leaf, leaves, leaves_of, with_splits
 from rentlens.operators.frames import derive
 from rentlens.operators.hashing import scramble, uniform
@@ -38,7 +40,6 @@ NODES_PER_MERGE = 64
 FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda width: width / 3, "all": float}
 # The bootstrap draws each row a Poisson(1) number of times; this is the distribution function.
 _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
-_CELL_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -188,9 +189,9 @@ def _split_heavy_nodes(
                 yield (slot, group), to_wire(Histogram(*(values[start : start + size] for values in histogram)))
 
     splits = reduce_partitions(
-        data.frame, tally_partition, lambda histograms: to_wire(merge(histograms)),
-        lambda key, total: growers[key[0]].choose(from_wire(total)),
-        parts=data.partitions, summary_bytes=sum(map(np.count_nonzero, heavy)) * data.bins.cells * _CELL_BYTES,
+        data.frame, tally_partition, merge_wired, lambda key, total: growers[key[0]].choose(from_wire(total)),
+        parts=data.partitions,
+        summary_bytes=sum(map(np.count_nonzero, heavy)) * data.bins.cells * WIRE_BYTES_PER_CELL,
     )
     shared.unpersist()
     return splits

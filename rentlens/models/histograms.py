@@ -15,6 +15,7 @@ SPLIT = np.dtype([
     ("node", "<i8"), ("value", "<f8"), ("gain", "<f8"), ("feature", "<i8"), ("code", "<i8"),
     ("child_weights", "<f8", 2), ("child_values", "<f8", 2),
 ])
+WIRE_BYTES_PER_CELL = 16
 
 
 class Histogram(NamedTuple):
@@ -44,12 +45,6 @@ def tally(keys: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> Histogram:
     return Histogram(keys[ends][occupied], weights[occupied], sums[occupied])
 
 
-def merge(histograms: Sequence[Sequence[np.ndarray]]) -> Histogram:
-    """The histogram of all the rows behind ``histograms``."""
-    keys, weights, sums = (np.concatenate(arrays) for arrays in zip(*histograms, strict=True))
-    return tally(keys.astype(np.int64), weights, sums)
-
-
 def to_wire(histogram: Histogram) -> tuple[np.ndarray, ...]:
     """A histogram with whole weights as plain arrays of the narrowest types, to be sent between tasks."""
     keys, weights = (values.astype(np.min_scalar_type(int(values.max(initial=0)))) for values in histogram[:2])
@@ -62,6 +57,11 @@ def from_wire(arrays: Sequence[np.ndarray]) -> Histogram:
     return Histogram(keys.astype(np.int64), weights.astype(float), sums)
 
 
+def merge_wired(histograms: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The histogram of all the rows behind ``histograms``, packed by ``to_wire`` as they are."""
+    return to_wire(tally(*from_wire([np.concatenate(arrays) for arrays in zip(*histograms, strict=True)])))
+
+
 def best_splits(
     histogram: Histogram, bins: Bins, min_leaf: int, l1: float = 0, l2: float = 0, usable: np.ndarray | None = None
 ) -> np.ndarray:

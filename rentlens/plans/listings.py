@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.audits.splits import by_labeling, market_shares, profile_splits
 from rentlens.columns import CATEGORY_COLUMNS, DOUBLE_COLUMNS, SEED, SPLIT_SHARES, TEXT_NUMBER_COLUMNS, YEAR_COLUMNS
 from rentlens.operators.frames import as_records, conform, derive, project
-from rentlens.operators.partitions import fill_cluster
 from rentlens.operators.profile import approximate_profile
 from rentlens.preparation.cleaning import clean_listings, parse_listings, prune_profile, table_summary
 from rentlens.preparation.duplicates import repeated_addresses
@@ -57,7 +56,7 @@ def clean_listings_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns the columns that cleaning changes, read back from the table.
     """
     output = Output(spark, output_dir)
-    exports = fill_cluster(Tables(spark, data_dir).as_stored("listing_exports"))
+    exports = Tables(spark, data_dir).as_stored("listing_exports")
     stored = output.table("clean_listings").replace(clean_listings(exports))
     output.write_json("clean_listings_summary", **table_summary(stored))
     changed = (*TEXT_NUMBER_COLUMNS, *CATEGORY_COLUMNS)
@@ -73,11 +72,12 @@ def create_splits_job(
     The stored table ``splits`` has one folder per split. Nothing is written if two splits share an address.
     """
     output = Output(spark, output_dir)
-    cleaned = clean_listings(fill_cluster(Tables(spark, data_dir).as_stored("listing_exports")))
-    dropped = useless_columns(cleaned, target)
-    listings = split_listings(cleaned.drop(*dropped), target, shares, seed)
+    cleaned = clean_listings(Tables(spark, data_dir).as_stored("listing_exports"))
+    dropped, listings = run_together(
+        spark, lambda: useless_columns(cleaned, target), lambda: split_listings(cleaned, target, shares, seed)
+    )
     require_disjoint(listings)
-    stored = output.table("splits").replace(listings, partition_by=["split"])
+    stored = output.table("splits").replace(listings.drop(*dropped), partition_by=["split"])
     labeled = by_labeling(stored, ["split"])
     run_together(
         spark,
