@@ -9,7 +9,7 @@ from rentlens.functions.numeric import equal_width_bin, is_finite
 from rentlens.functions.opportunity import distress_signs, opportunity_score, value_add_signs
 from rentlens.functions.sql import literal
 from rentlens.operators.frames import aggregate, conform, derive, local_table, project, totals
-from rentlens.operators.ranking import over, top_per_group
+from rentlens.operators.ranking import over, top_per_group, with_rank
 from rentlens.session import as_of
 
 BEST_FIRST = ("score DESC", "property_id")
@@ -91,7 +91,7 @@ def market_summary(scores: DataFrame, records: DataFrame) -> DataFrame:
         placed, ["market_name"], n="count(*)", **means,
         best_property_id="min(struct(-score, property_id)).property_id", best_score="max(score)",
     )
-    ranked = derive(markets, rank=f"row_number() {over([], ['mean_score DESC', 'market_name'])}")
+    ranked = derive(with_rank(markets, [], ["mean_score DESC", "market_name"]), rank="int(rank)")
     return project(ranked, "market_name", "n", *means, "rank", "best_property_id", "best_score")
 
 
