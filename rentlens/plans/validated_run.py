@@ -105,8 +105,12 @@ class _Run:
         self._file(errors["overall"]["n"], [], val_mae=errors["overall"]["mae"], **errors)
 
     def _train(self, matrix: ModelMatrix) -> tuple[DataFrame, list[Finding]]:
+        """The forest's train and val predictions, and the findings about it. Having nothing to learn from is one."""
+        rows = matrix.rows.where(f"{IS_TRAIN} OR {IS_VAL}")
+        if matrix.train.isEmpty():
+            return derive(rows, predicted="double(NULL)"), [Finding("empty_table", "train", "error", 0.0)]
         forest = fit_forest(matrix.train, CHECKED_FOREST)
-        predictions = materialize(forest.predict(matrix.rows.where(f"{IS_TRAIN} OR {IS_VAL}")).drop("features"))
+        predictions = materialize(forest.predict(rows).drop("features"))
         return predictions, self._check(lambda: audit_model(predictions, forest.importances(matrix.names)))
 
     def _check(self, audit: Callable[[], list[Finding]]) -> list[Finding]:

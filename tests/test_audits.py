@@ -159,6 +159,14 @@ def test_leakage_stops_a_run_and_other_errors_do_not(spark, data_dir, output, na
     assert len(reports.read_json("error_analysis")["worst_markets"]) == 5
 
 
+def test_a_run_without_train_rows_fails_its_stages_but_goes_on(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, property_records=[{"split": "val", "rent": 10.0}])
+    stages = rows_by(validated_training_run(spark, data_dir), "labeling", "stage_no")
+    assert [stages["split", number]["status"] for number in (3, 4, 5)] == ["failed", "failed", "passed"]
+    assert (stages["split", 5]["input_rows"], stages["split", 5]["val_mae"]) == (1, None)
+    assert stages["legacy_split", 5]["input_rows"] == 0
+
+
 def test_leakage_gives_a_failing_exit_status(spark, tmp_path):
     rows = [{"split": split, "property_address": "1 Elm St", "rent": 10.0} for split in ("train", "val")]
     assert main(
