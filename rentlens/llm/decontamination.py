@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.texts import (
-    Words, annotate, clean_text, find_sorted, owners_of, ranges, spare_name, split_words, utf8_bytes,
+    Words, annotate, clean_text, distinct_pairs, find_sorted, owners_of, ranges, spare_name, split_words, utf8_bytes,
 )
 from rentlens.operators.frames import totals
 from rentlens.operators.hashing import scramble
@@ -136,7 +136,7 @@ def _index_windows(item_ids: pa.Array, texts: pa.Array, window: int) -> WindowSe
             break
     named = item_ids.dictionary_encode()
     items = named.indices.fill_null(-1).to_numpy()[owners]
-    slots, items = _distinct_pairs(slots[items >= 0], items[items >= 0])
+    slots, items = distinct_pairs(slots[items >= 0], items[items >= 0])
     item_bounds = np.searchsorted(slots, np.arange(len(distinct) + 1))
     return WindowSet(
         encoded.dictionary, seed, frozenset(np.unique(lengths).tolist()), distinct, rows[examples],
@@ -189,9 +189,9 @@ def _occurrences(words: Words, windows: WindowSet) -> tuple[np.ndarray, np.ndarr
 
 
 def _items_per_text(words: Words, firsts: np.ndarray, slots: np.ndarray, windows: WindowSet) -> pa.ListArray:
-    texts, slots = _distinct_pairs(np.searchsorted(words.bounds, firsts, "right") - 1, slots)
+    texts, slots = distinct_pairs(np.searchsorted(words.bounds, firsts, "right") - 1, slots)
     sizes = windows.item_bounds[slots + 1] - windows.item_bounds[slots]
-    texts, items = _distinct_pairs(np.repeat(texts, sizes), windows.items[ranges(windows.item_bounds[slots], sizes)])
+    texts, items = distinct_pairs(np.repeat(texts, sizes), windows.items[ranges(windows.item_bounds[slots], sizes)])
     offsets = np.searchsorted(texts, np.arange(len(words.bounds))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, windows.item_ids.take(items))
 
@@ -210,7 +210,3 @@ def _locate_words(texts: pa.Array, words: Words, chosen: np.ndarray) -> pa.ListA
 
 def _place_factors(seed: int, window: int) -> np.ndarray:
     return scramble(np.arange(window), seed)
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique((left.astype(np.int64) << 32) + right), 1 << 32)

@@ -117,6 +117,18 @@ def pack_documents(docs: DataFrame, layout: Layout = Layout(), tokenizer_path: s
     return stored.where("NOT is_leftover").unionByName(merged).drop("is_leftover")
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of ``pack_documents``, with the CRC-32 of the bytes that it takes up in its sequence."""
+    width = TOKEN_TYPE.itemsize
+    checksum = f"crc32(substring(tokens, int({width} * piece.offset + 1), int({width} * piece.length)))"
+    with_checksums = f"transform(pieces, piece -> named_struct('piece', piece, 'crc', {checksum}))"
+    listed = sequences.selectExpr("sequence_id", f"inline({with_checksums})")
+    return listed.selectExpr(
+        "piece.doc_id", "piece.start", "piece.length", "crc AS ids_crc32", "piece.doc_tokens",
+        "sequence_id", "piece.offset",
+    )
+
+
 def best_fit(pieces: Iterable[Piece], layout: Layout, open_windows: int) -> Iterator[Window]:
     """Pack a stream of pieces with at most ``open_windows`` windows open. Those still open at the end come last."""
     windows: list[Window] = []

@@ -71,3 +71,13 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
     """Write ``assign_shards`` to the new folder ``path``, as Parquet with one subfolder per shard."""
     assign_shards(rows, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _next_draw(draw: Column) -> Column:
+    """``draw * MULTIPLIER + 1`` modulo 2^64. It is built from 32-bit halves because ANSI mode forbids overflow."""
+    upper_factor = (MULTIPLIER + (1 << 31)) >> 32
+    lower_factor = MULTIPLIER - (upper_factor << 32)
+    upper, lower = F.shiftright(draw, 32), draw.bitwiseAND(_LOW_HALF)
+    bottom = lower * lower_factor + 1
+    crossed = (upper * lower_factor).bitwiseAND(_LOW_HALF) + (lower * upper_factor).bitwiseAND(_LOW_HALF)
+    return F.shiftleft(crossed + F.shiftright(bottom, 32), 32).bitwiseOR(bottom.bitwiseAND(_LOW_HALF))

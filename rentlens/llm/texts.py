@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,13 @@ ASCII_SPACES = b" \t\n\v\f\r"
 BETWEEN_SPACES = bytes(byte not in ASCII_SPACES for byte in range(256))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the session has a limit of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4 * SLICE_BYTES)
+
+
 def clean_text(name: str = "text") -> Column:
     """A text column as valid UTF-8 that is never null."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
@@ -63,12 +70,12 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which texts begin and end."""
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
-    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
-    if not bounds[-1]:
-        return np.empty(0, np.uint8), bounds
-    first = np.frombuffer(offsets, np.int64)[texts.offset]
-    return np.frombuffer(data, np.uint8)[first : first + bounds[-1]], bounds
+    if not pc.sum(pc.binary_length(texts)).as_py():
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    _, offsets, data = texts.buffers()
+    offset_type = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(offsets, offset_type, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 class Words(NamedTuple):
@@ -142,3 +149,9 @@ def find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     is_found = places < len(ordered)
     is_found[is_found] = ordered[places[is_found]] == wanted[is_found]
     return is_found, places[is_found]
+
+
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of non-negative 32-bit numbers, in ascending order."""
+    packed = np.sort((left.astype(np.int64) << 32) + right)
+    return np.divmod(packed[np.diff(packed, prepend=-1) > 0], 1 << 32)

@@ -5,13 +5,14 @@ are small and indexed, and both ``doc_id`` and the token positions ascend, so a
 pages. ``parts/`` has one row per file, with the number of ids in the files before it.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.texts import clean_text, in_slices
@@ -131,3 +132,13 @@ def write_token_store(
     parts = project(sizes, "part", part_start="sum(size) OVER (ORDER BY part) - size", part_stop="part_start + size")
     parts.write.parquet(f"{path}/parts")
     return TokenStore(spark, path)
+
+
+def ids_checksum(tokens: str) -> Column:
+    """The CRC-32 of a list column of ids, taken as little-endian unsigned 32-bit integers."""
+
+    def checksums(lists: pa.Array) -> pa.Array:
+        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in zip(bounds, bounds[1:])], pa.int64())
+
+    return F.arrow_udf(checksums, "bigint")(tokens)
