@@ -10,6 +10,7 @@ from rentlens.llm.decontamination import find_contamination
 from rentlens.llm.embedding_dedup import embedding_groups
 from rentlens.llm.language_id import identify_language, learn_profiles
 from rentlens.llm.packing import list_pieces, pack_documents
+from rentlens.llm.quality import rate_quality
 from rentlens.llm.sharding import assign_shards, shard_of
 from rentlens.llm.simhash import near_duplicate_groups
 from rentlens.llm.texts import limit_batches
@@ -75,6 +76,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_pieces(pack_documents(_documents(spark, data_dir)))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its perplexity under a model of the good ones, and say whether its language keeps it."""
+    return rate_quality(_documents(spark, data_dir, "lang"), read_table(spark, data_dir, "labels"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and list what reading it back gives for each."""
     store = write_token_store(read_table(spark, data_dir, "documents"), output_dir or new_folder(spark, "tokens"))
