@@ -43,7 +43,8 @@ _SHAPE_MARKS = bytes.maketrans(
 class Vocabulary(NamedTuple):
     """The shapes and the words that have ids of their own, in that order.
 
-    ``spellings`` has the number of other words, plus one, of ``RARE_SHAPE`` and then of each of the ``shapes``.
+    ``spellings`` has the number of words, plus one, that ``RARE_SHAPE`` and then each of the ``shapes`` stands for.
+    A rare shape could be anything, so it stands for as many words as were seen in all.
     """
 
     shapes: pa.Array
@@ -193,10 +194,9 @@ def _learn_vocabulary(texts: DataFrame, word_count: int, shape_count: int) -> Vo
     words = [row.word for row in counts.orderBy(F.desc("count"), "word").take(word_count)]
     others = aggregate(counts.where(f"NOT {one_of('word', words)}"), ["shape"], count="sum(count)", words="count(*)")
     shapes = others.orderBy(F.desc("count"), "shape").take(shape_count)
-    spellings = [row.words for row in shapes]
     return Vocabulary(
         pa.array([row.shape for row in shapes], pa.large_string()), pa.array(words, pa.large_string()),
-        1 + np.array([counts.count() - len(words) - sum(spellings), *spellings]),
+        1 + np.array([counts.count(), *(row.words for row in shapes)]),
     )
 
 
