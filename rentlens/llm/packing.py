@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.llm.texts import clean_text, in_slices
-from rentlens.llm.tokens import Encoder, share_tokenizer
+from rentlens.llm.tokens import shared_encoder
 from rentlens.storage import new_folder
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -90,10 +90,10 @@ def pack_documents(docs: DataFrame, layout: Layout = Layout(), tokenizer_path: s
     id. Other columns are ignored, and an empty table has no sequences. Only leftover windows are shuffled.
     """
     spark = docs.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    encoder = shared_encoder(spark, layout.end_id, tokenizer_path)
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = Encoder(tokenizer.value, layout.end_id)
+        encode = encoder()
         for batch in in_slices(batches):
             ids, bounds = encode(batch["text"])
             for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):

@@ -90,14 +90,18 @@ class Words(NamedTuple):
         return owners_of(np.diff(self.bounds))
 
 
-def split_words(texts: pa.Array, byte_kinds: bytes = BETWEEN_SPACES) -> Words:
-    """Cut texts into runs of bytes of one kind; kind 0 separates words. Positions count bytes from the first text."""
+def split_words(texts: pa.Array, word_bytes: bytes = BETWEEN_SPACES, cuts: np.ndarray | None = None) -> Words:
+    """Cut texts into the runs of bytes that the table ``word_bytes`` marks with 1, and also before the bytes ``cuts``.
+
+    Positions count bytes from the start of the first text.
+    """
     data, text_bounds = utf8_bytes(texts)
-    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
-    previous = np.concatenate([np.zeros(1, np.uint8), kinds])
-    previous[text_bounds] = 0
-    is_kept = kinds != 0
-    begins = is_kept & (kinds != previous[:-1])
+    is_kept = np.frombuffer(data.tobytes().translate(word_bytes), bool)
+    follows_kept = np.append(False, is_kept)
+    follows_kept[text_bounds] = False
+    if cuts is not None:
+        follows_kept[cuts] = False
+    begins = is_kept & ~follows_kept[:-1]
     letters = data[is_kept]
     offsets = np.append(np.flatnonzero(begins[is_kept]), len(letters))
     values = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
@@ -113,9 +117,10 @@ class WordMemo:
         self._words = pa.array([], pa.large_string())
         self._results = compute(self._words)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
-        """The function's result for every word."""
-        encoded = words.dictionary_encode()
+    def __call__(self, words: pa.Array, normalize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The function's result for the normal form of every word."""
+        spellings = words.dictionary_encode()
+        encoded = normalize(spellings.dictionary).dictionary_encode()
         remembered = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(encoded.dictionary), -1)
         places[remembered[remembered >= 0]] = np.flatnonzero(remembered >= 0)
@@ -125,7 +130,7 @@ class WordMemo:
         results = pa.concat_arrays([self._results, self._compute(new_words)])
         if len(results) <= REMEMBERED_WORDS:
             self._words, self._results = pa.concat_arrays([self._words, new_words]), results
-        return results.take(places[encoded.indices.to_numpy()])
+        return results.take(places[encoded.indices.to_numpy()]).take(spellings.indices)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.texts import clean_text, in_slices
-from rentlens.llm.tokens import Encoder, share_tokenizer
+from rentlens.llm.tokens import shared_encoder
 from rentlens.operators.frames import aggregate, project
 from rentlens.operators.joins import lookup_join
 
@@ -108,10 +108,10 @@ def write_token_store(
     one file per shuffle partition.
     """
     spark = docs.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    encoder = shared_encoder(spark, end_id, tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, written = Encoder(tokenizer.value, end_id), 0
+        encode, written = encoder(), 0
         for batch in in_slices(batches):
             ids, bounds = encode(batch["text"])
             yield pa.record_batch({

@@ -1,32 +1,29 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rentlens.llm.texts import WordMemo, split_words
+from rentlens.llm.texts import WordMemo, split_words, utf8_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _WORDS_PER_CALL = 512
-_SPACING_PROBE = " Two  words,\tthen\n\n3 more\v\f's .\r\n"
-
-
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a local tokenizer file to the executors; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+_LETTER, _STOP = 1, 2
+_LETTERS_AND_STOPS = bytes(_LETTER if bytes([b]).isalpha() else _STOP if b in b".,;:!?" else 0 for b in range(256))
+_PROBE = " Two  WORDS,\tthen\n\n3 more\v\f's ... Été! (a.b);c:d?! it's.\r\n"
 
 
 class Encoder:
     """Encodes whole texts without special tokens, and ends each with ``end_id``.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so each distinct word is
-    encoded only once. Any other tokenizer is given the texts as they are.
+    A tokenizer that marks word ends, lower-cases and drops white space gives a word the same ids wherever it
+    stands, so each distinct word is encoded only once. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -34,28 +31,70 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        by_word = self._encode_words(pa.array(_SPACING_PROBE.split())).flatten().to_pylist()
-        self._memo = WordMemo(self._encode_words) if by_word == self._encode_text(_SPACING_PROBE) else None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._memo = WordMemo(self._encode_words)
+        self._is_wordwise = bool(suffix) and np.array_equal(*(
+            encode(pa.array([_PROBE]))[0] for encode in (self._by_word, self._by_text)
+        ))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which texts begin and end."""
-        if self._memo:
-            words = split_words(texts)
-            lists = self._memo(words.values)
-            bounds = lists.offsets.to_numpy()[words.bounds]
-        else:
-            lists = pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.uint32()))
-            bounds = lists.offsets.to_numpy()
-        return np.insert(lists.flatten().to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
-
-    def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids, bounds = self._by_word(texts) if self._is_wordwise else self._by_text(texts)
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        lists = pa.array(encodings, pa.list_(pa.uint32()))
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words are parted from the stops behind them and lower-cased, which leaves far fewer distinct ones."""
+        kinds = np.frombuffer(utf8_bytes(texts)[0].tobytes().translate(_LETTERS_AND_STOPS), np.uint8)
+        words = split_words(texts, cuts=np.flatnonzero((kinds[1:] == _STOP) & (kinds[:-1] == _LETTER)) + 1)
+        lists = self._memo(words.values, lambda some: pc.if_else(pc.ascii_is_alpha(some), pc.ascii_lower(some), some))
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.bounds]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes), dtype=np.int32), np.concatenate(ids))
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        groups = {self._encode_plain: np.flatnonzero(is_plain), self._encode_any: np.flatnonzero(~is_plain)}
+        found = [(np.empty(0, np.uint32), np.zeros(1, np.int64))]
+        for encode, members in groups.items():
+            for first in range(0, len(members), _WORDS_PER_CALL):
+                some = words.take(members[first : first + _WORDS_PER_CALL])
+                found.append(encode(some.to_numpy(zero_copy_only=False).tolist()))
+        ids, sizes = map(np.concatenate, zip(*found))
+        lists = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), ids)
+        return lists.take(np.argsort(np.concatenate(list(groups.values()))))
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of letters, and how many each has. They are encoded as one text and cut at word ends."""
+        [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, sizes) if len(sizes) == len(words) and sizes.sum() == len(ids) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, np.uint32), sizes
+
+
+def shared_encoder(spark: SparkSession, end_id: int, path: str | None = None) -> Callable[[], Encoder]:
+    """A function that gives tasks the encoder of a local file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
+
+    The encoder is kept in the broadcast value, so that a worker's later tasks profit from the words it knows.
+    """
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    shared = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            # A task has one core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder

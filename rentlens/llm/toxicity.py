@@ -108,8 +108,7 @@ def _with_margin(docs: DataFrame, machine: Machine, name: str = "margin") -> Dat
         margins_of = WordMemo(lambda words: pa.array(own.margins(words.to_numpy(zero_copy_only=False), weights)))
         for texts in slices:
             words = _raw_words(texts)
-            encoded = words.values.dictionary_encode()
-            margins = margins_of(_normalize(encoded.dictionary)).take(encoded.indices).to_numpy()
+            margins = margins_of(words.values, _normalize).to_numpy()
             worst = np.full(len(texts), _NEUTRAL_MARGIN)
             np.maximum.at(worst, words.owners(), margins)
             yield {name: worst}
