@@ -4,17 +4,18 @@ A string is described by its subsequences of a few characters, each weighted dow
 skips, so a word with a letter inserted or dropped stays close to the word itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from rentlens.llm.texts import code_points, owners_of, ranges
 
-LENGTHS = (3, 4, 5)
-MOST_SKIPPED = 1
-DECAY = 0.7
+LENGTHS = (3, 4)
+MOST_SKIPPED = 2
+DECAY = 0.8
 FEATURE_BITS = 22
 _STRINGS_PER_STEP = 1024
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -36,19 +37,20 @@ class Machine(NamedTuple):
     coefficients: np.ndarray
     bias: float
 
-    def feature_weights(self) -> np.ndarray:
-        """The landmarks' vectors, summed. With them a margin costs the same however many landmarks there are."""
-        own = embed(self.landmarks)
-        weights = np.bincount(own.features, own.weights * self.coefficients[own.strings], 1 << FEATURE_BITS)
-        return weights.astype(np.float32)
-
-    def margins(self, strings: Sequence[str], feature_weights: np.ndarray) -> np.ndarray:
-        """The decision function of every string."""
-        sums = np.zeros(len(strings))
-        for some in _steps(len(strings)):
-            own = embed(strings[some])
-            sums[some] = np.bincount(own.strings, own.weights * feature_weights[own.features], len(sums[some]))
-        return sums + self.bias
+    def decision_function(self) -> Callable[[pa.Array], pa.Array]:
+        """The margins of strings. The landmarks' vectors are summed first, so their number doesn't affect the cost."""
+        theirs = embed(self.landmarks)
+        summed = np.zeros(1 << FEATURE_BITS, np.float32)
+        np.add.at(summed, theirs.features, (theirs.weights * self.coefficients[theirs.strings]).astype(np.float32))
+
+        def margins(strings: pa.Array) -> pa.Array:
+            sums = np.zeros(len(strings))
+            for some in _steps(len(strings)):
+                own = embed(strings[some].to_numpy(zero_copy_only=False))
+                sums[some] = np.bincount(own.strings, own.weights * summed[own.features], len(sums[some]))
+            return pa.array(sums + self.bias)
+
+        return margins
 
 
 def embed(strings: Sequence[str]) -> Embedding:

@@ -1,9 +1,9 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-One insult makes a sentence toxic however long it is. The machine therefore gives a margin to each word, and a
-sentence, like a whole document, has the margin of its worst word. Labelled sentences train it as bags (Andrews
-et al., "Support Vector Machines for Multiple-Instance Learning", 2002): all words of a clean one are negative
-examples, and the most suspect word of a toxic one is a positive example. Labelled documents train it the same way.
+One insult makes a sentence toxic however long it is, so the machine judges words, and labelled sentences train it
+as bags of words (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). The words of clean
+sentences are negative examples, and the most suspect words of a toxic one are positive examples. Labelled documents
+train it the same way. A text's score rises with the number and the share of its words that the machine flags.
 
 Spelling tricks are met twice. Words lose their case and all but letters, marks and digits, and letters that are
 spaced out are joined, so that "I.D.I.O.T" and "i d i o t" are "idiot". The kernel tolerates the rest: "idiiot".
@@ -19,16 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.sql import literal
 from rentlens.llm.string_kernel import Machine, fit_machine
 from rentlens.llm.texts import WordMemo, Words, annotate, distinct_pairs, split_words, utf8_bytes
+from rentlens.operators.batches import to_arrays, to_numpy
 from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.ranking import top_per_group
 from rentlens.operators.sampling import fixed_sample
 from rentlens.storage import materialize_columns
 
 THRESHOLD = 0.7
 SPACED_LETTERS = 3
-STEM_LENGTH = 4
-_NEUTRAL_MARGIN = -1.0
+STEM_LENGTHS = (4, 6)
+# A toxic bag gives at most so many positive examples, and only words with these log-odds of being insults.
+WITNESSES_PER_BAG = 5
+LEAST_SUSPICION = 6.0
+# A word counts as one insult from margin 0 on, and as part of one from this far below.
+_DOUBT = 0.5
 
 
 @dataclass(frozen=True)
@@ -41,18 +48,17 @@ class Training:
 
     toxic_rows: int = 3000
     clean_rows: int = 12_000
-    landmarks: int = 1024
-    passes: int = 4
-    negatives_per_pass: int = 1500
+    landmarks: int = 768
+    passes: int = 3
+    negatives_per_pass: int = 1000
     cost: float = 8.0
 
 
 class ToxicityModel(NamedTuple):
-    """A machine, and the logistic curve that turns a text's margin into a score (Platt, 1999)."""
+    """A machine, and the weights of the logistic curve that turns a text's signals into a score."""
 
     machine: Machine
-    slope: float
-    intercept: float
+    curve: tuple[float, float, float]
 
 
 def train_toxicity(texts: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -62,25 +68,23 @@ def train_toxicity(texts: DataFrame, labels: DataFrame, training: Training = Tra
     there are words of both kinds to learn from, the model scores every text below one half.
     """
     sample = texts.select("doc_id", "text").join(F.broadcast(_sample_labels(labels, training)), "doc_id")
-    bags = annotate(sample.select("toxic", "text"), _distinct_words, "words array<string>")
-    bags = aggregate(derive(bags, bag="xxhash64(text)"), ["bag"], toxic="max(toxic)", words="first(words)")
-    bags = materialize_columns(bags)
-    vocabulary = _vocabulary(bags)
-    witnesses = _witnesses(bags, vocabulary)
-    clean_words = project(vocabulary.where("clean > toxic"), "clean", text="word")
+    bags = annotate(project(sample, "toxic", "text", bag="xxhash64(text)"), _distinct_words, "words array<string>")
+    bags = materialize_columns(aggregate(bags, ["bag"], toxic="max(toxic)", words="first(words)", text="first(text)"))
+    mentions = project(bags, "bag", "toxic", word="explode(words)").where("word != ''")
+    words = materialize_columns(aggregate(mentions, ["word"], clean="count_if(toxic = 0)", toxic="count_if(toxic = 1)"))
+    witnesses = _witnesses(mentions, words)
+    clean_words = project(words.where("clean > toxic"), "clean", text="word")
     negatives = _top_words(clean_words, "clean", training.negatives_per_pass)
     if not witnesses or not negatives:
-        return ToxicityModel(Machine([], np.empty(0), _NEUTRAL_MARGIN), 1.0, 0.0)
+        return ToxicityModel(Machine([], np.empty(0), -1.0), (-1.0, 0.0, 0.0))
 
     machine = _fit(witnesses, negatives, training)
     for _ in range(training.passes):
-        violators = _with_margin(clean_words, machine).where("margin > -1")
-        hardest = _top_words(violators, "margin", training.negatives_per_pass)
+        hardest = _top_words(_violators(clean_words, machine), "margin", training.negatives_per_pass)
         negatives = list(dict.fromkeys(hardest + negatives))
         machine = _fit(witnesses, negatives, training)
-    scored = _with_margin(project(bags, "toxic", text="array_join(words, ' - ')"), machine).drop("text").toArrow()
-    scored = scored.sort_by([("margin", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel(machine, *_platt_curve(scored["margin"].to_numpy(), scored["toxic"].to_numpy()))
+    scored = _with_signals(bags, machine, "signals").select("bag", "toxic", "signals").toArrow().sort_by("bag")
+    return ToxicityModel(machine, _logistic_curve(to_numpy(scored["signals"]), to_numpy(scored["toxic"])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -88,8 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Every word of a text is scored. A text without words, null included, scores like one of harmless words.
     """
-    scored = _with_margin(docs, model.machine, "score")
-    scored = scored.withColumn("score", 1 / (1 + F.exp(-(model.slope * F.col("score") + model.intercept))))
+    log_odds = " + ".join(f"{literal(weight)} * score[{place}]" for place, weight in enumerate(model.curve))
+    scored = _with_signals(docs, model.machine, "score").withColumn("score", F.expr(f"1 / (1 + exp(-({log_odds})))"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -99,21 +103,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where("predicted = 0").select("row.*")
 
 
-def _with_margin(docs: DataFrame, machine: Machine, name: str = "margin") -> DataFrame:
+def _with_signals(docs: DataFrame, machine: Machine, name: str) -> DataFrame:
+    """Add an array of 1, the number of insults, and the insults per hundred words, the last two on a log scale."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(machine))
 
     def describe(slices: Iterator[pa.Array]) -> Iterator[dict]:
-        own = Machine(*shared.value)
-        weights = own.feature_weights()
-        margins_of = WordMemo(lambda words: pa.array(own.margins(words.to_numpy(zero_copy_only=False), weights)))
+        margins_of = WordMemo(Machine(*shared.value).decision_function())
         for texts in slices:
             words = _raw_words(texts)
-            margins = margins_of(words.values, _normalize).to_numpy()
-            worst = np.full(len(texts), _NEUTRAL_MARGIN)
-            np.maximum.at(worst, words.owners(), margins)
-            yield {name: worst}
+            flags = np.clip(1 + margins_of(words.values, _normalize).to_numpy() / _DOUBT, 0, 1)
+            insults = np.bincount(words.owners(), flags, len(texts))
+            per_hundred = 100 * insults / (np.diff(words.bounds) + 1)
+            yield {name: to_arrays(np.column_stack([np.ones(len(texts)), np.log1p(insults), np.log1p(per_hundred)]))}
 
-    return annotate(docs, describe, f"{name} double")
+    return annotate(docs, describe, f"{name} array<double>")
+
+
+def _violators(clean_words: DataFrame, machine: Machine) -> DataFrame:
+    """The clean words that the machine doesn't put safely on their side, with their ``margin``."""
+    shared = clean_words.sparkSession.sparkContext.broadcast(tuple(machine))
+
+    def describe(slices: Iterator[pa.Array]) -> Iterator[dict]:
+        margins_of = Machine(*shared.value).decision_function()
+        return ({"margin": margins_of(words)} for words in slices)
+
+    return annotate(clean_words, describe, "margin double").where("margin > -1")
 
 
 def _raw_words(texts: pa.Array) -> Words:
@@ -148,36 +162,35 @@ def _distinct_words(slices: Iterator[pa.Array]) -> Iterator[dict]:
 def _sample_labels(labels: DataFrame, training: Training) -> DataFrame:
     """At most ``toxic_rows`` plus ``clean_rows`` ids with their labels."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    known = aggregate(known, ["doc_id"], toxic="max(int(boolean(toxic)))")
-    sizes = totals(known, toxic="count_if(toxic = 1)", clean="count_if(toxic = 0)")
-    toxic = fixed_sample(known.where("toxic = 1"), "doc_id", training.toxic_rows, sizes["toxic"], "toxicity")
-    clean = fixed_sample(known.where("toxic = 0"), "doc_id", training.clean_rows, sizes["clean"], "toxicity")
+    known = materialize_columns(aggregate(known, ["doc_id"], toxic="max(int(boolean(toxic)))"))
+    sizes = totals(known, toxic_rows="count_if(toxic = 1)", clean_rows="count_if(toxic = 0)")
+    toxic = fixed_sample(known.where("toxic = 1"), "doc_id", training.toxic_rows, sizes["toxic_rows"], "toxicity")
+    clean = fixed_sample(known.where("toxic = 0"), "doc_id", training.clean_rows, sizes["clean_rows"], "toxicity")
     return toxic.unionByName(clean).select("doc_id", "toxic")
 
 
-def _vocabulary(bags: DataFrame) -> DataFrame:
-    """Per word, the ``toxic`` and ``clean`` bags that hold it, and the evidence that it and its stem lean toxic."""
-    mentions = project(bags, "toxic", word="explode(words)").where("word != ''")
-    words = aggregate(mentions, ["word"], clean="count_if(toxic = 0)", toxic="count_if(toxic = 1)")
-    words = materialize_columns(derive(words, stem=f"left(word, {STEM_LENGTH})"))
+def _witnesses(mentions: DataFrame, words: DataFrame) -> dict[str, int]:
+    """The most suspect words of the toxic bags, each with the number of bags that chose it.
+
+    ``words`` counts the ``toxic`` and ``clean`` bags of each word. A word is suspect if it leans toxic, and the
+    more so if the other words with one of its stems do.
+    """
     share = totals(words, share="(sum(toxic) + 1) / (sum(toxic + clean) + 2)")["share"] or 0.5
-    # The log-odds of the counts if 19 in 20 of the otherwise clean bags with the word were toxic, against chance.
-    evidence = f"toxic * ln({(1 - (1 - share) / 20) / share}) - clean * ln(20)"
-    stems = aggregate(words, ["stem"], toxic="sum(toxic)", clean="sum(clean)")
-    telling = project(stems, "stem", stem_evidence=evidence).where("stem_evidence > 0")
-    return derive(words.join(telling, "stem", "left"), suspicion=f"{evidence} + coalesce(stem_evidence, 0)")
-
-
-def _witnesses(bags: DataFrame, vocabulary: DataFrame) -> dict[str, int]:
-    """The most suspect word of each toxic bag, with the number of bags that it accounts for."""
-    mentions = project(bags.where("toxic = 1"), "bag", word="explode(words)")
-    suspects = mentions.join(vocabulary.where("toxic >= clean"), "word")
-    chosen = aggregate(suspects, ["bag"], word="max(struct(suspicion, word)).word")
+    # The log-odds of a word's counts if clean bags have it twenty times less often than by chance.
+    words = derive(words, evidence=f"toxic * ln({literal((1 - (1 - share) / 20) / share)}) - clean * ln(20)")
+    by_stem = derive(words, stem=f"explode(array_distinct(transform({literal(STEM_LENGTHS)}, n -> left(word, n))))")
+    stems = aggregate(by_stem, ["stem"], stem_evidence="sum(evidence)")
+    suspects = aggregate(
+        by_stem.where("toxic >= clean").join(stems, "stem"), ["word"],
+        suspicion="round(max(greatest(evidence, stem_evidence)), 6)",
+    )
+    named = mentions.where("toxic = 1").join(suspects.where(f"suspicion >= {LEAST_SUSPICION}"), "word")
+    chosen = top_per_group(named, ["bag"], ["suspicion DESC", "xxhash64(bag, word)"], WITNESSES_PER_BAG)
     return dict(sorted(chosen.groupBy("word").count().collect()))
 
 
 def _top_words(words: DataFrame, measure: str, count: int) -> list[str]:
-    return words.orderBy(F.desc(measure), "text").limit(count).toArrow()["text"].to_pylist()
+    return [row.text for row in words.orderBy(F.desc(measure), "text").take(count)]
 
 
 def _fit(witnesses: dict[str, int], negatives: list[str], training: Training) -> Machine:
@@ -189,13 +202,11 @@ def _fit(witnesses: dict[str, int], negatives: list[str], training: Training) ->
     return fit_machine(positives + negatives, signs, costs, landmarks)
 
 
-def _platt_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit to labels that are drawn in from 0 and 1, so that it stays finite."""
-    positives, negatives = labels.sum(), len(labels) - labels.sum()
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(50):
-        scores = 1 / (1 + np.exp(-design @ curve))
-        curvature = (design.T * scores * (1 - scores)) @ design + 1e-6 * np.eye(2)
-        curve += np.clip(np.linalg.solve(curvature, design.T @ (targets - scores)), -1, 1)
-    return max(float(curve[0]), 0.0), float(curve[1])
+def _logistic_curve(signals: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression by Newton's method. A light penalty keeps it finite where the signals never err."""
+    penalty, weights = np.diag([0.001, 0.1, 0.1]), np.zeros(3)
+    for _ in range(60):
+        scores = (1 + np.tanh(signals @ weights / 2)) / 2
+        curvature = (signals.T * scores * (1 - scores)) @ signals + penalty
+        weights += np.clip(np.linalg.solve(curvature, signals.T @ (labels - scores) - penalty @ weights), -1, 1)
+    return tuple(weights.tolist())
