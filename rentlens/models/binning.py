@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.batches import pack_rows, to_numpy, unpack_rows
-from rentlens.operators.frames import project, totals
+from rentlens.operators.frames import aggregate, derive, project, totals
 from rentlens.operators.partitions import task_count
-from rentlens.operators.sampling import fixed_sample
+from rentlens.operators.ranking import over
+from rentlens.session import run_together
 from rentlens.storage import materialize
 
-# Rows drawn to place the bin edges. Every row is then binned and trained on.
-EDGE_SAMPLE_ROWS = 4096
+# Values are counted in steps of 0.002%, so that the number of counts is bounded however many rows there are.
+STEPS_PER_OCTAVE = 1 << 15
 FEWEST_PARTITION_ROWS = 3000
 MOST_PARTITION_ROWS = 250_000
 MOST_PARTITION_CODES = 48 << 20
@@ -27,29 +28,44 @@ class Bins:
 
     Every code but 0 has a cell number that is unique across features: its feature's ``first_cell`` plus the
     code. Cell 0 stands for all rows, so the many zeros of indicator features never need to be tallied.
-    ``varying`` lists the features that are known to have more than one value.
+    ``varying`` lists the features that have more than one value.
     """
 
-    def __init__(self, edges_by_feature: list[np.ndarray], varying: np.ndarray):
+    def __init__(self, edges_by_feature: list[np.ndarray]):
         sizes = np.array([len(edges) for edges in edges_by_feature])
         self.edges = np.concatenate(edges_by_feature)
-        self.varying = varying
+        self.varying = np.flatnonzero(sizes)
         self.width = len(sizes)
         self.cells = len(self.edges) + 1
         self.first_cell = np.cumsum(sizes) - sizes
         self.cell_feature = np.concatenate([[-1], np.repeat(np.arange(self.width), sizes)]).astype(np.int32)
 
     @classmethod
-    def from_sample(cls, sample: np.ndarray, most_bins: int) -> "Bins":
-        """Edges midway between the sample's quantiles. A constant feature gets the edge that an indicator needs."""
-        edges = []
-        for values in np.sort(sample, axis=0).T:
-            marks = np.unique(values)
-            if len(marks) > most_bins:
-                marks = np.unique(values[np.linspace(0, len(values) - 1, most_bins).astype(int)])
-            middles = marks[:-1] / 2 + marks[1:] / 2 if len(marks) > 1 else np.array([0.5])
-            edges.append(np.unique(single_precision(middles)))
-        return cls(edges, np.flatnonzero(sample.min(axis=0) < sample.max(axis=0)))
+    def learn(cls, train: DataFrame, most_bins: int) -> "Bins":
+        """Edges from the values of all rows, in one aggregation.
+
+        A feature with few values has an edge between any two. Others have edges at even quantiles and next to
+        their lowest and highest value.
+        """
+        values = train.selectExpr("posexplode(features) AS (slot, value)")
+        size = f"floor(log2(abs(value)) * {STEPS_PER_OCTAVE})"
+        steps = aggregate(
+            derive(values, sign="signum(value)", step=f"IF(value = 0, 0, {size})"), ["slot", "sign", "step"],
+            n="count(*)", low="min(value)", high="max(value)",
+        )
+        ascending, quantiles = over(["slot"], ["low"]), most_bins - 2
+        gaps = project(
+            steps, "slot", "n", edge=f"high / 2 + lead(low) {ascending} / 2", place=f"row_number() {ascending}",
+            reached=f"sum(n) {ascending}", rows=f"sum(n) {over(['slot'])}", steps=f"count(*) {over(['slot'])}",
+        )
+        # A feature's last step has no edge, but it shows that the feature exists.
+        chosen = gaps.where(
+            f"steps <= {most_bins} OR place IN (1, steps - 1, steps)"
+            f" OR reached * {quantiles} DIV rows > (reached - n) * {quantiles} DIV rows"
+        )
+        slots, edges = map(to_numpy, chosen.select("slot", "edge").toArrow().sort_by("slot").columns)
+        by_feature = np.split(edges, np.flatnonzero(np.diff(slots)) + 1)
+        return cls([np.unique(single_precision(own[~np.isnan(own)])) for own in by_feature])
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The code of every value."""
@@ -86,11 +102,13 @@ class BinnedRows:
     @classmethod
     def of(cls, train: DataFrame, most_bins: int = 256) -> "BinnedRows":
         """Bin matrix rows, which may have a ``fold``, into partitions of bounded size."""
-        labels = totals(train, rows="count(*)", lowest="min(label)", highest="max(label)")
+        labels, bins = run_together(
+            train.sparkSession,
+            lambda: totals(train, rows="count(*)", lowest="min(label)", highest="max(label)"),
+            lambda: Bins.learn(train, most_bins),
+        )
         if not labels["rows"]:
             raise ValueError("There are no labeled train rows to learn from.")
-        sample = fixed_sample(train, "property_id", EDGE_SAMPLE_ROWS, labels["rows"], "bin edges")
-        bins = Bins.from_sample(to_numpy(sample.select("features").toArrow()["features"]), most_bins)
 
         @F.arrow_udf("binary")
         def encode(features: pa.Array) -> pa.Array:
@@ -103,6 +121,11 @@ class BinnedRows:
         frame = materialize(coded.repartition(partitions, "key"))
         return cls(frame, bins, labels["rows"], partitions, labels["lowest"], labels["highest"])
 
+    @property
+    def size(self) -> int:
+        """About how many bytes the rows take."""
+        return self.rows * (self.bins.width + 48)
+
     @property
     def label_step(self) -> float:
         """A power of two to round labels to: sums then come out the same in whatever order they are added."""

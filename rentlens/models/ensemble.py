@@ -1,44 +1,58 @@
 """A table of trees, and scoring rows with it."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.numeric import clip
 from rentlens.functions.sql import literal
-from rentlens.models.trees import NODE, outputs
-from rentlens.operators.batches import to_arrays, to_numpy
+from rentlens.models.trees import NODE, grafted, outputs
+from rentlens.operators.batches import in_blocks, to_arrays, to_numpy
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.ranking import over
-from rentlens.storage import materialize
+from rentlens.storage import materialize_columns
 
 Trees = Mapping[int, np.ndarray]
-TREE_SCHEMA = "model bigint, tree bigint, size bigint, nodes binary, gain_shares array<double>"
-BUNDLE_BYTES = 128 << 20
-
-
-def tree_rows(model: int, trees: Iterable[tuple[int, np.ndarray]], width: int) -> pa.RecordBatch:
-    """Numbered trees as rows of ``TREE_SCHEMA``; ``gain_shares`` is each feature's part of the tree's gain."""
-    rows = []
-    for number, nodes in trees:
-        gains = np.bincount(nodes["feature"], nodes["gain"], width)
-        rows.append({
-            "model": model, "tree": number, "size": nodes.nbytes, "nodes": nodes.tobytes(),
-            "gain_shares": gains / (gains.sum() or 1),
-        })
-    return pa.RecordBatch.from_pylist(rows)
+# A row holds a part of a tree: its top, or the subtree that takes the place of the top's leaf ``graft``.
+# ``gains`` has what the part's splits gain from each feature.
+TREE_SCHEMA = "model bigint, tree bigint, graft bigint, size bigint, nodes binary, gains array<double>"
+TOP = -1
+BUNDLE_BYTES = 64 << 20
+# A task that has to read the trees from files does so once for this many bytes of rows.
+BLOCK_BYTES = 256 << 20
+
+
+def tree_rows(model: int, trees: Iterable[tuple[int, np.ndarray]], width: int, graft: int = TOP) -> pa.RecordBatch:
+    """Numbered trees, or parts of them, as rows of ``TREE_SCHEMA``."""
+    return pa.RecordBatch.from_pylist([
+        {
+            "model": model, "tree": number, "graft": graft, "size": nodes.nbytes, "nodes": nodes.tobytes(),
+            "gains": np.bincount(nodes["feature"], nodes["gain"], width),
+        }
+        for number, nodes in trees
+    ])
+
+
+def whole_trees(parts: pa.Table) -> Trees:
+    """The trees that rows of ``TREE_SCHEMA`` make up, in order of their numbers."""
+    by_tree: dict[int, dict[int, np.ndarray]] = {}
+    for number, graft, nodes in zip(parts["tree"].to_pylist(), parts["graft"].to_pylist(), parts["nodes"], strict=True):
+        by_tree.setdefault(number, {})[graft] = np.frombuffer(nodes.as_buffer(), NODE)
+    return {number: grafted(by_tree[number].pop(TOP), by_tree[number]) for number in sorted(by_tree)}
 
 
 def tree_sizes(trees: DataFrame) -> dict[int, list[int]]:
     """The bytes of each model's trees, in order."""
     sizes: dict[int, list[int]] = {}
-    for model, _, size in sorted(project(trees, "model", "tree", "size").collect()):
+    for model, _, size in sorted(aggregate(trees, ["model", "tree"], size="sum(size)").collect()):
         sizes.setdefault(model, []).append(size)
     return sizes
 
@@ -47,8 +61,8 @@ def tree_sizes(trees: DataFrame) -> dict[int, list[int]]:
 class TreeEnsemble:
     """A model that predicts ``offset`` plus ``scale`` times the sum of its ``trees``, within optional ``limits``.
 
-    Trees grow with the training data, so they are broadcast in bundles of at most ``BUNDLE_BYTES``. A
-    larger model is applied bundle by bundle, adding to a running sum that is materialized in between.
+    Trees grow with the training data, so only a model within ``BUNDLE_BYTES`` is broadcast. A larger one is laid
+    out as Parquet in the shared folder, where tasks read it a bundle at a time. Either way rows are scanned once.
     """
 
     trees: DataFrame
@@ -77,7 +91,9 @@ class TreeEnsemble:
 
     def importances(self, names: Sequence[str]) -> DataFrame:
         """The features, ranked by their share of a tree's gain, averaged over the trees that split."""
-        shares = self.trees.selectExpr("posexplode(gain_shares) AS (slot, share)")
+        cells = self.trees.selectExpr("tree", "posexplode(gains) AS (slot, gain)")
+        gains = aggregate(cells, ["tree", "slot"], gain="sum(gain)")
+        shares = derive(gains, share=f"try_divide(gain, sum(gain) {over(['tree'])})")
         named = project(
             aggregate(shares, ["slot"], total="sum(share)"),
             feature=f"{literal(names)}[slot]",
@@ -87,45 +103,53 @@ class TreeEnsemble:
 
     def sum_over_trees(self, frame: DataFrame, kernel: Callable[..., np.ndarray], *inputs: str) -> DataFrame:
         """Add ``sums``: the row of ``kernel(trees, *inputs)``, a matrix that must be additive over trees."""
-        _, *later = self._bundles()
-        summed = frame.withColumn("sums", _kernel_udf(kernel, self._first_bundle)(*inputs))
-        if later:
-            summed = materialize(summed)
-        for numbers in later:
-            bundle = self._broadcast(numbers)
-            added = summed.withColumn("_more", _kernel_udf(kernel, bundle)(*inputs))
-            summed = materialize(derive(added, sums="zip_with(sums, _more, (a, b) -> a + b)").drop("_more"))
-            bundle.unpersist()
-        return summed
-
-    def _bundles(self) -> list[range]:
-        """The numbers of the trees in each bundle."""
-        starts, room = [], 0
-        for number, size in enumerate(self.sizes):
-            if size > room:
-                starts.append(number)
-                room = BUNDLE_BYTES
-            room -= size
-        return [range(start, stop) for start, stop in zip(starts, [*starts[1:], len(self.sizes)], strict=True)]
+        bundles, block_bytes = self.bundles(), 0 if self._is_small else BLOCK_BYTES
+
+        def apply_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for block in in_blocks(batches, block_bytes):
+                columns = list(map(to_numpy, block.flatten()))
+                yield to_arrays(sum(kernel(trees, *columns) for trees in bundles()))
+
+        # Marking the function nondeterministic keeps Spark from evaluating it again for each use of its result.
+        function = F.arrow_udf(apply_trees, "array<double>").asNondeterministic()
+        return frame.withColumn("sums", function(F.struct(*inputs)))
+
+    def bundles(self) -> Callable[[], Iterable[Trees]]:
+        """A function that gives a task all trees, about ``BUNDLE_BYTES`` at a time."""
+        if self._is_small:
+            shared = self._broadcast
+            return lambda: [shared.value]
+        files = self._files
+        _, firsts = np.unique((np.cumsum(self.sizes) - self.sizes) // BUNDLE_BYTES, return_index=True)
+        limits = list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(self.sizes)], strict=True))
+
+        def read_bundles() -> Iterator[Trees]:
+            systems, paths = zip(*map(FileSystem.from_uri, files), strict=True)
+            table, tree = ds.dataset(list(paths), filesystem=systems[0]), ds.field("tree")
+            for first, stop in limits:
+                yield whole_trees(table.to_table(["tree", "graft", "nodes"], filter=(tree >= first) & (tree < stop)))
+
+        return read_bundles
+
+    def release(self) -> None:
+        """Free what scoring holds on to. Frames that were scored before can no longer be computed."""
+        if shared := vars(self).pop("_broadcast", None):
+            shared.destroy()
+
+    @property
+    def _is_small(self) -> bool:
+        return sum(self.sizes) <= BUNDLE_BYTES
 
     @cached_property
-    def _first_bundle(self) -> Broadcast:
-        return self._broadcast(self._bundles()[0])
-
-    def _broadcast(self, numbers: range) -> Broadcast:
-        wanted = self.trees.where(f"tree >= {numbers.start} AND tree < {numbers.stop}")
-        rows = project(wanted, "tree", "nodes").toArrow()
-        nodes = dict(sorted(zip(rows["tree"].to_pylist(), rows["nodes"].to_pylist(), strict=True)))
-        return self.trees.sparkSession.sparkContext.broadcast(nodes)
+    def _broadcast(self) -> Broadcast:
+        parts = project(self.trees, "tree", "graft", "nodes").toArrow()
+        return self.trees.sparkSession.sparkContext.broadcast(whole_trees(parts))
 
-
-def _kernel_udf(kernel: Callable[..., np.ndarray], bundle: Broadcast) -> Callable[..., Column]:
-    def apply_trees(*columns: pa.Array) -> pa.Array:
-        trees = {number: np.frombuffer(nodes, NODE) for number, nodes in bundle.value.items()}
-        return to_arrays(kernel(trees, *map(to_numpy, columns)))
-
-    # Marking the function nondeterministic keeps Spark from evaluating it again for each use of its result.
-    return F.arrow_udf(apply_trees, "array<double>").asNondeterministic()
+    @cached_property
+    def _files(self) -> list[str]:
+        """Parquet files that each hold a narrow range of trees."""
+        count = sum(self.sizes) // BUNDLE_BYTES + 1
+        return materialize_columns(self.trees.repartitionByRange(count, "tree", "graft")).inputFiles()
 
 
 def _output_moments(trees: Trees, features: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 While a node holds more than ``TASK_ROWS`` rows, it is split from histograms that Spark sums over all
 partitions; those nodes form the tree's top. The rows of the lighter nodes are then shuffled once, to tasks
 that finish those subtrees. MLlib instead keeps shuffling histograms down to the last level, where there is
-a node for every few rows. Any number of forests, such as the folds of a search, grow together.
+a node for every few rows. Any number of forests, such as the folds of a search, grow together, in waves of
+trees whose shuffle has a bounded size. A tree is stored as its top and its subtrees, never as one value.
 
 Every random choice is a hash of the row's key or the node's path, so a forest doesn't depend on row order,
 partitioning or where the phases meet, and a shallower or smaller forest is a part of a larger one.
@@ -22,19 +23,19 @@ from pyspark.sql import DataFrame
 
 from rentlens.columns import SEED
 from rentlens.models.binning import NO_FOLD, BinnedRows, Bins, Block, rounded_to
-from rentlens.models.ensemble import BUNDLE_BYTES, TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
-from rentlens.models.histograms import (
-    SPLIT, WIRE_BYTES_PER_CELL, Histogram, best_splits, from_wire, merge_wired, tally, to_wire,
-)
+from rentlens.models.ensemble import BUNDLE_BYTES, TOP, TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
+from rentlens.models.histograms import SPLIT, Histogram, add_wired, best_splits, from_wire, tally, to_wire
 from rentlens.models.trees import NODE, decoded, is_leaf, leaves, leaves_of, with_splits
 from rentlens.operators.frames import derive
 from rentlens.operators.hashing import scramble, uniform
-from rentlens.operators.partitions import reduce_partitions, task_count
+from rentlens.operators.partitions import partition_tables, task_count
 from rentlens.storage import materialize
 
 TASK_ROWS = 50_000
 FEWEST_DRAWS_PER_TASK = 5000
 DRAWS_PER_TASK = 600_000
+# A wave of trees shuffles at most this much, or one copy of the rows if that is more.
+WAVE_BYTES = 16 << 30
 # The histograms of this many nodes are merged together, which bounds the work of one merge.
 NODES_PER_MERGE = 64
 FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda width: width / 3, "all": float}
@@ -44,7 +45,7 @@ _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in ra
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``min_leaf`` and ``min_split`` count bootstrap draws; ``features`` is a key of ``FEATURES_PER_SPLIT``."""
+    """``min_leaf`` and ``min_split`` count distinct rows; ``features`` is a key of ``FEATURES_PER_SPLIT``."""
 
     trees: int = 200
     max_depth: int = 20
@@ -66,10 +67,7 @@ def fit_forests(data: BinnedRows, forests: Sequence[tuple[ForestSettings, int]])
         for model, (settings, held_out) in enumerate(forests)
         for number in range(settings.trees)
     ]
-    # Trees grow in waves whose tops fit one broadcast. A level has about rows / TASK_ROWS heavy nodes at most.
-    depth = max(settings.max_depth for settings, _ in forests)
-    top_nodes = 1 + 2 * sum(min(2**level, math.ceil(data.rows / TASK_ROWS)) for level in range(depth))
-    waves = batched(growers, max(1, BUNDLE_BYTES // (top_nodes * NODE.itemsize)))
+    waves = batched(growers, _wave_size(data, max(settings.max_depth for settings, _ in forests)))
     trees = reduce(DataFrame.union, (_finish_trees(data, wave, _grow_tops(data, wave)) for wave in waves))
     sizes, limits = tree_sizes(trees), (data.lowest_label, data.highest_label)
     return [
@@ -97,7 +95,7 @@ class _Grower:
     def can_split(self, tree: np.ndarray) -> np.ndarray:
         """Which nodes are leaves that the settings allow to be split."""
         fewest = max(self.settings.min_split, 2 * self.settings.min_leaf)
-        return is_leaf(tree) & (tree["level"] < self.settings.max_depth) & (tree["weight"] >= fewest)
+        return is_leaf(tree) & (tree["level"] < self.settings.max_depth) & (tree["rows"] >= fewest)
 
     def histogram(
         self, tree: np.ndarray, block: Block, draws: np.ndarray, rows: np.ndarray, nodes: np.ndarray
@@ -112,11 +110,17 @@ class _Grower:
         keys[len(rows) :] += self.bins.first_cell[features.ravel()[nonzero]] + codes[nonzero]
         weights = draws[rows]
         sums = weights * rounded_to(block.labels[rows], self.label_step)
-        return tally(keys, weights[owners], sums[owners])
+        return tally(keys, np.ones(len(keys)), weights[owners], sums[owners])
 
     def choose(self, histogram: Histogram) -> np.ndarray:
         """The best split of each node in the histogram."""
-        return best_splits(histogram, self.bins, self.settings.min_leaf)
+        splits = best_splits(histogram, self.bins, self.settings.min_leaf)
+        splits["gain"][splits["rows"] < self.settings.min_split] = 0
+        return splits
+
+    def stored(self, nodes: np.ndarray, graft: int) -> pa.RecordBatch:
+        """A part of the tree as a row of ``TREE_SCHEMA``."""
+        return tree_rows(self.model, [(self.number, decoded(nodes, self.bins))], self.bins.width, graft)
 
     def subtree(self, root: np.ndarray, block: Block, draws: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Grow the whole subtree under a node, level by level, from all its ``rows``."""
@@ -141,6 +145,13 @@ class _Grower:
         return np.argpartition(lots, count - 1)[:, :count][(np.cumsum(occurs) - 1)[nodes]]
 
 
+def _wave_size(data: BinnedRows, depth: int) -> int:
+    """How many trees grow together: their tops must fit one broadcast, and their rows ``WAVE_BYTES``."""
+    # A level has about rows / TASK_ROWS heavy nodes at most.
+    top_nodes = 1 + 2 * sum(min(2**level, math.ceil(data.rows / TASK_ROWS)) for level in range(depth))
+    return max(1, min(BUNDLE_BYTES // (top_nodes * NODE.itemsize), WAVE_BYTES // data.size))
+
+
 def _extended(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Apply splits, and give each new node a tag that follows from its path."""
     grown, parents = with_splits(tree, splits), splits["node"][splits["gain"] > 0]
@@ -152,12 +163,12 @@ def _grow_tops(data: BinnedRows, growers: Sequence[_Grower]) -> list[np.ndarray]
     """Split the nodes that are too heavy for one task, a level of all trees per pass."""
     middle = (data.lowest_label + data.highest_label) / 2
     tops = [
-        leaves(1, weight=data.rows, value=middle, tag=scramble(grower.number, grower.settings.seed))
+        leaves(1, rows=data.rows, value=middle, tag=scramble(grower.number, grower.settings.seed))
         for grower in growers
     ]
     for level in range(max(grower.settings.max_depth for grower in growers)):
         heavy = [
-            grower.can_split(top) & (top["weight"] > TASK_ROWS) & (top["level"] == level)
+            grower.can_split(top) & (top["rows"] > TASK_ROWS) & (top["level"] == level)
             for grower, top in zip(growers, tops, strict=True)
         ]
         if not any(map(np.any, heavy)):
@@ -188,17 +199,17 @@ def _split_heavy_nodes(
             for group, start, size in zip(groups.tolist(), starts, sizes, strict=True):
                 yield (slot, group), to_wire(Histogram(*(values[start : start + size] for values in histogram)))
 
-    splits = reduce_partitions(
-        data.frame, tally_partition, merge_wired, lambda key, total: growers[key[0]].choose(from_wire(total)),
-        parts=data.partitions,
-        summary_bytes=sum(map(np.count_nonzero, heavy)) * data.bins.cells * WIRE_BYTES_PER_CELL,
-    )
+    def choose(entry: tuple[tuple[int, int], tuple]) -> tuple[tuple[int, int], np.ndarray]:
+        (slot, group), total = entry
+        return (slot, group), growers[slot].choose(from_wire(total))
+
+    splits = partition_tables(data.frame).flatMap(tally_partition).reduceByKey(add_wired).map(choose).collectAsMap()
     shared.unpersist()
     return splits
 
 
 def _finish_trees(data: BinnedRows, growers: Sequence[_Grower], tops: list[np.ndarray]) -> DataFrame:
-    """Send each light node's rows to one task, grow its subtree there, and graft the subtrees onto the tops."""
+    """Send each light node's rows to one task, and grow its subtree there. Returns the tops and the subtrees."""
     spark = data.frame.sparkSession
     tasks, owners = _assign_tasks(data, growers, tops)
     shared = spark.sparkContext.broadcast((tops, owners))
@@ -211,22 +222,13 @@ def _finish_trees(data: BinnedRows, growers: Sequence[_Grower], tops: list[np.nd
                 for node in np.flatnonzero(owner == task).tolist():
                     members = np.flatnonzero((nodes == node) & (draws > 0))
                     subtree = grower.subtree(top[node : node + 1], block, draws, members)
-                    subtrees.append({"slot": slot, "node": node, "nodes": subtree.tobytes()})
-        return pa.Table.from_pylist(subtrees)
-
-    def assemble_tree(parts: pa.Table) -> pa.Table:
-        slot = parts["slot"][0].as_py()
-        grower, top = growers[slot], shared.value[0][slot]
-        subtrees = {part["node"]: np.frombuffer(part["nodes"], NODE) for part in parts.drop_null().to_pylist()}
-        tree = decoded(_grafted(top, subtrees), grower.bins)
-        return pa.table(tree_rows(grower.model, [(grower.number, tree)], grower.bins.width))
+                    subtrees.append(grower.stored(subtree, node))
+        return pa.Table.from_batches(subtrees)
 
     dealt = _deal_rows(data, growers, shared).repartitionById(tasks, "task")
-    grown = dealt.groupBy("task").applyInArrow(grow_subtrees, "slot bigint, node bigint, nodes binary")
-    # A tree may be complete without any subtree, so each gets one empty part.
-    every_tree = spark.range(len(growers), numPartitions=1).selectExpr("id", "bigint(NULL)", "binary(NULL)")
-    by_tree = grown.union(every_tree).repartition(min(tasks, len(growers)), "slot").groupBy("slot")
-    trees = materialize(by_tree.applyInArrow(assemble_tree, TREE_SCHEMA))
+    stored_tops = pa.Table.from_batches(grower.stored(top, TOP) for grower, top in zip(growers, tops, strict=True))
+    grown = dealt.groupBy("task").applyInArrow(grow_subtrees, TREE_SCHEMA)
+    trees = materialize(grown.union(spark.createDataFrame(stored_tops.combine_chunks(), TREE_SCHEMA).coalesce(1)))
     shared.unpersist()
     return trees
 
@@ -237,7 +239,7 @@ def _assign_tasks(
     """Share the light nodes evenly among tasks. Returns their number, and per tree each node's task or -1."""
     loads = np.concatenate([
         # A light root is always sent, since only its rows can give it a value.
-        top["weight"] * ((grower.can_split(top) | (len(top) == 1)) & (top["weight"] <= TASK_ROWS))
+        top["rows"] * ((grower.can_split(top) | (len(top) == 1)) & (top["rows"] <= TASK_ROWS))
         for grower, top in zip(growers, tops, strict=True)
     ]).astype(float)
     # A task gets each row only once, so where the rows are few it can take on more draws without growing.
@@ -264,15 +266,3 @@ def _deal_rows(data: BinnedRows, growers: Sequence[_Grower], tops_and_owners: Br
                 yield batch.take(rows[some]).append_column("task", pa.array(tasks[some], pa.int32()))
 
     return data.frame.mapInArrow(deal, derive(data.frame, task="int(NULL)").schema)
-
-
-def _grafted(top: np.ndarray, subtrees: dict[int, np.ndarray]) -> np.ndarray:
-    """One tree in which each subtree's root replaces its node of the top, and its other nodes are appended."""
-    parts, size = [top.copy()], len(top)
-    for node in sorted(subtrees):
-        subtree = subtrees[node].copy()
-        subtree["left"] = np.where(subtree["left"] > 0, subtree["left"] + size - 1, node)
-        parts[0][node] = subtree[0]
-        parts.append(subtree[1:])
-        size += len(subtree) - 1
-    return np.concatenate(parts)

@@ -12,54 +12,53 @@ from rentlens.models.binning import Bins
 
 # Rows go to the right child if their code in ``feature`` exceeds ``code``. A gain of 0 means no split.
 SPLIT = np.dtype([
-    ("node", "<i8"), ("value", "<f8"), ("gain", "<f8"), ("feature", "<i8"), ("code", "<i8"),
-    ("child_weights", "<f8", 2), ("child_values", "<f8", 2),
+    ("node", "<i8"), ("rows", "<f8"), ("value", "<f8"), ("gain", "<f8"), ("feature", "<i8"), ("code", "<i8"),
+    ("child_rows", "<f8", 2), ("child_values", "<f8", 2),
 ])
-WIRE_BYTES_PER_CELL = 16
 
 
 class Histogram(NamedTuple):
-    """Row ``weights`` and label ``sums`` of the occupied cells, under sorted ``keys`` of node * cells + cell."""
+    """The ``rows``, their ``weights`` and weighted label ``sums`` under sorted ``keys`` of node * cells + cell."""
 
     keys: np.ndarray
+    rows: np.ndarray
     weights: np.ndarray
     sums: np.ndarray
 
 
-def tally(keys: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> Histogram:
-    """Add up entries with equal keys, and drop those without weight."""
+def tally(keys: np.ndarray, rows: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> Histogram:
+    """Add up entries with equal keys, and drop those without rows."""
     if not len(keys):
-        return Histogram(keys, weights, sums)
+        return Histogram(keys, rows, weights, sums)
     if keys.max() < 4 * len(keys):
-        weights, sums = np.bincount(keys, weights), np.bincount(keys, sums)
-        occupied = np.flatnonzero(weights > 0)
-        return Histogram(occupied, weights[occupied], sums[occupied])
+        totals = [np.bincount(keys, values) for values in (rows, weights, sums)]
+        occupied = np.flatnonzero(totals[0] > 0)
+        return Histogram(occupied, *(values[occupied] for values in totals))
 
     # Scattered keys are sorted instead. Carrying each one's place in its low bits is faster than an argsort.
     bits = len(keys).bit_length()
     packed = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
     order, keys = packed & ((1 << bits) - 1), packed >> bits
     ends = _run_ends(keys)
-    weights, sums = (np.diff(np.cumsum(values[order], dtype=float)[ends], prepend=0) for values in (weights, sums))
-    occupied = weights > 0
-    return Histogram(keys[ends][occupied], weights[occupied], sums[occupied])
+    totals = [np.diff(np.cumsum(values[order], dtype=float)[ends], prepend=0) for values in (rows, weights, sums)]
+    return Histogram(*(values[totals[0] > 0] for values in (keys[ends], *totals)))
 
 
 def to_wire(histogram: Histogram) -> tuple[np.ndarray, ...]:
     """A histogram with whole weights as plain arrays of the narrowest types, to be sent between tasks."""
-    keys, weights = (values.astype(np.min_scalar_type(int(values.max(initial=0)))) for values in histogram[:2])
-    return keys, weights, histogram.sums
+    narrow = (values.astype(np.min_scalar_type(int(values.max(initial=0)))) for values in histogram[:-1])
+    return *narrow, histogram.sums
 
 
 def from_wire(arrays: Sequence[np.ndarray]) -> Histogram:
     """The histogram that ``to_wire`` packed."""
-    keys, weights, sums = arrays
-    return Histogram(keys.astype(np.int64), weights.astype(float), sums)
+    keys, rows, weights, sums = arrays
+    return Histogram(keys.astype(np.int64), rows.astype(float), weights.astype(float), sums)
 
 
-def merge_wired(histograms: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """The histogram of all the rows behind ``histograms``, packed by ``to_wire`` as they are."""
-    return to_wire(tally(*from_wire([np.concatenate(arrays) for arrays in zip(*histograms, strict=True)])))
+def add_wired(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The sum of two histograms, packed by ``to_wire`` as they are."""
+    return to_wire(tally(*from_wire([np.concatenate(arrays) for arrays in zip(ours, theirs, strict=True)])))
 
 
 def best_splits(
@@ -83,10 +82,11 @@ def best_splits(
     cells = histogram.keys - nodes * bins.cells
     features = bins.cell_feature[cells]
     heads, feature_ends = np.flatnonzero(cells == 0), _run_ends(features)
+    left_rows, right_rows = _side_totals(histogram.rows, heads, feature_ends)
     left_weights, right_weights = _side_totals(histogram.weights, heads, feature_ends)
     left_sums, right_sums = _side_totals(histogram.sums, heads, feature_ends)
 
-    allowed = (cells > 0) & (left_weights >= min_leaf) & (right_weights >= min_leaf)
+    allowed = (cells > 0) & (left_rows >= min_leaf) & (right_rows >= min_leaf)
     if usable is not None:
         allowed &= usable[features]
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -95,7 +95,7 @@ def best_splits(
 
     splits = np.zeros(len(heads), SPLIT)
     unsplit = merit(histogram.weights[heads], histogram.sums[heads])
-    splits["node"] = nodes[heads]
+    splits["node"], splits["rows"] = nodes[heads], histogram.rows[heads]
     splits["value"] = shrunk(histogram.sums[heads]) / (histogram.weights[heads] + l2)
     splits["gain"] = np.where(merits[best] > unsplit * (1 + 1e-12), merits[best] - unsplit, 0)
     splits["feature"] = features[best]
@@ -103,9 +103,10 @@ def best_splits(
     code_zero = bins.first_cell[features[best]]
     highest_left = np.where(features[best - 1] == features[best], cells[best - 1], code_zero)
     splits["code"] = (highest_left + cells[best] - 1) // 2 - code_zero
-    splits["child_weights"] = np.column_stack([left_weights[best], right_weights[best]])
+    splits["child_rows"] = np.column_stack([left_rows[best], right_rows[best]])
+    child_weights = np.column_stack([left_weights[best], right_weights[best]])
     child_sums = np.column_stack([left_sums[best], right_sums[best]])
-    splits["child_values"] = shrunk(child_sums) / (splits["child_weights"].clip(1) + l2)
+    splits["child_values"] = shrunk(child_sums) / (child_weights.clip(1) + l2)
     return splits
 
 

@@ -1,31 +1,41 @@
 """A feed-forward regression network, trained data-parallel.
 
-In each pass every partition runs mini-batch Adam over its own rows from the shared weights, and the results
-are averaged by row count (Zinkevich et al., 2010). Only weights travel; the rows stay where they are.
+Every shard of the rows runs mini-batch Adam from the shared weights, and the results are averaged by row count
+(Zinkevich et al., 2010), several times in each pass. Only weights travel. The shards follow from the rows alone,
+so the network is the same on a cluster of any size.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.columns import IS_TRAIN, IS_VAL, SEED
 from rentlens.features.scaling import element_moments
-from rentlens.operators.batches import pack_rows, to_numpy, unpack_rows
+from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import project, totals
-from rentlens.operators.partitions import for_many_passes, reduce_partitions, task_count
-from rentlens.storage import materialize
-
-FEWEST_SHARD_ROWS = 700
-MOST_SHARD_ROWS = 250_000
+from rentlens.operators.partitions import add_up, for_many_passes, partition_tables
+from rentlens.storage import shared_root
+
+# The number of shards and their size both grow as the root of the rows: n shards have n times this many rows each.
+SHARD_GROWTH = 250
+MOST_SHARD_VALUES = 50_000_000
+# Weights are averaged about every so many steps, within these numbers of times a pass.
+STEPS_PER_AVERAGE = 32
+AVERAGES_PER_PASS = (2, 16)
 # How much of its running means of the gradient and of the gradient's square Adam keeps in each step.
 _VELOCITY_DECAY = 0.9
 _ENERGY_DECAY = 0.999
 
+# A shard's first key, and the standardized inputs and the labels of its train rows and of its val rows.
+Shard = tuple[int, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -50,14 +60,19 @@ class Network:
     means: Sequence[float]
     deviations: Sequence[float]
 
-    def predict(self, frame: DataFrame, into: str = "predicted") -> DataFrame:
-        """Add the prediction for each row's ``features``."""
+    def function(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The network as a function from a matrix of features to predictions."""
         layers = _layers(np.array(self.weights), self.sizes)
         means, deviations = np.array(self.means), np.array(self.deviations)
+        return lambda features: _activations(layers, (features - means) / deviations)[-1][:, 0]
+
+    def predict(self, frame: DataFrame, into: str = "predicted") -> DataFrame:
+        """Add the prediction for each row's ``features``."""
+        function = self.function()
 
         @F.arrow_udf("double")
         def forward(features: pa.Array) -> pa.Array:
-            return pa.array(_activations(layers, (to_numpy(features) - means) / deviations)[-1][:, 0])
+            return pa.array(function(to_numpy(features)))
 
         return frame.withColumn(into, forward.asNondeterministic()("features"))
 
@@ -73,49 +88,48 @@ def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, li
         raise ValueError("There are no labeled train rows to learn from.")
     means, deviations = element_moments(train, "features")
     sizes = [len(means), *settings.hidden, 1]
-    partitions = task_count(rows.sparkSession, labels["rows"], FEWEST_SHARD_ROWS, MOST_SHARD_ROWS)
-    shards = for_many_passes(_scaled_shards(rows, means, deviations, partitions), labels["rows"])
-
-    def run_pass(state: np.ndarray, number: int, rate: float) -> dict:
-        """Measure the val loss of ``state``, and train it for one more pass, in a single Spark job."""
-        summed = reduce_partitions(
-            shards,
-            lambda shard: [("pass", _train_shard(shard, state, sizes, settings, number, rate))],
-            lambda results: {name: sum(result[name] for result in results) for name in results[0]},
-            parts=partitions, summary_bytes=state.nbytes,
-        )
-        return summed["pass"]
+    count = math.ceil(max(math.sqrt(labels["rows"] / SHARD_GROWTH), labels["rows"] * len(means) / MOST_SHARD_VALUES))
+    steps = labels["rows"] / count / settings.batch_rows
+    legs = int(np.clip(math.ceil(steps / STEPS_PER_AVERAGE), *AVERAGES_PER_PASS))
+    shards = _scaled_shards(rows, means, deviations, count)
+
+    def summed(measure: Callable[..., dict], *arguments: object) -> dict:
+        results = shards.map(lambda shard: measure(shard, *arguments))
+        return add_up(results, lambda ours, theirs: {name: ours[name] + theirs[name] for name in ours})
 
     rate, history = settings.rate, []
     best_loss, best_weights, stale_passes = np.inf, None, 0
-    upcoming = run_pass(_initial_state(sizes, labels["mean"], settings.seed), 0, rate)
+    state = _initial_state(sizes, labels["mean"], settings.seed)
     while len(history) < settings.max_passes and stale_passes < settings.stop_after:
-        state = (upcoming["state"] / upcoming["train_rows"]).astype(np.float32)
-        train_loss = upcoming["train_error"] / upcoming["train_rows"]
-        upcoming = run_pass(state, len(history) + 1, rate)
-        val_loss = upcoming["val_error"] / upcoming["val_rows"] if upcoming["val_rows"] else train_loss
+        train_loss = 0.0
+        for leg in range(legs):
+            trained = summed(_train_leg, state, sizes, settings, len(history), (leg, legs), rate)
+            state = (trained["state"] / trained["rows"]).astype(np.float32) if trained["rows"] else state
+            train_loss += trained["error"] / labels["rows"]
+        val = summed(_val_error, state[0], sizes)
+        val_loss = val["error"] / val["rows"] if val["rows"] else train_loss
         history.append({"pass": len(history) + 1, "rate": rate, "train_loss": train_loss, "val_loss": val_loss})
         stale_passes += 1
         if best_weights is None or val_loss < best_loss:
             best_loss, best_weights, stale_passes = val_loss, state[0], 0
-        elif stale_passes % settings.halve_after == 0 and stale_passes < settings.stop_after:
-            # The pass that was trained ahead used the old rate, so it is made again.
+        elif stale_passes % settings.halve_after == 0:
             rate /= 2
-            upcoming = run_pass(state, len(history), rate)
     shards.unpersist()
     return Network(sizes, best_weights.tolist(), means, deviations), history
 
 
-def _scaled_shards(rows: DataFrame, means: Sequence[float], deviations: Sequence[float], partitions: int) -> DataFrame:
-    """The train and val rows with standardized ``inputs``, in a fixed order so that reruns agree."""
+def _scaled_shards(rows: DataFrame, means: Sequence[float], deviations: Sequence[float], count: int) -> RDD[Shard]:
+    """The train and val rows, in a fixed order so that reruns agree."""
 
-    @F.arrow_udf("binary")
-    def scale(features: pa.Array) -> pa.Array:
-        return pack_rows(((to_numpy(features) - means) / deviations).astype(np.float32))
+    def scale(table: pa.Table) -> Shard:
+        table = table.sort_by("property_id")
+        inputs = ((to_numpy(table["features"]) - means) / deviations).astype(np.float32)
+        labels, trains = to_numpy(table["label"]).astype(np.float32), to_numpy(table["trains"])
+        return table["property_id"][0].as_py(), (inputs[trains], labels[trains]), (inputs[~trains], labels[~trains])
 
-    used = rows.where(f"{IS_TRAIN} OR {IS_VAL}").withColumn("inputs", scale("features"))
-    shards = project(used, "property_id", "label", "inputs", trains=IS_TRAIN)
-    return materialize(shards.repartition(partitions, "property_id").sortWithinPartitions("property_id"))
+    shared_root(rows.sparkSession)
+    used = project(rows.where(f"{IS_TRAIN} OR {IS_VAL}"), "property_id", "label", "features", trains=IS_TRAIN)
+    return for_many_passes(partition_tables(used.repartition(count, "property_id")).map(scale))
 
 
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
@@ -145,31 +159,34 @@ def _activations(layers: list[np.ndarray], inputs: np.ndarray, masks: Sequence[n
     return values
 
 
-def _train_shard(
-    shard: pa.Table, start: np.ndarray, sizes: Sequence[int], settings: NetworkSettings, number: int, rate: float
+def _val_error(shard: Shard, weights: np.ndarray, sizes: Sequence[int]) -> dict:
+    _, _, (inputs, labels) = shard
+    errors = _activations(_layers(weights, sizes), inputs)[-1][:, 0] - labels
+    return {"rows": len(labels), "error": float(np.square(errors).sum(dtype=float))}
+
+
+def _train_leg(
+    shard: Shard, start: np.ndarray, sizes: Sequence[int], settings: NetworkSettings, number: int,
+    leg_of_pass: tuple[int, int], rate: float,
 ) -> dict:
-    """Measure ``start`` on the shard's val rows and train it on the others. All results add up across shards."""
-    inputs, labels = unpack_rows(shard["inputs"], np.float32), to_numpy(shard["label"]).astype(np.float32)
-    trains, state = to_numpy(shard["trains"]), start.copy()
+    """Train ``start`` on one of the parts into which pass ``number`` deals the shard. Results add up across shards."""
+    (key, (inputs, labels), _), (leg, legs) = shard, leg_of_pass
+    state = start.copy()
     gradient = np.zeros_like(state[0])
     layers, slopes = _layers(state[0], sizes), _layers(gradient, sizes)
-    val_error = np.square(_activations(layers, inputs[~trains])[-1][:, 0] - labels[~trains]).sum(dtype=float)
-
-    generator = np.random.default_rng([settings.seed, number, shard["property_id"][0].as_py() % 2**63])
-    order, train_error = generator.permutation(np.flatnonzero(trains)), 0.0
-    starts = range(0, len(order), settings.batch_rows)
-    for step, first in enumerate(starts, number * len(starts) + 1):
+    seeds = [settings.seed, number, key % 2**63]
+    order = np.random.default_rng(seeds).permutation(len(labels))[leg::legs]
+    generator = np.random.default_rng([*seeds, leg + 1])
+    starts, error = range(0, len(order), settings.batch_rows), 0.0
+    for step, first in enumerate(starts, (number * legs + leg) * len(starts) + 1):
         rows = order[first : first + settings.batch_rows]
         masks = [
             (generator.random((len(rows), units), np.float32) >= share) / np.float32(1 - share)
             for units, share in zip(settings.hidden, settings.dropout, strict=True)
         ]
-        train_error += _backpropagate(layers, slopes, inputs[rows], labels[rows], masks)
+        error += _backpropagate(layers, slopes, inputs[rows], labels[rows], masks)
         _adam_step(state, gradient, step, rate)
-    return {
-        "state": state * len(order), "train_rows": len(order), "train_error": train_error,
-        "val_rows": len(labels) - len(order), "val_error": float(val_error),
-    }
+    return {"state": state * np.float64(len(order)), "rows": len(order), "error": error}
 
 
 def _backpropagate(

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from rentlens.models.boosting import BoostSettings
 from rentlens.models.forest import ForestSettings
-from rentlens.models.selection import balanced_grid, full_grid
+from rentlens.models.selection import full_grid
 
 RENT_FOREST = ForestSettings(trees=200, max_depth=20, min_leaf=2)
 DAYS_FOREST = ForestSettings(trees=200, max_depth=15, min_leaf=5)
@@ -33,8 +33,13 @@ _WIDE_BOOSTING = {
 }
 BOOSTING_SEARCHES = {
     "compact": {
-        "rounds": (25, 50, 100), "max_depth": (3, 5), "rate": (0.05, 0.1), "row_share": (0.8, 1.0),
-        "column_share": (0.8, 1.0), "max_leaves": (7, 31), "l1": (0.0, 1.0), "l2": (1.0, 10.0),
+        "rounds": (50, 100, 200),
+        "rate": (0.05, 0.1),
+        "size": ({"max_depth": 3, "max_leaves": 7}, {"max_depth": 5, "max_leaves": 31}),
+        "restraint": (
+            {"row_share": 1.0, "column_share": 1.0, "l1": 0.0, "l2": 1.0},
+            {"row_share": 0.8, "column_share": 0.8, "l1": 1.0, "l2": 10.0},
+        ),
     },
     "by_depth": _WIDE_BOOSTING | {"max_depth": (3, 5, 7)},
     "by_leaves": _WIDE_BOOSTING | {"max_depth": (5, 10, 15), "max_leaves": (31, 50, 100)},
@@ -47,12 +52,5 @@ def forest_grid(search: str = "compact") -> list[ForestSettings]:
 
 
 def boosting_grid(search: str = "compact") -> list[BoostSettings]:
-    """The candidates of one of the ``BOOSTING_SEARCHES``.
-
-    'by_depth' has all its 2,187 combinations and 'by_leaves' all its 6,561. 'compact' has a balanced 24.
-    """
-    values = dict(BOOSTING_SEARCHES[search])
-    if search != "compact":
-        return full_grid(RENT_BOOSTING, **values)
-    lengths = values.pop("rounds")
-    return [replace(shape, rounds=rounds) for shape in balanced_grid(RENT_BOOSTING, **values) for rounds in lengths]
+    """Every combination of one of the ``BOOSTING_SEARCHES``: 24 if 'compact', 2,187 'by_depth', 6,561 'by_leaves'."""
+    return full_grid(RENT_BOOSTING, **BOOSTING_SEARCHES[search])

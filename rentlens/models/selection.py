@@ -1,5 +1,6 @@
 """Cross-validation and grid search. All folds and candidates of a search are trained in the same Spark jobs."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -40,21 +41,10 @@ class FoldErrors(NamedTuple):
         return cls(dict(sorted(by_fold.items())), fmean(by_fold.values()), pstdev(by_fold.values()))
 
 
-def full_grid(base: Settings, **values: Sequence) -> list[Settings]:
-    """``base`` with every combination of the listed values, in the order given."""
-    return [replace(base, **dict(zip(values, choice, strict=True))) for choice in product(*values.values())]
-
-
-def balanced_grid(base: Settings, **pairs: Sequence) -> list[Settings]:
-    """A small part of a two-valued grid in which any two settings meet in all four combinations equally often.
-
-    The rows of a Hadamard matrix have this property; seven settings need eight candidates instead of 128.
-    """
-    grid = []
-    for row in range(1 << len(pairs).bit_length()):
-        choice = {name: pairs[name][(row & column).bit_count() % 2] for column, name in enumerate(pairs, 1)}
-        grid.append(replace(base, **choice))
-    return grid
+def full_grid(base: Settings, **axes: Sequence) -> list[Settings]:
+    """``base`` with every combination of the listed values. An axis of mappings changes several settings at once."""
+    choices = [[each if isinstance(each, Mapping) else {name: each} for each in axis] for name, axis in axes.items()]
+    return [replace(base, **ChainMap(*changes)) for changes in product(*choices)]
 
 
 def deal_folds(train: DataFrame, folds: int) -> DataFrame:
@@ -111,8 +101,7 @@ def search_forests(
         candidates = literal([grid.index(settings) for settings in family])
         return project(cells, "fold", "label", "predicted", candidate=f"{candidates}[slot]")
 
-    scorers = [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)]
-    return _errors_by_candidate(dealt, grid, scorers)
+    return _errors_by_candidate(grid, score, trials, models)
 
 
 def search_boosted(
@@ -131,20 +120,21 @@ def search_boosted(
     for wave in batched(families, CANDIDATES_PER_WAVE):
         trials = list(product(wave, range(1, folds + 1)))
         longest = [(replace(family, rounds=max(families[family])), fold) for family, fold in trials]
-        models = fit_boosted_folds(data, longest)
-        scorers = [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)]
-        errors |= _errors_by_candidate(dealt, grid, scorers)
+        errors |= _errors_by_candidate(grid, score, trials, fit_boosted_folds(data, longest))
     return {settings: errors[settings] for settings in grid}
 
 
 def _errors_by_candidate(
-    dealt: DataFrame, grid: Sequence[Settings], scorers: Sequence[Callable[[], DataFrame]]
+    grid: Sequence[Settings], score: Callable[..., DataFrame], trials: Sequence[tuple], models: Sequence[TreeEnsemble]
 ) -> dict[Settings, FoldErrors]:
-    """Run scorers that predict held-out rows for each ``candidate``, a place in the grid, and sum up their errors."""
-    predictions = reduce(DataFrame.union, run_together(dealt.sparkSession, *scorers))
+    """Have each trial's model predict held-out rows for each ``candidate``, a place in the grid, and sum up errors."""
+    scorers = [partial(score, *trial, model) for trial, model in zip(trials, models, strict=True)]
+    predictions = reduce(DataFrame.union, run_together(models[0].trees.sparkSession, *scorers))
     errors: dict[Settings, dict[int, float]] = {}
     for candidate, fold, error in sorted(aggregate(predictions, ["candidate", "fold"], error=_LABEL_ERROR).collect()):
         errors.setdefault(grid[candidate], {})[fold] = error
+    for model in models:
+        model.release()
     return {settings: FoldErrors.of(by_fold) for settings, by_fold in errors.items()}
 
 

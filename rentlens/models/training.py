@@ -1,6 +1,6 @@
 """Training runs: from a model matrix to saved, measured models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from rentlens.models.network import NetworkSettings, fit_network
 from rentlens.models.release import publish_model, release_rent_model, top_features
 from rentlens.models.selection import deal_folds, fold_errors, held_out_predictions
 from rentlens.models.store import Predictor, save_predictor
+from rentlens.models.tuning import best_boosted, best_forest
 from rentlens.operators.frames import aggregate, as_records, derive, melt, project, totals
 from rentlens.operators.quantiles import summarize
 from rentlens.operators.ranking import over
@@ -63,9 +64,19 @@ def boosting_curve(matrix: ModelMatrix, settings: BoostSettings = presets.RENT_B
     return derive(curve, is_best=f"row_number() {over([], ['val_mae', 'round_no'])} = 1")
 
 
-def compare_rent_models(matrix: ModelMatrix, output: Output) -> DataFrame:
-    """Train six kinds of model, rank them on val rows, and let only the best see the test rows."""
+def compare_rent_models(
+    matrix: ModelMatrix, output: Output, forest_grid: Sequence[ForestSettings] = (),
+    boosting_grid: Sequence[BoostSettings] = (),
+) -> DataFrame:
+    """Train six kinds of model, rank them on val rows, and let only the best see the test rows.
+
+    The winner of each grid that is given competes too, as 'tuned_forest' or 'tuned_boosted'.
+    """
     models = _fit_contenders(matrix.train)
+    if forest_grid:
+        models["tuned_forest"], _ = best_forest(matrix.train, forest_grid)
+    if boosting_grid:
+        models["tuned_boosted"], _ = best_boosted(matrix.train, boosting_grid)
     ranked = materialize(_rank_models(models, matrix.val))
     best = next((row.model for row in ranked.where("rank = 1").collect()), min(models))
     tested = models[best].predict(matrix.rows.where("split = 'test'"))

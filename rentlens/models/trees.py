@@ -1,5 +1,6 @@
 """Regression trees as arrays of nodes."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -7,11 +8,11 @@ import numpy as np
 from rentlens.models.binning import Bins
 
 # A row goes to ``left + 1`` if its feature exceeds the threshold, else to ``left``. A leaf is its own
-# left child and has an infinite threshold, so all rows can take the same number of steps. ``weight`` counts
-# the node's training rows, and ``tag`` seeds its random choices.
+# left child and has an infinite threshold, so all rows can take the same number of steps. ``rows`` counts
+# the node's distinct training rows, and ``tag`` seeds its random choices.
 NODE = np.dtype([
     ("feature", "<u2"), ("level", "<u2"), ("left", "<i4"), ("threshold", "<f4"),
-    ("value", "<f4"), ("weight", "<f4"), ("gain", "<f4"), ("tag", "<u4"),
+    ("value", "<f4"), ("rows", "<f4"), ("gain", "<f4"), ("tag", "<u4"),
 ])
 
 
@@ -45,10 +46,11 @@ def with_splits(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
         2 * len(made), len(tree),
         level=np.repeat(tree["level"][parents] + 1, 2),
         value=made["child_values"].ravel(),
-        weight=made["child_weights"].ravel(),
+        rows=made["child_rows"].ravel(),
     )
     grown = np.concatenate([tree, children])
     grown["value"][splits["node"]] = splits["value"]
+    grown["rows"][splits["node"]] = splits["rows"]
     grown["feature"][parents] = made["feature"]
     grown["threshold"][parents] = made["code"]
     grown["gain"][parents] = made["gain"]
@@ -56,10 +58,22 @@ def with_splits(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
     return grown
 
 
+def grafted(top: np.ndarray, subtrees: Mapping[int, np.ndarray]) -> np.ndarray:
+    """One tree in which each subtree's root replaces its node of the top, and its other nodes are appended."""
+    parts, size = [top.copy()], len(top)
+    for node in sorted(subtrees):
+        subtree = subtrees[node].copy()
+        subtree["left"] = np.where(subtree["left"] > 0, subtree["left"] + size - 1, node)
+        parts[0][node] = subtree[0]
+        parts.append(subtree[1:])
+        size += len(subtree) - 1
+    return np.concatenate(parts)
+
+
 def pruned(tree: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
     """The tree as it would have grown under stricter limits. The nodes cut off stay in place, out of reach."""
     smaller = tree.copy()
-    ends = np.flatnonzero((tree["level"] >= max_depth) | (tree["weight"] < min_split))
+    ends = np.flatnonzero((tree["level"] >= max_depth) | (tree["rows"] < min_split))
     smaller["threshold"][ends] = np.inf
     smaller["left"][ends] = ends
     smaller["level"] = np.minimum(tree["level"], max_depth)

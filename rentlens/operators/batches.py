@@ -1,6 +1,6 @@
 """Moving numbers between Spark's Arrow batches and NumPy."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +38,16 @@ def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     collected = list(batches)
     if collected:
         yield pa.Table.from_batches(collected)
+
+
+def in_blocks(batches: Iterable[pa.Array], fewest_bytes: int) -> Iterator[pa.Array]:
+    """The batches, joined until each but the last has ``fewest_bytes``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= fewest_bytes:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)

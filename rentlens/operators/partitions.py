@@ -1,20 +1,16 @@
 """Sizing partitions for work that is heavy per row, and adding up what each partition computes."""
 
 import math
-import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rentlens.operators.batches import whole_partition
-from rentlens.operators.frames import derive
 from rentlens.operators.joins import estimated_bytes
 
 FAN_IN = 16
-CACHE_ABOVE_ROWS = 100_000
-COLLECT_BYTES = 16 << 20
 SMALL_BYTES_PER_CORE = 2 << 20
 
 
@@ -30,60 +26,26 @@ def fill_cluster(frame: DataFrame, source: DataFrame | None = None) -> DataFrame
     return frame.repartition(cores) if is_small else frame
 
 
-def for_many_passes(frame: DataFrame, rows: int) -> DataFrame:
-    """A checkpointed frame, cached unless its ``rows`` are so few that reading them is faster. Unpersist it after."""
-    return frame.persist() if rows > CACHE_ABOVE_ROWS else frame
-
-
-def reduce_partitions(
-    frame: DataFrame,
-    summarize: Callable[[pa.Table], Iterable[tuple[Hashable, Any]]],
-    merge: Callable[[list], Any],
-    finish: Callable[[Hashable, Any], Any] = lambda key, total: total,
-    *,
-    parts: int,
-    summary_bytes: int,
-) -> dict:
-    """Summarize each partition under any number of keys, ``merge`` each key's summaries, and ``finish`` the totals.
-
-    Each key comes from ``parts`` consecutive partitions, and one summary of every key takes at most
-    ``summary_bytes``. While all summaries are within ``COLLECT_BYTES`` they are simply collected. Beyond that,
-    tasks merge ``FAN_IN`` of them at a time and finish them, so that only the finished results come back.
-    Summaries must consist of built-in containers, numbers and arrays, which any executor can unpickle.
-    """
-
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_partition(batches):
-            for key, summary in summarize(rows):
-                payload = pickle.dumps((key, finish(key, summary) if parts == 1 else summary))
-                yield pa.record_batch({"key": [repr(key)], "payload": [payload]})
-
-    def merge_level(is_last: bool) -> Callable[[pa.Table], pa.Table]:
-        def merge_group(group: pa.Table) -> pa.Table:
-            [(key, siblings)] = _by_key(group.sort_by("part")).items()
-            total = merge(siblings)
-            payload = pickle.dumps((key, finish(key, total) if is_last else total))
-            return pa.table({"key": group["key"][:1], "payload": [payload], "part": group["parent"][:1]})
-
-        return merge_group
-
-    summaries = frame.mapInArrow(summarize_partition, "key string, payload binary")
-    if parts > 1 and parts * summary_bytes <= COLLECT_BYTES:
-        return {key: finish(key, merge(siblings)) for key, siblings in _by_key(summaries.toArrow()).items()}
-
-    summaries, remaining = derive(summaries, part=f"bigint(spark_partition_id() % {parts})"), parts
-    while remaining > 1:
-        remaining = math.ceil(remaining / FAN_IN)
-        tasks = max(remaining, frame.sparkSession.sparkContext.defaultParallelism)
-        siblings = derive(summaries, parent=f"part DIV {FAN_IN}").repartition(tasks, "key", "parent")
-        groups = siblings.groupBy("key", "parent")
-        summaries = groups.applyInArrow(merge_level(remaining == 1), "key string, payload binary, part bigint")
-    return {key: result for key, [result] in _by_key(summaries.toArrow()).items()}
-
-
-def _by_key(summaries: pa.Table) -> dict[Hashable, list]:
-    grouped: dict[Hashable, list] = {}
-    for payload in summaries["payload"]:
-        key, summary = pickle.loads(payload.as_buffer())
-        grouped.setdefault(key, []).append(summary)
-    return grouped
+def partition_tables(frame: DataFrame) -> RDD[pa.Table]:
+    """Each non-empty partition, whose size the caller has bounded, as one Arrow table."""
+
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"stream": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
+
+    def gather(rows: Iterator[Row]) -> Iterator[pa.Table]:
+        return whole_partition(pa.ipc.open_stream(row.stream).read_next_batch() for row in rows)
+
+    return frame.mapInArrow(serialize, "stream binary").rdd.mapPartitions(gather)
+
+
+def for_many_passes[Item](items: RDD[Item]) -> RDD[Item]:
+    """Compute ``items`` now, cached for speed and checkpointed against the loss of executors. Unpersist them after."""
+    items.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    items.count()
+    return items
+
+
+def add_up[Summary](summaries: RDD[Summary], add: Callable[[Summary, Summary], Summary]) -> Summary:
+    """The total of all summaries, from a tree so deep that nothing adds up more than about ``FAN_IN`` of them."""
+    return summaries.treeReduce(add, max(1, math.ceil(math.log(summaries.getNumPartitions(), FAN_IN))))

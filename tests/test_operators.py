@@ -161,14 +161,8 @@ def test_sketches_stay_within_their_error(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 2, 11])
-@pytest.mark.parametrize("summary_bytes", [8, 1 << 40], ids=["collected", "shuffled"])
-def test_partition_summaries_are_all_merged_and_finished_once(spark, monkeypatch, parts, summary_bytes):
-    def sums_by_parity(rows):
-        return [(parity, sum(n for n in rows["id"].to_pylist() if n % 2 == parity)) for parity in (0, 1)]
-
+def test_every_partition_is_summed_once(spark, monkeypatch, parts):
     monkeypatch.setattr(partitions, "FAN_IN", 3)
-    found = partitions.reduce_partitions(
-        spark.range(1000, numPartitions=parts), sums_by_parity, sum, lambda parity, total: (parity, total),
-        parts=parts, summary_bytes=summary_bytes,
-    )
-    assert found == {0: (0, 249_500), 1: (1, 250_000)}
+    tables = partitions.partition_tables(spark.range(25_000, numPartitions=parts))
+    summaries = tables.map(lambda rows: np.array([1, rows["id"].to_numpy().sum()]))
+    assert partitions.add_up(summaries, np.add).tolist() == [parts, sum(range(25_000))]

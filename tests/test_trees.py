@@ -8,15 +8,14 @@ import pytest
 from rentlens.models import boosting, ensemble, forest
 from rentlens.models.binning import NO_FOLD, BinnedRows
 from rentlens.models.boosting import BoostSettings, fit_boosted_folds, staged_predictions
+from rentlens.models.ensemble import whole_trees
 from rentlens.models.forest import ForestSettings, fit_forest, fit_forests
 from rentlens.models.isolation import flag_anomalies
-from rentlens.models.selection import (
-    balanced_grid, deal_folds, fold_errors, full_grid, held_out_predictions, search_forests,
-)
-from rentlens.models.trees import NODE
+from rentlens.models.selection import deal_folds, fold_errors, full_grid, held_out_predictions, search_forests
+from rentlens.models.trees import NODE, is_leaf, leaves_of
 from rentlens.operators import partitions
 from rentlens.operators.frames import derive
-from tests.helpers import matrix_rows, to_pandas
+from tests.helpers import matrix_rows, plan_of, to_pandas
 
 FEW_TREES = ForestSettings(trees=6, max_depth=7, min_leaf=2, features="sqrt")
 
@@ -67,8 +66,8 @@ def greedy_tree(features, targets, depth, l1=0.0, l2=0.0):
     return fitted
 
 
-def test_boosting_one_tree_at_a_time_equals_brute_force(rows, binned, sample):
-    settings = BoostSettings(rounds=4, max_depth=3, rate=0.5, row_share=1.0, l1=0.3, l2=2.0, overlap=False)
+def test_boosting_equals_brute_force(rows, binned, sample):
+    settings = BoostSettings(rounds=4, max_depth=3, rate=0.5, row_share=1.0, l1=0.3, l2=2.0)
     expected = np.full(600, sample[1].mean())
     for _ in range(4):
         expected += 0.5 * greedy_tree(sample[0], sample[1] - expected, 3, 0.3, 2.0)
@@ -77,11 +76,47 @@ def test_boosting_one_tree_at_a_time_equals_brute_force(rows, binned, sample):
     )
 
 
-def test_overlapping_trees_fit_about_as_well(rows, binned, sample):
-    settings = BoostSettings(rounds=100, max_depth=3)
-    models = fit_boosted_folds(binned, [(settings, NO_FOLD), (replace(settings, overlap=False), NO_FOLD)])
-    overlapping, plain = (np.abs(predictions(model, rows) - sample[1]).mean() for model in models)
-    assert overlapping < 1.05 * plain
+def test_huber_boosting_equals_brute_force(rows, binned, sample):
+    features, labels = sample
+    expected = np.full(600, np.median(labels))
+    for _ in range(4):
+        residuals = labels - expected
+        limit = np.quantile(np.abs(residuals), 0.9, method="inverted_cdf")
+        leaf_means = greedy_tree(features, residuals.clip(-limit, limit), 2)
+        for inside in (leaf_means == mean for mean in np.unique(leaf_means)):
+            median = np.median(residuals[inside])
+            expected[inside] += 0.5 * (median + (residuals[inside] - median).clip(-limit, limit).mean())
+    settings = BoostSettings(rounds=4, max_depth=2, rate=0.5, row_share=1.0, loss="huber")
+    (model,) = fit_boosted_folds(binned, [(settings, NO_FOLD)])
+    np.testing.assert_allclose(predictions(model, rows), expected, atol=1e-3)
+
+
+def test_twenty_rows_in_many_are_fitted_with_a_bounded_shuffle(spark, monkeypatch):
+    rows = spark.range(200_000).selectExpr(
+        "id AS property_id", "IF(id % 10000 = 7, 50D, 10D) AS label", "array(label / 10, double(id % 3)) AS features"
+    )
+    data, shuffled, deal_rows = BinnedRows.of(rows), [], forest._deal_rows
+
+    def count_and_deal(*arguments):
+        shuffled.append(deal_rows(*arguments).count())
+        return deal_rows(*arguments)
+
+    monkeypatch.setattr(forest, "_deal_rows", count_and_deal)
+    monkeypatch.setattr(forest, "TASK_ROWS", 150_000)
+    monkeypatch.setattr(forest, "WAVE_BYTES", 2 * data.size)
+    (model,) = fit_forests(data, [(replace(FEW_TREES, features="all"), NO_FOLD)])
+    assert len(shuffled) == 3
+    assert data.rows < max(shuffled) <= 2 * data.rows
+    (tree,) = fit_boosted_folds(data, [(BoostSettings(rounds=1, rate=1.0), NO_FOLD)])
+    for each in (model, tree):
+        np.testing.assert_allclose(predictions(each, rows.where("label = 50")), np.full(20, 50), atol=1e-4)
+
+
+def test_a_high_limit_on_leaves_is_honored(spark):
+    features = (np.arange(8192)[:, None] >> np.arange(13)) & 1
+    settings = BoostSettings(rounds=1, max_depth=13, row_share=1.0, max_leaves=5000)
+    (model,) = fit_boosted_folds(BinnedRows.of(matrix_rows(spark, features, np.arange(8192))), [(settings, NO_FOLD)])
+    assert model.sizes == [9999 * NODE.itemsize]
 
 
 def test_boosted_trees_are_the_same_however_their_work_is_divided(rows, binned, monkeypatch):
@@ -89,14 +124,14 @@ def test_boosted_trees_are_the_same_however_their_work_is_divided(rows, binned,
     models = [(settings, NO_FOLD) for settings in (robust, BoostSettings(rounds=2), replace(robust, loss="squared"))]
     expected = fit_boosted_folds(binned, models)
     monkeypatch.setattr(boosting, "SETTLE_EVERY", 4)
-    monkeypatch.setattr(partitions, "CACHE_ABOVE_ROWS", 0)
-    monkeypatch.setattr(partitions, "COLLECT_BYTES", 50_000)
+    monkeypatch.setattr(boosting, "WORTHWHILE_PART_ROWS", 100)
+    monkeypatch.setattr(partitions, "FAN_IN", 3)
     for whole, divided in zip(expected, fit_boosted_folds(scattered(binned), models), strict=True):
         np.testing.assert_array_equal(predictions(whole, rows), predictions(divided, rows))
 
 
 def test_leaf_limits_and_stages(rows, binned):
-    settings = BoostSettings(rounds=5, max_depth=6, max_leaves=5, overlap=False)
+    settings = BoostSettings(rounds=5, max_depth=6, max_leaves=5)
     longer, shorter = fit_boosted_folds(binned, [(settings, NO_FOLD), (replace(settings, rounds=2), NO_FOLD)])
     assert [size // NODE.itemsize for size in longer.sizes] == [9] * 5
     staged = to_pandas(staged_predictions(longer, rows, ["property_id"], [2, 5]))
@@ -123,16 +158,17 @@ def test_a_forest_is_the_same_however_its_work_is_divided(rows, binned, monkeypa
     monkeypatch.setattr(forest, "TASK_ROWS", task_rows)
     monkeypatch.setattr(forest, "DRAWS_PER_TASK", 500)
     monkeypatch.setattr(forest, "NODES_PER_MERGE", 3)
-    monkeypatch.setattr(partitions, "COLLECT_BYTES", 50_000)
-    np.testing.assert_array_equal(predictions(fit_forests(scattered(binned), [(settings, NO_FOLD)])[0], rows), expected)
+    (divided,) = fit_forests(scattered(binned), [(settings, NO_FOLD)])
+    np.testing.assert_array_equal(predictions(divided, rows), expected)
+    assert divided.trees.where(f"graft >= 0 AND size > {2 * task_rows * NODE.itemsize}").isEmpty()
 
 
 def test_forest_trees_keep_their_limits(rows, sample):
     model = fit_forest(rows, replace(FEW_TREES, min_leaf=5, features="all"))
-    for row in model.trees.collect():
-        tree = np.frombuffer(row.nodes, NODE)
+    for tree in whole_trees(model.trees.toArrow()).values():
         assert tree["level"].max() == 7
-        assert tree["weight"].min() >= 5
+        assert tree["rows"].min() >= 5
+        assert np.bincount(leaves_of(tree, sample[0]))[is_leaf(tree)].min() >= 5
     importances = to_pandas(model.importances(list("abcde")))
     assert importances["importance"].sum() == pytest.approx(1)
     assert importances["rank"][0] == 1
@@ -146,11 +182,13 @@ def test_constant_features_do_not_stop_a_tree(spark):
     np.testing.assert_allclose(predictions(fit_forest(rows, FEW_TREES), rows), features[:, -1])
 
 
-def test_a_model_too_large_to_broadcast_is_applied_in_bundles(rows, binned, monkeypatch):
+def test_a_model_too_large_to_broadcast_is_read_by_tasks_in_one_scan(rows, binned, monkeypatch):
     (model,) = fit_forests(binned, [(FEW_TREES, NO_FOLD)])
     expected = to_pandas(model.predict_with_spread(rows))[["predicted", "tree_std"]]
     monkeypatch.setattr(ensemble, "BUNDLE_BYTES", 2 * max(model.sizes))
-    np.testing.assert_allclose(to_pandas(replace(model).predict_with_spread(rows))[["predicted", "tree_std"]], expected)
+    scored = replace(model).predict_with_spread(rows)
+    np.testing.assert_allclose(to_pandas(scored)[["predicted", "tree_std"]], expected)
+    assert plan_of(scored).count("ArrowEvalPython") == 1
 
 
 def test_one_row_or_none(spark):
@@ -176,12 +214,9 @@ def test_search_reads_smaller_forests_off_the_largest(rows):
     assert search_forests(dealt, data, grid, 2)[grid[0]].by_fold == pytest.approx(direct.by_fold)
 
 
-def test_a_balanced_grid_pairs_all_values_equally():
-    grid = balanced_grid(BoostSettings(), max_depth=(3, 5), rate=(0.1, 0.2), l1=(0, 1), l2=(1, 2))
-    assert len(set(grid)) == 8
-    assert sorted(
-        (settings.rate, settings.l2) for settings in grid
-    ) == sorted([(0.1, 1), (0.1, 2), (0.2, 1), (0.2, 2)] * 2)
+def test_an_axis_of_a_grid_may_change_several_settings():
+    grid = full_grid(BoostSettings(), rate=(0.1, 0.2), penalties=({"l1": 0, "l2": 1}, {"l1": 2, "l2": 3}))
+    assert [(each.rate, each.l1, each.l2) for each in grid] == [(0.1, 0, 1), (0.1, 2, 3), (0.2, 0, 1), (0.2, 2, 3)]
 
 
 def test_isolation_flags_the_planted_oddities(spark):
