@@ -1,39 +1,35 @@
 """A top-k similarity join between two sets of texts that never compares all pairs.
 
-Each text is a set of tokens: character pairs, and digits on their own. A signature is a min-hash sample of
-a few tokens, so alike texts share one of their ``BANDS`` signatures with high probability and unlike texts
-rarely do. An equi-join on signatures proposes pairs, and only those are scored exactly.
-
-Texts that differ only in their numbers, like the houses of one street, are all alike, and no signature could
-tell them apart. A large family of them therefore joins as one text. Within it, a score depends on which of
-the query's digits a member has and on the member's length, so a second equi-join, on sequences of digits,
-finds the best members.
+Queries and texts are sorted together under each of their rotations, as in a permuterm index. A rotation that starts
+behind a typo leads with the longest unharmed stretch, so alike texts end up side by side, and equal ones always
+do. Each rotation of a query meets a fixed number of texts on either side of it (Hernández and Stolfo, 1995). The
+work is thus linear, and no street, however long, makes a crowded bucket.
 """
 
-from itertools import chain, pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.sql import literal
-from rentlens.operators.batches import to_arrays
-from rentlens.operators.frames import aggregate, derive, project
-from rentlens.operators.hashing import scramble
-from rentlens.operators.joins import lookup_join, reusable
-from rentlens.operators.ranking import top_per_group
+from rentlens.operators.batches import to_numpy
+from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.joins import ROW_BYTES, sized_join
+from rentlens.operators.partitions import task_count
+from rentlens.operators.ranking import over, top_per_group
 from rentlens.storage import materialize
 
-BANDS = 40
-SIGNATURE_SIZES = (4, 7, 11, 16, 24)
-CROWDED_BUCKET = 2000
-LARGE_FAMILY = 100
-# A number has up to two to the power of its digits subsequences; texts with more digits stay on their own.
-FAMILY_DIGITS = 8
+REACH = 96
 CONTAINMENT_BONUS = 0.2
-STRONG_SCORE = 80
-SETTLED_SCORE = 90
+# Rotations sort by their first characters, then by the text's length, which a score also depends on, then by the rest.
+LEADING_CHARACTERS = 5
+SORTED_CHARACTERS = 24
+# For each match that is wanted, so many of the most promising candidates get their exact score.
+FINALISTS_PER_MATCH = 3
+MOST_TASK_ROTATIONS = 300_000
+_WORD_BITS = 64
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def matched_length(query: str, text: str) -> int:
@@ -58,123 +54,108 @@ def match_score(query: str, text: str) -> float:
     return round(100 * min(ratio, 1.0) + 1e-9, 1)
 
 
-def best_matches(queries: DataFrame, texts: DataFrame, count: int, lowest_score: float) -> DataFrame:
+def best_matches(
+    queries: DataFrame, texts: DataFrame, count: int, lowest_score: float, reach: int = REACH
+) -> DataFrame:
     """For each distinct non-empty ``query``, the ``count`` most alike ``text`` values, ties to the lower ``text_id``.
 
-    Scores are exact. About 97% of the matches that reach ``STRONG_SCORE`` are found; weaker ones may be missed.
-    Where many texts share a signature, longer signatures are tried first, and a query that already has
-    ``count`` excellent matches is spared the crowded buckets. No other query skips any bucket.
+    Scores are exact. A text is missed if it is not among the ``reach`` nearest on either side of any rotation of
+    the query, which is rare for close matches and likelier the weaker a match is and the more texts there are.
     """
-    units, members = _collapse_families(texts, count)
-    matches = None
-    for size, signed in reversed(_signature_levels(units)):
-        if matches is not None:
-            matches = materialize(matches)
-            settled = matches.where(f"rank = {count} AND score >= {SETTLED_SCORE}")
-            queries = queries.join(settled, "query", "left_anti")
-        proposed = lookup_join(signed, _by_signature(queries, "query", size), ["signature"], "inner")
-        found = _scored(_close_pairs(proposed, members)).where(f"score >= {lowest_score}")
-        if matches is not None:
-            found = found.unionByName(matches.drop("rank")).distinct()
-        matches = top_per_group(found, ["query"], ["score DESC", "text_id"], count)
-    return matches.drop("rank")
-
-
-def _collapse_families(texts: DataFrame, count: int) -> tuple[DataFrame, DataFrame | None]:
-    """The texts with each large family as a single row without ``text_id``, and those families' members, if any.
-
-    Members are listed under every subsequence of their ``digits``. Among those that share the same digits with
-    a query, shorter texts score higher, so ``count`` per subsequence are enough.
-    """
-    family = f"IF(length({_digits('text')}) <= {FAMILY_DIGITS}, {_family('text')}, NULL)"
-    named = materialize(derive(texts, family=family))
-    sizes = aggregate(named.where("family IS NOT NULL"), ["family"], family_size="count(*)")
-    large = reusable(sizes.where(f"family_size > {LARGE_FAMILY}"))
-    if large.isEmpty():
-        return named.drop("family"), None
-    marked = lookup_join(named, large, ["family"])
-    single = project(marked.where("family_size IS NULL"), "text", "text_id")
-    listed = project(
-        marked.where("family_size IS NOT NULL"), "family",
-        member="text", member_id="text_id", digits=f"explode({_digit_subsequences('text')})",
-    )
-    members = top_per_group(listed, ["family", "digits"], ["length(member)", "member_id"], count).drop("rank")
-    return single.union(project(large, text="family", text_id="NULL")), materialize(members)
-
-
-def _signature_levels(units: DataFrame) -> list[tuple[int, DataFrame]]:
-    """The texts by signatures of each size, up to the first at which no bucket is crowded."""
-    levels = []
-    for size in SIGNATURE_SIZES:
-        signed = _by_signature(units, "text", size)
-        levels.append((size, signed))
-        if aggregate(signed, ["signature"], n="count(*)").where(f"n > {CROWDED_BUCKET}").isEmpty():
-            break
-    return levels
-
-
-def _close_pairs(proposed: DataFrame, members: DataFrame | None) -> DataFrame:
-    """The distinct proposed pairs that could be strong, with each family replaced by its best members."""
-    compared = f"IF(text_id IS NULL, {_family('query')}, query)"
-    # Every unmatched character costs at most one edit, so pairs with more edits than this cannot be strong.
-    most_edits = f"int((length(query) + length(text)) * {literal(100.1 - STRONG_SCORE)} / 100)"
-    is_close = f"contains(text, {compared}) OR levenshtein({compared}, text, {most_edits}) >= 0"
-    pairs = project(proposed.where(is_close), "query", "text", "text_id").distinct()
-    if members is None:
-        return pairs
-    pairs = materialize(pairs)
-    asked = project(
-        pairs.where("text_id IS NULL"), "query", family="text", digits=f"explode({_digit_subsequences('query')})"
+    finalists = FINALISTS_PER_MATCH * count
+    nearby = _sorted_slices(queries, texts, lowest_score, reach).groupBy("slice").applyInArrow(
+        lambda rows: _promising_pairs(rows, reach, finalists, lowest_score),
+        "query string, text string, text_id bigint, hope double",
     )
-    best = project(lookup_join(asked, members, ["family", "digits"], "inner"), "query", "member", "member_id")
-    return pairs.where("text_id IS NOT NULL").union(best.distinct())
-
-
-def _family(text: str) -> str:
-    return f"regexp_replace({text}, '[0-9]+', '0')"
-
-
-def _digits(text: str) -> str:
-    return f"regexp_replace({text}, '[^0-9]+', '')"
-
-
-def _digit_subsequences(text: str) -> str:
-    """An array of all subsequences of the text's digits, the empty one included; many digits go in stretches."""
-    stretches = f"regexp_extract_all({_digits(text)}, '.{{1,{FAMILY_DIGITS}}}', 0)"
-    with_digit = "array_union(found, transform(found, start -> concat(start, digit)))"
-    of_stretch = f"aggregate(split(stretch, ''), array(''), (found, digit) -> {with_digit})"
-    return f"array_union(array(''), flatten(transform({stretches}, stretch -> {of_stretch})))"
+    pairs = top_per_group(nearby.distinct(), ["query"], ["hope DESC", "text_id"], finalists).drop("rank", "hope")
+    found = _scored(pairs).where(f"score >= {lowest_score}")
+    return top_per_group(found, ["query"], ["score DESC", "text_id"], count).drop("rank")
 
 
-def _by_signature(frame: DataFrame, column: str, size: int) -> DataFrame:
-    """One row per input row and ``signature`` of ``size`` tokens of its text."""
+def _sorted_slices(queries: DataFrame, texts: DataFrame, lowest_score: float, reach: int) -> DataFrame:
+    """All rotations, cut into slices in sorted order. Those of queries have no ``text_id``.
 
-    @F.arrow_udf("array<bigint>")
-    def signatures(texts: pa.Array) -> pa.Array:
-        return to_arrays(_signatures([_tokens(text) for text in texts.to_pylist()], size))
-
-    signed = materialize(frame.withColumn("signatures", signatures(column)))
-    return project(signed, *frame.columns, signature="explode(signatures)")
-
-
-def _signatures(token_sets: list[set[int]], size: int) -> np.ndarray:
-    """For each set and band, a hash of the ``size`` tokens that come first in the band's random order."""
-    lengths = np.array([len(tokens) for tokens in token_sets])
-    starts = np.cumsum(lengths) - lengths
-    tokens = np.fromiter(chain.from_iterable(token_sets), np.int64)
-    is_sampled = np.arange(len(tokens)) - np.repeat(starts, lengths) < size
-    # With its set's number in the upper half of each word, one sort puts every set in order at once.
-    owners = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths) << np.uint64(32)
-    bands = []
-    for band in range(BANDS):
-        ordered = np.sort(owners | (scramble(tokens, band) >> np.uint64(32))) - owners
-        bands.append(np.add.reduceat(scramble(ordered, band) * is_sampled, starts))
-    return np.column_stack(bands).view(np.int64)
-
-
-def _tokens(text: str) -> set[int]:
-    pairs = {ord(a) << 21 | ord(b) for a, b in pairwise(text) if not (a.isdigit() or b.isdigit())}
-    return pairs | {ord(character) for character in text if character.isdigit()} or {ord(text[0])}
+    ``place`` counts the texts' rotations before a row. Each slice also gets the ``reach`` texts beyond either end.
+    """
+    both = materialize(project(texts, "text", "text_id").union(project(queries, text="query", text_id="NULL")))
+    sizes = totals(both, characters="sum(length(text))", longest="max(IF(text_id IS NULL, 0, length(text)))")
+    # A query far longer than all texts can match none.
+    usable = both.where(f"length(text) * {lowest_score} <= 200 * {sizes['longest'] or 0}")
+    rotation = f"substring(concat(text, chr(1), text), start, least(length(text), {SORTED_CHARACTERS}))"
+    key = f"overlay({rotation} PLACING chr(least(length(text), 127)) FROM {LEADING_CHARACTERS + 1} FOR 0)"
+    rotations = project(derive(usable, start="explode(sequence(1, length(text)))"), "text", "text_id", key=key)
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            is_text = to_numpy(batch["text_id"].is_valid())
+            yield batch.append_column("place", pa.array(seen + np.cumsum(is_text) - is_text))
+            seen += is_text.sum()
+
+    tasks = task_count(texts.sparkSession, sizes["characters"] or 0, 1000, MOST_TASK_ROTATIONS)
+    order = ("key", "text", "text_id")
+    ordered = rotations.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("key")
+    counted = ordered.mapInArrow(count_texts, "text string, text_id bigint, place bigint")
+    counted = materialize(derive(counted, slice="spark_partition_id()"))
+    slices = aggregate(counted, ["slice"], size="count(text_id)")
+    slices = materialize(derive(slices, first=f"sum(size) {over([], ['slice'])} - size"))
+    placed = sized_join(counted, slices, ["slice"], tasks * ROW_BYTES)
+    placed = project(placed, "text", "text_id", "slice", place="first + place")
+    margins = f"concat(sequence(first - {reach}, first - 1), sequence(first + size, first + size + {reach - 1}))"
+    wanted = project(slices, "slice", place=f"explode({margins})")
+    lendable = placed.where("text_id IS NOT NULL").drop("slice")
+    lent = sized_join(lendable, wanted, ["place"], tasks * 2 * reach * ROW_BYTES, "inner")
+    return placed.unionByName(lent).repartitionById(tasks, "slice")
+
+
+def _promising_pairs(rows: pa.Table, reach: int, finalists: int, lowest_score: float) -> pa.Table:
+    """For each query in a slice, the ``finalists`` among its neighbors: those with most ``hope`` of a good score."""
+    is_text = to_numpy(rows["text_id"].is_valid())
+    texts, queries = rows.filter(is_text).sort_by("place"), rows.filter(~is_text).sort_by("place")
+    strings, ids, asked = to_numpy(texts["text"]), to_numpy(texts["text_id"]), to_numpy(queries["text"])
+    centers = np.searchsorted(to_numpy(texts["place"]), to_numpy(queries["place"]))
+    found, step = [(np.empty(0, int), np.empty(0, int), np.empty(0))], max(1, _PAIRS_AT_ONCE // (2 * reach))
+    for first in range(0, len(asked) if len(ids) else 0, step):
+        neighbors = (centers[first : first + step, None] + np.arange(-reach, reach)).clip(0, len(ids) - 1)
+        hopes = _score_bounds(asked[first : first + step], strings, neighbors)
+        # A text may be near under several rotations, and counts only once.
+        order = np.lexsort((ids[neighbors], -hopes))
+        neighbors, hopes = np.take_along_axis(neighbors, order, 1), np.take_along_axis(hopes, order, 1)
+        is_new = np.pad(ids[neighbors[:, 1:]] != ids[neighbors[:, :-1]], ((0, 0), (1, 0)), constant_values=True)
+        is_kept = is_new & (np.cumsum(is_new, axis=1) <= finalists) & (hopes >= lowest_score)
+        found.append((first + np.nonzero(is_kept)[0], neighbors[is_kept], hopes[is_kept]))
+    asking, near, hopes = map(np.concatenate, zip(*found, strict=True))
+    pairs = texts.select(["text", "text_id"]).take(near)
+    return pairs.add_column(0, "query", queries["text"].take(asking)).append_column("hope", pa.array(hopes))
+
+
+def _score_bounds(queries: np.ndarray, texts: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+    """For each query and each text that its row of ``neighbors`` numbers, a score that the true one cannot exceed.
+
+    Matched characters form a common subsequence, and the longest one is found for all pairs at once with a bit for
+    each character of the query (Crochemore et al., 2001). Pairs that are too long for that get their true score.
+    """
+    used, slots = np.unique(neighbors, return_inverse=True)
+    ours, theirs = queries.astype(f"U{_WORD_BITS}"), texts[used].astype(f"U{_WORD_BITS}")
+    query_sizes, text_sizes = (np.fromiter(map(len, side), int) for side in (queries, texts[used]))
+    alphabet, letters = np.unique(np.concatenate([ours, theirs]).view(np.uint32), return_inverse=True)
+    our_letters, their_letters = np.split(letters.reshape(-1, _WORD_BITS), [len(ours)])
+    masks = np.zeros((len(ours), len(alphabet)), np.uint64)
+    for bit, column in enumerate(our_letters.T):
+        masks[np.arange(len(ours)), column] |= np.uint64(1 << bit)
+    masks[:, alphabet == 0] = 0
+    unmatched = np.full(neighbors.shape, ~np.uint64(0))
+    for column in their_letters.T[: text_sizes.max()]:
+        hits = unmatched & np.take_along_axis(masks, column[slots], 1)
+        unmatched = (unmatched + hits) | (unmatched - hits)
+    matched = np.bitwise_count(~unmatched)
+    ratios = 2.0 * matched / (query_sizes[:, None] + text_sizes[slots])
+    rows, places = np.nonzero(matched == query_sizes[:, None])
+    ratios[rows, places] += CONTAINMENT_BONUS * (np.strings.find(theirs[slots[rows, places]], ours[rows]) >= 0)
+    bounds = np.round(100 * ratios.clip(max=1) + 1e-9, 1)
+    for row, place in np.argwhere(np.maximum(query_sizes[:, None], text_sizes[slots]) > _WORD_BITS):
+        bounds[row, place] = match_score(queries[row], texts[neighbors[row, place]])
+    return bounds
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

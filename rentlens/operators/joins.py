@@ -12,6 +12,8 @@ from rentlens.storage import materialize
 BROADCAST_BYTES = 32 << 20
 # Spark's size estimates know nothing of compression or exploded arrays, so they are trusted only with this margin.
 ESTIMATE_MARGIN = 32
+# What a row of a few numbers takes.
+ROW_BYTES = 32
 HOT_KEY_SHARE = 0.001
 FEWEST_SALTS = 256
 
@@ -34,6 +36,11 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     return salted_join(facts, table, keys, how)
 
 
+def sized_join(facts: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int, how: str = "left") -> DataFrame:
+    """Like ``lookup_join`` for a table of known size, at no cost in jobs. Adaptive execution splits frequent keys."""
+    return facts.join(F.broadcast(table) if table_bytes <= BROADCAST_BYTES else table, list(on), how)
+
+
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that spreads each frequent key of ``facts``, null included, over all tasks.
 

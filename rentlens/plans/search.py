@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.analysis.markets import profile_markets
 from rentlens.serving.comparables import portfolio_comparables, request_comparables
-from rentlens.serving.search import look_up_addresses, search_addresses
+from rentlens.serving.search import SUGGESTION_REACH, look_up_addresses, search_addresses, suggest_buildings
 from rentlens.sources.tables import Tables
 
 
@@ -20,6 +20,15 @@ def fuzzy_address_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_addresses(tables["address_searches"], tables["property_records"])
 
 
+def address_suggestions(spark: SparkSession, data_dir: str, reach: int = SUGGESTION_REACH) -> DataFrame:
+    """Ten buildings, with the values that fill the quote form, for each typed text that resolves to no address.
+
+    Weak matches count too. A larger ``reach`` finds more of them, at a cost in proportion.
+    """
+    tables = Tables(spark, data_dir)
+    return suggest_buildings(tables["address_searches"], tables["property_records"], reach)
+
+
 def market_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten buildings in its market that are most similar to each request."""
     tables = Tables(spark, data_dir)

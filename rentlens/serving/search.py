@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from rentlens.functions.address import normalize_address
 from rentlens.functions.sql import classify
 from rentlens.operators.frames import aggregate, derive, project
-from rentlens.operators.fuzzy import best_matches
+from rentlens.operators.fuzzy import REACH, best_matches
 from rentlens.operators.joins import lookup_join, reusable
-from rentlens.operators.partitions import fill_cluster
 from rentlens.operators.ranking import top_per_group
 from rentlens.storage import materialize
 
 LOWEST_SCORE = 30
+# Suggestions are mostly weak matches, which lie farther from their query.
+SUGGESTION_REACH = 256
 _SHOWN = ("property_id", "property_address", "market_name", "rent")
 
 
@@ -35,7 +36,7 @@ def look_up_addresses(searches: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def search_addresses(searches: DataFrame, records: DataFrame, count: int = 10) -> DataFrame:
+def search_addresses(searches: DataFrame, records: DataFrame, count: int = 10, reach: int = REACH) -> DataFrame:
     """The ``count`` records whose address is most like each search of two or more characters, with their scores.
 
     Each distinct query meets each distinct address once, however often either repeats.
@@ -44,9 +45,22 @@ def search_addresses(searches: DataFrame, records: DataFrame, count: int = 10) -
     stored = project(records, "property_id", "property_address", text=normalize_address("property_address"))
     # Records with one address score alike, so only the lowest ids of each can make a list.
     holders = materialize(top_per_group(stored.where("text != ''"), ["text"], ["property_id"], count))
-    texts = fill_cluster(project(holders.where("rank = 1"), "text", text_id="property_id"), records)
-    matches = best_matches(project(typed.where("query != ''"), "query").distinct(), texts, count, LOWEST_SCORE)
+    texts = project(holders.where("rank = 1"), "text", text_id="property_id")
+    matches = best_matches(project(typed.where("query != ''"), "query").distinct(), texts, count, LOWEST_SCORE, reach)
     found = lookup_join(materialize(matches), holders.drop("rank"), ["text"], "inner")
     hits = reusable(top_per_group(found, ["query"], ["score DESC", "property_id"], count))
     answered = lookup_join(typed, hits, ["query"], "inner")
     return project(answered, "search_id", "property_id", "property_address", "score", "rank")
+
+
+def suggest_buildings(searches: DataFrame, records: DataFrame, reach: int = SUGGESTION_REACH) -> DataFrame:
+    """For each search that ``look_up_addresses`` can't resolve, ten buildings with the values of the quote form."""
+    unresolved = look_up_addresses(searches, records).where("match_kind = 'none'")
+    hits = search_addresses(materialize(searches.join(unresolved, "search_id", "left_semi")), records, reach=reach)
+    form = project(
+        records, "property_id", "property_address", "market_name", "secondary_type", "rba",
+        year_built="coalesce(year_built, 0)", stories="coalesce(stories, 0D)",
+        latitude="latitude", longitude="longitude", rent="rent",
+    )
+    suggested = hits.drop("property_address").join(form, "property_id")
+    return project(suggested, "search_id", "rank", "property_id", "score", *form.columns[1:])

@@ -8,8 +8,8 @@ import pytest
 
 from rentlens.functions.address import normalize_address
 from rentlens.operators import fuzzy
-from rentlens.operators.frames import project
-from rentlens.plans.search import fuzzy_address_search
+from rentlens.operators.frames import local_table, project
+from rentlens.plans.search import address_lookup, address_suggestions, fuzzy_address_search
 from rentlens.serving.search import look_up_addresses, search_addresses
 from tests.helpers import column, table_of, to_pandas
 
@@ -73,12 +73,15 @@ def test_search_finds_nearly_all_strong_hits(spark, data_dir, tables):
     assert (wanted & returned).total() >= 0.93 * wanted.total()
 
 
-def test_a_long_street_gives_its_best_numbers(spark):
+@pytest.mark.parametrize("houses", [100, 101, 3000])
+@pytest.mark.parametrize("street", ["oak st", "harborview rd"])
+def test_a_street_of_any_length_gives_its_best_numbers(spark, street, houses):
     generator = random.Random(11)
-    addresses = [f"{number} harborview rd" for number in generator.sample(range(1, 99_999), 3000)]
-    spellings = ("harborview rd", "harborveiw rd", "harbrview rd")
-    queries = [f"{generator.randrange(1, 99_999)} {spellings[n % 3]}" for n in range(45)] + ["harborview rd"]
+    addresses = [f"{number} {street}" for number in generator.sample(range(1, 99_999), houses)]
+    spellings = (street, street[:-5] + street[-4] + street[-5] + street[-3:], street[:2] + street[3:])
+    queries = addresses[:15] + [f"{generator.randrange(1, 99_999)} {spellings[n % 3]}" for n in range(45)] + [street]
     found = to_pandas(search_addresses(searches_of(spark, queries), records_of(spark, addresses)))
+    assert found.query("search_id == property_id <= 15")["score"].tolist() == [100] * 15
     wanted = Counter(
         (search, score)
         for search, query in enumerate(queries, 1)
@@ -87,10 +90,50 @@ def test_a_long_street_gives_its_best_numbers(spark):
     assert (wanted & Counter(zip(found["search_id"], found["score"], strict=True))).total() >= 0.95 * wanted.total()
 
 
-@pytest.mark.parametrize("large_family", [100, 1000], ids=["as_a_family", "by_longer_signatures"])
-def test_a_crowded_street_and_a_repeated_address(spark, monkeypatch, large_family):
-    monkeypatch.setattr(fuzzy, "LARGE_FAMILY", large_family)
-    monkeypatch.setattr(fuzzy, "CROWDED_BUCKET", 150)
+def test_candidates_grow_with_the_queries_alone_and_ignore_how_slices_are_cut(spark, monkeypatch):
+    def tables(count):
+        numbers = random.Random(count).sample(range(99_999), 11 * count)
+        queries = local_table(spark, [[f"{n} oak st"] for n in numbers[:count]], "query string")
+        return queries, local_table(spark, [(f"{n} oak st", n) for n in numbers[count:]], "text string, text_id bigint")
+
+    def count_and_bound(queries, texts, neighbors, bound=fuzzy._score_bounds):
+        compared.add(neighbors.size)
+        return bound(queries, texts, neighbors)
+
+    compared = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(fuzzy, "_score_bounds", count_and_bound)
+    few, few_pairs = sorted(fuzzy.best_matches(*tables(40), 10, 30, reach=8).collect()), compared.value
+    fuzzy.best_matches(*tables(400), 10, 30, reach=8).collect()
+    assert compared.value - few_pairs == pytest.approx(10 * few_pairs, rel=0.05)
+    monkeypatch.setattr(fuzzy, "MOST_TASK_ROTATIONS", 300)
+    assert sorted(fuzzy.best_matches(*tables(40), 10, 30, reach=8).collect()) == few
+
+
+def test_suggestions_include_most_weak_hits(spark, data_dir, tables, records):
+    unresolved = address_lookup(spark, data_dir).where("match_kind = 'none' AND length(normalized_query) > 1").collect()
+    texts = column(project(tables["property_records"], text=normalize_address("property_address")), "text")
+    found = to_pandas(address_suggestions(spark, data_dir))
+    assert set(found["search_id"]) <= {row.search_id for row in unresolved}
+    assert found["year_built"].tolist() == records.year_built.fillna(0)[found["property_id"]].tolist()
+    best = {
+        row.search_id: sorted(fuzzy.match_score(row.normalized_query, text) for text in texts)[-10:]
+        for row in unresolved if len(row.normalized_query) < 200
+    }
+    returned = Counter(zip(found["search_id"], found["score"], strict=True))
+    for ceiling in (101, 80):
+        wanted = Counter((search, s) for search, top in best.items() if top[-1] < ceiling for s in top if s >= 30)
+        assert (wanted & returned).total() >= 0.9 * wanted.total() > 0
+
+
+def test_very_long_texts_and_empty_tables(spark):
+    long_address = "Unit 7, " + "the long and winding estate, " * 8
+    searches, records = searches_of(spark, [long_address[2:], "x" * 5000]), records_of(spark, [long_address, "x st"])
+    assert [(row.search_id, row.score) for row in search_addresses(searches, records).collect()] == [(1, 100)]
+    assert search_addresses(searches, records.limit(0)).isEmpty()
+    assert search_addresses(searches.limit(0), records).isEmpty()
+
+
+def test_a_crowded_street_and_a_repeated_address(spark):
     records = records_of(
         spark, ["7 Quay Wharf"] * 30 + [f"{number} Harborview Rd" for number in range(100, 400)] + ["", None]
     )
