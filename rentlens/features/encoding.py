@@ -1,6 +1,6 @@
 """Turning labels into numbers: smoothed mean rent, frequency, and indicators."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from rentlens.columns import CATEGORY_COLUMNS
 from rentlens.features.step import Step
 from rentlens.functions.sql import literal, one_of
 from rentlens.operators.frames import aggregate, conform, melt, present, project
-from rentlens.operators.joins import lookup_join, reusable
+from rentlens.operators.joins import ROW_BYTES, lookup_join, reusable, sized_join
 from rentlens.operators.ranking import with_rank
 from rentlens.storage import materialize_columns
 
@@ -23,10 +23,11 @@ SMOOTHING_ROWS = 10
 class TargetEncoding(Step):
     """``<column>_target_encoded`` and ``<column>_frequency`` for many-valued labels.
 
-    A null or unseen label gets the overall train mean and frequency 0.
+    A null or unseen label gets the overall train mean and frequency 0. ``columns`` has the bytes of each encoded
+    column's ``labels``, so that applying the step takes no pass to size them.
     """
 
-    columns: Sequence[str]
+    columns: Mapping[str, int]
     overall_mean: float | None
     labels: DataFrame
 
@@ -39,7 +40,10 @@ class TargetEncoding(Step):
             melt(typed, [target], candidates, "column_name", "label"), ["column_name", "label"],
             frequency="count(*)", known=f"count({target})", total=f"coalesce(sum({target}), 0)",
         ))
-        by_column = aggregate(sums, ["column_name"], labels="count(label)", mean="try_divide(sum(total), sum(known))")
+        by_column = aggregate(
+            sums, ["column_name"], labels="count(label)", mean="try_divide(sum(total), sum(known))",
+            size=f"sum(octet_length(label) + {ROW_BYTES})",
+        )
         summary = {row.column_name: row for row in by_column.collect()}
         columns = [name for name in candidates if name in summary and summary[name].labels > ENCODE_ABOVE_LABELS]
         mean = summary[candidates[0]].mean if summary else None
@@ -47,14 +51,14 @@ class TargetEncoding(Step):
             sums.where(f"label IS NOT NULL AND {one_of('column_name', columns)}"), "column_name", "label", "frequency",
             target_encoded=f"(total + {SMOOTHING_ROWS} * double({literal(mean)})) / (known + {SMOOTHING_ROWS})",
         )
-        return cls(columns, mean, labels)
+        return cls({name: summary[name].size for name in columns}, mean, labels)
 
     def apply(self, frame: DataFrame) -> DataFrame:
         encoded, features = frame, {}
-        for name in self.columns:
+        for name, size in self.columns.items():
             renamed = {name: "label", f"_{name}_mean": "target_encoded", f"_{name}_count": "frequency"}
             table = project(self.labels.where(f"column_name = {literal(name)}"), **renamed)
-            encoded = lookup_join(encoded, table, [name])
+            encoded = sized_join(encoded, table, [name], size)
             features[f"{name}_target_encoded"] = f"coalesce(_{name}_mean, {literal(self.overall_mean)})"
             features[f"{name}_frequency"] = f"coalesce(_{name}_count, 0)"
         return project(encoded, *frame.columns, **features)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from rentlens.columns import SEED
 from rentlens.features.step import Step
 from rentlens.functions.sql import literal
-from rentlens.operators.frames import as_doubles, derive, melt, present
+from rentlens.operators.frames import as_doubles, derive, melt, present, project
+from rentlens.operators.joins import ROW_BYTES, sized_join
 from rentlens.operators.profile import null_counts
 from rentlens.operators.quantiles import column_quantiles
 from rentlens.operators.ranking import with_rank
 from rentlens.operators.sampling import random_key
+from rentlens.session import run_together
+from rentlens.storage import materialize_columns
 
 # Counts for which "not stated" means none; measures with a typical value; and skewed measures.
 ZERO_FILLED = ("cranes", "drive_ins", "loading_docks", "parking_spaces")
@@ -24,7 +27,6 @@ DONOR_FILLED = ("parking_ratio", "tax_expenses", "operating_expenses")
 
 FLAG_ABOVE_NULL_SHARE = 0.05
 DROP_ABOVE_NULL_SHARE = 0.9
-DONOR_STEPS = 1000
 BUILDING_DESCRIPTION = ("secondary_type", "rba", "year_built", "stories")
 
 
@@ -56,11 +58,12 @@ class ConstantFill(Step):
 class DonorFill(Step):
     """A random observed train value for each missing one, which keeps the shape of a skewed distribution.
 
-    ``donors`` holds a column's observed values, or ``DONOR_STEPS`` evenly spaced order statistics of them,
-    so the state stays small and follows the whole distribution within 1 / ``DONOR_STEPS``.
+    ``donors`` has every observed ``value`` of each column ``name`` under a ``rank`` from 1 to ``observed``, and a
+    row joins the rank that it draws.
     """
 
-    donors: Mapping[str, Sequence[float]]
+    donors: DataFrame | None
+    observed: Mapping[str, int]
     flagged: Sequence[str]
     draw_by: Sequence[str]
     seed: int
@@ -70,28 +73,29 @@ class DonorFill(Step):
         cls, train: DataFrame, columns: Sequence[str] = DONOR_FILLED, key: str = "property_id", seed: int = SEED
     ) -> "DonorFill":
         columns = present(train, columns)
-        rows, nulls = null_counts(train, columns)
-        donors: dict[str, list[float]] = {}
-        if columns:
-            observed = melt(train, [key], as_doubles(columns), "name", "value").where("value IS NOT NULL")
-            starts_step = f"rank * {DONOR_STEPS} DIV group_rows > (rank - 1) * {DONOR_STEPS} DIV group_rows"
-            picked = with_rank(observed, ["name"], ["value", key]).where(starts_step)
-            for name, value in sorted(picked.select("name", "value").collect()):
-                donors.setdefault(name, []).append(value)
-        return cls(donors, _often_missing(columns, rows, nulls), [key], seed)
+        if not columns:
+            return cls(None, {}, [], [key], seed)
+        values = melt(train, [key], as_doubles(columns), "name", "value").where("value IS NOT NULL")
+        (rows, nulls), donors = run_together(
+            train.sparkSession,
+            lambda: null_counts(train, columns),
+            lambda: materialize_columns(project(with_rank(values, ["name"], ["value", key]), "name", "rank", "value")),
+        )
+        observed = {name: rows - nulls[name] for name in columns if nulls[name] < rows}
+        return cls(donors, observed, _often_missing(columns, rows, nulls), [key], seed)
 
     def for_new_rows(self) -> "DonorFill":
         """New rows draw by what they describe, so that the same question always gets the same answer."""
         return replace(self, draw_by=BUILDING_DESCRIPTION)
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        filled = {}
-        for name, values in self.donors.items():
-            # One string that Spark folds into an array is far cheaper to plan than a thousand literals.
-            pool = f"CAST(split({literal(' '.join(map(repr, values)))}, ' ') AS array<double>)"
+        frame = derive(frame, **_missing_flags(self.flagged))
+        for name, count in self.observed.items():
             draw = random_key(name, "0", *present(frame, self.draw_by), seed=self.seed)
-            filled[name] = f"coalesce({name}, {pool}[int(pmod({draw}, {len(values)}))])"
-        return derive(frame, **filled, **_missing_flags(self.flagged))
+            donors = project(self.donors.where(f"name = {literal(name)}"), _rank="rank", _value="value")
+            drawn = sized_join(derive(frame, _rank=f"pmod({draw}, {count}) + 1"), donors, ["_rank"], count * ROW_BYTES)
+            frame = derive(drawn, **{name: f"coalesce({name}, _value)"}).drop("_rank", "_value")
+        return frame
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from rentlens.audits.features import audit_features
-from rentlens.features import imputation
 from rentlens.features.imputation import ConstantFill, DonorFill, DropSparse
 from rentlens.features.matrix import NEVER_FEATURES, FeatureLayout, rent_matrix
 from rentlens.features.outliers import Winsorize
@@ -72,7 +71,8 @@ def test_donors_follow_the_observed_distribution(spark, observed_rows):
     step = DonorFill.learn(frame, ["x"])
     values = to_pandas(step.apply(frame))["x"].to_numpy()
     observed, filled = values[:observed_rows], values[observed_rows:]
-    assert len(step.donors["x"]) == min(observed_rows, imputation.DONOR_STEPS)
+    assert step.donors.count() == observed_rows
+    assert (filled == observed.max()).sum() < 10 + 1.3 * 20_000 / observed_rows
     assert np.isin(filled, observed).all()
     shares = np.searchsorted(np.sort(filled), observed, "right") / len(filled)
     assert np.abs(shares - np.arange(1, observed_rows + 1) / observed_rows).max() < 0.015
