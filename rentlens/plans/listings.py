@@ -8,25 +8,21 @@ from rentlens.audits.splits import by_labeling, market_shares, profile_splits
 from rentlens.columns import CATEGORY_COLUMNS, DOUBLE_COLUMNS, SEED, SPLIT_SHARES, TEXT_NUMBER_COLUMNS, YEAR_COLUMNS
 from rentlens.operators.frames import as_records, conform, derive, project
 from rentlens.operators.profile import approximate_profile
-from rentlens.preparation.cleaning import clean_listings, parse_listings, prune_profile, table_summary
+from rentlens.preparation.cleaning import (
+    clean_listings, parse_listings, parse_text_numbers, prune_profile, table_summary,
+)
 from rentlens.preparation.duplicates import repeated_addresses
 from rentlens.preparation.splits import ESSENTIAL_COLUMNS, require_disjoint, split_listings, useless_columns
 from rentlens.preparation.upsert import ADDRESS_KEY, in_deliveries, load_records, merge_delivery
 from rentlens.session import run_together
 from rentlens.sources.export_folder import read_export_folder
 from rentlens.sources.reports import Output
-from rentlens.sources.tables import RECORD_TYPES, Tables
+from rentlens.sources.tables import EXPORT_TYPES, RECORD_TYPES, Tables
 
 
-def ingest_exports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown_columns: int = 16
-) -> DataFrame:
-    """Combine the CSV exports directly in ``data_dir`` into the stored table ``raw_exports``, losing no value.
-
-    A file may have up to ``unknown_columns`` more columns than the table.
-    """
-    exports = read_export_folder(spark, data_dir, unknown_columns=unknown_columns)
-    return Output(spark, output_dir).table("raw_exports").replace(exports)
+def ingest_exports_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the CSV exports directly in ``data_dir`` into the stored table ``raw_exports``, losing no value."""
+    return Output(spark, output_dir).table("raw_exports").replace(read_export_folder(spark, data_dir))
 
 
 def parse_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +84,14 @@ def create_splits_job(
 
 
 def records_from_exports(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The exports as a ``property_records`` table to train on: cleaned, one listing per address, and split.
+    """The exports as a ``property_records`` table to train on: typed, one listing per address, and split.
 
-    A record's ``property_id`` is the ``row_id`` of its listing.
+    A record's ``property_id`` is the ``row_id`` of its listing. Labels and markets stay as exported, which is how
+    scoring will meet them.
     """
-    listings = split_listings(clean_listings(Tables(spark, data_dir).as_stored("listing_exports")), seed=seed)
-    return conform(derive(listings, property_id="row_id"), RECORD_TYPES)
+    exports = conform(Tables(spark, data_dir).as_stored("listing_exports"), EXPORT_TYPES)
+    listings = split_listings(derive(parse_text_numbers(exports), _market="market_name"), seed=seed)
+    return conform(derive(listings, property_id="row_id", market_name="_market"), RECORD_TYPES)
 
 
 def upsert_exports_into_records(

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.functions.sql import quoted
-from rentlens.operators.frames import project
+from rentlens.operators.frames import aggregate, project, totals
 from rentlens.sources.tables import EXPORT_TYPES, schema_of
 from rentlens.storage import qualified
 
@@ -45,27 +45,26 @@ def column_name(header: str) -> str:
     return IRREGULAR_HEADERS.get(header) or header.removeprefix("Number Of ").lower().replace(" ", "_")
 
 
-def read_export_folder(
-    spark: SparkSession, folder: str, types: Mapping[str, str] = EXPORT_TYPES, unknown_columns: int = 16
-) -> DataFrame:
+def read_export_folder(spark: SparkSession, folder: str, types: Mapping[str, str] = EXPORT_TYPES) -> DataFrame:
     """Read the ``.csv`` files directly in ``folder`` into one table with the declared ``types``.
 
-    Columns are matched by header name; one that a file lacks is null, and up to ``unknown_columns`` others
+    Columns are matched by header name; one that a file lacks is null, and any number of others
     are skipped. An empty field is null and a quoted empty field is empty text. A value that doesn't fit
     its type fails the read instead of being lost. Files without load columns get their own name and time, and
     row ids that are unique within one read.
 
     Spark's reader matches columns by position, so fields are read by position and put in order batch by
-    batch. That takes one scan and no shuffle, whatever the number of files and layouts.
+    batch. That takes a scan for the widest header and one for the rows, whatever the number of files and layouts.
     """
-    positions = {f"field_{slot}": "string" for slot in range(len(types) + unknown_columns + 1)}
-    # Spark reads its null marker as null even in quotes, so the marker must be text that no file holds.
-    reader = spark.read.schema(schema_of(positions)).options(
-        multiLine=True, escape='"', nullValue=uuid.uuid4().hex, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
     # Only a recursive listing keeps Spark from taking subfolders for partitions; their files are pruned by depth.
+    listing = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
     depth = len(re.split("/+", qualified(spark, folder).rstrip("/"))) + 1
-    lines = reader.csv(folder).where(f"size(split(_metadata.file_path, '/+')) = {depth}")
+    is_direct = f"size(split(_metadata.file_path, '/+')) = {depth}"
+    width = max(len(types), _widest_header(spark.read.text(folder, **listing).where(is_direct)))
+    positions = {f"field_{slot}": "string" for slot in range(width + 1)}
+    # Spark reads its null marker as null even in quotes, so the marker must be text that no file holds.
+    reader = spark.read.schema(schema_of(positions)).options(multiLine=True, escape='"', nullValue=uuid.uuid4().hex)
+    lines = reader.csv(folder, **listing).where(is_direct)
     texts = project(lines, *positions, file="_metadata.file_path", **_LOAD_DEFAULTS).mapInArrow(
         partial(_order_by_header, list(types), len(positions)), schema_of(dict.fromkeys(types, "string"))
     )
@@ -75,6 +74,16 @@ def read_export_folder(
     })
 
 
+def _widest_header(lines: DataFrame) -> int:
+    """The most fields in the first line of any file, or more if it has quoted commas. Only first splits are read."""
+    numbered = project(
+        lines.where("_metadata.file_block_start = 0 AND trim(value) != ''"),
+        file="_metadata.file_path", place="monotonically_increasing_id()",
+        fields="octet_length(value) - octet_length(replace(value, ',')) + 1",
+    )
+    return totals(aggregate(numbered, ["file"], fields="min_by(fields, place)"), most="max(fields)")["most"] or 0
+
+
 def _order_by_header(names: Sequence[str], width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Multi-line CSV files are never split, so a task meets each file whole and its header first."""
     current_file, header = None, []
@@ -86,7 +95,7 @@ def _order_by_header(names: Sequence[str], width: int, batches: Iterator[pa.Reco
             if file != current_file:
                 current_file, header = file, [column_name(field[0].as_py() or "") for field in lines.columns[:width]]
                 if header[-1]:
-                    raise ValueError(f"{file} has more unknown columns than allowed")
+                    raise ValueError(f"The header of {file} is too wide to have line breaks in it")
                 lines = lines[1:]
             absent = pa.nulls(len(lines), lines.schema.field(0).type)
             found = {name: lines[name] for name in _LOAD_DEFAULTS}

@@ -17,6 +17,7 @@ from rentlens.storage import list_names, read_json, write_json
 logger = logging.getLogger(__name__)
 
 MAX_UPSERT_PARTS = 16
+APPENDS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ class StoredTable:
     def add(self, frame: DataFrame, batch_id: int | None = None) -> None:
         """Append rows. With a ``key`` they must be unique in it, and they replace the stored rows of their keys.
 
-        Only the given rows are written; the parts of a keyed table are merged once there are many.
+        Only the given rows are written. The parts of a keyed table are merged once there are many. Appended parts
+        are merged ``APPENDS_PER_MERGE`` of one generation at a time, so few remain and a row is seldom rewritten.
         """
         previous = self._newest()
         if previous and None not in (batch_id, previous["batch_id"]) and batch_id <= previous["batch_id"]:
@@ -72,15 +74,28 @@ class StoredTable:
         self._publish(frame, previous, parts, batch_id)
         if self.key and len(parts) >= MAX_UPSERT_PARTS:
             self.replace(self.read())
+        elif not self.key and len(parts) + 1 >= APPENDS_PER_MERGE:
+            self._merge_appended()
+
+    def _merge_appended(self) -> None:
+        """A part's name has one ``merged-`` for every time that its rows have been merged."""
+        version = self._newest()
+        older, newest = version["parts"][:-APPENDS_PER_MERGE], version["parts"][-APPENDS_PER_MERGE:]
+        generations = [part.partition("part-")[0] for part in newest]
+        if generations == generations[:1] * APPENDS_PER_MERGE:
+            reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
+            rows = reader.parquet(*(f"{self.path}/{part}" for part in newest))
+            self._publish(rows, version, older, None, prefix=f"merged-{generations[0]}")
+            self._merge_appended()
 
     def _publish(
         self, frame: DataFrame, previous: dict | None, kept_parts: list[str], batch_id: int | None,
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (), prefix: str = "",
     ) -> None:
         number = previous["number"] + 1 if previous else 1
         if previous and batch_id is None:
             batch_id = previous["batch_id"]
-        part = f"part-{number:08d}-{uuid.uuid4().hex[:8]}"
+        part = f"{prefix}part-{number:08d}-{uuid.uuid4().hex[:8]}"
         frame.write.parquet(f"{self.path}/{part}", partitionBy=list(partition_by) or None)
         version = {
             "number": number, "parts": [*kept_parts, part], "batch_id": batch_id, "schema": frame.schema.jsonValue(),

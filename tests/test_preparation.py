@@ -9,12 +9,12 @@ import pytest
 from rentlens.columns import LISTING_COLUMNS, LOAD_COLUMNS
 from rentlens.functions import parsing
 from rentlens.operators.frames import local_table, project
-from rentlens.plans.listings import clean_listings_job, create_splits_job
+from rentlens.plans.listings import clean_listings_job, create_splits_job, records_from_exports
 from rentlens.plans.streams_sql import LATEST_LISTINGS
 from rentlens.preparation import cleaning
 from rentlens.preparation.splits import LeakageError, require_disjoint, stratified_split
 from rentlens.preparation.upsert import ADDRESS_KEY, load_records, merge_delivery
-from tests.helpers import column, rows_by, run_sql, table_of, to_pandas
+from tests.helpers import column, rows_by, run_sql, table_of, to_pandas, write_tables
 
 PARSED = {
     parsing.parse_rent: {
@@ -44,9 +44,8 @@ def test_parsers(spark, parser):
 def test_rare_labels_are_pooled(spark, monkeypatch, inline_labels):
     monkeypatch.setattr(cleaning, "INLINE_LABELS", inline_labels)
     rows = [("a", None)] * 3 + [("", None)] * 3 + [("A", "x"), (None, "x")]
-    bucketed = cleaning.bucket_rare_labels(
-        local_table(spark, rows, "first string, second string"), ["first", "second"], 3
-    )
+    frame = local_table(spark, rows, "first string, second string")
+    bucketed = cleaning.LabelBuckets.learn(frame, ["first", "second"], 3).apply(frame)
     assert Counter(map(tuple, bucketed.collect())) == {("a", "unknown"): 3, ("", "unknown"): 3, ("other", "other"): 2}
 
 
@@ -116,3 +115,10 @@ def test_deliveries_merge_in_any_order(spark, output, order):
     } == {
         "tie": (None, "kept"), "undated": (None, "kept"), "stale": (2, "updated"), "new": (3, "inserted"),
     }
+
+
+def test_records_keep_the_labels_that_scoring_will_meet(spark, tmp_path):
+    labels = {"heating": None, "zoning": "rare", "property_type": "Flex", "market_name": None}
+    data = write_tables(spark, tmp_path, listing_exports=[labels | {"rent": "$5", "property_address": "1 Elm St"}])
+    (record,) = records_from_exports(spark, data).collect()
+    assert ({name: record[name] for name in labels}, record.rent) == (labels, 5)

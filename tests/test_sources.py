@@ -28,7 +28,7 @@ REQUIRED = "Market Name,Secondary Type,RBA,Year Built"
 
 def test_export_files_are_matched_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,name,size\n1," x ",2.5\n2,"",\n')
-    (tmp_path / "b.csv").write_bytes('﻿name,extra,id\r\n"a,""b""",z,3\r\n,z,4\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes('\ufeffname,extra,id\r\n"a,""b""",z,3\r\n,z,4\r\n'.encode())
     (tmp_path / "header only.csv").write_text("size,id\n")
     (tmp_path / "notes.txt").write_text("id\n98\n")
     (tmp_path / "year=2020").mkdir()
@@ -43,6 +43,12 @@ def test_the_vendors_headers_are_understood(spark, tmp_path):
     assert (row.rent, row.stories, row.market_name, row.rba, row.zoning) == ("$9.50", 2, "A", 1000, None)
 
 
+def test_an_export_may_have_hundreds_of_unknown_columns(spark, tmp_path):
+    (tmp_path / "narrow.csv").write_text("RBA\n1\n")
+    (tmp_path / "wide.csv").write_text("".join(f"Extra {n}," for n in range(271)) + "RBA\n" + "x," * 271 + "2\n")
+    assert sorted(row.rba for row in read_export_folder(spark, str(tmp_path)).collect()) == [1, 2]
+
+
 def test_exports_survive_a_round_trip(spark, tmp_path):
     texts = [
         None, "", " ", "\t lead", '"', '""', 'a "b", c', "\\", '\\"', "one\ntwo", "one\r\ntwo", "#x", "007", "倉庫",
@@ -71,7 +77,7 @@ def test_uploads_parse_like_the_standard_library(spark, data_dir, tables):
     expected = {}
     for upload in tables["batch_uploads"].collect():
         header, *lines = list(
-            csv.reader(filter(None, re.split("\r?\n", (upload.csv_text or "").removeprefix("﻿"))))
+            csv.reader(filter(None, re.split("\r?\n", (upload.csv_text or "").removeprefix("\ufeff"))))
         ) or [[]]
         for line_no, fields in enumerate(lines, 1):
             values = dict(reversed(list(zip(header, fields + [""] * len(header), strict=False))))
@@ -85,7 +91,7 @@ def test_uploads_parse_like_the_standard_library(spark, data_dir, tables):
 
 
 def test_upload_fields_keep_their_spaces_and_quotes(spark):
-    text = '﻿\r\n"RBA",Market Name,RBA\r\n\r\n 5," a, ""b"" ",9\r\n-.5\r\n1e3,x,1,extra'
+    text = '\ufeff\r\n"RBA",Market Name,RBA\r\n\r\n 5," a, ""b"" ",9\r\n-.5\r\n1e3,x,1,extra'
     parsed = parse_uploads(table_of(spark, "batch_uploads", [{"csv_text": text}]))
     assert sorted(map(tuple, project(parsed, "line_no", "rba", "market_name", "is_ragged").collect())) == [
         (1, None, ' a, "b" ', False), (2, -0.5, None, True), (3, None, "x", True),
@@ -171,3 +177,12 @@ def test_saved_state_cannot_name_foreign_types(spark, tmp_path):
     (tmp_path / "state.json").write_text(json.dumps({"type": "pathlib:Path", "fields": {}}))
     with pytest.raises(ValueError, match="unknown type"):
         load_state(spark, str(tmp_path))
+
+
+def test_appended_parts_are_merged_by_generation(spark, output, monkeypatch):
+    monkeypatch.setattr("rentlens.sources.stored_table.APPENDS_PER_MERGE", 2)
+    table = output.table("log")
+    for batch in (*range(7), 6):
+        table.add(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert column(table.read(), "id") == list(range(7))
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
