@@ -7,7 +7,7 @@ FINDING_SCHEMA = "check_name string, subject string, level string, observed doub
 
 
 class Finding(NamedTuple):
-    """What a check observed about a subject. An 'error' fails the audit; a 'warning' doesn't."""
+    """What a check observed about a subject. An 'error' fails the audit; a 'warning' or 'info' doesn't."""
 
     check_name: str
     subject: str

@@ -15,6 +15,7 @@ from rentlens.functions.numeric import finite, varies
 from rentlens.functions.sql import classify, count_true, literal
 from rentlens.operators.frames import aggregate, derive, melt, project
 from rentlens.operators.joins import reusable
+from rentlens.operators.ranking import over
 from rentlens.session import run_together
 
 
@@ -104,8 +105,21 @@ def flag_importances(importances: DataFrame) -> DataFrame:
     return derive(importances, **IMPORTANCE_WARNINGS)
 
 
+def audit_coefficients(coefficients: DataFrame) -> DataFrame:
+    """Rank the features of a linear model by the size of their ``coefficient``, with ``flag_importances``.
+
+    A model that uses none of many features counts as too uniform.
+    """
+    ranked = derive(
+        derive(coefficients, importance="abs(coefficient)"),
+        share="try_divide(importance, sum(importance) OVER ())",
+        rank=f"row_number() {over([], ['importance DESC', 'feature'])}",
+    )
+    return derive(flag_importances(ranked), too_uniform="too_uniform OR count(*) OVER () > 10 AND share IS NULL")
+
+
 def model_findings(predictions: DataFrame) -> DataFrame:
-    """Every run's errors and warnings: its overfitting, and the sanity and residuals of its val predictions."""
+    """Every run's errors and warnings: its overfitting, the sanity of all its predictions, and its val residuals."""
     val = reusable(predictions.where(IS_VAL))
     moment_checks = {code: Check.when("warning", *rule) for code, rule in RESIDUAL_WARNINGS.items()}
     variance_check = {"uneven_variance": Check("IF(is_uneven, 'warning', 'ok')", "variance_ratio")}
@@ -113,7 +127,7 @@ def model_findings(predictions: DataFrame) -> DataFrame:
     parts = run_together(
         predictions.sparkSession,
         lambda: _findings(grade_overfitting(compared(predictions)), "overfitting", OVERFITTING_CHECKS),
-        lambda: _findings(check_predictions(val), "predictions", SANITY_CHECKS),
+        lambda: _findings(check_predictions(predictions), "predictions", SANITY_CHECKS),
         lambda: _findings(describe_residuals(compared(val)), "residuals", moment_checks),
         lambda: _findings(variance_by_quartile(compared(val)).where("bin_no = 1"), "residuals", variance_check),
         lambda: _findings(normality(compared(val)), "residuals", shape_check),

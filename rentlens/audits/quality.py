@@ -1,19 +1,22 @@
 """Schema and quality checks on a table of listings."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rentlens.audits.findings import Finding, absent_columns
-from rentlens.audits.rules import Rule, count_violations
-from rentlens.columns import LISTING_COLUMNS, MEASURE_COLUMNS
+from rentlens.audits.rules import Rule, business_rules, count_violations
+from rentlens.columns import DATE_COLUMNS, LISTING_COLUMNS, MEASURE_COLUMNS
+from rentlens.functions.parsing import parse_date
+from rentlens.functions.sql import array
 from rentlens.operators.frames import aggregate, as_doubles, derive, melt, numeric_columns, present, project, totals
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.profile import column_profile, row_digest
 from rentlens.operators.quantiles import Quantile, summarize
-from rentlens.session import run_together
+from rentlens.preparation.cleaning import PARSERS
+from rentlens.session import as_of, run_together
 from rentlens.storage import materialize
 
 # The columns that a table must have at each stage of preparation, and the level of a finding that one is absent.
@@ -25,6 +28,8 @@ EXPECTED_COLUMNS = {
 NEVER_NEGATIVE = ("rba", "land_acres", "land_sf", "rent", "for_sale_price", "last_sale_price", "stories")
 FENCE_IQRS = 3
 FEWEST_OUTLIER_VALUES = 10
+# Every delivery has some text such as "Not Disclosed"; much more of it suggests a changed format.
+TOLERATED_UNPARSED_SHARE = 0.25
 
 
 def iqr_outliers(frame: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, rows: int | None = None) -> DataFrame:
@@ -68,8 +73,7 @@ def audit_listings(frame: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, s
     mistyped = [name for name in columns if name in MEASURE_COLUMNS and name not in measures]
     findings += [Finding("not_numeric", name, "warning") for name in mistyped]
 
-    well_typed = frame.drop(*mistyped)
-    checks = [partial(_rule_findings, well_typed), partial(_negative_findings, well_typed)]
+    checks = [partial(_rule_findings, frame.drop(*mistyped))]
     if columns:
         checks += [partial(_column_findings, frame, columns, rows), partial(_copy_findings, frame, columns)]
     if measures:
@@ -77,6 +81,38 @@ def audit_listings(frame: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, s
     return findings + [finding for found in run_together(frame.sparkSession, *checks) for finding in found]
 
 
+def audit_exports(exports: DataFrame) -> list[Finding]:
+    """``audit_listings`` of a delivery with its text numbers parsed, and the share of each that doesn't parse."""
+    texts = _text_columns(exports, PARSERS)
+    findings, shares = run_together(
+        exports.sparkSession,
+        lambda: audit_listings(derive(exports, **{name: PARSERS[name](name) for name in texts}), stage="raw"),
+        lambda: totals(exports, **{name: f"try_divide({_unparsed(name)}, count({name}))" for name in texts}),
+    )
+    return findings + [
+        Finding("unparsed_text", name, "warning" if share > TOLERATED_UNPARSED_SHARE else "info", share)
+        for name, share in shares.items() if share
+    ]
+
+
+def describe_listings(frame: DataFrame) -> list[Finding]:
+    """In one scan, the info-level findings: size, missing share, rent range, and what is still held as text."""
+    listed = present(frame, LISTING_COLUMNS)
+    known_cells = " + ".join(["0", *(f"count({name})" for name in listed)])
+    figures = {
+        ("row_count", "table"): "count(*)",
+        ("column_count", "table"): str(len(frame.columns)),
+        ("missing_share", "table"): f"1 - try_divide({known_cells}, {len(LISTING_COLUMNS)} * count(*))",
+        **{("date_as_text", name): _unparsed(name) for name in _text_columns(frame, DATE_COLUMNS)},
+        **{("number_as_text", name): _unparsed(name) for name in _text_columns(frame, PARSERS)},
+    }
+    if "rent" in numeric_columns(frame):
+        figures |= {("lowest", "rent"): "min(rent)", ("highest", "rent"): "max(rent)"}
+    observed = totals(frame, figures=array(f"double({figure})" for figure in figures.values()))["figures"]
+    findings = [Finding(*key, "info", value) for key, value in zip(figures, observed, strict=True) if value is not None]
+    return findings if observed[0] else findings[:1]
+
+
 def _column_findings(frame: DataFrame, columns: Sequence[str], rows: int) -> list[Finding]:
     profile = sorted(column_profile(frame, columns, count_numbers=False).collect())
     findings = []
@@ -107,15 +143,20 @@ def _outlier_findings(frame: DataFrame, measures: Sequence[str], rows: int) -> l
     return [Finding("many_outliers", row.column_name, "warning", row.outlier_share) for row in flagged]
 
 
-def _negative_findings(frame: DataFrame) -> list[Finding]:
-    rules = [Rule(name, "warning", [name], f"{name} < 0") for name in NEVER_NEGATIVE]
-    return _violations("negative_values", count_violations(frame, rules))
+def _rule_findings(frame: DataFrame) -> list[Finding]:
+    """The broken business rules and the negative values, counted together."""
+    negatives = [Rule(name, "warning", [name], f"{name} < 0") for name in NEVER_NEGATIVE]
+    counts = count_violations(frame, [*business_rules(as_of(frame.sparkSession)), *negatives])
+    return [
+        Finding("negative_values" if rule in NEVER_NEGATIVE else "business_rule", rule, level, float(violations))
+        for rule, level, violations, _ in counts.where("violations > 0").collect()
+    ]
 
 
-def _rule_findings(frame: DataFrame) -> list[Finding]:
-    return _violations("business_rule", count_violations(frame))
+def _text_columns(frame: DataFrame, columns: Iterable[str]) -> list[str]:
+    return [name for name in columns if (name, "string") in frame.dtypes and frame.columns.count(name) == 1]
 
 
-def _violations(check_name: str, counts: DataFrame) -> list[Finding]:
-    violated = counts.where("violations > 0").collect()
-    return [Finding(check_name, row.rule, row.level, float(row.violations)) for row in violated]
+def _unparsed(name: str) -> str:
+    """How many values of a text number or date are there but don't parse."""
+    return f"count({name}) - count({PARSERS.get(name, parse_date)(name)})"

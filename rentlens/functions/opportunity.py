@@ -27,24 +27,26 @@ STRATEGIES = {
 }
 
 
-def opportunity_score(trust: str = "1") -> dict[str, str]:
-    """Upside of ``predicted`` over ``actual``, its score from -100 to 100 and its category; null for a zero actual.
-
-    ``trust``, from 0 to 1, pulls the scores of doubtful predictions towards fair value.
-    """
+def opportunity_score() -> dict[str, str]:
+    """Upside of ``predicted`` over ``actual``, its score from -100 to 100 and its category; null for a zero actual."""
     return {
         "upside_pct": "try_divide(predicted - actual, actual) * 100",
-        "score": f"{clip('2 * upside_pct', -100, 100)} * {trust}",
-        "category": classify({
-            "Strong Buy": "score > 20",
-            "Buy": "score > 10",
-            "Fair Value": "score >= -10",
-            "Avoid": "score >= -20",
-            "Strong Avoid": "score < -20",
-        }),
+        "score": clip("2 * upside_pct", -100, 100),
+        "category": opportunity_category("score"),
     }
 
 
+def opportunity_category(score: str) -> str:
+    """What a score suggests."""
+    return classify({
+        "Strong Buy": f"{score} > 20",
+        "Buy": f"{score} > 10",
+        "Fair Value": f"{score} >= -10",
+        "Avoid": f"{score} >= -20",
+        "Strong Avoid": f"{score} < -20",
+    })
+
+
 def recommendation() -> dict[str, str]:
     """Action, conviction and timeline for a ``category``."""
     return {

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.audits.findings import FINDING_SCHEMA, verdict
 from rentlens.audits.leakage import precomputed_columns, scan_target_leakage
-from rentlens.audits.quality import audit_listings, iqr_outliers
+from rentlens.audits.quality import audit_exports, audit_listings, describe_listings, iqr_outliers
 from rentlens.audits.rules import count_violations, labels_outside
 from rentlens.audits.splits import audit_splits, by_labeling, market_shares, overlap_examples, profile_splits
 from rentlens.operators.frames import as_records, local_table, project
+from rentlens.preparation.cleaning import clean_listings
 from rentlens.session import run_together
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
@@ -24,11 +25,31 @@ def data_validation_job(
 
 def export_validation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the same checks on the raw exports, to catch a bad delivery before it is cleaned, and file the findings."""
-    findings = audit_listings(Tables(spark, data_dir).as_stored("listing_exports"), stage="raw")
+    findings = audit_exports(Tables(spark, data_dir).as_stored("listing_exports"))
     Output(spark, output_dir).write_json("export_validation", stage="raw", **verdict(findings))
     return local_table(spark, findings, FINDING_SCHEMA)
 
 
+def stage_schema_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The size, missing share, rent range and untyped columns of the raw exports, the clean ones and the records.
+
+    A date or number that is still text is reported with the count of its values that don't parse. The findings
+    are filed as one report per stage.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    exports = tables.as_stored("listing_exports")
+    stages = dict(zip(("raw", "clean", "records"), run_together(
+        spark,
+        lambda: describe_listings(exports),
+        lambda: describe_listings(clean_listings(exports)),
+        lambda: describe_listings(tables.as_stored("property_records")),
+    ), strict=True))
+    for stage, findings in stages.items():
+        output.write_json(f"{stage}_schema", stage=stage, **verdict(findings))
+    rows = [(stage, *finding) for stage, findings in stages.items() for finding in findings]
+    return local_table(spark, rows, f"stage string, {FINDING_SCHEMA}")
+
+
 def leakage_audit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each set of split labels for shared addresses, wrong proportions, uneven markets and shifted rents.
 

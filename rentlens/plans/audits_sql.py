@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in ``audits``."""
 
-from rentlens.columns import LISTING_COLUMNS
-from rentlens.plans.common_sql import MEASURE_CELLS, RECORDS, each
+from rentlens.columns import DATE_COLUMNS, IGNORED_COLUMNS, LISTING_COLUMNS, TEXT_NUMBER_COLUMNS
+from rentlens.plans.common_sql import EXPORTS, MEASURE_CELLS, PARSED_NUMBERS, RECORDS, each
 
 _VIOLATIONS = {
     "rent_range": "rent < 0.5 OR rent > 200",
@@ -141,3 +141,24 @@ WITH labels AS (
 SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, label)::INT AS rank
 FROM (SELECT column_name, label, count(*) AS n FROM labels GROUP BY 1, 2) QUALIFY rank <= 5
 """
+
+_STAGE_SIZE = f"""
+SELECT '@' AS stage, 'row_count' AS check_name, 'table' AS subject, count(*)::DOUBLE AS observed FROM @
+UNION ALL SELECT '@', 'column_count', 'table', count(*) FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM @) ON COLUMNS(*))
+UNION ALL SELECT '@', 'missing_share', 'table', avg({each("(@ IS NULL)::INT", LISTING_COLUMNS, " + ")}) / 59 FROM @"""
+_RENT_RANGE = "SELECT '@', unnest(['lowest', 'highest']), 'rent', unnest([min(rent), max(rent)]) FROM @"
+_BAD_DATES = r"""
+SELECT '{0}', 'date_as_text', '@', count(@) - count(try_cast(@ AS DATE)) FILTER (@ ~ '\d\d\d\d-\d\d-\d\d') FROM {0}"""
+_BAD_NUMBERS = "SELECT 'raw', 'number_as_text', '@', (SELECT count(@) FROM raw) - (SELECT count(@) FROM clean)"
+STAGE_SCHEMAS = f"""
+WITH {EXPORTS}, {RECORDS}, raw AS (FROM exports),
+clean AS (SELECT * EXCLUDE ({each("@", IGNORED_COLUMNS)}) REPLACE ({PARSED_NUMBERS}) FROM raw)
+SELECT stage, check_name, subject, 'info' AS level, observed FROM (
+    {each(_STAGE_SIZE, ["raw", "clean", "records"], " UNION ALL ")}
+    UNION ALL {each(_RENT_RANGE, ["clean", "records"], " UNION ALL ")}
+    UNION ALL {each(_BAD_DATES.format("raw"), DATE_COLUMNS, " UNION ALL ")}
+    UNION ALL {each(_BAD_DATES.format("clean"), DATE_COLUMNS, " UNION ALL ")}
+    UNION ALL {each(_BAD_DATES.format("records"), DATE_COLUMNS[1:], " UNION ALL ")}
+    UNION ALL {each(_BAD_NUMBERS, TEXT_NUMBER_COLUMNS, " UNION ALL ")}
+) WHERE observed IS NOT NULL
+"""

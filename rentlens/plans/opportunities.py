@@ -9,9 +9,9 @@ from rentlens.analysis.predictions import latest_per_property
 from rentlens.features.matrix import rent_matrix
 from rentlens.functions.numeric import is_finite
 from rentlens.functions.opportunity import (
-    advice_notes, distress_signs, opportunity_score, recommendation, value_add_signs,
+    advice_notes, distress_signs, opportunity_category, opportunity_score, recommendation, value_add_signs,
 )
-from rentlens.functions.sql import count_true
+from rentlens.functions.sql import count_true, translate
 from rentlens.functions.timing import (
     STANCE_FIELDS, STANCES, forecast_advice, scorecard_days, slowing_factors, speeding_factors, timing_class,
     timing_factors,
@@ -20,6 +20,7 @@ from rentlens.models.forest import fit_forest
 from rentlens.models.isolation import flag_anomalies
 from rentlens.models.presets import OPPORTUNITY_FOREST
 from rentlens.operators.frames import as_records, derive, project, totals
+from rentlens.serving.quotes import with_confidence
 from rentlens.session import as_of, run_together
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
@@ -34,6 +35,24 @@ def opportunity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(latest_scores(Tables(spark, data_dir).raw("rent_predictions")), **recommendation())
 
 
+def confidence_weighted_opportunities(
+    spark: SparkSession, data_dir: str, high: float = 1.0, medium: float = 0.7, low: float = 0.4
+) -> DataFrame:
+    """Each opportunity score times the weight of its prediction's confidence, and whether that changes the category."""
+    if not 1 >= high > medium > low > 0:
+        raise ValueError("The weights must fall from high to low, within 1 and 0.")
+    tables = Tables(spark, data_dir)
+    buildings = project(tables["property_records"], "property_id", "market_name", "secondary_type", "year_built")
+    scores = latest_scores(tables.raw("rent_predictions")).join(buildings, "property_id", "left")
+    return project(
+        with_confidence(scores, tables["markets"]), "property_id", "prediction_id", "score", "category", "confidence",
+        weight=translate("confidence", {"HIGH": float(high), "MEDIUM": medium, "LOW": low}),
+        weighted_score="score * weight",
+        weighted_category=opportunity_category("weighted_score"),
+        is_changed="weighted_category != category",
+    )
+
+
 def distress_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signs of distress that each building shows."""
     return project(Tables(spark, data_dir)["property_records"], "property_id", **distress_signs(as_of(spark)))
@@ -48,7 +67,7 @@ def value_add_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def investment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scored building, the action, a strategy in words, and notes on distress and improvement."""
     return project(
-        _flagged(Tables(spark, data_dir), "inner"),
+        _flagged(Tables(spark, data_dir), "left"),
         "property_id", "property_address", "market_name", "upside_pct", "score", "category",
         **recommendation(), **advice_notes(),
     )

@@ -21,6 +21,21 @@ SELECT *, CASE WHEN score > 10 THEN 'BUY' WHEN score >= -10 THEN 'HOLD/MONITOR'
 FROM scores
 """
 
+WEIGHTED_OPPORTUNITIES = f"""
+WITH {_SCORES}
+SELECT property_id, prediction_id, score, category,
+       CASE WHEN predicted > 20 THEN 'LOW'
+            WHEN predicted > 15 OR secondary_type IN {SPECIAL_TYPES} OR year_built IS NULL OR year_built > 2015
+                 OR r.market_name IS NULL OR is_small THEN 'MEDIUM' ELSE 'HIGH' END AS confidence,
+       (CASE confidence WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 0.7 ELSE 0.4 END)::DOUBLE AS weight,
+       score * weight AS weighted_score,
+       CASE WHEN weighted_score > 20 THEN 'Strong Buy' WHEN weighted_score > 10 THEN 'Buy'
+            WHEN weighted_score >= -10 THEN 'Fair Value' WHEN weighted_score >= -20 THEN 'Avoid'
+            ELSE 'Strong Avoid' END AS weighted_category,
+       weighted_category <> category AS is_changed
+FROM scores LEFT JOIN property_records r USING (property_id) LEFT JOIN markets m ON m.market_name = r.market_name
+"""
+
 DISTRESS_FLAGS = f"""
 WITH {RECORDS}
 SELECT property_id, (vacancy_pct > 20) IS TRUE AS high_vacancy, (days_on_market > 90) IS TRUE AS extended_dom,

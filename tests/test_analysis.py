@@ -10,9 +10,12 @@ import pytest
 from rentlens.analysis import residuals
 from rentlens.analysis.opportunities import Screen, score_histogram
 from rentlens.analysis.predictions import compared
+from rentlens.functions import normal
 from rentlens.functions.opportunity import opportunity_score
 from rentlens.operators.frames import derive, local_table
 from rentlens.plans import opportunities
+from rentlens.plans.listings import approx_measure_profile
+from rentlens.plans.residuals import residual_density_curve, residual_normality, residual_qq_points, residual_trend
 from tests.helpers import column, to_pandas, write_tables
 
 
@@ -138,3 +141,35 @@ def test_opportunity_report(spark, data_dir, output, naive_error):
     assert leaders.count() == 20
     assert opportunities.newest_opportunity_report(spark, output.folder).count() == len(report)
     assert output.read_json("opportunity_summary")["counts"]["distressed"] == report["is_distressed"].sum()
+
+
+def test_every_scored_building_gets_a_recommendation(spark, data_dir):
+    advised = to_pandas(opportunities.investment_recommendations(spark, data_dir))
+    assert advised["property_id"].tolist() == column(opportunities.opportunity_scores(spark, data_dir), "property_id")
+    assert advised["strategy"].notna().all()
+
+
+def test_the_normal_functions_agree_with_the_standard_library():
+    shares = np.append(np.logspace(-300, -1, 200), np.linspace(0.001, 0.999, 999))
+    np.testing.assert_allclose(normal.quantile(shares), list(map(NormalDist().inv_cdf, shares)), atol=1e-12)
+    scores = np.linspace(-30, 5, 701)
+    expected = [math.log(math.erfc(-z / math.sqrt(2)) / 2) for z in scores]
+    np.testing.assert_allclose(normal.log_cdf(scores), expected, rtol=1e-12, atol=1e-15)
+
+
+def test_residual_jobs_count_each_usable_prediction_once(spark, data_dir, tables):
+    usable = to_pandas(tables["rent_predictions"]).dropna(subset=["actual", "predicted"]).drop_duplicates()
+    sizes = usable.groupby("run_id").size()
+    assert to_pandas(residual_qq_points(spark, data_dir))["prediction_id"].tolist() == usable["prediction_id"].tolist()
+    assert to_pandas(residual_normality(spark, data_dir))["n"].tolist() == sizes[sizes >= 8].tolist()
+    assert to_pandas(residual_trend(spark, data_dir)).groupby("run_id").size().equals(sizes[sizes > 51])
+    densities = to_pandas(residual_density_curve(spark, data_dir)).groupby("run_id")["density"]
+    assert (densities.max() > 0)[sizes[sizes >= 8].index].all()
+
+
+def test_the_sketched_profile_is_close_to_the_exact_one(spark, data_dir, tables):
+    areas = to_pandas(tables["listing_exports"].select("rba"))["rba"].dropna()
+    profile = approx_measure_profile(spark, data_dir).where("column_name = 'rba'").first()
+    assert profile.n == len(areas)
+    assert profile.distinct_estimate == pytest.approx(areas.nunique(), rel=0.05)
+    assert areas.quantile(0.49) <= profile.p50 <= areas.quantile(0.51)

@@ -11,8 +11,9 @@ from rentlens.audits.splits import audit_splits
 from rentlens.cli import main
 from rentlens.columns import TEXT_NUMBER_COLUMNS
 from rentlens.operators.frames import local_table, project
-from rentlens.plans.accuracy import model_validation_job, overfitting_audit
+from rentlens.plans.accuracy import model_validation_job, overfitting_audit, prediction_sanity_audit
 from rentlens.plans.audits import data_validation_job, export_validation_job, leakage_audit_job
+from rentlens.plans.listings import parse_listing_numbers
 from rentlens.plans.validated_run import validated_training_run
 from rentlens.sources.reports import Output
 from tests.helpers import rows_by, table_of, write_tables
@@ -48,9 +49,13 @@ def test_each_stage_expects_its_own_columns():
     ]
 
 
-def test_raw_exports_are_audited_as_delivered(spark, data_dir, output):
+def test_raw_exports_are_parsed_and_then_audited(spark, data_dir, output):
     findings = rows_by(export_validation_job(spark, data_dir, output.folder), "check_name", "subject")
-    assert {subject for check, subject in findings if check == "not_numeric"} == set(TEXT_NUMBER_COLUMNS)
+    rents = parse_listing_numbers(spark, data_dir).select("rent")
+    assert findings["business_rule", "rent_range"]["observed"] == rents.where("rent NOT BETWEEN 0.5 AND 200").count()
+    assert "not_numeric" not in {check for check, _ in findings}
+    assert {"rent"} < {subject for check, subject in findings if check == "unparsed_text"} < set(TEXT_NUMBER_COLUMNS)
+    assert findings["unparsed_text", "rent"]["level"] == "info"
     assert findings["duplicate_rows", "table"]["observed"] > 0
     assert output.read_json("export_validation")["stage"] == "raw"
 
@@ -59,6 +64,9 @@ def test_model_findings_agree_with_the_single_audits(spark, data_dir, output):
     findings = rows_by(model_validation_job(spark, data_dir, output.folder), "run_id", "subject")
     for run, gaps in rows_by(overfitting_audit(spark, data_dir), "run_id").items():
         assert findings.get((run, "mae_ratio"), {"level": "ok"})["level"] == gaps["mae_level"]
+    for run, sanity in rows_by(prediction_sanity_audit(spark, data_dir), "run_id").items():
+        levels = [row["level"] for key, row in findings.items() if (key[0], row["check_name"]) == (run, "predictions")]
+        assert (levels.count("error"), levels.count("warning")) == (sanity["errors"], sanity["warnings"])
     assert {subject for _, subject in findings} >= {"mae_ratio", "constant", "few_values", "off_center", "not_normal"}
     assert output.read_csv("model_findings").count() == len(findings)
 

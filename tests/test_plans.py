@@ -6,7 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from rentlens.plans import accuracy, features, listings, opportunities, serving
+from rentlens.features.encoding import TargetEncoding
+from rentlens.features.imputation import DonorFill
+from rentlens.plans import accuracy, audits, features, listings, opportunities, serving
 from rentlens.session import JOB_SETTINGS, apply_job_settings
 from rentlens.sources.tables import TABLE_TYPES
 from rentlens.storage import materialize, shared_root
@@ -17,7 +19,6 @@ ROW_BY_ROW = [
     listings.parse_listing_numbers,
     features.temporal_features,
     features.winsorize_measures,
-    features.impute_from_observed,
     opportunities.distress_flags,
     opportunities.market_timing_job,
     serving.upload_rows_parse,
@@ -25,6 +26,7 @@ ROW_BY_ROW = [
 # The queries that list their checks or columns whatever the data, with their number of rows.
 ROWS_WITHOUT_DATA = {
     "data_validation_job": 1, "leakage_audit_job": 32, "business_rule_audit": 10, "target_leakage_scan": 32,
+    "stage_schema_report": 3,
 }
 
 
@@ -33,6 +35,28 @@ def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, data_dir, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, data_dir)))
 
 
+def test_random_fills_join_their_donors_without_a_shuffle_or_python(spark, data_dir):
+    assert not re.search(r"\bExchange|Python|Arrow", plan_of(features.impute_from_observed(spark, data_dir)))
+
+
+def jobs_of(spark, action):
+    """How many Spark jobs an action starts, adaptive stages included."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def test_learned_steps_take_no_pass_to_size_their_tables(spark, tables, nothing_is_small):
+    records = tables["property_records"]
+    encoding, fill = TargetEncoding.learn(records), DonorFill.learn(records)
+    assert jobs_of(spark, lambda: encoding.apply(fill.apply(records))) == 0
+
+
+def test_validation_takes_few_jobs(spark, data_dir):
+    assert jobs_of(spark, lambda: audits.data_validation_job(spark, data_dir)) <= 18
+
+
 def test_only_the_needed_columns_are_read(spark, data_dir):
     plan = plan_of(features.temporal_features(spark, data_dir))
     assert "ReadSchema: struct<property_id:bigint,year_built:int,last_sale_date:date>" in plan
