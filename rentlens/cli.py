@@ -7,36 +7,38 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from rentlens.plans import (
-    accuracy, audits, explanation, features, listings, opportunities, residuals, search, serving, streams, training,
-    validated_run,
+    accuracy, audits, explanation, features, listings, opportunities, residuals, retraining, search, serving, streams,
+    training, validated_run,
 )
 from rentlens.session import AS_OF_SETTING, build_session
 
 _PLAN_MODULES = (
     listings, audits, features, training, validated_run, explanation, serving, search, accuracy, residuals,
-    opportunities, streams,
+    opportunities, streams, retraining,
 )
 
 
-def plans() -> dict[str, Callable[..., DataFrame]]:
-    """All public plans that take a session and a data folder, by name."""
+def plans(modules: Sequence[ModuleType] = _PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All public plans that take a session and a data folder and return a DataFrame, by name."""
     return {
         name: function
-        for module in _PLAN_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _PLAN_MODULES) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="rentlens", description="Rent analytics for commercial property.")
     commands = parser.add_subparsers(required=True, metavar="PLAN")
-    for name, plan in plans().items():
+    for name, plan in plans(modules).items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -50,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one plan. The exit status is 1 if leakage stopped a validated training run."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLAN_MODULES) -> int:
+    """Run one plan of the ``modules``. The exit status is 1 if leakage stopped a validated training run."""
+    options = vars(build_parser(modules).parse_args(arguments))
     plan, result_path, today = options.pop("plan"), options.pop("result"), options.pop("as_of")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentlens").setLevel(logging.INFO)

@@ -18,7 +18,7 @@ from rentlens.storage import materialize
 # Columns that identify a row or restate its rent.
 NEVER_FEATURES = (
     "property_id", "rent", "log_rent", "rent_is_outlier_low", "rent_is_outlier_high", "rent_per_parking",
-    *RENT_ECHO_COLUMNS,
+    "clipped_values", *RENT_ECHO_COLUMNS,
 )
 RANDOMLY_FILLED_FEATURES = (*DONOR_FILLED, "parking_ratio_is_outlier_low", "parking_ratio_is_outlier_high")
 MAX_INDICATORS = 10_000
@@ -108,9 +108,9 @@ class ModelMatrix:
         )
 
 
-def engineer_rent_features(records: DataFrame) -> tuple[FeaturePipeline, DataFrame]:
+def engineer_rent_features(records: DataFrame, fixed_ranges: bool = False) -> tuple[FeaturePipeline, DataFrame]:
     """The rent pipeline and its feature table, in which ``_stored`` still holds the uncapped rent."""
-    return FeaturePipeline.learn(_with_stored(records, "rent"), rent_recipe())
+    return FeaturePipeline.learn(_with_stored(records, "rent"), rent_recipe(fixed_ranges))
 
 
 def assemble_rent_matrix(records: DataFrame, pipeline: FeaturePipeline, table: DataFrame) -> ModelMatrix:
@@ -119,9 +119,9 @@ def assemble_rent_matrix(records: DataFrame, pipeline: FeaturePipeline, table: D
     return _assemble(state, table, _rent_label(table))
 
 
-def rent_matrix(records: DataFrame) -> ModelMatrix:
-    """The matrix that all rent models train on."""
-    return assemble_rent_matrix(records, *engineer_rent_features(records))
+def rent_matrix(records: DataFrame, fixed_ranges: bool = False) -> ModelMatrix:
+    """The matrix that all rent models train on. ``fixed_ranges`` clips extremes instead of capping at percentiles."""
+    return assemble_rent_matrix(records, *engineer_rent_features(records, fixed_ranges))
 
 
 def rent_matrix_from(records: DataFrame, state: FeatureState) -> ModelMatrix:

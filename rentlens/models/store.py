@@ -50,12 +50,15 @@ class SavedModel:
     metadata: dict
 
     def predict_with_spread(self, buildings: DataFrame) -> DataFrame:
+        """New buildings with the columns that ``rows_with_spread`` adds."""
+        return self.rows_with_spread(self.predictor.features.with_features(buildings)).drop("features")
+
+    def rows_with_spread(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` and ``tree_std``. Only a forest's trees disagree; other models give their val error."""
         if self.predictor.kind == "forest":
-            rows = self.predictor.features.with_features(buildings)
-            return self.predictor.model.predict_with_spread(rows).drop("features")
+            return self.predictor.model.predict_with_spread(rows)
         val_mae = self.metadata["validation_metrics"].get("mae")
-        return derive(self.predictor.predict(buildings), tree_std=f"double({literal(val_mae)})")
+        return derive(self.predictor.predict_rows(rows), tree_std=f"double({literal(val_mae)})")
 
 
 def save_predictor(
@@ -73,18 +76,19 @@ def publish_metadata(spark: SparkSession, path: str, **metadata: object) -> None
     logger.info("Saved the model %s", path)
 
 
-def newest_model(spark: SparkSession, folder: str, target: str = "rent") -> str | None:
-    """The path of the latest finished model for ``target`` in ``folder``, of whichever kind."""
-    names = [name for name in list_names(spark, folder) if name.startswith(f"{target}_")]
+def newest_model(spark: SparkSession, folder: str, target: str = "rent", kind: str | None = None) -> str | None:
+    """The path of the latest finished model for ``target`` in ``folder``, of any kind unless one is named."""
+    names = [name for name in list_names(spark, folder) if name.startswith(f"{target}_{kind or ''}")]
     latest_first = sorted(names, key=lambda name: name[-_STAMP_LENGTH:], reverse=True)
     return next((f"{folder}/{name}" for name in latest_first if exists(spark, f"{folder}/{name}/metadata.json")), None)
 
 
 def load_model(
-    spark: SparkSession, location: str, metadata_path: str | None = None, target: str = "rent"
+    spark: SparkSession, location: str, metadata_path: str | None = None, target: str = "rent", kind: str | None = None
 ) -> SavedModel:
     """Load the model at ``location``, or the newest one if that is a folder of models."""
-    path = location if exists(spark, f"{location}/state.json") else newest_model(spark, location, target)
-    if path is None:
-        raise FileNotFoundError(f"No saved {target} model in {location}")
-    return SavedModel(path, load_state(spark, path), read_json(spark, metadata_path or f"{path}/metadata.json"))
+    path = location if exists(spark, f"{location}/state.json") else newest_model(spark, location, target, kind)
+    predictor = load_state(spark, path) if path else None
+    if predictor is None or kind not in (None, predictor.kind):
+        raise FileNotFoundError(f"No saved {target} {kind or 'model'} in {location}")
+    return SavedModel(path, predictor, read_json(spark, metadata_path or f"{path}/metadata.json"))

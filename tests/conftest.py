@@ -7,6 +7,7 @@ import pytest
 from rentlens.features.matrix import rent_matrix
 from rentlens.models.forest import fit_forest
 from rentlens.models.presets import AUDIT_FOREST
+from rentlens.models.training import train_rent_forest
 from rentlens.session import build_session
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import Tables
@@ -21,6 +22,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001 and sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -50,6 +53,14 @@ def small_forest(matrix):
     return fit_forest(matrix.train, AUDIT_FOREST)
 
 
+@pytest.fixture(scope="session")
+def model_dir(matrix, tmp_path_factory):
+    """A folder that holds the standard rent forest."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    train_rent_forest(matrix, folder, folds=0)
+    return folder
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, tmp_path / "output")

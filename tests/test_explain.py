@@ -1,5 +1,6 @@
 """Explanations against their definitions."""
 
+import shutil
 from itertools import permutations
 
 import numpy as np
@@ -7,10 +8,17 @@ import pytest
 
 from rentlens.explain import permutation, shapley
 from rentlens.explain.stability import noise_stability
+from rentlens.models.ensemble import whole_trees
 from rentlens.models.forest import ForestSettings, fit_forest
-from rentlens.models.trees import NODE, outputs
+from rentlens.models.network import NetworkSettings, fit_network
+from rentlens.models.store import load_model
+from rentlens.models.training import train_rent_network
+from rentlens.models.trees import outputs
 from rentlens.operators.frames import local_table
-from rentlens.plans.explanation import explanation_sample, interpretation_report_job, quote_waterfall
+from rentlens.plans.explanation import (
+    explained_quote_job, explanation_sample, interpretation_report_job, quote_waterfall,
+)
+from rentlens.plans.serving import rent_quote_job
 from tests.helpers import matrix_rows, to_pandas
 
 NAMES = ["a", "b", "c", "constant"]
@@ -24,12 +32,16 @@ def toy(spark):
     labels = 4 * features[:, 0] * features[:, 1] + features[:, 2]
     rows = matrix_rows(spark, features, labels)
     model = fit_forest(rows, ForestSettings(trees=20, max_depth=6, features="all"))
-    trees = [np.frombuffer(row.nodes, NODE) for row in model.trees.collect()]
+    trees = whole_trees(model.trees.toArrow()).values()
     return rows, features, labels, model, lambda inputs: np.mean([outputs(tree, inputs) for tree in trees], axis=0)
 
 
-def test_contributions_are_close_to_exact_shapley_values(toy):
+@pytest.mark.parametrize("kind", ["forest", "network"])
+def test_contributions_are_close_to_exact_shapley_values(toy, kind):
     rows, features, _, model, predict = toy
+    if kind == "network":
+        model, _ = fit_network(rows, NetworkSettings(max_passes=10))
+        predict = model.function()
     background = shapley.draw_background(rows)
     found = to_pandas(shapley.with_contributions(model, rows, "property_id", background))
     contributions = np.stack(found["contributions"])
@@ -50,7 +62,7 @@ def test_contributions_are_close_to_exact_shapley_values(toy):
 def test_a_contribution_rises_with_a_feature_that_raises_the_label(toy):
     rows, _, _, model, _ = toy
     explained = shapley.with_contributions(model, rows, "property_id", shapley.draw_background(rows))
-    curves = to_pandas(shapley.dependence(explained.join(rows, "property_id"), NAMES, ["a", "constant"], 5), "bin_no")
+    curves = to_pandas(shapley.dependence(explained, NAMES, ["a", "constant"], 5), "bin_no")
     assert curves.groupby("feature")["n"].sum().to_dict() == {"a": 400, "constant": 400}
     assert (curves[curves["feature"] == "a"]["mean_contribution"].diff().dropna() > 0.2).tolist() == [True] * 4
     assert curves[curves["feature"] == "constant"]["max_contribution"].tolist() == [0]
@@ -104,8 +116,31 @@ def test_quote_waterfalls_end_at_the_prediction(spark, data_dir):
     assert last["step_no"].max() <= 11
 
 
-def test_interpretation_report(spark, data_dir, output):
-    report = to_pandas(interpretation_report_job(spark, data_dir, output.folder), "report_order")
+def test_saved_models_explain_exactly_the_rents_they_quote(spark, data_dir, matrix, model_dir, output, tmp_path):
+    models = str(shutil.copytree(model_dir, tmp_path / "models"))
+    train_rent_network(matrix, models, NetworkSettings(max_passes=2))
+    quotes = to_pandas(rent_quote_job(spark, data_dir, model_dir=model_dir)).set_index("request_id")
+    steps = to_pandas(quote_waterfall(spark, data_dir, model_dir), "request_id", "step_no")
+    np.testing.assert_allclose(steps.groupby("request_id")["running_total"].last(), quotes["predicted"])
+
+    found = to_pandas(explained_quote_job(spark, data_dir, output.folder, models), "request_id", "model", "rank")
+    by_quote, shown = found.groupby(["model", "request_id"]), ["predicted", "ci_lower", "ci_upper"]
+    np.testing.assert_allclose(by_quote.base_value.first() + by_quote.contribution.sum(), by_quote.predicted.first())
+    assert by_quote[shown].first().loc["forest"].equals(quotes[shown])
+    assert found.groupby("model")["base_value"].nunique().to_dict() == {"forest": 1, "network": 1}
+    assert found["rank"].tolist() == by_quote.cumcount().tolist()
+    assert found["feature"].isna().equals(found["rank"] == 0) and found["rank"].max() == 10
+    assert (found.query("rank > 0")["contribution"].abs() > 0.01).all()
+    latitudes = found.query("feature == 'latitude'")
+    assert latitudes["feature_value"].tolist() == quotes["latitude"][latitudes["request_id"]].tolist() != []
+    assert not output.table("rejected_requests").read().isEmpty()
+
+
+def test_interpretation_report(spark, data_dir, output, matrix, model_dir):
+    report = to_pandas(interpretation_report_job(spark, data_dir, output.folder, model_dir), "report_order")
+    background = matrix_rows(spark, shapley.draw_background(matrix.train), np.zeros(100))
+    mean = to_pandas(load_model(spark, model_dir).predictor.predict_rows(background))["predicted"].mean()
+    assert output.table("shapley_contributions").read().first().base_value == pytest.approx(mean, abs=1e-9)
     assert 20 <= len(report) <= 40
     assert report["consensus"].map({"High": 0, "Medium": 1, "Low": 2}).is_monotonic_increasing
     assert "star_rating" in report[report["consensus"] == "High"]["feature"].tolist()

@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 
 from rentlens.columns import PREDICTOR_COLUMNS
-from rentlens.models import presets, training, tuning
+from rentlens.models import network, presets, training, tuning
 from rentlens.models.linear import measure_effects
+from rentlens.models.network import NetworkSettings, fit_network
 from rentlens.models.selection import cross_validate_forest, full_grid
 from rentlens.models.store import load_model
-from rentlens.plans.serving import forecast_listing_days_job
-from rentlens.plans.training import lasso_rent_model, ridge_rent_model, train_dom_model_job
+from rentlens.plans.listings import create_splits_job
+from rentlens.plans.retraining import retrain_from_exports_job
+from rentlens.plans.serving import forecast_listing_days_job, score_listings_job
+from rentlens.plans.training import lasso_rent_model, linear_importance_audit, ridge_rent_model, train_dom_model_job
 from tests.helpers import rows_by, table_of, to_pandas
 
 
@@ -45,6 +48,26 @@ def test_lasso_has_converged(spark, data_dir, standardized):
     assert np.abs(slopes[weights == 0]).max() <= 0.1001
 
 
+def test_linear_models_of_all_features_are_solved_and_ranked(spark, data_dir, matrix):
+    train = to_pandas(matrix.train)
+    features = np.stack(train["features"])
+    varies = np.ptp(features, axis=0) > 0
+    scaled = varies * (features - features.mean(axis=0)) / np.where(varies, features.std(axis=0), 1)
+    targets = (train["label"] - train["label"].mean()).to_numpy()
+    found = to_pandas(linear_importance_audit(spark, data_dir), "model", "rank").set_index(["model", "feature"])
+    ridge, lasso = (found.loc[model]["coefficient"][matrix.names].to_numpy() for model in ("ridge", "lasso"))
+    expected = np.linalg.solve(scaled.T @ scaled + np.eye(len(ridge)), scaled.T @ targets)
+    np.testing.assert_allclose(ridge, expected, atol=1e-8)
+    slopes = scaled.T @ (targets - scaled @ lasso) / len(targets)
+    np.testing.assert_allclose(slopes[lasso != 0], 0.1 * np.sign(lasso[lasso != 0]), atol=1e-4)
+    assert np.abs(slopes[lasso == 0]).max() <= 0.1001
+    assert not ridge[~varies].any()
+    for model, rows in found.groupby("model"):
+        assert rows["importance"].is_monotonic_decreasing
+        assert rows["share"].sum() == pytest.approx(1)
+        assert set(rows["mostly_unused"]) == {model == "lasso"}
+
+
 def test_linear_models_on_degenerate_records(spark):
     rows = [{"split": "train", "rent": 2.0 * n, "rba": float(n), "stories": 0.1} for n in range(10)]
     terms = rows_by(measure_effects(table_of(spark, "property_records", rows), l2=1.0), "term")
@@ -77,6 +100,36 @@ def test_network_stops_early_and_quotes_its_val_error_as_spread(spark, matrix, t
     assert quoted.tree_std == pytest.approx(val_error(predictions))
 
 
+def test_the_network_is_the_same_on_any_cluster(spark, matrix, monkeypatch):
+    expected, _ = fit_network(matrix.rows, NetworkSettings(max_passes=2))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    found, _ = fit_network(matrix.rows.repartition(3), NetworkSettings(max_passes=2))
+    np.testing.assert_allclose(found.weights, expected.weights, atol=1e-5)
+
+
+def test_the_network_learns_with_many_shards(matrix, monkeypatch, naive_error):
+    monkeypatch.setattr(network, "SHARD_GROWTH", 6)
+    model, _ = fit_network(matrix.rows, NetworkSettings(max_passes=25))
+    assert val_error(to_pandas(model.predict(matrix.val))) < 0.8 * naive_error
+
+
+def test_retraining_saves_a_model_that_pools_labels_as_it_learned_them(spark, data_dir, output, model_dir, records):
+    found = to_pandas(retrain_from_exports_job(spark, data_dir, output.folder, model_dir, fixed_ranges=True))
+    splits = to_pandas(create_splits_job(spark, data_dir)).rename(columns={"rent": "actual"})
+    assert found.iloc[:, :5].equals(splits[found.columns[:5]])
+    in_use = to_pandas(score_listings_job(spark, data_dir, model_dir=model_dir)).set_index("row_id")["predicted"]
+    assert found["previous_predicted"].tolist() == in_use[found["row_id"]].tolist()
+    trained_on = records[records.split == "train"].property_address.dropna()
+    assert found["seen_before"].tolist() == found["property_address"].isin(trained_on).tolist()
+    assert val_error(found) < 0.8 * val_error(found.assign(predicted=found.query("split == 'train'")["actual"].mean()))
+    assert len(output.read_json("retraining")["errors"]) == 4
+
+    state = load_model(spark, output.path("models")).predictor.features
+    assert not {"row_id", "clipped_values", "rba_is_outlier_high"} & set(state.layout.names)
+    new = state.with_features(table_of(spark, "property_records", [{"zoning": "never seen"}])).first()
+    assert [new.features[state.layout.names.index(name)] for name in ("zoning_other", "heating_unknown")] == [1, 1]
+
+
 def test_forest_tuning_refits_the_best_candidate(spark, matrix, tmp_path):
     grid = full_grid(presets.RENT_FOREST, trees=(20,), max_depth=(1, 12), min_leaf=(2, 200))
     results = to_pandas(tuning.tune_rent_forest(matrix, str(tmp_path), grid), "cv_mae")
@@ -106,11 +159,13 @@ def test_boosting_curve_falls(matrix, naive_error):
     assert curve.index[curve["is_best"]] == [curve["val_mae"].idxmin()]
 
 
-def test_only_the_best_of_six_models_is_tested(matrix, output, naive_error):
-    ranked = to_pandas(training.compare_rent_models(matrix, output), "rank")
+def test_only_the_best_of_the_compared_models_is_tested(matrix, output, naive_error):
+    forests = full_grid(presets.RENT_FOREST, trees=(20,), max_depth=(1, 12))
+    ranked = to_pandas(training.compare_rent_models(matrix, output, forest_grid=forests), "rank")
+    assert "tuned_forest" in set(ranked["model"])
     assert ranked["r2"].is_monotonic_decreasing
     assert (ranked["mae"] < 0.9 * naive_error).all()
-    assert ranked["test_mae"].notna().tolist() == ranked["overfit_warning"].notna().tolist() == [True] + [False] * 5
+    assert ranked["test_mae"].notna().tolist() == ranked["overfit_warning"].notna().tolist() == [True] + [False] * 6
     assert output.read_json("model_comparison")["best"] == ranked["model"][0]
 
 
