@@ -3,11 +3,16 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -40,9 +45,23 @@ def materialize_columns(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: later passes read only the columns they need, and Spark knows the size."""
     path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
+    _short_lived.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize_columns`` made within it, and nothing else."""
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
 def timestamp() -> str:
     """The current UTC time as a name that sorts chronologically."""
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")

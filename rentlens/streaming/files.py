@@ -8,37 +8,54 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens.sources.reports import Output
 from rentlens.sources.tables import TABLE_TYPES, Tables, missing_as_null, schema_of
-from rentlens.storage import exists, is_folder, list_names
+from rentlens.storage import content_stamp, exists, is_folder, read_json, short_lived_tables, write_json
 
+BATCH_BYTES = 1 << 30
+MOST_INBOX_FILE_ROWS = 2_000_000
 
-def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in ``folder`` as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(schema_of(TABLE_TYPES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+def read_stream(spark: SparkSession, table: str, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files that arrive in ``folder`` as a stream with the declared schema of ``table``.
+
+    A batch takes files up to ``batch_bytes``, but at least one, however long the backlog is.
+    """
+    reader = spark.readStream.schema(schema_of(TABLE_TYPES[table])).option("maxBytesPerTrigger", batch_bytes)
     return missing_as_null(reader.parquet(folder))
 
 
 def stream_table(tables: Tables, table: str, output: Output, batches: int = 3) -> DataFrame:
-    """An input table as a stream that takes about ``batches`` batches to get through its present files.
+    """An input table as a stream.
 
     A table that is a folder is streamed where it lies, so a job that is started again goes on with the files
-    that have arrived since. Spark can't stream a single file; such a table is cut into the job's inbox, once.
+    that have arrived since. Spark can't stream a single file; such a table is cut into the job's inbox, in at
+    least ``batches`` files that make a batch each. Nothing tells its new rows from old ones, so it must not change.
     """
-    spark, folder = tables.spark, tables.path(table)
-    if not is_folder(spark, folder):
-        rows, folder = tables.raw(table), output.path(f"inbox/{table}")
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    return read_stream(spark, table, folder, math.ceil(len(list_names(spark, folder)) / batches))
+    spark, source, inbox = tables.spark, tables.path(table), output.path(f"inbox/{table}")
+    if is_folder(spark, source):
+        return read_stream(spark, table, source)
+    stamp, receipt = content_stamp(spark, source), f"{inbox}.json"
+    if not exists(spark, receipt):
+        write_json(spark, receipt, stamp)
+    if read_json(spark, receipt) != stamp:
+        raise ValueError(f"{source} has changed since this job took it in. Deliver new rows as files in a folder.")
+    if not exists(spark, f"{inbox}/_SUCCESS"):
+        rows = tables.raw(table)
+        file_rows = min(math.ceil(rows.count() / batches), MOST_INBOX_FILE_ROWS)
+        rows.write.mode("append").option("maxRecordsPerFile", file_rows).parquet(inbox)
+    return read_stream(spark, table, inbox, batch_bytes=1)
 
 
 def for_each_batch(
     stream: DataFrame, output: Output, job: str, store: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``store`` and keeps its progress in the job's output folder."""
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(batch.sparkSession):
+            store(batch, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path(f"progress/{job}"))
-    return writer.foreachBatch(store)
+    return writer.foreachBatch(store_and_tidy)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

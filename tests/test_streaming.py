@@ -5,12 +5,16 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentlens.models.store import load_model
 from rentlens.plans import streams, streams_sql
 from rentlens.plans.serving import rent_quote_job
+from rentlens.serving.requests import RequestDesk
+from rentlens.sources.reports import Output
 from rentlens.sources.stored_table import StoredTable
-from rentlens.streaming.files import catch_up, read_stream
-from rentlens.streaming.predictions import monitor_accuracy, weekly_accuracy
-from tests.helpers import assert_same_rows, rows_by, run_sql, table_of
+from rentlens.storage import list_names, shared_root
+from rentlens.streaming.files import catch_up, for_each_batch, read_stream, stream_table
+from rentlens.streaming.predictions import answer_requests, monitor_accuracy, weekly_accuracy
+from tests.helpers import assert_same_rows, rows_by, run_sql, table_of, write_tables
 
 RESULTS = {
     streams.stream_export_checks: streams_sql.EXPORT_FILE_REPORT,
@@ -65,8 +69,30 @@ def test_a_job_that_is_started_again_takes_only_the_new_files(spark, output, tmp
         assert (latest.row_id, latest.times_seen) == (1, listing["row_id"])
 
 
-def test_streamed_answers_equal_batch_quotes(spark, data_dir, tables):
-    answers = rows_by(streams.stream_request_scoring(spark, data_dir, batches=2), "request_id")
+def test_a_single_file_that_has_changed_is_refused(spark, output, tmp_path):
+    data = write_tables(spark, tmp_path / "data", listing_exports=[{"export_file": "a"}])
+    for _ in range(2):
+        assert streams.stream_export_checks(spark, data, output.folder).first().received == 1
+    write_tables(spark, tmp_path / "data", listing_exports=[{"export_file": "a"}] * 5)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_export_checks(spark, data, output.folder)
+
+
+def test_a_longer_backlog_makes_more_batches_and_not_larger_ones(spark, output, tmp_path):
+    rows, sizes = table_of(spark, "rent_predictions", [{}] * 12).coalesce(1), []
+    rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox"))
+    file_bytes = max(path.stat().st_size for path in tmp_path.glob("inbox/*.parquet"))
+    stream = read_stream(spark, "rent_predictions", str(tmp_path / "inbox"), 2 * file_bytes)
+    catch_up(for_each_batch(stream, output, "sizes", lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [2] * 6
+
+
+def test_streamed_answers_equal_batch_quotes_and_leave_no_scratch_tables(spark, data_dir, tables, model_dir):
+    desk, model, output = RequestDesk.of(tables["property_records"]), load_model(spark, model_dir), Output(spark)
+    requests, before = stream_table(tables, "valuation_requests", output, 2), list_names(spark, shared_root(spark))
+    catch_up(answer_requests(requests, desk, model, tables["markets"], output))
+    assert [name for name in list_names(spark, shared_root(spark)) if "table" in name and name not in before] == []
+    answers = rows_by(streams.stream_request_scoring(spark, data_dir, output.folder, model_dir), "request_id")
     quotes = rows_by(rent_quote_job(spark, data_dir), "request_id")
     assert len(answers) == tables["valuation_requests"].count()
     for request, answer in answers.items():
