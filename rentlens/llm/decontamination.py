@@ -7,6 +7,7 @@ windows are broadcast, tasks look up each window of their documents, and a hit c
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -17,16 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.texts import (
-    Words, annotate, clean_text, distinct_pairs, find_sorted, owners_of, ranges, spare_name, split_words, utf8_bytes,
+    Words, annotate, clean_text, distinct_pairs, find_sorted, owners_of, ranges, row_identity, spare_name, split_words,
+    utf8_bytes,
 )
 from rentlens.operators.frames import totals
 from rentlens.operators.hashing import scramble
-from rentlens.storage import materialize
+from rentlens.storage import materialize_columns
 
 WINDOW = 13
 CONTAMINATED_PERCENT = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 _WORD_BYTES = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
+_HIT_LISTS = ("item_ids", "hit_words")
 _HITS = "n_words bigint, item_ids array<string>, hit_words array<struct<word: bigint, start: bigint, stop: bigint>>"
 # Neighboring hit words are joined: a span opens after a word that is not hit, and closes before one.
 _SPANS = """zip_with(
@@ -38,15 +41,17 @@ _SPANS = """zip_with(
 class WindowSet(NamedTuple):
     """The distinct windows of some benchmark items, in order of their hashes.
 
-    Row ``i`` of ``words`` holds places in the vocabulary, counted from 1, and then zeros. That window occurs in
-    the items ``item_ids[items[item_bounds[i]:item_bounds[i + 1]]]``.
+    ``numbers`` has the items' words as places in the vocabulary, counted from 1. Window ``i`` is ``sizes[i]`` of them
+    from ``firsts[i]`` on, and occurs in the items ``item_ids[items[item_bounds[i]:item_bounds[i + 1]]]``.
     """
 
     vocabulary: pa.Array
+    numbers: np.ndarray
     seed: int
     lengths: frozenset[int]
     hashes: np.ndarray
-    words: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
     item_bounds: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
@@ -67,17 +72,15 @@ def find_contamination(
 
     A text without words has no hits, and an item without words no windows. An item with a null id causes hits
     but is not listed. The benchmark is broadcast in blocks of about ``block_bytes`` of text, and the documents
-    are scanned once per block, without a shuffle.
+    are scanned once per block. With one block nothing is shuffled; the hits of further blocks are joined in.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     blocks = _window_sets(benchmark, window, block_bytes)
     scanned = _scan(docs, next(blocks))
-    earlier = {name: spare_name(name) for name in ("item_ids", "hit_words")}
-    for block in blocks:
-        again = _scan(materialize(scanned).withColumnsRenamed(earlier), block)
-        merged = {name: F.sort_array(F.array_union(name, before)) for name, before in earlier.items()}
-        scanned = again.withColumns(merged).drop(*earlier.values())
+    identified = docs.select(row_identity().alias("identity"), "text")
+    if further := [materialize_columns(_hits_only(_scan(identified, block))) for block in blocks]:
+        scanned = _with_further_hits(scanned, reduce(DataFrame.union, further))
     hits = F.size("hit_words").cast("long")
     return scanned.withColumns({
         "item_ids": F.sort_array("item_ids"),
@@ -95,7 +98,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **settings)
+    found = find_contamination(docs.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, **settings)
     if remove == "documents":
         return found.where(~F.col("contaminated")).select("row.*")
     between_spans = F.expr("""array_join(zip_with(
@@ -105,6 +108,19 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _hits_only(scanned: DataFrame) -> DataFrame:
+    return scanned.where("size(hit_words) > 0").select("identity", *_HIT_LISTS).dropDuplicates(["identity"])
+
+
+def _with_further_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
+    """Merge in ``hits``, which has at most one row per block and document."""
+    key, further = spare_name("identity"), spare_name("further")
+    lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _HIT_LISTS))
+    by_document = materialize_columns(hits.groupBy(F.col("identity").alias(key)).agg(lists.alias(further)))
+    merged = {name: F.sort_array(F.array_union(name, F.coalesce(f"{further}.{name}", name))) for name in _HIT_LISTS}
+    return scanned.withColumn(key, row_identity()).join(by_document, key, "left").withColumns(merged).drop(key, further)
+
+
 def _window_sets(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[WindowSet]:
     """The benchmark's windows, one block of items at a time; there is always at least one block."""
     items = benchmark.select(F.col("item_id").cast("string"), clean_text())
@@ -122,25 +138,26 @@ def _index_windows(item_ids: pa.Array, texts: pa.Array, window: int) -> WindowSe
     windows_per_item = np.maximum(sizes - window + 1, sizes > 0)
     owners, firsts = owners_of(windows_per_item), ranges(words.bounds[:-1], windows_per_item)
     lengths = np.minimum(sizes, window)[owners]
-    rows = np.zeros((len(firsts), window), np.int32)
-    for place in range(window):
-        rows[lengths > place, place] = numbers[firsts[lengths > place] + place]
+
+    def words_at(place: int) -> np.ndarray:
+        return numbers.take(firsts + place, mode="clip") * (lengths > place)
 
     # A hash must name one window, so the rare seed that makes two of them collide is passed over.
     for seed in count():
-        hashes = np.zeros(len(rows), np.uint64)
+        hashes = np.zeros(len(firsts), np.uint64)
         for place, factor in enumerate(_place_factors(seed, window)):
-            hashes += rows[:, place].astype(np.uint64) * factor
+            hashes += words_at(place).astype(np.uint64) * factor
         distinct, examples, slots = np.unique(hashes, return_index=True, return_inverse=True)
-        if np.array_equal(rows[examples[slots]], rows):
+        if all(np.array_equal(column[examples][slots], column) for column in map(words_at, range(window))):
             break
     named = item_ids.dictionary_encode()
     items = named.indices.fill_null(-1).to_numpy()[owners]
     slots, items = distinct_pairs(slots[items >= 0], items[items >= 0])
     item_bounds = np.searchsorted(slots, np.arange(len(distinct) + 1))
     return WindowSet(
-        encoded.dictionary, seed, frozenset(np.unique(lengths).tolist()), distinct, rows[examples],
-        item_bounds, items, named.dictionary,
+        encoded.dictionary, numbers, seed, frozenset(np.unique(lengths).tolist()), distinct,
+        *(values.astype(np.int32) for values in (firsts[examples], lengths[examples], item_bounds, items)),
+        named.dictionary,
     )
 
 
@@ -172,14 +189,14 @@ def _occurrences(words: Words, windows: WindowSet) -> tuple[np.ndarray, np.ndarr
     firsts = np.flatnonzero(numbers)
     hashes = np.zeros(len(firsts), np.uint64)
     is_hit, found = np.zeros(len(numbers), bool), [np.empty((2, 0), np.int64)]
-    for length, factor in enumerate(_place_factors(windows.seed, windows.words.shape[1]), 1):
+    for length, factor in enumerate(_place_factors(windows.seed, max(windows.lengths, default=0)), 1):
         hashes += numbers[firsts + length - 1].astype(np.uint64) * factor
         if length in windows.lengths:
             is_listed, slots = find_sorted(windows.hashes, hashes)
             starts = firsts[is_listed]
-            is_true = ~windows.words[slots, length:].any(axis=1)
+            is_true = windows.sizes[slots] == length
             for place in range(length):
-                is_true &= numbers[starts + place] == windows.words[slots, place]
+                is_true &= numbers[starts + place] == windows.numbers.take(windows.firsts[slots] + place, mode="clip")
             for place in range(length):
                 is_hit[starts[is_true] + place] = True
             found.append(np.stack([starts[is_true], slots[is_true]]))
