@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while size and not is_settled:
         spread = pointers.select("node", "root").repartition(math.ceil(size / links_per_task), "node")
         stars = materialize_columns(spread.mapInArrow(_contract_partition, "node bigint, root bigint"))
-        targets = aggregate(stars, ["node"], onward="min(root)", is_torn="min(root) != max(root)")
+        # Adaptive execution splits a frequent root only if neither side of the join ends in an aggregation.
+        targets = materialize_columns(aggregate(stars, ["node"], onward="min(root)", is_torn="min(root) != max(root)"))
         moved = stars.join(project(targets, root="node", onward="onward"), "root", "left")
         pointers = materialize_columns(derive(moved, root="coalesce(onward, root)"))
         state = totals(pointers, size="count(*)", moves="count(onward)")
