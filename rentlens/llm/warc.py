@@ -151,7 +151,7 @@ def _read_payload(response: Message) -> Page | None:
         text = body.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
     return read_page(text) if media_type in HTML_TYPES else Page(text, None, [], [])
 
 
