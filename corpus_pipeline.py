@@ -38,8 +38,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize all documents and pack them into sequences of 4,096 ids: one row per sequence, with its pieces."""
-    return pack_documents(docs)
+    """Tokenize all documents and pack them into sequences of 4,096 ids: a row per sequence, with its ``doc_ids``."""
+    return pack_documents(docs).selectExpr("*", "pieces.doc_id AS doc_ids")
 
 
 STAGES = [
