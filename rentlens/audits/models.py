@@ -48,7 +48,7 @@ OVERFITTING_CHECKS = {
     "worse_than_mean": Check("IF(worse_than_mean, 'error', 'ok')", "val_r2"),
 }
 IMPORTANCE_WARNINGS = {
-    "one_dominates": "max(importance) OVER () > 0.5D",
+    "one_dominates": "max(importance) OVER () > 0.5D * sum(importance) OVER ()",
     "mostly_unused": "avg(double(importance = 0)) OVER () > 0.5D",
     "too_uniform": "count(*) OVER () > 10 AND stddev_pop(importance) OVER () < 0.1D * avg(importance) OVER ()",
 }
@@ -118,8 +118,8 @@ def audit_coefficients(coefficients: DataFrame) -> DataFrame:
     return derive(flag_importances(ranked), too_uniform="too_uniform OR count(*) OVER () > 10 AND share IS NULL")
 
 
-def model_findings(predictions: DataFrame) -> DataFrame:
-    """Every run's errors and warnings: its overfitting, the sanity of all its predictions, and its val residuals."""
+def model_findings(predictions: DataFrame, is_checked: str = "true") -> DataFrame:
+    """Every run's errors and warnings: overfitting, val residuals, and the sanity of each row that ``is_checked``."""
     val = reusable(predictions.where(IS_VAL))
     moment_checks = {code: Check.when("warning", *rule) for code, rule in RESIDUAL_WARNINGS.items()}
     variance_check = {"uneven_variance": Check("IF(is_uneven, 'warning', 'ok')", "variance_ratio")}
@@ -127,7 +127,7 @@ def model_findings(predictions: DataFrame) -> DataFrame:
     parts = run_together(
         predictions.sparkSession,
         lambda: _findings(grade_overfitting(compared(predictions)), "overfitting", OVERFITTING_CHECKS),
-        lambda: _findings(check_predictions(predictions), "predictions", SANITY_CHECKS),
+        lambda: _findings(check_predictions(predictions.where(is_checked)), "predictions", SANITY_CHECKS),
         lambda: _findings(describe_residuals(compared(val)), "residuals", moment_checks),
         lambda: _findings(variance_by_quartile(compared(val)).where("bin_no = 1"), "residuals", variance_check),
         lambda: _findings(normality(compared(val)), "residuals", shape_check),
@@ -137,9 +137,10 @@ def model_findings(predictions: DataFrame) -> DataFrame:
 
 def audit_model(predictions: DataFrame, importances: DataFrame) -> list[Finding]:
     """The findings about one model's train and val predictions, one per ``property_id``, and its importances."""
+    as_log = derive(predictions, run_id="0L", prediction_id="property_id")
     of_predictions, patterns = run_together(
         predictions.sparkSession,
-        lambda: model_findings(derive(predictions, run_id="0L", prediction_id="property_id")).drop("run_id").collect(),
+        lambda: model_findings(as_log, IS_VAL).drop("run_id").collect(),
         lambda: flag_importances(importances).first(),
     )
     findings = [Finding(*row) for row in sorted(of_predictions)]

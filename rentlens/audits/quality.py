@@ -159,4 +159,4 @@ def _text_columns(frame: DataFrame, columns: Iterable[str]) -> list[str]:
 
 def _unparsed(name: str) -> str:
     """How many values of a text number or date are there but don't parse."""
-    return f"count({name}) - count({PARSERS.get(name, parse_date)(name)})"
+    return f"count_if({name} IS NOT NULL AND {PARSERS.get(name, parse_date)(name)} IS NULL)"

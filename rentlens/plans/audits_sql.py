@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``audits``."""
 
-from rentlens.columns import DATE_COLUMNS, IGNORED_COLUMNS, LISTING_COLUMNS, TEXT_NUMBER_COLUMNS
+from rentlens.columns import CATEGORY_COLUMNS, DATE_COLUMNS, IGNORED_COLUMNS, LISTING_COLUMNS, TEXT_NUMBER_COLUMNS
 from rentlens.plans.common_sql import EXPORTS, MEASURE_CELLS, PARSED_NUMBERS, RECORDS, each
 
 _VIOLATIONS = {
@@ -149,10 +149,15 @@ UNION ALL SELECT '@', 'missing_share', 'table', avg({each("(@ IS NULL)::INT", LI
 _RENT_RANGE = "SELECT '@', unnest(['lowest', 'highest']), 'rent', unnest([min(rent), max(rent)]) FROM @"
 _BAD_DATES = r"""
 SELECT '{0}', 'date_as_text', '@', count(@) - count(try_cast(@ AS DATE)) FILTER (@ ~ '\d\d\d\d-\d\d-\d\d') FROM {0}"""
-_BAD_NUMBERS = "SELECT 'raw', 'number_as_text', '@', (SELECT count(@) FROM raw) - (SELECT count(@) FROM clean)"
+_BAD_NUMBERS = """
+SELECT 'raw', 'number_as_text', '@', count(raw.@) FROM raw JOIN clean USING (row_id) WHERE clean.@ IS NULL"""
 STAGE_SCHEMAS = f"""
 WITH {EXPORTS}, {RECORDS}, raw AS (FROM exports),
-clean AS (SELECT * EXCLUDE ({each("@", IGNORED_COLUMNS)}) REPLACE ({PARSED_NUMBERS}) FROM raw)
+clean AS (
+    SELECT * EXCLUDE ({each("@", IGNORED_COLUMNS)})
+        REPLACE ({PARSED_NUMBERS}, {each("coalesce(@, 'unknown') AS @", CATEGORY_COLUMNS)})
+    FROM raw
+)
 SELECT stage, check_name, subject, 'info' AS level, observed FROM (
     {each(_STAGE_SIZE, ["raw", "clean", "records"], " UNION ALL ")}
     UNION ALL {each(_RENT_RANGE, ["clean", "records"], " UNION ALL ")}
