@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rentlens.columns import SEED
+from rentlens.features.vectors import DENSE
 from rentlens.functions.numeric import spread
 from rentlens.functions.sql import classify, literal
 from rentlens.models.ensemble import TreeEnsemble, Trees
@@ -20,14 +21,14 @@ def noise_stability(
     model: TreeEnsemble, rows: DataFrame, trials: int = 5, noise: float = 0.01, seed: int = SEED
 ) -> DataFrame:
     """Each row's predictions when every feature gets ``noise`` times its deviation, and an overall verdict."""
-    cells = rows.selectExpr("posexplode(features) AS (slot, value)")
+    cells = rows.selectExpr(f"posexplode({DENSE}) AS (slot, value)")
     deviations = [row.deviation for row in sorted(aggregate(cells, ["slot"], deviation=spread("value")).collect())]
     kernel = partial(_noisy_outputs, noise * np.array(deviations), trials, seed)
     tried = {f"trial_{trial}": model.prediction(f"sums[{trial}]") for trial in range(1, trials + 1)}
     # Taken from the gaps between the trials, the deviation is exactly 0 where they all agree.
     squared_gaps = " + ".join(f"pow({one} - {other}, 2)" for one, other in combinations(tried, 2))
     moved = materialize(project(
-        model.sum_over_trees(rows, kernel, "property_id", "features"), "property_id", "label",
+        model.sum_over_trees(rows, kernel, "property_id", DENSE), "property_id", "label",
         predicted=model.prediction("sums[0]"),
         **tried,
         prediction_std=f"sqrt({squared_gaps}) / {trials}",

@@ -1,4 +1,4 @@
-"""Model matrices: a label and an array of leak-free ``features`` whose layout is frozen on train rows."""
+"""Model matrices: a label and leak-free ``features`` whose layout is frozen on train rows."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +10,8 @@ from rentlens.features.encoding import distinct_levels
 from rentlens.features.imputation import DONOR_FILLED
 from rentlens.features.pipeline import FeaturePipeline, days_on_market_recipe, rent_recipe
 from rentlens.features.temporal import Temporal
-from rentlens.functions.sql import array, literal, one_of, quoted
+from rentlens.features.vectors import DENSE, element, vector
+from rentlens.functions.sql import literal, one_of, quoted
 from rentlens.operators.frames import aggregate, conform, derive, numeric_columns, present, project
 from rentlens.operators.partitions import fill_cluster
 from rentlens.storage import materialize
@@ -21,12 +22,13 @@ NEVER_FEATURES = (
     "clipped_values", *RENT_ECHO_COLUMNS,
 )
 RANDOMLY_FILLED_FEATURES = (*DONOR_FILLED, "parking_ratio_is_outlier_low", "parking_ratio_is_outlier_high")
-MAX_INDICATORS = 10_000
+# Every level's name is kept with the model, so a label column that is really an identifier is refused.
+MAX_INDICATORS = 1_000_000
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """Which numeric columns, and which levels of which label columns, fill the ``features`` array."""
+    """Which numeric columns, and which levels of which label columns, make up ``features``."""
 
     numbers: Sequence[str]
     levels: Mapping[str, Sequence[str]]
@@ -51,15 +53,13 @@ class FeatureLayout:
 
     def vector(self) -> str:
         """The expression for ``features``. Nulls become 0, and so do all indicators of an unseen label."""
-        parts = [array(f"coalesce(double({quoted(name)}), 0D)" for name in self.numbers)]
+        active, indicators = [], 0
         for name, levels in self.levels.items():
             if levels:
-                # A window onto a constant band of zeros around a single one: short code for any number of levels.
-                width = len(levels)
-                band = f"concat(array_repeat(0D, {width - 1}), array(1D), array_repeat(0D, {width}))"
-                place = f"int(coalesce(array_position({literal(levels)}, {quoted(name)}), 0))"
-                parts.append(f"slice({band}, {width + 1} - {place}, {width})")
-        return f"concat({', '.join(parts)})"
+                place = f"nullif(array_position({literal(levels)}, {quoted(name)}), 0)"
+                active.append(f"coalesce({place} + {indicators}, 0) - 1")
+                indicators += len(levels)
+        return vector((f"coalesce(double({quoted(name)}), 0D)" for name in self.numbers), active, indicators)
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ class ModelMatrix:
 
     def profile(self) -> DataFrame:
         """Each feature's mean in each split; null where it rests on random draws and so says nothing."""
-        cells = self.rows.selectExpr("split", "posexplode(features) AS (slot, value)")
+        cells = self.rows.selectExpr("split", f"posexplode({DENSE}) AS (slot, value)")
         means = aggregate(cells, ["slot", "split"], n="count(*)", mean="avg(value)")
         return project(
             derive(means, feature=f"{literal(self.names)}[slot]"), "feature", "split", "n",
@@ -139,7 +139,7 @@ def days_on_market_matrix(records: DataFrame) -> ModelMatrix:
 
 def feature_columns(rows: DataFrame, names: Sequence[str], wanted: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """The ``wanted`` elements of ``features`` as columns; one that the matrix lacks is null throughout."""
-    unpacked = project(rows, *kept, **{name: f"features[{names.index(name)}]" for name in wanted if name in names})
+    unpacked = project(rows, *kept, **{name: element(names.index(name)) for name in wanted if name in names})
     return conform(unpacked, dict.fromkeys(wanted, "double"), kept)
 
 

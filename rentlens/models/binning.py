@@ -1,4 +1,4 @@
-"""Training rows with each feature reduced to one byte, the form in which tree models read them."""
+"""Training rows with each number reduced to one byte, the form in which tree models read them."""
 
 import math
 from dataclasses import dataclass
@@ -8,18 +8,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.features.vectors import matrix_of
 from rentlens.operators.batches import pack_rows, to_numpy, unpack_rows
 from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.joins import ROW_BYTES
 from rentlens.operators.partitions import task_count
 from rentlens.operators.ranking import over
-from rentlens.session import run_together
 from rentlens.storage import materialize
 
 # Values are counted in steps of 0.002%, so that the number of counts is bounded however many rows there are.
 STEPS_PER_OCTAVE = 1 << 15
 FEWEST_PARTITION_ROWS = 3000
 MOST_PARTITION_ROWS = 250_000
-MOST_PARTITION_CODES = 48 << 20
+MOST_PARTITION_BYTES = 48 << 20
 NO_FOLD = 0
 
 
@@ -28,10 +29,12 @@ class Bins:
 
     Every code but 0 has a cell number that is unique across features: its feature's ``first_cell`` plus the
     code. Cell 0 stands for all rows, so the many zeros of indicator features never need to be tallied.
-    ``varying`` lists the features that have more than one value.
+    ``varying`` lists the features that may have more than one value.
     """
 
-    def __init__(self, edges_by_feature: list[np.ndarray]):
+    def __init__(self, edges_by_number: list[np.ndarray], indicators: int):
+        edges_by_feature = [*edges_by_number, *[np.float32([0.5])] * indicators]
+        self.numbers, self.indicators = len(edges_by_number), indicators
         sizes = np.array([len(edges) for edges in edges_by_feature])
         self.edges = np.concatenate(edges_by_feature)
         self.varying = np.flatnonzero(sizes)
@@ -41,13 +44,13 @@ class Bins:
         self.cell_feature = np.concatenate([[-1], np.repeat(np.arange(self.width), sizes)]).astype(np.int32)
 
     @classmethod
-    def learn(cls, train: DataFrame, most_bins: int) -> "Bins":
+    def learn(cls, train: DataFrame, indicators: int, most_bins: int) -> "Bins":
         """Edges from the values of all rows, in one aggregation.
 
-        A feature with few values has an edge between any two. Others have edges at even quantiles and next to
+        A number with few values has an edge between any two. Others have edges at even quantiles and next to
         their lowest and highest value.
         """
-        values = train.selectExpr("posexplode(features) AS (slot, value)")
+        values = train.selectExpr("posexplode(features.numbers) AS (slot, value)")
         size = f"floor(log2(abs(value)) * {STEPS_PER_OCTAVE})"
         steps = aggregate(
             derive(values, sign="signum(value)", step=f"IF(value = 0, 0, {size})"), ["slot", "sign", "step"],
@@ -65,23 +68,23 @@ class Bins:
         )
         slots, edges = map(to_numpy, chosen.select("slot", "edge").toArrow().sort_by("slot").columns)
         by_feature = np.split(edges, np.flatnonzero(np.diff(slots)) + 1)
-        return cls([np.unique(single_precision(own[~np.isnan(own)])) for own in by_feature])
+        return cls([np.unique(single_precision(own[~np.isnan(own)])) for own in by_feature], indicators)
 
-    def encode(self, features: np.ndarray) -> np.ndarray:
-        """The code of every value."""
-        edges_by_feature = np.split(self.edges.astype(float), self.first_cell[1:])
-        codes = [np.searchsorted(edges, values) for edges, values in zip(edges_by_feature, features.T, strict=True)]
+    def encode(self, numbers: np.ndarray) -> np.ndarray:
+        """The code of every number. An indicator is its own code."""
+        edges_by_number = np.split(self.edges[: len(self.edges) - self.indicators], self.first_cell[1 : self.numbers])
+        codes = [np.searchsorted(edges, values) for edges, values in zip(edges_by_number, numbers.T, strict=True)]
         return np.column_stack(codes).astype(np.uint8)
 
 
 class Block:
     """Some rows of ``BinnedRows.frame`` inside a task, as arrays."""
 
-    def __init__(self, rows: pa.RecordBatch | pa.Table):
+    def __init__(self, rows: pa.RecordBatch | pa.Table, bins: Bins):
         self.keys = to_numpy(rows["key"])
         self.folds = to_numpy(rows["fold"])
         self.labels = to_numpy(rows["label"])
-        self.codes = unpack_rows(rows["codes"], np.uint8)
+        self.codes = matrix_of(unpack_rows(rows["codes"], np.uint8), to_numpy(rows["active"]), bins.indicators)
 
     def outside(self, fold: int) -> np.ndarray:
         """Which rows a model may train on if it holds ``fold`` out."""
@@ -90,11 +93,12 @@ class Block:
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """A materialized ``frame`` of ``key``, ``fold``, ``label`` and ``codes``, and what is known about it."""
+    """A materialized ``frame`` of ``key``, ``fold``, ``label``, ``codes`` and ``active``, of ``size`` bytes."""
 
     frame: DataFrame
     bins: Bins
     rows: int
+    size: int
     partitions: int
     lowest_label: float
     highest_label: float
@@ -102,29 +106,26 @@ class BinnedRows:
     @classmethod
     def of(cls, train: DataFrame, most_bins: int = 256) -> "BinnedRows":
         """Bin matrix rows, which may have a ``fold``, into partitions of bounded size."""
-        labels, bins = run_together(
-            train.sparkSession,
-            lambda: totals(train, rows="count(*)", lowest="min(label)", highest="max(label)"),
-            lambda: Bins.learn(train, most_bins),
+        facts = totals(
+            train, rows="count(*)", lowest="min(label)", highest="max(label)", indicators="max(features.indicators)",
+            row_bytes=f"max({ROW_BYTES} + size(features.numbers) + 4 * size(features.active))",
         )
-        if not labels["rows"]:
+        if not facts["rows"]:
             raise ValueError("There are no labeled train rows to learn from.")
+        rows, bins = facts["rows"], Bins.learn(train, facts["indicators"], most_bins)
 
         @F.arrow_udf("binary")
-        def encode(features: pa.Array) -> pa.Array:
-            return pack_rows(bins.encode(to_numpy(features)))
+        def encode(numbers: pa.Array) -> pa.Array:
+            return pack_rows(bins.encode(to_numpy(numbers)))
 
-        fold = "fold" if "fold" in train.columns else str(NO_FOLD)
-        coded = project(train.withColumn("codes", encode("features")), "label", "codes", key="property_id", fold=fold)
-        most_rows = min(MOST_PARTITION_ROWS, MOST_PARTITION_CODES // bins.width)
-        partitions = task_count(train.sparkSession, labels["rows"], FEWEST_PARTITION_ROWS, most_rows)
+        coded = project(
+            train.withColumn("codes", encode("features.numbers")), "label", "codes",
+            active="features.active", key="property_id", fold="fold" if "fold" in train.columns else str(NO_FOLD),
+        )
+        most_rows = min(MOST_PARTITION_ROWS, MOST_PARTITION_BYTES // facts["row_bytes"])
+        partitions = task_count(train.sparkSession, rows, FEWEST_PARTITION_ROWS, most_rows)
         frame = materialize(coded.repartition(partitions, "key"))
-        return cls(frame, bins, labels["rows"], partitions, labels["lowest"], labels["highest"])
-
-    @property
-    def size(self) -> int:
-        """About how many bytes the rows take."""
-        return self.rows * (self.bins.width + 48)
+        return cls(frame, bins, rows, rows * facts["row_bytes"], partitions, facts["lowest"], facts["highest"])
 
     @property
     def label_step(self) -> float:

@@ -12,10 +12,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.features.vectors import Matrix, to_matrix
 from rentlens.functions.numeric import clip
 from rentlens.functions.sql import literal
 from rentlens.models.trees import NODE, grafted, outputs
-from rentlens.operators.batches import in_blocks, to_arrays, to_numpy
+from rentlens.operators.batches import in_blocks, to_arrays
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.ranking import over
 from rentlens.storage import materialize_columns
@@ -107,12 +108,12 @@ class TreeEnsemble:
 
         def apply_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for block in in_blocks(batches, block_bytes):
-                columns = list(map(to_numpy, block.flatten()))
+                columns = list(map(to_matrix, block.flatten()))
                 yield to_arrays(sum(kernel(trees, *columns) for trees in bundles()))
 
         # Marking the function nondeterministic keeps Spark from evaluating it again for each use of its result.
         function = F.arrow_udf(apply_trees, "array<double>").asNondeterministic()
-        return frame.withColumn("sums", function(F.struct(*inputs)))
+        return frame.withColumn("sums", function(F.struct(*map(F.expr, inputs))))
 
     def bundles(self) -> Callable[[], Iterable[Trees]]:
         """A function that gives a task all trees, about ``BUNDLE_BYTES`` at a time."""
@@ -152,7 +153,7 @@ class TreeEnsemble:
         return materialize_columns(self.trees.repartitionByRange(count, "tree", "graft")).inputFiles()
 
 
-def _output_moments(trees: Trees, features: np.ndarray) -> np.ndarray:
+def _output_moments(trees: Trees, features: Matrix) -> np.ndarray:
     """Per row, the sum of the trees' outputs and of their squares."""
     sums = np.zeros((2, len(features)))
     for tree in trees.values():

@@ -102,7 +102,7 @@ class _Grower:
     ) -> Histogram:
         """Tally the block's ``rows``, which sit in ``nodes``, on the features that each node may try."""
         features = self._features_to_try(tree, nodes)
-        codes = block.codes.ravel()[features + (rows * self.bins.width)[:, None]].ravel()
+        codes = block.codes.take(features + (rows * self.bins.width)[:, None]).ravel()
         nonzero = np.flatnonzero(codes > 0)
         # Every row counts once in its node's cell 0, and then once for each non-zero code.
         owners = np.concatenate([np.arange(len(rows)), nonzero // features.shape[1]])
@@ -128,21 +128,30 @@ class _Grower:
         tree["left"] = 0
         while len(rows):
             tree = _extended(tree, self.choose(self.histogram(tree, block, draws, rows, nodes)))
-            moved = tree["left"][nodes] + (block.codes[rows, tree["feature"][nodes]] > tree["threshold"][nodes])
+            tested = block.codes.take(rows * self.bins.width + tree["feature"][nodes])
+            moved = tree["left"][nodes] + (tested > tree["threshold"][nodes])
             goes_on = (moved != nodes) & self.can_split(tree)[moved]
             rows, nodes = rows[goes_on], moved[goes_on].astype(np.intp)
         return tree
 
     def _features_to_try(self, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """For each of the ``nodes``, which repeat, the features that drew the lowest lots in it."""
-        count = max(1, int(FEATURES_PER_SPLIT[self.settings.features](self.bins.width)))
+        """For each of the ``nodes``, which repeat, distinct random features, at a cost that only their number decides.
+
+        A node steps through the tree's shuffled features from a random start, by a random stride that
+        is coprime to the width.
+        """
+        width, varying = self.bins.width, self.bins.varying
+        count = max(1, int(FEATURES_PER_SPLIT[self.settings.features](width)))
+        shuffled = np.argsort(scramble(np.arange(width), self.settings.seed, self.number))
+        strides = np.flatnonzero(np.gcd(np.arange(width), width) == 1)
         occurs = np.bincount(nodes, minlength=len(tree)) > 0
-        lots = scramble(tree["tag"][occurs, None], np.arange(self.bins.width))
-        varying = self.bins.varying
+        start, stride, spare = (scramble(tree["tag"][occurs], salt).view(np.int64) for salt in range(3))
+        tried = shuffled[(start[:, None] % width + np.outer(strides[stride % len(strides)], np.arange(count))) % width]
         if len(varying):
-            # A node that drew only constant features would end for no reason, so one that varies always wins.
-            lots[np.arange(len(lots)), varying[lots[:, varying].argmin(axis=1)]] = 0
-        return np.argpartition(lots, count - 1)[:, :count][(np.cumsum(occurs) - 1)[nodes]]
+            # A node that drew only constant features would end for no reason, so it gets one that varies.
+            is_stuck = ~np.isin(tried, varying).any(axis=1)
+            tried[is_stuck, 0] = varying[spare[is_stuck] % len(varying)]
+        return tried[(np.cumsum(occurs) - 1)[nodes]]
 
 
 def _wave_size(data: BinnedRows, depth: int) -> int:
@@ -188,7 +197,7 @@ def _split_heavy_nodes(
     group_keys = NODES_PER_MERGE * data.bins.cells
 
     def tally_partition(partition: pa.Table) -> Iterator[tuple[tuple[int, int], tuple]]:
-        block = Block(partition)
+        block = Block(partition, growers[0].bins)
         for slot, (grower, top, is_heavy) in enumerate(zip(growers, *shared.value, strict=True)):
             if not is_heavy.any():
                 continue
@@ -215,7 +224,7 @@ def _finish_trees(data: BinnedRows, growers: Sequence[_Grower], tops: list[np.nd
     shared = spark.sparkContext.broadcast((tops, owners))
 
     def grow_subtrees(rows: pa.Table) -> pa.Table:
-        block, task, subtrees = Block(rows), rows["task"][0].as_py(), []
+        block, task, subtrees = Block(rows, growers[0].bins), rows["task"][0].as_py(), []
         for slot, (grower, top, owner) in enumerate(zip(growers, *shared.value, strict=True)):
             if task in owner:
                 draws, nodes = grower.draws(block), leaves_of(top, block.codes)
@@ -254,7 +263,7 @@ def _deal_rows(data: BinnedRows, growers: Sequence[_Grower], tops_and_owners: Br
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, tickets = Block(batch), []
+            block, tickets = Block(batch, growers[0].bins), []
             for grower, top, owner in zip(growers, *tops_and_owners.value, strict=True):
                 tasks = owner[leaves_of(top, block.codes)]
                 rows = np.flatnonzero((tasks >= 0) & (grower.draws(block) > 0))

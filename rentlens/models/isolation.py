@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentlens.columns import SEED
+from rentlens.features.vectors import DENSE
 from rentlens.functions.sql import literal
 from rentlens.models.binning import single_precision
 from rentlens.models.ensemble import TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
@@ -30,7 +31,7 @@ def flag_anomalies(
     sample_rows = min(tree_rows_wanted, rows)
     if sample_rows < 2:
         return derive(frame.drop("features"), raw_score="0.5D", anomaly_score="0D", is_anomaly="false")
-    forest = _grow(project(frame, key, "features"), key, rows, trees, sample_rows, seed)
+    forest = _grow(project(frame, key, features=DENSE), key, rows, trees, sample_rows, seed)
     raw_score = f"pow(2, -path_length / {literal(_expected_path(sample_rows))})"
     measured = derive(forest.predict(frame, "path_length"), raw_score=raw_score)
     scored = materialize(measured.drop("features", "path_length"))

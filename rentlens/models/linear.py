@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from rentlens.columns import IS_TRAIN, PREDICTOR_COLUMNS
 from rentlens.features.scaling import element_moments
+from rentlens.features.vectors import DENSE, vector
 from rentlens.functions.numeric import spread
-from rentlens.functions.sql import array, literal
+from rentlens.functions.sql import literal
 from rentlens.operators.frames import derive, local_table, project, totals
 from rentlens.operators.quantiles import column_quantiles
 
@@ -32,13 +33,13 @@ class LinearModel:
     def fit(cls, train: DataFrame, l1: float = 0.0, l2: float = 0.0) -> "LinearModel":
         """Minimize (Σ error² + l2 · Σ w²) / 2n + l1 · Σ |w| over rows of ``label`` and ``features``."""
         labels = totals(train, rows="count(*)", mean="avg(label)", deviation=spread("label"))
-        means, deviations = element_moments(train, "features")
+        means, deviations = element_moments(train, DENSE)
         if not labels["deviation"]:
             return cls(labels["mean"], [0.0] * len(means), means, deviations)
         # MLlib solves for a label of deviation 1, which divides its squared penalty by the label's deviation.
         strength = l1 + l2 * labels["deviation"] / labels["rows"]
         standardized = f"(x - {literal(means)}[i]) / {literal(deviations)}[i]"
-        scaled = project(train, "label", scaled=f"transform(features, (x, i) -> {standardized})")
+        scaled = project(train, "label", scaled=f"transform({DENSE}, (x, i) -> {standardized})")
         solver = LinearRegression(
             regParam=strength, elasticNetParam=l1 / strength if strength else 0.0, maxIter=MOST_ITERATIONS, tol=1e-12
         )
@@ -48,7 +49,7 @@ class LinearModel:
     def predict(self, frame: DataFrame, into: str = "predicted") -> DataFrame:
         """Add the prediction for each row's ``features``."""
         slopes = [weight / deviation for weight, deviation in zip(self.coefficients, self.deviations, strict=True)]
-        terms = f"transform(features, (x, i) -> (x - {literal(self.means)}[i]) * {literal(slopes)}[i])"
+        terms = f"transform({DENSE}, (x, i) -> (x - {literal(self.means)}[i]) * {literal(slopes)}[i])"
         return derive(frame, **{into: f"aggregate({terms}, {literal(self.intercept)}, (total, term) -> total + term)"})
 
 
@@ -61,7 +62,7 @@ def measure_effects(records: DataFrame, l1: float = 0.0, l2: float = 0.0) -> Dat
     rows, terms = train.count(), {}
     if rows:
         medians = column_quantiles(train, PREDICTOR_COLUMNS, [0.5], rows)
-        features = array(f"coalesce({name}, {literal(medians.get(name, [0.0])[0])})" for name in PREDICTOR_COLUMNS)
+        features = vector(f"coalesce({name}, {literal(medians.get(name, [0.0])[0])})" for name in PREDICTOR_COLUMNS)
         model = LinearModel.fit(project(train, label="rent", features=features), l1, l2)
         terms = {"intercept": model.intercept, **dict(zip(PREDICTOR_COLUMNS, model.coefficients, strict=True))}
     table = [(term, coefficient + 0.0, rows) for term, coefficient in terms.items()]

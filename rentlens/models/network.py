@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rentlens.columns import IS_TRAIN, IS_VAL, SEED
 from rentlens.features.scaling import element_moments
+from rentlens.features.vectors import DENSE
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import project, totals
 from rentlens.operators.partitions import add_up, for_many_passes, partition_tables
@@ -74,7 +75,7 @@ class Network:
         def forward(features: pa.Array) -> pa.Array:
             return pa.array(function(to_numpy(features)))
 
-        return frame.withColumn(into, forward.asNondeterministic()("features"))
+        return frame.withColumn(into, forward.asNondeterministic()(F.expr(DENSE)))
 
 
 def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, list[dict]]:
@@ -86,7 +87,7 @@ def fit_network(rows: DataFrame, settings: NetworkSettings) -> tuple[Network, li
     labels = totals(train, rows="count(*)", mean="avg(label)")
     if not labels["rows"]:
         raise ValueError("There are no labeled train rows to learn from.")
-    means, deviations = element_moments(train, "features")
+    means, deviations = element_moments(train, DENSE)
     sizes = [len(means), *settings.hidden, 1]
     count = math.ceil(max(math.sqrt(labels["rows"] / SHARD_GROWTH), labels["rows"] * len(means) / MOST_SHARD_VALUES))
     steps = labels["rows"] / count / settings.batch_rows
@@ -128,7 +129,7 @@ def _scaled_shards(rows: DataFrame, means: Sequence[float], deviations: Sequence
         return table["property_id"][0].as_py(), (inputs[trains], labels[trains]), (inputs[~trains], labels[~trains])
 
     shared_root(rows.sparkSession)
-    used = project(rows.where(f"{IS_TRAIN} OR {IS_VAL}"), "property_id", "label", "features", trains=IS_TRAIN)
+    used = project(rows.where(f"{IS_TRAIN} OR {IS_VAL}"), "property_id", "label", features=DENSE, trains=IS_TRAIN)
     return for_many_passes(partition_tables(used.repartition(count, "property_id")).map(scale))
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 from pyspark.sql import DataFrame
 
+from rentlens.features.vectors import Matrix
 from rentlens.functions.sql import literal, translate
 from rentlens.models.binning import BinnedRows
 from rentlens.models.boosting import BoostSettings, fit_boosted_folds, staged_predictions
@@ -147,7 +148,7 @@ def _largest(family: Sequence[ForestSettings]) -> ForestSettings:
     )
 
 
-def _family_outputs(family: Sequence[ForestSettings], trees: Trees, features: np.ndarray) -> np.ndarray:
+def _family_outputs(family: Sequence[ForestSettings], trees: Trees, features: Matrix) -> np.ndarray:
     """Per row, the prediction of each forest of the family, from the trees of the largest."""
     means = np.zeros((len(family), len(features)))
     for number, tree in trees.items():

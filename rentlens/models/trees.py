@@ -5,13 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rentlens.features.vectors import Matrix
 from rentlens.models.binning import Bins
 
 # A row goes to ``left + 1`` if its feature exceeds the threshold, else to ``left``. A leaf is its own
 # left child and has an infinite threshold, so all rows can take the same number of steps. ``rows`` counts
 # the node's distinct training rows, and ``tag`` seeds its random choices.
 NODE = np.dtype([
-    ("feature", "<u2"), ("level", "<u2"), ("left", "<i4"), ("threshold", "<f4"),
+    ("feature", "<i4"), ("level", "<i4"), ("left", "<i4"), ("threshold", "<f4"),
     ("value", "<f4"), ("rows", "<f4"), ("gain", "<f4"), ("tag", "<u4"),
 ])
 
@@ -94,16 +95,16 @@ def routing(tree: np.ndarray) -> Routing:
     return Routing(feature, tree["threshold"].astype(float), left, int(tree["level"].max()))
 
 
-def leaves_of(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def leaves_of(tree: np.ndarray, matrix: Matrix) -> np.ndarray:
     """The leaf that each row of the matrix ends in."""
     feature, threshold, left, depth = routing(tree)
-    values, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+    row_starts = np.arange(len(matrix)) * matrix.shape[1]
     nodes = np.zeros(len(matrix), np.intp)
     for _ in range(depth):
-        nodes = left[nodes] + (values[row_starts + feature[nodes]] > threshold[nodes])
+        nodes = left[nodes] + (matrix.take(row_starts + feature[nodes]) > threshold[nodes])
     return nodes
 
 
-def outputs(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def outputs(tree: np.ndarray, matrix: Matrix) -> np.ndarray:
     """The tree's prediction for each row."""
     return tree["value"][leaves_of(tree, matrix)].astype(float)

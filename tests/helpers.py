@@ -13,7 +13,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentlens.features.vectors import DENSE, vector
 from rentlens.operators.batches import to_arrays
 from rentlens.operators.frames import as_records, local_table
 from rentlens.sources.tables import TABLE_TYPES, schema_of
@@ -38,8 +40,13 @@ def matrix_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -
     """Train rows of a model matrix."""
     return spark.createDataFrame(pa.table({
         "property_id": np.arange(len(labels)), "split": ["train"] * len(labels), "label": labels.astype(float),
-        "features": to_arrays(features.astype(float)),
-    }))
+        "x": to_arrays(features.astype(float)),
+    })).withColumn("features", F.expr(vector(f"x[{slot}]" for slot in range(features.shape[1])))).drop("x")
+
+
+def dense_features(rows: DataFrame) -> np.ndarray:
+    """The rows' features as a matrix, in order of the first column."""
+    return np.stack(to_pandas(rows.withColumn("features", F.expr(DENSE)))["features"])
 
 
 def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:

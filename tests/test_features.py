@@ -17,7 +17,7 @@ from rentlens.operators.frames import derive, local_table, project
 from rentlens.plans.features import engineer_features_job
 from rentlens.plans.features_sql import ENGINEERED_FEATURES
 from rentlens.sources.saved_state import load_state
-from tests.helpers import assert_same_rows, column, rows_by, run_sql, table_of, to_pandas
+from tests.helpers import assert_same_rows, column, dense_features, rows_by, run_sql, table_of, to_pandas
 
 
 def test_age_and_era_at_their_borders(spark):
@@ -91,7 +91,8 @@ def test_layout_is_frozen_on_train(spark):
     frame = local_table(spark, rows, "property_id int, rba double, zoning string")
     layout = FeatureLayout.learn(frame, frame.where("property_id < 5"))
     assert layout.names == ["rba", "zoning_b", "zoning_it's"]
-    assert column(derive(frame, v=layout.vector()), "v") == [[2, 1, 0], [0, 0, 0], [3, 0, 1], [4, 0, 0], [5, 0, 0]]
+    vectors = dense_features(derive(frame, features=layout.vector()))
+    assert vectors.tolist() == [[2, 1, 0], [0, 0, 0], [3, 0, 1], [4, 0, 0], [5, 0, 0]]
 
 
 def test_feature_job_matches_sql_and_its_state_reproduces_it(spark, data_dir, tables, output, tmp_path):
@@ -112,7 +113,7 @@ def test_held_out_rents_and_rent_echoes_never_reach_a_feature(tables, matrix):
     other = rent_matrix(tampered.repartition(3))
     assert other.names == matrix.names
     assert not set(NEVER_FEATURES) & set(matrix.names)
-    ours, theirs = (np.stack(to_pandas(each.rows)["features"]) for each in (matrix, other))
+    ours, theirs = (dense_features(each.rows) for each in (matrix, other))
     np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9)
 
 

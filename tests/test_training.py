@@ -15,7 +15,7 @@ from rentlens.plans.listings import create_splits_job
 from rentlens.plans.retraining import retrain_from_exports_job
 from rentlens.plans.serving import forecast_listing_days_job, score_listings_job
 from rentlens.plans.training import lasso_rent_model, linear_importance_audit, ridge_rent_model, train_dom_model_job
-from tests.helpers import rows_by, table_of, to_pandas
+from tests.helpers import dense_features, rows_by, table_of, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_lasso_has_converged(spark, data_dir, standardized):
 
 def test_linear_models_of_all_features_are_solved_and_ranked(spark, data_dir, matrix):
     train = to_pandas(matrix.train)
-    features = np.stack(train["features"])
+    features = dense_features(matrix.train)
     varies = np.ptp(features, axis=0) > 0
     scaled = varies * (features - features.mean(axis=0)) / np.where(varies, features.std(axis=0), 1)
     targets = (train["label"] - train["label"].mean()).to_numpy()
@@ -66,6 +66,7 @@ def test_linear_models_of_all_features_are_solved_and_ranked(spark, data_dir, ma
         assert rows["importance"].is_monotonic_decreasing
         assert rows["share"].sum() == pytest.approx(1)
         assert set(rows["mostly_unused"]) == {model == "lasso"}
+        assert set(rows["one_dominates"]) == {rows["share"].max() > 0.5}
 
 
 def test_linear_models_on_degenerate_records(spark):
@@ -126,8 +127,8 @@ def test_retraining_saves_a_model_that_pools_labels_as_it_learned_them(spark, da
 
     state = load_model(spark, output.path("models")).predictor.features
     assert not {"row_id", "clipped_values", "rba_is_outlier_high"} & set(state.layout.names)
-    new = state.with_features(table_of(spark, "property_records", [{"zoning": "never seen"}])).first()
-    assert [new.features[state.layout.names.index(name)] for name in ("zoning_other", "heating_unknown")] == [1, 1]
+    (new,) = dense_features(state.with_features(table_of(spark, "property_records", [{"zoning": "never seen"}])))
+    assert [new[state.layout.names.index(name)] for name in ("zoning_other", "heating_unknown")] == [1, 1]
 
 
 def test_forest_tuning_refits_the_best_candidate(spark, matrix, tmp_path):

@@ -5,9 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from rentlens.features import vectors
+from rentlens.features.matrix import FeatureLayout
 from rentlens.models import boosting, ensemble, forest
 from rentlens.models.binning import NO_FOLD, BinnedRows
-from rentlens.models.boosting import BoostSettings, fit_boosted_folds, staged_predictions
+from rentlens.models.boosting import BoostSettings, fit_boosted, fit_boosted_folds, staged_predictions
 from rentlens.models.ensemble import whole_trees
 from rentlens.models.forest import ForestSettings, fit_forest, fit_forests
 from rentlens.models.isolation import flag_anomalies
@@ -92,8 +94,9 @@ def test_huber_boosting_equals_brute_force(rows, binned, sample):
 
 
 def test_twenty_rows_in_many_are_fitted_with_a_bounded_shuffle(spark, monkeypatch):
-    rows = spark.range(200_000).selectExpr(
-        "id AS property_id", "IF(id % 10000 = 7, 50D, 10D) AS label", "array(label / 10, double(id % 3)) AS features"
+    rows = derive(
+        spark.range(200_000), property_id="id", label="IF(id % 10000 = 7, 50D, 10D)",
+        features=vectors.vector(["label / 10", "id % 3"]),
     )
     data, shuffled, deal_rows = BinnedRows.of(rows), [], forest._deal_rows
 
@@ -112,6 +115,29 @@ def test_twenty_rows_in_many_are_fitted_with_a_bounded_shuffle(spark, monkeypatc
         np.testing.assert_allclose(predictions(each, rows.where("label = 50")), np.full(20, 50), atol=1e-4)
 
 
+def test_twenty_thousand_levels_stay_sparse(spark):
+    table = spark.range(44_000).selectExpr(
+        "id AS property_id", "double(id % 3) AS rba", "string(IF(id < 40000, id DIV 2, 777)) AS zoning"
+    )
+    layout = FeatureLayout.learn(table, table)
+    rows = derive(table, features=layout.vector(), label="rba + IF(zoning = '777', 5, 0)").checkpoint()
+    assert len(layout.names) == 20_000
+    assert BinnedRows.of(rows).size < 100 * 44_000
+    (model,) = fit_boosted(rows, BoostSettings(rounds=1, max_depth=3, rate=1.0))
+    np.testing.assert_allclose(predictions(model, rows), to_pandas(rows)["label"], atol=1e-5)
+    assert np.isfinite(predictions(fit_forest(rows, FEW_TREES), rows)).all()
+
+
+def test_trees_are_the_same_on_sparse_and_spelled_out_rows(matrix, monkeypatch):
+    def fit_and_predict():
+        models = [fit_forest(matrix.train, FEW_TREES), *fit_boosted(matrix.train, BoostSettings(rounds=2))]
+        return [predictions(model, matrix.val) for model in models]
+
+    expected = fit_and_predict()
+    monkeypatch.setattr(vectors, "WIDEST_DENSE", 0)
+    np.testing.assert_array_equal(fit_and_predict(), expected)
+
+
 def test_a_high_limit_on_leaves_is_honored(spark):
     features = (np.arange(8192)[:, None] >> np.arange(13)) & 1
     settings = BoostSettings(rounds=1, max_depth=13, row_share=1.0, max_leaves=5000)
@@ -124,7 +150,7 @@ def test_boosted_trees_are_the_same_however_their_work_is_divided(rows, binned,
     models = [(settings, NO_FOLD) for settings in (robust, BoostSettings(rounds=2), replace(robust, loss="squared"))]
     expected = fit_boosted_folds(binned, models)
     monkeypatch.setattr(boosting, "SETTLE_EVERY", 4)
-    monkeypatch.setattr(boosting, "WORTHWHILE_PART_ROWS", 100)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
     monkeypatch.setattr(partitions, "FAN_IN", 3)
     for whole, divided in zip(expected, fit_boosted_folds(scattered(binned), models), strict=True):
         np.testing.assert_array_equal(predictions(whole, rows), predictions(divided, rows))
