@@ -2,7 +2,8 @@
 
 Tokens are the runs between white space, with their case and punctuation. The most frequent ones stand for
 themselves. Any other stands for its shape, such as "Aa," for "Monday,", and is then one of the equally likely
-words of that shape. An n-gram is one bigint with its tokens' ids side by side.
+words of that shape. A word said three times running counts as a rare shape, or else repeating a frequent word would
+make a text look fluent. An n-gram is one bigint with its tokens' ids side by side.
 
 The model is a table with one ``weight`` per n-gram, such that a text's log-probability is the sum of the weights
 of all its n-grams of all orders. A weight is what knowing the n-gram gains over backing off, plus the log of the
@@ -71,7 +72,9 @@ class Vocabulary(NamedTuple):
         sizes = np.diff(tokens.bounds)
         firsts = tokens.bounds[:-1] + order * np.arange(len(texts)) + order - 1
         ids = np.full(len(tokens.values) + order * len(texts), BEGIN)
-        ids[ranges(firsts, sizes)] = own_ids[distinct.indices.to_numpy()]
+        words = distinct.indices.to_numpy()
+        is_stutter = (words == np.roll(words, 1)) & (words == np.roll(words, 2)) & (ranges(0, sizes) >= 2)
+        ids[ranges(firsts, sizes)] = np.where(is_stutter, RARE_SHAPE, own_ids[words])
         ids[firsts + sizes] = END
         return ids, owners_of(sizes + order)
 

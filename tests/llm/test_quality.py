@@ -46,8 +46,9 @@ class TextbookModel:
         return word if word in self.words else shape_of(word) if shape_of(word) in self.shapes else ("rare",)
 
     def grams(self, text):
-        words = (word.decode() for word in (text or "").encode().split())
-        tokens = [("begin",)] * (self.order - 1) + [*map(self.token, words), ("end",)]
+        words = [word.decode() for word in (text or "").encode().split()]
+        own = [("rare",) if words[max(at - 2, 0) : at] == [w, w] else self.token(w) for at, w in enumerate(words)]
+        tokens = [("begin",)] * (self.order - 1) + [*own, ("end",)]
         return list(zip(*(tokens[skip:] for skip in range(self.order))))
 
     def probability(self, gram):
@@ -78,7 +79,7 @@ def test_perplexity_is_the_textbook_one_whatever_is_broadcast(spark, model, noth
     tokens = [*textbook.words, *textbook.shapes, ("rare",), ("end",)]
     assert sum(textbook.probability(("ka", "lo", token)) for token in tokens) == pytest.approx(1)
     assert textbook.discounts[3][1:] != FALLBACK_DISCOUNTS
-    rows = [*ODD_ROWS, (1, TRUSTED[5]), *((number, prose(number, 25)) for number in range(200, 220))]
+    rows = [*ODD_ROWS, (1, TRUSTED[5]), (2, "ka " * 9), *((n, prose(n, 25)) for n in range(200, 220))]
     found = with_perplexity(documents(spark, rows).selectExpr("text AS copy", "text"), model, common_grams).collect()
     assert Counter(row.copy for row in found) == Counter(text for _, text in rows)
     for row in found:
