@@ -78,6 +78,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings_of(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """UTF-8 bytes as the strings that begin at ``starts``."""
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+
+
 class Words(NamedTuple):
     """The words of several texts, in order. Text ``i`` has the words ``bounds[i]`` up to ``bounds[i + 1]``."""
 
@@ -102,9 +107,7 @@ def split_words(texts: pa.Array, word_bytes: bytes = BETWEEN_SPACES, cuts: np.nd
     if cuts is not None:
         follows_kept[cuts] = False
     begins = is_kept & ~follows_kept[:-1]
-    letters = data[is_kept]
-    offsets = np.append(np.flatnonzero(begins[is_kept]), len(letters))
-    values = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
+    values = strings_of(data[is_kept], np.flatnonzero(begins[is_kept]))
     positions = np.flatnonzero(begins)
     return Words(values, np.searchsorted(positions, text_bounds), positions)
 

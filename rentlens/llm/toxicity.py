@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.sql import literal
 from rentlens.llm.string_kernel import Machine, fit_machine
-from rentlens.llm.texts import WordMemo, Words, annotate, distinct_pairs, split_words, utf8_bytes
+from rentlens.llm.texts import WordMemo, Words, annotate, distinct_pairs, ranges, split_words, strings_of, utf8_bytes
 from rentlens.operators.batches import to_arrays, to_numpy
 from rentlens.operators.frames import aggregate, derive, project, totals
 from rentlens.operators.ranking import top_per_group
@@ -30,6 +30,8 @@ from rentlens.storage import materialize_columns
 
 THRESHOLD = 0.7
 SPACED_LETTERS = 3
+# A longer run without white space is judged in pieces, which bounds the kernel's memory.
+LONGEST_WORD_BYTES = 64
 STEM_LENGTHS = (4, 6)
 # A toxic bag gives at most so many positive examples, and only words with these log-odds of being insults.
 WITNESSES_PER_BAG = 5
@@ -140,8 +142,12 @@ def _raw_words(texts: pa.Array) -> Words:
     series = np.cumsum(~follows_lone)
     firsts = np.flatnonzero(~follows_lone | (np.bincount(series)[series] < SPACED_LETTERS))
     letters, offsets = utf8_bytes(words.values)
-    joined = pa.LargeStringArray.from_buffers(len(firsts) - 1, pa.py_buffer(offsets[firsts]), pa.py_buffer(letters))
-    return Words(joined, np.searchsorted(firsts, words.bounds), words.positions[firsts[:-1]])
+    pieces = -(-np.diff(offsets[firsts]) // LONGEST_WORD_BYTES)
+    starts = np.repeat(offsets[firsts[:-1]], pieces) + LONGEST_WORD_BYTES * ranges(0, pieces)
+    while (is_inside_character := letters[starts] >> 6 == 0b10).any():
+        starts -= is_inside_character
+    bounds = np.searchsorted(starts, offsets[words.bounds])
+    return Words(strings_of(letters, starts), bounds, np.repeat(words.positions[firsts[:-1]], pieces))
 
 
 def _normalize(words: pa.Array) -> pa.Array:

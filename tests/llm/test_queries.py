@@ -5,6 +5,7 @@ import zlib
 
 import pytest
 
+from rentlens.cli import main, plans
 from rentlens.llm import queries, queries_sql
 from tests.helpers import assert_same_rows, rows_by
 from tests.llm.corpora import run_sql, sample_rows, token_ids
@@ -88,3 +89,10 @@ def test_good_documents_are_kept_and_most_bad_ones_are_not(spark, data_dir, docs
     assert found.keys() == docs.keys()
     assert share(found[doc_id]["keep"] for doc_id, row in labels.items() if row["quality"]) >= 0.98
     assert share(found[doc_id]["keep"] for doc_id, row in labels.items() if not row["quality"]) <= 0.5
+
+
+def test_the_queries_are_commands(spark, data_dir, docs, tmp_path):
+    assert "toxicity_model" not in plans([queries])
+    assert main(["document_shards", data_dir, "--shards", "3", "--result", str(tmp_path / "out")], [queries]) == 0
+    shards = [row.shard for row in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert (len(shards), set(shards)) == (len(docs), {0, 1, 2})

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rentlens.llm import string_kernel
+from rentlens.llm import string_kernel, toxicity
 from rentlens.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 from rentlens.operators.frames import local_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashes
@@ -46,6 +46,12 @@ def test_with_all_examples_as_landmarks_the_machine_is_the_exact_one():
     assert machine.coefficients == pytest.approx(2 * 3.0 * signs * np.maximum(1 - signs * margins, 0), abs=1e-3)
 
 
+def test_spaced_letters_are_joined_and_long_runs_cut_between_characters():
+    words = toxicity._raw_words(pa.array(["a b", "c d e", "", "你" * 30]))
+    assert words.values.to_pylist() == ["a", "b", "cde", "你" * 21, "你" * 9]
+    assert words.bounds.tolist() == [0, 2, 3, 3, 5]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
