@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rentlens.features.step import Step
 from rentlens.functions.geo import cartesian_miles, chord_miles, great_circle_miles, is_on_earth
 from rentlens.operators.frames import aggregate, conform, derive, project
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import size_bound, sized_join
 from rentlens.operators.neighbors import weight_within
 from rentlens.operators.tiles import Tiling
 from rentlens.storage import materialize_columns
@@ -28,16 +28,18 @@ class CenterDistance(Step):
     """Miles from each building to the center of its market."""
 
     centers: DataFrame
+    size: int
 
     @classmethod
     def learn(cls, train: DataFrame) -> "CenterDistance":
-        return cls(materialize_columns(market_centers(train)))
+        centers = materialize_columns(market_centers(train))
+        return cls(centers, size_bound(centers))
 
     def apply(self, frame: DataFrame) -> DataFrame:
         if not set(_PLACE_TYPES) <= set(frame.columns):
             return frame
         miles = great_circle_miles(*POSITION, "center_latitude", "center_longitude")
-        measured = derive(lookup_join(frame, self.centers, ["market_name"]), _miles=miles)
+        measured = derive(sized_join(frame, self.centers, ["market_name"], self.size), _miles=miles)
         return project(measured, *frame.columns, dist_to_market_center="IF(_miles < 1e-6, 0D, _miles)")
 
 
@@ -66,7 +68,8 @@ class NeighborCounts(Step):
         radii = {name: chord_miles(miles) for name, miles in NEIGHBOR_MILES.items()}
         within = weight_within(self.sites, _sites(buildings).drop("weight"), POSITION, radii)
         others = {name: f"{name} - {int(self.rows_are_stored)}" for name in radii}
-        return CountedNeighbors(materialize_columns(derive(within, **others)))
+        counts = materialize_columns(derive(within, **others))
+        return CountedNeighbors(counts, size_bound(counts))
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,12 @@ class CountedNeighbors(Step):
     """Looks up finished neighbor counts by position. A building without a real position has no neighbors."""
 
     counts: DataFrame
+    size: int
 
     def apply(self, frame: DataFrame) -> DataFrame:
         if not _has_position(frame):
             return frame
-        counted = lookup_join(frame, self.counts, POSITION)
+        counted = sized_join(frame, self.counts, POSITION, self.size)
         return project(counted, *frame.columns, **{name: f"greatest({name}, 0)" for name in NEIGHBOR_MILES})
 
 

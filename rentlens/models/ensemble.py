@@ -19,7 +19,7 @@ from rentlens.models.trees import NODE, grafted, outputs
 from rentlens.operators.batches import in_blocks, to_arrays
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.ranking import over
-from rentlens.storage import materialize_columns
+from rentlens.storage import new_folder
 
 Trees = Mapping[int, np.ndarray]
 # A row holds a part of a tree: its top, or the subtree that takes the place of the top's leaf ``graft``.
@@ -149,8 +149,10 @@ class TreeEnsemble:
     @cached_property
     def _files(self) -> list[str]:
         """Parquet files that each hold a narrow range of trees."""
-        count = sum(self.sizes) // BUNDLE_BYTES + 1
-        return materialize_columns(self.trees.repartitionByRange(count, "tree", "graft")).inputFiles()
+        spark = self.trees.sparkSession
+        folder = new_folder(spark, "trees")
+        self.trees.repartitionByRange(sum(self.sizes) // BUNDLE_BYTES + 1, "tree", "graft").write.parquet(folder)
+        return spark.read.schema(TREE_SCHEMA).parquet(folder).inputFiles()
 
 
 def _output_moments(trees: Trees, features: Matrix) -> np.ndarray:

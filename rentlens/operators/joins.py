@@ -71,8 +71,14 @@ def reusable(frame: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within ``BROADCAST_BYTES``. Unless it is estimated at far less, it is measured."""
-    return estimated_bytes(frame) * ESTIMATE_MARGIN <= BROADCAST_BYTES or measured_bytes(frame) <= BROADCAST_BYTES
+    """Whether the frame is within ``BROADCAST_BYTES``."""
+    return size_bound(frame) <= BROADCAST_BYTES
+
+
+def size_bound(frame: DataFrame) -> int:
+    """A size that the frame doesn't exceed. Unless it is estimated at far below a broadcast, it is measured."""
+    estimate = estimated_bytes(frame) * ESTIMATE_MARGIN
+    return estimate if estimate <= BROADCAST_BYTES else measured_bytes(frame)
 
 
 def is_known_small(frame: DataFrame) -> bool:
