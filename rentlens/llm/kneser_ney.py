@@ -172,7 +172,8 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = C
     counted = materialize_columns(derive(counted, row="monotonically_increasing_id()"))
     matches = counted.selectExpr("row", "inline(open_grams)").join(unlisted.select("gram", "weight"), "gram")
     scored = counted.join(aggregate(matches, ["row"], joined="sum(repeats * double(weight))"), "row", "left")
-    perplexity = "exp(-(log_p + coalesce(joined, 0)) / n_tokens) AS perplexity"
+    # Rounding makes equal texts tie, in whatever order their weights were added.
+    perplexity = "exp(-round((log_p + coalesce(joined, 0)) / n_tokens, 7)) AS perplexity"
     return scored.selectExpr("others.*", "n_tokens", perplexity).drop(filler)
 
 

@@ -12,10 +12,9 @@ from rentlens.llm.kneser_ney import LanguageModel, train_language_model, with_pe
 from rentlens.llm.texts import row_identity, spare_name
 from rentlens.operators.frames import aggregate, derive
 from rentlens.operators.joins import lookup_join
+from rentlens.operators.ranking import with_rank
 from rentlens.storage import materialize_columns
 
-# Perplexities within a thousandth of each other fall on the same side of a threshold.
-STEPS_PER_NAT = 1000
 # The upper end of Wilson's interval of two standard errors, so that few labels lead to few rejections.
 _GOOD_SHARE = "(good + 2 + 2 * sqrt(good * (labelled - good) / greatest(labelled, 1) + 1)) / (labelled + 4)"
 
@@ -59,20 +58,12 @@ def _rate(docs: DataFrame, labels: DataFrame, quantile: float | None, model: Lan
     # Inside a struct, a null language joins like any other.
     texts = docs.select(row_identity().alias("identity"), F.struct("lang").alias("language"), "text")
     scored = materialize_columns(with_perplexity(texts, model))
-    labelled = derive(scored, doc_id="identity.doc_id").join(verdicts, "doc_id", "left")
-    thresholds = materialize_columns(_thresholds(labelled, _GOOD_SHARE if quantile is None else literal(quantile)))
-    return derive(scored.join(thresholds, "language"), keep="perplexity <= threshold")
-
-
-def _thresholds(scored: DataFrame, quantile: str) -> DataFrame:
-    """Each language's quantile of perplexity, read off a fine histogram so that no task gets a language's rows."""
-    steps = aggregate(
-        derive(scored, step=f"ceil({STEPS_PER_NAT} * ln(perplexity))"), ["language", "step"],
-        size="count(*)", top="max(perplexity)", labels="count(is_good)", good_labels="count_if(is_good)",
-    )
-    language = "OVER (PARTITION BY language)"
-    summed = derive(
-        steps, below="sum(size) OVER (PARTITION BY language ORDER BY step) - size", documents=f"sum(size) {language}",
-        labelled=f"double(sum(labels) {language})", good=f"double(sum(good_labels) {language})",
+    languages = aggregate(
+        derive(scored, doc_id="identity.doc_id").join(verdicts, "doc_id", "left"), ["language"],
+        labelled="double(count(is_good))", good="double(count_if(is_good))",
     )
-    return aggregate(summed.where(f"below < {quantile} * documents"), ["language"], threshold="max(top)")
+    levels = materialize_columns(derive(languages, level=_GOOD_SHARE if quantile is None else literal(quantile)))
+    # Ranks come from a range shuffle, so the quantiles are exact although no task gets a whole language.
+    ranked = with_rank(scored, ["language"], ["perplexity", "identity"]).join(levels, "language")
+    thresholds = aggregate(ranked.where("rank - 1 < level * group_rows"), ["language"], threshold="max(perplexity)")
+    return derive(scored.join(materialize_columns(thresholds), "language"), keep="perplexity <= threshold")
