@@ -24,7 +24,7 @@ from rentlens.llm.tokens import shared_encoder
 from rentlens.storage import new_folder
 
 TOKEN_TYPE = np.dtype("<u4")
-TASKS_PER_MERGE = 32
+TASKS_PER_MERGE = 8
 _SEQUENCES_PER_BATCH = 256
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 _SEQUENCES = pa.schema({
