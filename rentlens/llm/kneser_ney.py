@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.sql import literal, one_of
 from rentlens.llm.texts import (
-    annotate, clean_text, find_sorted, in_slices, owners_of, ranges, spare_name, split_words, utf8_bytes,
+    annotate, clean_text, find_sorted, in_slices, owners_of, ranges, spare_name, split_words, strings_of, utf8_bytes,
 )
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate, derive, project, totals
@@ -82,6 +82,14 @@ class Vocabulary(NamedTuple):
         """The n-grams of ``length`` ids that end at the given places."""
         return sum(ids[ends - back] << self.id_bits * back for back in range(length))
 
+    def grams_up_to(self, ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of all lengths whose weights make up the texts' probabilities, and the places where they end."""
+        predicted = np.flatnonzero(ids != BEGIN)
+        # The last BEGIN ends no n-gram that is predicted, but the contexts of the first token.
+        with_contexts = np.flatnonzero((ids != BEGIN) | (np.roll(ids, -1) != BEGIN))
+        ends = [with_contexts] * (order - 1) + [predicted]
+        return np.concatenate([self.grams(ids, length, at) for length, at in enumerate(ends, 1)]), np.concatenate(ends)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -108,25 +116,8 @@ def train_language_model(trusted: DataFrame, order: int = 3, words: int = 1000,
             counted = np.unique(vocabulary.grams(ids, order, np.flatnonzero(ids != BEGIN)), return_counts=True)
             yield pa.record_batch(list(counted), ["gram", "count"])
 
-    def suffix(length: int) -> str:
-        return f"gram & {(1 << vocabulary.id_bits * length) - 1}L"
-
-    counts, mentions = {}, texts.mapInArrow(count_grams, "gram bigint, count bigint")
-    for length in range(order, 0, -1):
-        counts[length] = materialize_columns(aggregate(mentions, ["gram"], count="sum(count)"))
-        mentions = project(counts[length], gram=suffix(length - 1), count="1L")
-
-    terms, shorter = [], None
-    for length in range(1, order + 1):
-        grams = derive(counts[length], suffix=suffix(length - 1))
-        grams = grams.join(shorter, "suffix") if shorter else derive(grams, lower=f"1D / {vocabulary.id_count - END}")
-        level = _interpolate(grams.drop("suffix"), _discounts(counts[length]), vocabulary.id_bits)
-        shorter = project(level, suffix="gram", lower="probability")
-        terms.append(_weight_terms(level))
-    terms = materialize_columns(reduce(DataFrame.unionByName, terms))
-    is_longest = F.col("gram") >= 1 << vocabulary.id_bits * (order - 1)
-    summed = aggregate(terms.where(~is_longest), ["gram"], weight="float(sum(weight))", count="max(count)")
-    return LanguageModel(order, vocabulary, terms.where(is_longest).unionByName(materialize_columns(summed)))
+    mentions = texts.mapInArrow(count_grams, "gram bigint, count bigint")
+    return LanguageModel(order, vocabulary, _estimate_weights(mentions, order, vocabulary))
 
 
 def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = COMMON_GRAMS) -> DataFrame:
@@ -141,29 +132,17 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = C
     base_weights = _base_weights(model)
 
     def describe(slices: Iterator[pa.Array]) -> Iterator[dict]:
-        listed_grams, listed_weights = shared.value
         for texts in slices:
             ids, owners = vocabulary.encode(texts, order)
-            predicted = np.flatnonzero(ids != BEGIN)
-            # The last BEGIN ends no n-gram that is predicted, but the contexts of the first token.
-            with_contexts = np.flatnonzero((ids != BEGIN) | (np.roll(ids, -1) != BEGIN))
-            ends = [with_contexts] * (order - 1) + [predicted]
-            found = np.concatenate([vocabulary.grams(ids, length, at) for length, at in enumerate(ends, 1)])
-            found, found_in = pa.array(found).dictionary_encode(), owners[np.concatenate(ends)]
-            distinct, slots = found.dictionary.to_numpy(), found.indices.to_numpy()
-            is_listed, places = find_sorted(listed_grams, distinct)
-            known = np.zeros(len(distinct))
-            known[is_listed] = listed_weights[places]
-            is_open = ~is_listed[slots]
-            pairs, repeats = np.unique((found_in[is_open] << 32) + slots[is_open], return_counts=True)
-            open_grams = pa.record_batch({"gram": distinct[pairs & 0xFFFFFFFF], "repeats": repeats}).to_struct_array()
-            offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+            found, ends = vocabulary.grams_up_to(ids, order)
+            listed_sums, open_grams = _settle_listed(found, owners[ends], *shared.value)
             yield {
-                "n_tokens": np.bincount(owners[predicted]),
-                "log_p": np.bincount(owners, base_weights[ids]) + np.bincount(found_in, known[slots]),
-                "open_grams": pa.ListArray.from_arrays(offsets, open_grams),
+                "n_tokens": np.bincount(owners[ids != BEGIN]),
+                "log_p": np.bincount(owners, base_weights[ids]) + listed_sums,
+                "open_grams": open_grams,
             }
 
+    # The other columns wait in a struct, out of the way of working columns. The filler keeps it from being empty.
     filler = spare_name("filler")
     rows = docs.withColumn(filler, F.lit(True))
     rows = rows.select(F.struct("*").dropFields("text", "n_tokens", "perplexity").alias("others"), "text")
@@ -183,8 +162,7 @@ def _shapes(tokens: pa.Array) -> pa.Array:
     marks = np.frombuffer(letters.tobytes().translate(_SHAPE_MARKS), np.uint8)
     is_kept = marks != np.roll(marks, 1)
     is_kept[offsets[:-1]] = True
-    offsets = np.searchsorted(np.flatnonzero(is_kept), offsets)
-    return pa.LargeStringArray.from_buffers(len(tokens), pa.py_buffer(offsets), pa.py_buffer(marks[is_kept]))
+    return strings_of(marks[is_kept], np.searchsorted(np.flatnonzero(is_kept), offsets[:-1]))
 
 
 def _learn_vocabulary(texts: DataFrame, word_count: int, shape_count: int) -> Vocabulary:
@@ -204,6 +182,33 @@ def _learn_vocabulary(texts: DataFrame, word_count: int, shape_count: int) -> Vo
     )
 
 
+def _estimate_weights(mentions: DataFrame, order: int, vocabulary: Vocabulary) -> DataFrame:
+    """The model's table, from partial counts of the longest n-grams. A shorter one counts its distinct extensions."""
+
+    def suffix(length: int) -> str:
+        return f"gram & {(1 << vocabulary.id_bits * length) - 1}L"
+
+    counts = {}
+    for length in range(order, 0, -1):
+        counts[length] = materialize_columns(aggregate(mentions, ["gram"], count="sum(count)"))
+        mentions = project(counts[length], gram=suffix(length - 1), count="1L")
+
+    levels = []
+    for length in range(1, order + 1):
+        if levels:
+            shorter = project(levels[-1], suffix="gram", lower="probability")
+            grams = derive(counts[length], suffix=suffix(length - 1)).join(shorter, "suffix").drop("suffix")
+        else:
+            grams = derive(counts[length], lower=f"1D / {vocabulary.id_count - END}")
+        levels.append(_interpolate(grams, _discounts(counts[length]), vocabulary.id_bits))
+
+    # Only n-grams that are also contexts have two terms to add up.
+    terms = materialize_columns(reduce(DataFrame.unionByName, map(_weight_terms, levels)))
+    is_longest = F.col("gram") >= 1 << vocabulary.id_bits * (order - 1)
+    summed = aggregate(terms.where(~is_longest), ["gram"], weight="float(sum(weight))", count="max(count)")
+    return terms.where(is_longest).unionByName(materialize_columns(summed))
+
+
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
     """What to take from counts of 1, 2 and more, by how many n-grams have each count."""
     seen = list(totals(counts, **{f"seen_{times}": f"count_if(count = {times})" for times in range(5)}).values())
@@ -248,6 +253,22 @@ def _common_grams(weights: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return to_numpy(common["gram"]), to_numpy(common["weight"]), weights.where(F.col("count") <= cutoff)
 
 
+def _settle_listed(
+    grams: np.ndarray, owners: np.ndarray, listed: np.ndarray, listed_weights: np.ndarray
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Per text, the summed weights of its n-grams that are ``listed``, and each of its others with its ``repeats``."""
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    is_listed, places = find_sorted(listed, distinct)
+    weights = np.zeros(len(distinct))
+    weights[is_listed] = listed_weights[places]
+    sums, is_open = np.bincount(owners, weights[slots]), ~is_listed[slots]
+    pairs, repeats = np.unique((owners[is_open] << 32) + slots[is_open], return_counts=True)
+    texts, open_slots = np.divmod(pairs, 1 << 32)
+    others = pa.record_batch({"gram": distinct[open_slots], "repeats": repeats}).to_struct_array()
+    return sums, pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(sums) + 1)).astype(np.int32), others)
+
+
 def _base_weights(model: LanguageModel) -> np.ndarray:
     """Per id, the log-probability of a token if the model had no n-gram for it. The empty context is gram 0."""
     vocabulary = model.vocabulary
