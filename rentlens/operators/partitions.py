@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from rentlens.operators.batches import whole_partition
 from rentlens.operators.joins import estimated_bytes
 
-FAN_IN = 16
+FAN_IN = 8
 SMALL_BYTES_PER_CORE = 2 << 20
 
 
