@@ -11,7 +11,6 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rentlens.llm.components import label_components
@@ -50,12 +49,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the least id."""
-    _, groups = _group(docs, shingle, distance)
-    identity = spare_name("identity")
-    firsts = groups.where("label = first_label").select(F.col("label.identity").alias(identity))
-    kept = docs.withColumn(identity, row_identity()).join(firsts, identity, "left_semi")
-    return kept.dropDuplicates([identity]).drop(identity)
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the least id.
+
+    The texts are joined only to the rows that go, so they are shuffled once at most.
+    """
+    prints, groups = _group(docs, shingle, distance)
+    key = spare_name("identity")
+    rows = aggregate(prints, ["node", "identity"], copies="count(*)").join(groups, "node")
+    rows = project(rows, "copies", is_first="identity = first_label.identity", **{key: "identity"})
+    surplus = materialize_columns(rows.where("copies > 1 OR NOT is_first"))
+    keyed = docs.withColumn(key, row_identity())
+    # Nothing tells repeated rows apart, so they all go, and one comes back where it is the first of its group.
+    restored = keyed.join(materialize_columns(surplus.where("is_first")), key, "left_semi").dropDuplicates([key])
+    return keyed.join(surplus, key, "left_anti").union(restored).drop(key)
 
 
 def _group(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
