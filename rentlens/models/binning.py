@@ -47,8 +47,8 @@ class Bins:
     def learn(cls, train: DataFrame, indicators: int, most_bins: int) -> "Bins":
         """Edges from the values of all rows, in one aggregation.
 
-        A number with few values has an edge between any two. Others have edges at even quantiles and next to
-        their lowest and highest value.
+        A number with few values has an edge between any two. Others have edges at even quantiles, next to
+        their lowest and highest value, and on both sides of a value that fills two quantiles or more.
         """
         values = train.selectExpr("posexplode(features.numbers) AS (slot, value)")
         size = f"floor(log2(abs(value)) * {STEPS_PER_OCTAVE})"
@@ -60,10 +60,11 @@ class Bins:
         gaps = project(
             steps, "slot", "n", edge=f"high / 2 + lead(low) {ascending} / 2", place=f"row_number() {ascending}",
             reached=f"sum(n) {ascending}", rows=f"sum(n) {over(['slot'])}", steps=f"count(*) {over(['slot'])}",
+            next_n=f"lead(n) {ascending}",
         )
         # A feature's last step has no edge, but it shows that the feature exists.
         chosen = gaps.where(
-            f"steps <= {most_bins} OR place IN (1, steps - 1, steps)"
+            f"steps <= {most_bins} OR place IN (1, steps - 1, steps) OR next_n * {quantiles} >= 2 * rows"
             f" OR reached * {quantiles} DIV rows > (reached - n) * {quantiles} DIV rows"
         )
         slots, edges = map(to_numpy, chosen.select("slot", "edge").toArrow().sort_by("slot").columns)

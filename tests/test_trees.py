@@ -115,6 +115,13 @@ def test_twenty_rows_in_many_are_fitted_with_a_bounded_shuffle(spark, monkeypatc
         np.testing.assert_allclose(predictions(each, rows.where("label = 50")), np.full(20, 50), atol=1e-4)
 
 
+def test_bins_part_a_dominant_value_from_the_rare_ones_on_either_side(spark):
+    values = np.append(np.arange(-200, 201), np.zeros(60_000))
+    bins = BinnedRows.of(matrix_rows(spark, np.column_stack([values, np.arange(len(values))]), values)).bins
+    assert {-199.5, -0.5, 0.5, 199.5} <= set(bins.edges[: bins.first_cell[1]])
+    assert len(bins.edges) - bins.first_cell[1] == 255
+
+
 def test_twenty_thousand_levels_stay_sparse(spark):
     table = spark.range(44_000).selectExpr(
         "id AS property_id", "double(id % 3) AS rba", "string(IF(id < 40000, id DIV 2, 777)) AS zoning"
