@@ -17,6 +17,7 @@ from rentlens.plans import (
 )
 from rentlens.session import AS_OF_SETTING, build_session
 
+_ABOUT = "Rent analytics for commercial property."
 _PLAN_MODULES = (
     listings, audits, features, training, validated_run, explanation, serving, search, accuracy, residuals,
     opportunities, streams, retraining,
@@ -24,19 +25,14 @@ _PLAN_MODULES = (
 
 
 def plans(modules: Sequence[ModuleType] = _PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """All public plans that take a session and a data folder and return a DataFrame, by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation is DataFrame
-    }
+    """All public functions that need only a session and a data folder and return a DataFrame, by name."""
+    members = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: function for name, function in members if not name.startswith("_") and _is_plan(function)}
 
 
-def build_parser(modules: Sequence[ModuleType] = _PLAN_MODULES) -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _PLAN_MODULES, about: str = _ABOUT) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="rentlens", description="Rent analytics for commercial property.")
+    parser = argparse.ArgumentParser(prog="rentlens", description=about)
     commands = parser.add_subparsers(required=True, metavar="PLAN")
     for name, plan in plans(modules).items():
         description = inspect.getdoc(plan)
@@ -52,9 +48,11 @@ def build_parser(modules: Sequence[ModuleType] = _PLAN_MODULES) -> argparse.Argu
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLAN_MODULES) -> int:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLAN_MODULES, about: str = _ABOUT
+) -> int:
     """Run one plan of the ``modules``. The exit status is 1 if leakage stopped a validated training run."""
-    options = vars(build_parser(modules).parse_args(arguments))
+    options = vars(build_parser(modules, about).parse_args(arguments))
     plan, result_path, today = options.pop("plan"), options.pop("result"), options.pop("as_of")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentlens").setLevel(logging.INFO)
@@ -66,6 +64,12 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     return int(plan is validated_run.validated_training_run and not result.where("status = 'stopped'").isEmpty())
 
 
+def _is_plan(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _reading(default: object) -> dict:
     """How to read an option, judged by its default. Mappings and settings are given as JSON objects."""
     if isinstance(default, bool):
