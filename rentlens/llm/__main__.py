@@ -6,4 +6,4 @@ from rentlens.cli import main
 from rentlens.llm import queries
 
 if __name__ == "__main__":
-    sys.exit(main(modules=[queries]))
+    sys.exit(main(modules=[queries], about="Prepare a text corpus for training a language model."))

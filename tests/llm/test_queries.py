@@ -92,7 +92,7 @@ def test_good_documents_are_kept_and_most_bad_ones_are_not(spark, data_dir, docs
 
 
 def test_the_queries_are_commands(spark, data_dir, docs, tmp_path):
-    assert "toxicity_model" not in plans([queries])
+    assert plans([queries]).keys().isdisjoint({"read_table", "toxicity_model"})
     assert main(["document_shards", data_dir, "--shards", "3", "--result", str(tmp_path / "out")], [queries]) == 0
     shards = [row.shard for row in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert (len(shards), set(shards)) == (len(docs), {0, 1, 2})
