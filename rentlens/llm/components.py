@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rentlens.llm.steps import stored
 from rentlens.operators.batches import to_numpy, whole_partition
 from rentlens.operators.frames import aggregate, derive, project, totals
 from rentlens.storage import materialize_columns
@@ -31,11 +32,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while size and not is_settled:
         tasks = math.ceil(size / links_per_task)
         spread = pointers.select("node", "root").repartition(tasks, "node")
-        stars = _stored(spread.mapInArrow(_contract_partition, "node bigint, root bigint"), tasks)
+        stars = stored(spread.mapInArrow(_contract_partition, "node bigint, root bigint"), tasks)
         # Adaptive execution splits a frequent root only if neither side of the join ends in an aggregation.
-        targets = _stored(aggregate(stars, ["node"], onward="min(root)", is_torn="min(root) != max(root)"), tasks)
+        targets = stored(aggregate(stars, ["node"], onward="min(root)", is_torn="min(root) != max(root)"), tasks)
         moved = stars.join(project(targets, root="node", onward="onward"), "root", "left")
-        pointers = _stored(derive(moved, root="coalesce(onward, root)"), tasks)
+        pointers = stored(derive(moved, root="coalesce(onward, root)"), tasks)
         state = totals(pointers, size="count(*)", moves="count(onward)")
         size, is_settled = state["size"], not state["moves"] and targets.where("is_torn").isEmpty()
     return pointers.select("node", "root").distinct()
@@ -63,11 +64,6 @@ def contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[is_child], nodes[parents[is_child]]
 
 
-def _stored(frame: DataFrame, tasks: int) -> DataFrame:
-    """Write a step's table in no more files than its size or the cluster calls for, however many partitions it has."""
-    return materialize_columns(frame.coalesce(max(tasks, frame.sparkSession.sparkContext.defaultParallelism)))
-
-
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in whole_partition(batches):
         yield pa.record_batch(list(contract(to_numpy(links["node"]), to_numpy(links["root"]))), ["node", "root"])

@@ -1,144 +1,98 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), estimated and applied with joins.
 
-Tokens are the runs between white space, with their case and punctuation. The most frequent ones stand for
-themselves. Any other stands for its shape, such as "Aa," for "Monday,", and is then one of the equally likely
-words of that shape. A word said three times running counts as a rare shape, or else repeating a frequent word would
-make a text look fluent. An n-gram is one bigint with its tokens' ids side by side.
-
 The model is a table with one ``weight`` per n-gram, such that a text's log-probability is the sum of the weights
 of all its n-grams of all orders. A weight is what knowing the n-gram gains over backing off, plus the log of the
 back-off factor that it imposes on the next token. Scoring is therefore one join of n-gram counts with the table.
+
+Both the vocabulary and the table grow with the training text. An n-gram that is too rare for a row leaves its
+probability to its context's back-off, so the probabilities after every context still add up to one.
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.sql import literal, one_of
-from rentlens.llm.texts import (
-    annotate, clean_text, find_sorted, in_slices, owners_of, ranges, spare_name, split_words, strings_of, utf8_bytes,
+from rentlens.functions.sql import literal
+from rentlens.llm.bloom import build_filter, may_contain
+from rentlens.llm.gram_counts import GramCounts, count_grams
+from rentlens.llm.steps import short_lived_shuffles, stored
+from rentlens.llm.texts import annotate, clean_text, find_sorted, spare_name
+from rentlens.llm.vocabulary import (
+    BEGIN, END, FIRST_SHAPE, RARE_SHAPE, Vocabulary, frequency_cutoff, gram_ends, learn_vocabulary,
 )
 from rentlens.operators.batches import to_numpy
-from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.frames import aggregate, derive, project
 from rentlens.storage import materialize_columns
 
-BEGIN, END, RARE_SHAPE, FIRST_SHAPE = 1, 2, 3, 4
 # The discounts of counts 1, 2 and 3 or more where the text is too little or too repetitive to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+MIN_COUNT = 3
+# Bounds on what is broadcast, at 20 bytes a word and 12 an n-gram.
+MOST_WORDS = 2_000_000
 COMMON_GRAMS = 2_000_000
-_SHAPE_MARKS = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
-    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
-)
-
-
-class Vocabulary(NamedTuple):
-    """The shapes and the words that have ids of their own, in that order.
-
-    ``spellings`` has the number of words, plus one, that ``RARE_SHAPE`` and then each of the ``shapes`` stands for.
-    A rare shape could be anything, so it stands for as many words as were seen in all.
-    """
-
-    shapes: pa.Array
-    words: pa.Array
-    spellings: np.ndarray
-
-    @property
-    def id_count(self) -> int:
-        """One more than the largest id."""
-        return FIRST_SHAPE + len(self.shapes) + len(self.words)
-
-    @property
-    def id_bits(self) -> int:
-        """The width of an id within an n-gram."""
-        return (self.id_count - 1).bit_length()
-
-    def encode(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each between ``order - 1`` times ``BEGIN`` and ``END``; and their texts."""
-        tokens = split_words(texts)
-        distinct = tokens.values.dictionary_encode()
-        as_word = pc.add(pc.index_in(distinct.dictionary, self.words), FIRST_SHAPE + len(self.shapes))
-        as_shape = pc.add(pc.index_in(_shapes(distinct.dictionary), self.shapes), FIRST_SHAPE)
-        own_ids = pc.coalesce(as_word, as_shape, RARE_SHAPE).to_numpy()
-        sizes = np.diff(tokens.bounds)
-        firsts = tokens.bounds[:-1] + order * np.arange(len(texts)) + order - 1
-        ids = np.full(len(tokens.values) + order * len(texts), BEGIN)
-        words = distinct.indices.to_numpy()
-        is_stutter = (words == np.roll(words, 1)) & (words == np.roll(words, 2)) & (ranges(0, sizes) >= 2)
-        ids[ranges(firsts, sizes)] = np.where(is_stutter, RARE_SHAPE, own_ids[words])
-        ids[firsts + sizes] = END
-        return ids, owners_of(sizes + order)
-
-    def grams(self, ids: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
-        """The n-grams of ``length`` ids that end at the given places."""
-        return sum(ids[ends - back] << self.id_bits * back for back in range(length))
-
-    def grams_up_to(self, ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of all lengths whose weights make up the texts' probabilities, and the places where they end."""
-        predicted = np.flatnonzero(ids != BEGIN)
-        # The last BEGIN ends no n-gram that is predicted, but the contexts of the first token.
-        with_contexts = np.flatnonzero((ids != BEGIN) | (np.roll(ids, -1) != BEGIN))
-        ends = [with_contexts] * (order - 1) + [predicted]
-        return np.concatenate([self.grams(ids, length, at) for length, at in enumerate(ends, 1)]), np.concatenate(ends)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a ``gram``, its ``weight``, and a ``count`` of how often it was seen."""
+    """``weights`` has a ``gram``, its ``weight``, and how often it was ``seen``, which is at least ``min_count``."""
 
     order: int
+    min_count: int
     vocabulary: Vocabulary
     weights: DataFrame
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, words: int = 1000, shapes: int = 20) -> LanguageModel:
+def train_language_model(
+    trusted: DataFrame, order: int = 3, words: int = MOST_WORDS, shapes: int = 20, min_count: int = MIN_COUNT
+) -> LanguageModel:
     """Estimate the model from all of the ``text`` column, which is read twice. Without rows it is uniform.
 
-    So many ``words`` and ``shapes`` get ids. With few words the model judges how a text is written, not its topic.
+    Words and n-grams that are seen ``min_count`` times or more are the model's own; with 1 nothing is pruned.
+    Rarer words, and the rarest beyond the number of ``words``, are judged by so many ``shapes``.
     """
     if order < 2 or order * (FIRST_SHAPE + shapes + words - 1).bit_length() > 63:
         raise ValueError("order must be at least 2, and so many ids of the vocabulary must fit into 63 bits")
+    if min_count < 1:
+        raise ValueError("min_count must be at least 1")
     texts = trusted.select(clean_text())
-    vocabulary = _learn_vocabulary(texts, words, shapes)
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            ids, _ = vocabulary.encode(batch["text"], order)
-            counted = np.unique(vocabulary.grams(ids, order, np.flatnonzero(ids != BEGIN)), return_counts=True)
-            yield pa.record_batch(list(counted), ["gram", "count"])
-
-    mentions = texts.mapInArrow(count_grams, "gram bigint, count bigint")
-    return LanguageModel(order, vocabulary, _estimate_weights(mentions, order, vocabulary))
+    with short_lived_shuffles(trusted.sparkSession):
+        vocabulary = learn_vocabulary(texts, min_count, words, shapes)
+        counts = count_grams(texts, vocabulary, order, min_count)
+        return LanguageModel(order, min_count, vocabulary, _estimate_weights(counts, vocabulary))
 
 
 def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """Replace ``text`` by its ``n_tokens``, the end mark included, and its ``perplexity`` per token.
 
-    The ``common_grams`` most frequent of the model's repeated n-grams would be hot join keys, so they are
-    broadcast and summed where the text lies. Each document's counts of all other n-grams join the model's shards.
+    Single words and up to ``common_grams`` frequent n-grams would be hot join keys, so they are broadcast and summed
+    where the text lies. Each document's counts of all other n-grams join the model's shards, unless a Bloom filter
+    shows that the model lacks them.
     """
-    order, vocabulary = model.order, model.vocabulary
-    grams, weights, unlisted = _common_grams(model.weights, common_grams)
-    shared = docs.sparkSession.sparkContext.broadcast((grams, weights))
-    base_weights = _base_weights(model)
+    order, context = model.order, docs.sparkSession.sparkContext
+    longer = model.weights.where(F.col("gram") > model.vocabulary.mask(1))
+    is_common = F.col("seen") > max(model.min_count, frequency_cutoff(longer, common_grams))
+    common = longer.where(is_common).select("gram", "weight").toArrow().sort_by("gram")
+    unlisted = longer.where(~is_common).select("gram", "weight")
+    shared_grams = context.broadcast((*map(to_numpy, common.columns), build_filter(unlisted.select("gram"))))
+    shared_words = context.broadcast((tuple(model.vocabulary), _word_weights(model)))
 
     def describe(slices: Iterator[pa.Array]) -> Iterator[dict]:
+        vocabulary, word_weights = Vocabulary(*shared_words.value[0]), shared_words.value[1]
         for texts in slices:
             ids, owners = vocabulary.encode(texts, order)
-            found, ends = vocabulary.grams_up_to(ids, order)
-            listed_sums, open_grams = _settle_listed(found, owners[ends], *shared.value)
+            ends, predicted = gram_ends(ids), np.flatnonzero(ids != BEGIN)
+            places = [ends] * (order - 2) + [predicted]
+            grams = np.concatenate([vocabulary.grams(ids, length, at) for length, at in enumerate(places, 2)])
+            listed_sums, open_grams = _settle_listed(grams, owners[np.concatenate(places)], *shared_grams.value)
             yield {
-                "n_tokens": np.bincount(owners[ids != BEGIN]),
-                "log_p": np.bincount(owners, base_weights[ids]) + listed_sums,
+                "n_tokens": np.bincount(owners[predicted]),
+                "log_p": np.bincount(owners[ends], word_weights[ids[ends]]) + listed_sums,
                 "open_grams": open_grams,
             }
 
@@ -149,69 +103,39 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = C
     schema = "n_tokens bigint, log_p double, open_grams array<struct<gram: bigint, repeats: bigint>>"
     counted = annotate(rows, describe, schema).drop("text")
     counted = materialize_columns(derive(counted, row="monotonically_increasing_id()"))
-    matches = counted.selectExpr("row", "inline(open_grams)").join(unlisted.select("gram", "weight"), "gram")
+    matches = counted.selectExpr("row", "inline(open_grams)").join(unlisted, "gram")
     scored = counted.join(aggregate(matches, ["row"], joined="sum(repeats * double(weight))"), "row", "left")
     # Rounding makes equal texts tie, in whatever order their weights were added.
     perplexity = "exp(-round((log_p + coalesce(joined, 0)) / n_tokens, 7)) AS perplexity"
     return scored.selectExpr("others.*", "n_tokens", perplexity).drop(filler)
 
 
-def _shapes(tokens: pa.Array) -> pa.Array:
-    """Each token with A for capitals, 0 for digits and a for other letters, and every run of one mark cut to one."""
-    letters, offsets = utf8_bytes(tokens)
-    marks = np.frombuffer(letters.tobytes().translate(_SHAPE_MARKS), np.uint8)
-    is_kept = marks != np.roll(marks, 1)
-    is_kept[offsets[:-1]] = True
-    return strings_of(marks[is_kept], np.searchsorted(np.flatnonzero(is_kept), offsets[:-1]))
-
-
-def _learn_vocabulary(texts: DataFrame, word_count: int, shape_count: int) -> Vocabulary:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            words, counts = split_words(batch["text"]).values.value_counts().flatten()
-            yield pa.record_batch({"word": words.cast("utf8"), "shape": _shapes(words).cast("utf8"), "count": counts})
-
-    partial = texts.mapInArrow(count_words, "word string, shape string, count bigint")
-    counts = materialize_columns(aggregate(partial, ["word", "shape"], count="sum(count)"))
-    words = [row.word for row in counts.orderBy(F.desc("count"), "word").take(word_count)]
-    others = aggregate(counts.where(f"NOT {one_of('word', words)}"), ["shape"], count="sum(count)", words="count(*)")
-    shapes = others.orderBy(F.desc("count"), "shape").take(shape_count)
-    return Vocabulary(
-        pa.array([row.shape for row in shapes], pa.large_string()), pa.array(words, pa.large_string()),
-        1 + np.array([counts.count(), *(row.words for row in shapes)]),
-    )
-
-
-def _estimate_weights(mentions: DataFrame, order: int, vocabulary: Vocabulary) -> DataFrame:
-    """The model's table, from partial counts of the longest n-grams. A shorter one counts its distinct extensions."""
-
-    def suffix(length: int) -> str:
-        return f"gram & {(1 << vocabulary.id_bits * length) - 1}L"
-
-    counts = {}
-    for length in range(order, 0, -1):
-        counts[length] = materialize_columns(aggregate(mentions, ["gram"], count="sum(count)"))
-        mentions = project(counts[length], gram=suffix(length - 1), count="1L")
-
-    levels = []
-    for length in range(1, order + 1):
-        if levels:
-            shorter = project(levels[-1], suffix="gram", lower="probability")
-            grams = derive(counts[length], suffix=suffix(length - 1)).join(shorter, "suffix").drop("suffix")
+def _estimate_weights(counts: GramCounts, vocabulary: Vocabulary) -> DataFrame:
+    """The model's table. Each order is interpolated with the one below, and the lowest with equal chances."""
+    terms, shorter = [], None
+    for length, kept in enumerate(counts.kept[1:], 1):
+        discounts = _discounts([counts.frequencies[length, count] for count in range(5)])
+        grams = project(
+            kept.where("count > 0"), "gram", "seen", mass=f"count - {literal(discounts)}[int(least(count, 3)) - 1]",
+            context=f"shiftright(gram, {vocabulary.id_bits})", suffix=f"gram & {vocabulary.mask(length - 1)}L",
+        )
+        contexts = stored(_backoffs(grams, counts.kept[length - 1]), counts.shards)
+        if shorter is None:
+            grams = derive(grams, lower=f"1D / {vocabulary.id_count - END}")
         else:
-            grams = derive(counts[length], lower=f"1D / {vocabulary.id_count - END}")
-        levels.append(_interpolate(grams, _discounts(counts[length]), vocabulary.id_bits))
-
-    # Only n-grams that are also contexts have two terms to add up.
-    terms = materialize_columns(reduce(DataFrame.unionByName, map(_weight_terms, levels)))
-    is_longest = F.col("gram") >= 1 << vocabulary.id_bits * (order - 1)
-    summed = aggregate(terms.where(~is_longest), ["gram"], weight="float(sum(weight))", count="max(count)")
-    return terms.where(is_longest).unionByName(materialize_columns(summed))
-
-
-def _discounts(counts: DataFrame) -> tuple[float, ...]:
-    """What to take from counts of 1, 2 and more, by how many n-grams have each count."""
-    seen = list(totals(counts, **{f"seen_{times}": f"count_if(count = {times})" for times in range(5)}).values())
+            grams = grams.join(project(shorter, suffix="gram", lower="probability"), "suffix")
+        interpolated = project(
+            grams.join(contexts.drop("seen"), "context"), "gram", "seen",
+            probability="mass / total + backoff * lower", weight="float(ln(probability / (backoff * lower)))",
+        )
+        shorter = stored(interpolated, counts.shards)
+        terms += [shorter.drop("probability"), project(contexts, "seen", gram="context", weight="float(ln(backoff))")]
+    summed = aggregate(reduce(DataFrame.unionByName, terms), ["gram"], weight="float(sum(weight))", seen="max(seen)")
+    return stored(summed, counts.shards)
+
+
+def _discounts(seen: list[int]) -> tuple[float, ...]:
+    """What to take from counts of 1, 2 and more, by how many n-grams have each count from 0 to 4."""
     if not all(seen[1:]):
         return FALLBACK_DISCOUNTS
     ratio = seen[1] / (seen[1] + 2 * seen[2])
@@ -219,61 +143,34 @@ def _discounts(counts: DataFrame) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _interpolate(grams: DataFrame, discounts: tuple[float, ...], id_bits: int) -> DataFrame:
-    """Add to n-grams with a ``count`` and a ``lower``-order probability their own, and their context's back-off.
-
-    A context has at most one row per id, so no window is larger than the vocabulary.
-    """
-    discount = f"{literal(discounts)}[int(least(count, 3)) - 1]"
-    same_context = "OVER (PARTITION BY context)"
-    summed = derive(
-        derive(grams, context=f"shiftright(gram, {id_bits})"), total=f"sum(count) {same_context}",
-        freed=f"sum({discount}) {same_context}", is_first=f"gram = min(gram) {same_context}",
-    )
-    return derive(summed, backoff="freed / total", probability=f"(count - {discount}) / total + backoff * lower")
-
-
-def _weight_terms(level: DataFrame) -> DataFrame:
-    """Each n-gram's gain over backing off, and once per context its log back-off factor."""
-    gain = "named_struct('gram', gram, 'weight', float(ln(probability / (backoff * lower))), 'count', count)"
-    toll = "named_struct('gram', context, 'weight', float(ln(backoff)), 'count', total)"
-    return level.selectExpr(f"inline(IF(is_first, array({gain}, {toll}), array({gain})))")
-
-
-def _common_grams(weights: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """Up to ``most`` n-grams that were seen repeatedly, ascending, with their weights; and the table of the others."""
-    by_magnitude = project(weights, bits="ceil(log2(count - 0.5))").where("bits > 0").groupBy("bits").count()
-    listed, cutoff = 0, 1
-    for bits, grams in sorted(by_magnitude.collect(), reverse=True):
-        listed += grams
-        if listed > most:
-            cutoff = 1 << bits
-            break
-    common = weights.where(F.col("count") > cutoff).select("gram", "weight").toArrow().sort_by("gram")
-    return to_numpy(common["gram"]), to_numpy(common["weight"]), weights.where(F.col("count") <= cutoff)
+def _backoffs(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Per ``context``, the share of its ``total`` that the discounted counts of its n-grams leave over."""
+    masses = aggregate(grams, ["context"], mass="sum(mass)")
+    contexts = masses.join(project(shorter, "seen", "total", context="gram"), "context")
+    return project(contexts, "context", "seen", "total", backoff="1 - mass / total")
 
 
 def _settle_listed(
-    grams: np.ndarray, owners: np.ndarray, listed: np.ndarray, listed_weights: np.ndarray
+    grams: np.ndarray, owners: np.ndarray, listed: np.ndarray, listed_weights: np.ndarray, unlisted_filter: np.ndarray
 ) -> tuple[np.ndarray, pa.ListArray]:
-    """Per text, the summed weights of its n-grams that are ``listed``, and each of its others with its ``repeats``."""
-    encoded = pa.array(grams).dictionary_encode()
-    distinct, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    """Per text, the summed weights of its ``listed`` n-grams, and the others that pass the filter, with ``repeats``."""
+    distinct, slots = np.unique(grams, return_inverse=True)
     is_listed, places = find_sorted(listed, distinct)
     weights = np.zeros(len(distinct))
     weights[is_listed] = listed_weights[places]
-    sums, is_open = np.bincount(owners, weights[slots]), ~is_listed[slots]
+    sums, is_open = np.bincount(owners, weights[slots]), (~is_listed & may_contain(unlisted_filter, distinct))[slots]
     pairs, repeats = np.unique((owners[is_open] << 32) + slots[is_open], return_counts=True)
     texts, open_slots = np.divmod(pairs, 1 << 32)
     others = pa.record_batch({"gram": distinct[open_slots], "repeats": repeats}).to_struct_array()
     return sums, pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(sums) + 1)).astype(np.int32), others)
 
 
-def _base_weights(model: LanguageModel) -> np.ndarray:
-    """Per id, the log-probability of a token if the model had no n-gram for it. The empty context is gram 0."""
+def _word_weights(model: LanguageModel) -> np.ndarray:
+    """Per id, the log-probability of backing off past the empty context, gram 0, plus the id's own weight."""
     vocabulary = model.vocabulary
-    last_backoff = totals(model.weights.where("gram = 0"), weight="sum(weight)")["weight"] or 0.0
-    weights = np.full(vocabulary.id_count, last_backoff - math.log(vocabulary.id_count - END))
+    singles = model.weights.where(F.col("gram") <= vocabulary.mask(1)).select("gram", "weight").toArrow()
+    weights = np.zeros(vocabulary.id_count)
+    weights[to_numpy(singles["gram"])] = to_numpy(singles["weight"])
+    weights[END:] += weights[0] - math.log(vocabulary.id_count - END)
     weights[RARE_SHAPE : FIRST_SHAPE + len(vocabulary.shapes)] -= np.log(vocabulary.spellings)
-    weights[BEGIN] = 0
     return weights

@@ -3,11 +3,13 @@
 import math
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from rentlens.llm.kneser_ney import FALLBACK_DISCOUNTS, train_language_model, with_perplexity
+from rentlens.llm.bloom import build_filter, may_contain
+from rentlens.llm.kneser_ney import FALLBACK_DISCOUNTS, MOST_WORDS, train_language_model, with_perplexity
 from rentlens.llm.quality import drop_low_quality, rate_quality
 from rentlens.operators.frames import local_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashes
@@ -24,22 +26,27 @@ def shape_of(word):
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, most_words=WORDS, min_count=1):
         words = Counter(word for text in texts for word in text.split())
-        self.order, self.words = order, set(sorted(words, key=lambda word: (-words[word], word))[:WORDS])
+        too_rare = max([min_count - 1, *sorted(words.values(), reverse=True)[most_words:]])
+        self.order, self.words = order, {word for word, count in words.items() if count > too_rare}
         shapes = Counter(shape_of(word) for word in words.elements() if word not in self.words)
         self.shapes = set(sorted(shapes, key=lambda shape: (-shapes[shape], shape))[:SHAPES])
         self.spellings = Counter(self.token(word) for word in words if word not in self.words)
         self.spellings[("rare",)] = len(words)
-        self.followers, self.discounts = defaultdict(Counter), {}
+        self.totals, self.freed, self.masses, self.discounts = Counter(), Counter(), Counter(), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
+        occurrences = Counter(gram[skip:] for gram in counts.elements() for skip in range(order))
         for length in range(order, 0, -1):
-            for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
             seen = Counter(counts.values())
             ratio = seen[1] / max(seen[1] + 2 * seen[2], 1)
             own = [k - (k + 1) * ratio * seen[k + 1] / seen[k] if seen[k] * seen[k + 1] else 0 for k in (1, 2, 3)]
             self.discounts[length] = (0, *(own if min(own) > 0 else FALLBACK_DISCOUNTS))
+            for gram, count in counts.items():
+                freed = self.discounts[length][min(count, 3)] if occurrences[gram] >= min_count else count
+                self.masses[gram] = count - freed
+                self.freed[gram[:-1]] += freed
+                self.totals[gram[:-1]] += count
             counts = Counter(gram[1:] for gram in counts)
 
     def token(self, word):
@@ -54,9 +61,8 @@ class TextbookModel:
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.words) + len(self.shapes) + 2)
-        lower, followers, discounts = self.probability(gram[1:]), self.followers[gram[:-1]], self.discounts[len(gram)]
-        freed, count = sum(discounts[min(count, 3)] for count in followers.values()), followers[gram[-1]]
-        return (count - discounts[min(count, 3)] + freed * lower) / followers.total() if followers else lower
+        lower, total = self.probability(gram[1:]), self.totals[gram[:-1]]
+        return (self.masses[gram] + self.freed[gram[:-1]] * lower) / total if total else lower
 
     def perplexity(self, text):
         grams = Counter(self.grams(text))
@@ -70,7 +76,7 @@ def labels_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(documents(spark, enumerate(TRUSTED)), 3, WORDS, SHAPES)
+    return train_language_model(documents(spark, enumerate(TRUSTED)), 3, WORDS, SHAPES, min_count=1)
 
 
 @pytest.mark.parametrize("common_grams", [0, 300, 10**6])
@@ -86,6 +92,38 @@ def test_perplexity_is_the_textbook_one_whatever_is_broadcast(spark, model, noth
         assert row.perplexity == pytest.approx(textbook.perplexity(row.copy), rel=1e-5)
 
 
+@pytest.mark.parametrize(("order", "words", "min_count"), [(2, MOST_WORDS, 2), (3, MOST_WORDS, 3), (4, WORDS, 2)])
+def test_rare_grams_count_although_they_are_pruned_in_their_shards(spark, monkeypatch, order, words, min_count):
+    monkeypatch.setattr("rentlens.llm.gram_counts.TOKENS_PER_SHARD", 1500)
+    monkeypatch.setattr("rentlens.llm.gram_counts.FREQUENT_ID_BITS", 4)
+    textbook = TextbookModel(TRUSTED, order, words, min_count)
+    context, tokens = ("mi", "ka", "lo")[1 - order :], [*textbook.words, *textbook.shapes, ("rare",), ("end",)]
+    assert sum(textbook.probability((*context, token)) for token in tokens) == pytest.approx(1)
+    pruned = train_language_model(documents(spark, enumerate(TRUSTED)), order, words, SHAPES, min_count)
+    rows = [*ODD_ROWS, *enumerate(TRUSTED)]
+    for row in with_perplexity(documents(spark, rows).selectExpr("text AS copy", "text"), pruned).collect():
+        assert row.perplexity == pytest.approx(textbook.perplexity(row.copy), rel=1e-5)
+
+
+def test_infrequent_words_and_their_order_are_known(spark):
+    words = sorted(set(prose(1, 30_000).split()))
+    scarce = [f"zu{word}" for word in words[:300]]
+    model = train_language_model(documents(spark, enumerate([" ".join(words)] * 5 + [" ".join(scarce)] * 3)))
+    assert len(model.vocabulary.words) == len(words) + len(scarce) > 2000
+    texts = [scarce, scarce[::-1], [f"xq{word}" for word in scarce]]
+    scored = with_perplexity(documents(spark, enumerate(map(" ".join, texts))), model).orderBy("doc_id").collect()
+    fluent, reversed_order, gibberish = (row.perplexity for row in scored)
+    assert 100 * fluent < reversed_order < gibberish / 100
+
+
+def test_a_filter_loses_no_key_however_small(spark):
+    keys, own = spark.range(-20_000, 20_000, 2), np.arange(-20_000, 20_000, 2)
+    roomy, overfull = build_filter(keys), build_filter(keys, most_cells=8)
+    assert may_contain(roomy, own).all() and may_contain(roomy, own + 1).mean() < 0.01
+    assert may_contain(overfull, own).all() and len(overfull) == 8
+    assert not may_contain(build_filter(keys.limit(0)), own).any()
+
+
 def test_each_language_is_cut_at_its_own_quantile_and_ties_stay(spark, model):
     rows = [(n, prose(n, 20) + " ???" * (n % 20), lang) for n, lang in zip(range(300, 340), ["aa", None] * 20)]
     rows += [(n, "all the same", "bb") for n in range(10)]
