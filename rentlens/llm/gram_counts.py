@@ -24,10 +24,11 @@ from rentlens.llm.vocabulary import BEGIN, Vocabulary, gram_ends
 from rentlens.operators.batches import in_blocks
 from rentlens.operators.frames import aggregate, derive
 
-TOKENS_PER_SHARD = 2_000_000
+TOKENS_PER_SHARD = 1_000_000
 # Ids that fit into so many bits are frequent.
 FREQUENT_ID_BITS = 8
-_MERGE_BYTES = 32 << 20
+_MERGE_BYTES = 4 << 20
+_ROWS_PER_BATCH = 1 << 15
 # A row stands for one n-gram, for all of a shard's rare n-grams with its count, or, if it is a partial sum, for none.
 _TALLIES = pa.schema(dict.fromkeys(("length", "gram", "seen", "count", "total", "stands_for"), pa.int64()))
 
@@ -90,14 +91,14 @@ def _tally(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int,
         suffixes = np.stack(_sum_by(grams & masks[-1], seen, counts > 0))
         is_whole = suffixes[0] & rare_bits != 0
         grams, seen, counts = suffixes[:, ~is_whole]
-        yield _rows(length=order - 1, gram=grams, seen=seen, count=counts, total=seen)
+        yield from _rows(length=order - 1, gram=grams, seen=seen, count=counts, total=seen)
         grams, seen, counts = suffixes[:, is_whole]
         yield from _finished(order - 1, grams, seen, counts, min_count)
 
         contexts, totals = _sum_by(grams >> id_bits, counts)
-        yield _rows(length=order - 2, gram=contexts, total=totals)
+        yield from _rows(length=order - 2, gram=contexts, total=totals)
         grams, seen, counts = _sum_by(grams & masks[-2], seen, counts > 0)
-        yield _rows(length=order - 2, gram=grams, seen=seen, count=counts)
+        yield from _rows(length=order - 2, gram=grams, seen=seen, count=counts)
 
     shard_key = F.expr(f"IF((gram & {rare_bits}L) = 0, gram, gram & {masks[-1]}L)")
     mentions = texts.mapInArrow(list_grams, "gram bigint, seen bigint")
@@ -109,15 +110,16 @@ def _finished(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of n-grams that no other shard has. A context of the longest n-grams is followed whenever it is seen."""
     kept = seen >= min_count
-    yield _rows(length=length, gram=grams[kept], seen=seen[kept], count=counts[kept], total=seen[kept], stands_for=1)
+    yield from _rows(length=length, gram=grams[kept], seen=seen[kept], count=counts[kept], total=seen[kept], stands_for=1)
     rare_counts, times = np.unique(counts[~kept], return_counts=True)
-    yield _rows(length=length, count=rare_counts, stands_for=times)
+    yield from _rows(length=length, count=rare_counts, stands_for=times)
 
 
-def _rows(**columns: np.ndarray | int) -> pa.RecordBatch:
+def _rows(**columns: np.ndarray | int) -> Iterator[pa.RecordBatch]:
     """Tallies with zeros in the columns that are not given."""
     filled = np.broadcast_arrays(*(columns.get(name, 0) for name in _TALLIES.names))
-    return pa.record_batch([np.ascontiguousarray(column, np.int64) for column in filled], _TALLIES)
+    for first in range(0, len(filled[0]), _ROWS_PER_BATCH):
+        yield pa.record_batch([column[first : first + _ROWS_PER_BATCH].astype(np.int64) for column in filled], _TALLIES)
 
 
 def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
