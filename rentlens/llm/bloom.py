@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rentlens.llm.steps import stored
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate
 from rentlens.operators.hashing import scramble
 
-MOST_CELLS = 4 << 20
+MOST_CELLS = 16 << 20
 KEYS_PER_CELL = 4
 BITS_PER_KEY = 4
+CELLS_PER_FETCH = 2 << 20
 
 
 def build_filter(keys: DataFrame, most_cells: int = MOST_CELLS) -> np.ndarray:
@@ -27,8 +29,12 @@ def build_filter(keys: DataFrame, most_cells: int = MOST_CELLS) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch(list(_marks(to_numpy(batch[0]), cell_count)), ["cell", "bits"])
 
-    marked = aggregate(keys.mapInArrow(list_marks, "cell int, bits bigint"), ["cell"], bits="bit_or(bits)").toArrow()
-    cells[to_numpy(marked["cell"])] = to_numpy(marked["bits"])
+    marked = aggregate(keys.mapInArrow(list_marks, "cell int, bits bigint"), ["cell"], bits="bit_or(bits)")
+    firsts = range(0, cell_count, CELLS_PER_FETCH)
+    marked = stored(marked, len(firsts))
+    for first in firsts:
+        some = marked.where(f"cell >= {first} AND cell < {first + CELLS_PER_FETCH}").toArrow()
+        cells[to_numpy(some["cell"])] = to_numpy(some["bits"])
     return cells
 
 

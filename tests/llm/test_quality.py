@@ -116,7 +116,8 @@ def test_infrequent_words_and_their_order_are_known(spark):
     assert 100 * fluent < reversed_order < gibberish / 100
 
 
-def test_a_filter_loses_no_key_however_small(spark):
+def test_a_filter_loses_no_key_however_small(spark, monkeypatch):
+    monkeypatch.setattr("rentlens.llm.bloom.CELLS_PER_FETCH", 2000)
     keys, own = spark.range(-20_000, 20_000, 2), np.arange(-20_000, 20_000, 2)
     roomy, overfull = build_filter(keys), build_filter(keys, most_cells=8)
     assert may_contain(roomy, own).all() and may_contain(roomy, own + 1).mean() < 0.01
