@@ -1,11 +1,16 @@
-"""A top-k similarity join between two sets of texts that never compares all pairs.
+"""An exact top-k similarity join between two sets of texts, in two passes.
 
-Queries and texts are sorted together under each of their rotations, as in a permuterm index. A rotation that starts
-behind a typo leads with the longest unharmed stretch, so alike texts end up side by side, and equal ones always
-do. Each rotation of a query meets a fixed number of texts on either side of it (Hernández and Stolfo, 1995). The
-work is thus linear, and no street, however long, makes a crowded bucket.
+The first finds a floor under each query's k-th best score. Queries and texts are sorted together under each of their
+rotations, as in a permuterm index. A rotation that starts behind a typo leads with the longest unharmed stretch, so
+alike texts end up side by side. Each rotation of a query meets a fixed number of them (Hernández and Stolfo, 1995).
+
+The second scores every text that can reach the floor, going by its length, then by the characters that it shares with
+the query, then by their longest common subsequence. Characters are counted for all pairs of fitting lengths, so that
+step grows with queries times texts. It runs in cells of bounded size, which no street, however long, can crowd.
 """
 
+import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +30,13 @@ CONTAINMENT_BONUS = 0.2
 # Rotations sort by their first characters, then by the text's length, which a score also depends on, then by the rest.
 LEADING_CHARACTERS = 5
 SORTED_CHARACTERS = 24
-# For each match that is wanted, so many of the most promising candidates get their exact score.
+# For each match that is wanted, so many of the most promising candidates are scored to find the floor.
 FINALISTS_PER_MATCH = 3
 MOST_TASK_ROTATIONS = 300_000
+MOST_CELL_TEXTS = 32_000
+MOST_CELL_QUERIES = 10_000
+# Characters that are equal modulo this number count as equal in the bounds, which can only raise those.
+_LETTERS = 128
 _WORD_BITS = 64
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -59,17 +68,119 @@ def best_matches(
 ) -> DataFrame:
     """For each distinct non-empty ``query``, the ``count`` most alike ``text`` values, ties to the lower ``text_id``.
 
-    Scores are exact. A text is missed if it is not among the ``reach`` nearest on either side of any rotation of
-    the query, which is rare for close matches and likelier the weaker a match is and the more texts there are.
+    The result is that of scoring all pairs. ``reach`` affects only the cost: a larger one finds higher floors.
     """
+    queries, texts = materialize(project(queries, "query")), materialize(project(texts, "text", "text_id"))
+    floors = materialize(_floors(queries, texts, count, lowest_score, reach))
+    found = _cells(floors, texts).groupBy("cell").applyInArrow(
+        lambda rows: _best_in_cell(rows, count), "query string, text string, text_id bigint, score double"
+    )
+    return top_per_group(found, ["query"], ["score DESC", "text_id"], count).drop("rank")
+
+
+def _floors(queries: DataFrame, texts: DataFrame, count: int, lowest_score: float, reach: int) -> DataFrame:
+    """Every ``query`` with a ``floor``: a score that ``count`` of its neighbors reach, or else ``lowest_score``."""
     finalists = FINALISTS_PER_MATCH * count
     nearby = _sorted_slices(queries, texts, lowest_score, reach).groupBy("slice").applyInArrow(
         lambda rows: _promising_pairs(rows, reach, finalists, lowest_score),
         "query string, text string, text_id bigint, hope double",
     )
     pairs = top_per_group(nearby.distinct(), ["query"], ["hope DESC", "text_id"], finalists).drop("rank", "hope")
-    found = _scored(pairs).where(f"score >= {lowest_score}")
-    return top_per_group(found, ["query"], ["score DESC", "text_id"], count).drop("rank")
+    last = top_per_group(_scored(pairs), ["query"], ["score DESC", "text_id"], count).where(f"rank = {count}")
+    return project(queries.join(last, "query", "left"), "query", floor=f"greatest(score, double({lowest_score}))")
+
+
+def _cells(floors: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of texts and of queries, such that each pair whose lengths allow the ``floor`` meets in one ``cell``.
+
+    Texts are cut into blocks by length, and queries into groups by hash. Rows of queries have no ``text_id``.
+    """
+    blocks = task_count(texts.sparkSession, texts.count(), 1000, MOST_CELL_TEXTS)
+    salts = max(1, math.ceil(floors.count() / MOST_CELL_QUERIES))
+    by_length = texts.repartitionByRange(blocks, F.length("text"), "text_id")
+    placed = materialize(derive(by_length, block="spark_partition_id()"))
+    spans = aggregate(placed, ["block"], shortest="min(length(text))", longest="max(length(text))")
+    visits = derive(
+        floors.crossJoin(F.broadcast(spans)), size="length(query)", nearest="least(greatest(size, shortest), longest)",
+        ratio=f"2 * least(size, nearest) / (size + nearest) + IF(size <= nearest, {CONTAINMENT_BONUS}, 0)",
+    )
+    # A score may have been rounded up to the floor.
+    asking = project(
+        visits.where("100 * ratio + 0.1 >= floor"), "floor",
+        text="query", cell=f"int(block * {salts} + pmod(xxhash64(query), {salts}))",
+    )
+    cells = f"explode(sequence(block * {salts}, block * {salts} + {salts - 1}))"
+    copies = project(placed, "text", "text_id", cell=cells)
+    return copies.unionByName(asking, allowMissingColumns=True).repartitionById(blocks * salts, "cell")
+
+
+def _best_in_cell(rows: pa.Table, count: int) -> pa.Table:
+    """For each query in a cell, the ``count`` best of the cell's texts that reach its ``floor``."""
+    is_text = to_numpy(rows["text_id"].is_valid())
+    texts, queries = rows.filter(is_text).sort_by("text_id"), rows.filter(~is_text)
+    block, asked = _TextBlock(texts["text"].to_pylist()), queries.select(["text", "floor"]).to_pylist()
+    found = np.array(
+        [(number, *hit) for number, row in enumerate(asked) for hit in block.best(row["text"], row["floor"], count)],
+        [("query", int), ("text", int), ("score", float)],
+    )
+    pairs = texts.select(["text", "text_id"]).take(found["text"]).append_column("score", pa.array(found["score"]))
+    return pairs.add_column(0, "query", queries["text"].take(found["query"]))
+
+
+class _TextBlock:
+    """Texts, each with a column in ``counts``, of all its letters, and in ``letters``, of its first ones in order."""
+
+    def __init__(self, texts: list[str]):
+        self.texts, self.sizes = texts, np.fromiter(map(len, texts), int, len(texts))
+        letters, owners = _letters("".join(texts)), np.repeat(np.arange(len(texts)), self.sizes)
+        counts = np.bincount(letters * len(texts) + owners, minlength=_LETTERS * len(texts))
+        self.counts = counts.reshape(_LETTERS, -1).astype(np.min_scalar_type(self.sizes.max()))
+        places = np.arange(len(letters)) - (np.cumsum(self.sizes) - self.sizes)[owners]
+        is_early = places < _WORD_BITS
+        self.letters = np.full((min(self.sizes.max(), _WORD_BITS), len(texts)), _LETTERS, np.uint8)
+        self.letters[places[is_early], owners[is_early]] = letters[is_early]
+
+    def best(self, query: str, floor: float, count: int) -> list[tuple[int, float]]:
+        """The places and scores of the ``count`` best texts that reach ``floor``, ties to the earlier text."""
+        places, bounds = self._contenders(query, floor)
+        order = np.argsort(-bounds, kind="stable")
+        # The heap starts with stand-ins that lie behind all texts, and so lose every tie.
+        leaders = [(floor, -len(self.texts))] * count
+        for place, bound in zip(places[order].tolist(), bounds[order].tolist(), strict=True):
+            if (bound, -place) < leaders[0]:
+                break
+            heapq.heappushpop(leaders, (match_score(query, self.texts[place]), -place))
+        return [(-negated, score) for score, negated in leaders if -negated < len(self.texts)]
+
+    def _contenders(self, query: str, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all texts that might reach ``floor``, and scores that they cannot exceed."""
+        ours, shared = _letters(query), np.zeros(len(self.texts), self.counts.dtype)
+        wanted = np.bincount(ours).clip(max=np.iinfo(shared.dtype).max).astype(shared.dtype)
+        for letter in np.flatnonzero(wanted):
+            shared += np.minimum(self.counts[letter], wanted[letter])
+        places = np.flatnonzero(_highest_scores(shared, len(query), self.sizes) >= floor)
+
+        masks = np.zeros(_LETTERS + 1, np.uint64)
+        for bit, letter in enumerate(ours[:_WORD_BITS]):
+            masks[letter] |= np.uint64(1 << bit)
+        unmatched, sizes = np.full(len(places), ~np.uint64(0)), self.sizes[places]
+        for column in self.letters[: sizes.max(initial=0)].take(places, axis=1):
+            hits = unmatched & masks.take(column)
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        # Each character that the bits leave out might lengthen the subsequence by one.
+        left_out = np.maximum(sizes - _WORD_BITS, 0) + max(len(query) - _WORD_BITS, 0)
+        bounds = _highest_scores(np.minimum(np.bitwise_count(~unmatched) + left_out, shared[places]), len(query), sizes)
+        return places[bounds >= floor], bounds[bounds >= floor]
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(int) % _LETTERS
+
+
+def _highest_scores(matched: np.ndarray, query_size: int, text_sizes: np.ndarray) -> np.ndarray:
+    """The most that texts can score if no more than so many of their characters are ``matched``."""
+    ratios = 2.0 * matched / (query_size + text_sizes) + CONTAINMENT_BONUS * (matched == query_size)
+    return np.round(100 * np.minimum(ratios, 1) + 1e-9, 1)
 
 
 def _sorted_slices(queries: DataFrame, texts: DataFrame, lowest_score: float, reach: int) -> DataFrame:

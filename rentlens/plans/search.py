@@ -23,7 +23,7 @@ def fuzzy_address_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_suggestions(spark: SparkSession, data_dir: str, reach: int = SUGGESTION_REACH) -> DataFrame:
     """Ten buildings, with the values that fill the quote form, for each typed text that resolves to no address.
 
-    Weak matches count too. A larger ``reach`` finds more of them, at a cost in proportion.
+    Weak matches count too. The search misses none; ``reach`` affects only its cost.
     """
     tables = Tables(spark, data_dir)
     return suggest_buildings(tables["address_searches"], tables["property_records"], reach)

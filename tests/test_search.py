@@ -90,7 +90,7 @@ def test_a_street_of_any_length_gives_its_best_numbers(spark, street, houses):
     assert (wanted & Counter(zip(found["search_id"], found["score"], strict=True))).total() >= 0.95 * wanted.total()
 
 
-def test_candidates_grow_with_the_queries_alone_and_ignore_how_slices_are_cut(spark, monkeypatch):
+def test_neighbors_grow_with_the_queries_alone_and_ignore_how_slices_are_cut(spark, monkeypatch):
     def tables(count):
         numbers = random.Random(count).sample(range(99_999), 11 * count)
         queries = local_table(spark, [[f"{n} oak st"] for n in numbers[:count]], "query string")
@@ -109,6 +109,38 @@ def test_candidates_grow_with_the_queries_alone_and_ignore_how_slices_are_cut(sp
     assert sorted(fuzzy.best_matches(*tables(40), 10, 30, reach=8).collect()) == few
 
 
+@pytest.mark.parametrize("reach", [1, fuzzy.REACH])
+def test_matches_are_those_of_all_pairs_whatever_the_reach(spark, monkeypatch, reach):
+    monkeypatch.setattr(fuzzy, "MOST_CELL_TEXTS", 200)
+    monkeypatch.setattr(fuzzy, "MOST_CELL_QUERIES", 25)
+    generator = random.Random(5)
+    sizes = [*range(1, 25), 64, 65, 90]
+    drawn = ["".join(generator.choices("abci 1é\0東", k=generator.choice(sizes))) for _ in range(640)]
+    queries, texts = {*drawn[:40], "a" * 300, "zzz"}, list(dict.fromkeys([*drawn[40:], "a" * 280]))
+    expected = [
+        (query, texts[number], number, -negated)
+        for query in queries
+        for negated, number in sorted((-true_score(query, text), number) for number, text in enumerate(texts))[:10]
+        if -negated >= 30
+    ]
+    asked = local_table(spark, [[query] for query in queries], "query string")
+    stored = local_table(spark, enumerate(texts), "text_id bigint, text string")
+    assert sorted(map(tuple, fuzzy.best_matches(asked, stored, 10, 30, reach).collect())) == sorted(expected)
+
+
+def test_no_hit_is_lost_among_250_000_addresses(spark):
+    generator = random.Random(8)
+    streets = [f"{a}{b} {c}" for a in ("oak", "elm", "ash", "fir", "yew") for b in ("by", "ton") for c in ("st", "rd")]
+    texts = [f"{number} {street}" for street in streets for number in generator.sample(range(1, 99_999), 12_500)]
+    queries = ["48213 oakbx st", "9175 emlton rd", "60342xfirby"]
+    asked = local_table(spark, [[query] for query in queries], "query string")
+    stored = local_table(spark, enumerate(texts), "text_id bigint, text string")
+    found = fuzzy.best_matches(asked, stored, 10, 30).collect()
+    for query in queries:
+        expected = sorted((-fuzzy.match_score(query, text), number) for number, text in enumerate(texts))[:10]
+        assert sorted((-hit.score, hit.text_id) for hit in found if hit.query == query) == expected
+
+
 def test_suggestions_include_most_weak_hits(spark, data_dir, tables, records):
     unresolved = address_lookup(spark, data_dir).where("match_kind = 'none' AND length(normalized_query) > 1").collect()
     texts = column(project(tables["property_records"], text=normalize_address("property_address")), "text")
