@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.llm.steps import stored
 from rentlens.llm.texts import in_slices
-from rentlens.llm.vocabulary import BEGIN, Vocabulary, gram_ends
+from rentlens.llm.vocabulary import BEGIN, GramCoding, Vocabulary, gram_ends, grams_at
 from rentlens.operators.batches import in_blocks
 from rentlens.operators.frames import aggregate, derive
 
@@ -30,11 +30,13 @@ FREQUENT_ID_BITS = 8
 _MERGE_BYTES = 4 << 20
 _ROWS_PER_BATCH = 1 << 15
 # A row stands for one n-gram, for all of a shard's rare n-grams with its count, or, if it is a partial sum, for none.
-_TALLIES = pa.schema(dict.fromkeys(("length", "gram", "seen", "count", "total", "stands_for"), pa.int64()))
+_TALLIES = pa.schema(
+    {"gram": pa.binary()} | dict.fromkeys(("length", "seen", "count", "total", "stands_for"), pa.int64())
+)
 
 
 class GramCounts(NamedTuple):
-    """``kept[length]`` has a row for each ``gram`` that was ``seen`` often enough. The empty n-gram is 0.
+    """``kept[length]`` has a row for each ``gram`` that was ``seen`` often enough. The empty n-gram has no bytes.
 
     Its ``count`` is the number of distinct tokens that precede it or, for the longest, how often it was seen; that
     of an n-gram that ends in ``BEGIN`` is 0. Its ``total`` adds up the counts of all n-grams, rare ones included,
@@ -47,7 +49,10 @@ class GramCounts(NamedTuple):
 
 
 def count_grams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int) -> GramCounts:
-    """Count all n-grams of ``text`` up to ``order``, and keep those that were seen ``min_count`` times or more."""
+    """Count all n-grams of ``text`` up to ``order``, and keep those that were seen ``min_count`` times or more.
+
+    ``texts`` come from ``with_unlisted_words``.
+    """
     shards = max(1, math.ceil(vocabulary.tokens / TOKENS_PER_SHARD))
     tallies = stored(_tally(texts, vocabulary, order, min_count, shards), shards)
     levels, inherited = [tallies.where(f"length = {order}")], []
@@ -58,8 +63,8 @@ def count_grams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count:
         summed = derive(summed, length=f"{length}L", stands_for="1L")
         levels.insert(0, own.where("stands_for > 0").unionByName(summed))
         inherited = [
-            derive(summed, gram=f"gram & {vocabulary.mask(max(length - 1, 0))}L", count="least(count, 1)", total="0L"),
-            derive(summed, gram=f"shiftright(gram, {vocabulary.id_bits})", seen="0L", count="0L", total="count"),
+            derive(summed, gram=vocabulary.coding.suffix("gram"), count="least(count, 1)", total="0L"),
+            derive(summed, gram=vocabulary.coding.context("gram"), seen="0L", count="0L", total="count"),
         ]
     low = reduce(DataFrame.unionByName, levels[1:]).where("count BETWEEN 1 AND 4")
     frequencies = aggregate(low, ["length", "count"], grams="sum(stands_for)").collect()
@@ -71,59 +76,66 @@ def count_grams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count:
 
 def _tally(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int, shards: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-    id_bits, masks = vocabulary.id_bits, [vocabulary.mask(length) for length in range(order)]
-    rare_bits = sum(masks[1] >> FREQUENT_ID_BITS << FREQUENT_ID_BITS << id_bits * back for back in range(order - 1))
+    coding, first_rare = vocabulary.coding, 1 << FREQUENT_ID_BITS
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(*shared.value)
         for batch in in_slices(batches):
-            ids, _ = words.encode(batch["text"], order)
-            counted = np.unique(words.grams(ids, order, gram_ends(ids)), return_counts=True)
-            yield pa.record_batch(list(counted), ["gram", "seen"])
+            ids, _ = words.encode(batch, order)
+            ends = gram_ends(ids)
+            grams, seen = _sum_by(coding, grams_at(ids, order, ends), np.ones(len(ends), bool))
+            is_spread = (grams[1:] < first_rare).all(axis=0)
+            yield pa.record_batch({"gram": coding.pack(grams), "seen": seen, "is_spread": is_spread})
 
     def tally_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, seen = np.empty((2, 0), np.int64)
+        grams, seen = np.empty((order, 0), np.min_scalar_type(-1 << coding.id_bits)), np.empty(0, np.int64)
         for block in in_blocks((batch.to_struct_array() for batch in batches), _MERGE_BYTES):
-            grams, seen = _sum_by(np.append(grams, block.field("gram")), np.append(seen, block.field("seen")))
-        counts = np.where(grams & masks[1] == BEGIN, 0, seen)
-        yield from _finished(order, grams, seen, counts, min_count)
-
-        suffixes = np.stack(_sum_by(grams & masks[-1], seen, counts > 0))
-        is_whole = suffixes[0] & rare_bits != 0
-        grams, seen, counts = suffixes[:, ~is_whole]
-        yield from _rows(length=order - 1, gram=grams, seen=seen, count=counts, total=seen)
-        grams, seen, counts = suffixes[:, is_whole]
-        yield from _finished(order - 1, grams, seen, counts, min_count)
-
-        contexts, totals = _sum_by(grams >> id_bits, counts)
-        yield from _rows(length=order - 2, gram=contexts, total=totals)
-        grams, seen, counts = _sum_by(grams & masks[-2], seen, counts > 0)
-        yield from _rows(length=order - 2, gram=grams, seen=seen, count=counts)
-
-    shard_key = F.expr(f"IF((gram & {rare_bits}L) = 0, gram, gram & {masks[-1]}L)")
-    mentions = texts.mapInArrow(list_grams, "gram bigint, seen bigint")
+            grams = np.hstack([grams, coding.unpack(block.field("gram"), order)], dtype=grams.dtype)
+            grams, seen = _sum_by(coding, grams, np.append(seen, block.field("seen")))
+        counts = np.where(grams[-1] == BEGIN, 0, seen)
+        yield from _finished(coding, grams, seen, counts, min_count)
+
+        suffixes = _sum_by(coding, grams[1:], seen, counts > 0)
+        is_whole = (suffixes[0] >= first_rare).any(axis=0)
+        grams, seen, counts = (column[..., ~is_whole] for column in suffixes)
+        yield from _rows(coding, grams, seen=seen, count=counts, total=seen)
+        grams, seen, counts = (column[..., is_whole] for column in suffixes)
+        yield from _finished(coding, grams, seen, counts, min_count)
+
+        contexts, totals = _sum_by(coding, grams[:-1], counts)
+        yield from _rows(coding, contexts, total=totals)
+        grams, seen, counts = _sum_by(coding, grams[1:], seen, counts > 0)
+        yield from _rows(coding, grams, seen=seen, count=counts)
+
+    shard_key = F.expr(f"IF(is_spread, gram, {coding.suffix('gram')})")
+    mentions = texts.mapInArrow(list_grams, "gram binary, seen bigint, is_spread boolean")
     return mentions.repartition(shards, shard_key).mapInArrow(tally_shard, from_arrow_schema(_TALLIES))
 
 
 def _finished(
-    length: int, grams: np.ndarray, seen: np.ndarray, counts: np.ndarray, min_count: int
+    coding: GramCoding, grams: np.ndarray, seen: np.ndarray, counts: np.ndarray, min_count: int
 ) -> Iterator[pa.RecordBatch]:
     """The rows of n-grams that no other shard has. A context of the longest n-grams is followed whenever it is seen."""
     kept = seen >= min_count
-    yield from _rows(length=length, gram=grams[kept], seen=seen[kept], count=counts[kept], total=seen[kept], stands_for=1)
+    yield from _rows(coding, grams[:, kept], seen=seen[kept], count=counts[kept], total=seen[kept], stands_for=1)
     rare_counts, times = np.unique(counts[~kept], return_counts=True)
-    yield from _rows(length=length, count=rare_counts, stands_for=times)
+    yield from _rows(coding, np.zeros((len(grams), len(times)), np.int64), count=rare_counts, stands_for=times)
 
 
-def _rows(**columns: np.ndarray | int) -> Iterator[pa.RecordBatch]:
-    """Tallies with zeros in the columns that are not given."""
-    filled = np.broadcast_arrays(*(columns.get(name, 0) for name in _TALLIES.names))
-    for first in range(0, len(filled[0]), _ROWS_PER_BATCH):
-        yield pa.record_batch([column[first : first + _ROWS_PER_BATCH].astype(np.int64) for column in filled], _TALLIES)
+def _rows(coding: GramCoding, grams: np.ndarray, **columns: np.ndarray | int) -> Iterator[pa.RecordBatch]:
+    """Tallies of the n-grams, with zeros in the columns that are not given."""
+    columns["length"], count = grams.shape
+    filled = [np.broadcast_to(columns.get(name, 0), count) for name in _TALLIES.names[1:]]
+    for first in range(0, count, _ROWS_PER_BATCH):
+        some = slice(first, first + _ROWS_PER_BATCH)
+        numbers = [column[some].astype(np.int64) for column in filled]
+        yield pa.record_batch([coding.pack(grams[:, some]), *numbers], _TALLIES)
 
 
-def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, and each column's sums for them."""
+def _sum_by(coding: GramCoding, grams: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams, and each column's sums for them."""
+    keys = coding.keys(grams)
     order = np.argsort(keys)
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[firsts]], *(np.add.reduceat(column[order], firsts, dtype=np.int64) for column in columns)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    sums = (np.add.reduceat(column[order], firsts, dtype=np.int64) for column in columns)
+    return grams.take(order[firsts], axis=1), *sums

@@ -15,16 +15,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.functions.sql import literal
 from rentlens.llm.bloom import build_filter, may_contain
 from rentlens.llm.gram_counts import GramCounts, count_grams
 from rentlens.llm.steps import short_lived_shuffles, stored
-from rentlens.llm.texts import annotate, clean_text, find_sorted, spare_name
+from rentlens.llm.texts import clean_text, find_sorted, in_slices, spare_name
 from rentlens.llm.vocabulary import (
-    BEGIN, END, FIRST_SHAPE, RARE_SHAPE, Vocabulary, frequency_cutoff, gram_ends, learn_vocabulary,
+    BEGIN, END, FIRST_SHAPE, RARE_SHAPE, GramCoding, Vocabulary, frequency_cutoff, gram_ends, grams_at,
+    learn_vocabulary, with_unlisted_words,
 )
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate, derive, project
@@ -33,75 +36,80 @@ from rentlens.storage import materialize_columns
 # The discounts of counts 1, 2 and 3 or more where the text is too little or too repetitive to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MIN_COUNT = 3
-# Bounds on what is broadcast, at 20 bytes a word and 12 an n-gram.
+# Bounds on what is broadcast, at 20 bytes a word and 12 an n-gram. The rest is joined.
 MOST_WORDS = 2_000_000
 COMMON_GRAMS = 2_000_000
+_COUNTED = pa.schema({
+    "n_tokens": pa.int64(), "log_p": pa.float64(),
+    "open_grams": pa.list_(pa.struct({"gram": pa.int64(), "repeats": pa.int64()})),
+})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a ``gram``, its ``weight``, and how often it was ``seen``, which is at least ``min_count``."""
+    """``weights`` has a ``gram``'s key, its ``weight``, and how often it was ``seen``: at least ``min_count``."""
 
     order: int
     min_count: int
     vocabulary: Vocabulary
     weights: DataFrame
+    unlisted_words: DataFrame
 
 
 def train_language_model(
     trusted: DataFrame, order: int = 3, words: int = MOST_WORDS, shapes: int = 20, min_count: int = MIN_COUNT
 ) -> LanguageModel:
-    """Estimate the model from all of the ``text`` column, which is read twice. Without rows it is uniform.
+    """Estimate the model from all of the ``text`` column, which is read repeatedly. Without rows it is uniform.
 
     Words and n-grams that are seen ``min_count`` times or more are the model's own; with 1 nothing is pruned.
-    Rarer words, and the rarest beyond the number of ``words``, are judged by so many ``shapes``.
+    Rarer words are judged by so many ``shapes``. Up to so many frequent ``words`` are broadcast and the others
+    joined, which changes the plan but no perplexity.
     """
-    if order < 2 or order * (FIRST_SHAPE + shapes + words - 1).bit_length() > 63:
-        raise ValueError("order must be at least 2, and so many ids of the vocabulary must fit into 63 bits")
+    if order < 2:
+        raise ValueError("order must be at least 2")
     if min_count < 1:
         raise ValueError("min_count must be at least 1")
     texts = trusted.select(clean_text())
     with short_lived_shuffles(trusted.sparkSession):
-        vocabulary = learn_vocabulary(texts, min_count, words, shapes)
-        counts = count_grams(texts, vocabulary, order, min_count)
-        return LanguageModel(order, min_count, vocabulary, _estimate_weights(counts, vocabulary))
+        vocabulary, unlisted_words = learn_vocabulary(texts, min_count, words, shapes)
+        counts = count_grams(with_unlisted_words(texts, vocabulary, unlisted_words), vocabulary, order, min_count)
+        return LanguageModel(order, min_count, vocabulary, _estimate_weights(counts, vocabulary), unlisted_words)
 
 
 def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """Replace ``text`` by its ``n_tokens``, the end mark included, and its ``perplexity`` per token.
 
-    Single words and up to ``common_grams`` frequent n-grams would be hot join keys, so they are broadcast and summed
+    Listed words and up to ``common_grams`` frequent n-grams would be hot join keys, so they are broadcast and summed
     where the text lies. Each document's counts of all other n-grams join the model's shards, unless a Bloom filter
     shows that the model lacks them.
     """
     order, context = model.order, docs.sparkSession.sparkContext
-    longer = model.weights.where(F.col("gram") > model.vocabulary.mask(1))
+    longer = model.weights.where(~F.col("gram").between(0, model.vocabulary.first_unlisted - 1))
     is_common = F.col("seen") > max(model.min_count, frequency_cutoff(longer, common_grams))
     common = longer.where(is_common).select("gram", "weight").toArrow().sort_by("gram")
     unlisted = longer.where(~is_common).select("gram", "weight")
     shared_grams = context.broadcast((*map(to_numpy, common.columns), build_filter(unlisted.select("gram"))))
     shared_words = context.broadcast((tuple(model.vocabulary), _word_weights(model)))
 
-    def describe(slices: Iterator[pa.Array]) -> Iterator[dict]:
+    @F.arrow_udf(from_arrow_schema(_COUNTED))
+    def describe(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary, word_weights = Vocabulary(*shared_words.value[0]), shared_words.value[1]
-        for texts in slices:
-            ids, owners = vocabulary.encode(texts, order)
+        for batch in in_slices(pa.record_batch(list(pair), ["text", "unlisted"]) for pair in columns):
+            ids, owners = vocabulary.encode(batch, order)
             ends, predicted = gram_ends(ids), np.flatnonzero(ids != BEGIN)
-            places = [ends] * (order - 2) + [predicted]
-            grams = np.concatenate([vocabulary.grams(ids, length, at) for length, at in enumerate(places, 2)])
+            places = [np.flatnonzero(ids >= vocabulary.first_unlisted), *[ends] * (order - 2), predicted]
+            grams = np.concatenate([vocabulary.coding.keys(grams_at(ids, n, at)) for n, at in enumerate(places, 1)])
             listed_sums, open_grams = _settle_listed(grams, owners[np.concatenate(places)], *shared_grams.value)
-            yield {
-                "n_tokens": np.bincount(owners[predicted]),
-                "log_p": np.bincount(owners[ends], word_weights[ids[ends]]) + listed_sums,
-                "open_grams": open_grams,
-            }
+            log_p = np.bincount(owners[ends], word_weights.take(ids[ends], mode="clip")) + listed_sums
+            yield pa.record_batch([np.bincount(owners[predicted]), log_p, open_grams], _COUNTED).to_struct_array()
 
     # The other columns wait in a struct, out of the way of working columns. The filler keeps it from being empty.
     filler = spare_name("filler")
     rows = docs.withColumn(filler, F.lit(True))
     rows = rows.select(F.struct("*").dropFields("text", "n_tokens", "perplexity").alias("others"), "text")
-    schema = "n_tokens bigint, log_p double, open_grams array<struct<gram: bigint, repeats: bigint>>"
-    counted = annotate(rows, describe, schema).drop("text")
+    rows = with_unlisted_words(rows, model.vocabulary, model.unlisted_words)
+    found = describe.asNondeterministic()(clean_text(), "unlisted")
+    counted = rows.select("others", found.alias("found")).select("others", "found.*")
     counted = materialize_columns(derive(counted, row="monotonically_increasing_id()"))
     matches = counted.selectExpr("row", "inline(open_grams)").join(unlisted, "gram")
     scored = counted.join(aggregate(matches, ["row"], joined="sum(repeats * double(weight))"), "row", "left")
@@ -117,7 +125,7 @@ def _estimate_weights(counts: GramCounts, vocabulary: Vocabulary) -> DataFrame:
         discounts = _discounts([counts.frequencies[length, count] for count in range(5)])
         grams = project(
             kept.where("count > 0"), "gram", "seen", mass=f"count - {literal(discounts)}[int(least(count, 3)) - 1]",
-            context=f"shiftright(gram, {vocabulary.id_bits})", suffix=f"gram & {vocabulary.mask(length - 1)}L",
+            context=vocabulary.coding.context("gram"), suffix=vocabulary.coding.suffix("gram"),
         )
         contexts = stored(_backoffs(grams, counts.kept[length - 1]), counts.shards)
         if shorter is None:
@@ -131,7 +139,20 @@ def _estimate_weights(counts: GramCounts, vocabulary: Vocabulary) -> DataFrame:
         shorter = stored(interpolated, counts.shards)
         terms += [shorter.drop("probability"), project(contexts, "seen", gram="context", weight="float(ln(backoff))")]
     summed = aggregate(reduce(DataFrame.unionByName, terms), ["gram"], weight="float(sum(weight))", seen="max(seen)")
-    return stored(summed, counts.shards)
+    return stored(_keyed(summed, vocabulary.coding), counts.shards)
+
+
+def _keyed(table: DataFrame, coding: GramCoding) -> DataFrame:
+    """Replace each packed ``gram`` by its key."""
+
+    @F.arrow_udf("bigint")
+    def keys_of(packed: pa.Array) -> pa.Array:
+        keys, lengths = np.empty(len(packed), np.int64), to_numpy(pc.binary_length(packed)) // coding.id_bytes
+        for length in np.unique(lengths).tolist():
+            keys[lengths == length] = coding.keys(coding.unpack(packed.filter(lengths == length), length))
+        return pa.array(keys)
+
+    return table.withColumn("gram", keys_of("gram"))
 
 
 def _discounts(seen: list[int]) -> tuple[float, ...]:
@@ -166,10 +187,13 @@ def _settle_listed(
 
 
 def _word_weights(model: LanguageModel) -> np.ndarray:
-    """Per id, the log-probability of backing off past the empty context, gram 0, plus the id's own weight."""
+    """Per id, the log-probability of backing off past the empty context, gram 0, plus the id's own weight.
+
+    The last entry stands for all unlisted words, whose own weights are looked up like those of longer n-grams.
+    """
     vocabulary = model.vocabulary
-    singles = model.weights.where(F.col("gram") <= vocabulary.mask(1)).select("gram", "weight").toArrow()
-    weights = np.zeros(vocabulary.id_count)
+    singles = model.weights.where(F.col("gram").between(0, vocabulary.first_unlisted - 1)).drop("seen").toArrow()
+    weights = np.zeros(vocabulary.first_unlisted + 1)
     weights[to_numpy(singles["gram"])] = to_numpy(singles["weight"])
     weights[END:] += weights[0] - math.log(vocabulary.id_count - END)
     weights[RARE_SHAPE : FIRST_SHAPE + len(vocabulary.shapes)] -= np.log(vocabulary.spellings)

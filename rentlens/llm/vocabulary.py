@@ -3,7 +3,10 @@
 Tokens are the runs between white space, with their case and punctuation. Every word that the training text has often
 enough stands for itself. Any other stands for its shape, such as "Aa," for "Monday,", and is then one of the equally
 likely words of that shape. A word said three times running counts as a rare shape, or else repeating a frequent word
-would make a text look fluent. An n-gram is one bigint with its tokens' ids side by side.
+would make a text look fluent.
+
+Only frequent words are listed in what is broadcast; texts get the ids of all others from a join. In tables an n-gram
+is the bytes of its tokens' ids side by side, so any number of words fits.
 """
 
 import string
@@ -17,9 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rentlens.llm.texts import find_sorted, in_slices, owners_of, ranges, split_words, strings_of, utf8_bytes
+from rentlens.llm.bloom import build_filter, may_contain
+from rentlens.llm.texts import (
+    clean_text, distinct_pairs, find_sorted, in_slices, owners_of, ranges, split_words, strings_of, utf8_bytes,
+)
 from rentlens.operators.batches import to_numpy
-from rentlens.operators.frames import aggregate, derive, totals
+from rentlens.operators.frames import aggregate, derive, project, totals
+from rentlens.operators.hashing import scramble
+from rentlens.operators.joins import lookup_join
+from rentlens.operators.ranking import with_rank
 from rentlens.storage import materialize_columns
 
 BEGIN, END, RARE_SHAPE, FIRST_SHAPE = 1, 2, 3, 4
@@ -29,12 +38,55 @@ _SHAPE_MARKS = bytes.maketrans(
 )
 
 
+class GramCoding(NamedTuple):
+    """Turns n-grams, which tasks hold as the columns of a matrix of ids, into bytes and into keys."""
+
+    id_bits: int
+
+    @property
+    def id_bytes(self) -> int:
+        """The width of an id within an n-gram's bytes."""
+        return (self.id_bits + 7) // 8
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        """A bigint for each n-gram: its ids side by side if they fit into 63 bits, or else a negative hash of them."""
+        keys = np.zeros(grams.shape[1], np.int64)
+        if len(grams) * self.id_bits > 63:
+            return scramble(keys, *grams).view(np.int64) | np.iinfo(np.int64).min
+        for ids in grams:
+            keys <<= self.id_bits
+            keys |= ids
+        return keys
+
+    def pack(self, grams: np.ndarray) -> pa.Array:
+        """The n-grams as a binary column."""
+        length, count = grams.shape
+        data = np.ascontiguousarray(grams.T, "<i8").reshape(-1, 1).view(np.uint8)[:, : self.id_bytes]
+        offsets = (np.arange(count + 1) * length * self.id_bytes).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(data.flatten())])
+
+    def unpack(self, packed: pa.Array, length: int) -> np.ndarray:
+        """The n-grams of ``length`` ids that ``pack`` packed."""
+        data = np.zeros((len(packed) * length, 8), np.uint8)
+        data[:, : self.id_bytes] = utf8_bytes(packed.cast(pa.binary()))[0].reshape(-1, self.id_bytes)
+        return data.view("<i8").reshape(len(packed), length).T
+
+    def context(self, gram: str) -> str:
+        """SQL for a packed n-gram without its last id."""
+        return f"substring({gram}, 1, length({gram}) - {self.id_bytes})"
+
+    def suffix(self, gram: str) -> str:
+        """SQL for a packed n-gram without its first id."""
+        return f"substring({gram}, {self.id_bytes + 1})"
+
+
 class Vocabulary(NamedTuple):
     """The shapes and the words that have ids of their own, in that order and frequent ones first.
 
-    ``words`` are ascending 64-bit hashes. ``spellings`` has the number of words, plus one, that ``RARE_SHAPE`` and
-    then each of the ``shapes`` stands for. A rare shape could be anything, so it stands for as many words as were
-    seen in all. ``tokens`` is the length of the training text.
+    ``words`` are the ascending 64-bit hashes of the listed words; so many ``unlisted`` ones have the ids after theirs.
+    ``spellings`` has the number of words, plus one, that ``RARE_SHAPE`` and then each of the ``shapes`` stands for.
+    A rare shape could be anything, so it stands for as many words as were seen in all. ``tokens`` is the length of
+    the training text.
     """
 
     shapes: pa.Array
@@ -42,23 +94,29 @@ class Vocabulary(NamedTuple):
     word_ids: np.ndarray
     spellings: np.ndarray
     tokens: int
+    unlisted: int
+
+    @property
+    def first_unlisted(self) -> int:
+        """One more than the largest id that is known without a join."""
+        return FIRST_SHAPE + len(self.shapes) + len(self.words)
 
     @property
     def id_count(self) -> int:
         """One more than the largest id."""
-        return FIRST_SHAPE + len(self.shapes) + len(self.words)
+        return self.first_unlisted + self.unlisted
 
     @property
-    def id_bits(self) -> int:
-        """The width of an id within an n-gram."""
-        return (self.id_count - 1).bit_length()
+    def coding(self) -> GramCoding:
+        """How n-grams of these ids are written."""
+        return GramCoding((self.id_count - 1).bit_length())
 
-    def mask(self, length: int) -> int:
-        """The bits of an n-gram that hold its last ``length`` ids."""
-        return (1 << self.id_bits * length) - 1
+    def encode(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each between ``order - 1`` times ``BEGIN`` and ``END``; and their texts.
 
-    def encode(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each between ``order - 1`` times ``BEGIN`` and ``END``; and their texts."""
+        The batch has ``text`` and, from ``with_unlisted_words``, ``unlisted``.
+        """
+        texts = batch["text"]
         tokens = split_words(texts)
         distinct = tokens.values.dictionary_encode()
         sizes = np.diff(tokens.bounds)
@@ -66,32 +124,38 @@ class Vocabulary(NamedTuple):
         ids = np.full(len(tokens.values) + order * len(texts), BEGIN)
         words = distinct.indices.to_numpy()
         is_stutter = (words == np.roll(words, 1)) & (words == np.roll(words, 2)) & (ranges(0, sizes) >= 2)
-        ids[ranges(firsts, sizes)] = np.where(is_stutter, RARE_SHAPE, self._ids(distinct.dictionary)[words])
+        distinct_ids = self._ids(distinct.dictionary, batch["unlisted"].flatten())
+        ids[ranges(firsts, sizes)] = np.where(is_stutter, RARE_SHAPE, distinct_ids[words])
         ids[firsts + sizes] = END
         return ids, owners_of(sizes + order)
 
-    def grams(self, ids: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
-        """The n-grams of ``length`` ids that end at the given places."""
-        return sum(ids[ends - back] << self.id_bits * back for back in range(length))
-
-    def _ids(self, words: pa.Array) -> np.ndarray:
-        is_listed, places = find_sorted(self.words, _hashes(words))
-        shapes = pc.index_in(_shapes(words.filter(~is_listed)), self.shapes)
-        ids = np.empty(len(words), np.int64)
-        ids[is_listed] = self.word_ids[places]
-        ids[~is_listed] = pc.add(shapes, FIRST_SHAPE).fill_null(RARE_SHAPE).to_numpy()
+    def _ids(self, words: pa.Array, unlisted: pa.StructArray) -> np.ndarray:
+        hashes, ids = _hashes(words), np.zeros(len(words), np.int64)
+        for known, known_ids in ((self.words, self.word_ids), map(to_numpy, unlisted.sort(by="word").flatten())):
+            is_known, places = find_sorted(known, hashes)
+            ids[is_known] = known_ids[places]
+        shapes = pc.index_in(_shapes(words.filter(ids == 0)), self.shapes)
+        ids[ids == 0] = pc.add(shapes, FIRST_SHAPE).fill_null(RARE_SHAPE).to_numpy()
         return ids
 
 
+def grams_at(ids: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
+    """The n-grams of ``length`` ids that end at the given places, one in each column."""
+    return np.stack([ids[ends - back] for back in reversed(range(length))])
+
+
 def gram_ends(ids: np.ndarray) -> np.ndarray:
     """Where n-grams end: at every token, and at each text's last ``BEGIN``, which ends the first token's contexts."""
     return np.flatnonzero((ids != BEGIN) | (np.roll(ids, -1) != BEGIN))
 
 
-def learn_vocabulary(texts: DataFrame, min_count: int, most_words: int, most_shapes: int) -> Vocabulary:
+def learn_vocabulary(
+    texts: DataFrame, min_count: int, most_listed: int, most_shapes: int
+) -> tuple[Vocabulary, DataFrame]:
     """Give ids to the words that ``text`` has ``min_count`` times or more, and to the commonest shapes of the others.
 
-    Should more than ``most_words`` qualify, the rarest stand for their shapes too. Equally frequent words fare alike.
+    Up to ``most_listed`` of them are listed, and the table has each remaining ``word`` with its ``id``. The ids are
+    the same wherever that line is drawn.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,17 +165,45 @@ def learn_vocabulary(texts: DataFrame, min_count: int, most_words: int, most_sha
 
     partial = texts.mapInArrow(count_words, "word bigint, shape string, seen bigint")
     counts = materialize_columns(aggregate(partial, ["word", "shape"], seen="sum(seen)"))
-    sizes = totals(counts, words="count(*)", tokens="coalesce(sum(seen), 0)")
-    is_listed = F.col("seen") > max(min_count - 1, frequency_cutoff(counts, most_words))
-    listed = counts.where(is_listed).select("word", "seen").toArrow()
+    sizes = totals(counts, words="count(*)", own=f"count_if(seen >= {min_count})", tokens="coalesce(sum(seen), 0)")
+    own = counts.where(F.col("seen") >= min_count).select("word", "seen")
+    is_listed = F.col("seen") > frequency_cutoff(own, most_listed)
+    listed = own.where(is_listed).toArrow()
     words = to_numpy(listed.sort_by([("seen", "descending"), ("word", "ascending")])["word"])
-    others = aggregate(counts.where(~is_listed), ["shape"], seen="sum(seen)", words="count(*)")
+    others = aggregate(counts.where(F.col("seen") < min_count), ["shape"], seen="sum(seen)", words="count(*)")
     shapes = others.orderBy(F.desc("seen"), "shape").take(most_shapes)
     ranks = np.argsort(words).astype(np.int32)
-    return Vocabulary(
+    vocabulary = Vocabulary(
         pa.array([row.shape for row in shapes], pa.large_string()), words[ranks], FIRST_SHAPE + len(shapes) + ranks,
-        1 + np.array([sizes["words"], *(row.words for row in shapes)]), sizes["tokens"],
+        1 + np.array([sizes["words"], *(row.words for row in shapes)]), sizes["tokens"], sizes["own"] - len(words),
     )
+    if not vocabulary.unlisted:
+        return vocabulary, project(own.limit(0), "word", id="0L")
+    ranked = with_rank(own.where(~is_listed), [], ["seen DESC", "word"])
+    return vocabulary, materialize_columns(project(ranked, "word", id=f"rank + {vocabulary.first_unlisted - 1}"))
+
+
+def with_unlisted_words(docs: DataFrame, vocabulary: Vocabulary, unlisted_words: DataFrame) -> DataFrame:
+    """Add ``unlisted``: the ``word`` and ``id`` of each of the ``unlisted_words`` in the row's ``text``, or null."""
+    if not vocabulary.unlisted:
+        return derive(docs, unlisted="CAST(NULL AS array<struct<word: bigint, id: bigint>>)")
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.words, build_filter(unlisted_words.select("word"))))
+
+    def list_open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, unlisted_filter = shared.value
+        for batch in in_slices(batches):
+            tokens = split_words(batch["text"])
+            distinct = tokens.values.dictionary_encode()
+            hashes, words = _hashes(distinct.dictionary), distinct.indices.to_numpy()
+            is_open = (~find_sorted(listed, hashes)[0] & may_contain(unlisted_filter, hashes))[words]
+            owners, words = distinct_pairs(tokens.owners()[is_open], words[is_open])
+            yield pa.record_batch({"text_key": batch["text_key"].take(owners), "word": hashes[words]})
+
+    # Texts that share a key get each other's words as well, which does no harm.
+    keyed = docs.withColumn("text_key", F.xxhash64(clean_text()))
+    mentions = keyed.select("text_key", clean_text()).mapInArrow(list_open_words, "text_key bigint, word bigint")
+    found = aggregate(mentions.join(unlisted_words, "word"), ["text_key"], unlisted="collect_set(struct(word, id))")
+    return lookup_join(keyed, materialize_columns(found), ["text_key"]).drop("text_key")
 
 
 def frequency_cutoff(table: DataFrame, most_rows: int) -> int:

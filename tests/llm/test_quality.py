@@ -26,10 +26,9 @@ def shape_of(word):
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, texts, order, most_words=WORDS, min_count=1):
+    def __init__(self, texts, order, min_count=1):
         words = Counter(word for text in texts for word in text.split())
-        too_rare = max([min_count - 1, *sorted(words.values(), reverse=True)[most_words:]])
-        self.order, self.words = order, {word for word, count in words.items() if count > too_rare}
+        self.order, self.words = order, {word for word, count in words.items() if count >= min_count}
         shapes = Counter(shape_of(word) for word in words.elements() if word not in self.words)
         self.shapes = set(sorted(shapes, key=lambda shape: (-shapes[shape], shape))[:SHAPES])
         self.spellings = Counter(self.token(word) for word in words if word not in self.words)
@@ -96,7 +95,7 @@ def test_perplexity_is_the_textbook_one_whatever_is_broadcast(spark, model, noth
 def test_rare_grams_count_although_they_are_pruned_in_their_shards(spark, monkeypatch, order, words, min_count):
     monkeypatch.setattr("rentlens.llm.gram_counts.TOKENS_PER_SHARD", 1500)
     monkeypatch.setattr("rentlens.llm.gram_counts.FREQUENT_ID_BITS", 4)
-    textbook = TextbookModel(TRUSTED, order, words, min_count)
+    textbook = TextbookModel(TRUSTED, order, min_count)
     context, tokens = ("mi", "ka", "lo")[1 - order :], [*textbook.words, *textbook.shapes, ("rare",), ("end",)]
     assert sum(textbook.probability((*context, token)) for token in tokens) == pytest.approx(1)
     pruned = train_language_model(documents(spark, enumerate(TRUSTED)), order, words, SHAPES, min_count)
@@ -105,6 +104,17 @@ def test_rare_grams_count_although_they_are_pruned_in_their_shards(spark, monkey
         assert row.perplexity == pytest.approx(textbook.perplexity(row.copy), rel=1e-5)
 
 
+def test_words_beyond_the_broadcast_and_grams_beyond_63_bits_are_known(spark):
+    words = [f"w{number}" for number in range(33_000)]
+    trusted = [" ".join(words[first : first + 50]) for first in range(0, len(words), 50)] * 2 + TRUSTED
+    model = train_language_model(documents(spark, enumerate(trusted)), 4, WORDS, SHAPES, min_count=2)
+    textbook = TextbookModel(trusted, 4, min_count=2)
+    rows = [*ODD_ROWS, *enumerate([*trusted[::40], " ".join(words[90::-1])])]
+    for row in with_perplexity(documents(spark, rows).selectExpr("text AS copy", "text"), model).collect():
+        assert row.perplexity == pytest.approx(textbook.perplexity(row.copy), rel=1e-5)
+    assert len(model.vocabulary.words) <= WORDS and 4 * model.vocabulary.coding.id_bits > 63
+
+
 def test_infrequent_words_and_their_order_are_known(spark):
     words = sorted(set(prose(1, 30_000).split()))
     scarce = [f"zu{word}" for word in words[:300]]
