@@ -157,12 +157,23 @@ def test_boosted_trees_are_the_same_however_their_work_is_divided(rows, binned,
     models = [(settings, NO_FOLD) for settings in (robust, BoostSettings(rounds=2), replace(robust, loss="squared"))]
     expected = fit_boosted_folds(binned, models)
     monkeypatch.setattr(boosting, "SETTLE_EVERY", 4)
-    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
     monkeypatch.setattr(partitions, "FAN_IN", 3)
     for whole, divided in zip(expected, fit_boosted_folds(scattered(binned), models), strict=True):
         np.testing.assert_array_equal(predictions(whole, rows), predictions(divided, rows))
 
 
+def test_boosting_leaves_even_few_rows_in_their_partitions(spark, binned, monkeypatch):
+    def count_and_convert(table, bins, models, convert=boosting._as_arrays):
+        parts.add(1)
+        read.add(len(table))
+        return convert(table, bins, models)
+
+    parts, read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(boosting, "_as_arrays", count_and_convert)
+    fit_boosted_folds(scattered(binned), [(BoostSettings(rounds=1, max_depth=2), NO_FOLD)] * 2)
+    assert (parts.value, read.value) == (3, binned.rows)
+
+
 def test_leaf_limits_and_stages(rows, binned):
     settings = BoostSettings(rounds=5, max_depth=6, max_leaves=5)
     longer, shorter = fit_boosted_folds(binned, [(settings, NO_FOLD), (replace(settings, rounds=2), NO_FOLD)])
