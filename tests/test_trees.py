@@ -1,5 +1,6 @@
 """Forests and boosted trees against brute force, and their independence of how the work is divided."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,13 +9,13 @@ import pytest
 from rentlens.features import vectors
 from rentlens.features.matrix import FeatureLayout
 from rentlens.models import boosting, ensemble, forest
-from rentlens.models.binning import NO_FOLD, BinnedRows
+from rentlens.models.binning import NO_FOLD, BinnedRows, Block
 from rentlens.models.boosting import BoostSettings, fit_boosted, fit_boosted_folds, staged_predictions
 from rentlens.models.ensemble import whole_trees
 from rentlens.models.forest import ForestSettings, fit_forest, fit_forests
 from rentlens.models.isolation import flag_anomalies
 from rentlens.models.selection import deal_folds, fold_errors, full_grid, held_out_predictions, search_forests
-from rentlens.models.trees import NODE, is_leaf, leaves_of
+from rentlens.models.trees import NODE, is_leaf, leaves, leaves_of
 from rentlens.operators import partitions
 from rentlens.operators.frames import derive
 from tests.helpers import matrix_rows, plan_of, to_pandas
@@ -207,6 +208,32 @@ def test_a_forest_is_the_same_however_its_work_is_divided(rows, binned, monkeypa
     assert divided.trees.where(f"graft >= 0 AND size > {2 * task_rows * NODE.itemsize}").isEmpty()
 
 
+def test_the_tops_of_all_waves_read_the_rows_once(spark, binned, monkeypatch):
+    def count_rows(table):
+        read.add(len(table))
+        return table
+
+    read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(forest, "partition_tables", lambda frame: partitions.partition_tables(frame).map(count_rows))
+    monkeypatch.setattr(forest, "TASK_ROWS", 100)
+    monkeypatch.setattr(forest, "WAVE_BYTES", binned.size)
+    fit_forests(binned, [(replace(FEW_TREES, trees=2, max_depth=2), NO_FOLD)])
+    assert read.value == binned.rows
+
+
+def test_a_heavy_node_is_tallied_without_a_copy_of_all_its_values(spark):
+    features = np.random.default_rng(3).integers(0, 4, (8000, 100)).astype(float)
+    data = BinnedRows.of(matrix_rows(spark, features, features[:, 0]))
+    grower = forest._Grower(0, 0, ForestSettings(features="all"), NO_FOLD, data.bins, data.label_step)
+    block = Block(data.frame.toArrow(), data.bins, by_column=True)
+    tracemalloc.start()
+    ((_, histogram),) = grower.heavy_histograms(leaves(1), np.array([True]), block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < features.size
+    assert grower.choose(histogram)[["feature", "code"]].tolist() == [(0, 1)]
+
+
 def test_forest_trees_keep_their_limits(rows, sample):
     model = fit_forest(rows, replace(FEW_TREES, min_leaf=5, features="all"))
     for tree in whole_trees(model.trees.toArrow()).values():
