@@ -77,15 +77,28 @@ class Bins:
         codes = [np.searchsorted(edges, values) for edges, values in zip(edges_by_number, numbers.T, strict=True)]
         return np.column_stack(codes).astype(np.uint8)
 
+    def record_type(self, label_columns: int) -> np.dtype:
+        """A row of ``BinnedRows.frame`` as a record of a fixed size."""
+        return np.dtype([
+            ("key", "<i8"), ("label", "<f8"), ("fold", "<i4"), ("codes", "u1", (self.numbers,)),
+            ("active", np.min_scalar_type(-1 - self.indicators), (label_columns,)),
+        ])
+
+    def records(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """Rows of ``BinnedRows.frame`` in the ``record_type``."""
+        records = np.empty(len(rows), self.record_type(len(rows["active"][0])))
+        for name in records.dtype.names:
+            records[name] = unpack_rows(rows[name], np.uint8) if name == "codes" else to_numpy(rows[name])
+        return records
+
 
 class Block:
     """Some rows of ``BinnedRows.frame`` inside a task, as arrays. ``codes`` is a matrix, or its ``Columns``."""
 
-    def __init__(self, rows: pa.RecordBatch | pa.Table, bins: Bins, by_column: bool = False):
-        self.keys = to_numpy(rows["key"])
-        self.folds = to_numpy(rows["fold"])
-        self.labels = to_numpy(rows["label"])
-        codes = matrix_of(unpack_rows(rows["codes"], np.uint8), to_numpy(rows["active"]), bins.indicators)
+    def __init__(self, rows: pa.RecordBatch | pa.Table | np.ndarray, bins: Bins, by_column: bool = False):
+        records = rows if isinstance(rows, np.ndarray) else bins.records(rows)
+        self.keys, self.folds, self.labels = (records[name].copy() for name in ("key", "fold", "label"))
+        codes = matrix_of(records["codes"], records["active"].astype(np.int32), bins.indicators)
         self.codes = Columns(codes) if by_column else codes
 
 
@@ -100,6 +113,7 @@ class BinnedRows:
     partitions: int
     lowest_label: float
     highest_label: float
+    label_columns: int
 
     @classmethod
     def of(cls, train: DataFrame, most_bins: int = 256) -> "BinnedRows":
@@ -107,6 +121,7 @@ class BinnedRows:
         facts = totals(
             train, rows="count(*)", lowest="min(label)", highest="max(label)", indicators="max(features.indicators)",
             row_bytes=f"max({ROW_BYTES} + size(features.numbers) + 4 * size(features.active))",
+            label_columns="max(size(features.active))",
         )
         if not facts["rows"]:
             raise ValueError("There are no labeled train rows to learn from.")
@@ -123,7 +138,8 @@ class BinnedRows:
         most_rows = min(MOST_PARTITION_ROWS, MOST_PARTITION_BYTES // facts["row_bytes"])
         partitions = task_count(train.sparkSession, rows, FEWEST_PARTITION_ROWS, most_rows)
         frame = materialize(coded.repartition(partitions, "key"))
-        return cls(frame, bins, rows, rows * facts["row_bytes"], partitions, facts["lowest"], facts["highest"])
+        size = rows * facts["row_bytes"]
+        return cls(frame, bins, rows, size, partitions, facts["lowest"], facts["highest"], facts["label_columns"])
 
     @property
     def label_step(self) -> float:

@@ -30,7 +30,9 @@ from rentlens.models.histograms import (
     SPLIT, Histogram, add_wired, best_splits, concatenated, from_wire, tally_node, tally_nodes, to_wire,
 )
 from rentlens.models.trees import NODE, decoded, is_leaf, leaves, leaves_of, rows_by_leaf, with_splits
-from rentlens.operators.batches import whole_partition
+from rentlens.operators.batches import (
+    compress_records, decompress_records, pack_rows, to_numpy, unpack_rows, whole_partition,
+)
 from rentlens.operators.frames import derive
 from rentlens.operators.hashing import scramble, uniform
 from rentlens.operators.partitions import partition_tables, task_count
@@ -261,9 +263,10 @@ def _finish_trees(data: BinnedRows, growers: Sequence[_Grower], tops: list[np.nd
     spark = data.frame.sparkSession
     tasks, owners = _assign_tasks(data, growers, tops)
     shared = spark.sparkContext.broadcast((tops, owners))
+    record_type = data.bins.record_type(data.label_columns)
 
-    def grow_subtrees(rows: pa.Table) -> pa.Table:
-        block, task, subtrees = Block(rows, growers[0].bins), rows["task"][0].as_py(), []
+    def grow_subtrees(packets: pa.Table) -> pa.Table:
+        block, task, subtrees = Block(_opened(packets, record_type), growers[0].bins), packets["task"][0].as_py(), []
         for slot, (grower, top, owner) in enumerate(zip(growers, *shared.value, strict=True)):
             if task in owner:
                 nodes = leaves_of(top, block.codes)
@@ -272,7 +275,7 @@ def _finish_trees(data: BinnedRows, growers: Sequence[_Grower], tops: list[np.nd
                     subtrees.append(grower.stored(subtree, node))
         return pa.Table.from_batches(subtrees)
 
-    dealt = _deal_rows(data, growers, shared).repartitionById(tasks, "task")
+    dealt = _in_packets(_deal_rows(data, growers, shared)).repartitionById(tasks, "task")
     stored_tops = pa.Table.from_batches(grower.stored(top, TOP) for grower, top in zip(growers, tops, strict=True))
     grown = dealt.groupBy("task").applyInArrow(grow_subtrees, TREE_SCHEMA)
     trees = materialize(grown.union(spark.createDataFrame(stored_tops.combine_chunks(), TREE_SCHEMA).coalesce(1)))
@@ -297,7 +300,8 @@ def _assign_tasks(
 
 
 def _deal_rows(data: BinnedRows, growers: Sequence[_Grower], tops_and_owners: Broadcast) -> DataFrame:
-    """Each row once for every ``task`` that needs it, however many of the task's trees drew it."""
+    """Each row as a ``record``, once for every ``task`` that needs it, however many of the task's trees drew it."""
+    bins, label_step = data.bins, data.label_step
 
     def wanted(block: Block) -> Iterator[tuple[int, np.ndarray]]:
         """Each light node's task and drawn rows. The tasks ascend."""
@@ -307,12 +311,38 @@ def _deal_rows(data: BinnedRows, growers: Sequence[_Grower], tops_and_owners: Br
                 yield owner[node], rows
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_partition(batches):
-            for task, entries in groupby(wanted(Block(table, growers[0].bins, by_column=True)), itemgetter(0)):
-                is_needed = np.zeros(len(table), bool)
+        for records in map(bins.records, whole_partition(batches)):
+            block = Block(records, bins, by_column=True)
+            # Trees see only the rounded labels, and those compress better.
+            records["label"] = rounded_to(records["label"], label_step)
+            as_bytes = records.view(np.uint8).reshape(len(records), -1)
+            for task, entries in groupby(wanted(block), itemgetter(0)):
+                is_needed = np.zeros(len(records), bool)
                 for _, rows in entries:
                     is_needed[rows] = True
-                needed = table.filter(is_needed)
-                yield from needed.append_column("task", pa.array(np.full(len(needed), task, np.int32))).to_batches()
+                if len(needed := as_bytes.compress(is_needed, axis=0)):
+                    yield pa.record_batch({"task": np.full(len(needed), task, np.int32), "record": pack_rows(needed)})
+
+    return data.frame.mapInArrow(deal, "task int, record binary")
+
+
+def _in_packets(dealt: DataFrame) -> DataFrame:
+    """Neighboring ``rows`` for the same ``task`` as one compressed ``packet``, so that little is shuffled or sorted."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tasks = to_numpy(batch["task"])
+            starts = np.flatnonzero(np.diff(tasks, prepend=-1))
+            runs = np.split(unpack_rows(batch["record"], np.uint8), starts[1:])
+            yield pa.record_batch(
+                {"task": tasks[starts], "rows": list(map(len, runs)), "packet": list(map(compress_records, runs))}
+            )
+
+    return dealt.mapInArrow(pack, "task int, rows bigint, packet binary")
+
 
-    return data.frame.mapInArrow(deal, derive(data.frame, task="int(NULL)").schema)
+def _opened(packets: pa.Table, record_type: np.dtype) -> np.ndarray:
+    """The records of all packets."""
+    counted = zip(packets["packet"], packets["rows"].to_pylist(), strict=True)
+    parts = [decompress_records(packet.as_buffer(), rows, record_type).view(np.uint8) for packet, rows in counted]
+    return np.concatenate(parts).view(record_type)

@@ -30,7 +30,24 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
 
 def unpack_rows(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The matrix that ``pack_rows`` packed."""
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype).reshape(len(column), -1)
+    row_bytes = column[0].as_buffer().size
+    packed = column.cast(pa.binary(row_bytes))
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    data = packed.buffers()[1].slice(packed.offset * row_bytes, len(packed) * row_bytes)
+    return np.frombuffer(data, dtype).reshape(len(column), -1)
+
+
+def compress_records(records: np.ndarray) -> bytes:
+    """Records of a fixed size, compressed with like bytes side by side, which is far tighter than row after row."""
+    planes = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1).T)
+    return pa.compress(planes.data, "zstd", asbytes=True)
+
+
+def decompress_records(packet: bytes | pa.Buffer, count: int, dtype: np.dtype) -> np.ndarray:
+    """The ``count`` records that ``compress_records`` compressed."""
+    planes = np.frombuffer(pa.decompress(packet, count * dtype.itemsize, "zstd"), np.uint8)
+    return planes.reshape(-1, count).T.ravel().view(dtype)
 
 
 def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
