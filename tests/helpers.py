@@ -2,6 +2,7 @@
 
 import io
 import math
+import tracemalloc
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -106,3 +107,13 @@ def _agree(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and theirs is not None:
         return math.isclose(ours, theirs, abs_tol=1e-9, rel_tol=1e-9)
     return ours == theirs
+
+
+def peak_bytes(action):
+    """The most memory that Python and NumPy hold at once for the action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
