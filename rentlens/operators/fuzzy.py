@@ -128,7 +128,7 @@ def _best_in_cell(rows: pa.Table, count: int) -> pa.Table:
 
 
 class _TextBlock:
-    """Texts, each with a column in ``counts``, of all its letters, and in ``letters``, of its first ones in order."""
+    """Texts, each with a column in ``counts``, of all its letters, and a row in ``letters``, of its first ones."""
 
     def __init__(self, texts: list[str]):
         self.texts, self.sizes = texts, np.fromiter(map(len, texts), int, len(texts))
@@ -137,8 +137,9 @@ class _TextBlock:
         self.counts = counts.reshape(_LETTERS, -1).astype(np.min_scalar_type(self.sizes.max()))
         places = np.arange(len(letters)) - (np.cumsum(self.sizes) - self.sizes)[owners]
         is_early = places < _WORD_BITS
-        self.letters = np.full((min(self.sizes.max(), _WORD_BITS), len(texts)), _LETTERS, np.uint8)
-        self.letters[places[is_early], owners[is_early]] = letters[is_early]
+        self.letters = np.full((len(texts), min(self.sizes.max(), _WORD_BITS)), _LETTERS, np.uint8)
+        self.letters[owners[is_early], places[is_early]] = letters[is_early]
+        self.shortest, self.most = self.sizes.min(), self.counts.max(axis=1)
 
     def best(self, query: str, floor: float, count: int) -> list[tuple[int, float]]:
         """The places and scores of the ``count`` best texts that reach ``floor``, ties to the earlier text."""
@@ -155,17 +156,23 @@ class _TextBlock:
     def _contenders(self, query: str, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """The places of all texts that might reach ``floor``, and scores that they cannot exceed."""
         ours, shared = _letters(query), np.zeros(len(self.texts), self.counts.dtype)
-        wanted = np.bincount(ours).clip(max=np.iinfo(shared.dtype).max).astype(shared.dtype)
-        for letter in np.flatnonzero(wanted):
-            shared += np.minimum(self.counts[letter], wanted[letter])
-        places = np.flatnonzero(_highest_scores(shared, len(query), self.sizes) >= floor)
-
-        masks = np.zeros(_LETTERS + 1, np.uint64)
-        for bit, letter in enumerate(ours[:_WORD_BITS]):
-            masks[letter] |= np.uint64(1 << bit)
-        unmatched, sizes = np.full(len(places), ~np.uint64(0)), self.sizes[places]
-        for column in self.letters[: sizes.max(initial=0)].take(places, axis=1):
-            hits = unmatched & masks.take(column)
+        wanted = np.minimum(np.bincount(ours, minlength=_LETTERS), self.most)
+        for letter in np.flatnonzero(wanted).tolist():
+            for earlier in range(wanted[letter]):
+                shared += (self.counts[letter] > earlier).view(np.uint8)
+        # The shortest text needs the fewest characters, so one comparison rules most texts out without a score.
+        fewest = np.count_nonzero(_highest_scores(np.arange(len(query) + 1), len(query), self.shortest) < floor)
+        places = np.flatnonzero(shared >= int(fewest))
+        if not len(places):
+            return places, np.zeros(0)
+
+        masks = [0] * (_LETTERS + 1)
+        for bit, letter in enumerate(ours[:_WORD_BITS].tolist()):
+            masks[letter] |= 1 << bit
+        masks = np.array(masks, np.min_scalar_type(max(masks)))
+        unmatched, sizes = ~np.zeros(len(places), masks.dtype), self.sizes[places]
+        for matching in masks.take(np.ascontiguousarray(self.letters.take(places, axis=0).T), mode="clip"):
+            hits = unmatched & matching
             unmatched = (unmatched + hits) | (unmatched - hits)
         # Each character that the bits leave out might lengthen the subsequence by one.
         left_out = np.maximum(sizes - _WORD_BITS, 0) + max(len(query) - _WORD_BITS, 0)

@@ -175,3 +175,16 @@ def test_a_crowded_street_and_a_repeated_address(spark):
     assert set(found["search_id"]) == {1, 2}
     assert found[found["search_id"] == 1]["property_id"].tolist() == list(range(1, 11))
     assert found[found["search_id"] == 2]["property_id"].iloc[0] == 181
+
+
+def test_texts_with_too_few_shared_characters_get_no_score_bound(monkeypatch):
+    def count_and_bound(matched, *sizes, bound=fuzzy._highest_scores):
+        bounded.append(len(matched))
+        return bound(matched, *sizes)
+
+    texts, bounded = [f"{number} elm road" for number in range(5000)] + ["12 quay wharf", "12 quay wharves"], []
+    monkeypatch.setattr(fuzzy, "_highest_scores", count_and_bound)
+    found = fuzzy._TextBlock(texts).best("12 quay warf", 70, 10)
+    scores = [(place, fuzzy.match_score("12 quay warf", text)) for place, text in enumerate(texts)]
+    assert sorted(found) == [(place, score) for place, score in scores if score >= 70] != []
+    assert sum(bounded) < 100
