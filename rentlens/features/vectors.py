@@ -90,7 +90,7 @@ def matrix_of(numbers: np.ndarray, active: np.ndarray, indicators: int) -> Matri
     """One row of all features per row of ``numbers`` and ``active``."""
     if numbers.shape[1] + indicators > WIDEST_DENSE:
         return SparseMatrix(numbers, active, indicators)
-    flags = np.zeros((len(numbers), indicators + 1), numbers.dtype)
+    flags = np.zeros((len(numbers), indicators + 1), bool)
     np.put_along_axis(flags, active, 1, axis=1)
     return np.hstack([numbers, flags[:, :-1]])
 

@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -27,8 +27,10 @@ Trees = Mapping[int, np.ndarray]
 TREE_SCHEMA = "model bigint, tree bigint, graft bigint, size bigint, nodes binary, gains array<double>"
 TOP = -1
 BUNDLE_BYTES = 64 << 20
-# A task that has to read the trees from files does so once for this many bytes of rows.
-BLOCK_BYTES = 256 << 20
+# A task that has to read the trees from files does so once for a block of rows. The block has this share of the
+# model's bytes, so that reading costs each row the same however large the model is, but never more than the limit.
+BLOCK_SHARE = 1 / 16
+BLOCK_BYTES = 96 << 20
 
 
 def tree_rows(model: int, trees: Iterable[tuple[int, np.ndarray]], width: int, graft: int = TOP) -> pa.RecordBatch:
@@ -104,33 +106,27 @@ class TreeEnsemble:
 
     def sum_over_trees(self, frame: DataFrame, kernel: Callable[..., np.ndarray], *inputs: str) -> DataFrame:
         """Add ``sums``: the row of ``kernel(trees, *inputs)``, a matrix that must be additive over trees."""
-        bundles, block_bytes = self.bundles(), 0 if self._is_small else BLOCK_BYTES
+        bundles = self.bundles()
+        block_bytes = 0 if self._is_small else min(int(BLOCK_SHARE * sum(self.sizes)), BLOCK_BYTES)
+
+        def sum_block(block: pa.Array) -> pa.Array:
+            columns = list(map(to_matrix, block.flatten()))
+            return to_arrays(sum(kernel(trees, *columns) for trees in bundles()))
 
         def apply_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for block in in_blocks(batches, block_bytes):
-                columns = list(map(to_matrix, block.flatten()))
-                yield to_arrays(sum(kernel(trees, *columns) for trees in bundles()))
+            yield from map(sum_block, in_blocks(batches, block_bytes))
 
         # Marking the function nondeterministic keeps Spark from evaluating it again for each use of its result.
         function = F.arrow_udf(apply_trees, "array<double>").asNondeterministic()
         return frame.withColumn("sums", function(F.struct(*map(F.expr, inputs))))
 
     def bundles(self) -> Callable[[], Iterable[Trees]]:
-        """A function that gives a task all trees, about ``BUNDLE_BYTES`` at a time."""
+        """A function that gives a task all trees, up to about ``BUNDLE_BYTES`` at a time."""
         if self._is_small:
             shared = self._broadcast
             return lambda: [shared.value]
         files = self._files
-        _, firsts = np.unique((np.cumsum(self.sizes) - self.sizes) // BUNDLE_BYTES, return_index=True)
-        limits = list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(self.sizes)], strict=True))
-
-        def read_bundles() -> Iterator[Trees]:
-            systems, paths = zip(*map(FileSystem.from_uri, files), strict=True)
-            table, tree = ds.dataset(list(paths), filesystem=systems[0]), ds.field("tree")
-            for first, stop in limits:
-                yield whole_trees(table.to_table(["tree", "graft", "nodes"], filter=(tree >= first) & (tree < stop)))
-
-        return read_bundles
+        return lambda: map(_read_bundle, files)
 
     def release(self) -> None:
         """Free what scoring holds on to. Frames that were scored before can no longer be computed."""
@@ -148,11 +144,19 @@ class TreeEnsemble:
 
     @cached_property
     def _files(self) -> list[str]:
-        """Parquet files that each hold a narrow range of trees."""
+        """A Parquet file for each bundle, in order. A task holds two of them while it reads the next."""
         spark = self.trees.sparkSession
         folder = new_folder(spark, "trees")
-        self.trees.repartitionByRange(sum(self.sizes) // BUNDLE_BYTES + 1, "tree", "graft").write.parquet(folder)
-        return spark.read.schema(TREE_SCHEMA).parquet(folder).inputFiles()
+        firsts, bundles = np.unique(2 * (np.cumsum(self.sizes) - self.sizes) // BUNDLE_BYTES, return_inverse=True)
+        parts = project(self.trees, "tree", "graft", "nodes")
+        parts.repartitionById(len(firsts), F.expr(f"int({literal(bundles.tolist())}[tree])")).write.parquet(folder)
+        return sorted(spark.read.schema(parts.schema).parquet(folder).inputFiles())
+
+
+def _read_bundle(uri: str) -> Trees:
+    system, path = FileSystem.from_uri(uri)
+    with pq.ParquetFile(path, filesystem=system) as file:
+        return whole_trees(file.read(use_threads=False))
 
 
 def _output_moments(trees: Trees, features: Matrix) -> np.ndarray:

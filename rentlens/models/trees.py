@@ -63,14 +63,14 @@ def with_splits(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
 
 def grafted(top: np.ndarray, subtrees: Mapping[int, np.ndarray]) -> np.ndarray:
     """One tree in which each subtree's root replaces its node of the top, and its other nodes are appended."""
-    parts, size = [top.copy()], len(top)
+    tree, size = _joined(top, *(subtrees[node][1:] for node in sorted(subtrees))), len(top)
     for node in sorted(subtrees):
-        subtree = subtrees[node].copy()
-        subtree["left"] = np.where(subtree["left"] > 0, subtree["left"] + size - 1, node)
-        parts[0][node] = subtree[0]
-        parts.append(subtree[1:])
-        size += len(subtree) - 1
-    return np.concatenate(parts)
+        root, added = subtrees[node][0], len(subtrees[node]) - 1
+        tree[node] = root
+        tree["left"][node] = root["left"] + size - 1 if added else node
+        tree["left"][size : size + added] += size - 1
+        size += added
+    return tree
 
 
 def pruned(tree: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:

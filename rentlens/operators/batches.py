@@ -60,11 +60,17 @@ def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def in_blocks(batches: Iterable[pa.Array], fewest_bytes: int) -> Iterator[pa.Array]:
     """The batches, joined until each but the last has ``fewest_bytes``."""
     waiting, size = [], 0
+
+    def hand_over() -> pa.Array:
+        block = pa.concat_arrays(waiting)
+        waiting.clear()
+        return block
+
     for batch in batches:
         waiting.append(batch)
         size += batch.nbytes
         if size >= fewest_bytes:
-            yield pa.concat_arrays(waiting)
-            waiting, size = [], 0
+            yield hand_over()
+            size = 0
     if waiting:
-        yield pa.concat_arrays(waiting)
+        yield hand_over()

@@ -262,6 +262,14 @@ def test_a_model_too_large_to_broadcast_is_read_by_tasks_in_one_scan(rows, binne
     assert plan_of(scored).count("ArrowEvalPython") == 1
 
 
+def test_a_task_holds_no_more_rows_than_its_model_is_worth(spark, binned, monkeypatch):
+    (model,) = fit_forests(binned, [(FEW_TREES, NO_FOLD)])
+    monkeypatch.setattr(ensemble, "BUNDLE_BYTES", 2 * max(model.sizes))
+    many = derive(spark.range(30_000, numPartitions=1), features=vectors.vector(["id"] * 5))
+    held = model.sum_over_trees(many, lambda trees, own: np.full((len(own), 1), len(own) * len(trees) / 6), "features")
+    assert held.selectExpr("count(*)", "round(max(sums[0]))").first() == (30_000, 10_000)
+
+
 def test_one_row_or_none(spark):
     single = matrix_rows(spark, np.ones((1, 2)), np.array([12.3]))
     assert predictions(fit_forest(single, FEW_TREES), single) == [12.3]
