@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from rentlens.functions.sql import literal
 from rentlens.operators.batches import to_numpy
 from rentlens.operators.frames import aggregate, derive, project
+from rentlens.operators.partitions import task_count
 from rentlens.operators.ranking import top_per_group
 from rentlens.operators.tiles import TILE_POINTS, Tiling, root_region
 
+# A task finds, or ranks, about this many pairs of a probe and a near point at most.
+MOST_TASK_PAIRS = 2_000_000
 # Probes whose distances are computed at once: few enough for the matrix to stay in the processor's cache.
 _PROBE_STEP = 32
 
@@ -76,8 +79,9 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, group: str, axes: Se
         homes = tiling.home_tiles(derive(rooted, region="root"), "probe_id", count)
         bounded = tiling.compare(homes, bound_from_tile, bounded.schema)
     visits = tiling.tiles_in_reach(bounded.withColumnRenamed("root", "region"), "reach")
-    pairs = tiling.compare(visits, nearest_in_tile, "probe_id bigint, point_id bigint, distance double")
-    return top_per_group(pairs, ["probe_id"], ["distance", "point_id"], count)
+    tasks = task_count(visits.sparkSession, visits.count() * count, 1, MOST_TASK_PAIRS)
+    pairs = tiling.compare(visits, nearest_in_tile, "probe_id bigint, point_id bigint, distance double", tasks)
+    return top_per_group(pairs.repartition(tasks, "probe_id"), ["probe_id"], ["distance", "point_id"], count)
 
 
 def _squared_distances(probes: pa.Table, points: pa.Table, axes: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:

@@ -93,18 +93,23 @@ class Tiling:
         return materialize_columns(probes)
 
     def compare(
-        self, visits: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+        self, visits: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str,
+        tasks: int | None = None,
     ) -> DataFrame:
-        """Call ``kernel(probes, points)`` for each visited tile; a busy tile's probes are dealt into several groups."""
+        """Call ``kernel(probes, points)`` for each visited tile; a busy tile's probes are dealt into several groups.
+
+        Spark sizes tasks by what they read, so give the number of ``tasks`` for a kernel that returns far more.
+        """
         loads = materialize_columns(aggregate(visits, ["region"], shards=f"int(ceil(count(*) / {PROBES_PER_GROUP}))"))
         probe_hash = f"hash({', '.join(visits.columns)})"
         sides = [
             derive(lookup_join(visits, loads, ["region"], "inner"), shard=f"pmod({probe_hash}, shards)"),
             derive(lookup_join(self.points, loads, ["region"], "inner"), shard="explode(sequence(0, shards - 1))"),
         ]
-        if is_known_small(visits):
+        if tasks is None and is_known_small(visits):
             # Few bytes but much arithmetic: keep adaptive execution from merging it all into one task.
             tasks = visits.sparkSession.sparkContext.defaultParallelism
+        if tasks is not None:
             sides = [side.repartition(tasks, "region", "shard") for side in sides]
         # Both sides stem from the same frames; new aliases keep Spark from taking their columns as ambiguous.
         probes, points = (side.toDF(*side.columns).groupBy("region", "shard") for side in sides)
