@@ -1,6 +1,6 @@
 """Random forests, grown on Spark in two phases (Panda et al., PLANET, 2009).
 
-While a node holds more than ``TASK_ROWS`` rows, it is split from histograms that Spark sums over all
+While a node holds more rows than a task takes on, it is split from histograms that Spark sums over all
 partitions; those nodes form the tree's top. The rows of the lighter nodes are then shuffled once, to tasks
 that finish those subtrees. MLlib instead keeps shuffling histograms down to the last level, where there is
 a node for every few rows. Any number of forests, such as the folds of a search, grow together, in waves of
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from rentlens.columns import SEED
 from rentlens.features.vectors import Columns
-from rentlens.models.binning import NO_FOLD, BinnedRows, Bins, Block, rounded_to
+from rentlens.models.binning import MOST_PARTITION_ROWS, NO_FOLD, BinnedRows, Bins, Block, rounded_to
 from rentlens.models.ensemble import BUNDLE_BYTES, TOP, TREE_SCHEMA, TreeEnsemble, tree_rows, tree_sizes
 from rentlens.models.histograms import (
     SPLIT, Histogram, add_wired, best_splits, concatenated, from_wire, tally_node, tally_nodes, to_wire,
@@ -33,12 +33,13 @@ from rentlens.models.trees import NODE, decoded, is_leaf, leaves, leaves_of, row
 from rentlens.operators.batches import (
     compress_records, decompress_records, pack_rows, to_numpy, unpack_rows, whole_partition,
 )
-from rentlens.operators.frames import derive
 from rentlens.operators.hashing import scramble, uniform
 from rentlens.operators.partitions import partition_tables, task_count
 from rentlens.storage import materialize
 
+# A task finishes nodes of ``TASK_ROWS`` rows for each full partition of the table, up to ``MOST_TASK_ROWS``.
 TASK_ROWS = 50_000
+MOST_TASK_ROWS = 300_000
 FEWEST_DRAWS_PER_TASK = 5000
 DRAWS_PER_TASK = 600_000
 # A wave of trees shuffles at most this much, or one copy of the rows if that is more.
@@ -47,6 +48,8 @@ WAVE_BYTES = 16 << 30
 NODES_PER_MERGE = 64
 # From this size on, a node is tallied faster on its own than together with the rest of its level.
 LONE_NODE_ROWS = 1000
+# Smaller nodes are split in runs of about this many values, which stay in the processor's cache.
+VALUES_AT_ONCE = 1 << 17
 FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "third": lambda width: width / 3, "all": float}
 # The bootstrap draws each row a Poisson(1) number of times; this is the distribution function.
 _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
@@ -165,15 +168,20 @@ class _Grower:
     ) -> np.ndarray:
         """In ascending order, the splits of ``nodes`` that hold falling ``counts`` of the sample's rows."""
         tried, large = self._features_to_try(tree["tag"][nodes]), np.count_nonzero(counts >= LONE_NODE_ROWS)
-        starts = [0, *np.cumsum(counts[:large]).tolist()]
-        histograms = [
-            tally_node(codes, self.bins, nodes[slot], tried[slot], *(values[start:stop] for values in sample))
-            for slot, (start, stop) in enumerate(pairwise(starts))
-        ]
-        if large < len(nodes):
-            rest = (values[starts[-1] :] for values in sample)
-            histograms.append(tally_nodes(codes, self.bins, nodes[large:], tried[large:], counts[large:], *rest))
-        splits = self.choose(concatenated(histograms))
+        starts, found = np.append(0, np.cumsum(counts)), []
+
+        def sample_of(first: int, stop: int) -> Iterator[np.ndarray]:
+            return (values[starts[first] : starts[stop]] for values in sample)
+
+        for slots in batched(range(large), NODES_PER_MERGE):
+            found.append(self.choose(concatenated(
+                tally_node(codes, self.bins, nodes[slot], tried[slot], *sample_of(slot, slot + 1)) for slot in slots
+            )))
+        runs = starts[large:-1] * tried.shape[1] // VALUES_AT_ONCE
+        for first, stop in pairwise([*(large + np.flatnonzero(np.diff(runs, prepend=-1))), len(nodes)]):
+            own = (values[first:stop] for values in (nodes, tried, counts))
+            found.append(self.choose(tally_nodes(codes, self.bins, *own, *sample_of(first, stop))))
+        splits = np.concatenate([some.view(np.uint8) for some in found]).view(SPLIT)
         return splits.take(np.argsort(splits["node"]))
 
     def _features_to_try(self, tags: np.ndarray) -> np.ndarray:
@@ -195,6 +203,14 @@ class _Grower:
         return np.sort(tried)
 
 
+def _task_rows(data: BinnedRows) -> int:
+    """The rows of the heaviest node that one task finishes.
+
+    Every partition sends a histogram for every heavier node, so the more partitions, the fewer such nodes are wanted.
+    """
+    return min(TASK_ROWS * math.ceil(data.rows / MOST_PARTITION_ROWS), MOST_TASK_ROWS)
+
+
 def _wave_size(data: BinnedRows, depth: int) -> int:
     """How many trees grow together: their tops must fit one broadcast, and their rows ``WAVE_BYTES``."""
     # A level has about rows / TASK_ROWS heavy nodes at most.
@@ -225,7 +241,7 @@ def _grow_tops(data: BinnedRows, blocks: RDD[Block], growers: Sequence[_Grower])
     ]
     for level in range(max(grower.settings.max_depth for grower in growers)):
         heavy = [
-            grower.can_split(top) & (top["rows"] > TASK_ROWS) & (top["level"] == level)
+            grower.can_split(top) & (top["rows"] > _task_rows(data)) & (top["level"] == level)
             for grower, top in zip(growers, tops, strict=True)
         ]
         if not any(map(np.any, heavy)):
@@ -289,7 +305,7 @@ def _assign_tasks(
     """Share the light nodes evenly among tasks. Returns their number, and per tree each node's task or -1."""
     loads = np.concatenate([
         # A light root is always sent, since only its rows can give it a value.
-        top["rows"] * ((grower.can_split(top) | (len(top) == 1)) & (top["rows"] <= TASK_ROWS))
+        top["rows"] * ((grower.can_split(top) | (len(top) == 1)) & (top["rows"] <= _task_rows(data)))
         for grower, top in zip(growers, tops, strict=True)
     ]).astype(float)
     # A task gets each row only once, so where the rows are few it can take on more draws without growing.

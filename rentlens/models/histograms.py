@@ -38,18 +38,22 @@ def tally_node(
     codes: Columns, bins: Bins, node: int, features: np.ndarray, rows: np.ndarray, weights: np.ndarray, sums: np.ndarray
 ) -> Histogram:
     """The histogram of one node with many ``rows`` on its ascending ``features``, of which it holds one at a time."""
-    amounts = np.stack([weights + _ONE_ROW, sums])
-    cells, totals = [np.zeros(1, int)], [amounts.sum(axis=1, keepdims=True)]
-    for feature in features[bins.sizes[features] > 0].tolist():
-        values, first, size = codes.of(rows, feature), int(bins.first_cell[feature]) + 1, int(bins.sizes[feature])
-        cells.append(np.arange(first, first + size))
+    features = features[bins.sizes[features] > 0]
+    sizes = np.append(1, bins.sizes[features])
+    ends = np.cumsum(sizes)
+    # One complex addition counts a row and sums its label.
+    amounts, totals = np.column_stack([weights + _ONE_ROW, sums]).view(complex).ravel(), np.zeros(ends[-1], complex)
+    # A feature's code 0 lands in the counter before its own, so features go last to first and clear theirs.
+    for feature, size, end in np.column_stack([features, sizes[1:], ends[1:]])[::-1].tolist():
+        values, totals[end - 1] = codes.of(rows, feature), 0
         if size == 1:
-            totals.append(amounts.dot(values.astype(float))[:, None])
+            totals[end - 1] = np.add.reduce(amounts.compress(values > 0))
         else:
-            totals.append([np.bincount(values, amount, size + 1)[1:] for amount in amounts])
-    counts, sums = np.concatenate(totals, axis=1)
-    occupied = np.flatnonzero(counts > 0)
-    return _unpacked(node * bins.cells + np.concatenate(cells)[occupied], counts[occupied], sums[occupied])
+            np.add.at(totals[end - size - 1 : end], values.astype(np.intp), amounts)
+    totals[0] = amounts.sum()
+    cells = np.arange(len(totals)) + np.repeat(np.append(0, bins.first_cell[features] + 1) - ends + sizes, sizes)
+    occupied = np.flatnonzero(totals.real > 0)
+    return _unpacked(node * bins.cells + cells[occupied], totals.real[occupied], totals.imag[occupied])
 
 
 def tally_nodes(
