@@ -38,3 +38,21 @@ def test_slices_and_chunks_of_packed_rows_unpack():
     packed = pack_rows(matrix)
     np.testing.assert_array_equal(unpack_rows(packed[4:9], np.uint8), matrix[4:9])
     np.testing.assert_array_equal(unpack_rows(pa.chunked_array([packed[1:4], packed[4:]]), np.uint8), matrix[1:])
+
+
+def test_forests_that_grow_together_share_their_shuffled_rows(spark, monkeypatch):
+    features = np.random.default_rng(6).integers(0, 30, (4000, 3)).astype(float)
+    data, dealt, deal_rows = BinnedRows.of(matrix_rows(spark, features, features.sum(axis=1))), [], forest._deal_rows
+
+    def count_and_deal(*arguments):
+        dealt.append(deal_rows(*arguments).count())
+        return deal_rows(*arguments)
+
+    monkeypatch.setattr(forest, "_deal_rows", count_and_deal)
+    monkeypatch.setattr(forest, "TASK_ROWS", 400)
+    monkeypatch.setattr(forest, "DRAWS_PER_TASK", 650)
+    family = [(forest.ForestSettings(trees=1, max_depth=6, min_leaf=leaf), NO_FOLD) for leaf in (1, 2, 3, 4)]
+    for forests in (family[:1], family):
+        forest.fit_forests(data, forests)
+    alone, together = dealt
+    assert together < 0.6 * len(family) * alone
