@@ -15,6 +15,7 @@ from rentlens.operators.batches import to_numpy
 # A matrix up to this wide is spelled out inside tasks, which is faster to index.
 WIDEST_DENSE = 512
 _ROWS_TURNED_AT_ONCE = 256
+_ROWS_FLAGGED_AT_ONCE = 1024
 DENSE = (
     "concat(features.numbers, transform(array_repeat(0, features.indicators),"
     " (zero, place) -> double(array_contains(features.active, place))))"
@@ -89,10 +90,14 @@ class Columns:
 def matrix_of(numbers: np.ndarray, active: np.ndarray, indicators: int) -> Matrix:
     """One row of all features per row of ``numbers`` and ``active``."""
     if numbers.shape[1] + indicators > WIDEST_DENSE:
-        return SparseMatrix(numbers, active, indicators)
-    flags = np.zeros((len(numbers), indicators + 1), bool)
-    np.put_along_axis(flags, active, 1, axis=1)
-    return np.hstack([numbers, flags[:, :-1]])
+        return SparseMatrix(numbers, active.astype(np.int32), indicators)
+    matrix = np.zeros((len(numbers), numbers.shape[1] + indicators), numbers.dtype)
+    matrix[:, : numbers.shape[1]] = numbers
+    for first in range(0, len(matrix), _ROWS_FLAGGED_AT_ONCE):
+        some, places = (values[first : first + _ROWS_FLAGGED_AT_ONCE] for values in (matrix, active))
+        flags = np.arange(numbers.shape[1], some.size + numbers.shape[1], matrix.shape[1])[:, None] + places
+        some.ravel()[flags[places >= 0]] = 1
+    return matrix
 
 
 def to_matrix(column: pa.Array) -> Matrix:

@@ -98,7 +98,7 @@ class Block:
     def __init__(self, rows: pa.RecordBatch | pa.Table | np.ndarray, bins: Bins, by_column: bool = False):
         records = rows if isinstance(rows, np.ndarray) else bins.records(rows)
         self.keys, self.folds, self.labels = (records[name].copy() for name in ("key", "fold", "label"))
-        codes = matrix_of(records["codes"], records["active"].astype(np.int32), bins.indicators)
+        codes = matrix_of(records["codes"], records["active"], bins.indicators)
         self.codes = Columns(codes) if by_column else codes
 
 

@@ -379,6 +379,8 @@ def _in_packets(dealt: DataFrame) -> DataFrame:
 
 def _opened(packets: pa.Table, record_type: np.dtype) -> np.ndarray:
     """The records of all packets."""
-    counted = zip(packets["packet"], packets["rows"].to_pylist(), strict=True)
-    parts = [decompress_records(packet.as_buffer(), rows, record_type).view(np.uint8) for packet, rows in counted]
-    return np.concatenate(parts).view(record_type)
+    counts = packets["rows"].to_pylist()
+    records = np.empty(sum(counts), record_type)
+    for packet, own in zip(packets["packet"], np.split(records, np.cumsum(counts)[:-1]), strict=True):
+        own.view(np.uint8)[:] = decompress_records(packet.as_buffer(), len(own), record_type).view(np.uint8)
+    return records
