@@ -8,7 +8,7 @@ from rentlens.features.step import Step
 from rentlens.functions.geo import cartesian_miles, chord_miles, great_circle_miles, is_on_earth
 from rentlens.operators.frames import aggregate, conform, derive, project
 from rentlens.operators.joins import size_bound, sized_join
-from rentlens.operators.neighbors import weight_within
+from rentlens.operators.neighbors import counting_tiles, weight_within
 from rentlens.operators.tiles import Tiling
 from rentlens.storage import materialize_columns
 
@@ -55,7 +55,7 @@ class NeighborCounts(Step):
 
     @classmethod
     def learn(cls, records: DataFrame) -> "NeighborCounts":
-        return cls(Tiling.build(_sites(records), ("x", "y", "z")))
+        return cls(counting_tiles(_sites(records), ("x", "y", "z")))
 
     def for_new_rows(self) -> "NeighborCounts":
         return replace(self, rows_are_stored=False)

@@ -1,6 +1,8 @@
 """Exact radius counts and nearest-neighbor joins on a tiling."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,26 @@ from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.partitions import task_count
 from rentlens.operators.ranking import top_per_group
 from rentlens.operators.tiles import TILE_POINTS, Tiling, root_region
+from rentlens.storage import materialize_columns
 
 # A task finds, or ranks, about this many pairs of a probe and a near point at most.
 MOST_TASK_PAIRS = 2_000_000
 # Probes whose distances are computed at once: few enough for the matrix to stay in the processor's cache.
 _PROBE_STEP = 32
+# Tiles for counting grow by their usual size with every so many points, up to the limit.
+POINTS_PER_TILE_SCALE = 32_768
+MOST_TILE_SCALE = 64
+# Inside a tile, about this many pairs of a circle and a strip or point are worked on at once.
+_PAIRS_AT_ONCE = 1 << 13
+
+
+def counting_tiles(points: DataFrame, axes: Sequence[str]) -> Tiling:
+    """A tiling for ``weight_within``.
+
+    A circle is shuffled to every tile on its rim, and denser points make smaller tiles. So more points get fuller ones.
+    """
+    points = materialize_columns(points)
+    return Tiling.build(points, axes, scale=min(1 + points.count() // POINTS_PER_TILE_SCALE, MOST_TILE_SCALE))
 
 
 def weight_within(tiling: Tiling, probes: DataFrame, keys: Sequence[str], radii: Mapping[str, float]) -> DataFrame:
@@ -27,11 +44,8 @@ def weight_within(tiling: Tiling, probes: DataFrame, keys: Sequence[str], radii:
     axes, kept = list(tiling.axes), [*keys, "radius"]
 
     def count_in_tile(circles: pa.Table, points: pa.Table) -> pa.Table:
-        weights = to_numpy(points["weight"]).astype(float)
-        limits = np.square(to_numpy(circles["radius"]))[:, None]
-        counts = np.zeros(len(circles), np.int64)
-        for some, squares in _squared_distances(circles, points, axes):
-            counts[some] = np.less(squares, limits[some], out=squares) @ weights
+        centers, places = (np.stack([to_numpy(side[axis]) for axis in axes]) for side in (circles, points))
+        counts = _enclosed_weights(centers, to_numpy(circles["radius"]), places, to_numpy(points["weight"]))
         return circles.select(kept).append_column("enclosed", pa.array(counts))
 
     circles = derive(probes, region=root_region(), radius=f"explode({literal(list(radii.values()))})")
@@ -84,6 +98,65 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, group: str, axes: Se
     return top_per_group(pairs.repartition(tasks, "probe_id"), ["probe_id"], ["distance", "point_id"], count)
 
 
+def _enclosed_weights(centers: np.ndarray, radii: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of the points strictly inside each circle. ``centers`` and ``points`` have a row for each axis.
+
+    The points are sorted into a grid in the plane that fits them best. In each strip of the grid, a running sum
+    gives the weight of the cells wholly inside a circle, and only the points of the cells on its rim are measured.
+    """
+    totals = np.zeros(len(radii), np.int64)
+    if not (len(weights) and len(radii)):
+        return totals
+    middle = points.mean(axis=1, keepdims=True)
+    widest_first = np.linalg.eigh((points - middle) @ (points - middle).T).eigenvectors.T[::-1]
+    turned, probes = (np.pad(widest_first @ (each - middle), ((0, 1), (0, 0))) for each in (points, centers))
+    # The margin leaves whatever rounding could affect to the exact comparison.
+    margin = 1e-9 * max(np.abs(points).max(), np.abs(centers).max(), radii.max(), 1)
+    thickness, heights = np.linalg.norm(turned[2:], axis=0).max(), np.linalg.norm(probes[2:], axis=0)
+    inner = np.square((radii - margin).clip(0)) - np.square(heights + thickness)
+    outer = np.square(radii + margin) - np.square((heights - thickness).clip(0))
+
+    strips = 2 * math.isqrt(len(weights))
+    length, corner = 4 * strips, turned[:2].min(axis=1, keepdims=True)
+    cell_size = (np.ptp(turned[:2], axis=1) + margin) / (length, strips)
+    along, across = ((turned[:2] - corner) / cell_size[:, None]).astype(np.intp)
+    cells = across * length + along
+    order, firsts = np.argsort(cells), np.append(0, np.cumsum(np.bincount(cells, minlength=strips * length)))
+    points, weights = points.take(order, axis=1), weights[order]
+    running, (along, across) = np.append(0, np.cumsum(weights)), (probes[:2] - corner) / cell_size[:, None]
+
+    reach = np.sqrt(outer.clip(0)) / cell_size[1]
+    lowest, beyond = ((across + shift).clip(0, strips).astype(np.intp) for shift in (-reach, reach + 1))
+    for circle, strip in _spelled_out(lowest, beyond):
+        gap, center = np.abs(strip + 0.5 - across[circle]), along[circle]
+        widest, narrowest = (
+            np.sqrt((squares[circle] - np.square(distance * cell_size[1])).clip(0)) / cell_size[0]
+            for squares, distance in ((outer, (gap - 0.5).clip(0)), (inner, gap + 0.5))
+        )
+        start, inside, outside, stop = (
+            firsts[strip * length + (center + shift).clip(0, length).astype(np.intp)]
+            for shift in (-widest, 1 - narrowest, narrowest, widest + 1)
+        )
+        outside = np.maximum(inside, outside)
+        found = running[outside] - running[inside]
+        for piece, point in (pairs for rim in ((start, inside), (outside, stop)) for pairs in _spelled_out(*rim)):
+            owner = circle[piece]
+            squares = sum(np.square(ours[owner] - theirs[point]) for ours, theirs in zip(centers, points, strict=True))
+            np.add.at(found, piece, weights[point] * (squares < np.square(radii[owner])))
+        np.add.at(totals, circle, found)
+    return totals
+
+
+def _spelled_out(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few ranges at a time: for every number in them, the place of its range and the number itself."""
+    lengths = stops - starts
+    before = np.cumsum(lengths) - lengths
+    for first, stop in pairwise([*np.flatnonzero(np.diff(before // _PAIRS_AT_ONCE, prepend=-1)), len(starts)]):
+        places = np.repeat(np.arange(first, stop), lengths[first:stop])
+        shifts = np.repeat(starts[first:stop] - before[first:stop] + before[first], lengths[first:stop])
+        yield places, np.arange(len(places)) + shifts
+
+
 def _squared_distances(probes: pa.Table, points: pa.Table, axes: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:
     """A few probes at a time, their places and their squared Euclidean distances, with one column per point."""
     coordinates = [(to_numpy(probes[axis])[:, None], to_numpy(points[axis])) for axis in axes]

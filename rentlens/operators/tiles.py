@@ -31,15 +31,17 @@ PROBES_PER_GROUP = 2048
 class Tiling:
     """``points`` with the ``region`` (tile) of each, and level by level the ``regions`` that were cut.
 
-    A level's table has each region's ``parent``, its box, and the number and weight of its points.
+    A level's table has each region's ``parent``, its box, and the number and weight of its points. A tile has up to
+    ``scale`` times ``TILE_POINTS`` points, and meets about ``scale`` times ``PROBES_PER_GROUP`` probes at once.
     """
 
     axes: Sequence[str]
     points: DataFrame
     regions: Sequence[DataFrame]
+    scale: int = 1
 
     @classmethod
-    def build(cls, points: DataFrame, axes: Sequence[str], group: str = "''") -> "Tiling":
+    def build(cls, points: DataFrame, axes: Sequence[str], group: str = "''", scale: int = 1) -> "Tiling":
         """Tile ``points`` with a ``weight`` separately for each value of the text expression ``group``.
 
         Coordinates must be finite, and fewer than ``TILE_POINTS`` points may share one position.
@@ -47,13 +49,13 @@ class Tiling:
         open_points = materialize_columns(derive(points, parent="string(NULL)", region=root_region(group)))
         level = _describe_regions(open_points, axes)
         tiled, regions = [], []
-        while not (crowded := level.where(f"region_points > {TILE_POINTS}")).isEmpty():
-            divided = materialize_columns(_divide(open_points, crowded, axes))
+        while not (crowded := level.where(f"region_points > {scale * TILE_POINTS}")).isEmpty():
+            divided = materialize_columns(_divide(open_points, crowded, axes, scale * TILE_POINTS))
             tiled.append(divided.where("parent IS NULL"))
             open_points = divided.where("parent IS NOT NULL")
             level = _describe_regions(open_points, axes)
             regions.append(level.drop(*(f"{axis}_cuts" for axis in axes)))
-        return cls(list(axes), reduce(DataFrame.unionByName, [*tiled, open_points]).drop("parent"), regions)
+        return cls(list(axes), reduce(DataFrame.unionByName, [*tiled, open_points]).drop("parent"), regions, scale)
 
     @property
     def levels(self) -> int:
@@ -100,7 +102,8 @@ class Tiling:
 
         Spark sizes tasks by what they read, so give the number of ``tasks`` for a kernel that returns far more.
         """
-        loads = materialize_columns(aggregate(visits, ["region"], shards=f"int(ceil(count(*) / {PROBES_PER_GROUP}))"))
+        shards = f"int(ceil(count(*) / {self.scale * PROBES_PER_GROUP}))"
+        loads = materialize_columns(aggregate(visits, ["region"], shards=shards))
         probe_hash = f"hash({', '.join(visits.columns)})"
         sides = [
             derive(lookup_join(visits, loads, ["region"], "inner"), shard=f"pmod({probe_hash}, shards)"),
@@ -155,7 +158,7 @@ def _describe_regions(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     return materialize_columns(aggregate(points, ["parent", "region"], **figures))
 
 
-def _plan_cuts(crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
+def _plan_cuts(crowded: DataFrame, axes: Sequence[str], tile_points: int) -> DataFrame:
     """For each region, the ``_axis`` and ``_cuts`` of its slabs, and on every axis the fences that strays lie beyond.
 
     The core is the central three quarters on each axis. The fences stand as far outside it as it is wide.
@@ -167,7 +170,7 @@ def _plan_cuts(crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
         for slot, axis in enumerate(axes)
     )
     # A region that is only a little too full uses only some of the cuts, so that its tiles aren't tiny.
-    stride = f"greatest(1, {SLABS * TILE_POINTS // 2} DIV region_points)"
+    stride = f"greatest(1, {SLABS * tile_points // 2} DIV region_points)"
     return project(
         derive(crowded, widest=f"array_max({choices})"), "region",
         _axis="widest.axis",
@@ -178,12 +181,13 @@ def _plan_cuts(crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
-def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
+def _divide(points: DataFrame, crowded: DataFrame, axes: Sequence[str], tile_points: int) -> DataFrame:
     """Move the points of crowded regions into slabs. All others keep their region and get a null ``parent``."""
     strays = {f"{axis} NOT BETWEEN _{axis}_from AND _{axis}_to": SLABS + slot for slot, axis in enumerate(axes)}
     # Where a cut falls on the top value, that value gets a slab of its own, so that every division divides.
     slab = first_match(strays, "size(filter(_cuts, cut -> cut < _value OR (cut = _top AND cut = _value)))")
-    planned = derive(lookup_join(points, _plan_cuts(crowded, axes), ["region"]), _value=f"{array(axes)}[_axis]")
+    cuts = _plan_cuts(crowded, axes, tile_points)
+    planned = derive(lookup_join(points, cuts, ["region"]), _value=f"{array(axes)}[_axis]")
     return project(
         planned, *(name for name in points.columns if name not in ("parent", "region")),
         parent="IF(_cuts IS NULL, NULL, region)",
