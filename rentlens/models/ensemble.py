@@ -31,6 +31,8 @@ BUNDLE_BYTES = 64 << 20
 # model's bytes, so that reading costs each row the same however large the model is, but never more than the limit.
 BLOCK_SHARE = 1 / 16
 BLOCK_BYTES = 96 << 20
+# Every task reads all those files, so the number of tasks follows the cluster rather than the table.
+TASKS_PER_CORE = 2
 
 
 def tree_rows(model: int, trees: Iterable[tuple[int, np.ndarray]], width: int, graft: int = TOP) -> pa.RecordBatch:
@@ -111,8 +113,10 @@ class TreeEnsemble:
 
         The kernel gets ``fewest_bytes`` of inputs at once, as far as a task has so many.
         """
-        bundles = self.bundles()
-        block_bytes = 0 if self._is_small else min(int(BLOCK_SHARE * sum(self.sizes)), BLOCK_BYTES)
+        bundles, block_bytes = self.bundles(), 0
+        if not self._is_small:
+            block_bytes = min(int(BLOCK_SHARE * sum(self.sizes)), BLOCK_BYTES)
+            frame = frame.coalesce(TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
 
         def sum_block(block: pa.Array) -> pa.Array:
             columns = list(map(to_matrix, block.flatten()))
