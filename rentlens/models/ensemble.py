@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from rentlens.features.vectors import Matrix, to_matrix
 from rentlens.functions.numeric import clip
 from rentlens.functions.sql import literal
-from rentlens.models.trees import NODE, grafted, outputs
-from rentlens.operators.batches import in_blocks, to_arrays
+from rentlens.models.trees import NODE, Tree, grafted, outputs
+from rentlens.operators.batches import compress_records, decompress_records, in_blocks, to_arrays
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.ranking import over
 from rentlens.storage import new_folder
 
-Trees = Mapping[int, np.ndarray]
+Trees = Mapping[int, Tree]
 # A row holds a part of a tree: its top, or the subtree that takes the place of the top's leaf ``graft``.
 # ``gains`` has what the part's splits gain from each feature.
 TREE_SCHEMA = "model bigint, tree bigint, graft bigint, size bigint, nodes binary, gains array<double>"
@@ -33,6 +33,9 @@ BLOCK_SHARE = 1 / 16
 BLOCK_BYTES = 96 << 20
 # Every task reads all those files, so the number of tasks follows the cluster rather than the table.
 TASKS_PER_CORE = 2
+# The fields that it takes to apply a tree. The files hold each as one array, which tasks use where it lies.
+_APPLIED = ("feature", "level", "left", "threshold", "value", "rows")
+_APPLIED_SCHEMA = ", ".join(["tree bigint", *(f"`{name}` binary" for name in _APPLIED)])
 
 
 def tree_rows(model: int, trees: Iterable[tuple[int, np.ndarray]], width: int, graft: int = TOP) -> pa.RecordBatch:
@@ -157,15 +160,44 @@ class TreeEnsemble:
         spark = self.trees.sparkSession
         folder = new_folder(spark, "trees")
         firsts, bundles = np.unique(2 * (np.cumsum(self.sizes) - self.sizes) // BUNDLE_BYTES, return_inverse=True)
-        parts = project(self.trees, "tree", "graft", "nodes")
-        parts.repartitionById(len(firsts), F.expr(f"int({literal(bundles.tolist())}[tree])")).write.parquet(folder)
-        return sorted(spark.read.schema(parts.schema).parquet(folder).inputFiles())
+        parts = project(self.trees, "tree", "graft", "size", "nodes", bundle=f"int({literal(bundles.tolist())}[tree])")
+        dealt = parts.mapInArrow(_compress_parts, parts.schema).repartitionById(len(firsts), "bundle")
+        dealt.groupBy("bundle").applyInArrow(_lay_out, _APPLIED_SCHEMA).write.parquet(folder, compression="zstd")
+        return sorted(spark.read.schema(_APPLIED_SCHEMA).parquet(folder).inputFiles())
+
+
+def _compress_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts with compressed ``nodes``, in which only the ``_APPLIED`` fields are left."""
+
+    def compressed(stored: pa.Scalar) -> bytes:
+        nodes = np.frombuffer(bytearray(stored.as_buffer()), NODE)
+        nodes["gain"] = nodes["tag"] = 0
+        return compress_records(nodes)
+
+    for batch in batches:
+        packets = pa.array(map(compressed, batch["nodes"]), batch["nodes"].type)
+        yield batch.set_column(batch.schema.get_field_index("nodes"), "nodes", packets)
+
+
+def _lay_out(parts: pa.Table) -> pa.Table:
+    """The whole trees of a bundle's compressed parts, as rows of ``_APPLIED_SCHEMA``."""
+    opened = [
+        decompress_records(packet.as_buffer(), size // NODE.itemsize, NODE).tobytes()
+        for packet, size in zip(parts["nodes"], parts["size"].to_pylist(), strict=True)
+    ]
+    trees = whole_trees(parts.select(["tree", "graft"]).append_column("nodes", pa.array(opened)))
+    fields = {name: [tree[name].copy().tobytes() for tree in trees.values()] for name in _APPLIED}
+    return pa.table({"tree": list(trees), **fields})
 
 
 def _read_bundle(uri: str) -> Trees:
     system, path = FileSystem.from_uri(uri)
     with pq.ParquetFile(path, filesystem=system) as file:
-        return whole_trees(file.read(use_threads=False))
+        table = file.read(use_threads=False)
+    return {
+        number: {name: np.frombuffer(table[name][row].as_buffer(), NODE[name]) for name in _APPLIED}
+        for row, number in enumerate(table["tree"].to_pylist())
+    }
 
 
 def _output_moments(trees: Trees, features: Matrix) -> np.ndarray:

@@ -16,6 +16,8 @@ NODE = np.dtype([
     ("feature", "<i4"), ("level", "<i4"), ("left", "<i4"), ("threshold", "<f4"),
     ("value", "<f4"), ("rows", "<f4"), ("gain", "<f4"), ("tag", "<u4"),
 ])
+# To be applied, a tree may also be given as one array for each field.
+Tree = np.ndarray | Mapping[str, np.ndarray]
 # Rows that go down a tree together: few enough to stay in the processor's cache.
 _ROWS_AT_ONCE = 4096
 
@@ -82,13 +84,13 @@ def decoded(tree: np.ndarray, bins: Bins) -> np.ndarray:
     return result
 
 
-def routing(tree: np.ndarray) -> Routing:
+def routing(tree: Tree) -> Routing:
     """The tree's tests in the types that NumPy indexes and compares fastest."""
     feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
     return Routing(feature, tree["threshold"].astype(float), left, int(tree["level"].max()))
 
 
-def leaves_of(tree: np.ndarray, matrix: Matrix, rows: np.ndarray | None = None) -> np.ndarray:
+def leaves_of(tree: Tree, matrix: Matrix, rows: np.ndarray | None = None) -> np.ndarray:
     """The leaf that each row of the matrix, or each of the given ``rows``, ends in."""
     feature, threshold, left, depth = routing(tree)
     row_starts = (np.arange(len(matrix)) if rows is None else rows) * matrix.shape[1]
@@ -120,12 +122,12 @@ def rows_by_leaf(
                 waiting[child] = inside.compress(goes_there)
 
 
-def outputs(tree: np.ndarray, matrix: Matrix, rows: np.ndarray | None = None) -> np.ndarray:
+def outputs(tree: Tree, matrix: Matrix, rows: np.ndarray | None = None) -> np.ndarray:
     """The tree's prediction for each row of the matrix, or each of the given ``rows``."""
     return tree["value"][leaves_of(tree, matrix, rows)].astype(float)
 
 
-def pruned_outputs(tree: np.ndarray, matrix: Matrix, limits: Sequence[tuple[int, int]]) -> np.ndarray:
+def pruned_outputs(tree: Tree, matrix: Matrix, limits: Sequence[tuple[int, int]]) -> np.ndarray:
     """The ``outputs`` of the tree as it would have grown under each stricter pair of a depth and the rows to split.
 
     Rows go down the whole tree once; every pair of limits only ends their paths earlier.

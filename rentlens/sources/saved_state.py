@@ -33,7 +33,8 @@ def save_state(spark: SparkSession, state: Any, folder: str) -> None:
         return {"date": value.isoformat()} if isinstance(value, date) else value
 
     document = encode(state)
-    run_together(spark, *(partial(table.write.parquet, f"{folder}/table-{n}") for n, table in enumerate(tables)))
+    writers = (table.write.option("compression", "zstd") for table in tables)
+    run_together(spark, *(partial(writer.parquet, f"{folder}/table-{n}") for n, writer in enumerate(writers)))
     write_json(spark, f"{folder}/state.json", document)
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.fs import FileSystem
 
 from rentlens.features import vectors
 from rentlens.models import ensemble
@@ -35,3 +36,12 @@ def test_more_partitions_do_not_read_the_model_more_often(spark, large_model):
     summed = large_model.sum_over_trees(rows, count_trees, "features")
     assert [row.sums for row in summed.collect()] == [[4]] * 50 * cores
     assert read.value <= 2 * cores * 4
+
+
+def test_the_files_for_scoring_hold_the_same_trees_in_a_quarter_of_their_bytes(large_model):
+    stored = sum(system.get_file_info(path).size for system, path in map(FileSystem.from_uri, large_model._files))
+    assert stored < sum(large_model.sizes) / 4
+    found = {number: tree for trees in large_model.bundles()() for number, tree in trees.items()}
+    for number, tree in ensemble.whole_trees(large_model.trees.toArrow()).items():
+        for name in ("feature", "level", "left", "threshold", "value", "rows"):
+            np.testing.assert_array_equal(found[number][name], tree[name])
