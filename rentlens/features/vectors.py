@@ -41,7 +41,7 @@ class SparseMatrix:
 
     def __init__(self, numbers: np.ndarray, active: np.ndarray, indicators: int):
         self._first_indicator, self._values = numbers.shape[1], np.hstack([numbers, active])
-        self.shape = len(numbers), self._first_indicator + indicators
+        self.shape, self.dtype = (len(numbers), self._first_indicator + indicators), self._values.dtype
         # Where each feature is stored. An indicator that no row has may be sought in any label column.
         self._columns = np.minimum(np.arange(self.shape[1]), self._first_indicator)
         rows, labels = np.nonzero(active >= 0)
@@ -100,8 +100,22 @@ def matrix_of(numbers: np.ndarray, active: np.ndarray, indicators: int) -> Matri
 
 
 def to_matrix(column: pa.Array) -> Matrix:
-    """Like ``to_numpy``, but also for a column of ``features``."""
+    """Like ``to_numpy``, but also for a column of ``features``, which is then fit only for the tests of trees."""
     if not pa.types.is_struct(column.type):
         return to_numpy(column)
     numbers, active, indicators = map(to_numpy, column.flatten())
-    return matrix_of(numbers, active, int(indicators[0]))
+    return matrix_of(rounded_up(numbers), active, int(indicators[0]))
+
+
+def rounded_up(values: np.ndarray) -> np.ndarray:
+    """The least 32-bit numbers that are not below the values, and so exceed the same 32-bit thresholds."""
+    rounded = np.empty(values.shape, np.float32)
+    for first in range(0, len(values), _ROWS_TURNED_AT_ONCE):
+        some = slice(first, first + _ROWS_TURNED_AT_ONCE)
+        with np.errstate(over="ignore"):
+            nearest = values[some].astype(np.float32)
+        # The next higher number has the next bit pattern, or the one before if it is negative.
+        bits = nearest.view(np.int32)
+        bits += (nearest < values[some]) * (bits >> 31 | 1)
+        rounded[some] = nearest
+    return rounded

@@ -8,6 +8,7 @@ from pyarrow.fs import FileSystem
 from rentlens.features import vectors
 from rentlens.models import ensemble
 from rentlens.models.trees import leaves
+from rentlens.operators.batches import to_arrays
 from rentlens.operators.frames import derive
 
 
@@ -45,3 +46,14 @@ def test_the_files_for_scoring_hold_the_same_trees_in_a_quarter_of_their_bytes(l
     for number, tree in ensemble.whole_trees(large_model.trees.toArrow()).items():
         for name in ("feature", "level", "left", "threshold", "value", "rows"):
             np.testing.assert_array_equal(found[number][name], tree[name])
+
+
+def test_rows_take_four_bytes_a_feature_and_pass_the_same_thresholds():
+    largest = np.finfo(np.float32).max
+    thresholds = np.float32([-largest, -0.1, -1e-45, 0, 1e-45, 0.1, 42.3601, largest, np.inf])
+    near = [np.nextafter(thresholds.astype(float), towards) for towards in (-np.inf, thresholds, np.inf)]
+    values = np.append(near, [-1e300, 1e300, np.nan])[:, None]
+    columns = [to_arrays(values), to_arrays(np.full(values.shape, -1)), pa.array([0] * len(values))]
+    matrix = vectors.to_matrix(pa.StructArray.from_arrays(columns, ["numbers", "active", "indicators"]))
+    assert matrix.nbytes == 4 * values.size
+    np.testing.assert_array_equal(matrix > thresholds, values > thresholds)
