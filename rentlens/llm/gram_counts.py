@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rentlens.llm.steps import stored
 from rentlens.llm.texts import in_slices
 from rentlens.llm.vocabulary import BEGIN, GramCoding, Vocabulary, gram_ends, grams_at
-from rentlens.operators.batches import in_blocks
+from rentlens.operators.batches import in_blocks, releases_memory
 from rentlens.operators.frames import aggregate, derive
 
 TOKENS_PER_SHARD = 1_000_000
@@ -78,6 +78,7 @@ def _tally(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int,
     shared = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     coding, first_rare = vocabulary.coding, 1 << FREQUENT_ID_BITS
 
+    @releases_memory
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(*shared.value)
         for batch in in_slices(batches):
@@ -87,6 +88,7 @@ def _tally(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int,
             is_spread = (grams[1:] < first_rare).all(axis=0)
             yield pa.record_batch({"gram": coding.pack(grams), "seen": seen, "is_spread": is_spread})
 
+    @releases_memory
     def tally_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, seen = np.empty((order, 0), np.min_scalar_type(-1 << coding.id_bits)), np.empty(0, np.int64)
         for block in in_blocks((batch.to_struct_array() for batch in batches), _MERGE_BYTES):

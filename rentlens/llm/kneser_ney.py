@@ -29,7 +29,7 @@ from rentlens.llm.vocabulary import (
     BEGIN, END, FIRST_SHAPE, RARE_SHAPE, GramCoding, Vocabulary, frequency_cutoff, gram_ends, grams_at,
     learn_vocabulary, with_unlisted_words,
 )
-from rentlens.operators.batches import to_numpy
+from rentlens.operators.batches import releases_memory, to_numpy
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.storage import materialize_columns
 
@@ -92,6 +92,7 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, common_grams: int = C
     shared_words = context.broadcast((tuple(model.vocabulary), _word_weights(model)))
 
     @F.arrow_udf(from_arrow_schema(_COUNTED))
+    @releases_memory
     def describe(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary, word_weights = Vocabulary(*shared_words.value[0]), shared_words.value[1]
         for batch in in_slices(pa.record_batch(list(pair), ["text", "unlisted"]) for pair in columns):

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.llm.texts import clean_text, in_slices
 from rentlens.llm.tokens import shared_encoder
+from rentlens.operators.batches import releases_memory
 from rentlens.storage import new_folder
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -99,6 +100,7 @@ def pack_documents(docs: DataFrame, layout: Layout = Layout(), tokenizer_path: s
             for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
                 yield Piece(doc_id, 0, len(own), own)
 
+    @releases_memory
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = best_fit(read_pieces(batches), layout, layout.open_windows)
         return _sequence_batches(windows, layout, series=2 * TaskContext.get().partitionId())

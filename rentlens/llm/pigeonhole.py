@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.texts import find_sorted
+from rentlens.operators.batches import releases_memory
 
 BITS = 64
 LISTED_BUCKETS = 100_000
@@ -67,6 +68,7 @@ def near_pairs(fingerprints: DataFrame, distance: int, part_count: int | None =
             for number, part in enumerate(map(Part._make, shared.value)):
                 yield from _bucket_rows(values[part.ring_cost(values, 0) <= whole_cost], number, part, 0)
 
+    @releases_memory
     def list_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = list(map(Part._make, shared.value))
         for values in (batch["node"].to_numpy() for batch in batches):
@@ -157,6 +159,7 @@ def _ball_size(width: int, radius: int) -> int:
 def _bit_correlations(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
     """The number of fingerprints and the correlations between their bits."""
 
+    @releases_memory
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = np.zeros((BITS + 1, BITS + 1))
         for batch in batches:

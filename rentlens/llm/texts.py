@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentlens.operators.batches import releases_memory
+
 SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 600_000
 ASCII_SPACES = b" \t\n\v\f\r"
@@ -48,6 +50,7 @@ def annotate(docs: DataFrame, describe: Callable[[Iterator[pa.Array]], Iterator[
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
+    @releases_memory
     def describe_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = in_slices(pa.record_batch({"text": column}) for column in columns)
         for found in describe(batch["text"] for batch in batches):

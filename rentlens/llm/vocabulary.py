@@ -24,7 +24,7 @@ from rentlens.llm.bloom import build_filter, may_contain
 from rentlens.llm.texts import (
     clean_text, distinct_pairs, find_sorted, in_slices, owners_of, ranges, split_words, strings_of, utf8_bytes,
 )
-from rentlens.operators.batches import to_numpy
+from rentlens.operators.batches import releases_memory, to_numpy
 from rentlens.operators.frames import aggregate, derive, project, totals
 from rentlens.operators.hashing import scramble
 from rentlens.operators.joins import lookup_join
@@ -158,6 +158,7 @@ def learn_vocabulary(
     the same wherever that line is drawn.
     """
 
+    @releases_memory
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words, counts = split_words(batch["text"]).values.value_counts().flatten()
@@ -189,6 +190,7 @@ def with_unlisted_words(docs: DataFrame, vocabulary: Vocabulary, unlisted_words:
         return derive(docs, unlisted="CAST(NULL AS array<struct<word: bigint, id: bigint>>)")
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.words, build_filter(unlisted_words.select("word"))))
 
+    @releases_memory
     def list_open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, unlisted_filter = shared.value
         for batch in in_slices(batches):
