@@ -1,18 +1,20 @@
 """Filling missing measures, flagging what was filled, and dropping columns that are too empty to fill."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentlens.columns import SEED
 from rentlens.features.step import Step
 from rentlens.functions.sql import literal
-from rentlens.operators.frames import as_doubles, derive, melt, present, project
+from rentlens.operators.frames import aggregate, as_doubles, derive, melt, present, project
 from rentlens.operators.joins import ROW_BYTES, sized_join
 from rentlens.operators.profile import null_counts
 from rentlens.operators.quantiles import column_quantiles
-from rentlens.operators.ranking import with_rank
+from rentlens.operators.ranking import with_running_total
 from rentlens.operators.sampling import random_key
 from rentlens.session import run_together
 from rentlens.storage import materialize_columns
@@ -58,12 +60,13 @@ class ConstantFill(Step):
 class DonorFill(Step):
     """A random observed train value for each missing one, which keeps the shape of a skewed distribution.
 
-    ``donors`` has every observed ``value`` of each column ``name`` under a ``rank`` from 1 to ``observed``, and a
-    row joins the rank that it draws.
+    A row draws a rank among the ``observed`` values of a column ``name``. ``donors`` has each ``distinct`` value once,
+    with its ``copies`` and their ``running_total``, so repeated values don't make it too large to broadcast.
     """
 
     donors: DataFrame | None
     observed: Mapping[str, int]
+    distinct: Mapping[str, int]
     flagged: Sequence[str]
     draw_by: Sequence[str]
     seed: int
@@ -74,15 +77,17 @@ class DonorFill(Step):
     ) -> "DonorFill":
         columns = present(train, columns)
         if not columns:
-            return cls(None, {}, [], [key], seed)
-        values = melt(train, [key], as_doubles(columns), "name", "value").where("value IS NOT NULL")
+            return cls(None, {}, {}, [], [key], seed)
+        values = melt(train, [], as_doubles(columns), "name", "value").where("value IS NOT NULL")
+        counted = aggregate(values, ["name", "value"], copies="count(*)")
         (rows, nulls), donors = run_together(
             train.sparkSession,
             lambda: null_counts(train, columns),
-            lambda: materialize_columns(project(with_rank(values, ["name"], ["value", key]), "name", "rank", "value")),
+            lambda: materialize_columns(with_running_total(counted, ["name"], ["value"], "copies")),
         )
         observed = {name: rows - nulls[name] for name in columns if nulls[name] < rows}
-        return cls(donors, observed, _often_missing(columns, rows, nulls), [key], seed)
+        distinct = dict(donors.groupBy("name").count().collect())
+        return cls(donors, observed, distinct, _often_missing(columns, rows, nulls), [key], seed)
 
     def for_new_rows(self) -> "DonorFill":
         """New rows draw by what they describe, so that the same question always gets the same answer."""
@@ -92,9 +97,17 @@ class DonorFill(Step):
         frame = derive(frame, **_missing_flags(self.flagged))
         for name, count in self.observed.items():
             draw = random_key(name, "0", *present(frame, self.draw_by), seed=self.seed)
-            donors = project(self.donors.where(f"name = {literal(name)}"), _rank="rank", _value="value")
-            drawn = sized_join(derive(frame, _rank=f"pmod({draw}, {count}) + 1"), donors, ["_rank"], count * ROW_BYTES)
-            frame = derive(drawn, **{name: f"coalesce({name}, _value)"}).drop("_rank", "_value")
+            # Ranks are joined in stretches, as many as there are values, so that a row meets two values on average.
+            stretch = math.ceil(count / self.distinct[name])
+            ranges = project(
+                self.donors.where(f"name = {literal(name)}"),
+                _value="value", _first="running_total - copies", _last="running_total - 1",
+            )
+            donors = derive(ranges, _stretch=f"explode(sequence(_first DIV {stretch}, _last DIV {stretch}))")
+            holds_rank = F.expr(f"_rank DIV {stretch} = _stretch AND _rank >= _first AND _rank <= _last")
+            size = min(count, 2 * self.distinct[name]) * ROW_BYTES
+            drawn = sized_join(derive(frame, _rank=f"pmod({draw}, {count})"), donors, holds_rank, size)
+            frame = derive(drawn, **{name: f"coalesce({name}, _value)"}).drop("_rank", *donors.columns)
         return frame
 
 

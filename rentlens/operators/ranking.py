@@ -53,5 +53,18 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return project(joined, *frame.columns, rank="_place + _offset", group_rows="group_rows")
 
 
+def with_running_total(frame: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Add ``running_total``: the sum of ``amount`` over each row and those before it in its group.
+
+    Groups are cut into slices as in ``with_rank``. Keys must not be null, and ``order`` must leave no ties.
+    """
+    sorting, in_slice = [_sort_column(term) for term in (*map(quoted, keys), *order)], [*keys, "_slice"]
+    placed = materialize(derive(frame.repartitionByRange(*sorting), _slice="spark_partition_id()"))
+    slices = aggregate(placed, in_slice, _amount=f"sum({amount})")
+    offsets = project(slices, *in_slice, _offset=f"sum(_amount) {over(keys, ['_slice'])} - _amount")
+    joined = lookup_join(placed, reusable(offsets), in_slice, "inner")
+    return project(joined, *frame.columns, running_total=f"_offset + sum({amount}) {over(in_slice, order)}")
+
+
 def _sort_column(term: str) -> Column:
     return F.expr(term.removesuffix(" DESC")).desc() if term.endswith(" DESC") else F.expr(term)
