@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,16 @@ def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(collected)
 
 
+def spelled_out(starts: np.ndarray, stops: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the numbers in some ranges, about so many ``at_once``: the place of each one's range, and the number."""
+    lengths = stops - starts
+    before = np.cumsum(lengths) - lengths
+    for first, stop in pairwise([*np.flatnonzero(np.diff(before // at_once, prepend=-1)), len(starts)]):
+        places = np.repeat(np.arange(first, stop), lengths[first:stop])
+        shifts = np.repeat(starts[first:stop] - before[first:stop] + before[first], lengths[first:stop])
+        yield places, np.arange(len(places)) + shifts
+
+
 def in_blocks(batches: Iterable[pa.Array], fewest_bytes: int) -> Iterator[pa.Array]:
     """The batches, joined until each but the last has ``fewest_bytes``."""
     waiting, size = [], 0

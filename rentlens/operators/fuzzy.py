@@ -1,24 +1,29 @@
 """An exact top-k similarity join between two sets of texts, in two passes.
 
-The first finds a floor under each query's k-th best score. Queries and texts are sorted together under each of their
+The first finds a floor under each query's k-th best score. Queries and texts are sorted together under some of their
 rotations, as in a permuterm index. A rotation that starts behind a typo leads with the longest unharmed stretch, so
 alike texts end up side by side. Each rotation of a query meets a fixed number of them (Hernández and Stolfo, 1995).
 
-The second scores every text that can reach the floor, going by its length, then by the characters that it shares with
-the query, then by their longest common subsequence. Characters are counted for all pairs of fitting lengths, so that
-step grows with queries times texts. It runs in cells of bounded size, which no street, however long, can crowd.
+The second scores every text that can reach the floor. Texts that differ only in their digits, like the addresses of a
+street, are ruled out together by their stem, the text without digits: by its length, then by the characters that it
+shares with the query, then by their longest common subsequence. The texts of the remaining stems are judged likewise.
+Characters are counted, as a matrix product, for all stems of fitting lengths, so that step grows with queries times
+stems. It runs in cells of bounded size, which no street, however long, can crowd.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.batches import to_numpy
+from rentlens.operators.batches import in_blocks, spelled_out, to_numpy
 from rentlens.operators.frames import aggregate, derive, project, totals
 from rentlens.operators.joins import ROW_BYTES, sized_join
 from rentlens.operators.partitions import task_count
@@ -30,15 +35,21 @@ CONTAINMENT_BONUS = 0.2
 # Rotations sort by their first characters, then by the text's length, which a score also depends on, then by the rest.
 LEADING_CHARACTERS = 5
 SORTED_CHARACTERS = 24
+# Rotations start at every word, and at one in so many pairs of characters: the same ones in all texts and queries.
+PAIRS_PER_ROTATION = 8
 # For each match that is wanted, so many of the most promising candidates are scored to find the floor.
 FINALISTS_PER_MATCH = 3
 MOST_TASK_ROTATIONS = 300_000
-MOST_CELL_TEXTS = 32_000
-MOST_CELL_QUERIES = 10_000
+MOST_CELL_TEXTS = 128_000
+MOST_CELL_QUERIES = 50_000
 # Characters that are equal modulo this number count as equal in the bounds, which can only raise those.
 _LETTERS = 128
 _WORD_BITS = 64
-_PAIRS_AT_ONCE = 1 << 15
+_BITS_PER_DIGIT = 6
+_PAIRS_AT_ONCE = 1 << 14
+_QUERIES_AT_ONCE = 512
+_STEMS_AT_ONCE = 2048
+_CONTENDER_BYTES = 8 << 20
 
 
 def matched_length(query: str, text: str) -> int:
@@ -93,11 +104,12 @@ def _floors(queries: DataFrame, texts: DataFrame, count: int, lowest_score: floa
 def _cells(floors: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of texts and of queries, such that each pair whose lengths allow the ``floor`` meets in one ``cell``.
 
-    Texts are cut into blocks by length, and queries into groups by hash. Rows of queries have no ``text_id``.
+    Texts are cut into blocks by their stems, and queries into groups by hash. Rows of queries have no ``text_id``.
     """
     blocks = task_count(texts.sparkSession, texts.count(), 1000, MOST_CELL_TEXTS)
     salts = max(1, math.ceil(floors.count() / MOST_CELL_QUERIES))
-    by_length = texts.repartitionByRange(blocks, F.length("text"), "text_id")
+    stem = F.translate("text", "0123456789", "")
+    by_length = texts.repartitionByRange(blocks, F.length(stem), stem, "text_id")
     placed = materialize(derive(by_length, block="spark_partition_id()"))
     spans = aggregate(placed, ["block"], shortest="min(length(text))", longest="max(length(text))")
     visits = derive(
@@ -118,90 +130,183 @@ def _best_in_cell(rows: pa.Table, count: int) -> pa.Table:
     """For each query in a cell, the ``count`` best of the cell's texts that reach its ``floor``."""
     is_text = to_numpy(rows["text_id"].is_valid())
     texts, queries = rows.filter(is_text).sort_by("text_id"), rows.filter(~is_text)
-    block, asked = _TextBlock(texts["text"].to_pylist()), queries.select(["text", "floor"]).to_pylist()
-    found = np.array(
-        [(number, *hit) for number, row in enumerate(asked) for hit in block.best(row["text"], row["floor"], count)],
-        [("query", int), ("text", int), ("score", float)],
-    )
+    block = _TextBlock(texts["text"].to_pylist())
+    hits = block.best_for_each(queries["text"].to_pylist(), to_numpy(queries["floor"]), count)
+    found = np.fromiter(hits, [("query", int), ("text", int), ("score", float)])
     pairs = texts.select(["text", "text_id"]).take(found["text"]).append_column("score", pa.array(found["score"]))
     return pairs.add_column(0, "query", queries["text"].take(found["query"]))
 
 
-class _TextBlock:
-    """Texts, each with a column in ``counts``, of all its letters, and a row in ``letters``, of its first ones."""
+class _Letters:
+    """Texts with their ``sizes``, and in ``rows`` their first letters, filled up with one that matches nothing."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: Sequence[str]):
         self.texts, self.sizes = texts, np.fromiter(map(len, texts), int, len(texts))
-        letters, owners = _letters("".join(texts)), np.repeat(np.arange(len(texts)), self.sizes)
-        counts = np.bincount(letters * len(texts) + owners, minlength=_LETTERS * len(texts))
-        self.counts = counts.reshape(_LETTERS, -1).astype(np.min_scalar_type(self.sizes.max()))
-        places = np.arange(len(letters)) - (np.cumsum(self.sizes) - self.sizes)[owners]
-        is_early = places < _WORD_BITS
-        self.letters = np.full((len(texts), min(self.sizes.max(), _WORD_BITS)), _LETTERS, np.uint8)
-        self.letters[owners[is_early], places[is_early]] = letters[is_early]
-        self.shortest, self.most = self.sizes.min(), self.counts.max(axis=1)
-
-    def best(self, query: str, floor: float, count: int) -> list[tuple[int, float]]:
-        """The places and scores of the ``count`` best texts that reach ``floor``, ties to the earlier text."""
-        places, bounds = self._contenders(query, floor)
-        order = np.argsort(-bounds, kind="stable")
-        # The heap starts with stand-ins that lie behind all texts, and so lose every tie.
-        leaders = [(floor, -len(self.texts))] * count
-        for place, bound in zip(places[order].tolist(), bounds[order].tolist(), strict=True):
-            if (bound, -place) < leaders[0]:
-                break
-            heapq.heappushpop(leaders, (match_score(query, self.texts[place]), -place))
-        return [(-negated, score) for score, negated in leaders if -negated < len(self.texts)]
-
-    def _contenders(self, query: str, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all texts that might reach ``floor``, and scores that they cannot exceed."""
-        ours, shared = _letters(query), np.zeros(len(self.texts), self.counts.dtype)
-        wanted = np.minimum(np.bincount(ours, minlength=_LETTERS), self.most)
-        for letter in np.flatnonzero(wanted).tolist():
-            for earlier in range(wanted[letter]):
-                shared += (self.counts[letter] > earlier).view(np.uint8)
-        # The shortest text needs the fewest characters, so one comparison rules most texts out without a score.
-        fewest = np.count_nonzero(_highest_scores(np.arange(len(query) + 1), len(query), self.shortest) < floor)
-        places = np.flatnonzero(shared >= int(fewest))
-        if not len(places):
-            return places, np.zeros(0)
-
-        masks = [0] * (_LETTERS + 1)
-        for bit, letter in enumerate(ours[:_WORD_BITS].tolist()):
-            masks[letter] |= 1 << bit
-        masks = np.array(masks, np.min_scalar_type(max(masks)))
-        unmatched, sizes = ~np.zeros(len(places), masks.dtype), self.sizes[places]
-        for matching in masks.take(np.ascontiguousarray(self.letters.take(places, axis=0).T), mode="clip"):
-            hits = unmatched & matching
+        self.rows = np.full((len(texts), min(self.sizes.max(initial=0), _WORD_BITS)), _LETTERS, np.uint8)
+        heads = _code_points([text[:_WORD_BITS] for text in texts])
+        self.rows[np.arange(self.rows.shape[1]) < self.sizes[:, None]] = heads % _LETTERS
+
+    @cached_property
+    def masks(self) -> np.ndarray:
+        """For each text and letter, a bit for each place that has it."""
+        masks = np.zeros((len(self.rows), _LETTERS + 1), np.min_scalar_type((1 << self.rows.shape[1]) - 1))
+        owners, places = np.nonzero(self.rows < _LETTERS)
+        bits = masks.dtype.type(1) << places.astype(masks.dtype)
+        np.add.at(masks.ravel(), owners * (_LETTERS + 1) + self.rows[owners, places], bits)
+        return masks
+
+    def most_matched(self, ours: np.ndarray, others: "_Letters", theirs: np.ndarray) -> np.ndarray:
+        """For pairs of a text and one of the ``others``, a length that no common subsequence exceeds.
+
+        The longest is found for all pairs at once, with a bit for each of our letters (Crochemore et al., 2001).
+        """
+        our_sizes, their_sizes, starts = self.sizes[ours], others.sizes[theirs], ours * (_LETTERS + 1)
+        unmatched = ~np.zeros(len(ours), self.masks.dtype)
+        for column in others.rows.take(theirs, axis=0).T[: their_sizes.max(initial=0)]:
+            hits = unmatched & self.masks.take(starts + column, mode="clip")
             unmatched = (unmatched + hits) | (unmatched - hits)
-        # Each character that the bits leave out might lengthen the subsequence by one.
-        left_out = np.maximum(sizes - _WORD_BITS, 0) + max(len(query) - _WORD_BITS, 0)
-        bounds = _highest_scores(np.minimum(np.bitwise_count(~unmatched) + left_out, shared[places]), len(query), sizes)
-        return places[bounds >= floor], bounds[bounds >= floor]
+        # Each character that the rows leave out might lengthen the subsequence by one.
+        left_out = np.maximum(our_sizes - _WORD_BITS, 0) + np.maximum(their_sizes - _WORD_BITS, 0)
+        return np.minimum(np.bitwise_count(~unmatched) + left_out, np.minimum(our_sizes, their_sizes))
 
 
-def _letters(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(int) % _LETTERS
+class _TextBlock:
+    """Texts by their distinct ``stems``. Those of a stem are the ``members`` from its place in ``firsts`` to the next.
 
+    Each of the ``runs`` is some stems of one length: the first, and which stems have a letter more than so many times.
+    """
+
+    def __init__(self, texts: list[str]):
+        stems, self.digits = _stems_and_digits(texts)
+        distinct = pc.unique(stems)
+        distinct = distinct.take(pc.sort_indices(pc.utf8_length(distinct)))
+        owners = to_numpy(pc.index_in(stems, distinct))
+        self.texts, self.whole, self.stems = texts, _Letters(texts), _Letters(distinct.to_pylist())
+        self.members, self.firsts = np.argsort(owners, kind="stable"), np.append(0, np.cumsum(np.bincount(owners)))
+        cuts = {*np.flatnonzero(np.diff(self.stems.sizes)) + 1, *range(0, len(distinct), _STEMS_AT_ONCE), len(distinct)}
+        self.runs = []
+        for first, stop in pairwise(sorted(cuts)):
+            counts = _letter_counts(self.stems.texts[first:stop], _LETTERS)
+            letters, times = np.nonzero(counts.max(axis=0)[:, None] > np.arange(counts.max()))
+            self.runs.append((first, letters, times, counts[:, letters] > times))
 
-def _highest_scores(matched: np.ndarray, query_size: int, text_sizes: np.ndarray) -> np.ndarray:
+    def best(self, query: str, floor: float, count: int) -> list[tuple[int, float]]:
+        """The places and scores of the ``count`` best texts that reach ``floor``, ties to the earlier text."""
+        return [(place, score) for _, place, score in self.best_for_each([query], np.array([floor], float), count)]
+
+    def best_for_each(self, queries: list[str], floors: np.ndarray, count: int) -> Iterator[tuple[int, int, float]]:
+        """The ``best`` of many queries, each behind the number of its query."""
+        by_size = np.argsort(np.fromiter(map(len, queries), int, len(queries)))
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            numbers = by_size[first : first + _QUERIES_AT_ONCE].tolist()
+            for slot, leaders in self._leaders([queries[number] for number in numbers], floors[numbers], count).items():
+                yield from ((numbers[slot], -minus, score) for score, minus in leaders if -minus < len(self.texts))
+
+    def _leaders(self, queries: list[str], floors: np.ndarray, count: int) -> dict[int, list[tuple[float, int]]]:
+        """A heap of scores and negated places for each query with contenders. The ``floors`` rise with the heaps."""
+        heaps = {}
+        for contenders in in_blocks(self._contenders(queries, floors), _CONTENDER_BYTES):
+            slots, places, bounds = map(to_numpy, contenders.flatten())
+            order = np.lexsort((places, -bounds, slots))
+            for own in np.split(order, np.flatnonzero(np.diff(slots[order], prepend=-1)))[1:]:
+                slot = int(slots[own[0]])
+                # A heap starts with stand-ins that lie behind all texts, and so lose every tie.
+                leaders = heaps.setdefault(slot, [(float(floors[slot]), -len(self.texts))] * count)
+                for place, bound in zip(places[own].tolist(), bounds[own].tolist(), strict=True):
+                    if (bound, -place) < leaders[0]:
+                        break
+                    heapq.heappushpop(leaders, (match_score(queries[slot], self.texts[place]), -place))
+                floors[slot] = leaders[0][0]
+        return heaps
+
+    def _contenders(self, queries: list[str], floors: np.ndarray) -> Iterator[pa.StructArray]:
+        """All pairs of a query and a text that might reach its floor, with scores that they cannot exceed."""
+        (stems, digits), whole = _stems_and_digits(queries), _Letters(queries)
+        stems = _Letters(stems.to_pylist())
+        unmarked = whole.sizes - stems.sizes - np.bitwise_count(digits)
+        for asking, near, in_stem in self._near_stems(stems, whole.sizes, floors):
+            for pairs, members in spelled_out(self.firsts[near], self.firsts[near + 1], 4 * _PAIRS_AT_ONCE):
+                slots, places = asking[pairs], self.members[members]
+                matched = in_stem[pairs] + unmarked[slots] + np.bitwise_count(digits[slots] & self.digits[places])
+                sizes = whole.sizes[slots]
+                kept = np.flatnonzero(matched >= _fewest_matched(floors[slots], sizes, self.whole.sizes[places]))
+                slots, places = slots[kept], places[kept]
+                matched = np.minimum(matched[kept], whole.most_matched(slots, self.whole, places))
+                bounds = _highest_scores(matched, sizes[kept], self.whole.sizes[places])
+                kept = np.flatnonzero(bounds >= floors[slots])
+                yield pa.StructArray.from_arrays([slots[kept], places[kept], bounds[kept]], ["query", "text", "bound"])
+
+    def _near_stems(self, asked: _Letters, sizes: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Queries, the stems whose texts might reach their floors, and the most that is matched in those stems.
+
+        No text of a stem can score more than one with just the query's digits.
+        """
+        counts, digits = _letter_counts(asked.texts, _LETTERS), sizes - asked.sizes
+        for first, letters, times, marks in self.runs:
+            length = self.stems.sizes[first]
+            needed = np.ceil(_fewest_matched(floors, sizes, length + digits) - digits).astype(np.float32)
+            able = np.flatnonzero(needed <= np.minimum(asked.sizes, length))
+            if not len(able):
+                continue
+            shared = (counts[able][:, letters] > times).astype(np.float32) @ marks.astype(np.float32).T
+            passed = np.flatnonzero(shared >= needed[able, None])
+            for start in range(0, len(passed), _PAIRS_AT_ONCE):
+                pairs = passed[start : start + _PAIRS_AT_ONCE]
+                rows = pairs // len(marks)
+                slots, near = able[rows], first + pairs - rows * len(marks)
+                matched = np.minimum(asked.most_matched(slots, self.stems, near), shared.take(pairs).astype(int))
+                kept = np.flatnonzero(matched >= needed[slots])
+                yield slots[kept], near[kept], matched[kept]
+
+
+def _code_points(texts: Sequence[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
+def _letter_counts(texts: Sequence[str], letters: int) -> np.ndarray:
+    """How often each text has each of so many ``letters``."""
+    firsts = np.repeat(np.arange(len(texts)) * letters, np.fromiter(map(len, texts), int, len(texts)))
+    return np.bincount(firsts + _code_points(texts) % letters, minlength=len(texts) * letters).reshape(-1, letters)
+
+
+def _stems_and_digits(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts without their digits, and for each text a bit for each of the first few times that it has a digit."""
+    column = pa.array(texts, pa.large_string())
+    stems, digits = (pc.replace_substring_regex(column, dropped, "") for dropped in ("[0-9]+", "[^0-9]+"))
+    marks = (1 << np.minimum(_letter_counts(digits.to_pylist(), 10), _BITS_PER_DIGIT)) - 1
+    return stems, (marks << _BITS_PER_DIGIT * np.arange(10)).sum(axis=1)
+
+
+def _fewest_matched(floors: np.ndarray, query_sizes: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
+    """The characters that it takes at least for a score that is rounded to its floor. All may do, for the bonus."""
+    halves = (query_sizes + text_sizes) * 0.5
+    needed = (floors - 0.051) * 0.01 * halves
+    return np.where(needed - CONTAINMENT_BONUS * halves <= query_sizes, np.minimum(needed, query_sizes), needed)
+
+
+def _highest_scores(matched: np.ndarray, query_sizes: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
     """The most that texts can score if no more than so many of their characters are ``matched``."""
-    ratios = 2.0 * matched / (query_size + text_sizes) + CONTAINMENT_BONUS * (matched == query_size)
+    ratios = 2.0 * matched / (query_sizes + text_sizes) + CONTAINMENT_BONUS * (matched == query_sizes)
     return np.round(100 * np.minimum(ratios, 1) + 1e-9, 1)
 
 
 def _sorted_slices(queries: DataFrame, texts: DataFrame, lowest_score: float, reach: int) -> DataFrame:
-    """All rotations, cut into slices in sorted order. Those of queries have no ``text_id``.
+    """The rotations, cut into slices in sorted order. Those of queries have no ``text_id``.
 
     ``place`` counts the texts' rotations before a row. Each slice also gets the ``reach`` texts beyond either end.
     """
-    both = materialize(project(texts, "text", "text_id").union(project(queries, text="query", text_id="NULL")))
-    sizes = totals(both, characters="sum(length(text))", longest="max(IF(text_id IS NULL, 0, length(text)))")
+    both = project(texts, "text", "text_id").union(project(queries, text="query", text_id="NULL"))
+    longest = totals(texts, longest="max(length(text))")["longest"] or 0
+    is_start = (
+        "start = 1 OR substring(text, start - 1, 1) = ' '"
+        f" OR pmod(hash(substring(text, start, 2)), {PAIRS_PER_ROTATION}) = 0"
+    )
     # A query far longer than all texts can match none.
-    usable = both.where(f"length(text) * {lowest_score} <= 200 * {sizes['longest'] or 0}")
+    usable = both.where(f"length(text) * {lowest_score} <= 200 * {longest}")
+    usable = materialize(derive(usable, starts=f"filter(sequence(1, length(text)), start -> {is_start})"))
     rotation = f"substring(concat(text, chr(1), text), start, least(length(text), {SORTED_CHARACTERS}))"
     key = f"overlay({rotation} PLACING chr(least(length(text), 127)) FROM {LEADING_CHARACTERS + 1} FOR 0)"
-    rotations = project(derive(usable, start="explode(sequence(1, length(text)))"), "text", "text_id", key=key)
+    rotations = project(derive(usable, start="explode(starts)"), "text", "text_id", key=key)
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
@@ -210,7 +315,8 @@ def _sorted_slices(queries: DataFrame, texts: DataFrame, lowest_score: float, re
             yield batch.append_column("place", pa.array(seen + np.cumsum(is_text) - is_text))
             seen += is_text.sum()
 
-    tasks = task_count(texts.sparkSession, sizes["characters"] or 0, 1000, MOST_TASK_ROTATIONS)
+    rows = totals(usable, rows="sum(size(starts))")["rows"] or 0
+    tasks = task_count(texts.sparkSession, rows, 1000, MOST_TASK_ROTATIONS)
     order = ("key", "text", "text_id")
     ordered = rotations.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("key")
     counted = ordered.mapInArrow(count_texts, "text string, text_id bigint, place bigint")
@@ -230,50 +336,42 @@ def _promising_pairs(rows: pa.Table, reach: int, finalists: int, lowest_score: f
     """For each query in a slice, the ``finalists`` among its neighbors: those with most ``hope`` of a good score."""
     is_text = to_numpy(rows["text_id"].is_valid())
     texts, queries = rows.filter(is_text).sort_by("place"), rows.filter(~is_text).sort_by("place")
-    strings, ids, asked = to_numpy(texts["text"]), to_numpy(texts["text_id"]), to_numpy(queries["text"])
+    _, firsts, numbers = np.unique(to_numpy(texts["text_id"]), return_index=True, return_inverse=True)
+    distinct, asked = texts.select(["text", "text_id"]).take(firsts), queries["text"].to_pylist()
+    letters = _Letters(distinct["text"].to_pylist())
     centers = np.searchsorted(to_numpy(texts["place"]), to_numpy(queries["place"]))
     found, step = [(np.empty(0, int), np.empty(0, int), np.empty(0))], max(1, _PAIRS_AT_ONCE // (2 * reach))
-    for first in range(0, len(asked) if len(ids) else 0, step):
-        neighbors = (centers[first : first + step, None] + np.arange(-reach, reach)).clip(0, len(ids) - 1)
-        hopes = _score_bounds(asked[first : first + step], strings, neighbors)
+    for first in range(0, len(asked) if len(texts) else 0, step):
+        neighbors = numbers.take(centers[first : first + step, None] + np.arange(-reach, reach), mode="clip")
+        tenths = np.rint(10 * _score_bounds(asked[first : first + step], letters, neighbors)).astype(int)
+        ranked = np.sort(-tenths << 32 | neighbors)
         # A text may be near under several rotations, and counts only once.
-        order = np.lexsort((ids[neighbors], -hopes))
-        neighbors, hopes = np.take_along_axis(neighbors, order, 1), np.take_along_axis(hopes, order, 1)
-        is_new = np.pad(ids[neighbors[:, 1:]] != ids[neighbors[:, :-1]], ((0, 0), (1, 0)), constant_values=True)
-        is_kept = is_new & (np.cumsum(is_new, axis=1) <= finalists) & (hopes >= lowest_score)
-        found.append((first + np.nonzero(is_kept)[0], neighbors[is_kept], hopes[is_kept]))
+        is_new = np.diff(ranked, prepend=ranked[:, :1] - 1) > 0
+        rows, places = np.nonzero(is_new & (np.cumsum(is_new, axis=1) <= finalists))
+        negated, near = np.divmod(ranked[rows, places], 1 << 32)
+        found.append([values[-negated / 10 >= lowest_score] for values in (first + rows, near, -negated / 10)])
     asking, near, hopes = map(np.concatenate, zip(*found, strict=True))
-    pairs = texts.select(["text", "text_id"]).take(near)
+    pairs = distinct.take(near)
     return pairs.add_column(0, "query", queries["text"].take(asking)).append_column("hope", pa.array(hopes))
 
 
-def _score_bounds(queries: np.ndarray, texts: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+def _score_bounds(queries: list[str], texts: _Letters, neighbors: np.ndarray) -> np.ndarray:
     """For each query and each text that its row of ``neighbors`` numbers, a score that the true one cannot exceed.
 
-    Matched characters form a common subsequence, and the longest one is found for all pairs at once with a bit for
-    each character of the query (Crochemore et al., 2001). Pairs that are too long for that get their true score.
+    Matched characters form a common subsequence. Pairs that are too long to find the longest get their true score.
     """
-    used, slots = np.unique(neighbors, return_inverse=True)
-    ours, theirs = queries.astype(f"U{_WORD_BITS}"), texts[used].astype(f"U{_WORD_BITS}")
-    query_sizes, text_sizes = (np.fromiter(map(len, side), int) for side in (queries, texts[used]))
-    alphabet, letters = np.unique(np.concatenate([ours, theirs]).view(np.uint32), return_inverse=True)
-    our_letters, their_letters = np.split(letters.reshape(-1, _WORD_BITS), [len(ours)])
-    masks = np.zeros((len(ours), len(alphabet)), np.uint64)
-    for bit, column in enumerate(our_letters.T):
-        masks[np.arange(len(ours)), column] |= np.uint64(1 << bit)
-    masks[:, alphabet == 0] = 0
-    unmatched = np.full(neighbors.shape, ~np.uint64(0))
-    for column in their_letters.T[: text_sizes.max()]:
-        hits = unmatched & np.take_along_axis(masks, column[slots], 1)
-        unmatched = (unmatched + hits) | (unmatched - hits)
-    matched = np.bitwise_count(~unmatched)
-    ratios = 2.0 * matched / (query_sizes[:, None] + text_sizes[slots])
-    rows, places = np.nonzero(matched == query_sizes[:, None])
-    ratios[rows, places] += CONTAINMENT_BONUS * (np.strings.find(theirs[slots[rows, places]], ours[rows]) >= 0)
-    bounds = np.round(100 * ratios.clip(max=1) + 1e-9, 1)
-    for row, place in np.argwhere(np.maximum(query_sizes[:, None], text_sizes[slots]) > _WORD_BITS):
-        bounds[row, place] = match_score(queries[row], texts[neighbors[row, place]])
-    return bounds
+    asked, ours, theirs = _Letters(queries), np.arange(len(queries)).repeat(neighbors.shape[1]), neighbors.ravel()
+    matched, query_sizes, text_sizes = asked.most_matched(ours, texts, theirs), asked.sizes[ours], texts.sizes[theirs]
+
+    def sides(pairs: np.ndarray) -> tuple[list[str], list[str]]:
+        return [queries[at] for at in ours[pairs].tolist()], [texts.texts[at] for at in theirs[pairs].tolist()]
+
+    ratios, whole = 2.0 * matched / (query_sizes + text_sizes), np.flatnonzero(matched == query_sizes)
+    ratios[whole] += [CONTAINMENT_BONUS * (query in text) for query, text in zip(*sides(whole), strict=True)]
+    bounds = np.round(100 * np.minimum(ratios, 1) + 1e-9, 1)
+    too_long = np.flatnonzero(np.maximum(query_sizes, text_sizes) > _WORD_BITS)
+    bounds[too_long] = list(map(match_score, *sides(too_long)))
+    return bounds.reshape(neighbors.shape)
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentlens.functions.sql import literal
-from rentlens.operators.batches import to_numpy
+from rentlens.operators.batches import spelled_out, to_numpy
 from rentlens.operators.frames import aggregate, derive, project
 from rentlens.operators.partitions import task_count
 from rentlens.operators.ranking import top_per_group
@@ -127,7 +126,7 @@ def _enclosed_weights(centers: np.ndarray, radii: np.ndarray, points: np.ndarray
 
     reach = np.sqrt(outer.clip(0)) / cell_size[1]
     lowest, beyond = ((across + shift).clip(0, strips).astype(np.intp) for shift in (-reach, reach + 1))
-    for circle, strip in _spelled_out(lowest, beyond):
+    for circle, strip in spelled_out(lowest, beyond, _PAIRS_AT_ONCE):
         gap, center = np.abs(strip + 0.5 - across[circle]), along[circle]
         widest, narrowest = (
             np.sqrt((squares[circle] - np.square(distance * cell_size[1])).clip(0)) / cell_size[0]
@@ -138,8 +137,8 @@ def _enclosed_weights(centers: np.ndarray, radii: np.ndarray, points: np.ndarray
             for shift in (-widest, 1 - narrowest, narrowest, widest + 1)
         )
         outside = np.maximum(inside, outside)
-        found = running[outside] - running[inside]
-        for piece, point in (pairs for rim in ((start, inside), (outside, stop)) for pairs in _spelled_out(*rim)):
+        found, rims = running[outside] - running[inside], ((start, inside), (outside, stop))
+        for piece, point in (pairs for rim in rims for pairs in spelled_out(*rim, _PAIRS_AT_ONCE)):
             owner = circle[piece]
             squares = sum(np.square(ours[owner] - theirs[point]) for ours, theirs in zip(centers, points, strict=True))
             np.add.at(found, piece, weights[point] * (squares < np.square(radii[owner])))
@@ -147,16 +146,6 @@ def _enclosed_weights(centers: np.ndarray, radii: np.ndarray, points: np.ndarray
     return totals
 
 
-def _spelled_out(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few ranges at a time: for every number in them, the place of its range and the number itself."""
-    lengths = stops - starts
-    before = np.cumsum(lengths) - lengths
-    for first, stop in pairwise([*np.flatnonzero(np.diff(before // _PAIRS_AT_ONCE, prepend=-1)), len(starts)]):
-        places = np.repeat(np.arange(first, stop), lengths[first:stop])
-        shifts = np.repeat(starts[first:stop] - before[first:stop] + before[first], lengths[first:stop])
-        yield places, np.arange(len(places)) + shifts
-
-
 def _squared_distances(probes: pa.Table, points: pa.Table, axes: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:
     """A few probes at a time, their places and their squared Euclidean distances, with one column per point."""
     coordinates = [(to_numpy(probes[axis])[:, None], to_numpy(points[axis])) for axis in axes]
