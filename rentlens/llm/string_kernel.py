@@ -18,6 +18,7 @@ MOST_SKIPPED = 2
 DECAY = 0.8
 FEATURE_BITS = 22
 _STRINGS_PER_STEP = 1024
+_EXAMPLES_PER_STEP = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _NEWTON_STEPS = 50
 
@@ -97,20 +98,18 @@ def fit_machine(strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, la
     The function is confined to the span of the landmarks (Williams and Seeger, 2001), where it is linear in the
     whitened kernel values, and is found by Newton's method (Chapelle, 2007).
     """
-    strengths, directions = np.linalg.eigh(kernel(landmarks, landmarks))
-    is_kept = strengths > 1e-8
-    whitening = directions[:, is_kept] / np.sqrt(strengths[is_kept])
-    signed = signs[:, None] * np.column_stack([kernel(strings, landmarks) @ whitening, np.ones(len(strings))])
+    whitening = _whitening(landmarks)
+    signed = np.ones((len(strings), whitening.shape[1] + 1))
+    for some in _steps(len(strings), _EXAMPLES_PER_STEP):
+        signed[some, :-1] = kernel(strings[some], landmarks) @ whitening
+    signed *= signs[:, None]
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights / 2 + costs @ np.maximum(1 - signed @ weights, 0) ** 2
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        is_support = signed @ weights < 1
-        supports, stakes = signed[is_support], 2 * costs[is_support]
-        curvature = np.eye(len(weights)) + (supports.T * stakes) @ supports
-        step = np.linalg.solve(curvature, stakes @ supports) - weights
+        step = _least_squares(signed, costs, np.flatnonzero(signed @ weights < 1)) - weights
         better = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
         if objective(better) > (1 - 1e-6) * objective(weights):
             break
@@ -118,6 +117,23 @@ def fit_machine(strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, la
     return Machine(landmarks, whitening @ weights[:-1], float(weights[-1]))
 
 
+def _whitening(landmarks: list[str]) -> np.ndarray:
+    """What turns the kernel values with the landmarks into coordinates in an orthonormal basis of their span."""
+    strengths, directions = np.linalg.eigh(kernel(landmarks, landmarks))
+    is_kept = strengths > 1e-8
+    return directions[:, is_kept] / np.sqrt(strengths[is_kept])
+
+
+def _least_squares(signed: np.ndarray, costs: np.ndarray, supports: np.ndarray) -> np.ndarray:
+    """The best weights if just the ``supports`` have a loss. Only a few of their rows are copied at a time."""
+    curvature, pull = np.eye(signed.shape[1]), np.zeros(signed.shape[1])
+    for some in _steps(len(supports), _EXAMPLES_PER_STEP):
+        rows, stakes = signed[supports[some]], 2 * costs[supports[some]]
+        curvature += (rows.T * stakes) @ rows
+        pull += stakes @ rows
+    return np.linalg.solve(curvature, pull)
+
+
 def _patterns() -> Iterator[tuple[int, ...]]:
     """Where the characters of a subsequence may lie, counted from its first."""
     for length in LENGTHS:
